@@ -19,7 +19,8 @@ from odograph.storage.scratch import materialize, materialize_counted
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge between ``a`` and ``b`` once as it is and once reversed."""
-    return edges.unionByName(edges.withColumns({"a": F.col("b"), "b": F.col("a")}))
+    others = [name for name in edges.columns if name not in ("a", "b")]
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
 def renamed(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:

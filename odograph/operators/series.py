@@ -90,6 +90,10 @@ class Series:
         """The same rows as finer series."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def then_by(self, *order: str) -> Series:
+        """Break the ties that a step has made by turning one row into several."""
+        return replace(self, order=(*self.order, *order))
+
     def with_neighbours(self, columns: Sequence[str], **offsets: int) -> Series:
         """Add columns of nearby rows: ``next=1`` adds ``next_<column>``, ``previous=-1`` adds ``previous_<column>``."""
         across = self._window()

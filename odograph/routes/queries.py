@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.routes import deviation, frequent, minhash, similarity
+from odograph.routes import deviation, frequent, minhash, network, similarity
 from odograph.routes.footprints import trip_footprints
 from odograph.sources.tables import read_points
+from odograph.storage.scratch import scratch_path
 from odograph.trips.labelling import Trips
 
 
@@ -26,3 +27,9 @@ def repeat_route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of four grid cells that several people travel in the same order."""
     return frequent.frequent_routes(read_points(spark, data_dir))
+
+
+def street_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer and store the street and rail network, and list the edges that each trip passes, in order."""
+    traces = network.trace_trips(Trips.read(spark, data_dir))
+    return network.infer_network(read_points(spark, data_dir), traces, scratch_path(spark, "network")).match(traces)

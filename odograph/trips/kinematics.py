@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import named
 from odograph.functions.clock import seconds_between
 from odograph.functions.geo import Position, bearing_degrees, great_circle_km, position, turn_degrees
 from odograph.operators.percentiles import exact_percentiles
@@ -21,11 +22,10 @@ SPEED_PERCENTILES = {"p50_kmh": 0.5, "p85_kmh": 0.85, "p95_kmh": 0.95}
 
 
 def with_motion(steps: Series) -> Series:
-    """Add true ``km``, ``kmh``, ``acceleration`` (km/h per second) and ``turn`` to the steps that take time."""
+    """Add true ``km``, ``kmh``, ``acceleration`` (km/h per second) and ``turn`` to steps that take time."""
     start, end = position(), position("next_")
     return (
-        steps.where("time_part_h > 0")
-        .with_columns(km=great_circle_km(start, end), bearing=bearing_degrees(start, end))
+        steps.with_columns(km=great_circle_km(start, end), bearing=bearing_degrees(start, end))
         .with_columns(kmh=F.expr("km / time_part_h"))
         .with_neighbours(["recorded_at", "kmh", "bearing"], previous=-1)
         .with_columns(
@@ -35,24 +35,26 @@ def with_motion(steps: Series) -> Series:
     )
 
 
-def motion_features() -> list[Column]:
+def motion_features() -> dict[str, Column]:
     """Aggregates that describe a run of steps from ``with_motion``."""
     first = Position(*(F.min_by(coordinate, "recorded_at") for coordinate in position()))
-    last = Position(*(F.max_by(coordinate, "recorded_at") for coordinate in position("next_")))
+    last = Position(*(F.max_by(coordinate, "next_recorded_at") for coordinate in position("next_")))
     slow_hours = F.when(F.col("kmh") < SLOW_KMH, F.col("time_part_h")).otherwise(0.0)
-    return [
-        F.count("*").alias("segments"),
-        (F.sum("km") / F.sum("time_part_h")).alias("mean_speed_kmh"),
-        F.max("kmh").alias("max_speed_kmh"),
-        (F.sum(slow_hours) / F.sum("time_part_h")).alias("slow_share"),
-        F.max("acceleration").alias("max_acceleration"),
-        F.count_if(F.col("turn") > TURN_DEGREES).alias("turns"),
-        great_circle_km(first, last).alias("straight_km"),
-    ]
+    return {
+        "segments": F.count("km"),
+        "mean_speed_kmh": F.sum("km") / F.sum("time_part_h"),
+        "max_speed_kmh": F.max("kmh"),
+        "slow_share": F.sum(slow_hours) / F.sum("time_part_h"),
+        "max_acceleration": F.max("acceleration"),
+        "turns": F.count_if(F.col("turn") > TURN_DEGREES),
+        "straight_km": great_circle_km(first, last),
+    }
 
 
 def trip_features(trips: Trips) -> DataFrame:
-    return with_motion(ordered_segments(trips)).rows().groupBy("label_id", "label").agg(*motion_features())
+    """The ``motion_features`` of each trip, from its segments that take time."""
+    steps = with_motion(ordered_segments(trips).where("time_part_h > 0")).rows()
+    return steps.groupBy("label_id", "label").agg(*named(motion_features()))
 
 
 def trip_elevation(trips: Trips) -> DataFrame:
