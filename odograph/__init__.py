@@ -1,8 +1 @@
 """Odograph: travel analytics over GPS logs and travel diaries, on Spark."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few Python task functions travel inside their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

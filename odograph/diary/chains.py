@@ -16,11 +16,10 @@ _LEG_ORDER = ("start_time", "end_time", "label_id")
 def journeys(labels: DataFrame, totals: DataFrame) -> DataFrame:
     """Chain a user's entries until a wait exceeds ``MAX_WAIT_S``. Distances come from ``trip_totals``."""
     legs = forward_labels(labels).join(totals.select("label_id", "total_distance_km"), "label_id", "left")
-    continues = seconds_between("reached", "start_time") <= MAX_WAIT_S
     numbered = (
         Series.of(legs, ["user_id"], _LEG_ORDER, heavy_keys(labels, ["user_id"]))
         .with_earlier(reached=(F.max, "end_time"))
-        .with_running(journey_no=(F.sum, F.when(continues, 0).otherwise(1)))
+        .numbered_runs("journey_no", continues=seconds_between("reached", "start_time") <= MAX_WAIT_S)
         .rows()
     )
     return numbered.groupBy("user_id", "journey_no").agg(
@@ -34,9 +33,9 @@ def journeys(labels: DataFrame, totals: DataFrame) -> DataFrame:
 
 def mode_transitions(labels: DataFrame) -> DataFrame:
     """How often one mode directly follows another within ``MAX_WAIT_S``, for how many users, after what wait."""
-    legs = Series.of(forward_labels(labels), ["user_id"], _LEG_ORDER, heavy_keys(labels, ["user_id"]))
     transfers = (
-        legs.with_neighbours(["label", "start_time"], next=1)
+        Series.of(forward_labels(labels), ["user_id"], _LEG_ORDER, heavy_keys(labels, ["user_id"]))
+        .with_neighbours(["label", "start_time"], next=1)
         .with_columns(wait_s=seconds_between("end_time", "next_start_time"))
         .where(F.col("wait_s").between(0, MAX_WAIT_S))
         .rows()

@@ -4,43 +4,41 @@ Both analyses put a user's points and diary entries on one time line and sweep i
 is paired with an entry, so the cost doesn't depend on how deeply entries overlap.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import epoch_seconds, from_epoch_seconds
+from odograph.functions.clock import MINUTE, epoch_seconds, from_epoch_seconds
 from odograph.operators.series import Series
 from odograph.trips.labelling import Trips
 
-_AFTER_ALL = 2**62
-
-
-def _point_seconds(trips: Trips) -> DataFrame:
-    return trips.points.select("user_id", epoch_seconds("recorded_at").alias("second"), F.lit(1).alias("points"))
-
-
-def _label_seconds(trips: Trips) -> DataFrame:
-    return trips.labels.withColumns({"second": epoch_seconds("start_time"), "until": epoch_seconds("end_time")})
+# A second later than any timestamp.
+_NEVER = 2**62
 
 
 def label_coverage(trips: Trips) -> DataFrame:
-    """Per user: the points that no entry or several entries hold, and the entries that hold no point."""
+    """Per user: the points that no entry or several entries hold, and the entries that hold no point.
+
+    Going forward, the ``depth`` is the number of entries that are open. Going backward, each start learns the time
+    of the next point, and its entry is empty if that comes after its end.
+    """
     labels = _label_seconds(trips)
     starts = labels.selectExpr("user_id", "second", "until", "1 AS labels", "int(second <= until) AS change")
     ends = labels.where("second <= until").selectExpr("user_id", "until + 1 AS second", "-1 AS change")
     # Within a second, starts sort first; its points and ends then share one row.
-    others = _point_seconds(trips).unionByName(ends, allowMissingColumns=True).withColumn("until", F.lit(_AFTER_ALL))
-    order = ["second", "until"]
+    others = _point_seconds(trips).unionByName(ends, allowMissingColumns=True).withColumn("until", F.lit(_NEVER))
+    events, order = starts.unionByName(others, allowMissingColumns=True), ["second", "until"]
 
-    def collapse(events: DataFrame) -> DataFrame:
+    def add_up(tied: DataFrame) -> DataFrame:
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("points", "labels", "change"))
-        return events.groupBy("user_id", *order).agg(*sums)
+        return tied.groupBy("user_id", *order).agg(*sums)
 
     swept = (
-        Series.of(starts.unionByName(others, allowMissingColumns=True), ["user_id"], order, trips.heavy_users, collapse)
+        Series.of(events, ["user_id"], order, trips.heavy_users, merge_ties=add_up)
         .with_running(depth=(F.sum, "change"))
-        .with_remaining(next_point=(F.min, F.expr(f"IF(points > 0, second, {_AFTER_ALL})")))
+        .with_remaining(next_point=(F.min, F.expr(f"IF(points > 0, second, {_NEVER})")))
+        .rows()
     )
-    users = swept.rows().groupBy("user_id").agg(
+    users = swept.groupBy("user_id").agg(
         F.expr("sum(points) AS points"),
         F.expr("sum(IF(depth = 0, points, 0)) AS unlabelled_points"),
         F.expr("sum(IF(depth > 1, points, 0)) AS multi_labelled_points"),
@@ -50,38 +48,39 @@ def label_coverage(trips: Trips) -> DataFrame:
     return users.withColumn("labelled_share", F.expr("try_divide(points - unlabelled_points, points)"))
 
 
-def nearest_label(trips: Trips, max_gap_s: int = 300) -> DataFrame:
+def nearest_label(trips: Trips, max_gap_s: int = 5 * MINUTE) -> DataFrame:
     """For each user and time of an unlabelled point, the closest entry within ``max_gap_s``, if there is one."""
-    # Of entries begun, the least ``begun`` is the one ending last; of those to come, the least ``coming`` is next.
-    starts = (
-        _label_seconds(trips)
-        .where("second <= until")
-        .selectExpr(
-            "user_id",
-            "second",
-            "struct(-until AS rank, label_id, label) AS begun",
-            "struct(second AS rank, label_id, label) AS coming",
-        )
-    )
+    # Of the entries that have begun, the least ``begun`` ends last. Of those to come, the least ``coming`` is next.
+    ranks = ("struct(-until AS rank, label_id, label) AS begun", "struct(second AS rank, label_id, label) AS coming")
+    starts = _label_seconds(trips).where("second <= until").selectExpr("user_id", "second", *ranks)
+    events = _point_seconds(trips).unionByName(starts, allowMissingColumns=True)
 
-    def collapse(events: DataFrame) -> DataFrame:
-        return events.groupBy("user_id", "second").agg(*(F.min(n).alias(n) for n in ("points", "begun", "coming")))
+    def keep_least(tied: DataFrame) -> DataFrame:
+        least = (F.min(name).alias(name) for name in ("points", "begun", "coming"))
+        return tied.groupBy("user_id", "second").agg(*least)
 
-    events = _point_seconds(trips).unionByName(starts, allowMissingColumns=True)
     unlabelled = (
-        Series.of(events, ["user_id"], ["second"], trips.heavy_users, collapse)
+        Series.of(events, ["user_id"], ["second"], trips.heavy_users, merge_ties=keep_least)
         .with_running(before=(F.min, "begun"))
         .with_columns(is_unlabelled=F.expr("points IS NOT NULL AND (before IS NULL OR -before.rank < second)"))
         .where("is_unlabelled OR coming IS NOT NULL")
         .with_remaining(after=(F.min, "coming"))
         .where("is_unlabelled")
+        .rows()
     )
-    gaps = {"before": F.expr("second + before.rank"), "after": F.expr("after.rank - second")}
-    offers = (
-        F.when(gap <= max_gap_s, F.struct(gap.alias("gap_s"), f"{side}.label_id", f"{side}.label"))
-        for side, gap in gaps.items()
-    )
-    best = unlabelled.rows().withColumn("best", F.least(*offers))
-    return best.select(
+
+    def offer(side: str, gap: Column) -> Column:
+        return F.when(gap <= max_gap_s, F.struct(gap.alias("gap_s"), f"{side}.label_id", f"{side}.label"))
+
+    best = F.least(offer("before", F.expr("second + before.rank")), offer("after", F.expr("after.rank - second")))
+    return unlabelled.withColumn("best", best).select(
         "user_id", from_epoch_seconds("second").alias("recorded_at"), "best.label_id", "best.label", "best.gap_s"
     )
+
+
+def _point_seconds(trips: Trips) -> DataFrame:
+    return trips.points.select("user_id", epoch_seconds("recorded_at").alias("second"), F.lit(1).alias("points"))
+
+
+def _label_seconds(trips: Trips) -> DataFrame:
+    return trips.labels.withColumns({"second": epoch_seconds("start_time"), "until": epoch_seconds("end_time")})

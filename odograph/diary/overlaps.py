@@ -1,17 +1,14 @@
-"""Diary entries that overlap: finding them, joining those of one ride, and settling which one applies."""
+"""Diary entries that overlap: finding them, and joining those that describe one ride."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY, seconds_between
-from odograph.operators.intervals import BUCKET, spread_over_buckets, time_bucket
-from odograph.operators.kernels import Arrays, apply_to_groups, seconds
+from odograph.functions.clock import seconds_between
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys, salted_join
 from odograph.sources.cleaning import forward_labels
-
-_SWEEP_SECONDS = 4 * DAY
+from odograph.trips.totals import MODE
 
 
 def label_overlaps(labels: DataFrame) -> DataFrame:
@@ -25,8 +22,10 @@ def label_overlaps(labels: DataFrame) -> DataFrame:
         time_bucket("start_time").alias(BUCKET),
         *(F.col(name).alias(f"later_{name}") for name in ("label_id", "start_time", "end_time", "label")),
     )
-    pairs = salted_join(later, spread_over_buckets(entries), ["user_id", BUCKET]).where(
-        "later_start_time BETWEEN start_time AND end_time AND (start_time < later_start_time OR label_id < later_label_id)"
+    pairs = (
+        salted_join(later, spread_over_buckets(entries), BUCKET_KEY)
+        .where("start_time <= later_start_time AND later_start_time <= end_time")
+        .where("start_time < later_start_time OR label_id < later_label_id")
     )
     return pairs.select(
         F.least("label_id", "later_label_id").alias("label_id_a"),
@@ -40,76 +39,20 @@ def label_overlaps(labels: DataFrame) -> DataFrame:
 
 def coalesce_labels(labels: DataFrame, max_gap_s: int = 1) -> DataFrame:
     """Join a user's entries of one mode that overlap or follow within ``max_gap_s``, through chains of any length."""
-    mode = ["user_id", "label"]
 
-    def merged(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(*mode, key).agg(
+    def joined_by(key: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MODE, key).agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("entries").alias("entries"),
             F.min("first_label_id").alias("first_label_id"),
         )
 
-    entries = forward_labels(labels).selectExpr("*", "1 AS entries", "label_id AS first_label_id", "start_time AS since")
-    continues = seconds_between("reached", "since") <= max_gap_s
+    lone = forward_labels(labels).selectExpr("*", "1 AS entries", "label_id AS first_label_id", "start_time AS since")
+    heavy = heavy_keys(labels, ["user_id"])
     rides = (
-        Series.of(entries, mode, ["since"], heavy_keys(labels, ["user_id"]), lambda rows: merged(rows, "since"))
+        Series.of(lone, MODE, ["since"], heavy, merge_ties=lambda rows: joined_by("since", rows))
         .with_earlier(reached=(F.max, "end_time"))
-        .with_running(ride_no=(F.sum, F.when(continues, 0).otherwise(1)))
+        .numbered_runs("ride_no", continues=seconds_between("reached", "since") <= max_gap_s)
     )
-    return merged(rides.rows(), "ride_no").drop("ride_no")
-
-
-def label_timeline(labels: DataFrame) -> DataFrame:
-    """One mode per user at any time: of the entries covering an instant, the one that started last applies.
-
-    Ends are excluded here. The winner can only change where an entry starts or ends, so a sweep over a few days of
-    one user at a time finds it at those instants, and equal neighbours are then joined into pieces.
-    """
-    entries = forward_labels(labels).where("start_time < end_time")
-    instants = entries.select("user_id", F.explode(F.array("start_time", "end_time")).alias("at")).distinct()
-    questions = instants.withColumns({BUCKET: time_bucket("at", _SWEEP_SECONDS), "is_question": F.lit(True)})
-
-    # Of the entries that cover the same part of a bucket, only the strongest can win there.
-    visible = [F.when(time_bucket(end, _SWEEP_SECONDS) == F.col(BUCKET), F.col(end)) for end in ("start_time", "end_time")]
-    strongest = F.max(F.struct(F.col("start_time").alias("at"), "label_id", "end_time", "label"))
-    contenders = spread_over_buckets(entries, _SWEEP_SECONDS).groupBy("user_id", BUCKET, *visible).agg(strongest.alias("e"))
-    openings = contenders.select("user_id", BUCKET, "e.*", F.lit(False).alias("is_question"))
-
-    events = openings.unionByName(questions.withColumn("label_id", F.lit(0)), allowMissingColumns=True)
-    winners = apply_to_groups(
-        events,
-        ["user_id", BUCKET],
-        ["at", "is_question", "label_id"],
-        _sweep,
-        "piece_start timestamp_ntz, label_id long, label string",
-    )
-    return (
-        Series.of(winners, ["user_id"], ["piece_start"], heavy_keys(labels, ["user_id"], F.lit(2)))
-        .with_columns(label_id=F.when(F.col("label").isNotNull(), F.col("label_id")))
-        .with_neighbours(["label_id"], previous=-1)
-        .where("label_id IS DISTINCT FROM previous_label_id")
-        .with_neighbours(["piece_start"], next=1)
-        .where("label_id IS NOT NULL")
-        .rows()
-        .selectExpr("user_id", "piece_start", "next_piece_start AS piece_end", "label_id", "label")
-    )
-
-
-def _sweep(events: Arrays) -> Arrays:
-    """Answer each question with the latest opening that hasn't ended, or with its own row, which has no label."""
-    times, ends = seconds(events["at"]).tolist(), seconds(events["end_time"]).tolist()
-    open_rows, answers = [], []
-    for row, is_question in enumerate(events["is_question"].tolist()):
-        if not is_question:
-            open_rows.append(row)
-            continue
-        while open_rows and ends[open_rows[-1]] <= times[row]:
-            open_rows.pop()
-        answers.append(open_rows[-1] if open_rows else row)
-    chosen = np.array(answers, dtype=int)
-    return {
-        "piece_start": events["at"][events["is_question"]],
-        "label_id": events["label_id"][chosen],
-        "label": events["label"][chosen],
-    }
+    return joined_by("ride_no", rides.rows()).drop("ride_no")

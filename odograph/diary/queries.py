@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.diary import chains, coverage, overlaps
+from odograph.diary import chains, coverage, overlaps, timeline
 from odograph.sources.tables import read_labels
 from odograph.trips.labelling import Trips
 from odograph.trips.queries import trip_totals
@@ -20,7 +20,7 @@ def coalesce_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diary without overlaps: one mode per user at any time."""
-    return overlaps.label_timeline(read_labels(spark, data_dir))
+    return timeline.label_timeline(read_labels(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,14 @@
-"""Reports on the feed as it was received."""
+"""What becomes of the rows of the feed, and which recordings were filed twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY, HOUR, MINUTE, WEEK, seconds_between
+from odograph.functions import is_not_true
 from odograph.functions.geo import on_earth, position
 from odograph.operators.skew import as_lookup
 from odograph.sources.cleaning import FIX, clean_points, is_valid_point
 from odograph.tracks.fixes import TRACK
 
-LATENESS_ALLOWANCES_S = (MINUTE, 10 * MINUTE, HOUR, DAY, WEEK)
-
-_FATES = ("no_user", "no_time", "bad_position", "valid_rows")
 _FINGERPRINT_WORDS = 3
 
 
@@ -20,55 +17,24 @@ def feed_quality_report(points: DataFrame) -> DataFrame:
 
     Rows are counted by fix, then by second, then by user, so each step gets an already reduced input.
     """
-    fate = (
-        F.when(F.col("user_id") == "", 0)
-        .when(F.col("recorded_at").isNull(), 1)
-        .when(~on_earth(position()).eqNullSafe(True), 2)
-        .otherwise(3)
-    )
+    fates = {
+        "no_user": F.col("user_id") == "",
+        "no_time": F.col("recorded_at").isNull(),
+        "bad_position": is_not_true(on_earth(position())),
+        "valid_rows": F.lit(True),
+    }
+    first_fate = F.coalesce(*(F.when(applies, number) for number, applies in enumerate(fates.values())))
     valid_fix = (F.when(is_valid_point(), F.col(name)).alias(name) for name in FIX)
-    fixes = points.groupBy("user_id", fate.alias("fate"), *valid_fix).agg(F.count("*").alias("copies"))
-    times = fixes.groupBy("user_id", "fate", "recorded_at").agg(F.sum("copies").alias("n"), F.count("*").alias("positions"))
-    return times.groupBy("user_id").agg(
-        F.sum("n").alias("total_rows"),
-        *(F.expr(f"sum(IF(fate = {number}, n, 0))").alias(name) for number, name in enumerate(_FATES)),
-        F.expr("sum(IF(recorded_at IS NULL, 0, n - positions)) AS repeated_rows"),
-        F.expr("count_if(positions > 1) AS conflicting_times"),
-    )
-
-
-def late_arrival_report(points: DataFrame, allowances_s: tuple[int, ...] = LATENESS_ALLOWANCES_S) -> DataFrame:
-    """For each allowance, the points and users that a watermark of that delay would have dropped."""
-    valid = clean_points(points, "received_at")
-    lagged = valid.join(_newest_seen_before(valid), "received_at").withColumn("lag", seconds_between("recorded_at", "seen"))
-    late = {allowance: f"late_{allowance}" for allowance in allowances_s}
-    users = lagged.groupBy("user_id").agg(
-        F.count("*").alias("points"), *(F.count_if(F.col("lag") > limit).alias(name) for limit, name in late.items())
+    fixes = points.groupBy("user_id", first_fate.alias("fate"), *valid_fix).agg(F.count("*").alias("copies"))
+    seconds = fixes.groupBy("user_id", "fate", "recorded_at").agg(
+        F.sum("copies").alias("received"), F.count("*").alias("positions")
     )
-    lines = (
-        F.struct(
-            F.lit(allowance).alias("allowance_s"),
-            F.zeroifnull(F.sum(name)).alias("late_points"),
-            F.count_if(F.col(name) > 0).alias("late_users"),
-            (F.sum(name) / F.sum("points")).alias("late_share"),
-        )
-        for allowance, name in late.items()
+    return seconds.groupBy("user_id").agg(
+        F.sum("received").alias("total_rows"),
+        *(F.expr(f"sum(IF(fate = {number}, received, 0)) AS {name}") for number, name in enumerate(fates)),
+        F.expr("sum(IF(recorded_at IS NULL, 0, received - positions)) AS repeated_rows"),
+        F.expr("count_if(positions > 1) AS conflicting_times"),
     )
-    return users.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def _newest_seen_before(points: DataFrame) -> DataFrame:
-    """For each ``received_at``, the latest ``recorded_at`` ``seen`` among all earlier arrivals.
-
-    This running maximum over the whole feed runs within each day, and then over one row per day.
-    """
-    arrivals = points.groupBy("received_at").agg(F.max("recorded_at").alias("newest"))
-    arrivals = arrivals.withColumn("day", F.col("received_at").cast("date"))
-    days = arrivals.groupBy("day").agg(F.max("newest").alias("newest"))
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_today = Window.partitionBy("day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    carried = arrivals.join(days.select("day", F.max("newest").over(earlier_days).alias("carried")), "day")
-    return carried.select("received_at", F.greatest("carried", F.max("newest").over(earlier_today)).alias("seen"))
 
 
 def duplicate_trajectories(points: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.feed import quality
+from odograph.feed import lateness, quality
 from odograph.sources.tables import read_points
 
 
@@ -13,7 +13,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a stream would lose for each allowed lateness, to choose how long to wait."""
-    return quality.late_arrival_report(read_points(spark, data_dir))
+    return lateness.late_arrival_report(read_points(spark, data_dir))
 
 
 def duplicate_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

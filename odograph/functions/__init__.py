@@ -7,8 +7,15 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """A column, given as one or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def named(columns: dict[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` and ``agg``."""
     return [value.alias(name) for name, value in columns.items()]
+
+
+def is_not_true(condition: Column) -> Column:
+    """Whether a condition is false or null: the rows that a filter on it drops."""
+    return ~condition.eqNullSafe(True)

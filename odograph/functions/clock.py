@@ -1,4 +1,4 @@
-"""Arithmetic on ``timestamp_ntz`` columns that never passes through the session's time zone."""
+"""Arithmetic on ``timestamp_ntz`` columns, in whole seconds. None of it depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,38 +10,44 @@ HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SATURDAY = 5
+
+
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since the start of 1970 on the same clock."""
+    return F.unix_timestamp(time)
+
+
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    return plus_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), column(seconds))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return (column(end) - column(start)).cast("long")
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``seconds_between`` as a fractional number of hours."""
     return seconds_between(start, end) / HOUR
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
-    return seconds_between(F.expr(_EPOCH), time)
-
-
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
+    """The time that many seconds later."""
     return column(time) + F.expr("INTERVAL '1' SECOND") * seconds
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    return plus_seconds(F.expr(_EPOCH), column(seconds))
-
-
 def period_no(time: ColumnOrName, seconds: int) -> Column:
     """Number of the clock period of the given length that holds ``time``."""
     return F.floor(epoch_seconds(time) / seconds)
 
 
 def month_start(day: ColumnOrName) -> Column:
-    return F.trunc(column(day), "month")
+    """The first day of a date's month."""
+    return F.trunc(day, "month")
 
 
 def is_weekend(time: ColumnOrName) -> Column:
-    return F.weekday(column(time).cast("date")) >= 5
+    """Whether a time falls on a Saturday or a Sunday."""
+    return F.weekday(column(time).cast("date")) >= _SATURDAY

@@ -1,5 +1,6 @@
 """Distances, bearings and speeds on a spherical earth."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from odograph.functions import ColumnOrName, column
 
 EARTH_RADIUS_KM = 6371.0
+COORDINATES = ("latitude", "longitude")
 
 
 class Position(NamedTuple):
@@ -28,6 +30,7 @@ def on_earth(at: Position) -> Column:
 
 
 def differ(a: Position, b: Position) -> Column:
+    """Whether two positions differ in either coordinate."""
     return (a.latitude != b.latitude) | (a.longitude != b.longitude)
 
 
@@ -44,14 +47,14 @@ def cosine_law_km(a: Position, b: Position) -> Column:
 
 def great_circle_km(a: Position, b: Position) -> Column:
     """Haversine distance, which stays accurate for close positions. Null if either position is."""
-    haversine = F.pow(F.sin(F.radians(b.latitude - a.latitude) / 2), 2) + (
-        F.cos(F.radians(a.latitude))
-        * F.cos(F.radians(b.latitude))
-        * F.pow(F.sin(F.radians(b.longitude - a.longitude) / 2), 2)
-    )
-    # ``least`` skips nulls, so its upper bound has to be null whenever a position is.
-    one = (a.latitude + a.longitude + b.latitude + b.longitude) * 0 + 1
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, one)))
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(degrees * (math.pi / 360)), 2)
+
+    narrowing = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
+    half_angle = F.asin(F.sqrt(haversine(b.latitude - a.latitude) + narrowing * haversine(b.longitude - a.longitude)))
+    # For opposite points of the earth, rounding can lift the sine above 1.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(half_angle, F.lit(math.pi / 2))
 
 
 def bearing_degrees(a: Position, b: Position) -> Column:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from odograph.functions import ColumnOrName, column
 from odograph.functions.geo import Position
 
 CELLS_PER_DEGREE = 128
@@ -24,18 +25,28 @@ def cell_name(at: Position) -> Column:
     return F.concat_ws(":", *cell(at).values())
 
 
-def pack_cell(y: Column, x: Column) -> Column:
+def cell_id(at: Position, per_degree: int = CELLS_PER_DEGREE) -> Column:
+    """The cell as one number; see ``pack_cell``."""
+    return pack_cell(*cell(at, per_degree).values())
+
+
+def pack_cell(y: ColumnOrName, x: ColumnOrName) -> Column:
     """One bigint per cell, in the order of (y, x)."""
-    return y.cast("long") * 2**32 + x
+    return column(y).cast("long") * 2**32 + column(x)
 
 
-def unpack_cell(packed: Column) -> dict[str, Column]:
-    y = F.shiftright(packed + 2**31, 32)
-    return {"cell_y": y.cast("int"), "cell_x": (packed - y * 2**32).cast("int")}
+def unpack_cell(packed: ColumnOrName) -> dict[str, Column]:
+    """The ``CELL`` columns of a packed cell."""
+    y = F.shiftright(column(packed) + 2**31, 32)
+    return {"cell_y": y.cast("int"), "cell_x": (column(packed) - y * 2**32).cast("int")}
 
 
-def cell_id(at: Position, per_degree: int = CELLS_PER_DEGREE) -> Column:
-    return pack_cell(*cell(at, per_degree).values())
+def block_of(packed: ColumnOrName, side: int) -> Column:
+    """Number of the square of ``side`` by ``side`` cells that holds a packed cell.
+
+    One square is centred on the origin, so that towns on the equator or the zero meridian are not cut.
+    """
+    return pack_cell(*(F.floor(index / side + 0.5) for index in unpack_cell(packed).values()))
 
 
 def mercator_tile(at: Position, zoom: int) -> dict[str, Column]:

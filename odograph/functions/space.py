@@ -1,16 +1,17 @@
 """Earth-centred coordinates in km, and a grid of cubes over them.
 
 Searches by distance join on cubes because, unlike cells in degrees, cubes have the same size everywhere and no
-seam at the poles or at longitude 180. A chord is never longer than its arc, so whatever is within a distance on
-the ground is also within that distance along each axis.
+seam at the poles or at longitude 180. The straight line between two positions, their *chord*, grows with their
+distance on the ground and is never longer, so chords decide what is in reach without any trigonometry per pair.
 """
 
-from itertools import product
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from odograph.functions.geo import EARTH_RADIUS_KM, Position
+from odograph.functions.geo import EARTH_RADIUS_KM, position
 
 AXES = ("x", "y", "z")
 BOX = tuple(f"{side}_{axis}" for side in ("low", "high") for axis in AXES)
@@ -20,50 +21,57 @@ SLACK_KM = 1e-7
 
 # Three cube numbers fit one bigint for sides of 7 m and more.
 _CUBES_PER_AXIS = 2**21
+_MIN_SIDE_KM = 0.007
 
 
-def cartesian(at: Position) -> dict[str, Column]:
-    latitude, longitude = F.radians(at.latitude), F.radians(at.longitude)
+def cartesian(prefix: str = "") -> dict[str, Column]:
+    """The columns ``<prefix>x``, ``<prefix>y`` and ``<prefix>z`` of ``position(prefix)``."""
+    latitude, longitude = (F.radians(degrees) for degrees in position(prefix))
+    from_axis = EARTH_RADIUS_KM * F.cos(latitude)
     return {
-        "x": EARTH_RADIUS_KM * F.cos(latitude) * F.cos(longitude),
-        "y": EARTH_RADIUS_KM * F.cos(latitude) * F.sin(longitude),
-        "z": EARTH_RADIUS_KM * F.sin(latitude),
+        f"{prefix}x": from_axis * F.cos(longitude),
+        f"{prefix}y": from_axis * F.sin(longitude),
+        f"{prefix}z": EARTH_RADIUS_KM * F.sin(latitude),
     }
 
 
-def _pack(x: Column, y: Column, z: Column) -> Column:
+def pack_cube(x: Column, y: Column, z: Column) -> Column:
+    """One bigint for a cube's three numbers."""
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
 
 
-def cube(side_km: float) -> Column:
-    """Number of the cube that holds the row's x, y and z."""
-    return _pack(*(F.floor(F.col(axis) / side_km) for axis in AXES))
+def cube(side_km: float, prefix: str = "") -> Column:
+    """Number of the cube that holds the coordinates with that prefix."""
+    if side_km < _MIN_SIDE_KM:
+        raise ValueError(f"a cube's side must be at least {_MIN_SIDE_KM} km")
+    return pack_cube(*(F.expr(f"floor({prefix}{axis} / {side_km}D)") for axis in AXES))
 
 
-def cubes_around(side_km: float, reach_km: float) -> Column:
-    """Array of the one to eight cubes within reach of the row's x, y and z."""
-    reach_km += SLACK_KM
-    if side_km < 2 * reach_km:
-        raise ValueError("a cube's side must be more than twice the reach")
-    ends = [[F.floor((F.col(axis) + shift) / side_km) for shift in (-reach_km, reach_km)] for axis in AXES]
-    return F.array_distinct(F.array(*(_pack(*corner) for corner in product(*ends))))
+def chord_of(ground_km: float) -> float:
+    """The chord of a distance on the ground."""
+    return 2 * EARTH_RADIUS_KM * math.sin(ground_km / (2 * EARTH_RADIUS_KM))
 
 
-def bounding_box() -> list[Column]:
-    """Aggregates that give the ``BOX`` columns of a group."""
-    return [F.min(axis).alias(f"low_{axis}") for axis in AXES] + [F.max(axis).alias(f"high_{axis}") for axis in AXES]
+def chord_to(prefix: str) -> Column:
+    """Chord from the row's x, y and z to the coordinates with that prefix."""
+    return _length(f"{axis} - {prefix}{axis}" for axis in AXES)
 
 
-def _length(parts: list[Column]) -> Column:
-    x, y, z = parts
-    return F.sqrt(x * x + y * y + z * z)
+def in_reach_of(prefix: str, ground_km: float) -> Column:
+    """Whether the row's x, y and z lie within a great-circle distance of the coordinates with that prefix."""
+    return chord_to(prefix) <= chord_of(ground_km)
 
 
-def km_to_box() -> Column:
+def bounding_box(prefix: str = "") -> list[Column]:
+    """Aggregates that give the ``BOX`` around a group's coordinates with that prefix."""
+    lows = [F.min(prefix + axis).alias(f"low_{axis}") for axis in AXES]
+    return lows + [F.max(prefix + axis).alias(f"high_{axis}") for axis in AXES]
+
+
+def chord_to_box() -> Column:
     """Chord from the row's x, y and z to the nearest spot of its ``BOX``."""
-    return _length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES])
+    return _length(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)" for axis in AXES)
 
 
-def km_across_box() -> Column:
-    """Chord from the row's x, y and z to the farthest corner of its ``BOX``."""
-    return _length([F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in AXES])
+def _length(parts: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"({part}) * ({part})" for part in parts)))

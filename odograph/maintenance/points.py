@@ -7,7 +7,7 @@ from odograph.functions.clock import epoch_seconds
 from odograph.sources.cleaning import clean_points
 from odograph.storage.stored_table import Batch, StoredTable, within_range_of
 
-_KEY = ("user_id", "recorded_at")
+_KEY = ("recorded_at", "user_id")
 _VERSION = ("trajectory_id", "latitude", "longitude", "received_at")
 _SCHEMA = (
     "user_id string, recorded_at timestamp_ntz, trajectory_id string, latitude double, longitude double, "
@@ -24,8 +24,7 @@ class PointStore:
     def upsert(self, batch: Batch, points: DataFrame) -> None:
         """Merge a batch of the feed. Only stored rows within its time range are read, and only its keys written."""
         valid = clean_points(points, "received_at").withColumn("first_received_at", F.col("received_at"))
-        arriving = _winners(valid)
-        known = self.table.read(where=within_range_of(valid, "recorded_at"), matching=arriving.select(*_KEY))
+        known = self.table.read(where=within_range_of(valid, "recorded_at"), matching=valid.select(*_KEY).distinct())
         self.table.merge(batch, _winners(valid.select(known.columns).union(known)))
 
 

@@ -10,11 +10,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
 from odograph.storage.stored_table import Batch, StoredTable, within_range_of
 from odograph.trips import totals
-from odograph.trips.labelling import TRIP, Trips
+from odograph.trips.labelling import Trips
+from odograph.trips.pieces import trip_pieces
 
 _TRIP_DAYS = "user_id string, label string, label_id long, point_date date, km double, seconds long"
 _DAILY_TOTALS = "user_id string, label string, point_date date, daily_distance_km double, daily_duration_h double"
@@ -26,7 +28,10 @@ _MODE_STATISTICS = (
 
 @dataclass(frozen=True)
 class Rollup:
-    """A ``report`` table and the per-trip ``details`` that it summarizes."""
+    """A ``report`` table and the per-trip ``details`` that it summarizes.
+
+    ``details_of`` makes details from ``trip_pieces``, and ``report_of`` makes report rows from details.
+    """
 
     details: StoredTable
     report: StoredTable
@@ -35,7 +40,7 @@ class Rollup:
 
     def load(self, batch: Batch, trips: Trips) -> None:
         """Build both tables from scratch."""
-        self.details.replace(batch, self.details_of(totals.trip_pieces(trips)))
+        self.details.replace(batch, self.details_of(trip_pieces(trips)))
         self.report.replace(batch, self.report_of(self.details.written_by(batch)))
 
     def restate(self, batch: Batch, trips: Trips, changed: DataFrame) -> None:
@@ -43,19 +48,16 @@ class Rollup:
 
         Both steps read the details as they were before the batch, so a run that stopped between them resumes.
         """
-        ids = changed.select("label_id").distinct()
-        targets = materialize(ids.join(trips.labels, "label_id", "left"))
-        ids, labels = targets.select("label_id"), targets.where("user_id IS NOT NULL")
-        ends = labels.select(F.explode(F.array("start_time", "end_time")).alias("recorded_at"))
-        affected = replace(trips, labels=labels, points=trips.points.where(within_range_of(ends, "recorded_at")))
-
+        # A deleted or invalid label keeps its row here, without a user.
+        targets = materialize(changed.select("label_id").distinct().join(trips.labels, "label_id", "left"))
+        affected = _narrowed(trips, targets.where("user_id IS NOT NULL"))
         earlier = self.details.read(before=batch)
-        stale = earlier.join(ids, "label_id", "left_semi")
-        self.details.merge(batch, self.details_of(totals.trip_pieces(affected, "auto")), replacing=stale)
+        stale = earlier.join(targets, "label_id", "left_semi")
+        self.details.merge(batch, self.details_of(trip_pieces(affected)), replacing=stale)
 
         fresh, keys = self.details.written_by(batch), list(self.report.keys)
         groups = stale.select(keys).union(fresh.select(keys)).distinct()
-        unchanged = earlier.join(groups, keys, "left_semi").join(ids, "label_id", "left_anti")
+        unchanged = earlier.join(groups, keys, "left_semi").join(targets, "label_id", "left_anti")
         self.report.merge(batch, self.report_of(unchanged.unionByName(fresh)), replacing=groups)
 
     def compared_with_before(self, batch: Batch, measure: str, name: str) -> DataFrame:
@@ -66,15 +68,10 @@ class Rollup:
 
 def daily_totals_rollup(spark: SparkSession, folder: str) -> Rollup:
     """Distance and moving time per user, mode and day."""
-
-    def trip_days(pieces: DataFrame) -> DataFrame:
-        days = pieces.where("km IS NOT NULL").groupBy(*TRIP, "point_date")
-        return days.agg(F.sum("km").alias("km"), F.sum("seconds").alias("seconds"))
-
     return Rollup(
         details=StoredTable(spark, f"{folder}/trip_days", _TRIP_DAYS, ["label_id", "point_date"]),
         report=StoredTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, [*totals.MODE, "point_date"]),
-        details_of=trip_days,
+        details_of=lambda pieces: pieces.where("km IS NOT NULL"),
         report_of=totals.daily_totals,
     )
 
@@ -91,5 +88,18 @@ def mode_statistics_rollup(spark: SparkSession, folder: str) -> Rollup:
 
 def trips_touched_by(trips: Trips, new_points: DataFrame, new_labels: DataFrame) -> DataFrame:
     """``label_id`` of the trips that are new or hold a new point, possibly repeated."""
-    holding = replace(trips, points=clean_points(new_points)).labelled_points()
+    holding = replace(trips, points=clean_points(new_points)).labelled_points(repeats_matter=False)
     return holding.select("label_id").union(new_labels.select("label_id"))
+
+
+def _narrowed(trips: Trips, labels: DataFrame) -> Trips:
+    """Only these labels, with only the points of the users and days that they touch."""
+    times = labels.select(F.explode(F.array("start_time", "end_time")).alias("recorded_at"))
+    touched = materialize(spread_over_buckets(labels).select(*BUCKET_KEY).distinct())
+    points = (
+        trips.points.where(within_range_of(times, "recorded_at"))
+        .withColumn(BUCKET, time_bucket("recorded_at"))
+        .join(touched, list(BUCKET_KEY), "left_semi")
+        .drop(BUCKET)
+    )
+    return replace(trips, points=points, labels=labels)

@@ -1,5 +1,7 @@
 """Cutting recordings into single-mode trips, which gives a diary to users who keep none."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from odograph.functions.clock import MINUTE, seconds_between
 from odograph.models.forests import KNOWN_MODES, mode_named
 from odograph.models.modes import predicted_windows
 from odograph.operators.series import Series
+from odograph.sources.cleaning import clean_labels
 from odograph.storage.scratch import materialize
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.labelling import Trips
@@ -21,35 +24,43 @@ def infer_diary(trips: Trips, model_path: str) -> DataFrame:
     Every minute of recording is classified, and an entry ends where the smoothed mode changes or the recording
     pauses. ``confidence`` is the entry's mean probability. Without anything to learn from there are no entries.
     """
-    minutes = predicted_windows(trips, model_path, MINUTE, min_times=1).where("chances IS NOT NULL")
+    minutes = predicted_windows(trips, model_path, MINUTE, min_times=1)
     minutes = minutes.select("user_id", "is_test", "first_at", "last_at", "chances")
-    entries = _runs(_smoothed(Series.of(minutes, ["user_id"], ["first_at"], trips.heavy_users)))
+    smoothed = _smoothed(Series.of(minutes, ["user_id"], ["first_at"], trips.heavy_users))
+    entries = materialize(_runs(smoothed)).where("label IS NOT NULL")
     # Numbering a stored table makes the ids the same whenever the result is read or a task is run again.
-    return materialize(entries).select(F.monotonically_increasing_id().alias("label_id"), "*")
+    return entries.select(F.monotonically_increasing_id().alias("label_id"), "*")
+
+
+def undocumented_trips(trips: Trips, inferred: DataFrame) -> Trips:
+    """The trips that ``infer_diary`` has found for the users who have no diary entry of their own."""
+    diarists = trips.labels.select("user_id").distinct()
+    return replace(trips, labels=materialize(clean_labels(inferred).join(diarists, "user_id", "left_anti")))
 
 
 def _smoothed(minutes: Series) -> Series:
-    def chance(mode: int) -> Column:
-        votes = [F.col("chances")[mode]]
-        for name in _NEIGHBOURS:
-            is_close = F.abs(seconds_between("first_at", f"{name}_first_at")) <= MAX_PAUSE_S
-            votes.append(F.when(is_close, F.col(f"{name}_chances")[mode]).otherwise(votes[0]))
-        return sum(votes[1:], votes[0]) / len(votes)
+    """Add each minute's ``label`` and ``confidence``. The minute itself stands in for a neighbour across a pause."""
 
+    def chances_of(neighbour: str) -> Column:
+        is_close = F.abs(seconds_between("first_at", f"{neighbour}_first_at")) <= MAX_PAUSE_S
+        return F.when(is_close, F.col(f"{neighbour}_chances")).otherwise(F.col("chances"))
+
+    voters = ["chances", *_NEIGHBOURS]
+    sums = (" + ".join(f"{voter}[{mode}]" for voter in voters) for mode in range(len(KNOWN_MODES)))
     return (
         minutes.with_neighbours(["first_at", "chances"], **_NEIGHBOURS)
-        .with_columns(smooth=F.array(*map(chance, range(len(KNOWN_MODES)))))
-        .with_columns(confidence=F.array_max("smooth"))
-        .with_columns(label=mode_named(F.array_position("smooth", F.col("confidence")) - 1))
+        .with_columns(**{neighbour: chances_of(neighbour) for neighbour in _NEIGHBOURS})
+        .with_columns(mean_chances=F.array(*(F.expr(total) / len(voters) for total in sums)))
+        .with_columns(confidence=F.array_max("mean_chances"))
+        .with_columns(label=mode_named(F.array_position("mean_chances", F.col("confidence")) - 1))
     )
 
 
 def _runs(minutes: Series) -> DataFrame:
     continues = F.expr("label = previous_label") & (seconds_between("previous_last_at", "first_at") <= MAX_PAUSE_S)
-    numbered = minutes.with_neighbours(["label", "last_at"], previous=-1)
-    numbered = numbered.with_running(trip_no=(F.sum, F.when(continues, 0).otherwise(1)))
-    return (
-        numbered.rows()
-        .groupBy("user_id", "trip_no", "label", "is_test")
-        .agg(F.min("first_at").alias("start_time"), F.max("last_at").alias("end_time"), F.avg("confidence").alias("confidence"))
+    numbered = minutes.with_neighbours(["label", "last_at"], previous=-1).numbered_runs("trip_no", continues).rows()
+    return numbered.groupBy("user_id", "trip_no", "label", "is_test").agg(
+        F.min("first_at").alias("start_time"),
+        F.max("last_at").alias("end_time"),
+        F.avg("confidence").alias("confidence"),
     )

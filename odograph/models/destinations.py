@@ -49,7 +49,8 @@ def next_destination(sessions: DataFrame) -> DataFrame:
             (F.col("session_no") > count - F.floor(count / TEST_SHARE_DIVISOR)).alias("is_test"),
         )
     )
-    predicted = predict_destinations(learn_habits(examples.where("NOT is_test")), examples.where("is_test").drop("destination"))
+    habits = learn_habits(examples.where("NOT is_test"))
+    predicted = predict_destinations(habits, examples.where("is_test").drop("destination"))
     return examples.join(predicted, ["user_id", "session_no"], "left").drop("first_at")
 
 

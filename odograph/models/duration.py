@@ -1,58 +1,56 @@
 """Predicting a trip's moving time from what is known before it starts: its mode, start time and two ends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import HOUR, is_weekend, seconds_between
-from odograph.functions.geo import great_circle_km, position
+from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.models.forests import KNOWN_MODES, NumberForest, is_test_user
 from odograph.storage.scratch import materialize
 from odograph.trips.labelling import TRIP, Trips
 from odograph.trips.segments import ordered_segments
 
-FEATURES = ("log_km", "hour", "is_weekend", *(f"is_{mode}" for mode in KNOWN_MODES))
-
 # Added to the straight distance, since even a trip that ends where it began takes time.
 _BASE_KM = 0.05
 
 
+def trip_duration_model(trips: Trips, model_path: str) -> DataFrame:
+    """Fit and save the model on the training users' trips, and predict all trips."""
+    examples = materialize(finished_trips(trips)).withColumn("is_test", is_test_user())
+    forest = fit_durations(examples.where("NOT is_test"))
+    forest.save(model_path)
+    predicted = predict_durations(forest, examples)
+    return predicted.select("label_id", "user_id", "label", "total_duration_h", "is_test", "predicted_duration_h")
+
+
 def finished_trips(trips: Trips) -> DataFrame:
     """Each trip that takes time, with the start of its first segment and the end of its last."""
     segments = ordered_segments(trips).numbered("segment_no").rows()
-    coordinates = ("latitude", "longitude")
     totals = segments.groupBy(*TRIP, "start_time").agg(
         (F.sum(seconds_between("recorded_at", "next_recorded_at")) / HOUR).alias("total_duration_h"),
-        *(F.min_by(name, "segment_no").alias(f"origin_{name}") for name in coordinates),
-        *(F.max_by(f"next_{name}", "segment_no").alias(f"destination_{name}") for name in coordinates),
+        *(F.min_by(name, "segment_no").alias(f"origin_{name}") for name in COORDINATES),
+        *(F.max_by(f"next_{name}", "segment_no").alias(f"destination_{name}") for name in COORDINATES),
     )
     return totals.where("total_duration_h > 0")
 
 
 def fit_durations(examples: DataFrame) -> NumberForest:
     """Learn the logarithm of hours per straight km, which varies far less than the hours and carries to any length."""
-    return NumberForest.fit(_with_features(examples), FEATURES, F.log("total_duration_h") - F.col("log_km"))
+    features = _features()
+    log_pace = F.log("total_duration_h") - F.col("log_km")
+    return NumberForest.fit(examples.withColumns(features), ["label_id"], list(features), log_pace)
 
 
 def predict_durations(forest: NumberForest, planned: DataFrame) -> DataFrame:
-    """Add ``predicted_duration_h`` to rows with ``label``, ``start_time`` and ``origin_`` and ``destination_`` positions."""
-    hours = F.exp(F.col("prediction") + F.col("log_km"))
-    return forest.predict(_with_features(planned)).select(*planned.columns, hours.alias("predicted_duration_h"))
-
-
-def trip_duration_model(trips: Trips, model_path: str) -> DataFrame:
-    """Fit and save the model on the training users' trips, and predict all trips."""
-    examples = materialize(finished_trips(trips)).withColumn("is_test", is_test_user())
-    forest = fit_durations(examples.where("NOT is_test"))
-    forest.save(model_path)
-    predicted = predict_durations(forest, examples)
-    return predicted.select("label_id", "user_id", "label", "total_duration_h", "is_test", "predicted_duration_h")
-
-
-def _with_features(planned: DataFrame) -> DataFrame:
-    values = (
-        F.log(great_circle_km(position("origin_"), position("destination_")) + _BASE_KM),
-        F.hour("start_time"),
-        is_weekend("start_time"),
-        *(F.lower(F.trim("label")) == mode for mode in KNOWN_MODES),
-    )
-    return planned.withColumns(dict(zip(FEATURES, values, strict=True)))
+    """Add ``predicted_duration_h`` to rows with ``label``, ``start_time``, an ``origin_`` and a ``destination_``."""
+    hours = F.expr("exp(prediction + log_km) AS predicted_duration_h")
+    return forest.predict(planned.withColumns(_features())).select(*planned.columns, hours)
+
+
+def _features() -> dict[str, Column]:
+    modes = {f"is_{mode}": F.lower(F.trim("label")) == mode for mode in KNOWN_MODES}
+    return modes | {
+        "log_km": F.log(great_circle_km(position("origin_"), position("destination_")) + _BASE_KM),
+        "hour": F.hour("start_time"),
+        "is_weekend": is_weekend("start_time"),
+    }

@@ -13,8 +13,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions import ColumnOrName, column
-
 KNOWN_MODES = ("walk", "bike", "bus", "car", "taxi", "subway", "train", "airplane")
 TEST_USER_ENDINGS = ("1", "4", "7")
 
@@ -28,24 +26,23 @@ def is_test_user() -> Column:
     return F.substring("user_id", -1, 1).isin(*TEST_USER_ENDINGS)
 
 
-def mode_no(label: ColumnOrName) -> Column:
+def mode_no(label: str) -> Column:
     """The position of a label in ``KNOWN_MODES``, or -1."""
-    return F.array_position(F.lit(list(KNOWN_MODES)), column(label)) - 1
+    return F.array_position(F.lit(list(KNOWN_MODES)), F.col(label)) - 1
 
 
 def mode_named(number: Column) -> Column:
+    """The inverse of ``mode_no``."""
     return F.get(F.lit(list(KNOWN_MODES)), number.cast("int"))
 
 
-def in_stable_layout(examples: DataFrame, size: int) -> DataFrame:
-    """Partition and order rows by their content alone. Spark ML draws its random numbers per partition and row."""
-    partitions = max(_MIN_PARTITIONS, math.ceil(size / _EXAMPLES_PER_PARTITION))
-    return examples.repartition(partitions, *examples.columns).sortWithinPartitions(*examples.columns)
-
+def in_stable_layout(examples: DataFrame, size: int, identity: Sequence[str]) -> DataFrame:
+    """Partition and order ``size`` rows by the columns of their ``identity``, however they were stored.
 
-def as_features(features: Sequence[str]) -> dict[str, Column]:
-    """Features without nulls, in single precision, which hides the noise that the order of a sum leaves."""
-    return {name: F.coalesce(F.col(name).cast("float"), F.lit(-1.0).cast("float")) for name in features}
+    Spark ML draws its random numbers per partition and row, so a seed alone doesn't make a fit repeatable.
+    """
+    partitions = max(_MIN_PARTITIONS, math.ceil(size / _EXAMPLES_PER_PARTITION))
+    return examples.repartition(partitions, *identity).sortWithinPartitions(*identity)
 
 
 @dataclass(frozen=True)
@@ -56,6 +53,7 @@ class Forest:
 
     @classmethod
     def load(cls, path: str) -> Self:
+        """The forest that ``save`` wrote."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
@@ -64,26 +62,27 @@ class Forest:
             self.pipeline.save(path)
 
     @classmethod
-    def _fit(cls, estimator: Predictor, examples: DataFrame, features: Sequence[str], target: Column) -> Self:
+    def _fit(cls, estimator: Predictor, examples: DataFrame, identity: Sequence[str], features: Sequence[str]) -> Self:
         size = examples.count()
         if size == 0:
             return cls(None)
-        table = in_stable_layout(examples.withColumns(as_features(features)).select(*features, target), size)
+        table = in_stable_layout(examples.withColumns(_prepared(features)), size, identity).select(*features, "target")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         return cls(Pipeline(stages=[assembler, estimator]).fit(table))
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(rows.withColumns(as_features(self.pipeline.stages[0].getInputCols())))
+        return self.pipeline.transform(rows.withColumns(_prepared(self.pipeline.stages[0].getInputCols())))
 
 
 class ModeForest(Forest):
     """Tells the ``KNOWN_MODES`` apart."""
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> Self:
+    def fit(cls, examples: DataFrame, identity: Sequence[str], features: Sequence[str], label: str) -> Self:
+        """Learn the column ``label`` from the ``features``. The ``identity`` of an example only fixes its place."""
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(KNOWN_MODES)}}
         target = mode_no(label).cast("double").alias("target", metadata=classes)
-        return cls._fit(RandomForestClassifier(**_FOREST), examples, features, target)
+        return cls._fit(RandomForestClassifier(**_FOREST), examples.select("*", target), identity, features)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``chances``, the probability of each known mode."""
@@ -97,13 +96,19 @@ class NumberForest(Forest):
     """Predicts a number of moderate size, such as a logarithm."""
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], target: Column) -> Self:
+    def fit(cls, examples: DataFrame, identity: Sequence[str], features: Sequence[str], target: Column) -> Self:
+        """Learn the ``target`` from the ``features``. The ``identity`` of an example only fixes its place."""
         # Multiples of a power of two add up exactly, in whatever order the partitions report.
-        exact = (F.round(target * 256) / 256).alias("target")
-        return cls._fit(RandomForestRegressor(featureSubsetStrategy="0.7", **_FOREST), examples, features, exact)
+        exact = examples.withColumn("target", F.round(target * 256) / 256)
+        return cls._fit(RandomForestRegressor(featureSubsetStrategy="0.7", **_FOREST), exact, identity, features)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
         if self.pipeline is None:
             return rows.selectExpr("*", "double(NULL) AS prediction")
         return self._score(rows).select(*rows.columns, "prediction")
+
+
+def _prepared(features: Sequence[str]) -> dict[str, Column]:
+    """Features without nulls, in single precision, which hides the noise that the order of a sum leaves."""
+    return {name: F.expr(f"coalesce(float({name}), -1F)") for name in features}

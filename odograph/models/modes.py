@@ -1,48 +1,42 @@
-"""Recognizing transport modes from movement alone: for whole trips, and for every five minutes of recording."""
+"""Recognizing transport modes from movement alone: for whole trips, and for every five minutes of recording.
+
+To score new data, load the saved ``ModeForest`` and give it ``trip_movements`` or ``window_movements``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions import named
 from odograph.functions.clock import MINUTE
+from odograph.models import movement
 from odograph.models.forests import KNOWN_MODES, ModeForest, is_test_user
-from odograph.models.movement import movement_features, window_feature_names, window_features, with_known_labels
 from odograph.storage.scratch import materialize
-from odograph.trips.kinematics import with_motion
-from odograph.trips.labelling import TRIP, Trips
-from odograph.trips.segments import ordered_segments
+from odograph.trips.labelling import Trips
 
 MIN_TRIP_SEGMENTS = 5
 WINDOW_S = 5 * MINUTE
 MIN_WINDOW_TIMES = 3
 
 
-def trip_movements(trips: Trips) -> DataFrame:
-    """The features of each trip with at least ``MIN_TRIP_SEGMENTS``, ready for ``ModeForest.predict``."""
-    # Segments that take no time count towards the minimum, but have no speed.
-    steps = with_motion(ordered_segments(trips).with_columns(time_part_h=F.nullifzero("time_part_h"))).rows()
-    return steps.groupBy(*TRIP).agg(*named(movement_features())).where(F.col("segments") >= MIN_TRIP_SEGMENTS)
-
-
 def classify_trips(trips: Trips, model_path: str) -> DataFrame:
     """Fit and save a classifier on the training users' trips of known modes, and predict all such trips."""
-    examples = materialize(trip_movements(trips.by_modes(KNOWN_MODES))).withColumn("is_test", is_test_user())
-    forest = ModeForest.fit(examples.where("NOT is_test"), list(movement_features()), "label")
+    described = movement.trip_movements(trips.by_modes(KNOWN_MODES)).where(F.col("segments") >= MIN_TRIP_SEGMENTS)
+    examples = materialize(described).withColumn("is_test", is_test_user())
+    forest = ModeForest.fit(examples.where("NOT is_test"), ["label_id"], list(movement.movement_features()), "label")
     forest.save(model_path)
     return forest.predict(examples).select("label_id", "user_id", "label", "is_test", "predicted_label")
 
 
+def classify_windows(trips: Trips, model_path: str) -> DataFrame:
+    """The mode of every ``WINDOW_S`` of recording with at least ``MIN_WINDOW_TIMES``, with or without a diary."""
+    windows = predicted_windows(trips, model_path, WINDOW_S, MIN_WINDOW_TIMES)
+    return windows.select(*movement.WINDOW, "known_label", "is_test", "predicted_label")
+
+
 def predicted_windows(trips: Trips, model_path: str, window_s: int, min_times: int) -> DataFrame:
     """Fit and save a classifier on the training users' labelled windows, and predict every window."""
-    windows = materialize(window_features(trips.points, window_s).where(F.col("times") >= min_times))
-    examples = materialize(with_known_labels(windows, trips.labels)).withColumn("is_test", is_test_user())
+    windows = materialize(movement.window_movements(trips.points, window_s).where(F.col("times") >= min_times))
+    examples = materialize(movement.with_known_labels(windows, trips.labels)).withColumn("is_test", is_test_user())
     training = examples.where("NOT is_test AND known_label IS NOT NULL")
-    forest = ModeForest.fit(training, window_feature_names(), "known_label")
+    forest = ModeForest.fit(training, movement.WINDOW, movement.window_feature_names(), "known_label")
     forest.save(model_path)
     return forest.predict(examples)
-
-
-def classify_windows(trips: Trips, model_path: str) -> DataFrame:
-    """The mode of every ``WINDOW_S`` of recording with at least ``MIN_WINDOW_TIMES``, with or without a diary."""
-    windows = predicted_windows(trips, model_path, WINDOW_S, MIN_WINDOW_TIMES)
-    return windows.select("user_id", "window_start", "known_label", "is_test", "predicted_label")

@@ -13,8 +13,15 @@ from odograph.sources.cleaning import FIX
 from odograph.tracks.fixes import USER, one_fix_per_second
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.kinematics import motion_features, with_motion
+from odograph.trips.labelling import TRIP, Trips
+from odograph.trips.segments import ordered_segments
 
+WINDOW = ("user_id", "window_start")
+
+# Limits of the speed bands, set between the usual speeds of the modes.
 _SPEED_BANDS_KMH = (3, 7, 13, 21, 32, 45, 65, 110, 250)
+
+# The features that a window also gets from the windows before and after it.
 _CONTEXT = {
     f"{side}_{name}": (name, offset)
     for side, offset in (("earlier", -1), ("later", 1))
@@ -24,67 +31,70 @@ _CONTEXT = {
 
 def movement_features() -> dict[str, Column]:
     """Aggregates over steps from ``with_motion``: the trip features, the time in each speed band, and the rhythm."""
-    hours, kmh = F.col("time_part_h"), F.col("kmh")
+    motion = motion_features()
     bands = {
-        f"share_from_{low}_kmh": F.sum(F.when((low <= kmh) & (kmh < high), hours).otherwise(0.0)) / F.sum(hours)
+        f"share_from_{low}_kmh": F.expr(f"sum(IF({low} <= kmh AND kmh < {high}, time_part_h, 0)) / sum(time_part_h)")
         for low, high in pairwise(_SPEED_BANDS_KMH)
     }
-    motion = motion_features()
     rhythm = {
         "distance_km": F.sum("km"),
         "directness": F.try_divide(motion["straight_km"], F.sum("km")),
-        "speed_spread": F.stddev_pop(kmh),
+        "speed_spread": F.stddev_pop("kmh"),
         "mean_acceleration": F.avg("acceleration"),
         "mean_turn": F.avg("turn"),
-        "halts_per_km": F.try_divide(F.count_if(2 * kmh < F.col("previous_kmh")), F.sum("km")),
-        "mean_step_h": F.avg(hours),
-        "longest_step_h": F.max(hours),
+        "halts_per_km": F.expr("try_divide(count_if(2 * kmh < previous_kmh), sum(km))"),
+        "mean_step_h": F.avg("time_part_h"),
+        "longest_step_h": F.max("time_part_h"),
         "longest_step_km": F.max("km"),
     }
     return motion | bands | rhythm
 
 
+def trip_movements(trips: Trips) -> DataFrame:
+    """The ``movement_features`` of each trip that has a segment."""
+    # Segments that take no time are counted, but have no speed.
+    steps = with_motion(ordered_segments(trips).with_columns(time_part_h=F.nullifzero("time_part_h"))).rows()
+    return steps.groupBy(*TRIP).agg(*named(movement_features()))
+
+
 def window_feature_names() -> list[str]:
+    """The feature columns of ``window_movements``."""
     return [*movement_features(), *_CONTEXT]
 
 
-def window_features(points: DataFrame, window_s: int) -> DataFrame:
-    """One row per user and clock window with a clean point: its ``times``, their span, and its features.
+def window_movements(points: DataFrame, window_s: int) -> DataFrame:
+    """One row per user and clock window with a clean point: the number of its ``times``, their span, and features.
 
     A window is described by the steps that start in it and by its two neighbours in the same session.
     """
     in_session = seconds_between("recorded_at", "next_recorded_at") <= MAX_PAUSE_S
     steps = (
-        one_fix_per_second(points.select(*USER, *FIX), USER)
+        one_fix_per_second(points, USER)
         .with_neighbours(FIX, next=1)
         .with_columns(**{f"next_{name}": F.when(in_session, F.col(f"next_{name}")) for name in FIX})
         .with_columns(time_part_h=hours_between("recorded_at", "next_recorded_at"))
     )
-    window_start = from_epoch_seconds(period_no("recorded_at", window_s) * window_s)
-    windows = (
-        with_motion(steps)
-        .rows()
-        .groupBy("user_id", window_start.alias("window_start"))
-        .agg(
-            F.count("*").alias("times"),
-            F.min("recorded_at").alias("first_at"),
-            F.max("recorded_at").alias("last_at"),
-            *named(movement_features()),
-        )
+    in_windows = with_motion(steps).rows().groupBy("user_id", period_no("recorded_at", window_s).alias("window_no"))
+    windows = in_windows.agg(
+        from_epoch_seconds(F.col("window_no") * window_s).alias("window_start"),
+        F.count("*").alias("times"),
+        F.min("recorded_at").alias("first_at"),
+        F.max("recorded_at").alias("last_at"),
+        *named(movement_features()),
     )
-    day = Window.partitionBy("user_id", F.col("window_start").cast("date")).orderBy("window_start")
+    day = Window.partitionBy("user_id", F.col("window_start").cast("date")).orderBy("window_no")
 
     def of_neighbour(name: str, offset: int) -> Column:
-        is_close = F.abs(seconds_between("window_start", F.lead("window_start", offset).over(day))) <= MAX_PAUSE_S
-        return F.when(is_close, F.lead(name, offset).over(day))
+        apart_s = F.abs(F.lead("window_no", offset).over(day) - F.col("window_no")) * window_s
+        return F.when(apart_s <= MAX_PAUSE_S, F.lead(name, offset).over(day))
 
-    return windows.withColumns({feature: of_neighbour(*source) for feature, source in _CONTEXT.items()})
+    return windows.withColumns({name: of_neighbour(*source) for name, source in _CONTEXT.items()}).drop("window_no")
 
 
 def with_known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``known_label``: the known mode on which all clean labels that hold the whole window agree."""
-    key = ["user_id", "window_start"]
-    holding = interval_join(windows.select(*key, "first_at", "last_at"), labels, at="first_at", strategy="shuffle")
-    votes = holding.where("last_at <= end_time").groupBy(*key)
+    spans = windows.select(*WINDOW, "first_at", "last_at")
+    holding = interval_join(spans, labels.drop("label_id").distinct(), at="first_at", strategy="shuffle")
+    votes = holding.where("last_at <= end_time").groupBy(*WINDOW)
     agreed = votes.agg(F.expr("IF(min(label) = max(label), min(label), NULL) AS known_label"))
-    return windows.join(agreed.where(F.col("known_label").isin(*KNOWN_MODES)), key, "left")
+    return windows.join(agreed.where(F.col("known_label").isin(*KNOWN_MODES)), list(WINDOW), "left")

@@ -7,6 +7,8 @@ from odograph.sources.tables import read_points
 from odograph.storage.scratch import scratch_path
 from odograph.tracks.sessions import sessions_with_ends
 from odograph.trips.labelling import Trips
+from odograph.trips.pieces import trip_pieces
+from odograph.trips.totals import mode_statistics, trip_totals
 
 
 def mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,13 @@ def mode_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.infer_diary(Trips.read(spark, data_dir), scratch_path(spark, "minute-mode-model"))
 
 
+def inferred_mode_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip report for the users who keep no diary, from the trips that a model finds in their recordings."""
+    trips = Trips.read(spark, data_dir)
+    inferred = change_points.infer_diary(trips, scratch_path(spark, "minute-mode-model"))
+    return mode_statistics(trip_totals(trip_pieces(change_points.undocumented_trips(trips, inferred))))
+
+
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each trip's moving time from its mode, start time and two ends."""
     return duration.trip_duration_model(Trips.read(spark, data_dir), scratch_path(spark, "duration-model"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from odograph.models.forests import in_stable_layout
 from odograph.storage.scratch import materialize_counted
 from odograph.trips.labelling import Trips
-from odograph.trips.totals import trip_pieces
+from odograph.trips.pieces import trip_pieces
 
 EVERYDAY_MODES = ("walk", "bike", "bus", "car", "taxi", "subway")
 
@@ -29,7 +29,7 @@ def traveller_types(shares: DataFrame, types: int = 5, restarts: int = 6) -> Dat
     if size == 0:
         return users.withColumn("cluster_no", F.lit(0))
     features = array_to_vector("mode_shares").alias("features")
-    examples = in_stable_layout(users.select("user_id", "mode_shares"), size).select(features).persist()
+    examples = in_stable_layout(users, size, ["user_id"]).select(features).persist()
 
     @inheritable_thread_target(users.sparkSession)
     def fit(seed: int) -> KMeansModel:

@@ -28,8 +28,11 @@ SIGNALS = ("route", "timing", "speed", "detour", "jump")
 
 _HOURS_PER_SLOT = 3
 _QUARTILE_RANGE_PER_DEVIATION = 1.349
+
 # Signals are natural logarithms. A mode whose trips are all alike still tolerates differences of this size.
 _MIN_DEVIATION = 0.2
+
+# Added to both lengths of a detour, so that jitter on the spot is none.
 _NOISE_KM = 0.1
 
 
@@ -38,30 +41,24 @@ def unusual_trip_scores(trips: Trips) -> DataFrame:
     signals = materialize(_signals(trips)).withColumn("mode", mode_no("label"))
     quartiles = {f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS}
     compared = signals.join(as_lookup(signals.groupBy("mode").agg(*named(quartiles))), "mode")
+    scored = compared.select("label_id", "user_id", "label", *(_score(name).alias(f"{name}_score") for name in SIGNALS))
 
-    def score(name: str) -> Column:
-        low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
-        deviations = (F.col(name) - median) / F.greatest((high - low) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(_MIN_DEVIATION))
-        return F.abs(deviations) if name == "speed" else F.greatest(deviations, F.lit(0.0))
-
-    scored = compared.select("label_id", "user_id", "label", *(score(name).alias(f"{name}_score") for name in SIGNALS))
-    strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in SIGNALS))
     length = F.sqrt(sum(F.pow(f"{name}_score", 2) for name in SIGNALS))
+    strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in SIGNALS))
     return scored.withColumns({"unusual_score": length, "main_reason": strongest["name"]})
 
 
+def _score(signal: str) -> Column:
+    low, median, high = (F.col(f"{signal}_quartiles")[index] for index in range(3))
+    deviation = F.greatest((high - low) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(_MIN_DEVIATION))
+    excess = (F.col(signal) - median) / deviation
+    return F.abs(excess) if signal == "speed" else F.greatest(excess, F.lit(0.0))
+
+
 def _signals(trips: Trips) -> DataFrame:
     steps = with_motion(ordered_segments(trips).where("time_part_h > 0")).rows()
-    slot = F.floor(F.hour("start_time") / _HOURS_PER_SLOT) + 24 * is_weekend("start_time").cast("int")
-    described = materialize(
-        steps.groupBy(*TRIP, slot.alias("slot")).agg(
-            *named(motion_features()), F.sum("km").alias("km"), F.collect_set(cell_id(position())).alias("cells")
-        )
-    )
-    traits = described.selectExpr("label_id", "user_id", "'route' AS signal", "explode(cells) AS trait").union(
-        described.selectExpr("label_id", "user_id", "'timing'", "slot")
-    )
-    return described.join(_surprises(traits, described), "label_id").select(
+    described = materialize(steps.groupBy(*TRIP, "start_time").agg(*named(motion_features()), F.sum("km").alias("km")))
+    return described.join(_surprises(_traits(trips, described), described), "label_id").select(
         *TRIP,
         "route",
         "timing",
@@ -71,11 +68,22 @@ def _signals(trips: Trips) -> DataFrame:
     )
 
 
-def _surprises(traits: DataFrame, trips: DataFrame) -> DataFrame:
+def _traits(trips: Trips, described: DataFrame) -> DataFrame:
+    """What a described trip can share with others, by ``signal``: each of its cells, and its slot in the week."""
+    points = trips.labelled_points(repeats_matter=False)
+    cells = points.select("label_id", "user_id", F.lit("route").alias("signal"), cell_id(position()).alias("trait"))
+    slot = F.floor(F.hour("start_time") / _HOURS_PER_SLOT) * 2 + is_weekend("start_time").cast("int")
+    slots = described.select("label_id", "user_id", F.lit("timing").alias("signal"), slot.alias("trait"))
+    return cells.distinct().join(described, "label_id", "left_semi").unionByName(slots)
+
+
+def _surprises(traits: DataFrame, described: DataFrame) -> DataFrame:
     """Per trip and signal: the mean negative logarithm of the share of the user's other trips with each trait."""
     habit = ["user_id", "signal", "trait"]
     sharing = traits.groupBy(*habit).agg(F.count("*").alias("sharing"))
-    made = trips.groupBy("user_id").agg(F.count("*").alias("made"))
+    made = described.groupBy("user_id").agg(F.count("*").alias("made"))
     counted = traits.join(as_lookup(sharing), habit).join(as_lookup(made), "user_id")
+    # The trip itself counts half, which keeps the surprise of a unique trait finite.
     surprise = F.log(F.col("made") / (F.col("sharing") - 0.5))
-    return counted.groupBy("label_id").agg(*(F.avg(F.when(F.col("signal") == s, surprise)).alias(s) for s in ("route", "timing")))
+    means = {name: F.avg(F.when(F.col("signal") == name, surprise)) for name in ("route", "timing")}
+    return counted.groupBy("label_id").agg(*named(means))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import named
+
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on next.
@@ -10,6 +12,5 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by pasting the expression into every test of it. It cannot push one
     below a generator, so the columns are made by a generator of one row.
     """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    packed = rows.select(*(name for name in rows.columns if name not in columns), F.array(record).alias("_record"))
-    return packed.select("*", F.inline("_record")).drop("_record")
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))

@@ -1,73 +1,46 @@
 """Connected components, by random contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash. That removes a constant
-share of the nodes whatever the graph's shape, so even a long chain needs only a logarithmic number of steps. Once
-the remaining edges are counted to fit a task, union-find finishes them.
+In each step every node draws a lot and merges into the lowest lot that it is known to be connected with. Even if it
+only knows its neighbours, that removes a constant share of the nodes whatever the graph's shape, so a long chain
+needs a logarithmic number of steps. Tasks also run union-find over each batch of edges that passes through them,
+which lets a node see far beyond its neighbours and saves most of these steps.
 """
 
-from itertools import count
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.kernels import Arrays, apply_to_groups
-from odograph.operators.skew import as_lookup
-from odograph.session import max_group_rows
+from odograph.operators.graphs import compose, renamed, undirected
+from odograph.operators.kernels import Arrays, apply_to_batches
 from odograph.storage.scratch import materialize, materialize_counted
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge between ``a`` and ``b`` once as it is and once reversed."""
-    others = [name for name in edges.columns if name not in ("a", "b")]
-    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
-
-
-def renamed(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
-    """Replace each ``node`` of ``mapping`` by its ``root`` in the given columns; other nodes stay."""
-    for name in columns:
-        roots = mapping.select(F.col("node").alias(name), F.col("root").alias("_root"))
-        rows = rows.join(roots, name, "left").withColumn(name, F.coalesce("_root", name)).drop("_root")
-    return rows
-
-
-def compose(mappings: list[DataFrame]) -> DataFrame:
-    """Follow successive contractions, starting from the last and smallest, to the final root of each first node."""
-    roots = mappings[-1]
-    for earlier in reversed(mappings[:-1]):
-        roots = materialize(renamed(earlier, roots, "root"))
-    return roots
-
-
-def undirected(edges: DataFrame) -> DataFrame:
-    """The edges with ``a < b``, without loops."""
-    return edges.where("a <> b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its smallest member, for every node that an edge (``a``, ``b``) links to another."""
-    node_type = edges.schema["a"].dataType.simpleString()
+    """``node`` and ``root`` for every node that an edge links to another. A component's nodes share their root."""
     mappings = []
-    for step in count():
-        edges, size = materialize_counted(undirected(edges.select("a", "b")).distinct())
-        if size <= max_group_rows(edges.sparkSession):
-            break
-        options = both_directions(edges).select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("root"))
-        lowest = F.min_by("root", F.xxhash64(F.lit(step), "root"))
-        mappings.append(materialize(options.groupBy("node").agg(lowest.alias("root"))))
+    while True:
+        # Sorting brings related edges into the same batch.
+        edges, size = materialize_counted(undirected(edges.select("a", "b")).distinct().sortWithinPartitions("a"))
+        if size == 0:
+            return compose(mappings or [edges.toDF("node", "root")])
+        mappings.append(materialize(_contraction(edges, step=len(mappings))))
         edges = renamed(edges, mappings[-1], "a", "b")
 
-    remainder = edges.withColumn("part", F.lit("rest"))
-    finished = apply_to_groups(remainder, ["part"], ["a", "b"], _union_find, f"node {node_type}, root {node_type}")
-    roots = compose([*mappings, materialize(finished.drop("part"))])
-    if not mappings:
-        return roots.withColumnRenamed("root", "component")
-    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(as_lookup(smallest), "root").select("node", "component")
+
+def _contraction(edges: DataFrame, step: int) -> DataFrame:
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({"a_lot": lot("a"), "b_lot": lot("b")})
+    offers = apply_to_batches(drawn, _union_find, f"node {node_type}, root {node_type}")
+    return offers.groupBy("node").agg(F.min_by("root", lot("root")).alias("root"))
 
 
 def _union_find(edges: Arrays) -> Arrays:
-    nodes, ends = np.unique(np.stack([edges["a"], edges["b"]]), return_inverse=True)
+    """For each node of these edges, the node with the lowest lot that they connect it with."""
+    nodes, first_seen, ends = np.unique(np.append(edges["a"], edges["b"]), return_index=True, return_inverse=True)
+    lots = np.append(edges["a_lot"], edges["b_lot"])[first_seen].tolist()
     parent = list(range(len(nodes)))
 
     def find(node: int) -> int:
@@ -77,6 +50,6 @@ def _union_find(edges: Arrays) -> Arrays:
         return node
 
     for a, b in ends.reshape(2, -1).T.tolist():
-        low, high = sorted((find(a), find(b)))
-        parent[high] = low
+        winner, loser = sorted((find(a), find(b)), key=lambda node: lots[node])
+        parent[loser] = winner
     return {"node": nodes, "root": nodes[[find(node) for node in range(len(nodes))]]}

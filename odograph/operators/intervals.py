@@ -5,66 +5,85 @@ also get a time bucket. An interval is repeated for each bucket it touches and a
 match is found once and a busy user spreads over the cluster.
 """
 
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from odograph.functions import ColumnOrName
-from odograph.functions.clock import DAY, epoch_seconds
+from odograph.functions.clock import DAY, HOUR, epoch_seconds, period_no
 from odograph.operators.skew import sized_for_join
 
 BUCKET = "time_bucket"
 
+# The bucket comes first because Spark sorts faster by a number than by a text.
+BUCKET_KEY = (BUCKET, "user_id")
+
 Strategy = Literal["auto", "shuffle"]
 
 # Outside the years 2000 to 2039 buckets are much wider, so that an end typed as year 9999 costs thousands of
 # rows instead of millions. Results don't depend on these numbers.
-_USUAL_SECONDS = (946_684_800, 2_208_988_800)
+_USUAL_SINCE, _USUAL_UNTIL = 946_684_800, 2_208_988_800
 _UNUSUAL_WIDTH = 1024 * DAY
 
+# A pile is a bucket's intervals that end in the same clock hour or beyond it. Under a deeper one than this, it pays
+# to drop repeated instants before they are multiplied.
+_DEEP_PILE = 100
 
-def time_bucket(time: ColumnOrName, width: int = DAY) -> Column:
-    """A number that never falls as time goes on."""
-    seconds = epoch_seconds(time)
-    usual = F.least(F.greatest(seconds, F.lit(_USUAL_SECONDS[0])), F.lit(_USUAL_SECONDS[1]))
-    return F.floor(usual / width) + F.floor((seconds - usual) / _UNUSUAL_WIDTH)
 
+class _Extent(NamedTuple):
+    size_bytes: int
+    deepest_pile: int
 
-def buckets_touched(width: int = DAY) -> Column:
-    """How many rows ``spread_over_buckets`` makes of an interval."""
-    return F.greatest(time_bucket("end_time", width) - time_bucket("start_time", width) + 1, F.lit(0))
+
+def time_bucket(time: str, width: Column | int = DAY) -> Column:
+    """A number that never falls as time goes on. With the default width, a date never spans two buckets."""
+    seconds = epoch_seconds(time)
+    usual = F.least(F.greatest(seconds, F.lit(_USUAL_SINCE)), F.lit(_USUAL_UNTIL))
+    return F.floor(usual / width) + F.floor((seconds - usual) / _UNUSUAL_WIDTH)
 
 
-def spread_over_buckets(intervals: DataFrame, width: int = DAY) -> DataFrame:
+def spread_over_buckets(intervals: DataFrame, width: Column | int = DAY) -> DataFrame:
     """One row per interval and bucket. An interval that ends before it starts holds nothing and gets none."""
     buckets = F.sequence(time_bucket("start_time", width), time_bucket("end_time", width))
     return intervals.where("start_time <= end_time").withColumn(BUCKET, F.explode(buckets))
 
 
-def _spread_bytes(intervals: DataFrame, width: int) -> int:
-    texts = [field.name for field in intervals.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(intervals.columns)
-    return intervals.agg(F.sum(buckets_touched(width) * row_bytes)).first()[0] or 0
+def join_in_buckets(bucketed: DataFrame, spread: DataFrame, at: str = "recorded_at") -> DataFrame:
+    """Match instants that have their ``BUCKET`` with intervals from ``spread_over_buckets`` of the same width."""
+    return bucketed.join(spread, list(BUCKET_KEY)).where(f"start_time <= {at} AND {at} <= end_time")
 
 
 def interval_join(
     instants: DataFrame,
     intervals: DataFrame,
     at: str = "recorded_at",
-    width: int = DAY,
+    width: Column | int = DAY,
     strategy: Strategy = "auto",
+    repeats_matter: bool = True,
 ) -> DataFrame:
     """One row per instant and interval with equal ``user_id`` and ``start_time <= at <= end_time``.
 
-    ``auto`` measures the spread intervals and broadcasts them if they are small. ``shuffle`` always partitions
-    both sides by ``user_id`` and ``BUCKET``; that column stays in the result so that later steps can reuse the
-    partitioning.
+    The strategy ``auto`` measures the spread intervals and broadcasts them if they are small; ``shuffle`` always
+    partitions both sides by ``BUCKET_KEY``. Unless ``repeats_matter``, equal instants may be taken only once.
     """
     if strategy not in ("auto", "shuffle"):
         raise ValueError(f"unknown strategy {strategy!r}; use 'auto' or 'shuffle'")
+    bucketed = instants.withColumn(BUCKET, time_bucket(at, width))
     spread = spread_over_buckets(intervals, width)
-    spread = sized_for_join(spread, _spread_bytes(intervals, width)) if strategy == "auto" else spread.hint("merge")
-    joined = instants.withColumn(BUCKET, time_bucket(at, width)).join(spread, ["user_id", BUCKET])
-    return joined.where(F.col(at).between(F.col("start_time"), F.col("end_time")))
+    if strategy == "shuffle":
+        return join_in_buckets(bucketed, spread.hint("merge"), at).drop(BUCKET)
+
+    extent = _measure(spread, width)
+    if extent.deepest_pile > _DEEP_PILE and not repeats_matter:
+        bucketed = bucketed.repartition(*BUCKET_KEY).distinct()
+    return join_in_buckets(bucketed, sized_for_join(spread, extent.size_bytes), at).drop(BUCKET)
+
+
+def _measure(spread: DataFrame, width: Column | int) -> _Extent:
+    texts = [field.name for field in spread.schema if isinstance(field.dataType, StringType)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(spread.columns)
+    last_hour = F.when(time_bucket("end_time", width) == F.col(BUCKET), period_no("end_time", HOUR))
+    piles = spread.groupBy(*BUCKET_KEY, last_hour).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("depth"))
+    size_bytes, deepest_pile = piles.agg(F.sum("bytes"), F.max("depth")).first()
+    return _Extent(size_bytes or 0, deepest_pile or 0)

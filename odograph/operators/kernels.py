@@ -1,37 +1,83 @@
-"""Running a small NumPy function on each group, for the recurrences that no window function expresses."""
+"""Running a small NumPy function, a *kernel*, inside tasks, for the recurrences that no window expresses.
 
-from collections.abc import Callable, Sequence
+Spark partitions and sorts the rows. A kernel holds its groups in memory, so callers pass only groups whose size they
+have bounded. Keys must not be null.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import odograph
+
+# Kernels travel inside their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(odograph)
+
 Arrays = dict[str, np.ndarray]
 
+ROW_NO = "row_no"
+
+_ROWS_PER_CALL = 30_000
+
+
+def apply_to_batches(rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+    """Give ``kernel`` the rows as they come, one Arrow batch at a time; return its ``schema`` columns."""
+    result_type = _result_type(rows, (), schema)
+    arrow_type = to_arrow_schema(result_type)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(kernel(_arrays(pa.table(batch), ())), schema=arrow_type)
+
+    return rows.mapInArrow(run, result_type)
+
 
 def apply_to_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Callable[[Arrays], Arrays], schema: str
 ) -> DataFrame:
-    """Give ``kernel`` each group's other columns, sorted by ``order``; return the keys and its ``schema`` columns.
-
-    A group is held in memory, so callers pass only groups whose size they have bounded.
-    """
-    result_type = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
+    """Give ``kernel`` one group at a time, sorted by ``order``; return the keys and its ``schema`` columns."""
+    result_type = _result_type(rows, keys, schema)
     arrow_type = to_arrow_schema(result_type)
-    inputs = [name for name in rows.columns if name not in keys]
-    sort_keys = [(name, "ascending") for name in order]
 
-    def run(key: tuple, group: pa.Table) -> pa.Table:
-        ordered = group.select(inputs).sort_by(sort_keys)
-        result = kernel({name: ordered[name].to_numpy() for name in inputs})
+    def run(group: pa.Table) -> pa.Table:
+        result = kernel(_arrays(group.sort_by([(name, "ascending") for name in order]), keys))
         size = len(next(iter(result.values())))
-        return pa.table({name: pa.repeat(value, size) for name, value in zip(keys, key)} | result, schema=arrow_type)
+        return pa.table({key: pa.repeat(group[key][0], size) for key in keys} | result, schema=arrow_type)
 
     return rows.groupBy(*keys).applyInArrow(run, result_type)
 
 
+def apply_to_many_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    kernel: Callable[[Arrays], tuple[np.ndarray, Arrays]],
+    schema: str,
+) -> DataFrame:
+    """Like ``apply_to_groups``, for groups so small that a call for each would cost more than its work.
+
+    The kernel gets several whole groups, one after the other, with ``ROW_NO`` counting from 1 in each. It returns
+    the indices of the rows from which its results take their keys, and the results.
+    """
+    result_type = _result_type(rows, keys, schema)
+    arrow_type = to_arrow_schema(result_type)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            sources, result = kernel(_arrays(groups, keys))
+            key_columns = {key: groups[key].take(sources) for key in keys}
+            yield from pa.table(key_columns | result, schema=arrow_type).to_batches()
+
+    numbered = rows.withColumn(ROW_NO, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.sortWithinPartitions(*keys, *order).mapInArrow(run, result_type)
+
+
 def seconds(times: np.ndarray) -> np.ndarray:
     """Timestamps as whole seconds since 1970."""
     return times.astype("datetime64[s]").astype(np.int64)
@@ -40,10 +86,34 @@ def seconds(times: np.ndarray) -> np.ndarray:
 def unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     """Positions as rows of x, y, z on the unit sphere, where chords order pairs as great-circle distances do."""
     latitude, longitude = np.radians(latitude), np.radians(longitude)
-    ring = np.cos(latitude)
-    return np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
+    from_axis = np.cos(latitude)
+    return np.column_stack([from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)])
 
 
 def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between ``unit_vectors``."""
     difference = a - b
     return np.einsum("...i,...i->...", difference, difference)
+
+
+def _result_type(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
+
+
+def _arrays(table: pa.Table, keys: Sequence[str]) -> Arrays:
+    return {name: table[name].to_numpy() for name in table.column_names if name not in keys}
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``_ROWS_PER_CALL`` that end where a group ends."""
+    held, size = [], 0
+    for batch in batches:
+        starts = np.flatnonzero(batch[ROW_NO].to_numpy() == 1)
+        if size >= _ROWS_PER_CALL and starts.size:
+            yield pa.Table.from_batches([*held, batch.slice(0, starts[0])])
+            held, size = [batch.slice(starts[0])], len(batch) - starts[0]
+        else:
+            held.append(batch)
+            size += len(batch)
+    if size:
+        yield pa.Table.from_batches(held)

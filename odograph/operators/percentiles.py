@@ -11,9 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.limits import max_group_rows
 from odograph.operators.series import Series
-from odograph.operators.skew import heavy_keys
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize_counted
 
 # Bins are 0.2% wide, so all finite doubles fall into fewer than a million of them.
 _BINS_PER_LOG_UNIT = 512
@@ -26,31 +26,38 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
     """
     bin_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
     binned = rows.where(F.col(value).isNotNull()).select(*keys, value, bin_no.alias("bin"))
-    bin_keys = [*keys, "bin"]
+    bin_key = [*keys, "bin"]
     places = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
 
-    def holds(rank: Column) -> Column:
-        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
+    is_wanted = reduce(or_, (_holds(F.floor(place)) | _holds(F.ceil(place)) for place in places.values()))
+    is_huge = F.col("bin_count") > max_group_rows(rows.sparkSession)
+    wanted = _histogram(binned, keys).where(is_wanted).withColumnRenamed("count", "bin_count")
+    wanted, huge_bins = materialize_counted(wanted, counting=is_huge)
 
-    group = Window.partitionBy(*keys)
-    histogram = binned.groupBy(*bin_keys).count()
-    histogram = histogram.withColumns(
-        {"size": F.sum("count").over(group), "below": F.sum("count").over(group.orderBy("bin")) - F.col("count")}
-    )
-    is_wanted = reduce(or_, (holds(F.floor(place)) | holds(F.ceil(place)) for place in places.values()))
-    wanted = materialize(histogram.where(is_wanted))
-
-    values = Series.of(
-        binned.join(wanted.drop("count"), bin_keys),
-        bin_keys,
-        [value],
-        heavy_keys(wanted, bin_keys, F.col("count")),
-        collapse=lambda found: found.groupBy(*found.columns).count(),
+    def count_equal_values(found: DataFrame) -> DataFrame:
+        return found.groupBy(*found.columns).count()
+
+    ranked = (
+        Series.of(binned.join(wanted, bin_key), bin_key, [value], is_huge if huge_bins else None, count_equal_values)
+        .with_running(reached=(F.sum, "count"))
+        .with_columns(below=F.expr("below + reached - count"))
+        .rows()
     )
-    ranked = values.with_running(reached=(F.sum, "count")).with_columns(below=F.expr("below + reached - count")).rows()
 
     def interpolated(place: Column) -> Column:
-        lower, upper = (F.max(F.when(holds(rank), F.col(value))) for rank in (F.floor(place), F.ceil(place)))
+        lower, upper = (F.max(F.when(_holds(rank), F.col(value))) for rank in (F.floor(place), F.ceil(place)))
         return lower + (place - F.floor(place)) * (upper - lower)
 
     return ranked.groupBy(*keys, "size").agg(*(interpolated(place).alias(name) for name, place in places.items()))
+
+
+def _histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per bin: its ``count``, the number of values ``below`` it, and the ``size`` of its whole group."""
+    group = Window.partitionBy(*keys)
+    size, below = F.sum("count").over(group), F.sum("count").over(group.orderBy("bin")) - F.col("count")
+    return binned.groupBy(*keys, "bin").count().withColumns({"size": size, "below": below})
+
+
+def _holds(rank: Column) -> Column:
+    """Whether a row that stands for ``count`` values after ``below`` others includes a rank, counted from 0."""
+    return (F.col("below") <= rank) & (rank < F.expr("below + count"))

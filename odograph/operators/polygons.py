@@ -1,23 +1,28 @@
 """Joining positions to the zones that contain them.
 
 A position is inside a zone if a ray from it to the east crosses an odd number of edges. Only edges at the
-position's latitude can be crossed, so zones are cut into thin strips that each carry their own few edges, and
+position's latitude can be crossed, so zones are cut into thin *strips* that each carry their own few edges, and
 positions meet strips in an equi-join. Large zones get coarser strips, which bounds the rows per zone.
+
+Most of a strip is usually one stretch that no edge touches. The answer is the same all over that *core*, so it is
+worked out once per strip instead of once per position.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.geo import Position, on_earth
+from odograph.functions.geo import COORDINATES, Position, on_earth, position
+from odograph.operators.columns import evaluated_once
 from odograph.operators.skew import sized_for_join
+from odograph.storage.scratch import materialize_measured
 
 # Strips per degree of latitude. A zone takes the finest scale at which it spans at most _STRIP_SPAN strips, and a
 # strip is that many times wider than high.
-_SCALES = (1024.0, 64.0, 4.0)
+_SCALES = (1024, 64, 4)
 _STRIP_SPAN = 512
 
-_STRIP = ("_scale", "_strip_y", "_strip_x")
-_BYTES_PER_EDGE = 256
+_BYTES_PER_STRIP = 128
+_BYTES_PER_EDGE = 96
 
 
 def usable_zones(zones: DataFrame) -> DataFrame:
@@ -27,48 +32,94 @@ def usable_zones(zones: DataFrame) -> DataFrame:
 
 
 class ZoneIndex:
-    """The strips of all usable zones, measured once so that they are broadcast only if small."""
+    """The strips of all usable zones, stored and measured once so that they are broadcast only if small."""
 
     def __init__(self, zones: DataFrame):
-        edges = _edges_by_strip(usable_zones(zones))
-        size, self._scales = edges.agg(F.count("*"), F.sort_array(F.collect_set("_scale"))).first()
-        strips = edges.groupBy("zone_id", "_scale", "_strip_y").agg(
-            F.min(F.least("south.longitude", "north.longitude")).alias("_west"),
-            F.max(F.greatest("south.longitude", "north.longitude")).alias("_east"),
-            F.collect_list(F.struct("south", "north")).alias("_edges"),
+        strips, found = materialize_measured(
+            _strips(usable_zones(zones)),
+            size_bytes=F.sum(_BYTES_PER_STRIP + _BYTES_PER_EDGE * F.size("_edges")),
+            **{f"scale_{scale}": F.count_if(F.col("_scale") == scale) for scale in _SCALES},
         )
-        strips = strips.withColumn("_strip_x", F.explode(F.sequence(_strip_x("_west"), _strip_x("_east"))))
-        self._strips = sized_for_join(strips, size * _BYTES_PER_EDGE)
+        self._scales = [scale for scale in _SCALES if found[f"scale_{scale}"]]
+        self._strips = sized_for_join(strips.drop("_scale"), found["size_bytes"])
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """One row, with ``zone_id``, for each row and zone that holds its ``latitude`` and ``longitude``."""
-        scaled = rows.withColumn("_scale", F.explode(F.lit(self._scales).cast("array<double>")))
-        keyed = scaled.withColumns({"_strip_y": _strip_y("latitude"), "_strip_x": _strip_x("longitude")})
-        is_inside = F.expr("longitude BETWEEN _west AND _east") & (F.size(F.filter("_edges", _is_crossed)) % 2 == 1)
-        return keyed.join(self._strips, list(_STRIP)).where(is_inside).select(*rows.columns, "zone_id")
+        scaled = rows.withColumn("_scale", F.explode(F.lit(self._scales).cast("array<int>")))
+        keyed = scaled.withColumn("_strip", _strip_key(_strip_y("latitude"), _strip_x("longitude")))
+        nearby = keyed.join(self._strips, "_strip").where("_west <= longitude AND longitude <= _east")
+        in_core = F.expr("_core_west < longitude AND longitude < _core_east")
+        is_inside = F.when(in_core, F.col("_core_is_inside")).otherwise(_crosses_oddly(position()))
+        return evaluated_once(nearby, _is_inside=is_inside).where("_is_inside").select(*rows.columns, "zone_id")
+
+
+def _strips(zones: DataFrame) -> DataFrame:
+    """Per zone and ``_strip``: its ``_edges``, how far ``_west`` and ``_east`` they reach, and its core."""
+    rows_of_zone = _edges_by_strip(zones).groupBy("zone_id", "_scale", "_strip_y")
+    strips = rows_of_zone.agg(
+        F.min(_west_end(F.col("edge"))).alias("_west"),
+        F.max(_east_end(F.col("edge"))).alias("_east"),
+        F.collect_list("edge").alias("_edges"),
+    )
+    middle = Position(F.expr("(_strip_y + 0.5D) / _scale"), F.expr("(_west + _east) / 2"))
+    western = F.filter("_edges", lambda edge: _west_end(edge) <= middle.longitude)
+    eastern = F.filter("_edges", lambda edge: _east_end(edge) >= middle.longitude)
+    cored = strips.withColumns(
+        {
+            "_core_west": F.array_max(F.transform(western, _east_end)),
+            "_core_east": F.array_min(F.transform(eastern, _west_end)),
+            "_core_is_inside": _crosses_oddly(middle),
+        }
+    )
+    spread = cored.withColumn("_strip_x", F.explode(F.sequence(_strip_x("_west"), _strip_x("_east"))))
+    return spread.withColumn("_strip", _strip_key(F.col("_strip_y"), F.col("_strip_x"))).drop("_strip_y", "_strip_x")
 
 
-def _strip_y(latitude: str) -> Column:
-    return F.floor(F.col(latitude) * F.col("_scale"))
+def _edges_by_strip(zones: DataFrame) -> DataFrame:
+    """Each ``edge``, from its ``south`` to its ``north`` end, once for every row of strips that it passes."""
 
+    def edge(a: Column, b: Column) -> Column:
+        return F.struct(F.least(a, b).alias("south"), F.greatest(a, b).alias("north"))
 
-def _strip_x(longitude: str) -> Column:
-    return F.floor(F.col(longitude) * F.col("_scale") / _STRIP_SPAN)
+    extent = F.greatest(*(F.array_max(f"ring.{name}") - F.array_min(f"ring.{name}") for name in COORDINATES))
+    fitting = (F.when(extent * scale <= _STRIP_SPAN, scale) for scale in _SCALES[:-1])
+    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
+    passed = F.sequence(_strip_y("edge.south.latitude"), _strip_y("edge.north.latitude"))
+    return (
+        zones.withColumn("_scale", F.coalesce(*fitting, F.lit(_SCALES[-1])))
+        .select("zone_id", "_scale", F.explode(F.zip_with("ring", following, edge)).alias("edge"))
+        .withColumn("_strip_y", F.explode(passed))
+    )
 
 
-def _edges_by_strip(zones: DataFrame) -> DataFrame:
-    """Each edge that isn't level, from its ``south`` to its ``north`` end, once per strip that it passes."""
-    extent = F.greatest(*(F.array_max(f"ring.{c}") - F.array_min(f"ring.{c}") for c in ("latitude", "longitude")))
-    scale = F.coalesce(*(F.when(extent * s <= _STRIP_SPAN, s) for s in _SCALES[:-1]), F.lit(_SCALES[-1]))
-    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
-    ends = F.zip_with("ring", following, lambda a, b: F.struct(F.least(a, b).alias("south"), F.greatest(a, b).alias("north")))
-    edges = zones.withColumn("_scale", scale).select("zone_id", "_scale", F.inline(ends))
-    passed = F.sequence(_strip_y("south.latitude"), _strip_y("north.latitude"))
-    return edges.where("south.latitude < north.latitude").withColumn("_strip_y", F.explode(passed))
+def _crosses_oddly(at: Position) -> Column:
+    """Whether the ray from a position to the east crosses an odd number of the ``_edges``."""
+
+    def is_crossed(edge: Column) -> Column:
+        south, north = (Position(edge[end]["latitude"], edge[end]["longitude"]) for end in ("south", "north"))
+        run, rise = north.longitude - south.longitude, north.latitude - south.latitude
+        crossing = south.longitude + F.try_divide((at.latitude - south.latitude) * run, rise)
+        return (south.latitude <= at.latitude) & (at.latitude < north.latitude) & (crossing > at.longitude)
+
+    return F.size(F.filter("_edges", is_crossed)) % 2 == 1
+
+
+def _west_end(edge: Column) -> Column:
+    return F.least(edge["south"]["longitude"], edge["north"]["longitude"])
+
+
+def _east_end(edge: Column) -> Column:
+    return F.greatest(edge["south"]["longitude"], edge["north"]["longitude"])
+
+
+def _strip_y(latitude: str) -> Column:
+    return F.expr(f"floor({latitude} * _scale)")
+
+
+def _strip_x(longitude: str) -> Column:
+    return F.expr(f"floor({longitude} * _scale / {_STRIP_SPAN})")
 
 
-def _is_crossed(edge: Column) -> Column:
-    south, north, latitude = edge["south"], edge["north"], F.col("latitude")
-    run, rise = north["longitude"] - south["longitude"], north["latitude"] - south["latitude"]
-    crossing = south["longitude"] + (latitude - south["latitude"]) * run / rise
-    return (south["latitude"] <= latitude) & (latitude < north["latitude"]) & (crossing > F.col("longitude"))
+def _strip_key(y: Column, x: Column) -> Column:
+    """The scale and both numbers in one bigint, which is the fastest kind of join key."""
+    return (F.col("_scale").cast("long") * 2**20 + y) * 2**20 + x

@@ -1,5 +1,9 @@
-"""Joins by distance: all pairs within a radius, and the nearest site however far away."""
+"""Joins by distance: all pairs within a radius, and the nearest site however far away.
 
+Rows have ``latitude`` and ``longitude``; sites have ``site_latitude`` and ``site_longitude``.
+"""
+
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -7,62 +11,87 @@ from pyspark.sql import functions as F
 
 from odograph.functions import space
 from odograph.functions.geo import great_circle_km, position
+from odograph.operators.ranking import first_per_key
+from odograph.storage.scratch import materialize
+
+SITE = ("site_latitude", "site_longitude")
 
-# Larger cubes copy fewer rows to neighbouring cubes, but compare more pairs that are too far apart.
+# Larger cubes copy fewer sites to neighbouring cubes, but compare more pairs that are too far apart.
 _SIDE_PER_RADIUS = 4
 
-# Sides of nested cubes, from a third of the earth's radius down to a few streets.
-_DESCENT_KM = (2048.0, 128.0, 8.0, 2.0, 0.5)
+# Sides of nested cubes of sites, from a third of the earth's radius down to a district.
+_DESCENT_KM = (2048.0, 64.0, 2.0)
+
+# The rows in one cube of this side share one search.
+_AREA_KM = 0.4
 
 _TIE_KM = 1e-9
 
 
+def spread_over_cubes(rows: DataFrame, side_km: float, reach_km: float, prefix: str = "") -> DataFrame:
+    """One row for each ``cube`` within reach of the coordinates with that prefix."""
+    reach_km += space.SLACK_KM
+    numbers = [f"_cube_{axis}" for axis in space.AXES]
+    for axis, number in zip(space.AXES, numbers):
+        low, high = (f"floor(({prefix}{axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
+        rows = rows.withColumn(number, F.expr(f"explode(sequence({low}, {high}))"))
+    return rows.withColumn("cube", space.pack_cube(*map(F.col, numbers))).drop(*numbers)
+
+
 def within_radius(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """All pairs of a row (``latitude``, ``longitude``) and a site (``site_latitude``, ``site_longitude``) in reach.
+    """All pairs of a row and a site at most ``radius_km`` apart.
 
     Sites are copied to at most eight cubes and should be the sparser side; rows are not copied.
     """
-    side = _SIDE_PER_RADIUS * radius_km
-    located = rows.withColumns(space.cartesian(position())).select(*rows.columns, space.cube(side).alias("_cube"))
-    reaching = sites.withColumns(space.cartesian(position("site_"))).select(
-        *sites.columns, F.explode(space.cubes_around(side, radius_km)).alias("_cube")
-    )
-    pairs = located.join(reaching, "_cube").drop("_cube")
-    return pairs.where(great_circle_km(position(), position("site_")) <= radius_km)
+    side_km = _SIDE_PER_RADIUS * radius_km
+    located = rows.withColumns(space.cartesian()).withColumn("_cube", space.cube(side_km))
+    reaching = spread_over_cubes(sites.withColumns(space.cartesian("site_")), side_km, radius_km, "site_")
+    pairs = located.join(reaching.withColumnRenamed("cube", "_cube"), "_cube")
+    return pairs.where(space.in_reach_of("site_", radius_km)).select(*rows.columns, *sites.columns)
 
 
-def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
-    """``site_id`` and ``distance_km`` of the site nearest to each distinct ``latitude`` and ``longitude``.
+def with_nearest_site(rows: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFrame:
+    """Add the ``site_id`` and ``distance_km`` of the nearest site, or nulls if there is no site at all.
 
-    Each place descends through nested cubes of sites. At every level it drops the cubes whose bounding box is
-    farther away than some actual site, so it meets few sites even when the nearest one is an ocean away. Sites
-    within a micrometre of the best tie, and the smallest id wins.
+    Sites within a micrometre of the best tie, and the smallest id wins. ``keys`` identify a row. ``rows`` is read
+    twice and should be a stored table.
     """
-    place = ["latitude", "longitude"]
-    site = ["site_latitude", "site_longitude"]
-    per_place = Window.partitionBy(*place)
-    distance = great_circle_km(position(), position("site_"))
-    levels = [f"_cube_{depth}" for depth in range(len(_DESCENT_KM))]
-    indexed = (
-        sites.groupBy(*site)
-        .agg(F.min("site_id").alias("site_id"))
-        .withColumns(space.cartesian(position("site_")))
-        .withColumns({level: space.cube(side) for level, side in zip(levels, _DESCENT_KM)})
-        .withColumn("_northern", F.col("z") >= 0)
+    located = rows.withColumns(space.cartesian()).withColumn("_area", space.cube(_AREA_KM))
+    shortlists = materialize(_shortlists(_areas(located), sites))
+    offers = located.join(shortlists, "_area", "left").select(
+        *rows.columns, "site_id", great_circle_km(position(), position("site_")).alias("distance_km")
     )
+    excess = F.col("distance_km") - F.min("distance_km").over(Window.partitionBy(*keys))
+    tied = offers.withColumn("_excess", F.zeroifnull(excess)).where(F.col("_excess") <= _TIE_KM)
+    return first_per_key(tied, keys, ["site_id"], 1).drop("_excess", "rank_no")
+
 
-    distinct = places.select(*place).distinct().withColumns(space.cartesian(position()))
-    candidates = distinct.withColumn("_northern", F.explode(F.lit([True, False])))
-    for parent, child in pairwise(["_northern", *levels]):
-        cubes = indexed.groupBy(parent, child).agg(*space.bounding_box(), *(F.min_by(c, "site_id").alias(c) for c in site))
+def _areas(located: DataFrame) -> DataFrame:
+    """Per ``_area``: the centre and the diagonal of the box around its rows. The map bounds their number."""
+    boxes = located.groupBy("_area").agg(*space.bounding_box())
+    centred = boxes.withColumns({axis: F.expr(f"(low_{axis} + high_{axis}) / 2") for axis in space.AXES})
+    return centred.select("_area", *space.AXES, (2 * space.chord_to("low_")).alias("diagonal"))
+
+
+def _shortlists(areas: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each area, the few sites that can be the nearest to some spot in it.
+
+    An area descends through nested cubes of sites. At every level it drops the cubes whose bounding box is clearly
+    farther away than some actual site, so it meets few sites even when the nearest one is an ocean away.
+    """
+    cubes = {f"_cube_{depth}": space.cube(side_km, "site_") for depth, side_km in enumerate(_DESCENT_KM)}
+    distinct = sites.groupBy(*SITE).agg(F.min("site_id").alias("site_id")).withColumns(space.cartesian("site_"))
+    indexed = materialize(distinct.withColumns(cubes | {"_is_northern": F.col("site_z") >= 0}))
+    example = [F.min_by(name, "site_id").alias(name) for name in (*SITE, "site_x", "site_y", "site_z")]
+    bounds = (space.chord_to_box().alias("at_least"), space.chord_to("site_").alias("at_most"))
+
+    candidates = areas.withColumn("_is_northern", F.explode(F.lit([True, False])))
+    for parent, child in pairwise(["_is_northern", *cubes, "site_id"]):
         candidates = (
-            candidates.join(cubes, parent)
-            .select(*place, *space.AXES, child, space.km_to_box().alias("at_least"), distance.alias("at_most"))
-            .withColumn("at_most", F.min("at_most").over(per_place))
-            .where(F.col("at_least") <= F.col("at_most") + space.SLACK_KM)
+            candidates.drop(*SITE)
+            .join(indexed.groupBy(parent, child).agg(*space.bounding_box("site_"), *example), parent)
+            .select(*areas.columns, child, *SITE, *bounds)
+            .withColumn("at_most", F.min("at_most").over(Window.partitionBy("_area")))
+            .where(F.expr("at_least - at_most - diagonal") <= space.SLACK_KM)
         )
-
-    measured = candidates.join(indexed.select(levels[-1], "site_id", *site), levels[-1])
-    measured = measured.select(*place, "site_id", distance.alias("distance_km"))
-    tied = measured.withColumn("best", F.min("distance_km").over(per_place)).where(F.expr("distance_km - best") <= _TIE_KM)
-    return tied.groupBy(*place).agg(F.min("site_id").alias("site_id"), F.min_by("distance_km", "site_id").alias("distance_km"))
+    return candidates.select("_area", "site_id", *SITE)

@@ -3,24 +3,26 @@
 ``Window.partitionBy(key)`` sorts each key in one task, which never finishes when one user or recording holds a
 large share of all rows. A ``Series`` therefore keeps its rows in two frames:
 
-* ``whole``: the keys that were counted and found small. They get a plain window and share one shuffle.
+* ``whole``: the light keys. They get a plain window, and all their steps share one shuffle.
 * ``sliced``: the heavy keys, sorted across the cluster and cut into slices of bounded size. Windows run per slice,
   and a second window over a few rows from each slice carries values across the cuts.
 
-Both routes give the same rows, provided that ``order`` leaves no ties within a key.
+Both ways give the same rows, provided that ``order`` leaves no ties within a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from odograph.functions import ColumnOrName
+from odograph.functions import ColumnOrName, is_not_true
+from odograph.limits import max_group_rows
 from odograph.operators.skew import light_rows
-from odograph.session import max_group_rows
 from odograph.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -28,22 +30,21 @@ SLICE = "_slice"
 Step = Callable[[DataFrame], DataFrame]
 Aggregate = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
+# Slices are smaller than a task may take, so that hashing them spreads the work evenly.
+_SLICES_PER_TASK = 8
+
 # How the result of an aggregate over earlier slices joins its result within a slice. Either may be null.
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that rises along each key and is shared by at most ``max_group_rows`` rows.
+    """Add ``SLICE``, a number that rises along each key and is shared by a bounded number of rows.
 
     Range bounds come from a sample, so the result is written once for all its readers to see the same cuts.
     """
+    slice_rows = max(max_group_rows(rows.sparkSession) // _SLICES_PER_TASK, 1)
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    slice_no = F.expr(f"monotonically_increasing_id() DIV {max_group_rows(rows.sparkSession)}")
-    return materialize(ordered.withColumn(SLICE, slice_no))
+    return materialize(ordered.withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {slice_rows}")))
 
 
 @dataclass(frozen=True)
@@ -62,18 +63,35 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         heavy: Column | None,
-        collapse: Step = lambda rows: rows,
+        merge_ties: Step = lambda rows: rows,
     ) -> Series:
         """Split ``rows`` by the predicate from ``heavy_keys``.
 
-        ``collapse`` merges rows that tie in ``order``. Light keys do that after their one shuffle, heavy keys
-        before they are sorted, so that a flood of equal rows shrinks on the map side.
+        ``merge_ties`` is an aggregation that leaves one row per key and ``order``. Light keys run it after their
+        one shuffle, heavy keys before they are sorted, so that a flood of equal rows shrinks on the map side.
         """
-        whole = collapse(light_rows(rows, heavy).repartition(*keys))
-        sliced = None if heavy is None else cut_into_slices(collapse(rows.where(heavy)), keys, order)
+        whole = merge_ties(light_rows(rows, heavy).repartition(*keys))
+        sliced = None if heavy is None else cut_into_slices(merge_ties(rows.where(heavy)), keys, order)
         return cls(keys, order, whole, sliced)
 
+    @classmethod
+    def without_ties(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: Column | None) -> Series:
+        """Like ``of``, keeping of the rows that tie in ``order`` the one that is least in the other columns.
+
+        Light keys drop their ties during the sort that they need anyway.
+        """
+        others = [name for name in rows.columns if name not in (*keys, *order)]
+        window = Window.partitionBy(*keys).orderBy(*order, *others)
+        is_tie = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in order))
+        whole = light_rows(rows, heavy).withColumn("_kept", is_not_true(is_tie)).where("_kept").drop("_kept")
+        if heavy is None:
+            return cls(keys, order, whole)
+
+        untied = rows.where(heavy).distinct() if not others else _least_of_ties(rows.where(heavy), others)
+        return cls(keys, order, whole, cut_into_slices(untied, keys, order))
+
     def rows(self) -> DataFrame:
+        """All rows as one frame."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
     def transform(self, step: Step) -> Series:
@@ -81,11 +99,17 @@ class Series:
         return self._each(step, step)
 
     def where(self, condition: Column | str) -> Series:
+        """Drop rows; those that remain become each other's neighbours."""
         return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Series:
+        """Add or replace columns."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def drop(self, *columns: str) -> Series:
+        """Remove columns."""
+        return self.transform(lambda rows: rows.drop(*columns))
+
     def subdivided(self, *keys: str) -> Series:
         """The same rows as finer series."""
         return replace(self, keys=(*self.keys, *keys))
@@ -95,30 +119,35 @@ class Series:
         return replace(self, order=(*self.order, *order))
 
     def with_neighbours(self, columns: Sequence[str], **offsets: int) -> Series:
-        """Add columns of nearby rows: ``next=1`` adds ``next_<column>``, ``previous=-1`` adds ``previous_<column>``."""
-        across = self._window()
-        within = self._window(SLICE)
-        wanted = [(f"{name}_{column}", column, offset) for name, offset in offsets.items() for column in columns]
+        """Add columns of nearby rows: ``next=1`` adds ``next_<column>``, ``back=-2`` adds ``back_<column>``."""
+        wanted = [(f"{prefix}_{name}", name, offset) for prefix, offset in offsets.items() for name in columns]
 
         def shifted(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lead(column, offset).over(window) for name, column, offset in wanted}
+            return {alias: F.lead(name, offset).over(window) for alias, name, offset in wanted}
+
+        across = shifted(self._window())
 
         def by_slice(rows: DataFrame) -> DataFrame:
+            # A neighbour that is missing from a row's slice is found among the rows at the rims of all slices.
+            within = self._window(SLICE)
             reach = max(abs(offset) for offset in offsets.values())
-            flags = {offset: f"_has_{offset + reach}" for offset in sorted({-reach, reach, *offsets.values()})}
-            found = {flag: F.lead(SLICE, offset).over(within).isNotNull() for offset, flag in flags.items()}
-            local = rows.withColumns(shifted(within) | found)
-            is_inner = F.col(flags[-reach]) & F.col(flags[reach])
-            beyond = shifted(across)
-            mended = {name: F.when(F.col(flags[at]), F.col(name)).otherwise(beyond[name]) for name, _, at in wanted}
-            return local.where(is_inner).unionByName(local.where(~is_inner).withColumns(mended)).drop(*found)
+            has = {offset: f"_has_{offset + reach}" for offset in sorted({-reach, reach, *offsets.values()})}
+            flags = {flag: F.lead(SLICE, offset).over(within).isNotNull() for offset, flag in has.items()}
+            local = rows.withColumns(shifted(within) | flags)
+            is_inner = F.col(has[-reach]) & F.col(has[reach])
+            mended = {alias: F.when(F.col(has[at]), F.col(alias)).otherwise(across[alias]) for alias, _, at in wanted}
+            return local.where(is_inner).unionByName(local.where(~is_inner).withColumns(mended)).drop(*flags)
 
-        return self._each(lambda rows: rows.withColumns(shifted(across)), by_slice)
+        return self._each(lambda rows: rows.withColumns(across), by_slice)
 
     def numbered(self, name: str) -> Series:
         """Number the rows of each key from 1."""
         return self.with_running(**{name: (F.sum, F.lit(1))})
 
+    def numbered_runs(self, name: str, continues: Column) -> Series:
+        """Number the runs of each key from 1. A run begins at every row for which ``continues`` is false or null."""
+        return self.with_running(**{name: (F.sum, F.when(continues, 0).otherwise(1))})
+
     def with_running(self, **aggregates: Aggregate) -> Series:
         """Add a ``sum``, ``min`` or ``max`` over each row and those before it: ``total=(F.sum, "km")``."""
         return self._accumulate(aggregates, Window.currentRow, F.asc)
@@ -131,36 +160,30 @@ class Series:
         """Like ``with_running``, over each row and those after it."""
         return self._accumulate(aggregates, Window.currentRow, F.desc)
 
-    def with_overall(self, **aggregates: Aggregate) -> Series:
-        """Add aggregates over all rows of the key."""
-        everything = Window.partitionBy(*self.keys)
-        return self._each(
-            lambda rows: rows.withColumns(_over(aggregates, everything)),
-            lambda rows: self._join_slice_totals(rows, aggregates, everything),
-        )
-
     def _accumulate(self, aggregates: dict[str, Aggregate], until: int, direction: Callable[[str], Column]) -> Series:
-        def upto(*finer: str) -> dict[str, Column]:
+        def so_far(*finer: str) -> dict[str, Column]:
             window = Window.partitionBy(*self.keys, *finer).orderBy(*map(direction, self.order))
-            return _over(aggregates, window.rowsBetween(Window.unboundedPreceding, until))
+            frame = window.rowsBetween(Window.unboundedPreceding, until)
+            return {name: function(value).over(frame) for name, (function, value) in aggregates.items()}
 
         def by_slice(rows: DataFrame) -> DataFrame:
-            slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
-            carried = self._join_slice_totals(rows, aggregates, slices.rowsBetween(Window.unboundedPreceding, -1))
-            local = upto(SLICE)
+            local = so_far(SLICE)
+            carried = rows.join(self._before_each_slice(rows, aggregates, direction), [*self.keys, SLICE])
             return carried.withColumns(
                 {name: _COMBINE[function](F.col(name), local[name]) for name, (function, _) in aggregates.items()}
             )
 
-        return self._each(lambda rows: rows.withColumns(upto()), by_slice)
+        return self._each(lambda rows: rows.withColumns(so_far()), by_slice)
 
-    def _join_slice_totals(self, rows: DataFrame, aggregates: dict[str, Aggregate], slices: WindowSpec) -> DataFrame:
-        """Aggregate each slice, combine these totals over the window ``slices``, and hand the result to its rows."""
+    def _before_each_slice(
+        self, rows: DataFrame, aggregates: dict[str, Aggregate], direction: Callable[[str], Column]
+    ) -> DataFrame:
+        """One row per slice, with the aggregates over all slices that come before it."""
         totals = rows.groupBy(*self.keys, SLICE).agg(
             *(function(value).alias(name) for name, (function, value) in aggregates.items())
         )
-        combined = _over({name: (function, name) for name, (function, _) in aggregates.items()}, slices)
-        return rows.join(totals.withColumns(combined), [*self.keys, SLICE])
+        before = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        return totals.withColumns({name: function(name).over(before) for name, (function, _) in aggregates.items()})
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
@@ -169,5 +192,6 @@ class Series:
         return replace(self, whole=whole(self.whole), sliced=None if self.sliced is None else sliced(self.sliced))
 
 
-def _over(aggregates: dict[str, Aggregate], window: WindowSpec) -> dict[str, Column]:
-    return {name: function(value).over(window) for name, (function, value) in aggregates.items()}
+def _least_of_ties(rows: DataFrame, deciding: Sequence[str]) -> DataFrame:
+    tying = [name for name in rows.columns if name not in deciding]
+    return rows.groupBy(*tying).agg(F.min(F.struct(*deciding)).alias("_least")).select(*tying, "_least.*")

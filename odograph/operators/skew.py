@@ -8,23 +8,31 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from odograph.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
+from odograph.functions import is_not_true
+from odograph.limits import max_broadcast_bytes, max_group_rows, shuffle_partitions
+from odograph.storage.files import input_bytes
 
-_MAX_NAMED_KEYS = 1000
+# At most this many keys are ever fetched from the cluster.
+_MAX_NAMED_KEYS = 5000
 
+# About the least that a GPS point takes in a compressed file.
+_STORED_BYTES_PER_ROW = 12
 
-def _largest_groups(rows: DataFrame, keys: Sequence[str], weight: Column, above: int) -> list[Row]:
-    sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("_rows")).where(F.col("_rows") > above)
-    return sizes.orderBy(F.desc("_rows")).take(_MAX_NAMED_KEYS)
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a frame are so small that one task could take all of their rows."""
+    return input_bytes(rows) <= _STORED_BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A predicate that holds for every key with more rows than one task should get, or None if there is none.
 
-    This runs one map-side count over the key columns. The predicate is made of ``IN`` lists, which reach the file
-    scan. It may also hold for some light keys, or for all when the heavy ones are too many to list; it only picks
-    between two routes to the same result.
+    Unless the input ``is_small``, this runs one map-side count over the key columns, in which a row counts
+    ``weight`` times. The predicate is made of ``IN`` lists, which reach the file scan. It may also hold for some
+    light keys, or for all when the heavy ones are too many to list; it only picks between two ways to one result.
     """
+    if is_small(rows):
+        return None
     found = _largest_groups(rows, keys, F.lit(1) if weight is None else weight, max_group_rows(rows.sparkSession))
     if not found:
         return None
@@ -35,7 +43,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = Non
 
 def light_rows(rows: DataFrame, heavy: Column | None) -> DataFrame:
     """The rows that ``rows.where(heavy)`` leaves out."""
-    return rows if heavy is None else rows.where(~heavy.eqNullSafe(True))
+    return rows if heavy is None else rows.where(is_not_true(heavy))
 
 
 def sized_for_join(side: DataFrame, size_bytes: int) -> DataFrame:
@@ -56,27 +64,33 @@ def as_lookup(totals: DataFrame) -> DataFrame:
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join for keys that are frequent on both sides.
+    """Inner equi-join for keys that are frequent on both sides. ``left`` is read twice.
 
     The work of such a key grows with the product of its sides, long before its bytes trigger Spark's own skew
     handling. The left rows of the most crowded keys are dealt into blocks, and each block meets a copy of the
-    key's right rows in a task of its own.
+    key's right rows in a task of its own. All other keys form one block each, so no pair is lost.
     """
     spark = left.sparkSession
-    block_rows = 4 * math.isqrt(max_group_rows(spark))
+    block_rows = 2 * math.isqrt(max_group_rows(spark))
     crowded = _largest_groups(left, keys, F.lit(1), block_rows)
     if not crowded:
         return left.join(right.hint("merge"), list(keys))
 
     tasks = shuffle_partitions(spark)
-    blocks = [(*group[:-1], min(math.ceil(group["_rows"] / block_rows), 4 * tasks)) for group in crowded]
-    listed = F.broadcast(spark.createDataFrame(blocks, left.select(*keys, F.lit(1).alias("_blocks")).schema))
-    count = F.coalesce("_blocks", F.lit(1))
+    block_counts = [(*key, min(math.ceil(size / block_rows), 4 * tasks)) for *key, size in crowded]
+    listed = spark.createDataFrame(block_counts, left.select(*keys, F.lit(1).alias("_blocks")).schema)
+    blocks = F.coalesce("_blocks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        rows = side.join(listed, list(keys), "left").withColumn("_salt", salt).drop("_blocks")
+        rows = side.join(F.broadcast(listed), list(keys), "left").withColumn("_salt", salt).drop("_blocks")
         return rows.repartition(tasks, *keys, "_salt")
 
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), count).cast("int"))
-    copied = salted(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), blocks).cast("int"))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _largest_groups(rows: DataFrame, keys: Sequence[str], weight: Column, above: int) -> list[Row]:
+    """The keys and the size of the largest groups among those above a size."""
+    sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("_rows")).where(F.col("_rows") > above)
+    return sizes.orderBy(F.desc("_rows")).take(_MAX_NAMED_KEYS)

@@ -2,7 +2,7 @@
 
 A popular place has too many destinations to pair them all. Cubes are therefore made so small that everything in
 one cube is mutually in reach. A full cube is core without any comparison, and places are the connected components
-of cubes rather than of destinations.
+of cubes rather than of destinations. A *spot* is a distinct position at which trips end.
 """
 
 import math
@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import space
-from odograph.functions.geo import great_circle_km, position
-from odograph.operators.components import connected_components, renamed
-from odograph.operators.proximity import within_radius
+from odograph.functions.geo import COORDINATES
+from odograph.operators.components import connected_components
+from odograph.operators.graphs import renamed
+from odograph.operators.proximity import SITE, within_radius
 from odograph.operators.skew import as_lookup, salted_join
 from odograph.storage.scratch import materialize
 
-_SPOT = ["latitude", "longitude"]
-_SITE = {"latitude": "site_latitude", "longitude": "site_longitude"}
+_SPOT = list(COORDINATES)
+_PAIR = ["a", "b"]
 
 
 def place_clusters(trips: DataFrame, radius_km: float = 0.1, min_neighbours: int = 4) -> DataFrame:
@@ -26,23 +27,18 @@ def place_clusters(trips: DataFrame, radius_km: float = 0.1, min_neighbours: int
     ends = trips.selectExpr("label_id", "destination_latitude AS latitude", "destination_longitude AS longitude")
     destinations = materialize(ends)
     spots = materialize(_classified_spots(destinations, radius_km, min_neighbours))
-    cores = spots.where("is_core")
+    cores = materialize(_placed(spots.where("is_core"), radius_km))
 
-    components = connected_components(_linked_cubes(cores, radius_km)).withColumnRenamed("component", "root")
-    grouped = renamed(cores, components, "cube")
-    names = grouped.groupBy("cube").agg(F.min("first_label_id").alias("place_id"))
-    placed = grouped.join(as_lookup(names), "cube").select(*_SPOT, F.lit("core").alias("point_role"), "place_id")
-
-    others = spots.where("NOT is_core").select(*_SPOT).withColumnsRenamed(_SITE)
-    reached = within_radius(placed, others, radius_km).groupBy(*_SITE.values())
-    borders = reached.agg(F.lit("border"), F.min("place_id"))
-    return destinations.join(placed.union(borders), _SPOT, "left").select(
+    others = spots.where("NOT is_core").select(*_SPOT).toDF(*SITE)
+    borders = within_radius(cores, others, radius_km).groupBy(*SITE).agg(F.min("place_id"))
+    roles = cores.withColumn("point_role", F.lit("core")).union(borders.withColumn("point_role", F.lit("border")))
+    return destinations.join(roles, _SPOT, "left").select(
         "label_id", *_SPOT, F.coalesce("point_role", F.lit("noise")).alias("point_role"), "place_id"
     )
 
 
 def _classified_spots(destinations: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
-    """The distinct positions, with their ``cube`` and ``is_core``.
+    """The spots, with their ``cube`` and ``is_core``.
 
     Only spots in cubes with few destinations count their neighbours. No position has many such spots in reach, so
     the number of pairs stays linear.
@@ -51,37 +47,50 @@ def _classified_spots(destinations: DataFrame, radius_km: float, min_neighbours:
     spots = (
         destinations.groupBy(*_SPOT)
         .agg(F.count("*").alias("trips"), F.min("label_id").alias("first_label_id"))
-        .withColumns(space.cartesian(position()))
+        .withColumns(space.cartesian())
         .withColumn("cube", space.cube(side_km))
     )
     thin_cubes = spots.groupBy("cube").agg(F.sum("trips").alias("total")).where(F.col("total") < min_neighbours)
-    doubtful = spots.join(as_lookup(thin_cubes), "cube").select(*_SPOT).withColumnsRenamed(_SITE)
-    reach = within_radius(spots.select(*_SPOT, "trips"), doubtful, radius_km).groupBy(*_SITE.values())
-    verdicts = reach.agg(F.sum("trips") >= min_neighbours).toDF(*_SPOT, "is_core")
+    doubtful = spots.join(as_lookup(thin_cubes), "cube").select(*_SPOT).toDF(*SITE)
+    neighbours = within_radius(spots.select(*_SPOT, "trips"), doubtful, radius_km)
+    verdicts = neighbours.groupBy(*SITE).agg(F.sum("trips") >= min_neighbours).toDF(*_SPOT, "is_core")
     return spots.join(verdicts, _SPOT, "left").fillna({"is_core": True})
 
 
+def _placed(cores: DataFrame, radius_km: float) -> DataFrame:
+    """Each core spot with the ``place_id`` of its chain of neighbouring cores."""
+    grouped = renamed(cores, connected_components(_linked_cubes(cores, radius_km)), "cube")
+    names = grouped.groupBy("cube").agg(F.min("first_label_id").alias("place_id"))
+    return grouped.join(as_lookup(names), "cube").select(*_SPOT, "place_id")
+
+
 def _linked_cubes(cores: DataFrame, radius_km: float) -> DataFrame:
     """The pairs of cubes (``a``, ``b``) that hold two cores within reach of each other.
 
-    Only spots within reach of the other cube's bounding box can link two cubes. Trying the closest of them
-    settles nearly every pair in linear time; for the pairs left, all such spots are compared.
+    Trying one cube's closest spot against the other cube settles nearly every pair in linear time. For the pairs
+    left, all facing spots are compared.
     """
-    members = (F.min_by(name, "first_label_id").alias(name) for name in _SPOT)
-    cubes = cores.groupBy("cube").agg(*space.bounding_box(), *members)
-    others = cubes.withColumnsRenamed(_SITE | {"cube": "other"})
-    nearby = within_radius(cubes.select("cube", *_SPOT), others, 3 * radius_km).where("cube <> other")
-    facing = materialize(
-        cores.join(nearby.select("cube", "other", *space.BOX), "cube")
-        .select("cube", "other", *_SPOT, space.km_to_box().alias("gap"))
+    facing = materialize(_facing_spots(cores, radius_km))
+    near_side = facing.where("cube < other").selectExpr("cube AS a", "other AS b", "gap", *space.AXES)
+    far_side = facing.where("cube > other").selectExpr(
+        "other AS a", "cube AS b", *(f"{axis} AS far_{axis}" for axis in space.AXES)
+    )
+    in_reach = space.in_reach_of("far_", radius_km)
+
+    closest = near_side.groupBy(*_PAIR).agg(F.min(F.struct("gap", *space.AXES)).alias("spot")).select(*_PAIR, "spot.*")
+    settled = materialize(far_side.join(as_lookup(closest), _PAIR).where(in_reach).select(*_PAIR).distinct())
+    compared = salted_join(near_side.join(settled, _PAIR, "left_anti"), far_side, _PAIR).where(in_reach)
+    return settled.union(compared.select(*_PAIR))
+
+
+def _facing_spots(cores: DataFrame, radius_km: float) -> DataFrame:
+    """Each core with every ``other`` cube whose bounding box it reaches, and its ``gap`` to that box."""
+    one_member = (F.min_by(name, "first_label_id").alias(name) for name in _SPOT)
+    cubes = cores.groupBy("cube").agg(*one_member, *space.bounding_box())
+    # If two cubes are linked, any members of them are at most three radii apart.
+    nearby = within_radius(cubes.select("cube", *_SPOT), cubes.toDF("other", *SITE, *space.BOX), 3 * radius_km)
+    return (
+        cores.join(nearby.where("cube <> other").select("cube", "other", *space.BOX), "cube")
+        .select("cube", "other", *space.AXES, space.chord_to_box().alias("gap"))
         .where(F.col("gap") <= radius_km + space.SLACK_KM)
     )
-
-    pair = ["a", "b"]
-    in_reach = great_circle_km(position(), position("site_")) <= radius_km
-    near_side = facing.where("cube < other").withColumnsRenamed({"cube": "a", "other": "b"})
-    far_side = facing.where("cube > other").withColumnsRenamed({"cube": "b", "other": "a"} | _SITE).drop("gap")
-    closest = near_side.groupBy(*pair).agg(F.min(F.struct("gap", *_SPOT)).alias("spot")).select(*pair, "spot.*")
-    settled = materialize(far_side.join(as_lookup(closest), pair).where(in_reach).select(*pair).distinct())
-    compared = salted_join(near_side.join(settled, pair, "left_anti"), far_side, pair).where(in_reach)
-    return settled.union(compared.select(*pair))

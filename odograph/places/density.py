@@ -1,5 +1,7 @@
 """How many points and people there are in each part of the map."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,41 +9,49 @@ from odograph.functions.clock import month_start
 from odograph.functions.geo import position
 from odograph.functions.grid import CELL, cell, mercator_tile
 from odograph.sources.cleaning import clean_points
+from odograph.storage.scratch import write_table
 
 ZOOMS = (4, 8, 12, 16)
 MAX_TILE_LATITUDE = 85
 
+_TILE = ("tile_x", "tile_y")
+
 # 2^14 registers: at most 16 KB per sketch, and a standard error below 1%.
 _SKETCH_BITS = 14
 
 
-def heatmap_tiles(points: DataFrame, zooms: tuple[int, ...] = ZOOMS) -> DataFrame:
+def heatmap_tiles(points: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
     """Points and distinct users per web-map tile. Points are counted once, at the finest zoom, and rolled up."""
     finest = max(zooms)
-    tile = ["tile_x", "tile_y"]
     mapped = clean_points(points).where(F.col("latitude").between(-MAX_TILE_LATITUDE, MAX_TILE_LATITUDE))
-    counts = mapped.withColumns(mercator_tile(position(), finest)).groupBy(*tile, "user_id").count()
-    pyramid = counts.withColumn("zoom", F.explode(F.lit(list(zooms))))
-    pyramid = pyramid.withColumns({axis: F.expr(f"shiftright({axis}, {finest} - zoom)") for axis in tile})
-    return pyramid.groupBy("zoom", *tile).agg(F.sum("count").alias("points"), F.count_distinct("user_id").alias("users"))
+    return (
+        mapped.withColumns(mercator_tile(position(), finest))
+        .groupBy(*_TILE, "user_id")
+        .count()
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .withColumns({axis: F.expr(f"shiftright({axis}, {finest} - zoom)") for axis in _TILE})
+        .groupBy("zoom", *_TILE)
+        .agg(F.sum("count").alias("points"), F.count_distinct("user_id").alias("users"))
+    )
 
 
 def store_monthly_summaries(points: DataFrame, path: str) -> DataFrame:
     """Write, per cell and month, the number of points and a sketch of the users; return the stored table."""
     keyed = clean_points(points).withColumns(cell(position()) | {"month_start": month_start("point_date")})
+    # Sketches are slow to update, so they only see each user of a cell and month once.
     visits = keyed.groupBy(*CELL, "month_start", "user_id").count()
     summaries = visits.groupBy(*CELL, "month_start").agg(
         F.sum("count").alias("points"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("user_sketch")
     )
-    summaries.write.parquet(path)
-    return points.sparkSession.read.schema(summaries.schema).parquet(path)
+    return write_table(summaries, path)
 
 
 def visitors_by_period(summaries: DataFrame) -> DataFrame:
     """Points and estimated users per cell for each year and for 'all' time, from the monthly summaries alone."""
-    periods = F.explode(F.array(F.lpad(F.year("month_start"), 4, "0"), F.lit("all")))
+    periods = F.array(F.lpad(F.year("month_start"), 4, "0"), F.lit("all"))
+    users = F.hll_sketch_estimate(F.hll_union_agg("user_sketch"))
     return (
-        summaries.withColumn("period", periods)
+        summaries.withColumn("period", F.explode(periods))
         .groupBy(*CELL, "period")
-        .agg(F.sum("points").alias("points"), F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("approx_users"))
+        .agg(F.sum("points").alias("points"), users.alias("approx_users"))
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, is_weekend
-from odograph.functions.geo import great_circle_km, position
+from odograph.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, is_weekend, period_no
+from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.functions.grid import CELL, cell
+from odograph.operators.skew import as_lookup
 from odograph.sources.cleaning import FIX, clean_points
-from odograph.tracks.fixes import USER, ordered_fixes
 
 HOME_HOUR = 3
 WORK_HOUR = 12
@@ -16,55 +16,44 @@ MAX_POSITION_AGE_S = 12 * HOUR
 
 def mobility_profile(points: DataFrame) -> DataFrame:
     """Per user: fixes, active days, cells, radius of gyration and the entropy of their spread over cells."""
-    fixes = (
-        ordered_fixes(points, USER)
-        .with_overall(fixes=(F.sum, F.lit(1)), latitude_sum=(F.sum, "latitude"), longitude_sum=(F.sum, "longitude"))
-        .with_columns(centre_latitude=F.expr("latitude_sum / fixes"), centre_longitude=F.expr("longitude_sum / fixes"))
-        .with_neighbours(["recorded_at"], previous=-1)
-        .with_columns(**cell(position()))
-        .rows()
-    )
-    cells = fixes.groupBy("user_id", "fixes", *CELL).agg(
-        (F.count("*") / F.col("fixes")).alias("share"),
-        F.expr("count_if(date(recorded_at) IS DISTINCT FROM date(previous_recorded_at)) AS days_begun"),
-        F.sum(F.pow(great_circle_km(position(), position("centre_")), 2)).alias("squares"),
+    fixes = clean_points(points).select("user_id", *FIX).distinct()
+    users = fixes.groupBy("user_id").agg(
+        F.count("*").alias("fixes"),
+        F.count_distinct(period_no("recorded_at", DAY)).alias("active_days"),
+        *(F.avg(name).alias(f"centre_{name}") for name in COORDINATES),
         F.expr("min(latitude) < max(latitude) OR min(longitude) < max(longitude) AS moves"),
     )
-    return cells.groupBy("user_id", "fixes").agg(
-        F.sum("days_begun").alias("active_days"),
+    # The mean of equal numbers can be off in its last bit, which must not give a resting user a radius.
+    km_from_centre = F.when(F.col("moves"), great_circle_km(position(), position("centre_"))).otherwise(0.0)
+    per_user = ["user_id", "fixes", "active_days"]
+    cells = (
+        fixes.join(as_lookup(users), "user_id")
+        .withColumns(cell(position()))
+        .groupBy(*per_user, *CELL)
+        .agg(F.expr("count(*) / fixes AS share"), F.sum(F.pow(km_from_centre, 2)).alias("squares"))
+    )
+    return cells.groupBy(*per_user).agg(
         F.count("*").alias("cells"),
-        F.expr("IF(count(*) > 1 OR any(moves), sqrt(sum(squares) / fixes), 0D) AS gyration_km"),
+        F.expr("sqrt(sum(squares) / fixes) AS gyration_km"),
         F.expr("sum(share * log2(1 / share)) AS entropy_bits"),
     )
 
 
 def home_and_work_cells(points: DataFrame) -> DataFrame:
-    """Per user: the commonest cell at ``HOME_HOUR``, and the commonest other one at ``WORK_HOUR`` on weekdays.
-
-    Each point offers itself to the next such instants if it is still fresh then, and the latest offer wins. That
-    replaces an as-of join by an aggregation, which leaves at most two rows per user and date.
-    """
-    second = F.col("second")
-    valid = clean_points(points).withColumn("second", epoch_seconds("recorded_at"))
-    offers = valid.withColumn("hour", F.explode(F.lit([HOME_HOUR, WORK_HOUR])))
-    offers = offers.withColumn("instant", second + F.pmod(F.col("hour") * HOUR - second, DAY))
-    is_fresh = F.col("instant") - second <= MAX_POSITION_AGE_S
-    # Stale offers share one group per user, so that users without any position still get their row.
-    latest = offers.groupBy("user_id", "hour", F.when(is_fresh, F.col("instant")).alias("instant"))
-    positions = latest.agg(F.max(F.struct(*FIX)).alias("fix")).withColumns(cell(position("fix.")))
-
+    """Per user: the commonest cell at ``HOME_HOUR``, and the commonest other one at ``WORK_HOUR`` on weekdays."""
     is_night = F.col("hour") == HOME_HOUR
+    positions = _positions_at(points, hours=[HOME_HOUR, WORK_HOUR]).withColumns(cell(position()))
     cells = positions.groupBy("user_id", *CELL).agg(
         F.count_if(is_night & F.col("instant").isNotNull()).alias("nights"),
         F.count_if(~is_night & ~is_weekend(from_epoch_seconds("instant"))).alias("days"),
     )
 
-    def rank_by(count: str) -> Column:
-        return F.when(F.col(count) > 0, F.struct((-F.col(count)).alias("rank"), *CELL))
+    def commonest(count: str, is_eligible: Column) -> Column:
+        return F.min(F.when(is_eligible & (F.col(count) > 0), F.struct((-F.col(count)).alias("rank"), *CELL)))
 
-    homes = cells.withColumn("home", F.min(rank_by("nights")).over(Window.partitionBy("user_id")))
+    homes = cells.withColumn("home", commonest("nights", F.lit(True)).over(Window.partitionBy("user_id")))
     is_away = F.expr("NOT (cell_y <=> home.cell_y AND cell_x <=> home.cell_x)")
-    users = homes.groupBy("user_id").agg(F.min("home").alias("home"), F.min(F.when(is_away, rank_by("days"))).alias("work"))
+    users = homes.groupBy("user_id").agg(F.min("home").alias("home"), commonest("days", is_away).alias("work"))
     return users.selectExpr(
         "user_id",
         "home.cell_y AS home_y",
@@ -74,3 +63,18 @@ def home_and_work_cells(points: DataFrame) -> DataFrame:
         "work.cell_x AS work_x",
         "coalesce(-work.rank, 0) AS work_days",
     )
+
+
+def _positions_at(points: DataFrame, hours: list[int]) -> DataFrame:
+    """Each user's last fresh position at every ``instant`` at which the clock shows one of the ``hours``.
+
+    Each point offers itself to the next such instants and the latest offer wins. That replaces an as-of join by an
+    aggregation, whose result the calendar bounds. Stale offers share one row with a null instant, so that users
+    without any position are still listed.
+    """
+    second = epoch_seconds("recorded_at")
+    age = F.pmod(F.col("hour") * HOUR - second, DAY)
+    instant = F.when(age <= MAX_POSITION_AGE_S, second + age)
+    offers = clean_points(points).withColumn("hour", F.explode(F.lit(hours)))
+    latest = offers.groupBy(instant.alias("instant"), "user_id", "hour").agg(F.max(F.struct(*FIX)).alias("fix"))
+    return latest.select("user_id", "hour", "instant", "fix.latitude", "fix.longitude")

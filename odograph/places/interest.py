@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from odograph.functions.geo import position
 from odograph.functions.grid import CELL, cell_id, unpack_cell
+from odograph.limits import max_group_rows
 from odograph.operators.skew import as_lookup
-from odograph.session import max_group_rows
-from odograph.storage.scratch import materialize, materialize_counted
+from odograph.storage.scratch import materialize_counted, materialize_measured
 
 PLACES_PER_DEGREE = 512
 
@@ -16,7 +16,11 @@ _ITERATIONS_PER_TABLE = 5
 
 
 def place_interest_scores(stays: DataFrame, iterations: int = 20) -> DataFrame:
-    """Per place of the ``stay_points``: its stays, its users, and its share of all interest."""
+    """Per place of the ``stay_points``: its stays, its users, and its share of all interest.
+
+    All users start with the same score. In each iteration a place gets the sum of its users' scores, and a user the
+    sum of their places' scores.
+    """
     place = cell_id(position(), PLACES_PER_DEGREE).alias("place")
     links, size = materialize_counted(stays.groupBy("user_id", place).agg(F.count("*").alias("stays")))
     may_be_skewed = size > max_group_rows(stays.sparkSession)
@@ -27,14 +31,14 @@ def place_interest_scores(stays: DataFrame, iterations: int = 20) -> DataFrame:
 
     places = links.groupBy("place").agg(F.sum("stays").alias("stays"), F.count("*").alias("users"))
     scores = places.selectExpr("place", "double(users) AS interest")
-    for iteration in range(1, iterations):
-        if iteration % _ITERATIONS_PER_TABLE == 0:
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_TABLE == 0:
             scores = _scaled(scores)
         scores = passed_on(passed_on(scores, "place", "user_id"), "user_id", "place")
-    scored = places.join(_scaled(scores), "place").withColumns(unpack_cell(F.col("place")))
+    scored = places.join(_scaled(scores), "place").withColumns(unpack_cell("place"))
     return scored.select(*CELL, "stays", "users", "interest")
 
 
 def _scaled(scores: DataFrame) -> DataFrame:
-    stored = materialize(scores)
-    return stored.withColumn("interest", F.col("interest") / stored.agg(F.sum("interest")).scalar())
+    stored, found = materialize_measured(scores, total=F.sum("interest"))
+    return stored.withColumn("interest", F.col("interest") / found["total"])

@@ -7,8 +7,9 @@ from odograph.sources.tables import read_points, read_table
 from odograph.storage.scratch import scratch_path
 from odograph.tracks.queries import stay_points
 from odograph.trips.labelling import Trips
+from odograph.trips.pieces import read_pieces
 from odograph.trips.queries import trip_segments
-from odograph.trips.totals import moving_trips, read_pieces, trip_summaries
+from odograph.trips.totals import moving_trips, trip_summaries
 
 
 def heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def zone_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public transport stop closest to each end of every trip."""
-    return stops.nearest_stops(trip_summaries(read_pieces(spark, data_dir)), read_table(spark, data_dir, "transit_stops"))
+    trips = trip_summaries(read_pieces(spark, data_dir))
+    return stops.nearest_stops(trips, read_table(spark, data_dir, "transit_stops"))
 
 
 def stop_footfall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,79 +1,110 @@
 """Regions within which most trips stay: greedy modularity on the graph of trips between cells.
 
-Regions only ever grow by merging along an edge, so each stays connected. While the graph is too large for a task,
-many regions at once merge into the neighbour they gain most with. The contracted graph is then finished one best
-merge at a time (Clauset, Newman and Moore, 2004).
+Regions start as single cells and only ever grow by merging along an edge, so each stays connected. There are two
+kinds of step, and the graph is contracted after each:
+
+* Most trips are short, so the bulk of the merging happens within blocks of the map, side by side. A block's task
+  makes the best merge until none gains (Clauset, Newman and Moore, 2004), judged by the whole graph's weights.
+* Before that, while a block has too many edges for a task, and afterwards, for merges across blocks, many regions
+  at once move into the neighbour with which they gain most.
 """
 
 import heapq
 from collections import Counter, defaultdict
-from itertools import count
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import position
-from odograph.functions.grid import CELL, cell_id, unpack_cell
-from odograph.operators.components import both_directions, compose, renamed, undirected
+from odograph.functions.grid import CELL, block_of, cell_id, unpack_cell
+from odograph.limits import max_group_rows
+from odograph.operators.graphs import both_directions, compose, renamed, undirected
 from odograph.operators.kernels import Arrays, apply_to_groups
 from odograph.operators.skew import as_lookup
-from odograph.session import max_group_rows
-from odograph.storage.scratch import materialize_counted
+from odograph.storage.scratch import materialize, materialize_measured
+
+BLOCK_CELLS = 512
 
 
 def mobility_regions(trips: DataFrame) -> DataFrame:
     """Per cell in which ``moving_trips`` to or from another cell end: their number and the cell's region."""
     flows = trips.select(cell_id(position("origin_")).alias("a"), cell_id(position("destination_")).alias("b"))
     cells = communities(undirected(flows).withColumn("weight", F.lit(1)))
-    return cells.withColumns(unpack_cell(F.col("node"))).selectExpr(*CELL, "degree AS trips", "root AS region_id")
-
-
-def communities(links: DataFrame) -> DataFrame:
-    """``node``, its weighted ``degree`` and the ``root`` of its community, from rows of ``a``, ``b`` and ``weight``."""
-    edges, size = materialize_counted(_summed(links))
-    nodes, mappings = _degrees(edges), []
-    for step in count():
-        if size <= max_group_rows(links.sparkSession):
-            remainder = edges.withColumn("part", F.lit("rest"))
-            mappings.append(apply_to_groups(remainder, ["part"], ["a", "b"], _merge_greedily, "node long, root long"))
-            break
-        moves, gaining = materialize_counted(_parallel_merges(edges, step), counting="gains")
-        mappings.append(moves)
-        if not gaining:
-            break
-        edges, size = materialize_counted(_summed(renamed(edges, moves, "a", "b")))
-    return nodes.join(compose([mapping.select("node", "root") for mapping in mappings]), "node")
+    return cells.withColumns(unpack_cell("node")).selectExpr(*CELL, "degree AS trips", "root AS region_id")
+
+
+def communities(links: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """``node``, its weighted ``degree`` and the ``root`` of its region, from cells ``a`` and ``b`` and a ``weight``."""
+    edges, found = materialize_measured(_summed(links), all_ends=2 * F.sum("weight"))
+    all_ends, nodes = found["all_ends"], _degrees(edges)
+    mappings, blocks_are_done = [nodes.selectExpr("node", "node AS root")], False
+    while True:
+        edges, found = materialize_measured(
+            _with_gains(edges, all_ends), size=F.count("*"), gaining=F.expr("count_if(gain > 0)")
+        )
+        if not found["gaining"]:
+            return nodes.join(compose(mappings), "node")
+        in_blocks = _within_blocks(edges, block_cells)
+        if not blocks_are_done and _fit_a_task(in_blocks, found["size"]):
+            merge = partial(_merge_greedily, all_ends=all_ends)
+            moves = apply_to_groups(in_blocks, ["block"], ["a", "b"], merge, "node long, root long").drop("block")
+            blocks_are_done = True
+        else:
+            moves = _parallel_moves(edges, step=len(mappings))
+        mappings.append(materialize(moves))
+        edges = _summed(renamed(edges, mappings[-1], "a", "b"))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
     """One row per pair of nodes. Loops stay, since they carry the weight inside a merged region."""
-    return edges.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("weight").alias("weight"))
+    pairs = edges.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.agg(F.sum("weight").alias("weight"))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
     return both_directions(edges).groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
 
 
-def _parallel_merges(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's new ``root``. A coin makes it a mover or a host, so that merges never form chains."""
-    total = edges.agg(F.sum("weight")).first()[0]
+def _with_gains(edges: DataFrame, all_ends: int) -> DataFrame:
+    """Add the degrees of both ends, and the ``gain``: how far the weight exceeds what chance would give."""
     degrees = as_lookup(_degrees(edges))
-    weighed = both_directions(edges).join(degrees.toDF("a", "degree_a"), "a").join(degrees.toDF("b", "degree_b"), "b")
-    gain = F.expr(f"IF(a = b, 0, weight - degree_a / {2 * total} * degree_b) AS gain")
-    best = weighed.groupBy("a").agg(F.max(F.struct(gain, "b")).alias("best")).selectExpr("a", "best.b", "best.gain > 0 AS gains")
-    moves = F.col("gains") & (F.xxhash64(F.lit(step), "a") < 0) & (F.xxhash64(F.lit(step), "b") >= 0)
-    return best.select(F.col("a").alias("node"), F.when(moves, F.col("b")).otherwise(F.col("a")).alias("root"), "gains")
-
-
-def _merge_greedily(edges: Arrays) -> Arrays:
-    degree, neighbours = Counter(), defaultdict(Counter)
-    for a, b, weight in zip(edges["a"].tolist(), edges["b"].tolist(), edges["weight"].tolist()):
-        degree[a] += weight
-        degree[b] += weight
-        if a != b:
-            neighbours[a][b] = neighbours[b][a] = weight
-    all_ends = degree.total()
+    weighed = edges.join(degrees.toDF("a", "degree_a"), "a").join(degrees.toDF("b", "degree_b"), "b")
+    return weighed.withColumn("gain", F.expr(f"IF(a = b, 0, weight - degree_a / {all_ends} * degree_b)"))
+
+
+def _within_blocks(edges: DataFrame, block_cells: int) -> DataFrame:
+    placed = edges.where("a <> b").withColumn("block", block_of("a", block_cells))
+    return placed.where(F.col("block") == block_of("b", block_cells))
+
+
+def _fit_a_task(in_blocks: DataFrame, all_edges: int) -> bool:
+    limit = max_group_rows(in_blocks.sparkSession)
+    return all_edges <= limit or in_blocks.groupBy("block").count().where(F.col("count") > limit).isEmpty()
+
+
+def _parallel_moves(edges: DataFrame, step: int) -> DataFrame:
+    """The nodes that merge into their best neighbour, because it outranks them and stays where it is.
+
+    Clearly larger regions outrank smaller ones, and a lot decides among the others, which keeps chains short.
+    """
+
+    def rank(end: str) -> Column:
+        return F.struct(F.floor(F.log2(f"degree_{end}")), F.xxhash64(F.lit(step), end), F.col(end).alias("node"))
+
+    options = both_directions(edges.where("gain > 0").select(rank("a").alias("a"), rank("b").alias("b"), "gain"))
+    best = options.groupBy("a").agg(F.max(F.struct("gain", "b"))["b"].alias("b"))
+    wishes = best.where("a < b").selectExpr("a.node AS node", "b.node AS root")
+    return wishes.join(wishes.selectExpr("node AS root"), "root", "left_anti")
+
+
+def _merge_greedily(edges: Arrays, all_ends: int) -> Arrays:
+    """The nodes of one block that merge into another, each with its final root."""
+    degree, neighbours = {}, defaultdict(Counter)
+    for a, b, weight, *degrees in zip(*(edges[name].tolist() for name in ("a", "b", "weight", "degree_a", "degree_b"))):
+        degree[a], degree[b] = degrees
+        neighbours[a][b] = neighbours[b][a] = weight
 
     def loss(a: int, b: int) -> int:
         return degree[a] * degree[b] - all_ends * neighbours[a][b]
@@ -97,7 +128,7 @@ def _merge_greedily(edges: Arrays) -> Arrays:
                 neighbours[host][other] = neighbours[other][host] = neighbours[host][other] + weight
                 heapq.heappush(queue, (loss(host, other), host, other))
 
-    root = {node: node for node in degree}
+    root = {}
     for guest, host in reversed(merges):
-        root[guest] = root[host]
-    return {"node": np.array(list(root)), "root": np.array(list(root.values()))}
+        root[guest] = root.get(host, host)
+    return {"node": np.fromiter(root, np.int64), "root": np.fromiter(root.values(), np.int64)}

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import named
 from odograph.functions.geo import on_earth, position
-from odograph.operators.proximity import nearest_sites, within_radius
-from odograph.operators.skew import as_lookup
+from odograph.operators.proximity import with_nearest_site, within_radius
 from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
 
 FOOTFALL_RADIUS_KM = 0.1
 
 
-def _sites(stops: DataFrame) -> DataFrame:
-    usable = stops.where(on_earth(position()))
-    return usable.selectExpr("stop_id AS site_id", "latitude AS site_latitude", "longitude AS site_longitude")
-
-
 def nearest_stops(trips: DataFrame, stops: DataFrame) -> DataFrame:
     """The stop nearest to the origin and to the destination of each of the ``trip_summaries``."""
     both = (
@@ -24,7 +19,7 @@ def nearest_stops(trips: DataFrame, stops: DataFrame) -> DataFrame:
         for end in ("origin", "destination")
     )
     ends = materialize(trips.select("label_id", "label", F.inline(F.array(*both))))
-    served = ends.join(as_lookup(nearest_sites(ends, _sites(stops))), ["latitude", "longitude"], "left")
+    served = with_nearest_site(ends, ["label_id", "trip_end"], _sites(stops))
     return served.selectExpr("label_id", "trip_end", "label", "site_id AS stop_id", "distance_km")
 
 
@@ -33,6 +28,11 @@ def stop_footfall(points: DataFrame, stops: DataFrame) -> DataFrame:
     near = within_radius(clean_points(points), _sites(stops), FOOTFALL_RADIUS_KM)
     days = near.groupBy("site_id", "user_id", "point_date").agg(F.count_distinct("recorded_at").alias("fixes"))
     counts = {"fixes": F.sum("fixes"), "user_days": F.count("*"), "users": F.count_distinct("user_id")}
-    passed = days.groupBy(F.col("site_id").alias("stop_id")).agg(*(value.alias(name) for name, value in counts.items()))
+    passed = days.groupBy(F.col("site_id").alias("stop_id")).agg(*named(counts))
     every_stop = stops.join(passed, "stop_id", "left")
     return every_stop.select("stop_id", "stop_kind", *(F.zeroifnull(name).alias(name) for name in counts))
+
+
+def _sites(stops: DataFrame) -> DataFrame:
+    usable = stops.where(on_earth(position()))
+    return usable.selectExpr("stop_id AS site_id", "latitude AS site_latitude", "longitude AS site_longitude")

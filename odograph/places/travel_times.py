@@ -1,34 +1,40 @@
 """How quickly each cell can be reached from a station, over the crossings that recordings show.
 
 Relaxing one link per Spark job would take as many jobs as the longest path has links. Instead the map is cut into
-tiles, whose size the grid bounds, and each pass runs Dijkstra's algorithm in every tile that has new arrivals. It
-takes only as many passes as a shortest path crosses tiles.
+blocks, whose size the grid bounds, and each pass runs Dijkstra's algorithm in every block that has new *arrivals*:
+cells that a path from outside has just reached or improved. It takes as many passes as a best path crosses blocks.
 """
 
 import heapq
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import seconds_between
 from odograph.functions.geo import on_earth, position
-from odograph.functions.grid import CELL, cell_id, pack_cell, unpack_cell
+from odograph.functions.grid import CELL, block_of, cell_id, pack_cell, unpack_cell
 from odograph.operators.kernels import Arrays, apply_to_groups
 from odograph.storage.scratch import materialize, materialize_counted
 from odograph.tracks.fixes import cell_entries
 
-# With eight links per cell, a tile has at most half a million.
-TILE_CELLS = 250
+# With eight links per cell, a block has at most half a million.
+BLOCK_CELLS = 250
+
+
+def station_travel_times(points: DataFrame, stops: DataFrame, stop_kind: str = "train") -> DataFrame:
+    """The ``shortest_times`` from the cells of all stops of one kind."""
+    stations = stops.where((F.col("stop_kind") == stop_kind) & on_earth(position()))
+    return shortest_times(cell_links(points), stations.select(cell_id(position()).alias("target")))
 
 
 def cell_links(points: DataFrame) -> DataFrame:
     """``source`` and ``target`` cell of each observed crossing, and its lower median time as ``travel_s``."""
     entries = cell_entries(points).with_neighbours([*CELL, "recorded_at"], next=1).rows()
     crossings = entries.where("abs(cell_y - next_cell_y) <= 1 AND abs(cell_x - next_cell_x) <= 1").groupBy(
-        pack_cell(F.col("cell_y"), F.col("cell_x")).alias("source"),
-        pack_cell(F.col("next_cell_y"), F.col("next_cell_x")).alias("target"),
+        pack_cell("cell_y", "cell_x").alias("source"),
+        pack_cell("next_cell_y", "next_cell_x").alias("target"),
         seconds_between("recorded_at", "next_recorded_at").alias("travel_s"),
     )
     # Times are whole seconds, so even the busiest link has few distinct ones.
@@ -38,32 +44,27 @@ def cell_links(points: DataFrame) -> DataFrame:
     return upper_halves.groupBy("source", "target").agg(F.min("travel_s").alias("travel_s"))
 
 
-def station_travel_times(points: DataFrame, stops: DataFrame, stop_kind: str = "train") -> DataFrame:
-    stations = stops.where((F.col("stop_kind") == stop_kind) & on_earth(position()))
-    return shortest_times(cell_links(points), stations.select(cell_id(position()).alias("target")))
-
-
-def shortest_times(links: DataFrame, sources: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def shortest_times(links: DataFrame, sources: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Per reachable cell: the least ``travel_s`` from any ``target`` of ``sources``, and the fewest ``hops`` for it."""
+    source_block, target_block = block_of("source", block_cells), block_of("target", block_cells)
+    roads = materialize(links.withColumns({"block": source_block, "hops": F.lit(1), "is_arrival": F.lit(False)}))
+    best = sources.distinct().selectExpr("target", "0L AS travel_s", "0 AS hops", "true AS is_arrival")
+    while True:
+        arrivals = best.where("is_arrival").withColumns({"source": F.col("target"), "block": target_block})
+        work = roads.join(arrivals, "block", "left_semi").unionByName(arrivals)
+        reached = apply_to_groups(work, ["block"], ["source"], _dijkstra, "target long, travel_s long, hops int")
+        offers = reached.withColumn("is_arrival", target_block != F.col("block")).drop("block")
 
-    def tile_of(name: str) -> Column:
-        # Tiles are centred on whole degrees, since towns on the equator or the zero meridian would be cut.
-        return pack_cell(*(F.floor(index / tile_cells + 0.5) for index in unpack_cell(F.col(name)).values()))
-
-    roads = materialize(links.withColumns({"tile": tile_of("source"), "hops": F.lit(1), "is_arrival": F.lit(False)}))
-    best, arrived = sources.distinct().selectExpr("target", "0L AS travel_s", "0 AS hops", "true AS is_arrival"), True
-    while arrived:
-        arrivals = best.where("is_arrival").withColumns({"source": F.col("target"), "tile": tile_of("target")})
-        work = roads.join(arrivals, "tile", "left_semi").unionByName(arrivals)
-        reached = apply_to_groups(work, ["tile"], ["source"], _dijkstra, "target long, travel_s long, hops int")
-        offers = reached.withColumn("is_arrival", tile_of("target") != F.col("tile")).drop("tile")
-        merged = offers.unionByName(best.withColumn("is_arrival", F.lit(False))).groupBy("target")
-        least = merged.agg(F.min(F.struct("travel_s", "hops", "is_arrival")).alias("best")).select("target", "best.*")
-        best, arrived = materialize_counted(least, counting="is_arrival")
-    return best.withColumns(unpack_cell(F.col("target"))).select(*CELL, "travel_s", "hops")
+        # False sorts first, so an offer that only equals what is known doesn't count as an arrival.
+        versions = offers.unionByName(best.withColumn("is_arrival", F.lit(False)))
+        least = versions.groupBy("target").agg(F.min(F.struct("travel_s", "hops", "is_arrival")).alias("best"))
+        best, arrived = materialize_counted(least.select("target", "best.*"), counting=F.col("is_arrival"))
+        if not arrived:
+            return best.withColumns(unpack_cell("target")).select(*CELL, "travel_s", "hops")
 
 
 def _dijkstra(rows: Arrays) -> Arrays:
+    """The best paths from a block's arrivals over its links."""
     leaving, queue, settled = defaultdict(list), [], {}
     names = ("is_arrival", "source", "target", "travel_s", "hops")
     for is_arrival, source, target, cost, hops in zip(*(rows[name].tolist() for name in names)):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import named
 from odograph.operators.polygons import ZoneIndex
 from odograph.tracks.fixes import TRACK, ordered_fixes
 
@@ -15,12 +16,11 @@ def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
         .transform(ZoneIndex(zones).locate)
         .subdivided("zone_id")
         .with_neighbours(["fix_no"], previous=-1)
-        .with_running(visit_no=(F.sum, F.expr("IF(fix_no = previous_fix_no + 1, 0, 1)")))
+        .numbered_runs("visit_no", continues=F.expr("fix_no = previous_fix_no + 1"))
+        .rows()
     )
-    return (
-        inside.rows()
-        .groupBy("zone_id", *TRACK, "visit_no")
-        .agg(F.min("recorded_at").alias("entered_at"), F.max("recorded_at").alias("left_at"), F.count("*").alias("fixes"))
+    return inside.groupBy("zone_id", *TRACK, "visit_no").agg(
+        F.min("recorded_at").alias("entered_at"), F.max("recorded_at").alias("left_at"), F.count("*").alias("fixes")
     )
 
 
@@ -38,5 +38,5 @@ def zone_mode_totals(segments: DataFrame, zones: DataFrame) -> DataFrame:
         "trips": F.count("*"),
         "users": F.count_distinct("user_id"),
     }
-    totals = trips.groupBy("zone_id", "label").agg(*(value.alias(name) for name, value in measures.items()))
+    totals = trips.groupBy("zone_id", "label").agg(*named(measures))
     return totals.join(zones, "zone_id").select("zone_id", "label", "zone_name", *measures)

@@ -1,58 +1,76 @@
 """The three report jobs, and running them by name."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from odograph.sources.archive import Archive, open_archive
-from odograph.storage.csv_reports import read_csv, write_csv
+from odograph.storage.csv_reports import CsvFolder, write_csv
 from odograph.storage.scratch import materialize
 from odograph.trips import totals
 from odograph.trips.labelling import Trips
+from odograph.trips.pieces import trip_pieces
 from odograph.trips.segments import trip_segments
 
 RUN_STAMP = "%y_%m_%dT%H_%M_%S"
 PREVIEW_ROWS = 5
 
+_log = logging.getLogger(__name__)
+
 
 class Stages:
-    """The relations between an archive and the reports, each built when a job first asks for it.
+    """The relations between an archive and the reports, each built when a job asks for it.
 
-    A debug run writes several of them, so it stores the parsed input once instead of parsing it for each.
+    A debug run writes several of them, so with ``parse_once`` the parsed input is stored instead of being parsed
+    for each.
     """
 
     def __init__(self, archive: Archive, parse_once: bool):
         self._archive = archive
-        self._keep = materialize if parse_once else lambda rows: rows
+        self._parse_once = parse_once
 
-    @cached_property
     def labels(self) -> DataFrame:
-        return self._keep(self._archive.labels())
-
-    @cached_property
-    def trips(self) -> Trips:
-        return Trips(self._keep(self._archive.points()), self.labels, self._archive.heavy_users())
+        """The valid diary entries."""
+        return self._labels
 
-    @property
     def labelled_points(self) -> DataFrame:
-        return self.trips.labelled_points()
+        """Each point once per label that holds it."""
+        return self._trips.labelled_points()
 
-    @property
     def segments(self) -> DataFrame:
-        return trip_segments(self.trips)
+        """The moving steps of every trip."""
+        return trip_segments(self._trips)
 
-    @property
     def trip_totals(self) -> DataFrame:
-        return totals.trip_totals(totals.trip_pieces(self.trips))
+        """Distance and moving time per trip."""
+        return totals.trip_totals(self._pieces)
 
-    @property
     def daily_totals(self) -> DataFrame:
-        return totals.daily_totals(totals.trip_pieces(self.trips))
+        """Distance and moving time per user, mode and date."""
+        return totals.daily_totals(self._pieces)
+
+    @cached_property
+    def _labels(self) -> DataFrame:
+        return self._kept(self._archive.labels())
+
+    @cached_property
+    def _trips(self) -> Trips:
+        return Trips(self._kept(self._archive.points()), self._labels, self._archive.heavy_users())
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        return self._kept(trip_pieces(self._trips))
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self._parse_once else rows
+
+
+Stage = Callable[[Stages], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -61,9 +79,9 @@ class ReportJob:
 
     name: str
     alias: str
-    report: Callable[[Stages], DataFrame]
+    report: Stage
     sort_by: Sequence[str]
-    debug_folders: dict[str, Callable[[Stages], DataFrame]]
+    debug_folders: dict[str, Stage]
     header: bool = True
 
 
@@ -71,49 +89,37 @@ JOBS = (
     ReportJob(
         name="daily_statistics",
         alias="ds",
-        report=lambda stages: totals.daily_statistics(stages.daily_totals),
+        report=lambda stages: totals.daily_statistics(stages.daily_totals()),
         sort_by=totals.MODE,
         debug_folders={
-            "dataset": attrgetter("labelled_points"),
-            "partial": attrgetter("segments"),
-            "daily_values": attrgetter("daily_totals"),
+            "dataset": Stages.labelled_points,
+            "partial": Stages.segments,
+            "daily_values": Stages.daily_totals,
         },
     ),
     ReportJob(
         name="transportation_statistics",
         alias="ts",
-        report=lambda stages: totals.mode_statistics(stages.trip_totals),
+        report=lambda stages: totals.mode_statistics(stages.trip_totals()),
         sort_by=totals.MODE,
         debug_folders={
-            "dataset": attrgetter("labelled_points"),
-            "partial_distances": attrgetter("segments"),
-            "trip_distances": attrgetter("trip_totals"),
+            "dataset": Stages.labelled_points,
+            "partial_distances": Stages.segments,
+            "trip_distances": Stages.trip_totals,
         },
     ),
     ReportJob(
         name="transportation_modes",
         alias="tm",
-        report=lambda stages: totals.distinct_modes(stages.labels),
+        report=lambda stages: totals.distinct_modes(stages.labels()),
         sort_by=("label",),
-        debug_folders={"dataset": attrgetter("labels")},
+        debug_folders={"dataset": Stages.labels},
         header=False,
     ),
 )
 JOBS_BY_NAME = {name: job for job in JOBS for name in (job.name, job.alias)}
 
 
-@dataclass(frozen=True)
-class CsvFolder:
-    """A folder that a run wrote."""
-
-    path: str
-    schema: StructType
-    header: bool
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_csv(spark, self.path, self.schema, self.header)
-
-
 @dataclass(frozen=True)
 class JobRun:
     """What a finished run wrote, by folder name."""
@@ -123,6 +129,7 @@ class JobRun:
 
     @property
     def report(self) -> CsvFolder:
+        """The folder of the report itself."""
         return self.folders[self.job_name]
 
 
@@ -146,12 +153,13 @@ def run_job(
     stages = Stages(open_archive(spark, input_path), parse_once=debug)
 
     def write(name: str, rows: DataFrame, header: bool = True) -> CsvFolder:
-        folder = CsvFolder(f"{run_dir}/{name}", rows.schema, header)
-        write_csv(rows, folder.path, header)
+        start = time.perf_counter()
+        folder = write_csv(rows, f"{run_dir}/{name}", header)
+        _log.info("wrote %s in %.1f s", folder.path, time.perf_counter() - start)
         if debug:
             folder.read(spark).show(PREVIEW_ROWS)
         return folder
 
-    folders = {name: write(name, stage(stages)) for name, stage in job.debug_folders.items() if debug}
+    folders = {name: write(name, stage(stages)) for name, stage in job.debug_folders.items()} if debug else {}
     folders[job.name] = write(job.name, job.report(stages).orderBy(*job.sort_by), job.header)
     return JobRun(job.name, folders)

@@ -1,32 +1,21 @@
-"""How far a repeated trip strays from the time before: the discrete Fréchet distance of the two routes.
+"""How far a repeated trip strays from the route that the same person took the time before."""
 
-The distance is the last entry of a table with one row per vertex of one route and one column per vertex of the
-other. Routes are stored in chunks of bounded length, which cuts that table into tiles. Nearly every pair is a single
-tile; for the rest, tiles run wave by wave, each passing only its last row and column on to the next.
-"""
-
-from functools import reduce
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.geo import EARTH_RADIUS_KM, position
+from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import cell_id
-from odograph.operators.kernels import squared_chords, unit_vectors
 from odograph.operators.series import Series
-from odograph.session import max_group_rows, shuffle_partitions
+from odograph.routes.frechet import chunk_length, frechet_distances
 from odograph.storage.scratch import materialize
 from odograph.trips.labelling import TRIP, Trips
 from odograph.trips.segments import is_segment, trip_vertices
 
-_PAIR = ("label_id", "user_id", "label", "previous_label_id")
-_TILE = (*_PAIR, "chunks", "previous_chunks", "chunk_no", "previous_chunk_no")
+_ALIKE = ("user_id", "label", "origin", "destination")
 
 
 def repeat_route_deviation(trips: Trips) -> DataFrame:
-    """Compare each trip with the user's previous one of the same mode between the same two grid cells."""
+    """Compare each moving trip with the user's previous one of the same mode between the same two grid cells."""
     chunks = materialize(_route_chunks(trips))
     routes = chunks.groupBy(*TRIP, "start_time").agg(
         F.count("*").alias("chunks"),
@@ -34,100 +23,25 @@ def repeat_route_deviation(trips: Trips) -> DataFrame:
         F.max_by("last_cell", "chunk_no").alias("destination"),
         F.bool_or("moves").alias("moves"),
     )
-    alike = ["user_id", "label", "origin", "destination"]
-    repeats = Series.of(routes.where("moves"), alike, ["start_time", "label_id"], trips.heavy_users)
-    pairs = repeats.with_neighbours(["label_id", "chunks"], previous=-1).where("previous_label_id IS NOT NULL").rows()
-    return _frechet_distances(materialize(pairs), chunks.select("label_id", "chunk_no", "latitudes", "longitudes"))
-
-
-def _route_chunks(trips: Trips) -> DataFrame:
-    length = max(max_group_rows(trips.points.sparkSession) // 32, 32)
-    chunks = (
-        trip_vertices(trips)
+    pairs = (
+        Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], trips.heavy_users)
+        .with_neighbours(["label_id", "chunks"], previous=-1)
+        .where("previous_label_id IS NOT NULL")
         .rows()
-        .groupBy(*TRIP, "start_time", F.expr(f"(vertex_no - 1) DIV {length} AS chunk_no"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("vertex_no", *position()))).alias("vertices"),
-            F.min_by(cell_id(position()), "vertex_no").alias("first_cell"),
-            F.max_by(cell_id(position()), "vertex_no").alias("last_cell"),
-            F.bool_or(is_segment(position("previous_"), position())).alias("moves"),
-        )
+        .select("label_id", "user_id", "label", "previous_label_id", "chunks", "previous_chunks")
     )
-    return chunks.selectExpr("* EXCEPT (vertices)", "vertices.latitude AS latitudes", "vertices.longitude AS longitudes")
-
-
-def _frechet_distances(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
-    last_wave = F.expr("chunks + previous_chunks - 2")
-    finishing = {0, *pairs.agg(F.collect_set(last_wave)).first()[0]}
-    previous_chunks = chunks.toDF(*(f"previous_{name}" for name in chunks.columns))
-    fill = F.pandas_udf(_fill_tiles, "bottom array<double>, right array<double>")
-    unknown = F.lit(None).cast("array<double>")
-    tiles = pairs.withColumns({"chunk_no": F.lit(0), "previous_chunk_no": F.lit(0), "top": unknown, "left": unknown})
-
-    finished = []
-    for wave in range(max(finishing) + 1):
-        loaded = tiles.join(chunks, ["label_id", "chunk_no"]).join(previous_chunks, ["previous_label_id", "previous_chunk_no"])
-        spread = loaded.repartition(shuffle_partitions(pairs.sparkSession), "label_id", "chunk_no")
-        rims = fill("latitudes", "longitudes", "previous_latitudes", "previous_longitudes", "top", "left")
-        filled = spread.select(*_TILE, rims.alias("rims"))
-        if wave < max(finishing):
-            filled = materialize(filled)
-            tiles = _next_wave(filled)
-        if wave in finishing:
-            finished.append(filled.where(last_wave == wave))
-
-    half_chord = F.least(F.sqrt(F.element_at("rims.bottom", -1)) / 2, F.lit(1.0))
-    return reduce(DataFrame.union, finished).select(*_PAIR, (2 * EARTH_RADIUS_KM * F.asin(half_chord)).alias("frechet_km"))
+    return frechet_distances(pairs, chunks.select("label_id", "chunk_no", "latitudes", "longitudes"))
 
 
-def _next_wave(filled: DataFrame) -> DataFrame:
-    below = filled.withColumns({"chunk_no": F.expr("chunk_no + 1"), "top": F.col("rims.bottom")})
-    beside = filled.withColumns({"previous_chunk_no": F.expr("previous_chunk_no + 1"), "left": F.col("rims.right")})
-    handed = below.unionByName(beside, allowMissingColumns=True)
-    within = handed.where("chunk_no < chunks AND previous_chunk_no < previous_chunks")
-    return within.groupBy(*_TILE).agg(*(F.first(rim, ignorenulls=True).alias(rim) for rim in ("top", "left")))
-
-
-def _fill_tiles(*columns: pd.Series) -> pd.DataFrame:
-    rims = [
-        _fill_tile(unit_vectors(latitudes, longitudes), unit_vectors(other_latitudes, other_longitudes), top, left)
-        for latitudes, longitudes, other_latitudes, other_longitudes, top, left in zip(*columns)
-    ]
-    return pd.DataFrame(rims, columns=["bottom", "right"])
-
-
-def _fill_tile(
-    down: np.ndarray, across: np.ndarray, top: np.ndarray | None, left: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """A tile's last row and column in squared chords, given the row above and the column to the left.
-
-    Every rim starts with the corner entry before it. Entries of one anti-diagonal don't depend on each other, so
-    they are computed together, and only three anti-diagonals are held.
-    """
-    height, width = len(down), len(across)
-    if top is None:
-        top = np.full(width + 1, np.inf)
-        top[0] = 0.0 if left is None else np.inf
-    if left is None:
-        left = np.full(height + 1, np.inf)
-    bottom, right = np.full(width + 1, left[-1]), np.full(height + 1, top[-1])
-    backwards = across[::-1]
-
-    older, old, new = np.empty((3, height + 1))
-    older[0], old[0], old[1] = top[0], top[1], left[1]
-    for diagonal in range(2, height + width + 1):
-        low, high = max(1, diagonal - width), min(height, diagonal - 1)
-        shift = width - diagonal
-        gaps = squared_chords(down[low - 1 : high], backwards[low + shift : high + shift + 1])
-        easiest = np.minimum(np.minimum(old[low - 1 : high], old[low : high + 1]), older[low - 1 : high])
-        np.maximum(gaps, easiest, out=new[low : high + 1])
-        if diagonal <= width:
-            new[0] = top[diagonal]
-        else:
-            right[low] = new[low]
-        if diagonal <= height:
-            new[diagonal] = left[diagonal]
-        else:
-            bottom[diagonal - height] = new[height]
-        older, old, new = old, new, older
-    return bottom, right
+def _route_chunks(trips: Trips) -> DataFrame:
+    """Each trip's vertices in numbered chunks of bounded length. A repeated vertex would not change a distance."""
+    chunk_no = F.expr(f"(vertex_no - 1) DIV {chunk_length(trips.points.sparkSession)} AS chunk_no")
+    in_order = F.sort_array(F.collect_list(F.struct("vertex_no", *COORDINATES)))
+    chunks = trip_vertices(trips).rows().groupBy(*TRIP, "start_time", chunk_no)
+    return chunks.agg(
+        in_order["latitude"].alias("latitudes"),
+        in_order["longitude"].alias("longitudes"),
+        F.min_by(cell_id(position()), "vertex_no").alias("first_cell"),
+        F.max_by(cell_id(position()), "vertex_no").alias("last_cell"),
+        F.bool_or(is_segment(position("previous_"), position())).alias("moves"),
+    )

@@ -1,35 +1,86 @@
 """A trip's footprint: the set of fine grid cells that its points touch."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import position
 from odograph.functions.grid import cell_id
+from odograph.limits import max_group_rows
+from odograph.operators.columns import evaluated_once
+from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize
 from odograph.trips.labelling import Trips
 
 FOOTPRINT_CELLS_PER_DEGREE = 256
 MIN_CELLS = 10
 MIN_JACCARD = 0.5
+MATCH = ("label_id", "other_label_id", "shared_cells", "jaccard")
 
 
-def trip_footprints(trips: Trips) -> DataFrame:
-    """A stored table of ``label_id``, ``user_id`` and sorted ``cells``, for trips with at least ``MIN_CELLS``.
+@dataclass(frozen=True)
+class Footprints:
+    """The footprints of at least ``MIN_CELLS``. One that has more cells than a task may hold is *vast*.
 
-    Cells are made distinct before they are gathered, so a footprint grows with a trip's area, not its points.
+    ``sizes`` has the ``label_id`` and ``size`` of them all. ``gathered`` is a stored table of those that aren't vast,
+    which also has their ``user_id`` and their sorted ``cells``. ``vast_matches`` has the ``MATCH`` columns of all
+    similar pairs with a vast footprint.
     """
+
+    sizes: DataFrame
+    gathered: DataFrame
+    vast_matches: DataFrame | None = None
+
+    def with_vast_matches(self, matches: DataFrame) -> DataFrame:
+        """Complete the matches that a search among the ``gathered`` footprints has found."""
+        return matches.select(*MATCH) if self.vast_matches is None else matches.select(*MATCH).union(self.vast_matches)
+
+
+def trip_footprints(trips: Trips) -> Footprints:
+    """Cells are made distinct before they are gathered, so a footprint grows with a trip's area, not its points."""
     cell = cell_id(position(), FOOTPRINT_CELLS_PER_DEGREE).alias("cell")
-    touched = trips.labelled_points().select("label_id", "user_id", cell).distinct()
-    gathered = touched.groupBy("label_id", "user_id").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    return materialize(gathered.where(F.size("cells") >= MIN_CELLS))
+    touched = trips.labelled_points(repeats_matter=False).select("label_id", "user_id", cell).distinct()
+    if trips.heavy_users is None:
+        gathered = _gather(touched)
+        return Footprints(gathered.select("label_id", "size"), gathered)
+
+    limit = max_group_rows(touched.sparkSession)
+    touched = materialize(touched)
+    sizes = touched.groupBy("label_id").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_CELLS)
+    sized = touched.join(as_lookup(sizes), "label_id")
+    return Footprints(sizes, _gather(sized.where(F.col("size") <= limit)), _match_cell_by_cell(sized, limit))
 
 
-def overlap() -> dict[str, Column]:
-    """``shared_cells`` and ``jaccard`` of the footprints ``cells`` and ``other_cells``."""
+def verified(pairs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+    """The pairs of gathered footprints that are similar enough, with their ``shared_cells`` and ``jaccard``."""
     shared = F.size(F.array_intersect("cells", "other_cells")).cast("long")
-    return {"shared_cells": shared, "jaccard": shared / (F.size("cells") + F.size("other_cells") - shared)}
+    return _similar_enough(evaluated_once(pairs, shared_cells=shared), min_jaccard)
 
 
 def as_other(rows: DataFrame, *keep: str) -> DataFrame:
     """Prefix all columns but ``keep`` with ``other_``."""
     return rows.toDF(*(name if name in keep else f"other_{name}" for name in rows.columns))
+
+
+def _gather(touched: DataFrame) -> DataFrame:
+    trips = touched.groupBy("label_id", "user_id")
+    gathered = trips.agg(F.count("*").alias("size"), F.sort_array(F.collect_list("cell")).alias("cells"))
+    return materialize(gathered.where(F.col("size") >= MIN_CELLS))
+
+
+def _match_cell_by_cell(sized: DataFrame, limit: int) -> DataFrame:
+    """Only footprints of nearly vast size can be similar to a vast one, so few of them meet in any cell."""
+    large = sized.where(F.col("size") > MIN_JACCARD * limit)
+    pairs = (
+        large.join(as_other(large, "cell"), "cell")
+        .where(f"user_id <> other_user_id AND greatest(size, other_size) > {limit}")
+        .groupBy("label_id", "other_label_id", "size", "other_size")
+        .agg(F.count("*").alias("shared_cells"))
+    )
+    return _similar_enough(pairs, MIN_JACCARD).select(*MATCH)
+
+
+def _similar_enough(pairs: DataFrame, min_jaccard: float) -> DataFrame:
+    jaccard = F.expr("shared_cells / (size + other_size - shared_cells)")
+    return pairs.withColumn("jaccard", jaccard).where(F.col("jaccard") >= min_jaccard)

@@ -9,14 +9,16 @@ from odograph.tracks.fixes import TRACK, cell_entries
 
 def frequent_routes(points: DataFrame, length: int = 4, min_users: int = 2) -> DataFrame:
     """Each sequence of ``length`` cells, written ``y:x>y:x>...``, that at least ``min_users`` have passed."""
+    if length < 2:
+        raise ValueError("a route has at least two cells")
     ahead = {f"step{offset}": offset for offset in range(1, length)}
     cells = ["cell", *(f"{step}_cell" for step in ahead)]
     entries = cell_entries(points).with_columns(cell=F.concat_ws(":", *CELL)).with_neighbours(["cell"], **ahead)
     passages = entries.rows().where(F.col(cells[-1]).isNotNull())
-    routes = (
-        passages.groupBy(*TRACK, F.concat_ws(">", *cells).alias("route"))
-        .count()
-        .groupBy("route")
-        .agg(F.sum("count").alias("passages"), F.count("*").alias("trajectories"), F.count_distinct("user_id").alias("users"))
+    per_track = passages.groupBy(*TRACK, F.concat_ws(">", *cells).alias("route")).count()
+    routes = per_track.groupBy("route").agg(
+        F.sum("count").alias("passages"),
+        F.count("*").alias("trajectories"),
+        F.count_distinct("user_id").alias("users"),
     )
     return routes.where(F.col("users") >= min_users)

@@ -1,52 +1,52 @@
 """A close match for each trip at a cost that is linear in the number of trips, by MinHash.
 
 Trips fall into one bucket per band of their signature. Narrow bands find a partner where trips are sparse; wide
-bands single out near copies where they are dense. A trip is compared with two spokesmen per bucket, chosen so that
+bands single out near copies where they are dense. A trip is compared with two delegates per bucket, chosen so that
 one of them belongs to another user whenever the bucket has one. ``routes.similarity`` gives the exact answer.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.columns import evaluated_once
+from odograph.limits import shuffle_partitions
 from odograph.operators.skew import as_lookup
-from odograph.routes.footprints import MIN_JACCARD, as_other, overlap
-from odograph.session import shuffle_partitions
+from odograph.routes.footprints import Footprints, as_other, verified
 from odograph.storage.scratch import materialize
 
-_HASHES = 96
+_HASHES = 48
 
 # Hashes per band, and how many bands there are of that width.
-_BANDS = {2: 8, 4: 24, 7: 24, 12: 16, 24: 8}
+_BANDS = {2: 6, 4: 16, 7: 16, 12: 10}
 
 
-def approximate_similar_trips(footprints: DataFrame) -> DataFrame:
+def approximate_similar_trips(footprints: Footprints) -> DataFrame:
     """Per trip: its number of cells, and the best match found with its true Jaccard index, or nulls."""
-    signature = F.expr(f"transform(sequence(1, {_HASHES}), n -> array_min(transform(cells, c -> xxhash64(c, n))))")
-    bands = (
-        f"xxhash64(slice(signature, {1 + number * (_HASHES - width) // (count - 1)}, {width}))"
-        for width, count in _BANDS.items()
-        for number in range(count)
+    gathered = footprints.gathered
+    pairs = _delegates_met(gathered).join(as_other(gathered), "other_label_id").join(gathered, "label_id")
+    matches = footprints.with_vast_matches(verified(pairs.where("user_id <> other_user_id")))
+    best = matches.groupBy("label_id").agg(F.max(F.struct("jaccard", "other_label_id")).alias("best"))
+    return footprints.sizes.join(best, "label_id", "left").selectExpr(
+        "label_id", "size AS cells", "best.other_label_id", "best.jaccard"
     )
-    signed = evaluated_once(footprints.repartition(shuffle_partitions(footprints.sparkSession), "label_id"), signature=signature)
-    banded = materialize(signed.selectExpr("label_id", "user_id", f"array({', '.join(bands)}) AS buckets"))
-    entries = banded.selectExpr("label_id", "user_id", "explode(buckets) AS bucket")
 
-    lot = F.expr("shiftleft(bigint(hash(user_id, bucket)), 32) + pmod(xxhash64(label_id, bucket), 4294967296)")
-    spokesmen = entries.groupBy("bucket").agg(
-        F.array(F.min_by("label_id", lot), F.max_by("label_id", lot)).alias("spokesmen"),
+
+def _delegates_met(gathered: DataFrame) -> DataFrame:
+    """Each ``label_id`` with the ``other_label_id`` of the delegates of its buckets."""
+    entries = materialize(_with_buckets(gathered)).selectExpr("label_id", "user_id", "explode(buckets) AS bucket")
+    # The user decides the upper half of a lot, so the lowest and the highest belong to different users.
+    lot = F.expr("shiftleft(bigint(hash(user_id, bucket)), 32) + shiftrightunsigned(xxhash64(label_id, bucket), 32)")
+    buckets = entries.groupBy("bucket").agg(
+        F.array(F.min_by("label_id", lot), F.max_by("label_id", lot)).alias("delegates"),
         (F.shiftright(F.min(lot), 32) != F.shiftright(F.max(lot), 32)).alias("is_shared"),
     )
-    pairs = (
-        entries.join(as_lookup(spokesmen.where("is_shared")), "bucket")
-        .selectExpr("label_id", "explode(spokesmen) AS other_label_id")
-        .distinct()
-        .join(as_other(footprints), "other_label_id")
-        .join(footprints, "label_id")
-        .where("user_id <> other_user_id")
-    )
-    verified = evaluated_once(pairs, jaccard=overlap()["jaccard"]).where(F.col("jaccard") >= MIN_JACCARD)
-    best = verified.groupBy("label_id").agg(F.max(F.struct("jaccard", "other_label_id")).alias("best"))
-    return footprints.join(best, "label_id", "left").selectExpr(
-        "label_id", "bigint(size(cells)) AS cells", "best.other_label_id", "best.jaccard"
-    )
+    met = entries.join(as_lookup(buckets.where("is_shared")), "bucket")
+    return met.selectExpr("label_id", "explode(delegates) AS other_label_id").distinct()
+
+
+def _with_buckets(gathered: DataFrame) -> DataFrame:
+    spread = gathered.repartition(shuffle_partitions(gathered.sparkSession), "label_id")
+    cells = spread.selectExpr("label_id", "user_id", "explode(cells) AS cell")
+    hashes = [f"min(xxhash64(cell, {seed}))" for seed in range(_HASHES)]
+    starts = ((width, band * (_HASHES - width) // (count - 1)) for width, count in _BANDS.items() for band in range(count))
+    bands = (f"xxhash64({', '.join(hashes[start : start + width])})" for width, start in starts)
+    return cells.groupBy("label_id", "user_id").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))

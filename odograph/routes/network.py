@@ -9,17 +9,18 @@ Trips are traced the same way, so matching them is an equi-join, and their modes
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import space
 from odograph.functions.clock import hours_between
 from odograph.functions.geo import great_circle_km, position
-from odograph.operators.components import both_directions, renamed
-from odograph.operators.proximity import within_radius
+from odograph.operators.columns import evaluated_once
+from odograph.operators.graphs import both_directions, renamed
+from odograph.operators.proximity import SITE, within_radius
 from odograph.operators.series import Series
 from odograph.sources.cleaning import FIX, clean_points
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, write_table
 from odograph.tracks.fixes import TRACK, ordered_fixes
 from odograph.trips.labelling import TRIP, Trips
 
@@ -32,7 +33,7 @@ _MAX_STEP_KMH = 330.0
 _SAMPLE_KM = CUBE_KM / 2
 _MERGE_KM = CUBE_KM / 2
 
-# An edge needs this much support, and this share of the support of the best edge at its quieter end.
+# An edge needs this many recordings, and this share of those on the best edge at one of its ends.
 _MIN_SUPPORT = 3
 _MIN_SUPPORT_SHARE = 0.3
 
@@ -49,6 +50,7 @@ class Network:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The network that ``infer_network`` stored in a folder."""
         return cls(spark.read.parquet(f"{folder}/cubes"), spark.read.parquet(f"{folder}/edges"))
 
     def match(self, traces: DataFrame) -> DataFrame:
@@ -66,32 +68,34 @@ def trace_trips(trips: Trips) -> DataFrame:
 
 def infer_network(points: DataFrame, traces: DataFrame, folder: str) -> Network:
     """Build the network from all recordings, with edge kinds from ``trace_trips``, and store it in ``folder``."""
-    passed = _moves(ordered_fixes(points)).rows().groupBy(*TRACK, "a", "b").agg(*(F.avg(a).alias(a) for a in space.AXES))
-    links = materialize(passed.groupBy("a", "b").agg(F.count("*").alias("support"), *(F.avg(a).alias(a) for a in space.AXES)))
-    _nodes_of_cubes(points, links).write.parquet(f"{folder}/cubes")
-    _edges(links, traces, points.sparkSession.read.parquet(f"{folder}/cubes")).write.parquet(f"{folder}/edges")
-    return Network.load(points.sparkSession, folder)
+    entry_point = [F.avg(f"sample_{axis}").alias(f"sample_{axis}") for axis in space.AXES]
+    passed = _moves(ordered_fixes(points)).rows().groupBy(*TRACK, "a", "b").agg(*entry_point)
+    links = materialize(passed.groupBy("a", "b").agg(F.count("*").alias("support"), *entry_point))
+    cubes = write_table(_nodes_of_cubes(points, links), f"{folder}/cubes")
+    return Network(cubes, write_table(_edges(links, traces, cubes), f"{folder}/edges"))
 
 
 def _moves(fixes: Series) -> Series:
     """Sample each step densely, and keep the samples at which the track passes from cube ``a`` into cube ``b``."""
+
+    def along(name: str, change: str) -> Column:
+        return F.expr(f"{name} + coalesce({change}, 0) * sample / samples")
+
     km = F.col("km")
     is_traced = (km <= _MAX_STEP_KM) & (km <= _MAX_STEP_KMH * hours_between("recorded_at", "next_recorded_at"))
     return (
         fixes.with_neighbours(FIX, next=1)
         .where("NOT (latitude <=> next_latitude AND longitude <=> next_longitude)")
-        .with_columns(km=great_circle_km(position(), position("next_")))
+        .transform(lambda steps: evaluated_once(steps, km=great_circle_km(position(), position("next_"))))
         .with_columns(is_traced=is_traced, samples=F.greatest(F.when(is_traced, F.ceil(km / _SAMPLE_KM)), F.lit(1)))
-        .with_columns(sample=F.explode(F.expr("sequence(0, samples - 1)")))
+        .with_columns(sample=F.expr("explode(sequence(0, samples - 1))"))
         .then_by("sample")
         .with_columns(
-            sample_latitude=F.expr("latitude + coalesce(next_latitude - latitude, 0) * sample / samples"),
-            sample_longitude=F.expr(
-                "longitude + coalesce(pmod(next_longitude - longitude + 180, 360) - 180, 0) * sample / samples"
-            ),
+            sample_latitude=along("latitude", "next_latitude - latitude"),
+            sample_longitude=along("longitude", "pmod(next_longitude - longitude + 180, 360) - 180"),
         )
-        .with_columns(**space.cartesian(position("sample_")))
-        .with_columns(b=space.cube(CUBE_KM))
+        .with_columns(**space.cartesian("sample_"))
+        .with_columns(b=space.cube(CUBE_KM, "sample_"))
         .with_neighbours(["b", "is_traced"], previous=-1)
         .where("previous_is_traced AND previous_b <> b")
         .with_columns(a=F.col("previous_b"))
@@ -100,17 +104,22 @@ def _moves(fixes: Series) -> Series:
 
 def _nodes_of_cubes(points: DataFrame, links: DataFrame) -> DataFrame:
     """Each passed ``cube`` with its ``node``, the busiest cube whose centre is close to its own."""
-    fixes = clean_points(points).withColumns(space.cartesian(position()))
-    weighted = fixes.select(space.cube(CUBE_KM).alias("cube"), F.lit(1.0).alias("weight"), *space.AXES).union(
-        links.select("b", F.col("support") * _SAMPLE_WEIGHT, *space.AXES)
-    )
-    sums = weighted.groupBy("cube").agg(F.sum("weight").alias("weight"), *(F.expr(f"sum(weight * {a}) AS {a}") for a in space.AXES))
+    fixes = clean_points(points).withColumns(space.cartesian())
+    of_fixes = fixes.select(space.cube(CUBE_KM).alias("cube"), F.lit(1.0).alias("weight"), *space.AXES)
+    of_samples = links.select("b", F.col("support") * _SAMPLE_WEIGHT, *(f"sample_{axis}" for axis in space.AXES))
+    weighted_sums = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in space.AXES)
+    sums = of_fixes.union(of_samples).groupBy("cube").agg(F.sum("weight").alias("weight"), *weighted_sums)
     centres = materialize(
-        sums.selectExpr("weight", "cube", "degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")
+        sums.selectExpr(
+            "round(weight, 2) AS weight",
+            "cube",
+            "degrees(atan2(z, hypot(x, y))) AS latitude",
+            "degrees(atan2(y, x)) AS longitude",
+        )
     )
-    sites = centres.toDF(*(f"site_{name}" for name in centres.columns))
-    chosen = within_radius(centres, sites, _MERGE_KM).groupBy("cube").agg(F.max(F.struct(*sites.columns)).alias("site"))
-    return chosen.select("cube", "site.*").drop("site_weight").toDF("cube", "node", "latitude", "longitude")
+    sites = centres.toDF("site_weight", "node", *SITE)
+    busiest = within_radius(centres, sites, _MERGE_KM).groupBy("cube").agg(F.max(F.struct(*sites.columns)).alias("best"))
+    return busiest.selectExpr("cube", "best.node", "best.site_latitude AS latitude", "best.site_longitude AS longitude")
 
 
 def _between_nodes(moves: DataFrame, cubes: DataFrame) -> DataFrame:
@@ -118,18 +127,24 @@ def _between_nodes(moves: DataFrame, cubes: DataFrame) -> DataFrame:
 
 
 def _edges(links: DataFrame, traces: DataFrame, cubes: DataFrame) -> DataFrame:
-    votes = traces.groupBy("a", "b").agg(F.sum(F.when(F.col("label").isin(*RAIL_MODES), 1).otherwise(-1)).alias("rail_lead"))
+    vote = F.when(F.col("label").isin(*RAIL_MODES), 1).otherwise(-1)
+    votes = traces.groupBy("a", "b").agg(F.sum(vote).alias("rail_lead"))
     evidence = links.select("a", "b", "support").unionByName(votes, allowMissingColumns=True)
-    summed = (
+    is_strong = F.col("support") >= _MIN_SUPPORT_SHARE * F.max("support").over(Window.partitionBy("a"))
+    strong = (
         both_directions(_between_nodes(evidence, cubes))
         .groupBy("a", "b")
         .agg(F.sum("support").alias("support"), F.expr("IF(sum(rail_lead) > 0, 'rail', 'street') AS edge_kind"))
+        .where(F.col("support") >= _MIN_SUPPORT)
+        .withColumn("is_strong", is_strong)
+        .where("is_strong")
+        .drop("is_strong")
     )
-    is_strong = F.col("support") >= _MIN_SUPPORT_SHARE * F.max("support").over(Window.partitionBy("a"))
-    strong = summed.where(F.col("support") >= _MIN_SUPPORT).withColumn("is_strong", is_strong).where("is_strong")
-    edges = both_directions(strong.drop("is_strong")).distinct()
-
     nodes = cubes.drop("cube").distinct()
-    placed = edges.join(nodes.toDF("a", "from_latitude", "from_longitude"), "a")
-    placed = placed.join(nodes.toDF("b", "to_latitude", "to_longitude"), "b")
-    return placed.withColumn("edge_km", great_circle_km(position("from_"), position("to_")))
+    return (
+        both_directions(strong)
+        .distinct()
+        .join(nodes.toDF("a", "from_latitude", "from_longitude"), "a")
+        .join(nodes.toDF("b", "to_latitude", "to_longitude"), "b")
+        .withColumn("edge_km", great_circle_km(position("from_"), position("to_")))
+    )

@@ -2,75 +2,61 @@
 
 Four things keep the work far below all pairs, and none of them can lose a match:
 
-* Trips with equal footprints are searched as one *shape*.
+* Trips with equal footprints are searched as one *shape*, which lists the few members that anyone could choose.
 * Two sets that are similar enough share one of their rarest few cells, so only those are joined on.
 * Sizes, positions and a small bitmap bound a pair's overlap within the join, before any footprint is fetched.
-* The search starts at a high threshold, and only shapes that still lack matches go on to the next.
+* Among many shapes the search starts at a high threshold, and only those that still lack matches go on.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.columns import evaluated_once
-from odograph.operators.skew import as_lookup, salted_join
-from odograph.routes.footprints import MIN_JACCARD, as_other, overlap
+from odograph.functions import ColumnOrName
+from odograph.operators.ranking import first_per_key
+from odograph.operators.skew import as_lookup, is_small, salted_join
+from odograph.routes.footprints import MIN_JACCARD, Footprints, as_other, verified
 from odograph.storage.scratch import materialize
 
-_THRESHOLDS = (Fraction(4, 5), Fraction(MIN_JACCARD))
+_CLOSE_JACCARD = Fraction(4, 5)
 _BITMAP = tuple(f"bits_{word}" for word in range(4))
 
 
-def similar_trips(footprints: DataFrame, per_trip: int = 3) -> DataFrame:
+def similar_trips(footprints: Footprints, per_trip: int = 3) -> DataFrame:
     """The best ``per_trip`` matches of each trip that reach ``MIN_JACCARD``; ties go to the smallest id."""
-    best_first = (F.desc("jaccard"), "other_label_id")
-    shapes = materialize(_shapes(footprints, per_trip))
-    seeking, settled = shapes, []
-    for threshold in _THRESHOLDS:
-        matches = _enough_for_any_user(_matches(seeking, shapes, threshold), "shape_id", "other_user_id", best_first, per_trip)
-        if threshold != _THRESHOLDS[-1]:
-            needed = F.when(F.col("sole_user").isNull(), 2 * per_trip).otherwise(per_trip)
-            counted = matches.withColumn("found", F.count("*").over(Window.partitionBy("shape_id")))
-            matches = materialize(counted.where(F.col("found") >= needed).drop("found"))
-            seeking = seeking.join(matches, "shape_id", "left_anti")
-        settled.append(matches)
-
-    offers = reduce(DataFrame.unionByName, settled)
-    offered = footprints.join(shapes.select("cells", "shape_id"), "cells").join(as_lookup(offers), "shape_id")
-    best = _first(offered.where("user_id <> other_user_id"), ["label_id"], best_first, per_trip)
+    shapes = materialize(_shapes(footprints.gathered, per_trip))
+    trips = footprints.gathered.join(shapes.select("cells", "shape_id"), "cells")
+    offered = trips.join(as_lookup(_offers(shapes, per_trip)), "shape_id").where("user_id <> other_user_id")
+    best = first_per_key(footprints.with_vast_matches(offered), ["label_id"], _best_first(), per_trip)
     return best.select("label_id", "rank_no", "other_label_id", "shared_cells", "jaccard")
 
 
-def _first(rows: DataFrame, keys: list[str], order: tuple, count: int) -> DataFrame:
-    """The first rows of each key. Spark also applies the limit before the shuffle, which defuses hot keys."""
-    return rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col("rank_no") <= count
-    )
+def _best_first() -> list[ColumnOrName]:
+    return [F.desc("jaccard"), "other_label_id"]
 
 
-def _enough_for_any_user(rows: DataFrame, key: str, user: str, order: tuple, count: int) -> DataFrame:
-    """At most twice ``count`` rows per key that hold the key's first ``count`` whichever one user is left out."""
-    return _first(_first(rows, [key, user], order, count), [key], order, 2 * count).drop("rank_no")
+def _enough_for_any_user(rows: DataFrame, key: str, user: str, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """At most twice ``count`` rows per key, which hold the key's first ``count`` whichever one user is left out."""
+    return first_per_key(first_per_key(rows, [key, user], order, count), [key], order, 2 * count).drop("rank_no")
 
 
-def _shapes(footprints: DataFrame, per_trip: int) -> DataFrame:
-    """Per distinct footprint: the ``members`` that can be a match, its cells from the rarest, and its bitmap."""
+def _shapes(gathered: DataFrame, per_trip: int) -> DataFrame:
+    """Per distinct footprint: its eligible ``members``, its cells from the rarest, and its bitmap."""
     shapes = (
-        _enough_for_any_user(footprints, "cells", "user_id", ("label_id",), per_trip)
-        .groupBy("cells")
+        _enough_for_any_user(gathered, "cells", "user_id", ["label_id"], per_trip)
+        .groupBy("cells", "size")
         .agg(
             F.min("label_id").alias("shape_id"),
             F.collect_list(F.struct("label_id", "user_id")).alias("members"),
             F.expr("IF(min(user_id) = max(user_id), min(user_id), NULL) AS sole_user"),
         )
     )
-    cells = footprints.groupBy("cells").agg(F.min("label_id").alias("shape_id")).selectExpr("shape_id", "explode(cells) AS cell")
-    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(cell), 64)))")
+    cells = shapes.selectExpr("shape_id", "explode(cells) AS cell")
     word = F.pmod(F.shiftright(F.xxhash64("cell"), 6), len(_BITMAP))
-    ranked = (
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(cell), 64)))")
+    described = (
         cells.join(as_lookup(cells.groupBy("cell").count()), "cell")
         .groupBy("shape_id")
         .agg(
@@ -78,33 +64,53 @@ def _shapes(footprints: DataFrame, per_trip: int) -> DataFrame:
             *(F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP)),
         )
     )
-    return shapes.join(ranked, "shape_id").withColumn("size", F.size("cells"))
+    return shapes.join(described, "shape_id")
+
+
+def _offers(shapes: DataFrame, per_trip: int) -> DataFrame:
+    """For each shape, the trips among which all of its own trips find their best matches."""
+
+    def search(seeking: DataFrame, threshold: Fraction) -> DataFrame:
+        matches = _matches(seeking, shapes, threshold)
+        return _enough_for_any_user(matches, "shape_id", "other_user_id", _best_first(), per_trip)
+
+    if is_small(shapes):
+        return search(shapes, Fraction(MIN_JACCARD))
+    needed = F.when(F.col("sole_user").isNull(), 2 * per_trip).otherwise(per_trip)
+    close = search(shapes, _CLOSE_JACCARD).withColumn("found", F.count("*").over(Window.partitionBy("shape_id")))
+    settled = materialize(close.where(F.col("found") >= needed).drop("found"))
+    return settled.unionByName(search(shapes.join(settled, "shape_id", "left_anti"), Fraction(MIN_JACCARD)))
 
 
 def _matches(seeking: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``seeking`` shape, the members of all shapes that reach ``threshold``, its own included."""
+    fetched = (
+        _hopeful_pairs(seeking, shapes, threshold)
+        .join(as_other(shapes.select("shape_id", "cells", "size", "members")), "other_shape_id")
+        .join(shapes.select("shape_id", "cells", "size", "sole_user"), "shape_id")
+    )
+    members = F.inline("other_members").alias("other_label_id", "other_user_id")
+    matches = verified(fetched, float(threshold)).select("shape_id", "sole_user", "shared_cells", "jaccard", members)
+    return matches.where("other_user_id IS DISTINCT FROM sole_user")
+
+
+def _hopeful_pairs(seeking: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of shapes that no bound rules out. Whole numbers keep the bounds exact."""
     top, bottom = threshold.as_integer_ratio()
 
-    def prefixes(side: DataFrame) -> DataFrame:
+    def by_rare_cells(side: DataFrame) -> DataFrame:
         rarest = F.expr(f"slice(rarest_first, 1, int(size * {bottom - top} DIV {bottom}) + 1)")
         return side.select("shape_id", "size", "sole_user", *_BITMAP, F.posexplode(rarest).alias("skipped", "cell"))
 
-    def suffices(shared: Column) -> Column:
-        return shared * (top + bottom) >= F.expr("size + other_size") * top
+    def would_suffice(shared: str) -> Column:
+        return F.expr(f"({shared}) * {top + bottom} >= (size + other_size) * {top}")
 
-    differing_bits = reduce(add, (F.expr(f"bit_count({name} ^ other_{name})") for name in _BITMAP))
-    is_hopeful = (
-        suffices(F.expr("least(size - skipped, other_size - other_skipped)"))
-        & suffices((F.expr("size + other_size") - differing_bits) / 2)
-        & F.expr("(sole_user = other_sole_user) IS NOT TRUE")
-    )
-    pairs = salted_join(prefixes(seeking), as_other(prefixes(shapes), "cell"), ["cell"]).where(is_hopeful)
-    fetched = (
-        pairs.select("shape_id", "other_shape_id")
+    differing_bits = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
+    return (
+        salted_join(by_rare_cells(seeking), as_other(by_rare_cells(shapes), "cell"), ["cell"])
+        .where(would_suffice("least(size - skipped, other_size - other_skipped)"))
+        .where(would_suffice(f"(size + other_size - ({differing_bits})) DIV 2"))
+        .where("(sole_user = other_sole_user) IS NOT TRUE")
+        .select("shape_id", "other_shape_id")
         .distinct()
-        .join(as_other(shapes.select("shape_id", "cells", "members")), "other_shape_id")
-        .join(shapes.select("shape_id", "cells", "sole_user"), "shape_id")
     )
-    verified = evaluated_once(fetched, **overlap()).where(F.col("jaccard") >= float(threshold))
-    members = F.inline("other_members").alias("other_label_id", "other_user_id")
-    return verified.select("shape_id", "sole_user", *overlap(), members).where("other_user_id IS DISTINCT FROM sole_user")

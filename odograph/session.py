@@ -1,36 +1,29 @@
-"""The Spark session of the command line, and the settings that the library reads from any session."""
+"""The Spark session of the command-line tools. The library itself works with any session that it is given."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-MAX_GROUP_ROWS = "spark.odograph.maxGroupRows"
-MAX_BROADCAST_BYTES = "spark.odograph.maxBroadcastBytes"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
-SESSION_DEFAULTS = {
+# Settings that are fixed once a session has started.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless spark-submit or the caller names them.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
 }
 
 
-def build_session(app_name: str, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SESSION_DEFAULTS``. The master and all sizing are left to spark-submit."""
-    conf = SparkConf().setAppName(app_name).setAll(list((SESSION_DEFAULTS | (overrides or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task may be given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
-
-
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured, uncompressed size at which a side of a join is broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Partition count for stages that are heavy in computation, which Spark would merge for being small in bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session with ``RECOMMENDED_SETTINGS``. The master and all sizing are left to spark-submit."""
+    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

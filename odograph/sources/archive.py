@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.operators.columns import evaluated_once
-from odograph.operators.skew import heavy_keys
+from odograph.operators.skew import heavy_keys, is_small
 from odograph.sources import formats
-from odograph.sources.cleaning import clean_labels, clean_points
-from odograph.sources.tables import SCHEMAS
+from odograph.sources.cleaning import clean_points, is_valid_label
+from odograph.sources.tables import SCHEMAS, table_path
 
 # Length of the shortest line that gives a point or a label, by which file sizes bound row counts.
 _MIN_LINE_BYTES = 26
 
+_LEADING_BLANK_LINES = r"\A(?: *+\r?+\n)*+"
+
 
 class Archive(ABC):
     """The files below one input folder."""
@@ -28,24 +30,20 @@ class Archive(ABC):
 
     @abstractmethod
     def file_sizes(self) -> DataFrame:
-        """``file_path`` and ``file_bytes`` of at least all track files and diaries."""
+        """``file_path`` and ``file_bytes`` of every file."""
 
     def numbered_track_lines(self) -> DataFrame:
-        """Every line of every track file, with ``file_path``, ``user_id``, ``trajectory_id`` and ``line_no``."""
+        """The ``line_text`` and ``line_no`` of every line of every track file, with its path and that path's keys."""
         return _numbered_lines(_keyed_as_track(self.files(formats.TRACK_SUFFIX)))
 
     def track_lines(self) -> DataFrame:
-        """The same lines, with or without ``line_no``."""
-        return self.numbered_track_lines()
+        """The same lines, for readers that need no ``line_no``."""
+        return self.numbered_track_lines().drop("line_no")
 
     def diary_lines(self) -> DataFrame:
-        """The lines of every diary after its header, which is the first line that isn't blank."""
-        leading_blanks = F.regexp_extract("file_text", r"\A(?: *+\r?+\n)*+", 0)
-        diaries = evaluated_once(
-            self.files(formats.DIARY_NAME),
-            user_id=formats.diary_user(),
-            header_no=F.regexp_count(leading_blanks, F.lit("\n")) + 1,
-        )
+        """The numbered lines of every diary after its header, which is the first line that isn't blank."""
+        header_no = F.regexp_count(F.regexp_extract("file_text", _LEADING_BLANK_LINES, 0), F.lit("\n")) + 1
+        diaries = evaluated_once(self.files(formats.DIARY_NAME), user_id=formats.diary_user(), header_no=header_no)
         return _numbered_lines(diaries.where("user_id <> ''")).where("line_no > header_no").drop("header_no")
 
     def points(self, *extra: str) -> DataFrame:
@@ -54,9 +52,9 @@ class Archive(ABC):
 
     def diary_entries(self) -> DataFrame:
         """One clean entry per valid diary line, identified by ``file_path`` and ``line_no``."""
-        lines = formats.parse_diary_lines(self.diary_lines()).where(F.col("field_count") == formats.DIARY_FIELDS)
-        entries = clean_labels(lines.withColumn("label_id", F.lit(None)), "file_path", "line_no")
-        return entries.drop("label_id")
+        lines = formats.parse_diary_lines(self.diary_lines())
+        valid = lines.where((F.col("field_count") == formats.DIARY_FIELDS) & is_valid_label())
+        return valid.select("user_id", "start_time", "end_time", "label", "file_path", "line_no")
 
     def labels(self) -> DataFrame:
         """The diary entries as labels with ids."""
@@ -64,12 +62,18 @@ class Archive(ABC):
 
     def heavy_users(self) -> Column | None:
         """The users that may hold too many rows for one task, judged by file sizes so that nothing is parsed."""
-        sizes = self.file_sizes().withColumn("user_id", F.concat(formats.track_user(), formats.diary_user()))
-        return heavy_keys(sizes.where("user_id <> ''"), ["user_id"], F.col("file_bytes") / _MIN_LINE_BYTES)
+        sizes = self.file_sizes().withColumn("user_id", formats.path_keys()["user_id"])
+        return heavy_keys(sizes.where("user_id <> ''"), ["user_id"], weight=F.col("file_bytes") / _MIN_LINE_BYTES)
+
+    def pack(self, path: str) -> None:
+        """Write all files to a new table that ``open_archive`` reads. Its name must end in ``.parquet``."""
+        if not _is_packed(path):
+            raise ValueError(f"the name of a packed archive must end in .parquet, unlike {path!r}")
+        self.files().write.parquet(path)
 
 
 class PackedArchive(Archive):
-    """An archive given as rows of ``file_path`` and ``file_text``, in a batch or a streaming frame."""
+    """An archive given as rows of ``file_path`` and ``file_text``."""
 
     def __init__(self, table: DataFrame):
         self._table = table.select("file_path", "file_text")
@@ -80,9 +84,16 @@ class PackedArchive(Archive):
     def file_sizes(self) -> DataFrame:
         return self._table.select("file_path", F.octet_length("file_text").alias("file_bytes"))
 
+    def numbered_track_lines(self) -> DataFrame:
+        tracks = self.files(formats.TRACK_SUFFIX)
+        if is_small(tracks):
+            # Spark would give a small table to a single task, although its text takes long to parse.
+            tracks = tracks.repartition(tracks.sparkSession.sparkContext.defaultParallelism, "file_path")
+        return _numbered_lines(_keyed_as_track(tracks))
+
 
 class FolderArchive(Archive):
-    """An archive on a file system."""
+    """An archive on a file system. Spark passes over empty files, and names that start with '.' or '_'."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -92,44 +103,57 @@ class FolderArchive(Archive):
         return _whole_files(self._reader(suffix).text(self._folder, wholetext=True))
 
     def file_sizes(self) -> DataFrame:
-        listing = self._reader("").format("binaryFile").load(self._folder)
+        listing = self._reader().format("binaryFile").load(self._folder)
         return listing.select(_scanned_path(), F.col("length").alias("file_bytes"))
 
     def track_lines(self) -> DataFrame:
         """Read line by line, so that Spark splits a huge log among tasks."""
-        lines, line = self._reader(formats.TRACK_SUFFIX).text(self._folder, lineSep="\n"), F.col("value")
+        lines = self._reader(formats.TRACK_SUFFIX).text(self._folder, lineSep="\n")
+        line = F.col("value")
         bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         return _keyed_as_track(lines.select(_scanned_path(), bare.alias("line_text")))
 
-    def _reader(self, suffix: str) -> DataFrameReader:
+    def _reader(self, suffix: str = "") -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_path`` and ``file_text`` of each file that appears below ``folder``, however old."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _whole_files(reader.text(folder, wholetext=True))
-
-
 def open_archive(spark: SparkSession, path: str) -> Archive:
     """The archive at ``path``: a packed table if the name ends in ``.parquet``, else a folder tree."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_packed(path):
         return PackedArchive(spark.read.schema(SCHEMAS["archive_files"]).parquet(path))
     return FolderArchive(spark, path)
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> Archive:
+    """The packed archive of a data folder."""
+    return open_archive(spark, table_path(data_dir, "archive_files"))
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_path`` and ``file_text`` of each file that appears below ``folder``, however old."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return _whole_files(reader.text(folder, wholetext=True))
+
+
 def number_labels(entries: DataFrame) -> DataFrame:
     """Give every diary entry its own ``label_id``, so that equal lines stay separate trips.
 
     Ids follow the order of the scan and need no shuffle. ``entries`` must come straight from files: a task that
     is run again then reads the same split in the same order and hands out the same ids.
     """
-    return entries.select("user_id", F.monotonically_increasing_id().alias("label_id"), "start_time", "end_time", "label")
+    label_id = F.monotonically_increasing_id().alias("label_id")
+    return entries.select("user_id", label_id, "start_time", "end_time", "label")
+
+
+def _is_packed(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _scanned_path() -> Column:
     """The path of the file being read. Spark gives it as a URI, in which '+' stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
 
 
 def _whole_files(texts: DataFrame) -> DataFrame:
@@ -142,5 +166,7 @@ def _keyed_as_track(rows: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    lines = files.select("*", F.posexplode(F.split("file_text", "\r?\n")).alias("line_no", "line_text"))
+    # Splitting at one plain character is several times faster than splitting at a pattern.
+    texts = F.split(F.replace(F.col("file_text"), F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = files.select("*", F.posexplode(texts).alias("line_no", "line_text"))
     return lines.drop("file_text").withColumn("line_no", F.col("line_no").cast("long") + 1)

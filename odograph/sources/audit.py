@@ -3,62 +3,55 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import is_not_true, named
 from odograph.functions.geo import on_earth, position
 from odograph.sources import formats
 from odograph.sources.archive import Archive
+from odograph.storage.scratch import write_table
+
+
+def listing(archive: Archive) -> DataFrame:
+    """One row per file with its kind and the keys in its path. No file's content is read."""
+    return archive.file_sizes().select("file_path", *named(formats.path_keys()))
 
 
 def catalog(archive: Archive) -> DataFrame:
-    """One row per file: its kind, the keys in its path, and the number and time span of its valid rows."""
+    """The ``listing``, with the number and the time span of each file's valid rows."""
     points = archive.points("file_path").selectExpr("file_path", "recorded_at AS start_time", "recorded_at AS end_time")
     entries = archive.diary_entries().select("file_path", "start_time", "end_time")
-    listed = archive.file_sizes().select("file_path")
-    files = (
+    every_file = archive.file_sizes().select("file_path")
+    measures = {"valid_rows": F.count("start_time"), "first_at": F.min("start_time"), "last_at": F.max("end_time")}
+    return (
         points.unionByName(entries)
-        .unionByName(listed, allowMissingColumns=True)
+        .unionByName(every_file, allowMissingColumns=True)
         .groupBy("file_path")
-        .agg(
-            F.count("start_time").alias("valid_rows"),
-            F.min("start_time").alias("first_at"),
-            F.max("end_time").alias("last_at"),
-        )
-    )
-    kind = F.when(formats.track_user() != "", "track").when(formats.diary_user() != "", "labels").otherwise("other")
-    return files.select(
-        "file_path",
-        kind.alias("file_kind"),
-        F.concat(formats.track_user(), formats.diary_user()).alias("user_id"),
-        formats.track_name().alias("trajectory_id"),
-        "valid_rows",
-        "first_at",
-        "last_at",
+        .agg(*named(measures))
+        .select("file_path", *named(formats.path_keys()), *measures)
     )
 
 
 def rejected_lines(archive: Archive) -> DataFrame:
     """The lines that give no row, with the first reason that applies. Blanks, preambles and headers are expected."""
-    body = archive.numbered_track_lines().where(F.col("line_no") > formats.TRACK_PREAMBLE_LINES)
     track_reason = (
         F.when(F.col("field_count") < formats.TRACK_FIELDS, "field_count")
         .when(F.col("recorded_at").isNull(), "bad_time")
-        .when(~on_earth(position()).eqNullSafe(True), "bad_position")
+        .when(is_not_true(on_earth(position())), "bad_position")
     )
     diary_reason = (
         F.when(F.col("field_count") != formats.DIARY_FIELDS, "field_count")
         .when(F.col("start_time").isNull() | F.col("end_time").isNull(), "bad_time")
         .when(F.col("label") == "", "no_mode")
     )
+    body = archive.numbered_track_lines().where(F.col("line_no") > formats.TRACK_PREAMBLE_LINES)
     tracks = _with_reason(formats.parse_track_lines(body), track_reason)
     return tracks.unionByName(_with_reason(formats.parse_diary_lines(archive.diary_lines()), diary_reason))
 
 
+def quarantine(archive: Archive, path: str) -> DataFrame:
+    """Write the rejected lines to a new Parquet table at ``path`` and return that table."""
+    return write_table(rejected_lines(archive), path)
+
+
 def _with_reason(lines: DataFrame, reason: Column) -> DataFrame:
     explained = lines.select("file_path", "line_no", reason.alias("reason"), "line_text")
     return explained.where("reason IS NOT NULL AND trim(line_text) <> ''")
-
-
-def quarantine(archive: Archive, path: str) -> DataFrame:
-    """Write the rejected lines to a new Parquet table at ``path`` and return that table."""
-    rejected = rejected_lines(archive)
-    rejected.write.parquet(path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)

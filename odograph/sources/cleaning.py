@@ -9,11 +9,21 @@ from odograph.functions.geo import on_earth, position
 FIX = ("recorded_at", "latitude", "longitude")
 POINT_COLUMNS = ("user_id", "trajectory_id", "point_date", *FIX)
 LABEL_COLUMNS = ("label_id", "user_id", "start_time", "end_time", "label")
+POINT_SCHEMA = (
+    "user_id string, trajectory_id string, point_date date, "
+    "recorded_at timestamp_ntz, latitude double, longitude double"
+)
 MAX_DELAY_S = DAY
 
 
 def is_valid_point() -> Column:
-    return (F.col("user_id") != "") & F.col("recorded_at").isNotNull() & on_earth(position())
+    """Whether a row has a user, a time and a possible position."""
+    return F.expr("user_id <> '' AND recorded_at IS NOT NULL") & on_earth(position())
+
+
+def is_valid_label() -> Column:
+    """Whether a row has a user, both times and a mode. Text is never trimmed, so a mode of blanks is one."""
+    return F.expr("user_id <> '' AND start_time IS NOT NULL AND end_time IS NOT NULL AND label <> ''")
 
 
 def is_prompt(event_time: str) -> Column:
@@ -22,15 +32,14 @@ def is_prompt(event_time: str) -> Column:
 
 
 def clean_points(points: DataFrame, *extra: str) -> DataFrame:
-    """The points with a user, a time and a possible position, as ``POINT_COLUMNS`` and the ``extra`` columns."""
+    """The valid points, as ``POINT_COLUMNS`` and the ``extra`` columns."""
     dated = points.where(is_valid_point()).withColumn("point_date", F.col("recorded_at").cast("date"))
     return dated.select(*POINT_COLUMNS, *extra)
 
 
 def clean_labels(labels: DataFrame, *extra: str) -> DataFrame:
-    """The diary entries with a user, both times and a mode, as ``LABEL_COLUMNS`` and the ``extra`` columns."""
-    complete = labels.where("user_id <> '' AND label <> ''").dropna(subset=["start_time", "end_time"])
-    return complete.select(*LABEL_COLUMNS, *extra)
+    """The valid diary entries, as ``LABEL_COLUMNS`` and the ``extra`` columns."""
+    return labels.where(is_valid_label()).select(*LABEL_COLUMNS, *extra)
 
 
 def forward_labels(labels: DataFrame) -> DataFrame:

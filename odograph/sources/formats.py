@@ -29,11 +29,6 @@ _DIARY_USER = r"(?:^|/)([0-9]+)/labels\.txt\z"
 _NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 
-def _path_key(pattern: str) -> Column:
-    ending = F.substring_index(F.replace(F.col("file_path"), F.lit("\\"), F.lit("/")), "/", -3)
-    return F.regexp_extract(ending, pattern, 1)
-
-
 def track_user() -> Column:
     """The user of a track file's ``file_path``; empty for any other path."""
     return _path_key(_TRACK_USER)
@@ -49,29 +44,14 @@ def diary_user() -> Column:
     return _path_key(_DIARY_USER)
 
 
-def _fields(separator: str) -> Column:
-    """The CSV fields of ``line_text``, still in their quotes. Only lines with a quote pay for a pattern match."""
-    line = F.col("line_text")
-    field = f'("(?:[^"]++|"")*+"|[^{separator}]*+){separator}'
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
-
-
-def _field(index: int) -> Column:
-    raw = F.get("fields", index)
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.like('"%"'), inner).otherwise(raw)
-
-
-def _number(name: str) -> Column:
-    return F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
-
-
-def _timestamp(name: str, mark: str) -> Column:
-    """A real time written exactly as year, month and day joined by ``mark``, a blank, and ``HH:mm:ss``."""
-    shape = rf"^(?!0000)\d{{4}}{mark}\d\d{mark}\d\d \d\d:\d\d:\d\d\z"
-    iso = F.col(name) if mark == "-" else F.replace(F.col(name), F.lit(mark), F.lit("-"))
-    return F.when(F.col(name).rlike(shape), iso.try_cast("timestamp_ntz"))
+def path_keys() -> dict[str, Column]:
+    """What ``file_path`` says of any file: its ``file_kind``, ``user_id`` and ``trajectory_id``."""
+    of_track, of_diary = track_user(), diary_user()
+    return {
+        "file_kind": F.when(of_track != "", "track").when(of_diary != "", "labels").otherwise("other"),
+        "user_id": F.concat(of_track, of_diary),
+        "trajectory_id": track_name(),
+    }
 
 
 def parse_track_lines(lines: DataFrame) -> DataFrame:
@@ -83,13 +63,14 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
             "longitude": _field(LONGITUDE_FIELD),
         }
     )
-    return evaluated_once(
+    typed = evaluated_once(
         texts,
         field_count=F.size("fields"),
-        recorded_at=_timestamp("recorded_at", "-"),
+        recorded_at=_timestamp("recorded_at", date_mark="-"),
         latitude=_number("latitude"),
         longitude=_number("longitude"),
-    ).drop("fields")
+    )
+    return typed.drop("fields")
 
 
 def parse_diary_lines(lines: DataFrame) -> DataFrame:
@@ -97,10 +78,44 @@ def parse_diary_lines(lines: DataFrame) -> DataFrame:
     texts = lines.withColumn("fields", _fields("\t")).withColumns(
         {"start_time": _field(START_FIELD), "end_time": _field(END_FIELD), "label": _field(MODE_FIELD)}
     )
-    return evaluated_once(
+    typed = evaluated_once(
         texts,
         field_count=F.size("fields"),
-        start_time=_timestamp("start_time", "/"),
-        end_time=_timestamp("end_time", "/"),
+        start_time=_timestamp("start_time", date_mark="/"),
+        end_time=_timestamp("end_time", date_mark="/"),
         label=F.col("label"),
-    ).drop("fields")
+    )
+    return typed.drop("fields")
+
+
+def _path_key(pattern: str) -> Column:
+    ending = F.substring_index(F.replace(F.col("file_path"), F.lit("\\"), F.lit("/")), "/", -3)
+    return F.regexp_extract(ending, pattern, 1)
+
+
+def _fields(separator: str) -> Column:
+    """The CSV fields of ``line_text``, still in their quotes. Only lines with a quote pay for a pattern match."""
+    line = F.col("line_text")
+    field = f'("(?:[^"]++|"")*+"|[^{separator}]*+){separator}'
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
+
+
+def _field(index: int) -> Column:
+    """The text of one of the ``fields`` without its quotes; null if the line is too short."""
+    raw = F.get("fields", index)
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.like('"%"'), inner).otherwise(raw)
+
+
+def _number(name: str) -> Column:
+    """A decimal number. The cast alone would also take words, type suffixes and hexadecimal digits."""
+    return F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
+
+
+def _timestamp(name: str, date_mark: str) -> Column:
+    """A real time written exactly as year, month and day joined by ``date_mark``, a blank, and ``HH:mm:ss``."""
+    text = F.col(name)
+    shape = rf"^(?!0000)\d{{4}}{date_mark}\d\d{date_mark}\d\d \d\d:\d\d:\d\d\z"
+    iso = text if date_mark == "-" else F.replace(text, F.lit(date_mark), F.lit("-"))
+    return F.when(text.rlike(shape), iso.try_cast("timestamp_ntz"))

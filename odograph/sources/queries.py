@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.sources import audit, cleaning
-from odograph.sources.archive import Archive, open_archive
-from odograph.sources.tables import read_labels, read_points, table_path
+from odograph.sources.archive import read_archive
+from odograph.sources.tables import read_labels, read_points
 from odograph.storage.scratch import scratch_path
 
 
-def _archive(spark: SparkSession, data_dir: str) -> Archive:
-    return open_archive(spark, table_path(data_dir, "archive_files"))
-
-
 def scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid points of all GPS logs in the archive, with the user and trajectory from each path."""
-    return _archive(spark, data_dir).points()
+    return read_archive(spark, data_dir).points()
 
 
 def scan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid entries of all diaries in the archive, each with an id of its own."""
-    return _archive(spark, data_dir).labels()
+    return read_archive(spark, data_dir).labels()
+
+
+def path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kind, user and trajectory of every uploaded file, to check an upload's layout without reading it."""
+    return audit.listing(read_archive(spark, data_dir))
 
 
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded file and what it contributes, to spot ignored and empty ones."""
-    return audit.catalog(_archive(spark, data_dir))
+    return audit.catalog(read_archive(spark, data_dir))
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's rejected lines with their place and the reason."""
-    return audit.quarantine(_archive(spark, data_dir), scratch_path(spark, "quarantine"))
+    return audit.quarantine(read_archive(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
--- needs: archive_paths, archive_points, archive_labels
-SELECT file_path,
-    CASE WHEN track_user <> '' THEN 'track' WHEN diary_user <> '' THEN 'labels' ELSE 'other' END AS file_kind,
-    track_user || diary_user AS user_id, trajectory_id,
+-- needs: path_keys, archive_points, archive_labels
+SELECT file_path, file_kind, user_id, trajectory_id,
     count(start_time) AS valid_rows, min(start_time) AS first_at, max(end_time) AS last_at
-FROM archive_paths
+FROM path_keys
 LEFT JOIN (
     SELECT file_path, start_time, end_time FROM archive_labels
     UNION ALL

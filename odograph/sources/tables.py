@@ -22,10 +22,12 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of the tables."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables. Its schema is fixed, so no file is opened before the query runs."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,17 +1,29 @@
 """CSV folders that keep text exactly as it is, blanks and quotes included."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
-    """Write a folder of CSV parts in the rows' order. An existing folder is an error and stays untouched."""
-    rows.write.mode("errorifexists").options(header=header, **_VERBATIM).csv(folder)
+@dataclass(frozen=True)
+class CsvFolder:
+    """A folder that ``write_csv`` wrote."""
+
+    path: str
+    schema: StructType
+    header: bool
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that were written."""
+        # Reading line by line would skip a row that holds only blanks.
+        reader = spark.read.schema(self.schema).options(header=self.header, multiLine=True, lineSep="\n", **_VERBATIM)
+        return reader.csv(self.path)
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read back what ``write_csv`` wrote."""
-    # Line-by-line reading would skip a row that holds only blanks.
-    return spark.read.schema(schema).options(header=header, multiLine=True, lineSep="\n", **_VERBATIM).csv(folder)
+
+def write_csv(rows: DataFrame, folder: str, header: bool = True) -> CsvFolder:
+    """Write a folder of CSV parts in the rows' order. An existing folder is an error and stays untouched."""
+    rows.write.mode("errorifexists").options(header=header, **_VERBATIM).csv(folder)
+    return CsvFolder(folder, rows.schema, header)

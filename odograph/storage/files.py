@@ -1,14 +1,17 @@
-"""The few folder operations that Spark's writers lack, on whichever file system a path names."""
+"""The few file operations that PySpark has no call for. This is the only module that reaches into the JVM."""
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def input_bytes(rows: DataFrame) -> int:
+    """Size of the files that a frame reads, from Spark's listing of them. Other sources count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``, on whichever file system it names."""
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
@@ -22,6 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, target = _resolve(spark, folder)
     file_system.mkdirs(target)
 
@@ -29,10 +33,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. An empty file appears all at once, even on object stores."""
     file_system, target = _resolve(spark, path)
-    file_system.create(target, False).close()
+    overwrite = False
+    file_system.create(target, overwrite).close()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or a folder within its file system."""
     file_system, target = _resolve(spark, destination)
     if not file_system.rename(_resolve(spark, source)[1], target):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

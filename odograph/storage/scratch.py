@@ -3,18 +3,22 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.functions import named
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The configured shared folder. Only a single-machine session may do without and get a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="odograph-"))
     return context.getCheckpointDir()
 
@@ -24,15 +28,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/odograph-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return a scan of it, which cuts the lineage."""
-    path = scratch_path(rows.sparkSession, "table")
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table and return a scan of it. An existing path is an error."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count during the write the rows that meet the condition ``counting``."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, which cuts the lineage and tells Spark the size."""
+    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int | float]]:
+    """Like ``materialize``, and compute the given sums and counts during the write. Without rows they are 0."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.count_if(F.expr(counting)).alias("rows")))
-    return table, observation.get["rows"]
+    table = materialize(rows.observe(observation, *named(totals)))
+    return table, {name: observation.get[name] or 0 for name in totals}
+
+
+def materialize_counted(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count during the write all rows, or those that meet the condition ``counting``."""
+    table, found = materialize_measured(rows, size=F.count("*") if counting is None else F.count_if(counting))
+    return table, found["size"]

@@ -12,29 +12,29 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from odograph.operators.ranking import first_per_key
 from odograph.storage import files
 
 Batch = str | int
 
+# A snapshot holds the table's whole content; changes apply on top of the snapshot before them.
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
 class _Commit(NamedTuple):
+    """A committed batch. Joined by dots, these fields are the name of its marker file."""
+
     version: str
     kind: str
     batch: str
     folder: str
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    return commits[max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``. With ``keys`` it holds one row per key; without, batches are only appended."""
@@ -45,10 +45,11 @@ class StoredTable:
     keys: Sequence[str] = ()
 
     def has(self, batch: Batch) -> bool:
+        """Whether a batch of that name is committed. Writing it again does nothing."""
         return any(commit.batch == str(batch) for commit in self._commits())
 
     def merge(self, batch: Batch, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, and delete the keys of ``replacing`` that are not among them."""
+        """Insert or update ``rows``, at most one per key, and delete the keys of ``replacing`` not among them."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
             deletions = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
@@ -59,9 +60,11 @@ class StoredTable:
         """Make ``rows`` the table's whole content."""
         self._commit(batch, _SNAPSHOT, rows.withColumn("_deleted", F.lit(False)))
 
-    def compact(self) -> None:
-        """Fold all batches into one snapshot, so that reading is a plain scan again."""
-        self.replace(f"compaction-{len(self._commits())}", self.read())
+    def compact(self, min_batches: int = 2) -> None:
+        """Fold all batches into one snapshot, so that reading is a plain scan again, once there are that many."""
+        commits = self._commits()
+        if len(_since_snapshot(commits)) >= min_batches:
+            self.replace(f"compaction-{len(commits)}", self.read())
 
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that a committed batch inserted or updated."""
@@ -74,10 +77,10 @@ class StoredTable:
         """The rows as of now, or as they were ``before`` a batch. Later batches don't change the returned frame.
 
         ``where`` and ``matching`` (rows to semi-join with) narrow the scan before versions are compared, so in a
-        table with keys they may only use columns that are the same in all versions of a row and its deletion.
+        table with keys they may only use key columns.
         """
 
-        def scan(commits: list[_Commit]) -> DataFrame:
+        def narrowed(commits: list[_Commit]) -> DataFrame:
             rows = self._scan(commits) if where is None else self._scan(commits).where(where)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
@@ -86,14 +89,13 @@ class StoredTable:
         if not live:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
         if len(live) == 1 or not self.keys:
-            return scan(live).select(*fields.names)
+            return narrowed(live).select(*fields.names)
 
         # The snapshot is the bulk of a table, so it only meets the changed keys and is never ranked itself.
-        snapshot, changes = scan(live[:1]), scan(live[1:])
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-        changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _deleted")
+        snapshot, changes = narrowed(live[:1]), narrowed(live[1:])
         untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.select(*fields.names).unionByName(changed.select(*fields.names))
+        changed = first_per_key(changes, self.keys, [F.desc("_version"), "_deleted"], 1).where("NOT _deleted")
+        return untouched.select(*fields.names).union(changed.select(*fields.names))
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/commits")]
@@ -119,6 +121,12 @@ class StoredTable:
 
 def within_range_of(rows: DataFrame, name: str) -> Column:
     """Filter for the range that a column takes in ``rows``, by which Parquet skips a table's unrelated files."""
+    # As text, a time makes the way to Python and back without meeting any time zone.
     low, high = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     data_type = rows.schema[name].dataType
     return F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+
+
+def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
+    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+    return commits[max(snapshots, default=0) :]

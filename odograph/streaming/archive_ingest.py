@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.sources.archive import PackedArchive, number_labels
+from odograph.sources.cleaning import POINT_SCHEMA
 from odograph.streaming.job import StreamJob
 
-_POINTS = (
-    "user_id string, trajectory_id string, point_date date, recorded_at timestamp_ntz, "
-    "latitude double, longitude double"
+_ENTRIES = (
+    "user_id string, start_time timestamp_ntz, end_time timestamp_ntz, label string, file_path string, line_no long"
 )
-_ENTRIES = "user_id string, start_time timestamp_ntz, end_time timestamp_ntz, label string, file_path string, line_no long"
 
 
 class ArchiveIngest(StreamJob):
@@ -19,33 +17,28 @@ class ArchiveIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.points = self._table("points", _POINTS)
+        self.points = self._table("points", POINT_SCHEMA)
         self.entries = self._table("labels", _ENTRIES)
 
-    def writers(self, files: DataFrame) -> list[DataStreamWriter]:
-        return [self._for_each_batch(files, self._append)]
+    def transform(self, files: DataFrame) -> DataFrame:
+        return files.select("file_path", "file_text")
 
-    def _append(self, files: DataFrame, batch_id: int) -> None:
-        archive = PackedArchive(files)
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        archive = PackedArchive(rows)
         self.points.merge(batch_id, archive.points())
         self.entries.merge(batch_id, archive.diary_entries())
 
-    def labels(self) -> DataFrame:
-        """The stored diary entries as labels with ids, ready for the trip reports."""
-        return number_labels(self.entries.read())
-
     def result(self) -> DataFrame:
         """What the two tables hold, per user."""
-        points = (
-            self.points.read()
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("points"),
-                F.count_distinct("trajectory_id").alias("trajectories"),
-                F.min("recorded_at").alias("first_at"),
-                F.max("recorded_at").alias("last_at"),
-            )
+        rows = self.points.read().unionByName(self.entries.read(), allowMissingColumns=True)
+        return rows.groupBy("user_id").agg(
+            F.count("recorded_at").alias("points"),
+            F.count_distinct("trajectory_id").alias("trajectories"),
+            F.count("label").alias("labels"),
+            F.min("recorded_at").alias("first_at"),
+            F.max("recorded_at").alias("last_at"),
         )
-        labels = self.labels().groupBy("user_id").agg(F.count("*").alias("labels"))
-        users = points.join(labels, "user_id", "full").fillna(0)
-        return users.select("user_id", "points", "trajectories", "labels", "first_at", "last_at")
+
+    def labels(self) -> DataFrame:
+        """The stored diary entries as labels with ids, ready for the trip reports."""
+        return number_labels(self.entries.read())

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from odograph.functions import named
 from odograph.functions.geo import position
 from odograph.functions.grid import CELL, cell
 from odograph.sources.cleaning import clean_points
@@ -26,26 +26,28 @@ class BusiestCells(StreamJob):
         self.counters = counters
         self.summary = self._table("summary", _SUMMARY)
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        return [self._for_each_batch(clean_points(points).withColumns(cell(position())).select(*CELL), self._add)]
+    def transform(self, points: DataFrame) -> DataFrame:
+        return clean_points(points).select(*named(cell(position())))
 
-    def _add(self, cells: DataFrame, batch_id: int) -> None:
+    def store(self, rows: DataFrame, batch_id: int) -> None:
         known = self.summary.read()
         discount, total = known.select("discount", "total_points").first() or (0, 0)
-        merged = cells.withColumn("counter", F.lit(1)).union(known.select(*CELL, "counter"))
-        largest = _ranked(merged.groupBy(*CELL).agg(F.sum("counter").alias("counter")), self.counters + 1)
-        cut = F.max(F.when(F.col("rank_no") > self.counters, F.col("counter")).otherwise(0)).over(Window.partitionBy())
-        kept = largest.withColumns(
-            {"counter": F.col("counter") - cut, "discount": cut + discount, "total_points": F.lit(total + cells.count())}
+        merged = rows.withColumn("counter", F.lit(1)).union(known.select(*CELL, "counter"))
+        largest = _largest(merged.groupBy(*CELL).agg(F.sum("counter").alias("counter")), self.counters + 1)
+
+        is_kept = F.col("rank_no") <= self.counters
+        cut = F.max(F.when(is_kept, 0).otherwise(F.col("counter"))).over(Window.partitionBy())
+        lowered = largest.withColumns(
+            {"counter": F.col("counter") - cut, "discount": cut + discount, "total_points": F.lit(total + rows.count())}
         )
-        self.summary.replace(batch_id, kept.where(F.col("rank_no") <= self.counters))
+        self.summary.replace(batch_id, lowered.where(is_kept))
 
     def result(self) -> DataFrame:
-        listed = _ranked(self.summary.read(), self.listed)
+        listed = _largest(self.summary.read(), self.listed)
         return listed.selectExpr("rank_no", *CELL, "counter + discount AS approx_points", "total_points")
 
 
-def _ranked(counters: DataFrame, size: int) -> DataFrame:
-    """The largest counters with their ``rank_no``. The window sees only the ``size`` rows that the limit leaves."""
+def _largest(counters: DataFrame, size: int) -> DataFrame:
+    """The largest counters with their ``rank_no``. Windows over them see only the ``size`` rows of the limit."""
     order = (F.desc("counter"), *CELL)
     return counters.orderBy(*order).limit(size).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.functions.clock import HOUR, from_epoch_seconds
-from odograph.functions.geo import position
+from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import CELL, cell
 from odograph.sources.cleaning import MAX_DELAY_S
-from odograph.streaming.job import StreamJob, event_time, merging_into, prompt_points
+from odograph.streaming.job import StreamJob, event_time, merge_stateful_output, prompt_points
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
 
+# A prompt point is at most MAX_DELAY_S behind the newest; the extra hour allows for disorder in the arrivals.
+_WATERMARK_DELAY = f"{MAX_DELAY_S + HOUR} seconds"
 _COUNTS = "window_start timestamp_ntz, cell_y int, cell_x int, fixes long, users long"
 
 
@@ -23,23 +24,35 @@ class CellActivity(StreamJob):
     kinds of state expire with the watermark, and open windows are stored after every batch.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = self._table("cell_activity", _COUNTS, ["window_start", *CELL])
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        timed = prompt_points(points).withColumns(cell(position()) | {"time": event_time("recorded_at")})
+    def transform(self, points: DataFrame) -> DataFrame:
+        # State compares keys bit by bit, so -0.0 has to become 0.0, which adding 0.0 does.
+        normalized = {name: F.col(name) + 0.0 for name in COORDINATES}
+        timed = prompt_points(points).withColumns(normalized | {"time": event_time("recorded_at")})
         # A logger whose clock runs ahead must not push the watermark past points that are still to come.
         is_ahead = F.expr("recorded_at > received_at")
-        marked = timed.where(~is_ahead).withWatermark("time", f"{MAX_DELAY_S + HOUR} seconds").union(timed.where(is_ahead))
-
-        window = F.window("time", WINDOW, SLIDE)
-        fixes = marked.dropDuplicates(["user_id", "time", "latitude", "longitude"]).select(window, *CELL)
-        visits = marked.select(window, *CELL, "user_id").dropDuplicates().drop("user_id")
-        news = fixes.withColumn("is_fix", F.lit(True)).union(visits.withColumn("is_fix", F.lit(False)))
-        counts = news.groupBy("window", *CELL).agg(F.expr("count_if(is_fix) AS fixes"), F.expr("count_if(NOT is_fix) AS users"))
-        started = counts.withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
-        return [merging_into(started, self.counts, "update")]
+        marked = timed.where(~is_ahead).withWatermark("time", _WATERMARK_DELAY).union(timed.where(is_ahead))
+        fixes = marked.select("user_id", "time", *COORDINATES)
+
+        def in_windows(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.withColumns(cell(position())).select(F.window("time", WINDOW, SLIDE), *CELL, *columns)
+
+        new_fixes = in_windows(fixes.dropDuplicates()).withColumn("is_fix", F.lit(True))
+        new_visits = in_windows(fixes, "user_id").dropDuplicates().drop("user_id").withColumn("is_fix", F.lit(False))
+        return (
+            new_fixes.union(new_visits)
+            .groupBy("window", *CELL)
+            .agg(F.expr("count_if(is_fix) AS fixes"), F.expr("count_if(NOT is_fix) AS users"))
+            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
+        )
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        merge_stateful_output(self.counts, rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from odograph.functions.clock import plus_seconds
+from odograph.functions.clock import epoch_seconds
 from odograph.operators.polygons import ZoneIndex
 from odograph.sources.cleaning import FIX, MAX_DELAY_S
 from odograph.storage.stored_table import Batch
@@ -27,43 +26,57 @@ class GeofenceEvents(StreamJob):
         self.events = self._table("events", _EVENTS)
         self.waiting = self._table("waiting", _WAITING)
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        return [self._for_each_batch(prompt_points(points).select("user_id", *FIX, "received_at"), self._advance)]
+    def transform(self, points: DataFrame) -> DataFrame:
+        return prompt_points(points).select("user_id", *FIX, "received_at")
 
-    def _advance(self, points: DataFrame, batch_id: int) -> None:
-        horizon = points.agg(plus_seconds(F.max("received_at"), -MAX_DELAY_S).cast("string")).first()[0]
-        is_due = F.col("recorded_at") < F.lit(horizon).cast("timestamp_ntz") if horizon else F.lit(False)
-        arrived = points.select("user_id", *FIX, F.lit(False).alias("is_settled"))
-        self._settle(batch_id, self.waiting.read().union(arrived), is_due | F.col("is_settled"))
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        now = rows.agg(F.max(epoch_seconds("received_at"))).first()[0]
+        if now is not None:
+            arrived = rows.select("user_id", *FIX, F.lit(False).alias("is_settled"))
+            is_due = F.col("is_settled") | (epoch_seconds("recorded_at") < now - MAX_DELAY_S)
+            self._settle(batch_id, self.waiting.read().union(arrived), is_due)
 
-    def finish(self) -> None:
-        self._settle("end", self.waiting.read(), F.lit(True))
+    def result(self) -> DataFrame:
+        return self.events.read()
+
+    def finish(self) -> DataFrame:
+        self._settle("end", self.waiting.read(), is_due=F.lit(True))
+        return self.result()
 
     def _settle(self, batch: Batch, positions: DataFrame, is_due: Column) -> None:
         """Events are committed first: they depend on the old state, which a repeated batch must still find."""
         due = positions.where(is_due)
         self.events.merge(batch, zone_changes(due, self.zones))
-
-        newest = F.max(F.expr("struct(recorded_at, -latitude AS south, -longitude AS west)"))
-        last = due.groupBy("user_id").agg(newest.alias("fix"))
-        settled = last.selectExpr("user_id", "fix.recorded_at", "-fix.south", "-fix.west", "true")
-        self.waiting.replace(batch, positions.where(~is_due).union(settled))
-
-    def result(self) -> DataFrame:
-        return self.events.read()
+        self.waiting.replace(batch, positions.where(~is_due).unionByName(_last_positions(due)))
 
 
 def zone_changes(positions: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """The entries and exits along each user's positions. A position that ``is_settled`` has had its own already."""
+    """The entries and exits along each user's positions. A position that ``is_settled`` has had its own already.
+
+    Each position inside a zone compares its neighbours among all positions with those among the positions inside.
+    """
     inside = (
-        one_fix_per_second(positions, USER)
+        one_fix_per_second(positions, USER, "is_settled")
         .with_neighbours(["recorded_at"], previous=-1, next=1)
         .transform(zones.locate)
         .subdivided("zone_id")
         .with_neighbours(["recorded_at"], previous_inside=-1, next_inside=1)
         .rows()
     )
-    entered_at = "IF(NOT is_settled AND (previous_recorded_at = previous_inside_recorded_at) IS NOT TRUE, recorded_at, NULL)"
-    left_at = "nullif(next_recorded_at, next_inside_recorded_at)"
-    changes = f"stack(2, {entered_at}, 'enter', {left_at}, 'exit') AS (event_at, event_kind)"
-    return inside.selectExpr("user_id", "zone_id", changes).where("event_at IS NOT NULL")
+    was_inside = F.expr("is_settled OR previous_recorded_at = previous_inside_recorded_at")
+    changes = inside.select(
+        "user_id",
+        "zone_id",
+        F.when(was_inside, None).otherwise(F.col("recorded_at")).alias("enter"),
+        F.nullif("next_recorded_at", "next_inside_recorded_at").alias("exit"),
+    )
+    return changes.unpivot(["user_id", "zone_id"], ["enter", "exit"], "event_kind", "event_at").dropna()
+
+
+def _last_positions(positions: DataFrame) -> DataFrame:
+    """Each user's last position, chosen among those of one second as ``one_fix_per_second`` does."""
+    last = F.expr("max(struct(recorded_at, -latitude AS south, -longitude AS west)) AS fix")
+    users = positions.groupBy("user_id").agg(last)
+    return users.selectExpr(
+        "user_id", "fix.recorded_at", "-fix.south AS latitude", "-fix.west AS longitude", "true AS is_settled"
+    )

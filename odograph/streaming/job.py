@@ -1,11 +1,15 @@
-"""What all streaming jobs share."""
+"""What all streaming jobs share: a checkpoint, stored tables, and applying each micro-batch exactly once.
+
+After a stop, Spark gives a job its last micro-batch again under the same id. Every table remembers the ids that it
+has committed, so the steps that were done are skipped and the others are made up for.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from odograph.functions.clock import epoch_seconds
 from odograph.sources.cleaning import clean_points, is_prompt
@@ -13,54 +17,63 @@ from odograph.storage.stored_table import StoredTable
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints all lie in ``folder``. A new object on the same folder resumes it."""
+    """A job whose tables and checkpoint all lie in ``folder``. A new object on the same folder resumes it."""
+
+    output_mode = "append"
+
+    # A table with keys is folded into one snapshot after this many micro-batches, so that reading it stays cheap.
+    batches_per_snapshot = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._keyed_tables: list[StoredTable] = []
+
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The part of the job that Spark runs as a stream."""
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
-        """The job's queries over its input streams, ready to start."""
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of the transformed stream to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def finish(self) -> None:
-        """Release whatever is held back for late rows, once the input has ended for good."""
+    def finish(self) -> DataFrame:
+        """The result once the input has ended for good. A job that holds rows back releases them here."""
+        return self.result()
 
-    def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers(*streams)]
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived since the last run, and stop."""
-        for query in self.start(*streams, availableNow=True):
-            query.awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
 
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
-    def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> DataStreamWriter:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-
-
-def merging_into(stream: DataFrame, table: StoredTable, output_mode: str = "append") -> DataStreamWriter:
-    """A writer that commits each batch of the stream's output to ``table``, once."""
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # Stateful operators only save their state when their output is consumed, even in a repeated batch.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.merge(batch_id, rows)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{table.path}/checkpoint")
+        table = StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        if keys:
+            self._keyed_tables.append(table)
+        return table
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.store(rows, batch_id)
+        for table in self._keyed_tables:
+            table.compact(self.batches_per_snapshot)
+
+
+def merge_stateful_output(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Commit a micro-batch that comes out of Spark's stateful operators."""
+    if table.has(batch_id):
+        # These operators only save their state when their output is consumed, even in a repeated batch.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.merge(batch_id, rows)
 
 
 def prompt_points(points: DataFrame) -> DataFrame:

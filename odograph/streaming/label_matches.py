@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.functions.clock import DAY
-from odograph.operators.intervals import BUCKET, spread_over_buckets, time_bucket
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.sources.cleaning import clean_labels, clean_points
-from odograph.streaming.job import StreamJob, event_time, merging_into
+from odograph.streaming.job import StreamJob, event_time, merge_stateful_output
 
 MAX_ARRIVAL_GAP_S = 14 * DAY
 
@@ -26,20 +25,22 @@ class LabelMatches(StreamJob):
         super().__init__(spark, folder)
         self.matches = self._table("matches", _MATCHES)
 
-    def writers(self, points: DataFrame, labels: DataFrame) -> list[DataStreamWriter]:
+    def transform(self, points: DataFrame, labels: DataFrame) -> DataFrame:
         def watermarked(rows: DataFrame, name: str) -> DataFrame:
             return rows.withColumn(name, event_time("received_at")).drop("received_at").withWatermark(name, _DISORDER)
 
         instants = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
         intervals = spread_over_buckets(clean_labels(labels, "received_at"))
         gap = f"INTERVAL {MAX_ARRIVAL_GAP_S} SECONDS"
-        matches = (
+        return (
             watermarked(instants, "point_arrival")
-            .join(watermarked(intervals, "label_arrival"), ["user_id", BUCKET])
+            .join(watermarked(intervals, "label_arrival"), list(BUCKET_KEY))
             .where(f"point_arrival >= label_arrival - {gap} AND point_arrival <= label_arrival + {gap}")
             .where("start_time <= recorded_at AND recorded_at <= end_time")
         )
-        return [merging_into(matches, self.matches)]
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        merge_stateful_output(self.matches, rows, batch_id)
 
     def result(self) -> DataFrame:
         """The number and time span of the matched points of each label."""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.sources.cleaning import clean_points
-from odograph.streaming.job import StreamJob, merging_into
+from odograph.streaming.job import StreamJob, merge_stateful_output
 
+_NEWEST_BY = ("recorded_at", "received_at", "trajectory_id", "latitude", "longitude")
 _POSITIONS = (
     "user_id string, recorded_at timestamp_ntz, trajectory_id string, latitude double, longitude double, "
     "last_received_at timestamp_ntz, points long"
@@ -16,18 +16,23 @@ _POSITIONS = (
 class LatestPositions(StreamJob):
     """A streaming aggregate with one row of state per user; each batch stores only the users that it changed."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.positions = self._table("positions", _POSITIONS, ["user_id"])
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        latest = F.max(F.struct("recorded_at", "received_at", "trajectory_id", "latitude", "longitude"))
-        users = (
-            clean_points(points, "received_at")
-            .groupBy("user_id")
-            .agg(latest.alias("latest"), F.max("received_at").alias("last_received_at"), F.count("*").alias("points"))
+    def transform(self, points: DataFrame) -> DataFrame:
+        users = clean_points(points, "received_at").groupBy("user_id")
+        latest = users.agg(
+            F.max(F.struct(*_NEWEST_BY)).alias("newest"),
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("points"),
         )
-        return [merging_into(users.select("user_id", "latest.*", "last_received_at", "points"), self.positions, "update")]
+        return latest.select("user_id", "newest.*", "last_received_at", "points")
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        merge_stateful_output(self.positions, rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.positions.read()

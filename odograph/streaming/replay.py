@@ -12,31 +12,32 @@ from odograph.streaming.job import StreamJob
 
 
 class Replay:
-    """Tables turned into file streams. All are cut at the same arrival times and delivered one batch at a time."""
+    """Tables turned into file ``streams``. All are cut at the same arrival times and delivered one batch at a time."""
 
     def __init__(self, *tables: DataFrame, arrival: str = "received_at", batches: int = DEFAULT_BATCHES):
+        self.batches = batches
         self._spark = tables[0].sparkSession
         self._folders = [scratch_path(self._spark, "replay") for _ in tables]
-        self.batches = batches
-        self.streams = []
-
         arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
         number = batch_no(arrivals, epoch_seconds(arrival), batches)
         for table, folder in zip(tables, self._folders):
             table.withColumn("batch", number).write.partitionBy("batch").parquet(f"{folder}/waiting")
             files.make_folder(self._spark, f"{folder}/inbox")
-            reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(f"{folder}/inbox"))
+        self.streams = [
+            self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(f"{folder}/inbox")
+            for table, folder in zip(tables, self._folders)
+        ]
 
     def deliver(self, batch: int) -> None:
+        """Let one batch of every table appear in its stream."""
         for folder in self._folders:
-            if files.exists(self._spark, f"{folder}/waiting/batch={batch}"):
-                files.move(self._spark, f"{folder}/waiting/batch={batch}", f"{folder}/inbox/{batch}")
+            waiting = f"{folder}/waiting/batch={batch}"
+            if files.exists(self._spark, waiting):
+                files.move(self._spark, waiting, f"{folder}/inbox/{batch}")
 
     def run(self, job: StreamJob) -> DataFrame:
         """Let the job catch up after each delivery, resuming from its checkpoint, and return its final result."""
         for batch in range(self.batches):
             self.deliver(batch)
             job.catch_up(*self.streams)
-        job.finish()
-        return job.result()
+        return job.finish()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.functions.clock import plus_seconds
 from odograph.storage.scratch import materialize
@@ -23,11 +22,11 @@ class Sessions(StreamJob):
         super().__init__(spark, folder)
         self.sessions = self._table("sessions", _SESSIONS, ["user_id", "first_at", "last_at"])
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        return [self._for_each_batch(prompt_points(points).select("user_id", "recorded_at"), self._merge)]
+    def transform(self, points: DataFrame) -> DataFrame:
+        return prompt_points(points).select("user_id", "recorded_at")
 
-    def _merge(self, points: DataFrame, batch_id: int) -> None:
-        spans = materialize(spans_of(points, F.count("*").alias("points")))
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        spans = materialize(spans_of(rows, F.count("*").alias("points")))
         earliest = spans.agg(plus_seconds(F.min("first_at"), -MAX_PAUSE_S)).scalar()
         recent = self.sessions.read(where=F.col("last_at") >= earliest, matching=spans.select("user_id"))
         merged = merge_spans(spans.unionByName(recent), F.sum("points").alias("points"))

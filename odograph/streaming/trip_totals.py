@@ -1,47 +1,42 @@
 """Live trip totals that stay right however late a point arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from odograph.sources.cleaning import POINT_SCHEMA, clean_points
+from odograph.storage.scratch import materialize
 from odograph.storage.stored_table import within_range_of
 from odograph.streaming.job import StreamJob
-from odograph.trips import totals
 from odograph.trips.labelling import Trips
-
-_TRIP_DAY = "user_id string, label string, label_id long, start_time timestamp_ntz, point_date date"
-_POINTS = f"{_TRIP_DAY}, recorded_at timestamp_ntz, trajectory_id string, latitude double, longitude double"
-_PIECES = (
-    f"{_TRIP_DAY}, km double, seconds long, first_recorded_at timestamp_ntz, first_latitude double, "
-    "first_longitude double, last_recorded_at timestamp_ntz, last_latitude double, last_longitude double"
-)
+from odograph.trips.pieces import PIECE_SCHEMA, link_pieces, unlinked_pieces
+from odograph.trips.totals import TRIP_TOTALS_SCHEMA, trip_totals
 
 
 class TripTotals(StreamJob):
-    """A late point can replace any segment, so the trips' points are kept in a table rather than in memory.
+    """A late point can replace any segment, so the points are kept in a table rather than in memory.
 
-    A batch sums again only the days of the trips that it adds points to, and then links the days of those trips.
+    A batch sums again only the days of the users that it adds points to, and then links the pieces of the trips on
+    those days. ``labels`` is the diary, which is known from the start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
         super().__init__(spark, folder)
         self.labels = labels
-        self.points = self._table("trip_points", _POINTS)
-        self.pieces = self._table("trip_days", _PIECES, ["label_id", "point_date"])
-        self.totals = self._table("trip_totals", totals.TRIP_TOTALS_SCHEMA, ["label_id"])
+        self.points = self._table("points", POINT_SCHEMA)
+        self.pieces = self._table("trip_pieces", PIECE_SCHEMA, ["label_id", "point_date"])
+        self.totals = self._table("trip_totals", TRIP_TOTALS_SCHEMA, ["label_id"])
 
-    def writers(self, points: DataFrame) -> list[DataStreamWriter]:
-        return [self._for_each_batch(points, self._update)]
+    def transform(self, points: DataFrame) -> DataFrame:
+        return clean_points(points)
 
-    def _update(self, points: DataFrame, batch_id: int) -> None:
-        self.points.merge(batch_id, Trips.of(points, self.labels).labelled_points().distinct())
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        self.points.merge(batch_id, rows)
 
-        days = self.points.written_by(batch_id).select(*self.pieces.keys).distinct()
+        days = materialize(self.points.written_by(batch_id).select("user_id", "point_date").distinct())
         affected = self.points.read(where=within_range_of(days, "point_date"), matching=days)
-        self.pieces.merge(batch_id, totals.sum_pieces(affected))
+        self.pieces.merge(batch_id, unlinked_pieces(Trips.of(affected, self.labels)))
 
         trips = self.pieces.written_by(batch_id).select("label_id")
-        linked = totals.link_pieces(self.pieces.read(matching=trips))
-        self.totals.merge(batch_id, totals.trip_totals(linked), replacing=trips)
+        self.totals.merge(batch_id, trip_totals(link_pieces(self.pieces.read(matching=trips))), replacing=trips)
 
     def result(self) -> DataFrame:
         return self.totals.read()

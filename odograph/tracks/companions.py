@@ -1,61 +1,67 @@
-"""People who were at the same place at the same time, and the groups that they form."""
+"""People who were at the same place at the same time, and the groups that they form.
+
+Fixes meet in *slots*: a cube of space for a period of time. One side of the join goes to its own slot and the other
+to every slot within reach, so each close pair meets exactly once, also across the borders of slots.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions import space
+from odograph.functions import named, space
 from odograph.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
-from odograph.functions.geo import great_circle_km, position
-from odograph.operators.components import both_directions, connected_components
+from odograph.operators.components import connected_components
+from odograph.operators.graphs import both_directions
+from odograph.operators.proximity import spread_over_cubes
 from odograph.operators.skew import as_lookup, salted_join
-from odograph.sources.cleaning import FIX, clean_points
+from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
 
 ENCOUNTER_KM = 0.05
 ENCOUNTER_S = 30
 MIN_SHARED_MINUTES = 10
 
-# A slot is a cube for a period of time, several times the size of an encounter so that few fixes lie near its rim.
-_SLOT_KM = 12 * ENCOUNTER_KM
-_SLOT_S = 6 * ENCOUNTER_S
+_SLOT = ["cube", "period"]
+_PAIR = ["user_a", "user_b"]
+
+
+class _Slots(NamedTuple):
+    side_km: float
+    period_s: int
+
+    def own(self, fixes: DataFrame) -> DataFrame:
+        return fixes.withColumns({"cube": space.cube(self.side_km), "period": F.floor(F.col("second") / self.period_s)})
+
+    def in_reach(self, fixes: DataFrame) -> DataFrame:
+        first, last = (F.floor((F.col("second") + shift) / self.period_s) for shift in (-ENCOUNTER_S, ENCOUNTER_S))
+        cubes = spread_over_cubes(fixes, self.side_km, ENCOUNTER_KM)
+        return cubes.withColumn("period", F.explode(F.sequence(first, last)))
+
+
+# Coarse slots are few and cheaply rule out the fixes that nobody is near. Fine slots keep the comparisons few.
+_COARSE = _Slots(side_km=3.0, period_s=15 * MINUTE)
+_FINE = _Slots(side_km=0.25, period_s=2 * MINUTE)
 
 
 def encounters(points: DataFrame) -> DataFrame:
-    """``user_a``, ``user_b`` and the ``second`` of user a's fix, for each pair of close fixes with ``user_a < user_b``.
-
-    One side goes to its own slot and the other to every slot within reach, so each pair meets exactly once.
-    """
-    fixes = clean_points(points).select("user_id", *FIX).distinct()
-    fixes = fixes.withColumns(space.cartesian(position()) | {"second": epoch_seconds("recorded_at")})
-    second = F.col("second")
-    own = fixes.select(
-        F.col("user_id").alias("user_a"),
-        *position(),
-        second,
-        space.cube(_SLOT_KM).alias("cube"),
-        F.floor(second / _SLOT_S).alias("period"),
-    )
-    periods = F.sequence(F.floor((second - ENCOUNTER_S) / _SLOT_S), F.floor((second + ENCOUNTER_S) / _SLOT_S))
-    reaching = fixes.withColumn("cube", F.explode(space.cubes_around(_SLOT_KM, ENCOUNTER_KM))).select(
-        F.col("user_id").alias("user_b"),
-        *(F.col(name).alias(f"other_{name}") for name in ("latitude", "longitude", "second")),
-        "cube",
-        F.explode(periods).alias("period"),
+    """For each pair of close fixes of two users: ``user_a < user_b``, and the ``second`` of user a's fix."""
+    second = epoch_seconds("recorded_at").alias("second")
+    fixes = _in_company(clean_points(points).select("user_id", second, *named(space.cartesian())))
+    others = _FINE.in_reach(fixes).withColumnsRenamed({name: f"other_{name}" for name in fixes.columns})
+    return (
+        salted_join(_FINE.own(fixes), others, _SLOT)
+        .where((F.expr("abs(second - other_second)") <= ENCOUNTER_S) & space.in_reach_of("other_", ENCOUNTER_KM))
+        .where("user_id < other_user_id")
+        .selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
     )
-    is_encounter = (
-        F.expr("user_a < user_b")
-        & (F.expr("abs(second - other_second)") <= ENCOUNTER_S)
-        & (great_circle_km(position(), position("other_")) <= ENCOUNTER_KM)
-    )
-    return salted_join(own, reaching, ["period", "cube"]).where(is_encounter).select("user_a", "user_b", "second")
 
 
 def travel_companions(points: DataFrame) -> DataFrame:
     """Per pair of users: in how many clock minutes and on how many days they met, and when first and last."""
-    pair = ["user_a", "user_b"]
-    minutes = encounters(points).groupBy(*pair, F.floor(F.col("second") / MINUTE).alias("minute"))
-    minutes = minutes.agg(F.min("second").alias("since"), F.max("second").alias("until"))
-    return minutes.groupBy(*pair).agg(
+    by_minute = encounters(points).groupBy(*_PAIR, F.floor(F.col("second") / MINUTE).alias("minute"))
+    minutes = by_minute.agg(F.min("second").alias("since"), F.max("second").alias("until"))
+    return minutes.groupBy(*_PAIR).agg(
         F.count("*").alias("shared_minutes"),
         F.count_distinct(F.floor(F.col("since") / DAY)).alias("shared_days"),
         from_epoch_seconds(F.min("since")).alias("first_at"),
@@ -68,13 +74,20 @@ def companion_groups(points: DataFrame) -> DataFrame:
     companions = travel_companions(points).where(F.col("shared_minutes") >= MIN_SHARED_MINUTES)
     links = materialize(companions.selectExpr("user_a AS a", "user_b AS b"))
     members = connected_components(links)
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    groups = members.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     degrees = both_directions(links).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-    linked = members.join(as_lookup(sizes), "component").join(degrees, "node")
+    linked = members.join(as_lookup(groups), "root").join(degrees, "node").withColumnRenamed("node", "user_id")
     users = clean_points(points).select("user_id").distinct()
-    return users.join(linked.withColumnRenamed("node", "user_id"), "user_id", "left").selectExpr(
+    return users.join(linked, "user_id", "left").selectExpr(
         "user_id",
-        "coalesce(component, user_id) AS group_id",
+        "coalesce(smallest, user_id) AS group_id",
         "coalesce(size, 1) AS group_size",
         "coalesce(degree, 0) AS companions",
     )
+
+
+def _in_company(fixes: DataFrame) -> DataFrame:
+    """A stored table of the distinct fixes in those coarse slots that more than one user reaches."""
+    visitors = _COARSE.in_reach(fixes).groupBy(*_SLOT).agg(F.count_distinct("user_id").alias("users"))
+    shared = materialize(visitors.where("users > 1").select(*_SLOT))
+    return materialize(_COARSE.own(fixes).join(shared, _SLOT, "left_semi").select(fixes.columns).distinct())

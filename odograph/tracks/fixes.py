@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from odograph.functions.geo import position
 from odograph.functions.grid import CELL, cell
-from odograph.operators.series import Series, drop_copies
+from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys
 from odograph.sources.cleaning import FIX, clean_points
 
@@ -17,18 +16,12 @@ USER = ("user_id",)
 
 def ordered_fixes(points: DataFrame, keys: Sequence[str] = TRACK) -> Series:
     """Clean ``points`` and order each key's distinct fixes by time, latitude and longitude."""
-    return Series.of(clean_points(points).select(*keys, *FIX), keys, FIX, heavy_keys(points, keys), drop_copies)
+    return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy_keys(points, keys))
 
 
-def one_fix_per_second(fixes: DataFrame, keys: Sequence[str]) -> Series:
+def one_fix_per_second(fixes: DataFrame, keys: Sequence[str], *extra: str) -> Series:
     """Order clean fixes by time, keeping of several rows in one second the southernmost, then westernmost."""
-    others = [name for name in fixes.columns if name not in (*keys, *FIX)]
-
-    def collapse(rows: DataFrame) -> DataFrame:
-        least = F.min(F.struct("latitude", "longitude", *others)).alias("kept")
-        return rows.groupBy(*keys, "recorded_at").agg(least).select(*keys, "recorded_at", "kept.*")
-
-    return Series.of(fixes, keys, ["recorded_at"], heavy_keys(fixes, keys), collapse)
+    return Series.without_ties(fixes.select(*keys, *FIX, *extra), keys, ["recorded_at"], heavy_keys(fixes, keys))
 
 
 def cell_entries(points: DataFrame) -> Series:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between
-from odograph.functions.geo import great_circle_km, position
+from odograph.functions.geo import COORDINATES, great_circle_km, position
+from odograph.operators.columns import evaluated_once
 from odograph.sources.cleaning import FIX, clean_points
 from odograph.tracks.fixes import TRACK, one_fix_per_second, ordered_fixes
 
@@ -27,36 +28,40 @@ def trajectory_summary(points: DataFrame) -> DataFrame:
 
 def gps_spikes(points: DataFrame, max_kmh: float = 300.0) -> DataFrame:
     """The fixes that are reached and left faster than ``max_kmh`` although their neighbours lie close together."""
+    legs = {"km_in": ("previous_", ""), "km_out": ("", "next_"), "km_direct": ("previous_", "next_")}
 
-    def km(start: str, end: str) -> Column:
-        return great_circle_km(position(start), position(end))
+    def km(leg: str) -> Column:
+        return great_circle_km(*map(position, legs[leg]))
 
-    def too_fast(start: str, end: str) -> Column:
-        seconds = F.greatest(seconds_between(f"{start}recorded_at", f"{end}recorded_at"), F.lit(1))
-        return km(start, end) / (seconds / HOUR) > max_kmh
+    def too_fast(leg: str) -> Column:
+        seconds = seconds_between(*(f"{prefix}recorded_at" for prefix in legs[leg]))
+        return F.col(leg) / (F.greatest(seconds, F.lit(1)) / HOUR) > max_kmh
 
     fixes = ordered_fixes(points).numbered("fix_no").with_neighbours(FIX, previous=-1, next=1).rows()
-    spikes = fixes.where(too_fast("previous_", "") & too_fast("", "next_") & ~too_fast("previous_", "next_"))
-    detour = km("previous_", "") + km("", "next_") - km("previous_", "next_")
-    return spikes.select(*TRACK, "fix_no", *FIX, detour.alias("detour_km"))
+    jumps = evaluated_once(fixes, km_in=km("km_in")).where(too_fast("km_in"))
+    measured = evaluated_once(jumps, km_out=km("km_out"), km_direct=km("km_direct"))
+    spikes = measured.where(too_fast("km_out") & ~too_fast("km_direct"))
+    return spikes.selectExpr(*TRACK, "fix_no", *FIX, "km_in + km_out - km_direct AS detour_km")
 
 
 def resample_tracks(points: DataFrame, max_gap_s: int = 5 * MINUTE) -> DataFrame:
     """Each recording's position at every whole minute, interpolated across gaps of up to ``max_gap_s``."""
-    gap = seconds_between("recorded_at", "next_recorded_at")
-    steps = one_fix_per_second(clean_points(points).drop("point_date"), TRACK).with_neighbours(FIX, next=1).rows()
+    steps = one_fix_per_second(clean_points(points), TRACK).with_neighbours(FIX, next=1).rows()
+
     # A fix answers for the seconds up to the next one, or for its own second alone if the next is too far.
-    spans = steps.withColumns({"since": epoch_seconds("recorded_at"), "span": F.when(gap <= max_gap_s, gap).otherwise(1)})
-    first, last = F.ceil(F.col("since") / MINUTE) * MINUTE, F.expr("since + span - 1")
-    ticks = spans.where(first <= last).withColumn("tick", F.explode(F.sequence(first, last, F.lit(MINUTE).cast("long"))))
+    gap = seconds_between("recorded_at", "next_recorded_at")
+    span = F.when(gap <= max_gap_s, gap).otherwise(1)
+    spans = steps.withColumns({"since": epoch_seconds("recorded_at"), "span": span})
+    first, last = F.ceil(F.col("since") / MINUTE), F.floor(F.expr("since + span - 1") / MINUTE)
+    minutes = spans.withColumn("minute", F.explode(F.when(first <= last, F.sequence(first, last))))
+    ticks = minutes.withColumn("elapsed", F.col("minute") * MINUTE - F.col("since"))
 
-    def at_tick(name: str) -> Column:
-        return F.expr(f"IF(tick = since, {name}, {name} + (next_{name} - {name}) * (tick - since) / span) AS {name}")
+    def interpolated(name: str) -> Column:
+        return F.expr(f"IF(elapsed = 0, {name}, {name} + (next_{name} - {name}) * elapsed / span) AS {name}")
 
     return ticks.select(
         *TRACK,
-        from_epoch_seconds("tick").alias("minute_at"),
-        at_tick("latitude"),
-        at_tick("longitude"),
-        F.expr("tick > since AS interpolated"),
+        from_epoch_seconds(F.col("minute") * MINUTE).alias("minute_at"),
+        *map(interpolated, COORDINATES),
+        F.expr("elapsed > 0 AS interpolated"),
     )

@@ -7,8 +7,9 @@ session. They are reduced to one *span* first, and a user has at most 72 spans a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.functions import is_not_true
 from odograph.functions.clock import MINUTE, period_no, seconds_between
-from odograph.functions.geo import great_circle_km, position
+from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.sources.cleaning import FIX
 from odograph.tracks.fixes import USER, ordered_fixes
 
@@ -16,20 +17,9 @@ MAX_PAUSE_S = 20 * MINUTE
 SESSION_COLUMNS = ("user_id", "session_no", "first_at", "last_at", "fixes", "path_km")
 
 
-def spans_of(points: DataFrame, *aggregates: Column) -> DataFrame:
-    """Reduce points to rows of ``user_id``, ``first_at``, ``last_at`` and ``aggregates`` that no pause divides."""
-    periods = points.groupBy("user_id", period_no("recorded_at", MAX_PAUSE_S).alias("period"))
-    spans = periods.agg(F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"), *aggregates)
-    return spans.drop("period")
-
-
-def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Join spans, which may overlap, into numbered sessions."""
-    in_order = Window.partitionBy("user_id").orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opens", F.when(seconds_between(reached, "first_at") <= MAX_PAUSE_S, 0).otherwise(1))
-    sessions = opening.withColumn("session_no", F.sum("opens").over(in_order)).groupBy("user_id", "session_no")
-    return sessions.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *aggregates)
+def recording_sessions(points: DataFrame) -> DataFrame:
+    """One row of ``SESSION_COLUMNS`` per session, numbered per user in time order."""
+    return sessions_with_ends(points).select(*SESSION_COLUMNS)
 
 
 def sessions_with_ends(points: DataFrame) -> DataFrame:
@@ -37,10 +27,11 @@ def sessions_with_ends(points: DataFrame) -> DataFrame:
     fixes = ordered_fixes(points, USER).with_neighbours(FIX, previous=-1, next=1).rows()
     follows = seconds_between("previous_recorded_at", "recorded_at") <= MAX_PAUSE_S
     goes_on = seconds_between("recorded_at", "next_recorded_at") <= MAX_PAUSE_S
+    # Each of these is null in all fixes of a session but one.
     ends = {
-        f"{end}_{name}": F.when(is_inner, None).otherwise(F.col(name))
+        f"{end}_{name}": F.when(is_not_true(is_inner), F.col(name))
         for end, is_inner in (("origin", follows), ("destination", goes_on))
-        for name in ("latitude", "longitude")
+        for name in COORDINATES
     }
     spans = spans_of(
         fixes,
@@ -52,5 +43,17 @@ def sessions_with_ends(points: DataFrame) -> DataFrame:
     return merge_spans(spans, *sums, *(F.max(name).alias(name) for name in ends))
 
 
-def recording_sessions(points: DataFrame) -> DataFrame:
-    return sessions_with_ends(points).select(*SESSION_COLUMNS)
+def spans_of(points: DataFrame, *aggregates: Column) -> DataFrame:
+    """Reduce points to rows of ``user_id``, ``first_at``, ``last_at`` and ``aggregates`` that no pause divides."""
+    periods = points.groupBy("user_id", period_no("recorded_at", MAX_PAUSE_S).alias("period"))
+    spans = periods.agg(F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"), *aggregates)
+    return spans.drop("period")
+
+
+def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
+    """Join spans, which may overlap, into numbered sessions."""
+    in_order = Window.partitionBy("user_id").orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("opens", F.when(seconds_between(reached, "first_at") <= MAX_PAUSE_S, 0).otherwise(1))
+    sessions = opening.withColumn("session_no", F.sum("opens").over(in_order)).groupBy("user_id", "session_no")
+    return sessions.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *aggregates)

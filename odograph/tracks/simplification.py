@@ -1,26 +1,30 @@
 """Douglas-Peucker simplification of each recording.
 
-Splitting a span at its farthest fix leaves two spans that no longer depend on each other. A huge recording is
-therefore split by joins and aggregations until every span fits a task, and the spans are then finished in parallel.
+A *span* is the stretch between two kept fixes, its ``head`` and its ``tail``. Splitting a span at its farthest fix
+leaves two spans that no longer depend on each other. A huge recording is therefore split by joins and aggregations
+until every span fits a task, and the spans are then finished in parallel.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.kernels import Arrays, apply_to_groups
+from odograph.limits import max_group_rows
+from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups
 from odograph.operators.series import SLICE
-from odograph.session import max_group_rows
 from odograph.sources.cleaning import FIX
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_counted
 from odograph.tracks.fixes import TRACK, ordered_fixes
 
 TOLERANCE_M = 25.0
 METRES_PER_DEGREE = 111195.0
 
+# Fixes this close to the largest distance tie, and the earliest of them wins.
 _TIE_M = 1e-6
+
 _KEPT = "fix_no long, recorded_at timestamp_ntz, latitude double, longitude double"
 _VERTEX = ("fix_no", "x", "y", *FIX)
+_SPAN_KEY = [*TRACK, "span_no"]
 
 
 def simplify_tracks(points: DataFrame) -> DataFrame:
@@ -33,71 +37,82 @@ def simplify_tracks(points: DataFrame) -> DataFrame:
             x=METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("first_latitude")),
             y=METRES_PER_DEGREE * F.col("latitude"),
         )
-        .transform(lambda rows: rows.drop("first_latitude"))
+        .drop("first_latitude")
     )
-    kept = apply_to_groups(planar.whole, TRACK, ["fix_no"], _simplify, _KEPT)
+    kept = apply_to_many_groups(planar.whole, TRACK, FIX, _simplify, _KEPT)
     return kept if planar.sliced is None else kept.unionByName(_simplify_huge(materialize(planar.sliced.drop(SLICE))))
 
 
 def _simplify_huge(fixes: DataFrame) -> DataFrame:
-    limit = max_group_rows(fixes.sparkSession)
-    vertex = F.struct(*_VERTEX)
-    span_key = [*TRACK, "span_no"]
-    too_long = F.expr(f"NOT is_straight AND tail.fix_no - head.fix_no > {limit}")
-
-    def fixes_within(spans: DataFrame) -> DataFrame:
-        blocks = F.expr(f"sequence(head.fix_no DIV {limit}, tail.fix_no DIV {limit})")
-        spread = spans.withColumn("block", F.explode(blocks)).withColumn("span_no", F.col("head.fix_no"))
-        joined = fixes.withColumn("block", F.expr(f"fix_no DIV {limit}")).join(spread, [*TRACK, "block"])
-        return joined.where("fix_no BETWEEN head.fix_no AND tail.fix_no")
-
-    ends = fixes.groupBy(*TRACK).agg(F.min(vertex).alias("head"), F.max(vertex).alias("tail"))
-    spans = materialize(ends.withColumn("is_straight", F.lit(False)))
-    while not spans.where(too_long).isEmpty():
-        measured = fixes_within(spans.where(too_long)).withColumn("metres", _metres_from_span())
-        largest = materialize(measured.groupBy(*span_key).agg(F.max("metres").alias("largest")))
-        is_farthest = (F.col("largest") > TOLERANCE_M) & (F.col("metres") >= F.col("largest") - _TIE_M)
-        pivots = measured.join(largest, span_key).where(is_farthest).groupBy(*span_key).agg(F.min(vertex).alias("pivot"))
-        halves = F.when(F.col("pivot").isNull(), F.array(_span("head", "tail", F.col("is_straight") | too_long))).otherwise(
-            F.array(_span("head", "pivot", F.lit(False)), _span("pivot", "tail", F.lit(False)))
-        )
-        pivoted = spans.withColumn("span_no", F.col("head.fix_no")).join(pivots, span_key, "left")
-        spans = materialize(pivoted.select(*TRACK, F.inline(halves)))
-
-    short = fixes_within(spans.where("NOT is_straight")).select(*span_key, *_VERTEX)
-    inner = apply_to_groups(short, span_key, ["fix_no"], _simplify, _KEPT).drop("span_no")
+    ends = fixes.groupBy(*TRACK).agg(F.min(F.struct(*_VERTEX)).alias("head"), F.max(F.struct(*_VERTEX)).alias("tail"))
+    spans = ends.select(*TRACK, F.inline(F.array(_span("head", "tail"))))
+    too_long = F.expr(f"NOT is_straight AND tail.fix_no - head.fix_no > {max_group_rows(fixes.sparkSession)}")
+    while True:
+        spans, unfinished = materialize_counted(spans, counting=too_long)
+        if not unfinished:
+            break
+        unsplit = F.array(_span("head", "tail", is_straight=F.col("is_straight") | too_long))
+        halves = F.array(_span("head", "pivot"), _span("pivot", "tail"))
+        pivoted = spans.join(_pivots(_fixes_within(spans.where(too_long), fixes)), _SPAN_KEY, "left")
+        spans = pivoted.select(*TRACK, F.inline(F.when(F.col("pivot").isNull(), unsplit).otherwise(halves)))
+
+    short = _fixes_within(spans.where("NOT is_straight"), fixes).select(*_SPAN_KEY, *_VERTEX)
+    inner = apply_to_many_groups(short, _SPAN_KEY, ["fix_no"], _simplify, _KEPT).drop("span_no")
     corners = spans.select(*TRACK, F.inline(F.array("head", "tail"))).select(inner.columns)
     return inner.union(corners).distinct()
 
 
-def _span(head: str, tail: str, is_straight: Column) -> Column:
-    return F.struct(F.col(head).alias("head"), F.col(tail).alias("tail"), is_straight.alias("is_straight"))
+def _span(head: str, tail: str, is_straight: Column | bool = False) -> Column:
+    return F.struct(
+        F.col(f"{head}.fix_no").alias("span_no"),
+        F.col(head).alias("head"),
+        F.col(tail).alias("tail"),
+        F.lit(is_straight).alias("is_straight"),
+    )
+
+
+def _fixes_within(spans: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Each span's fixes, ends included. They meet in blocks of fix numbers, which spread a span over many tasks."""
+    block_rows = max_group_rows(fixes.sparkSession)
+    blocks = F.expr(f"explode(sequence(head.fix_no DIV {block_rows}, tail.fix_no DIV {block_rows}))")
+    numbered = fixes.withColumn("block", F.expr(f"fix_no DIV {block_rows}"))
+    joined = numbered.join(spans.withColumn("block", blocks), [*TRACK, "block"])
+    return joined.where("head.fix_no <= fix_no AND fix_no <= tail.fix_no")
+
+
+def _pivots(fixes: DataFrame) -> DataFrame:
+    """The farthest fix of each span in which that fix lies beyond the tolerance."""
+    measured = fixes.withColumn("metres", _metres_from_span())
+    largest = materialize(measured.groupBy(*_SPAN_KEY).agg(F.max("metres").alias("largest")))
+    is_farthest = (F.col("largest") > TOLERANCE_M) & (F.col("metres") >= F.col("largest") - _TIE_M)
+    farthest = measured.join(largest, _SPAN_KEY).where(is_farthest)
+    return farthest.groupBy(*_SPAN_KEY).agg(F.min(F.struct(*_VERTEX)).alias("pivot"))
 
 
 def _metres_from_span() -> Column:
-    dx, dy, px, py = (F.expr(text) for text in ("tail.x - head.x", "tail.y - head.y", "x - head.x", "y - head.y"))
+    dx, dy, px, py = map(F.expr, ("tail.x - head.x", "tail.y - head.y", "x - head.x", "y - head.y"))
     along = F.least(F.greatest(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
     return F.hypot(px - along * dx, py - along * dy)
 
 
-def _simplify(fixes: Arrays) -> Arrays:
-    """Split all unfinished spans of one line at once, level by level."""
+def _simplify(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Split the unfinished spans of all given lines at once, level by level. Positions are complex numbers."""
     plane = fixes["x"] + 1j * fixes["y"]
-    keep = np.zeros(len(plane), dtype=bool)
-    keep[[0, -1]] = True
+    is_first = fixes[ROW_NO] == 1
+    keep = is_first | np.roll(is_first, -1)
     pending = np.flatnonzero(~keep)
     while pending.size:
-        kept = np.flatnonzero(keep)
-        span = np.searchsorted(kept, pending)
-        head = plane[kept[span - 1]]
-        chord, offset = plane[kept[span]] - head, plane[pending] - head
+        # The pending fixes of a span are consecutive, and its kept ends lie right before and after them.
+        starts = np.flatnonzero(np.diff(pending, prepend=-1) > 1)
+        sizes = np.diff(starts, append=len(pending))
+        head, tail = plane[pending[starts] - 1], plane[pending[starts] + sizes]
+        chord, offset = np.repeat(tail - head, sizes), plane[pending] - np.repeat(head, sizes)
         along = np.divide(offset, chord, out=np.zeros_like(chord), where=chord != 0).real.clip(0, 1)
         metres = np.abs(offset - along * chord)
 
-        largest = np.zeros(len(kept))
-        np.maximum.at(largest, span, metres)
-        splits = largest[span] > TOLERANCE_M
-        farthest = splits & (metres >= largest[span] - _TIE_M)
-        keep[pending[farthest][np.diff(span[farthest], prepend=0) > 0]] = True
-        pending = pending[splits & ~keep[pending]]
-    return {name: fixes[name][keep] for name in ("fix_no", *FIX)}
+        largest = np.maximum.reduceat(metres, starts)
+        farthest = np.flatnonzero(metres >= np.repeat(largest - _TIE_M, sizes))
+        splits = largest > TOLERANCE_M
+        keep[pending[farthest[np.searchsorted(farthest, starts[splits])]]] = True
+        pending = pending[np.repeat(splits, sizes) & ~keep[pending]]
+    return np.flatnonzero(keep), {name: fixes[name][keep] for name in ("fix_no", *FIX)}

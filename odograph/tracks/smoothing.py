@@ -1,4 +1,4 @@
-"""A Kalman filter along each recording, with a position that wanders at random.
+"""A Kalman filter along each recording, for a position that wanders at random.
 
 Each estimate depends on all earlier fixes, yet a huge recording still runs in parallel. Write the state as
 (variance, 1, latitude, longitude) times any factor; then every step of the filter is a 4x4 matrix. Each slice
@@ -6,10 +6,12 @@ multiplies its own matrices, a short pass over these products gives the state in
 slices are filtered side by side.
 """
 
+from itertools import repeat
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from odograph.operators.kernels import Arrays, apply_to_groups, seconds
+from odograph.operators.kernels import ROW_NO, Arrays, apply_to_groups, apply_to_many_groups, seconds
 from odograph.operators.series import SLICE
 from odograph.sources.cleaning import FIX
 from odograph.tracks.fixes import TRACK, ordered_fixes
@@ -20,55 +22,68 @@ VARIANCE_PER_SECOND = 9.0
 
 _SMOOTHED = "fix_no long, recorded_at timestamp_ntz, smooth_latitude double, smooth_longitude double"
 _PRODUCT = "fixes long, since long, until long, product array<double>"
-_NO_PRIOR = {"prior_fixes": 0, "prior_variance": float("inf"), "prior_latitude": 0.0, "prior_longitude": 0.0}
 _PRIOR = f"{SLICE} long, prior_fixes long, prior_variance double, prior_latitude double, prior_longitude double"
+_PRIOR_STATE = ("prior_variance", "prior_latitude", "prior_longitude")
+_NOTHING_KNOWN = (float("inf"), 0.0, 0.0)
 
 
 def smooth_tracks(points: DataFrame) -> DataFrame:
     """The filter's estimate after every fix."""
     fixes = ordered_fixes(points)
-    smoothed = apply_to_groups(fixes.whole, TRACK, FIX, _filter, _SMOOTHED)
+    smoothed = apply_to_many_groups(fixes.whole, TRACK, FIX, _filter, _SMOOTHED)
     if fixes.sliced is None:
         return smoothed
     slice_key = [*TRACK, SLICE]
     products = apply_to_groups(fixes.sliced, slice_key, FIX, _multiply_steps, _PRODUCT)
     priors = apply_to_groups(products, TRACK, [SLICE], _chain_slices, _PRIOR)
-    resumed = apply_to_groups(fixes.sliced.join(priors, slice_key), slice_key, FIX, _filter, _SMOOTHED)
+    resumed = apply_to_many_groups(fixes.sliced.join(priors, slice_key), slice_key, FIX, _filter, _SMOOTHED)
     return smoothed.unionByName(resumed.drop(SLICE))
 
 
-def _growth(fixes: Arrays) -> np.ndarray:
-    times = seconds(fixes["recorded_at"])
-    return VARIANCE_PER_SECOND * np.diff(times, prepend=times[0])
-
+def _filter(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Filter whole recordings, or slices that carry the ``prior_`` state in which they start."""
+    is_first = fixes[ROW_NO] == 1
+    resumes = "prior_fixes" in fixes
+    starts = zip(*(fixes[name][is_first].tolist() for name in _PRIOR_STATE)) if resumes else repeat(_NOTHING_KNOWN)
+    steps = zip(is_first.tolist(), _growth(fixes).tolist(), fixes["latitude"].tolist(), fixes["longitude"].tolist())
 
-def _filter(fixes: Arrays) -> Arrays:
-    before, variance, north, east = (fixes[n][0].item() if n in fixes else unknown for n, unknown in _NO_PRIOR.items())
     latitudes, longitudes = [], []
-    for growth, latitude, longitude in zip(_growth(fixes).tolist(), fixes["latitude"].tolist(), fixes["longitude"].tolist()):
-        gain = 1 / (1 + FIX_VARIANCE / (variance + growth))
+    for restarts, growth, latitude, longitude in steps:
+        if restarts:
+            variance, north, east = next(starts)
+        else:
+            variance += growth
+        gain = 1 / (1 + FIX_VARIANCE / variance)
         variance = gain * FIX_VARIANCE
         north += gain * (latitude - north)
         east += gain * (longitude - east)
         latitudes.append(north)
         longitudes.append(east)
-    return {
-        "fix_no": before + np.arange(1, len(latitudes) + 1),
+
+    return np.arange(len(is_first)), {
+        "fix_no": fixes[ROW_NO] + fixes.get("prior_fixes", 0),
         "recorded_at": fixes["recorded_at"],
         "smooth_latitude": np.array(latitudes),
         "smooth_longitude": np.array(longitudes),
     }
 
 
+def _growth(fixes: Arrays) -> np.ndarray:
+    """How much the variance has grown since the row before; 0 for the first row."""
+    times = seconds(fixes["recorded_at"])
+    return VARIANCE_PER_SECOND * np.diff(times, prepend=times[0])
+
+
 def _multiply_steps(fixes: Arrays) -> Arrays:
     """The matrix that takes the state at a slice's first fix, before its update, to the state after its last."""
     size = len(fixes["latitude"])
-    steps = np.tile(np.diag([0.0, FIX_VARIANCE, FIX_VARIANCE, FIX_VARIANCE]), (size, 1, 1))
-    steps[:, :, 0] = np.column_stack([np.full(size, FIX_VARIANCE), np.ones(size), fixes["latitude"], fixes["longitude"]])
+    steps = np.tile(FIX_VARIANCE * np.eye(4), (size, 1, 1))
+    steps[:, 1:, 0] = np.column_stack([np.ones(size), fixes["latitude"], fixes["longitude"]])
     steps[:, :, 1] += steps[:, :, 0] * _growth(fixes)[:, None]
     while len(steps) > 1:
         paired = len(steps) // 2 * 2
         steps = np.concatenate([steps[1:paired:2] @ steps[0:paired:2], steps[paired:]])
+        # A factor doesn't change the state, and dividing by one keeps the products from overflowing.
         steps = steps / steps[:, 1:2, 1:2]
     times = seconds(fixes["recorded_at"])
     return {"fixes": [size], "since": times[:1], "until": times[-1:], "product": [steps[0].ravel()]}
@@ -77,12 +92,11 @@ def _multiply_steps(fixes: Arrays) -> Arrays:
 def _chain_slices(slices: Arrays) -> Arrays:
     """The state at the start of each slice of one recording."""
     state = np.array([1.0, 0.0, 0.0, 0.0])
-    priors = [[np.inf, 1.0, 0.0, 0.0]]
+    priors = [_NOTHING_KNOWN]
     for product, pause in zip(slices["product"], slices["since"][1:] - slices["until"][:-1]):
         state = product.reshape(4, 4) @ state
         state /= state[1]
         state[0] += VARIANCE_PER_SECOND * pause
-        priors.append(state)
-    variance, _, latitude, longitude = np.array(priors).T
-    earlier = np.cumsum(slices["fixes"]) - slices["fixes"]
-    return {SLICE: slices[SLICE], **dict(zip(_NO_PRIOR, (earlier, variance, latitude, longitude)))}
+        priors.append(state[[0, 2, 3]])
+    earlier_fixes = np.cumsum(slices["fixes"]) - slices["fixes"]
+    return {SLICE: slices[SLICE], "prior_fixes": earlier_fixes} | dict(zip(_PRIOR_STATE, np.array(priors).T))

@@ -3,20 +3,19 @@
 An anchor's run lasts until the first fix outside ``STAY_RADIUS_KM``. A run of at least ``MIN_STAY_S`` is a stay and
 the search resumes after it; otherwise the next fix becomes the anchor.
 
-The search works on *runs* of one or more fixes, so it can be suspended: the run that is still open at the end of
-a slice is handed to the next slice as input. All slices of a huge recording first run as if nothing were handed
-to them, and then only those run again whose input has changed, until none has.
+The search works on *runs* of one or more fixes, so it can be suspended: what is still open at the end of a slice is
+handed to the next slice as input. All slices of a huge recording first run as if nothing were handed to them, and
+then only those run again whose input has changed, until none has.
 """
 
-import math
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import MINUTE, epoch_seconds, from_epoch_seconds
 from odograph.functions.geo import EARTH_RADIUS_KM
-from odograph.operators.kernels import Arrays, apply_to_groups, squared_chords, unit_vectors
+from odograph.functions.space import chord_of
+from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups, squared_chords, unit_vectors
 from odograph.operators.series import SLICE
 from odograph.storage.scratch import materialize, materialize_counted
 from odograph.tracks.fixes import TRACK, ordered_fixes
@@ -24,7 +23,8 @@ from odograph.tracks.fixes import TRACK, ordered_fixes
 STAY_RADIUS_KM = 0.2
 MIN_STAY_S = 20 * MINUTE
 
-_SQUARED_CHORD = (2 * math.sin(STAY_RADIUS_KM / EARTH_RADIUS_KM / 2)) ** 2
+_SQUARED_CHORD = (chord_of(STAY_RADIUS_KM) / EARTH_RADIUS_KM) ** 2
+_SLICE_KEY = [*TRACK, SLICE]
 _ANCHOR = ("since", "latitude", "longitude")
 _SUMS = ("fixes", "latitude_sum", "longitude_sum")
 _RUN = (
@@ -32,6 +32,9 @@ _RUN = (
     "fixes long, latitude_sum double, longitude_sum double, is_open boolean"
 )
 
+# More seconds than lie between any two timestamps.
+_AEON_S = 2**40
+
 
 def stay_points(points: DataFrame) -> DataFrame:
     """One row per stay, with its times, its number of fixes and their mean position."""
@@ -40,12 +43,12 @@ def stay_points(points: DataFrame) -> DataFrame:
         ordered_fixes(points)
         .with_columns(since=second, until=second, fixes=F.lit(1).cast("long"))
         .with_columns(latitude_sum=F.col("latitude"), longitude_sum=F.col("longitude"))
-        .transform(lambda rows: rows.drop("recorded_at"))
+        .drop("recorded_at")
     )
-    found = apply_to_groups(runs.whole, TRACK, _ANCHOR, _find_stays, _RUN)
+    found = apply_to_many_groups(runs.whole, TRACK, _ANCHOR, _find_stays, _RUN)
     if runs.sliced is not None:
         found = found.unionByName(_search_slices(runs.sliced))
-    return found.where(F.expr("until - since") >= MIN_STAY_S).select(
+    return found.where(_is_stay()).select(
         *TRACK,
         from_epoch_seconds("since").alias("arrived_at"),
         from_epoch_seconds("until").alias("left_at"),
@@ -55,49 +58,74 @@ def stay_points(points: DataFrame) -> DataFrame:
     )
 
 
-def _search_slices(runs: DataFrame) -> DataFrame:
-    slice_key = [*TRACK, SLICE]
-    following = F.lead(SLICE).over(Window.partitionBy(*TRACK).orderBy(SLICE))
-    slices = runs.select(*slice_key).distinct().withColumn("following", following)
-    links = materialize(slices.where("following IS NOT NULL").withColumn("is_open", F.lit(True)))
+def _is_stay() -> Column:
+    return F.expr("until - since") >= MIN_STAY_S
 
+
+def _search_slices(runs: DataFrame) -> DataFrame:
     def search(rows: DataFrame) -> DataFrame:
-        return apply_to_groups(rows, slice_key, _ANCHOR, _find_stays, _RUN)
+        return apply_to_many_groups(rows, _SLICE_KEY, _ANCHOR, _find_stays, _RUN)
 
+    totals = runs.groupBy(*_SLICE_KEY).agg(*(F.sum(name).alias(f"own_{name}") for name in _SUMS))
+    slices = materialize(totals.withColumn("following", F.lead(SLICE).over(Window.partitionBy(*TRACK).orderBy(SLICE))))
     found, handed = materialize(search(runs)), runs.limit(0)
     while True:
-        due = found.join(links, [*slice_key, "is_open"]).withColumn(SLICE, F.col("following")).select(runs.columns)
+        due = materialize(_handed_on(found, slices).select(runs.columns))
         differences = due.subtract(handed).union(handed.subtract(due))
-        outdated, count = materialize_counted(differences.select(*slice_key).distinct())
+        outdated, count = materialize_counted(differences.select(*_SLICE_KEY).distinct())
         if count == 0:
-            return found.join(links, [*slice_key, "is_open"], "left_anti").drop(SLICE)
-        redone = search(runs.union(due).join(outdated, slice_key, "left_semi"))
-        found, handed = materialize(found.join(outdated, slice_key, "left_anti").unionByName(redone)), due
+            final = found.join(slices, _SLICE_KEY).where("NOT is_open OR following IS NULL")
+            return final.select(found.columns).drop(SLICE)
+        redone = search(runs.union(due).join(outdated, _SLICE_KEY, "left_semi"))
+        found, handed = materialize(found.join(outdated, _SLICE_KEY, "left_anti").unionByName(redone)), due
 
 
-def _find_stays(runs: Arrays) -> Arrays:
-    """The stays among ordered runs, and the open end: one row if it is a stay already, else its rows unchanged."""
-    size = len(runs["since"])
+def _handed_on(found: DataFrame, slices: DataFrame) -> DataFrame:
+    """The open end of each slice, as input of the ``following`` one.
+
+    A slice that has only prolonged the stay handed to it is expected to do so again. A stay of any length thus
+    reaches all its slices in one pass, and the next pass checks that guess.
+    """
+    ends = found.where("is_open").join(slices.where("following IS NOT NULL"), _SLICE_KEY)
+    along = Window.partitionBy(*TRACK).orderBy(SLICE)
+    prolongs = (F.lag("following").over(along) == F.col(SLICE)) & F.expr("fixes > own_fixes")
+    stays = ends.where(_is_stay()).withColumn("prolongs", prolongs)
+    stays = stays.withColumn("stay_no", F.expr("sum(IF(prolongs, 0, 1))").over(along))
+
+    so_far = Window.partitionBy(*TRACK, "stay_no").orderBy(SLICE)
+    anchors = {name: F.first(name).over(so_far) for name in _ANCHOR}
+    sums = {name: F.expr(f"sum(IF(prolongs, own_{name}, {name}))").over(so_far) for name in _SUMS}
+    prolonged = stays.withColumns(anchors | sums).select(ends.columns)
+    return prolonged.union(ends.where(~_is_stay())).withColumn(SLICE, F.col("following"))
+
+
+def _find_stays(runs: Arrays) -> tuple[np.ndarray, Arrays]:
+    """Each group's stays, and its open end: one row if that is a stay already, else its rows unchanged."""
     vectors = unit_vectors(runs["latitude"], runs["longitude"])
-    long_enough = np.searchsorted(runs["until"], runs["since"] + MIN_STAY_S)
-    still_near = squared_chords(vectors, vectors[np.minimum(long_enough, size - 1)]) <= _SQUARED_CHORD
+    group = np.cumsum(runs[ROW_NO] == 1)
+    group_end = np.searchsorted(group, group, side="right")
+    # The row that a run has to include to be a stay. Most anchors are ruled out by that row alone.
+    decisive = np.searchsorted(group * _AEON_S + runs["until"], group * _AEON_S + runs["since"] + MIN_STAY_S)
+    is_hopeful = squared_chords(vectors, vectors[np.minimum(decisive, group_end - 1)]) <= _SQUARED_CHORD
 
     ranges, resume = [], 0
-    for anchor in np.flatnonzero(still_near).tolist():
+    for anchor in np.flatnonzero(is_hopeful).tolist():
         if anchor < resume:
             continue
-        end = _run_end(vectors, anchor)
-        if end > long_enough[anchor]:
-            ranges.append((anchor, end, end == size))
+        end = _run_end(vectors[: group_end[anchor]], anchor)
+        is_open = end == group_end[anchor]
+        if end > decisive[anchor]:
+            ranges.append((anchor, end, is_open))
+            resume = end
+        elif is_open:
+            ranges.extend((row, row + 1, True) for row in range(anchor, end))
             resume = end
-        elif end == size:
-            ranges.extend((row, row + 1, True) for row in range(anchor, size))
-            break
 
-    starts, ends, is_open = (np.array(values) for values in zip(*ranges))
+    starts, ends, is_open = map(np.array, zip(*ranges))
     bounds = np.column_stack([starts, ends]).ravel()
+    anchors = {name: runs[name][starts] for name in _ANCHOR}
     sums = {name: np.add.reduceat(np.append(runs[name], 0), bounds)[::2] for name in _SUMS}
-    return {name: runs[name][starts] for name in _ANCHOR} | sums | {"until": runs["until"][ends - 1], "is_open": is_open}
+    return starts, anchors | sums | {"until": runs["until"][ends - 1], "is_open": is_open}
 
 
 def _run_end(vectors: np.ndarray, anchor: int) -> int:

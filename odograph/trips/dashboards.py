@@ -1,41 +1,58 @@
 """Travel totals cut by month, weekday, hour and day, as dashboards show them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY, HOUR, WEEK, epoch_seconds, month_start
+from odograph.operators.ranking import first_per_key
 
+_CUBE = ("user_id", "label", "month_start")
+_HOURS_PER_DAY = DAY // HOUR
 _HOURS_PER_WEEK = WEEK // HOUR
+_DAYS_PER_WEEK = WEEK // DAY
 
 # The first day of 1970 was a Thursday.
 _MONDAY_TO_EPOCH = 3 * DAY
 
 
 def travel_cube(days: DataFrame) -> DataFrame:
-    """``daily_totals`` by user, mode and month with all subtotals, and exact counts of users and user-days."""
-    monthly = days.withColumns({"month_start": month_start("point_date"), "traveller": F.col("user_id")})
-    return monthly.cube("user_id", "label", "month_start").agg(
+    """``daily_totals`` by user, mode and month with all subtotals, and exact counts of users and user-days.
+
+    A plain cube with two distinct counts would copy each input row 24 times. Here each dimension gets its subtotal
+    from the already reduced step before, and a month's dates travel as a bit mask, so nothing is counted distinctly.
+    """
+
+    def with_subtotal_over(dimension: str, rows: DataFrame) -> GroupedData:
+        others = [name for name in _CUBE if name != dimension]
+        return rows.groupingSets([_CUBE, others], *_CUBE)
+
+    def sums(*names: str) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    months = with_subtotal_over("label", days.withColumn("month_start", month_start("point_date"))).agg(
         F.sum("daily_distance_km").alias("distance_km"),
         F.sum("daily_duration_h").alias("duration_h"),
-        F.count_distinct("traveller").alias("users"),
-        F.count_distinct("traveller", "point_date").alias("user_days"),
+        F.expr("bit_count(bit_or(shiftleft(1L, day(point_date)))) AS user_days"),
+    )
+    users = with_subtotal_over("month_start", months).agg(*sums("distance_km", "duration_h", "user_days"))
+    return with_subtotal_over("user_id", users).agg(
+        *sums("distance_km", "duration_h"), F.count("*").alias("users"), *sums("user_days")
     )
 
 
 def monthly_mode_share(days: DataFrame) -> DataFrame:
     """Each mode's share of a month's ``daily_totals``, beside its share of the distance in the month before."""
-    months = days.groupBy(month_start("point_date").alias("month"), "label").agg(
-        F.sum("daily_distance_km").alias("km"), F.sum("daily_duration_h").alias("hours")
-    )
     # Each row also appears in the following month, so that month knows the totals before it even for absent modes.
-    both = months.withColumn("age", F.explode(F.lit([0, 1])))
-    sums = both.groupBy(F.add_months("month", F.col("age")).alias("month_start"), "label").agg(
-        F.expr("sum(km) FILTER (WHERE age = 0) AS distance"),
-        F.expr("sum(hours) FILTER (WHERE age = 0) AS duration"),
-        F.expr("coalesce(sum(km) FILTER (WHERE age = 1), 0) AS previous_distance"),
+    both = days.withColumn("age", F.explode(F.lit([0, 1])))
+    sums = both.groupBy(F.add_months(month_start("point_date"), F.col("age")).alias("month_start"), "label").agg(
+        F.expr("sum(daily_distance_km) FILTER (WHERE age = 0) AS distance"),
+        F.expr("sum(daily_duration_h) FILTER (WHERE age = 0) AS duration"),
+        F.expr("coalesce(sum(daily_distance_km) FILTER (WHERE age = 1), 0) AS previous_distance"),
     )
-    month = Window.partitionBy("month_start")
-    shares = {f"{n}_share": F.try_divide(n, F.sum(n).over(month)) for n in ("distance", "duration", "previous_distance")}
+    shares = {
+        f"{name}_share": F.try_divide(name, F.sum(name).over(Window.partitionBy("month_start")))
+        for name in ("distance", "duration", "previous_distance")
+    }
     return sums.withColumns(shares).where("distance IS NOT NULL").select("month_start", "label", *shares)
 
 
@@ -53,20 +70,23 @@ def weekly_travel_profile(segments: DataFrame) -> DataFrame:
     since, until, week_hour = F.col("since"), F.col("until"), F.col("week_hour")
     first = F.floor(since / HOUR)
     last = F.least(F.floor(F.greatest(until - 1, since) / HOUR), first + _HOURS_PER_WEEK - 1)
-    spread = timed.withColumn("week_hour", F.explode(F.sequence(first, last)))
-    spread = spread.withColumn("week_hour", F.pmod(week_hour, _HOURS_PER_WEEK))
+    spread = timed.withColumn("hour_no", F.explode(F.sequence(first, last)))
+    spread = spread.withColumn("week_hour", F.pmod("hour_no", _HOURS_PER_WEEK))
 
-    def seconds_in_hour_before(instant: Column) -> Column:
+    def seconds_in_week_hour_before(instant: Column) -> Column:
         elapsed = instant - week_hour * HOUR
         return F.floor(elapsed / WEEK) * HOUR + F.least(F.pmod(elapsed, WEEK), F.lit(HOUR))
 
-    seconds = seconds_in_hour_before(until) - seconds_in_hour_before(since)
+    seconds = seconds_in_week_hour_before(until) - seconds_in_week_hour_before(since)
     share = F.coalesce(F.try_divide(seconds, until - since), F.lit(1.0))
-    return spread.groupBy(
+    slots = spread.groupBy(
         "label",
-        (F.floor(week_hour / 24) + 1).cast("int").alias("weekday_no"),
-        (week_hour % 24).cast("int").alias("hour_of_day"),
-    ).agg(F.sum(F.col("dist_part_km") * share).alias("distance_km"), (F.sum(seconds) / HOUR).alias("duration_h"))
+        (F.floor(week_hour / _HOURS_PER_DAY) + 1).cast("int").alias("weekday_no"),
+        (week_hour % _HOURS_PER_DAY).cast("int").alias("hour_of_day"),
+    )
+    return slots.agg(
+        F.sum(F.col("dist_part_km") * share).alias("distance_km"), (F.sum(seconds) / HOUR).alias("duration_h")
+    )
 
 
 def rolling_daily_distance(days: DataFrame) -> DataFrame:
@@ -74,29 +94,27 @@ def rolling_daily_distance(days: DataFrame) -> DataFrame:
 
     The windows see one row per user and date, so the calendar bounds them.
     """
-    by_date = Window.partitionBy("user_id").orderBy("point_date")
     travelled = days.groupBy("user_id", "point_date").agg(F.sum("daily_distance_km").alias("km"))
-    spans = travelled.withColumn("until", F.coalesce(F.date_sub(F.lead("point_date").over(by_date), 1), "point_date"))
+    next_travel_day = F.lead("point_date").over(Window.partitionBy("user_id").orderBy("point_date"))
+    spans = travelled.withColumn("until", F.coalesce(F.date_sub(next_travel_day, 1), "point_date"))
     calendar = spans.withColumn("calendar_date", F.explode(F.sequence("point_date", "until")))
 
     is_travel_day = F.expr("calendar_date = point_date")
     distance = F.when(is_travel_day, F.col("km")).otherwise(0.0)
     series = Window.partitionBy("user_id").orderBy("calendar_date")
     last_rest = F.max(F.when(~is_travel_day, F.col("calendar_date"))).over(series)
+    streak = F.coalesce(F.datediff("calendar_date", last_rest), F.row_number().over(series))
     return calendar.select(
         "user_id",
         "calendar_date",
         distance.alias("distance_km"),
-        F.sum(distance).over(series.rowsBetween(-6, 0)).alias("week_km"),
-        F.coalesce(F.datediff("calendar_date", last_rest), F.row_number().over(series)).cast("long").alias("streak_days"),
+        F.sum(distance).over(series.rowsBetween(1 - _DAYS_PER_WEEK, 0)).alias("week_km"),
+        streak.cast("long").alias("streak_days"),
     )
 
 
 def longest_trips(trips: DataFrame, per_mode: int = 10) -> DataFrame:
-    """The longest ``moving_trips`` of each mode. Lengths tie to the metre, so rounding noise cannot reorder them.
-
-    Spark applies the rank limit before the shuffle too, so a mode's task gets only each partition's best trips.
-    """
-    ranking = Window.partitionBy("label").orderBy(F.expr("round(total_distance_km * 1000)").desc(), "label_id")
-    best = trips.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= per_mode)
+    """The longest ``moving_trips`` of each mode. Lengths tie to the metre, so rounding noise cannot reorder them."""
+    metres = F.round(F.col("total_distance_km") * 1000)
+    best = first_per_key(trips, ["label"], [metres.desc(), "label_id"], per_mode)
     return best.select("label", "rank_no", "label_id", "user_id", "start_time", "total_distance_km", "total_duration_h")

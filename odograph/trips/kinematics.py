@@ -1,24 +1,19 @@
-"""How trips move: speeds and their distribution, acceleration, turns and climbing."""
-
-from dataclasses import replace
+"""How each trip moves: speed, acceleration, turns, climbing, and where its time goes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import named
 from odograph.functions.clock import seconds_between
-from odograph.functions.geo import Position, bearing_degrees, great_circle_km, position, turn_degrees
-from odograph.operators.percentiles import exact_percentiles
+from odograph.functions.geo import Position, bearing_degrees, differ, great_circle_km, position, turn_degrees
 from odograph.operators.series import Series
-from odograph.storage.scratch import materialize
-from odograph.trips.labelling import TRIP, Trips
-from odograph.trips.segments import ordered_segments
+from odograph.trips.labelling import Trips
+from odograph.trips.segments import is_segment, ordered_segments, ordered_steps
 
 SLOW_KMH = 3.0
 TURN_DEGREES = 30.0
 UNKNOWN_ALTITUDE_FT = -777.0
 METRES_PER_FOOT = 0.3048
-SPEED_PERCENTILES = {"p50_kmh": 0.5, "p85_kmh": 0.85, "p95_kmh": 0.95}
 
 
 def with_motion(steps: Series) -> Series:
@@ -42,7 +37,7 @@ def motion_features() -> dict[str, Column]:
     slow_hours = F.when(F.col("kmh") < SLOW_KMH, F.col("time_part_h")).otherwise(0.0)
     return {
         "segments": F.count("km"),
-        "mean_speed_kmh": F.sum("km") / F.sum("time_part_h"),
+        "mean_speed_kmh": F.expr("sum(km) / sum(time_part_h)"),
         "max_speed_kmh": F.max("kmh"),
         "slow_share": F.sum(slow_hours) / F.sum("time_part_h"),
         "max_acceleration": F.max("acceleration"),
@@ -60,43 +55,31 @@ def trip_features(trips: Trips) -> DataFrame:
 def trip_elevation(trips: Trips) -> DataFrame:
     """Climb, descent and extreme altitudes in metres. The points must carry ``altitude_ft``."""
     feet = F.col("altitude_ft")
+    # Spark takes NaN for larger than infinity, so this test excludes both.
     is_known = (F.abs(feet) < float("inf")) & (feet != UNKNOWN_ALTITUDE_FT)
-    profile = replace(trips, points=trips.points.where(is_known)).in_order("altitude_ft")
+    steps = trips.with_points(is_known).in_order("altitude_ft").with_neighbours(["altitude_ft"], previous=-1).rows()
     rise = feet - F.col("previous_altitude_ft")
-    measures = {
+    in_feet = {
         "climb_m": F.sum(F.when(rise > 0, rise).otherwise(0.0)),
         "descent_m": F.sum(F.when(rise < 0, -rise).otherwise(0.0)),
         "lowest_m": F.min(feet),
         "highest_m": F.max(feet),
     }
-    steps = profile.with_neighbours(["altitude_ft"], previous=-1).rows()
-    in_metres = ((value * METRES_PER_FOOT).alias(name) for name, value in measures.items())
-    return steps.groupBy("label_id", "user_id", "label").agg(*in_metres)
-
-
-def _speeds(trips: Trips) -> DataFrame:
-    return ordered_segments(trips).where("time_part_h > 0").rows()
-
+    in_metres = {name: value * METRES_PER_FOOT for name, value in in_feet.items()}
+    return steps.groupBy("label_id", "user_id", "label").agg(*named(in_metres))
 
-def speed_percentiles(trips: Trips) -> DataFrame:
-    """Exact percentiles of the segment speeds of each mode."""
-    speeds = materialize(_speeds(trips).select("label", "speed_kmh"))
-    return exact_percentiles(speeds, ["label"], "speed_kmh", SPEED_PERCENTILES).withColumnRenamed("size", "segments")
 
+def trip_time_budget(trips: Trips) -> DataFrame:
+    """Per trip with a point, its ``labelled_s`` split into four parts, of which the reports count only the first.
 
-def approximate_speed_percentiles(trips: Trips, rank_error: float = 0.002) -> DataFrame:
-    """Percentiles per mode and hour of day in one pass, from sketches whose ranks are off by at most ``rank_error``."""
-    estimates = F.percentile_approx("speed_kmh", list(SPEED_PERCENTILES.values()), int(1 / rank_error))
-    groups = _speeds(trips).groupBy("label", F.hour("recorded_at").alias("hour_of_day"))
-    return groups.agg(F.count("*").alias("segments"), *(estimates[i].alias(n) for i, n in enumerate(SPEED_PERCENTILES)))
-
-
-def implausible_trips(totals: DataFrame, factor: float = 3.0) -> DataFrame:
-    """The rows of ``trip_totals`` that are over ``factor`` times faster or slower than their mode's median."""
-    speed, median = F.col("speed_kmh"), F.col("median_kmh")
-    timed = totals.where("total_duration_h > 0")
-    speeds = materialize(timed.selectExpr(*TRIP, "total_distance_km / total_duration_h AS speed_kmh"))
-    medians = exact_percentiles(speeds, ["label"], "speed_kmh", {"median_kmh": 0.5})
-    verdict = F.when(speed > median * factor, "too_fast").when(speed < median / factor, "too_slow")
-    judged = speeds.join(medians, "label").select("label_id", "user_id", "label", speed, median, verdict.alias("verdict"))
-    return judged.where("verdict IS NOT NULL")
+    They are ``moving_s``, ``standing_s`` between equal positions, ``undefined_s`` in steps too short to have a
+    length, and ``unrecorded_s`` before the first point and after the last.
+    """
+    start, end = position(), position("next_")
+    kind = F.when(is_segment(start, end), "moving").when(differ(start, end), "undefined").otherwise("standing")
+    seconds = F.zeroifnull(seconds_between("recorded_at", "next_recorded_at"))
+    steps = ordered_steps(trips).with_columns(kind=kind, seconds=seconds).rows()
+    labelled = seconds_between("start_time", "end_time").alias("labelled_s")
+    parts = (F.expr(f"sum(IF(kind = '{name}', seconds, 0)) AS {name}_s") for name in ("moving", "standing", "undefined"))
+    budgets = steps.groupBy("label_id", "user_id", "label", labelled).agg(*parts)
+    return budgets.withColumn("unrecorded_s", F.expr("labelled_s - moving_s - standing_s - undefined_s"))

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY, HOUR
-from odograph.operators.intervals import BUCKET, Strategy, interval_join
+from odograph.operators.intervals import Strategy, interval_join
 from odograph.operators.series import Series, cut_into_slices
 from odograph.operators.skew import heavy_keys, light_rows
 from odograph.sources.cleaning import clean_labels, clean_points
 from odograph.sources.tables import read_labels, read_points
 
 TRIP = ("user_id", "label", "label_id")
+
+# The order of a trip's points. The columns after the time only make ties come out the same in every run.
 POINT_ORDER = ("recorded_at", "trajectory_id", "latitude", "longitude")
 
 
 @dataclass(frozen=True)
 class Trips:
-    """Clean points and labels, and the users among them who are too large for the plain route.
+    """Clean points and labels, and a predicate for the users among them who are too large for one task.
 
-    Light users are matched day by day. Heavy users are matched hour by hour, and lose their repeated points
-    first wherever repeats cannot change the result.
+    Light users are matched day by day, heavy users hour by hour.
     """
 
     points: DataFrame
@@ -38,31 +40,35 @@ class Trips:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *point_columns: str) -> Trips:
+        """The trips of a data folder's feed and diary."""
         return cls.of(read_points(spark, data_dir), read_labels(spark, data_dir), *point_columns)
 
-    def by_modes(self, modes: tuple[str, ...]) -> Trips:
+    def by_modes(self, modes: Sequence[str]) -> Trips:
         """Only the trips whose label is exactly one of ``modes``."""
         return replace(self, labels=self.labels.where(F.col("label").isin(*modes)))
 
-    def light_matches(self, strategy: Strategy = "auto") -> DataFrame:
-        points, labels = (light_rows(rows, self.heavy_users) for rows in (self.points, self.labels))
-        return interval_join(points, labels, width=DAY, strategy=strategy)
+    def with_points(self, condition: Column) -> Trips:
+        """The same labels over only the points that meet a condition."""
+        return replace(self, points=self.points.where(condition))
 
-    def heavy_matches(self, strategy: Strategy = "auto", keep_repeats: bool = False) -> DataFrame | None:
-        if self.heavy_users is None:
-            return None
-        points, labels = (rows.where(self.heavy_users) for rows in (self.points, self.labels))
-        return interval_join(points if keep_repeats else points.distinct(), labels, width=HOUR, strategy=strategy)
+    def split(self) -> tuple[Trips, Trips | None]:
+        """The trips of the light users, and those of the heavy users if there are any."""
+        heavy = self.heavy_users
+        light = Trips(light_rows(self.points, heavy), light_rows(self.labels, heavy), None)
+        return light, None if heavy is None else Trips(self.points.where(heavy), self.labels.where(heavy), F.lit(True))
 
-    def labelled_points(self, strategy: Strategy = "auto") -> DataFrame:
-        """One row per point and label that holds it, both ends included. Repeated points stay repeated."""
-        light, heavy = self.light_matches(strategy), self.heavy_matches(strategy, keep_repeats=True)
-        matches = light if heavy is None else light.unionByName(heavy)
+    def labelled_points(self, strategy: Strategy = "auto", repeats_matter: bool = True) -> DataFrame:
+        """One row per point and label that holds it, both ends included. See ``interval_join`` for the options."""
+        width = DAY if self.heavy_users is None else F.when(self.heavy_users, HOUR).otherwise(DAY)
+        matches = interval_join(self.points, self.labels, width=width, strategy=strategy, repeats_matter=repeats_matter)
         return matches.select(*self.points.columns, "label_id", "start_time", "end_time", "label")
 
     def in_order(self, *tie_breakers: str) -> Series:
         """Each trip's points in travel order, across trajectories. A repeated point may appear once or more."""
         keys, order = ["label_id"], [*POINT_ORDER, *tie_breakers]
-        heavy = self.heavy_matches()
-        sliced = None if heavy is None else cut_into_slices(heavy.drop(BUCKET), keys, order)
-        return Series(keys, order, self.light_matches().drop(BUCKET), sliced)
+        light, heavy = self.split()
+        whole = light.labelled_points(repeats_matter=False)
+        if heavy is None:
+            return Series(keys, order, whole)
+        matches = replace(heavy, points=heavy.points.distinct()).labelled_points()
+        return Series(keys, order, whole, cut_into_slices(matches, keys, order))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from odograph.sources.cleaning import clean_labels
 from odograph.sources.tables import read_labels
 from odograph.storage.scratch import scratch_path
-from odograph.trips import dashboards, geojson, kinematics, segments, totals
+from odograph.trips import dashboards, geojson, kinematics, segments, speeds, totals
 from odograph.trips.labelling import Trips
-from odograph.trips.totals import read_pieces
+from odograph.trips.pieces import read_pieces
 
 
 def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips far too fast or too slow for their mode, which point to wrong labels or faulty loggers."""
-    return kinematics.implausible_trips(trip_totals(spark, data_dir))
+    return speeds.implausible_trips(trip_totals(spark, data_dir))
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,19 @@ def trip_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinematics.trip_elevation(Trips.read(spark, data_dir, "altitude_ft"))
 
 
+def trip_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each trip's moving time is shorter than its diary entry: standing still, tiny steps or no recording."""
+    return kinematics.trip_time_budget(Trips.read(spark, data_dir))
+
+
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, 85th and 95th percentile of each mode's speeds."""
-    return kinematics.speed_percentiles(Trips.read(spark, data_dir))
+    return speeds.speed_percentiles(Trips.read(spark, data_dir))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated speed percentiles per mode and hour of day."""
-    return kinematics.approximate_speed_percentiles(Trips.read(spark, data_dir))
+    return speeds.approximate_speed_percentiles(Trips.read(spark, data_dir))
 
 
 def travel_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions import is_not_true
 from odograph.functions.clock import hours_between
-from odograph.functions.geo import Position, central_cosine, cosine_law_km, differ, position, speed_kmh
+from odograph.functions.geo import COORDINATES, Position, central_cosine, cosine_law_km, differ, position, speed_kmh
 from odograph.operators.series import Series
 from odograph.sources.cleaning import FIX
 from odograph.trips.labelling import TRIP, Trips
@@ -28,19 +29,25 @@ def is_segment(start: Position, end: Position) -> Column:
     return differ(start, end) & (F.abs(central_cosine(start, end)) <= 1)
 
 
+def ordered_steps(trips: Trips) -> Series:
+    """Each trip's points with the ``next_`` point's time and position, and the ``time_part_h`` until then."""
+    steps = trips.in_order().with_neighbours(FIX, next=1)
+    return steps.with_columns(time_part_h=hours_between("recorded_at", "next_recorded_at"))
+
+
 def ordered_segments(trips: Trips) -> Series:
-    """Each trip's segments in travel order, with ``dist_part_km``, ``time_part_h`` and ``speed_kmh``."""
+    """The ``ordered_steps`` that are segments, with their ``dist_part_km`` and ``speed_kmh``."""
     start, end = position(), position("next_")
     return (
-        trips.in_order()
-        .with_neighbours(FIX, next=1)
+        ordered_steps(trips)
         .where(is_segment(start, end))
-        .with_columns(dist_part_km=cosine_law_km(start, end), time_part_h=hours_between("recorded_at", "next_recorded_at"))
+        .with_columns(dist_part_km=cosine_law_km(start, end))
         .with_columns(speed_kmh=speed_kmh("dist_part_km", "time_part_h"))
     )
 
 
 def trip_segments(trips: Trips) -> DataFrame:
+    """One row of ``SEGMENT_COLUMNS`` per segment and trip that holds it."""
     return ordered_segments(trips).rows().select(*SEGMENT_COLUMNS)
 
 
@@ -52,5 +59,6 @@ def segment_speeds(trips: Trips) -> DataFrame:
 
 def trip_vertices(trips: Trips) -> Series:
     """Each trip's positions in order, numbered by ``vertex_no``, with consecutive equal ones taken once."""
-    steps = trips.in_order().with_neighbours(["latitude", "longitude"], previous=-1)
-    return steps.where(F.col("previous_latitude").isNull() | differ(position(), position("previous_"))).numbered("vertex_no")
+    stands_still = ~differ(position(), position("previous_"))
+    steps = trips.in_order().with_neighbours(COORDINATES, previous=-1)
+    return steps.where(is_not_true(stands_still)).numbered("vertex_no")

@@ -1,116 +1,68 @@
 """Distance and moving time per trip and per day, and their statistics per user and mode.
 
-Totals never build the segments as a table. The interval join leaves the points partitioned by user and time
-bucket, so the part of a trip within one bucket, a *piece*, is sorted and summed where it already lies. Only the
-pieces move again, to add the one segment between each piece and the next. Points are shuffled once, and no task
-sorts more than a day of one trip.
+Durations are moving time: the time between equal positions, and in steps of undefined length, doesn't count.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import HOUR, seconds_between
-from odograph.functions.geo import cosine_law_km, differ, position
-from odograph.operators.intervals import BUCKET, Strategy
-from odograph.sources.cleaning import FIX
-from odograph.trips.labelling import POINT_ORDER, TRIP, Trips
+from odograph.functions.clock import HOUR
+from odograph.functions.geo import COORDINATES
+from odograph.trips.labelling import TRIP
 
 MODE = ("user_id", "label")
 TRIP_TOTALS_SCHEMA = "user_id string, label string, label_id long, total_distance_km double, total_duration_h double"
 
 
-def _with_step(rows: DataFrame, start: str) -> DataFrame:
-    """Add ``step_km`` and ``step_s`` from the fix prefixed ``start`` to the next; null unless that is a segment."""
-    here, there = position(start), position("next_")
-    km = F.when(differ(here, there), F.nanvl(cosine_law_km(here, there), F.lit(None)))
-    seconds = seconds_between(f"{start}recorded_at", "next_recorded_at")
-    return rows.withColumn("step_km", km).withColumn("step_s", F.when(F.col("step_km").isNotNull(), seconds))
-
-
-def sum_pieces(matches: DataFrame, *bucket: str) -> DataFrame:
-    """One row per trip, date and ``bucket``: the sums over its inner segments, and its first and last fix."""
-    piece = ["user_id", *bucket, "label_id", "point_date"]
-    along = Window.partitionBy(*piece).orderBy(*POINT_ORDER)
-    neighbours = {f"next_{name}": F.lead(name).over(along) for name in FIX}
-    steps = _with_step(matches.withColumns(neighbours | {"before": F.lag("recorded_at").over(along)}), "")
-    ends = {"first": F.col("before").isNull(), "last": F.col("next_recorded_at").isNull()}
-    return steps.groupBy(*piece, "label", "start_time").agg(
-        F.sum("step_km").alias("km"),
-        F.sum("step_s").alias("seconds"),
-        *(F.max(F.when(is_end, F.col(name))).alias(f"{end}_{name}") for end, is_end in ends.items() for name in FIX),
-    )
-
-
-def link_pieces(pieces: DataFrame) -> DataFrame:
-    """Add to each piece the segment that leaves it. ``km`` and ``seconds`` are null in pieces without segments."""
-    along = Window.partitionBy("label_id").orderBy("first_recorded_at")
-    linked = _with_step(pieces.withColumns({f"next_{n}": F.lead(f"first_{n}").over(along) for n in FIX}), "last_")
-
-    def plus(inner: str, leaving: str) -> Column:
-        return F.coalesce(F.col(inner) + F.col(leaving), inner, leaving)
-
-    return linked.withColumns({"km": plus("km", "step_km"), "seconds": plus("seconds", "step_s")}).select(pieces.columns)
-
-
-def trip_pieces(trips: Trips, strategy: Strategy = "shuffle") -> DataFrame:
-    """The linked pieces of all trips. Broadcasting the labels only pays if they hold a small part of the points."""
-    pieces = sum_pieces(trips.light_matches(strategy), BUCKET)
-    heavy = trips.heavy_matches()
-    if heavy is not None:
-        # Moving on by trip spreads a pile of overlapping labels, and leaves Spark free to split the join.
-        pieces = pieces.unionByName(sum_pieces(heavy.repartition("label_id", BUCKET), BUCKET))
-    return link_pieces(pieces)
-
-
-def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_pieces(Trips.read(spark, data_dir))
-
-
 def trip_summaries(pieces: DataFrame) -> DataFrame:
-    """One row per trip with a point: its ``start_time``, its ends, and its totals, which are null if it never moves."""
-    coordinates = ("latitude", "longitude")
+    """One row per trip with a point: its start time, its two ends, and its totals, which are null if it never moves."""
     return pieces.groupBy(*TRIP, "start_time").agg(
         F.sum("km").alias("total_distance_km"),
         (F.sum("seconds") / HOUR).alias("total_duration_h"),
-        *(F.min_by(f"first_{name}", "first_recorded_at").alias(f"origin_{name}") for name in coordinates),
-        *(F.max_by(f"last_{name}", "last_recorded_at").alias(f"destination_{name}") for name in coordinates),
+        *(F.min_by(f"first_{name}", "point_date").alias(f"origin_{name}") for name in COORDINATES),
+        *(F.max_by(f"last_{name}", "point_date").alias(f"destination_{name}") for name in COORDINATES),
     )
 
 
 def moving_trips(pieces: DataFrame) -> DataFrame:
     """The summaries of the trips that have a segment."""
-    return trip_summaries(pieces).where(F.col("total_distance_km").isNotNull())
+    return trip_summaries(pieces).where("total_distance_km IS NOT NULL")
 
 
 def trip_totals(pieces: DataFrame) -> DataFrame:
+    """Distance and moving time of each trip that has a segment."""
     return moving_trips(pieces).select(*TRIP, "total_distance_km", "total_duration_h")
 
 
 def daily_totals(pieces: DataFrame) -> DataFrame:
     """Totals per user, mode and date. A segment counts for the date of its first point, once per trip holding it."""
-    days = pieces.where(F.col("km").isNotNull()).groupBy(*MODE, "point_date")
+    days = pieces.where("km IS NOT NULL").groupBy(*MODE, "point_date")
     return days.agg(F.sum("km").alias("daily_distance_km"), (F.sum("seconds") / HOUR).alias("daily_duration_h"))
 
 
-def _statistics(value: str, name: str, functions: tuple[str, ...]) -> list[Column]:
-    return [F.call_function(function, F.col(value)).alias(f"{function}_{name}") for function in functions]
-
-
 def mode_statistics(totals: DataFrame) -> DataFrame:
     """Per user and mode, from ``trip_totals``: the number of trips and the range and mean of their totals."""
     return totals.groupBy(*MODE).agg(
         F.count("*").alias("number_of_trips"),
-        *_statistics("total_distance_km", "trip_km", ("min", "max", "avg")),
-        *_statistics("total_duration_h", "trip_duration_h", ("max", "min", "avg")),
+        *_statistics(("min", "max", "avg"), "total_distance_km", "trip_km"),
+        *_statistics(("max", "min", "avg"), "total_duration_h", "trip_duration_h"),
     )
 
 
 def daily_statistics(days: DataFrame) -> DataFrame:
     """Per user and mode, from ``daily_totals``: range and mean over the days on which the mode was used."""
-    measures = ("daily_distance_km", "daily_duration_h")
-    return days.groupBy(*MODE).agg(*(s for name in measures for s in _statistics(name, name, ("max", "min", "avg"))))
+    return days.groupBy(*MODE).agg(
+        *_statistics(("max", "min", "avg"), "daily_distance_km", "daily_distance_km"),
+        *_statistics(("max", "min", "avg"), "daily_duration_h", "daily_duration_h"),
+    )
 
 
 def distinct_modes(labels: DataFrame) -> DataFrame:
     """The modes that clean labels name, as they were typed."""
     return labels.select("label").distinct()
+
+
+def _statistics(functions: Sequence[str], value: str, name: str) -> list[Column]:
+    return [F.expr(f"{function}({value}) AS {function}_{name}") for function in functions]
