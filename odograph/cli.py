@@ -1,19 +1,74 @@
-"""Command line of the report jobs."""
+"""Travel analytics over GPS logs and travel diaries."""
 
 import argparse
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
+from odograph import catalog
 from odograph.plans.jobs import JOBS_BY_NAME, run_job
 from odograph.session import build_session
+from odograph.sources.archive import open_archive, watch_folder
+from odograph.streaming.archive_ingest import ArchiveIngest
+
+_ARCHIVE = "a folder tree of logs and diaries, or a .parquet table with one row per file"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="odograph", description="Write a travel report from GPS logs and diaries.")
-    parser.add_argument("--job", required=True, choices=JOBS_BY_NAME, help="the report to write")
-    parser.add_argument("--input", required=True, help="a folder tree, or a .parquet table with one row per file")
-    parser.add_argument("--output", required=True, help="the folder in which the run makes its own folder")
-    parser.add_argument("--debug", action="store_true", help="also write and preview every stage")
-    options = parser.parse_args(arguments)
+    """Run the command that the arguments name. Wrong arguments end the process before Spark starts."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("odograph").setLevel(logging.INFO)
+    options.command(options)
+
 
+def _report(options: argparse.Namespace) -> None:
+    """Write one of the three CSV reports from an archive."""
     spark = build_session(f"odograph {JOBS_BY_NAME[options.job].name}")
     print(run_job(spark, options.job, options.input, options.output, options.debug).report.path)
+
+
+def _analyse(options: argparse.Namespace) -> None:
+    """Run one analysis on the tables of a data folder and write its result as Parquet."""
+    spark = build_session(f"odograph {options.name}")
+    catalog.all_queries()[options.name](spark, options.input).write.parquet(options.output)
+
+
+def _pack(options: argparse.Namespace) -> None:
+    """Pack a folder tree into one table, so that later runs need not list and open every file."""
+    open_archive(build_session("odograph pack"), options.input).pack(options.output)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Load the files that have arrived since the last run into a point table and a label table."""
+    spark = build_session("odograph ingest")
+    ArchiveIngest(spark, options.output).catch_up(watch_folder(spark, options.input))
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the analyses and what each is for."""
+    for package in catalog.PACKAGES:
+        print(package)
+        for name, query in catalog.queries_of(package).items():
+            print(f"  {name:<31}{query.__doc__.splitlines()[0]}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="odograph", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], **paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        for option, meaning in paths.items():
+            added.add_argument(f"--{option}", required=True, help=meaning)
+        return added
+
+    report = add("report", _report, input=_ARCHIVE, output="the folder in which the run makes its own folder")
+    report.add_argument("--job", required=True, choices=JOBS_BY_NAME, help="the report to write")
+    report.add_argument("--debug", action="store_true", help="also write and preview every stage")
+    analyse = add("analyse", _analyse, input="the folder that holds the input tables", output="a new folder")
+    analyse.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="an analysis that 'list' shows")
+    add("pack", _pack, input="a folder tree of logs and diaries", output="a new table whose name ends in .parquet")
+    add("ingest", _ingest, input="the folder in which files arrive", output="the folder of the tables and checkpoint")
+    add("list", _list)
+    return parser

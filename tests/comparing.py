@@ -1,14 +1,20 @@
 """Running the plain SQL definitions in DuckDB, and comparing rows regardless of their order."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from odograph.definitions import plain_sql
 from odograph.sources.tables import SCHEMAS, table_path
 
+# The arc cosine magnifies the last bit of a sine, in which math libraries differ, to 0.2 m for a short step.
+ARC_COSINE_KM = 2e-4
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -21,33 +27,52 @@ _SPARK_TYPES = {
 }
 
 
-def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, table)).create_view(table)
-    return connection.sql(plain_sql(name))
+class Result(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+def fetched(rows: DataFrame) -> Result:
+    return Result(rows.dtypes, rows.collect())
 
 
-def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [round(value, 7) for value in row if isinstance(value, float)]
+def defined(name: str, data_dir: str) -> Result:
+    """What the SQL definition ``name`` gives for the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        relation = connection.sql(plain_sql(name))
+        types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in relation.types]
+        named = Row(*relation.columns)
+        return Result(list(zip(relation.columns, types)), [named(*row) for row in relation.fetchall()])
 
 
 def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e-8) -> None:
-    """Both hold the same rows equally often. Doubles may differ by ``tolerance``, or by a billionth of their size."""
+    """Both hold the same rows equally often. Doubles may differ by ``tolerance``, or in their ninth digit."""
+
+    def order(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [round(value, 7) for value in row if isinstance(value, float)]
 
     def equal(a, b) -> bool:
         if isinstance(a, float) and isinstance(b, float):
             return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
         return a == b
 
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
+    actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     differing = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(equal, a, e))]
-    assert (len(actual), differing[:3]) == (len(expected), [])
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}, such as {differing[:1]}"
+    assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 
-def assert_as_defined(result: DataFrame, name: str, data_dir: str, tolerance: float = 1e-8) -> None:
+def assert_as_defined(result: Result, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition ``name``."""
     expected = defined(name, data_dir)
-    assert result.dtypes == [(column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
-    assert_same_rows(result.collect(), expected.fetchall(), tolerance)
+    assert result.dtypes == expected.dtypes, f"{result.dtypes} instead of {expected.dtypes}"
+    assert_same_rows(result.rows, expected.rows, ARC_COSINE_KM if "acos(" in plain_sql(name) else 1e-8)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
