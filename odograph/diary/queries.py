@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.diary import chains, coverage, overlaps, timeline
+from odograph.diary import chains, corrections, coverage, overlaps, timeline
 from odograph.sources.tables import read_labels
 from odograph.trips.labelling import Trips
 from odograph.trips.queries import trip_totals
@@ -33,6 +33,11 @@ def nearest_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.nearest_label(Trips.read(spark, data_dir))
 
 
+def corrected_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's totals per mode as reported, and without what overlapping entries and GPS spikes add to them."""
+    return corrections.corrected_mode_totals(Trips.read(spark, data_dir))
+
+
 def journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Door-to-door journeys with their sequence of modes and their distance."""
     return chains.journeys(read_labels(spark, data_dir), trip_totals(spark, data_dir))

@@ -25,7 +25,7 @@ _ANSWER = "piece_start timestamp_ntz, label_id long, label string"
 def label_timeline(labels: DataFrame) -> DataFrame:
     """One row per stretch of time in which one entry wins. Ends are excluded, and ties go to the largest id."""
     entries = forward_labels(labels).where("start_time < end_time")
-    heavy = heavy_keys(labels, ["user_id"], weight=F.lit(_EVENTS_PER_ENTRY))
+    heavy = heavy_keys(labels, ["user_id"], weight=_EVENTS_PER_ENTRY)
     width = _CENTURY if heavy is None else F.when(heavy, HOUR).otherwise(_CENTURY)
     events = _openings(entries, width).unionByName(_questions(entries, width), allowMissingColumns=True)
     answers = apply_to_many_groups(events, BUCKET_KEY, _EVENT_ORDER, _sweep, _ANSWER)

@@ -88,7 +88,7 @@ def mode_statistics_rollup(spark: SparkSession, folder: str) -> Rollup:
 
 def trips_touched_by(trips: Trips, new_points: DataFrame, new_labels: DataFrame) -> DataFrame:
     """``label_id`` of the trips that are new or hold a new point, possibly repeated."""
-    holding = replace(trips, points=clean_points(new_points)).labelled_points(repeats_matter=False)
+    holding = replace(trips, points=clean_points(new_points)).labelled_fixes()
     return holding.select("label_id").union(new_labels.select("label_id"))
 
 

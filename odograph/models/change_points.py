@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import MINUTE, seconds_between
-from odograph.models.forests import KNOWN_MODES, mode_named
-from odograph.models.modes import predicted_windows
+from odograph.models.forests import KNOWN_MODES, is_test_user, mode_named
+from odograph.models.modes import fit_windows
+from odograph.models.movement import known_labels, window_movements
 from odograph.operators.series import Series
+from odograph.operators.skew import heavy_keys
 from odograph.sources.cleaning import clean_labels
 from odograph.storage.scratch import materialize
 from odograph.tracks.sessions import MAX_PAUSE_S
@@ -24,9 +26,10 @@ def infer_diary(trips: Trips, model_path: str) -> DataFrame:
     Every minute of recording is classified, and an entry ends where the smoothed mode changes or the recording
     pauses. ``confidence`` is the entry's mean probability. Without anything to learn from there are no entries.
     """
-    minutes = predicted_windows(trips, model_path, MINUTE, min_times=1)
-    minutes = minutes.select("user_id", "is_test", "first_at", "last_at", "chances")
-    smoothed = _smoothed(Series.of(minutes, ["user_id"], ["first_at"], trips.heavy_users))
+    windows = materialize(window_movements(trips.points, MINUTE))
+    predicted = fit_windows(windows, materialize(known_labels(windows, trips.labels)), model_path).predict(windows)
+    minutes = materialize(predicted.select("user_id", "first_at", "last_at", "chances"))
+    smoothed = _smoothed(Series.of(minutes, ["user_id"], ["first_at"], heavy_keys(minutes, ["user_id"])))
     entries = materialize(_runs(smoothed)).where("label IS NOT NULL")
     # Numbering a stored table makes the ids the same whenever the result is read or a task is run again.
     return entries.select(F.monotonically_increasing_id().alias("label_id"), "*")
@@ -59,7 +62,7 @@ def _smoothed(minutes: Series) -> Series:
 def _runs(minutes: Series) -> DataFrame:
     continues = F.expr("label = previous_label") & (seconds_between("previous_last_at", "first_at") <= MAX_PAUSE_S)
     numbered = minutes.with_neighbours(["label", "last_at"], previous=-1).numbered_runs("trip_no", continues).rows()
-    return numbered.groupBy("user_id", "trip_no", "label", "is_test").agg(
+    return numbered.groupBy("user_id", "trip_no", "label", is_test_user().alias("is_test")).agg(
         F.min("first_at").alias("start_time"),
         F.max("last_at").alias("end_time"),
         F.avg("confidence").alias("confidence"),

@@ -28,15 +28,15 @@ def classify_trips(trips: Trips, model_path: str) -> DataFrame:
 
 def classify_windows(trips: Trips, model_path: str) -> DataFrame:
     """The mode of every ``WINDOW_S`` of recording with at least ``MIN_WINDOW_TIMES``, with or without a diary."""
-    windows = predicted_windows(trips, model_path, WINDOW_S, MIN_WINDOW_TIMES)
-    return windows.select(*movement.WINDOW, "known_label", "is_test", "predicted_label")
+    windows = materialize(movement.window_movements(trips.points, WINDOW_S).where(F.col("times") >= MIN_WINDOW_TIMES))
+    known = materialize(movement.known_labels(windows, trips.labels))
+    predicted = fit_windows(windows, known, model_path).predict(windows).join(known, list(movement.WINDOW), "left")
+    return predicted.select(*movement.WINDOW, "known_label", is_test_user().alias("is_test"), "predicted_label")
 
 
-def predicted_windows(trips: Trips, model_path: str, window_s: int, min_times: int) -> DataFrame:
-    """Fit and save a classifier on the training users' labelled windows, and predict every window."""
-    windows = materialize(movement.window_movements(trips.points, window_s).where(F.col("times") >= min_times))
-    examples = materialize(movement.with_known_labels(windows, trips.labels)).withColumn("is_test", is_test_user())
-    training = examples.where("NOT is_test AND known_label IS NOT NULL")
+def fit_windows(windows: DataFrame, known: DataFrame, model_path: str) -> ModeForest:
+    """Fit and save a classifier on the ``window_movements`` and ``known_labels`` of the training users."""
+    training = windows.join(known, list(movement.WINDOW)).where(~is_test_user())
     forest = ModeForest.fit(training, movement.WINDOW, movement.window_feature_names(), "known_label")
     forest.save(model_path)
-    return forest.predict(examples)
+    return forest

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from odograph.functions import named
 from odograph.functions.clock import from_epoch_seconds, hours_between, period_no, seconds_between
-from odograph.models.forests import KNOWN_MODES
+from odograph.models.forests import mode_named, mode_no
 from odograph.operators.intervals import interval_join
 from odograph.sources.cleaning import FIX
-from odograph.tracks.fixes import USER, one_fix_per_second
+from odograph.tracks.fixes import one_fix_per_second
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.kinematics import motion_features, with_motion
 from odograph.trips.labelling import TRIP, Trips
@@ -18,6 +18,8 @@ from odograph.trips.segments import ordered_segments
 
 WINDOW = ("user_id", "window_start")
 
+_USER_DAY = ("point_date", "user_id")
+
 # Limits of the speed bands, set between the usual speeds of the modes.
 _SPEED_BANDS_KMH = (3, 7, 13, 21, 32, 45, 65, 110, 250)
 
@@ -65,16 +67,17 @@ def window_feature_names() -> list[str]:
 def window_movements(points: DataFrame, window_s: int) -> DataFrame:
     """One row per user and clock window with a clean point: the number of its ``times``, their span, and features.
 
-    A window is described by the steps that start in it and by its two neighbours in the same session.
+    A window is described by the steps that start in it and by its two neighbours, as far as these belong to the same
+    session and date. All of that happens after one shuffle by user and date. ``window_s`` must divide a day.
     """
     in_session = seconds_between("recorded_at", "next_recorded_at") <= MAX_PAUSE_S
     steps = (
-        one_fix_per_second(points, USER)
+        one_fix_per_second(points, _USER_DAY)
         .with_neighbours(FIX, next=1)
         .with_columns(**{f"next_{name}": F.when(in_session, F.col(f"next_{name}")) for name in FIX})
         .with_columns(time_part_h=hours_between("recorded_at", "next_recorded_at"))
     )
-    in_windows = with_motion(steps).rows().groupBy("user_id", period_no("recorded_at", window_s).alias("window_no"))
+    in_windows = with_motion(steps).rows().groupBy(*_USER_DAY, period_no("recorded_at", window_s).alias("window_no"))
     windows = in_windows.agg(
         from_epoch_seconds(F.col("window_no") * window_s).alias("window_start"),
         F.count("*").alias("times"),
@@ -82,7 +85,7 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
         F.max("recorded_at").alias("last_at"),
         *named(movement_features()),
     )
-    day = Window.partitionBy("user_id", F.col("window_start").cast("date")).orderBy("window_no")
+    day = Window.partitionBy(*_USER_DAY).orderBy("window_no")
 
     def of_neighbour(name: str, offset: int) -> Column:
         apart_s = F.abs(F.lead("window_no", offset).over(day) - F.col("window_no")) * window_s
@@ -91,10 +94,10 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
     return windows.withColumns({name: of_neighbour(*source) for name, source in _CONTEXT.items()}).drop("window_no")
 
 
-def with_known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``known_label``: the known mode on which all clean labels that hold the whole window agree."""
+def known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``WINDOW`` that has a ``known_label``: a known mode on which all clean labels that hold all of it agree."""
     spans = windows.select(*WINDOW, "first_at", "last_at")
-    holding = interval_join(spans, labels.drop("label_id").distinct(), at="first_at", strategy="shuffle")
-    votes = holding.where("last_at <= end_time").groupBy(*WINDOW)
-    agreed = votes.agg(F.expr("IF(min(label) = max(label), min(label), NULL) AS known_label"))
-    return windows.join(agreed.where(F.col("known_label").isin(*KNOWN_MODES)), list(WINDOW), "left")
+    entries = labels.select("user_id", "start_time", "end_time", mode_no("label").alias("mode")).distinct()
+    holding = interval_join(spans, entries, at="first_at", strategy="shuffle").where("last_at <= end_time")
+    agreed = holding.groupBy(*WINDOW).agg(F.expr("IF(min(mode) = max(mode), min(mode), -1) AS mode"))
+    return agreed.where("mode >= 0").select(*WINDOW, mode_named(F.col("mode")).alias("known_label"))

@@ -33,7 +33,8 @@ def traveller_types(shares: DataFrame, types: int = 5, restarts: int = 6) -> Dat
 
     @inheritable_thread_target(users.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=types, seed=seed, predictionCol="cluster_no").fit(examples)
+        # The other solver fails when there are fewer distinct users than types.
+        return KMeans(k=types, seed=seed, solver="row", predictionCol="cluster_no").fit(examples)
 
     try:
         with ThreadPoolExecutor(restarts) as pool:

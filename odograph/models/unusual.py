@@ -70,7 +70,7 @@ def _signals(trips: Trips) -> DataFrame:
 
 def _traits(trips: Trips, described: DataFrame) -> DataFrame:
     """What a described trip can share with others, by ``signal``: each of its cells, and its slot in the week."""
-    points = trips.labelled_points(repeats_matter=False)
+    points = trips.labelled_fixes()
     cells = points.select("label_id", "user_id", F.lit("route").alias("signal"), cell_id(position()).alias("trait"))
     slot = F.floor(F.hour("start_time") / _HOURS_PER_SLOT) * 2 + is_weekend("start_time").cast("int")
     slots = described.select("label_id", "user_id", F.lit("timing").alias("signal"), slot.alias("trait"))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,26 @@ def apply_to_many_groups(
     return numbered.sortWithinPartitions(*keys, *order).mapInArrow(run, result_type)
 
 
+def bundle_neighbours(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Turn rows that follow each other with equal ``keys`` into one, whose array ``name`` holds their other columns.
+
+    Unlike ``collect_list`` this needs no shuffle and no state, and an Arrow batch bounds the arrays. A key may get
+    several rows.
+    """
+    nested = rows.select(*keys, F.struct(*(column for column in rows.columns if column not in keys)).alias(name))
+    result_type = nested.withColumn(name, F.array(name)).schema.toNullable()
+    arrow_type = to_arrow_schema(result_type)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys], axis=0)
+            bounds = np.flatnonzero(np.r_[True, changes, True])
+            bundles = pa.ListArray.from_arrays(bounds, batch[name])
+            yield pa.record_batch([*(batch[key].take(bounds[:-1]) for key in keys), bundles], schema=arrow_type)
+
+    return nested.mapInArrow(run, result_type)
+
+
 def seconds(times: np.ndarray) -> np.ndarray:
     """Timestamps as whole seconds since 1970."""
     return times.astype("datetime64[s]").astype(np.int64)

@@ -110,10 +110,18 @@ class Series:
         """Remove columns."""
         return self.transform(lambda rows: rows.drop(*columns))
 
+    def stored(self) -> Series:
+        """Compute the heavy keys' rows now. Each step across slices reads its input twice, which adds up in a chain."""
+        return self._each(lambda rows: rows, materialize)
+
     def subdivided(self, *keys: str) -> Series:
         """The same rows as finer series."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def reordered_by(self, *order: str) -> Series:
+        """Name other columns that give the same order, such as a number from ``numbered``, which sorts faster."""
+        return replace(self, order=order)
+
     def then_by(self, *order: str) -> Series:
         """Break the ties that a step has made by turning one row into several."""
         return replace(self, order=(*self.order, *order))

@@ -24,16 +24,22 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _STORED_BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column | None:
     """A predicate that holds for every key with more rows than one task should get, or None if there is none.
 
     Unless the input ``is_small``, this runs one map-side count over the key columns, in which a row counts
-    ``weight`` times. The predicate is made of ``IN`` lists, which reach the file scan. It may also hold for some
-    light keys, or for all when the heavy ones are too many to list; it only picks between two ways to one result.
+    ``weight`` times.
     """
-    if is_small(rows):
-        return None
-    found = _largest_groups(rows, keys, F.lit(1) if weight is None else weight, max_group_rows(rows.sparkSession))
+    return None if is_small(rows) else keys_over_limit(rows, keys, F.lit(weight))
+
+
+def keys_over_limit(rows: DataFrame, keys: Sequence[str], weight: Column) -> Column | None:
+    """Like ``heavy_keys``, for rows whose weights have nothing to do with the size of their files.
+
+    The predicate is made of ``IN`` lists, which reach the file scan. It may also hold for some light keys, or for
+    all when the heavy ones are too many to list; it only picks between two ways to one result.
+    """
+    found = _largest_groups(rows, keys, weight, max_group_rows(rows.sparkSession))
     if not found:
         return None
     if len(found) == _MAX_NAMED_KEYS or any(None in group for group in found):

@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import named
+from odograph.functions.geo import COORDINATES
 from odograph.operators.polygons import ZoneIndex
 from odograph.tracks.fixes import TRACK, ordered_fixes
 
 
 def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per run of a recording's consecutive fixes inside a zone."""
-    inside = (
+    """One row per run of a recording's consecutive fixes inside a zone. Only a run's two ends are carried along."""
+    ends = (
         ordered_fixes(points)
         .numbered("fix_no")
         .transform(ZoneIndex(zones).locate)
+        .reordered_by("fix_no")
+        .drop(*COORDINATES)
         .subdivided("zone_id")
-        .with_neighbours(["fix_no"], previous=-1)
+        .with_neighbours(["fix_no"], previous=-1, next=1)
+        .where("next_fix_no - previous_fix_no IS DISTINCT FROM 2")
+        .stored()
         .numbered_runs("visit_no", continues=F.expr("fix_no = previous_fix_no + 1"))
         .rows()
     )
-    return inside.groupBy("zone_id", *TRACK, "visit_no").agg(
-        F.min("recorded_at").alias("entered_at"), F.max("recorded_at").alias("left_at"), F.count("*").alias("fixes")
+    return ends.groupBy("zone_id", *TRACK, "visit_no").agg(
+        F.min("recorded_at").alias("entered_at"),
+        F.max("recorded_at").alias("left_at"),
+        F.expr("max(fix_no) - min(fix_no) + 1 AS fixes"),
     )
 
 

@@ -60,7 +60,10 @@ class Stages:
 
     @cached_property
     def _trips(self) -> Trips:
-        return Trips(self._kept(self._archive.points()), self._labels, self._archive.heavy_users())
+        heavy_users = self._archive.heavy_users()
+        # Splitting the days and trips of heavy users reads the labels several times.
+        labels = self._labels if heavy_users is None or self._parse_once else materialize(self._labels)
+        return Trips(self._kept(self._archive.points()), labels, heavy_users)
 
     @cached_property
     def _pieces(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import cell_id
 from odograph.operators.series import Series
+from odograph.operators.skew import heavy_keys
 from odograph.routes.frechet import chunk_length, frechet_distances
 from odograph.storage.scratch import materialize
 from odograph.trips.labelling import TRIP, Trips
@@ -24,7 +25,7 @@ def repeat_route_deviation(trips: Trips) -> DataFrame:
         F.bool_or("moves").alias("moves"),
     )
     pairs = (
-        Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], trips.heavy_users)
+        Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], heavy_keys(chunks, ["user_id"]))
         .with_neighbours(["label_id", "chunks"], previous=-1)
         .where("previous_label_id IS NOT NULL")
         .rows()

@@ -40,8 +40,8 @@ class Footprints:
 def trip_footprints(trips: Trips) -> Footprints:
     """Cells are made distinct before they are gathered, so a footprint grows with a trip's area, not its points."""
     cell = cell_id(position(), FOOTPRINT_CELLS_PER_DEGREE).alias("cell")
-    touched = trips.labelled_points(repeats_matter=False).select("label_id", "user_id", cell).distinct()
-    if trips.heavy_users is None:
+    touched = trips.labelled_fixes().select("label_id", "user_id", cell).distinct()
+    if trips.heavy_trips is None:
         gathered = _gather(touched)
         return Footprints(gathered.select("label_id", "size"), gathered)
 

@@ -47,6 +47,8 @@ def _with_buckets(gathered: DataFrame) -> DataFrame:
     spread = gathered.repartition(shuffle_partitions(gathered.sparkSession), "label_id")
     cells = spread.selectExpr("label_id", "user_id", "explode(cells) AS cell")
     hashes = [f"min(xxhash64(cell, {seed}))" for seed in range(_HASHES)]
-    starts = ((width, band * (_HASHES - width) // (count - 1)) for width, count in _BANDS.items() for band in range(count))
+    starts = (
+        (width, band * (_HASHES - width) // (count - 1)) for width, count in _BANDS.items() for band in range(count)
+    )
     bands = (f"xxhash64({', '.join(hashes[start : start + width])})" for width, start in starts)
     return cells.groupBy("label_id", "user_id").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))

@@ -118,7 +118,8 @@ def _nodes_of_cubes(points: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     sites = centres.toDF("site_weight", "node", *SITE)
-    busiest = within_radius(centres, sites, _MERGE_KM).groupBy("cube").agg(F.max(F.struct(*sites.columns)).alias("best"))
+    nearby = within_radius(centres, sites, _MERGE_KM)
+    busiest = nearby.groupBy("cube").agg(F.max(F.struct(*sites.columns)).alias("best"))
     return busiest.selectExpr("cube", "best.node", "best.site_latitude AS latitude", "best.site_longitude AS longitude")
 
 

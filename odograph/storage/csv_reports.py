@@ -1,5 +1,6 @@
 """CSV folders that keep text exactly as it is, blanks and quotes included."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ class CsvFolder:
         """The rows that were written."""
         # Reading line by line would skip a row that holds only blanks.
         reader = spark.read.schema(self.schema).options(header=self.header, multiLine=True, lineSep="\n", **_VERBATIM)
-        return reader.csv(self.path)
+        # Empty fields are null anyway. Left at its default, this option would also turn a quoted empty text into null.
+        return reader.csv(self.path, nullValue=uuid.uuid4().hex)
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = True) -> CsvFolder:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
-from odograph.sources.cleaning import clean_labels, clean_points
+from odograph.operators.kernels import bundle_neighbours
+from odograph.sources.cleaning import LABEL_COLUMNS, clean_labels, clean_points
 from odograph.streaming.job import StreamJob, event_time, merge_stateful_output
 
 MAX_ARRIVAL_GAP_S = 14 * DAY
@@ -19,7 +20,10 @@ _MATCHES = (
 
 
 class LabelMatches(StreamJob):
-    """A stream-stream interval join, keyed by user and day. Rows leave the state once no partner can still come."""
+    """A stream-stream interval join, keyed by user and day. Rows leave the state once no partner can still come.
+
+    The state costs per row, so the points of a packet, which arrive together, wait in it as one row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -29,13 +33,15 @@ class LabelMatches(StreamJob):
         def watermarked(rows: DataFrame, name: str) -> DataFrame:
             return rows.withColumn(name, event_time("received_at")).drop("received_at").withWatermark(name, _DISORDER)
 
-        instants = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
+        bucketed = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
+        packets = bundle_neighbours(bucketed, [*BUCKET_KEY, "received_at"], "fixes")
         intervals = spread_over_buckets(clean_labels(labels, "received_at"))
         gap = f"INTERVAL {MAX_ARRIVAL_GAP_S} SECONDS"
         return (
-            watermarked(instants, "point_arrival")
+            watermarked(packets, "point_arrival")
             .join(watermarked(intervals, "label_arrival"), list(BUCKET_KEY))
             .where(f"point_arrival >= label_arrival - {gap} AND point_arrival <= label_arrival + {gap}")
+            .select(*LABEL_COLUMNS, F.inline("fixes"))
             .where("start_time <= recorded_at AND recorded_at <= end_time")
         )
 

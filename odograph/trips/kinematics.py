@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from odograph.functions import named
 from odograph.functions.clock import seconds_between
-from odograph.functions.geo import Position, bearing_degrees, differ, great_circle_km, position, turn_degrees
+from odograph.functions.geo import Position, bearing_degrees, great_circle_km, position, turn_degrees
 from odograph.operators.series import Series
 from odograph.trips.labelling import Trips
-from odograph.trips.segments import is_segment, ordered_segments, ordered_steps
+from odograph.trips.segments import ordered_segments, ordered_steps, step_kind
 
 SLOW_KMH = 3.0
 TURN_DEGREES = 30.0
@@ -75,11 +75,10 @@ def trip_time_budget(trips: Trips) -> DataFrame:
     They are ``moving_s``, ``standing_s`` between equal positions, ``undefined_s`` in steps too short to have a
     length, and ``unrecorded_s`` before the first point and after the last.
     """
-    start, end = position(), position("next_")
-    kind = F.when(is_segment(start, end), "moving").when(differ(start, end), "undefined").otherwise("standing")
-    seconds = F.zeroifnull(seconds_between("recorded_at", "next_recorded_at"))
-    steps = ordered_steps(trips).with_columns(kind=kind, seconds=seconds).rows()
+    seconds = seconds_between("recorded_at", "next_recorded_at")
+    steps = ordered_steps(trips).with_columns(kind=step_kind(), seconds=seconds).rows()
     labelled = seconds_between("start_time", "end_time").alias("labelled_s")
-    parts = (F.expr(f"sum(IF(kind = '{name}', seconds, 0)) AS {name}_s") for name in ("moving", "standing", "undefined"))
+    kinds = ("moving", "standing", "undefined")
+    parts = (F.expr(f"sum(IF(kind = '{name}', seconds, 0)) AS {name}_s") for name in kinds)
     budgets = steps.groupBy("label_id", "user_id", "label", labelled).agg(*parts)
     return budgets.withColumn("unrecorded_s", F.expr("labelled_s - moving_s - standing_s - undefined_s"))

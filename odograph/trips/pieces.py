@@ -46,16 +46,16 @@ def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlinked_pieces(trips: Trips) -> DataFrame:
     """The pieces without the segments between them. Each depends only on its user's points of its own date."""
-    light, heavy = trips.split()
-    labels = spread_over_buckets(light.labels).hint("merge")
-    pieces = _sum_steps(join_in_buckets(_steps_within_buckets(light.points), labels), BUCKET)
-    if heavy is None:
+    ordinary, crowded = trips.split_days()
+    labels = spread_over_buckets(ordinary.labels).hint("merge")
+    pieces = _sum_steps(join_in_buckets(_steps_within_buckets(ordinary.points), labels), BUCKET)
+    if crowded is None:
         return pieces
 
-    # Even one day of a heavy user may be too much for a task, so these points find their neighbours slice by slice.
-    points = Series.without_ties(heavy.points.drop("point_date"), ["user_id"], POINT_ORDER, heavy.heavy_users)
+    # These days are too much for one task each, so their points find their neighbours slice by slice.
+    points = Series.without_ties(crowded.points.drop("point_date"), ["user_id"], POINT_ORDER, crowded.heavy_users)
     steps = points.with_neighbours(FIX, previous=-1, next=1).rows()
-    return pieces.unionByName(_sum_steps(interval_join(steps, heavy.labels, width=HOUR)))
+    return pieces.unionByName(_sum_steps(interval_join(steps, crowded.labels, width=HOUR)))
 
 
 def link_pieces(pieces: DataFrame) -> DataFrame:

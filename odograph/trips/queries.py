@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.sources.cleaning import clean_labels
 from odograph.sources.tables import read_labels
+from odograph.storage.csv_reports import write_csv
 from odograph.storage.scratch import scratch_path
 from odograph.trips import dashboards, geojson, kinematics, segments, speeds, totals
 from odograph.trips.labelling import Trips
@@ -15,6 +16,16 @@ def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return Trips.read(spark, data_dir).labelled_points()
 
 
+def labelled_points_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matches, partitioned by user and day, which needs neither a broadcast nor a pass to measure for one."""
+    return Trips.read(spark, data_dir).labelled_points("shuffle")
+
+
+def trip_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of a trip with its successor, and whether the reports count the step between them."""
+    return segments.trip_steps(Trips.read(spark, data_dir))
+
+
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving steps of every trip, with their length and elapsed time."""
     return segments.trip_segments(Trips.read(spark, data_dir))
@@ -50,6 +61,11 @@ def distinct_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.distinct_modes(clean_labels(read_labels(spark, data_dir))).orderBy("label")
 
 
+def export_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all segments as CSV without losing a digit or a blank, and return the written rows."""
+    return write_csv(trip_segments(spark, data_dir), scratch_path(spark, "segments")).read(spark)
+
+
 def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every trip as a GeoJSON line, and return the written features."""
     folder = scratch_path(spark, "trip-lines")

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from odograph.functions import is_not_true
 from odograph.functions.clock import hours_between
-from odograph.functions.geo import COORDINATES, Position, central_cosine, cosine_law_km, differ, position, speed_kmh
+from odograph.functions.geo import (
+    COORDINATES,
+    Position,
+    central_cosine,
+    cosine_law_km,
+    differ,
+    great_circle_km,
+    position,
+    speed_kmh,
+)
 from odograph.operators.series import Series
 from odograph.sources.cleaning import FIX
 from odograph.trips.labelling import TRIP, Trips
@@ -29,6 +38,13 @@ def is_segment(start: Position, end: Position) -> Column:
     return differ(start, end) & (F.abs(central_cosine(start, end)) <= 1)
 
 
+def step_kind() -> Column:
+    """What leads from a point to the ``next_`` one. Only 'moving' steps are segments; the 'last' point has no step."""
+    start, end = position(), position("next_")
+    moves = differ(start, end)
+    return F.when(is_segment(start, end), "moving").when(moves, "undefined").when(~moves, "standing").otherwise("last")
+
+
 def ordered_steps(trips: Trips) -> Series:
     """Each trip's points with the ``next_`` point's time and position, and the ``time_part_h`` until then."""
     steps = trips.in_order().with_neighbours(FIX, next=1)
@@ -51,6 +67,21 @@ def trip_segments(trips: Trips) -> DataFrame:
     return ordered_segments(trips).rows().select(*SEGMENT_COLUMNS)
 
 
+def trip_steps(trips: Trips) -> DataFrame:
+    """Every fix of a trip with its successor, its ``step_kind``, and the reports' length beside the true one."""
+    start, end = position(), position("next_")
+    steps = ordered_steps(trips).with_columns(step_kind=step_kind()).rows()
+    return steps.where("step_kind <> 'standing' OR time_part_h > 0").select(
+        *TRIP,
+        *FIX,
+        *(f"next_{name}" for name in FIX),
+        "step_kind",
+        F.when(F.col("step_kind") == "moving", cosine_law_km(start, end)).alias("dist_part_km"),
+        great_circle_km(start, end).alias("true_km"),
+        "time_part_h",
+    )
+
+
 def segment_speeds(trips: Trips) -> DataFrame:
     """The speed of every segment, numbered within its trip; null where no time passed."""
     numbered = ordered_segments(trips).numbered("segment_no").rows()

@@ -30,7 +30,7 @@ from tests.made_up import (
 
 HEAVY_USER = "000"
 
-# A task size that the heavy user's points and diary exceed, and nobody else's.
+# A task size that only the heavy user exceeds: with the recording, the diary, a few days and a few trips.
 GROUP_ROWS = 320
 
 _ORIGIN, _DATE_LINE, _POLE = (-0.02, -0.01), (-16.8, 179.985), (89.95, 30.0)
@@ -62,6 +62,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     for user in (HEAVY_USER, "017"):
         points += _odd_points(user)
         labels += _odd_labels(ids, user)
+    points += [point(10 * DAY - 100, 0.004, 0.004, HEAVY_USER)] * GROUP_ROWS
     labels += _piled_labels(rng, ids) + [label(next(ids), 0, 600, user="099"), label(next(ids), 0, DAY, user="")]
     rng.shuffle(points)
     return {
@@ -164,7 +165,7 @@ def _piled_labels(rng: random.Random, ids: Iterator[int]) -> list[tuple]:
     modes = list(_SECONDS_PER_STEP)
     scattered = [label(next(ids), s, s + rng.randrange(1500), rng.choice(modes), HEAVY_USER) for s in starts]
     # This id is too large for a double.
-    return [*copies, *scattered, label(2**62 + 1, 2 * HOUR, 3 * HOUR, "bike", HEAVY_USER)]
+    return [*copies, *scattered, label(2**62 + 1, 7 * DAY, 12 * DAY, "bus", HEAVY_USER)]
 
 
 def _edits() -> list[tuple]:

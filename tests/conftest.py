@@ -16,8 +16,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests run many short jobs, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # Tests run thousands of tiny jobs, which spend their time on generating code and on small files.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone. This one changes to summer time in the midst of the made-up rows.
@@ -38,6 +41,10 @@ def strained(spark: SparkSession) -> Callable[[int], SparkSession]:
         session.conf.set(MAX_GROUP_ROWS, group_rows)
         session.conf.set(MAX_BROADCAST_BYTES, 0)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        # These plans are large and their data tiny, so interpreting them is faster than compiling them.
+        session.conf.set("spark.sql.codegen.wholeStage", False)
+        session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+        session.conf.set("spark.sql.shuffle.partitions", 3)
         return session
 
     return session_for

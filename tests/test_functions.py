@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from odograph.functions import clock, geo, grid, named, space
 from tests import brute_force

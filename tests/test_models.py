@@ -33,7 +33,8 @@ def test_trip_modes_are_recognized_for_unseen_users_also_by_the_saved_model(spar
     rows = modes.classify_trips(everything, f"{tmp_path}/model").collect()
     assert_beats_the_commonest_label(rows, "label")
     again = ModeForest.load(f"{tmp_path}/model").predict(movement.trip_movements(everything))
-    assert {(row.label_id, row.predicted_label) for row in rows} <= set(again.select("label_id", "predicted_label").collect())
+    reloaded = dict(again.select("label_id", "predicted_label").collect())
+    assert all(row.predicted_label == reloaded[row.label_id] for row in rows)
 
 
 def test_predictions_depend_on_neither_test_labels_nor_partitioning(spark, strained, awkward_dir, tmp_path):

@@ -73,7 +73,7 @@ def test_a_salted_join_loses_and_repeats_no_pair(either_way):
 
 
 def test_an_interval_of_millennia_is_matched_in_few_buckets(either_way):
-    times = [datetime(1, 1, 1), datetime(1969, 12, 31), datetime(2000, 1, 1), datetime(2040, 1, 1), datetime(9999, 1, 1)]
+    times = [datetime(year, 1, 1) for year in (1, 1969, 2000, 2040, 9999)]
     instants = frame(either_way, "user_id string, recorded_at timestamp_ntz", [("1", time) for time in times])
     schema = "user_id string, start_time timestamp_ntz, end_time timestamp_ntz"
     intervals = frame(either_way, schema, [("1", times[0], times[-1])])

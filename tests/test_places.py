@@ -74,7 +74,8 @@ def test_station_travel_times_over_odd_rows(strained, awkward_dir):
 
 
 def assert_good_regions(edges: list[tuple], region: dict, degree: dict) -> None:
-    assert degree == {node: sum(weight for *ends, weight in edges if node in ends) for edge in edges for node in edge[:2]}
+    nodes = {node for edge in edges for node in edge[:2]}
+    assert degree == {node: sum(weight for *ends, weight in edges if node in ends) for node in nodes}
     assert brute_force.modularity(edges, region) >= brute_force.greedy_modularity(edges) - 0.05
     connected = brute_force.components((a, b) for a, b, _ in edges if region[a] == region[b])
     assert sorted(map(len, connected)) == sorted(size for size in Counter(region.values()).values() if size > 1)

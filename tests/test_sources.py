@@ -97,7 +97,8 @@ def test_only_exact_paths_carry_keys(archive_of):
 
 
 def test_packing_a_folder_keeps_its_content(spark, tmp_path):
-    files = [file("010/Trajectory/1.plt", [track_line(0, 1, 1)]), file("010/labels.txt", [HEADER, diary_line(0, 9, "bus")])]
+    diary = file("010/labels.txt", [HEADER, diary_line(0, 9, "bus")])
+    files = [diary, file("010/Trajectory/1.plt", [track_line(0, 1, 1)])]
     folder = open_archive(spark, write_tree(tmp_path / "tree", files))
     folder.pack(f"{tmp_path}/packed.parquet")
     packed = open_archive(spark, f"{tmp_path}/packed.parquet")
@@ -108,7 +109,7 @@ def test_packing_a_folder_keeps_its_content(spark, tmp_path):
 
 
 def test_large_files_mark_their_user_as_heavy(strained, tmp_path):
-    files = [file("000/Trajectory/1.plt", [track_line(0, 1, 1)] * 50), file("001/Trajectory/1.plt", [track_line(0, 1, 1)])]
+    files = [file(f"{user}/Trajectory/1.plt", [track_line(0, 1, 1)] * size) for user, size in (("000", 50), ("1", 1))]
     archive = open_archive(strained(24), write_tree(tmp_path, files))
     assert archive.points().where(archive.heavy_users()).select("user_id").distinct().collect() == [("000",)]
 
@@ -117,6 +118,7 @@ def test_large_files_mark_their_user_as_heavy(strained, tmp_path):
 def test_scanned_labels_are_as_defined_but_for_their_ids(request, spark, tables):
     folder = request.getfixturevalue(tables)
     labels = scan_labels(spark, folder)
-    expected = [(row.user_id, row.start_time, row.end_time, row.label) for row in defined("archive_labels", folder).rows]
+    entries = defined("archive_labels", folder).rows
+    expected = [(row.user_id, row.start_time, row.end_time, row.label) for row in entries]
     assert_same_rows(labels.drop("label_id").collect(), expected)
     assert labels.select("label_id").distinct().count() == len(expected)

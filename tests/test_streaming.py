@@ -22,6 +22,14 @@ from tests.made_up import at, box, frame, point, zone
 from tests.outages import despite_outages
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every restart opens all state stores of all partitions again, so these tests use few."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return session
+
+
 def run_with_outages(replay: Replay, new_job):
     """Every run uses a new job object, so only what is stored carries over. The second batch is interrupted."""
 

@@ -67,7 +67,7 @@ def test_encounters_are_found_across_midnight_the_date_line_and_the_pole(spark):
         "too late": ((0, 5, 5), (31, 5, 5)),
         "too far": ((0, 9, 9), (0, 9.00046, 9)),
     }
-    points = [point(*fix, user=f"{number}{side}") for number, pair in enumerate(meetings.values()) for side, fix in enumerate(pair)]
+    points = [point(*pair[side], user=f"{n}{side}") for n, pair in enumerate(meetings.values()) for side in (0, 1)]
     pairs = travel_companions(frame(spark, "gps_points", points)).select("user_a", "user_b", "first_at")
     assert_same_rows(pairs.collect(), [("00", "01", at(-10)), ("10", "11", at(0))])
 
