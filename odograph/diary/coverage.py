@@ -1,50 +1,54 @@
 """Where the diary and the points miss each other.
 
-Both analyses put a user's points and diary entries on one time line and sweep it with running aggregates. No point
-is paired with an entry, so the cost doesn't depend on how deeply entries overlap.
+Both analyses put the points and diary entries of a user's day on one time line and sweep it with running
+aggregates. No point is paired with an entry, so the cost doesn't depend on how deeply entries overlap.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import MINUTE, epoch_seconds, from_epoch_seconds
+from odograph.functions.clock import MINUTE, epoch_seconds, from_epoch_seconds, plus_seconds
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.operators.series import Series
 from odograph.trips.labelling import Trips
 
 # A second later than any timestamp.
 _NEVER = 2**62
 
+_COUNTS = ("points", "unlabelled_points", "multi_labelled_points", "labels", "empty_labels")
+
 
 def label_coverage(trips: Trips) -> DataFrame:
     """Per user: the points that no entry or several entries hold, and the entries that hold no point.
 
     Going forward, the ``depth`` is the number of entries that are open. Going backward, each start learns the time
-    of the next point, and its entry is empty if that comes after its end.
+    of the next point, and its entry is empty if that comes after its end on all of its days.
     """
     labels = _label_seconds(trips)
-    starts = labels.selectExpr("user_id", "second", "until", "1 AS labels", "int(second <= until) AS change")
-    ends = labels.where("second <= until").selectExpr("user_id", "until + 1 AS second", "-1 AS change")
+    starts = labels.selectExpr(*BUCKET_KEY, "second", "until", "1 AS labels", "int(second <= until) AS change")
+    ends = labels.where("second <= until").selectExpr(*BUCKET_KEY, "until + 1 AS second", "-1 AS change")
     # Within a second, starts sort first; its points and ends then share one row.
     others = _point_seconds(trips).unionByName(ends, allowMissingColumns=True).withColumn("until", F.lit(_NEVER))
     events, order = starts.unionByName(others, allowMissingColumns=True), ["second", "until"]
 
     def add_up(tied: DataFrame) -> DataFrame:
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("points", "labels", "change"))
-        return tied.groupBy("user_id", *order).agg(*sums)
+        return tied.groupBy(*BUCKET_KEY, *order).agg(*sums)
 
     swept = (
-        Series.of(events, ["user_id"], order, trips.heavy_users, merge_ties=add_up)
+        Series.of(events, BUCKET_KEY, order, trips.crowded_days, merge_ties=add_up)
         .with_running(depth=(F.sum, "change"))
         .with_remaining(next_point=(F.min, F.expr(f"IF(points > 0, second, {_NEVER})")))
         .rows()
     )
-    users = swept.groupBy("user_id").agg(
+    intervals = swept.groupBy("user_id", F.expr("IF(labels > 0, second, NULL)"), "until").agg(
         F.expr("sum(points) AS points"),
         F.expr("sum(IF(depth = 0, points, 0)) AS unlabelled_points"),
         F.expr("sum(IF(depth > 1, points, 0)) AS multi_labelled_points"),
-        F.expr("sum(labels) AS labels"),
-        F.expr("sum(IF(next_point > until, labels, 0)) AS empty_labels"),
+        F.expr("max(labels) AS labels"),
+        F.expr("min(IF(next_point > until, labels, 0)) AS empty_labels"),
     )
+    users = intervals.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return users.withColumn("labelled_share", F.expr("try_divide(points - unlabelled_points, points)"))
 
 
@@ -52,15 +56,15 @@ def nearest_label(trips: Trips, max_gap_s: int = 5 * MINUTE) -> DataFrame:
     """For each user and time of an unlabelled point, the closest entry within ``max_gap_s``, if there is one."""
     # Of the entries that have begun, the least ``begun`` ends last. Of those to come, the least ``coming`` is next.
     ranks = ("struct(-until AS rank, label_id, label) AS begun", "struct(second AS rank, label_id, label) AS coming")
-    starts = _label_seconds(trips).where("second <= until").selectExpr("user_id", "second", *ranks)
+    starts = _label_seconds(trips, max_gap_s).where("second <= until").selectExpr(*BUCKET_KEY, "second", *ranks)
     events = _point_seconds(trips).unionByName(starts, allowMissingColumns=True)
 
     def keep_least(tied: DataFrame) -> DataFrame:
         least = (F.min(name).alias(name) for name in ("points", "begun", "coming"))
-        return tied.groupBy("user_id", "second").agg(*least)
+        return tied.groupBy(*BUCKET_KEY, "second").agg(*least)
 
     unlabelled = (
-        Series.of(events, ["user_id"], ["second"], trips.heavy_users, merge_ties=keep_least)
+        Series.of(events, BUCKET_KEY, ["second"], trips.crowded_days, merge_ties=keep_least)
         .with_running(before=(F.min, "begun"))
         .with_columns(is_unlabelled=F.expr("points IS NOT NULL AND (before IS NULL OR -before.rank < second)"))
         .where("is_unlabelled OR coming IS NOT NULL")
@@ -79,8 +83,12 @@ def nearest_label(trips: Trips, max_gap_s: int = 5 * MINUTE) -> DataFrame:
 
 
 def _point_seconds(trips: Trips) -> DataFrame:
-    return trips.points.select("user_id", epoch_seconds("recorded_at").alias("second"), F.lit(1).alias("points"))
+    bucket, second = time_bucket("recorded_at").alias(BUCKET), epoch_seconds("recorded_at").alias("second")
+    return trips.points.select(bucket, "user_id", second, F.lit(1).alias("points"))
 
 
-def _label_seconds(trips: Trips) -> DataFrame:
-    return trips.labels.withColumns({"second": epoch_seconds("start_time"), "until": epoch_seconds("end_time")})
+def _label_seconds(trips: Trips, reach_s: int = 0) -> DataFrame:
+    """Each entry from its ``second`` ``until`` its end, for every day within reach. A reversed one has its first."""
+    timed = trips.labels.withColumns({"second": epoch_seconds("start_time"), "until": epoch_seconds("end_time")})
+    first, last = plus_seconds("start_time", -reach_s), plus_seconds(F.greatest("start_time", "end_time"), reach_s)
+    return spread_over_buckets(timed.withColumns({"start_time": first, "end_time": last}))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import epoch_seconds
 from odograph.sources.cleaning import clean_points
+from odograph.storage.scratch import materialize
 from odograph.storage.stored_table import Batch, StoredTable, within_range_of
 
 _KEY = ("recorded_at", "user_id")
@@ -24,8 +25,9 @@ class PointStore:
     def upsert(self, batch: Batch, points: DataFrame) -> None:
         """Merge a batch of the feed. Only stored rows within its time range are read, and only its keys written."""
         valid = clean_points(points, "received_at").withColumn("first_received_at", F.col("received_at"))
-        known = self.table.read(where=within_range_of(valid, "recorded_at"), matching=valid.select(*_KEY).distinct())
-        self.table.merge(batch, _winners(valid.select(known.columns).union(known)))
+        keys = valid.select(*_KEY).distinct()
+        known = materialize(self.table.read(where=within_range_of(valid, "recorded_at"), matching=keys))
+        self.table.merge(batch, _winners(valid.select(known.columns).union(known)), replacing=known)
 
 
 def _winners(rows: DataFrame) -> DataFrame:

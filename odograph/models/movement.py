@@ -10,7 +10,7 @@ from odograph.functions.clock import from_epoch_seconds, hours_between, period_n
 from odograph.models.forests import mode_named, mode_no
 from odograph.operators.intervals import interval_join
 from odograph.sources.cleaning import FIX
-from odograph.tracks.fixes import one_fix_per_second
+from odograph.tracks.fixes import USER_DAY, one_fix_per_second
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.kinematics import motion_features, with_motion
 from odograph.trips.labelling import TRIP, Trips
@@ -18,8 +18,6 @@ from odograph.trips.segments import ordered_segments
 
 WINDOW = ("user_id", "window_start")
 
-_USER_DAY = ("point_date", "user_id")
-
 # Limits of the speed bands, set between the usual speeds of the modes.
 _SPEED_BANDS_KMH = (3, 7, 13, 21, 32, 45, 65, 110, 250)
 
@@ -72,12 +70,12 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
     """
     in_session = seconds_between("recorded_at", "next_recorded_at") <= MAX_PAUSE_S
     steps = (
-        one_fix_per_second(points, _USER_DAY)
+        one_fix_per_second(points, USER_DAY)
         .with_neighbours(FIX, next=1)
         .with_columns(**{f"next_{name}": F.when(in_session, F.col(f"next_{name}")) for name in FIX})
         .with_columns(time_part_h=hours_between("recorded_at", "next_recorded_at"))
     )
-    in_windows = with_motion(steps).rows().groupBy(*_USER_DAY, period_no("recorded_at", window_s).alias("window_no"))
+    in_windows = with_motion(steps).rows().groupBy(*USER_DAY, period_no("recorded_at", window_s).alias("window_no"))
     windows = in_windows.agg(
         from_epoch_seconds(F.col("window_no") * window_s).alias("window_start"),
         F.count("*").alias("times"),
@@ -85,7 +83,7 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
         F.max("recorded_at").alias("last_at"),
         *named(movement_features()),
     )
-    day = Window.partitionBy(*_USER_DAY).orderBy("window_no")
+    day = Window.partitionBy(*USER_DAY).orderBy("window_no")
 
     def of_neighbour(name: str, offset: int) -> Column:
         apart_s = F.abs(F.lead("window_no", offset).over(day) - F.col("window_no")) * window_s

@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import COORDINATES, Position, on_earth, position
-from odograph.operators.columns import evaluated_once
 from odograph.operators.skew import sized_for_join
 from odograph.storage.scratch import materialize_measured
 
-# Strips per degree of latitude. A zone takes the finest scale at which it spans at most _STRIP_SPAN strips, and a
-# strip is that many times wider than high.
+# Strips per degree of latitude. A zone takes the finest scale at which it spans at most _STRIP_SPAN strips.
 _SCALES = (1024, 64, 4)
 _STRIP_SPAN = 512
+_WIDTH_PER_HEIGHT = 64
+
+# Added on both sides of an edge, so that rounding cannot open a gap between two edges that share a corner.
+_SLACK_DEGREES = 1e-9
 
 _BYTES_PER_STRIP = 128
 _BYTES_PER_EDGE = 96
@@ -50,33 +52,32 @@ class ZoneIndex:
         nearby = keyed.join(self._strips, "_strip").where("_west <= longitude AND longitude <= _east")
         in_core = F.expr("_core_west < longitude AND longitude < _core_east")
         is_inside = F.when(in_core, F.col("_core_is_inside")).otherwise(_crosses_oddly(position()))
-        return evaluated_once(nearby, _is_inside=is_inside).where("_is_inside").select(*rows.columns, "zone_id")
+        return nearby.where(is_inside).select(*rows.columns, "zone_id")
 
 
 def _strips(zones: DataFrame) -> DataFrame:
     """Per zone and ``_strip``: its ``_edges``, how far ``_west`` and ``_east`` they reach, and its core."""
     rows_of_zone = _edges_by_strip(zones).groupBy("zone_id", "_scale", "_strip_y")
     strips = rows_of_zone.agg(
-        F.min(_west_end(F.col("edge"))).alias("_west"),
-        F.max(_east_end(F.col("edge"))).alias("_east"),
+        F.min("west").alias("_west"),
+        F.max("east").alias("_east"),
         F.collect_list("edge").alias("_edges"),
+        F.collect_list(F.struct("west", "east")).alias("extents"),
     )
     middle = Position(F.expr("(_strip_y + 0.5D) / _scale"), F.expr("(_west + _east) / 2"))
-    western = F.filter("_edges", lambda edge: _west_end(edge) <= middle.longitude)
-    eastern = F.filter("_edges", lambda edge: _east_end(edge) >= middle.longitude)
     cored = strips.withColumns(
         {
-            "_core_west": F.array_max(F.transform(western, _east_end)),
-            "_core_east": F.array_min(F.transform(eastern, _west_end)),
+            "_core_west": F.array_max(F.filter("extents", lambda extent: extent["west"] <= middle.longitude)["east"]),
+            "_core_east": F.array_min(F.filter("extents", lambda extent: extent["east"] >= middle.longitude)["west"]),
             "_core_is_inside": _crosses_oddly(middle),
         }
-    )
+    ).drop("extents")
     spread = cored.withColumn("_strip_x", F.explode(F.sequence(_strip_x("_west"), _strip_x("_east"))))
     return spread.withColumn("_strip", _strip_key(F.col("_strip_y"), F.col("_strip_x"))).drop("_strip_y", "_strip_x")
 
 
 def _edges_by_strip(zones: DataFrame) -> DataFrame:
-    """Each ``edge``, from its ``south`` to its ``north`` end, once for every row of strips that it passes."""
+    """Each ``edge`` once for every row of strips that it passes, with how far ``west`` and ``east`` it gets there."""
 
     def edge(a: Column, b: Column) -> Column:
         return F.struct(F.least(a, b).alias("south"), F.greatest(a, b).alias("north"))
@@ -85,31 +86,34 @@ def _edges_by_strip(zones: DataFrame) -> DataFrame:
     fitting = (F.when(extent * scale <= _STRIP_SPAN, scale) for scale in _SCALES[:-1])
     following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
     passed = F.sequence(_strip_y("edge.south.latitude"), _strip_y("edge.north.latitude"))
-    return (
+    edges = (
         zones.withColumn("_scale", F.coalesce(*fitting, F.lit(_SCALES[-1])))
         .select("zone_id", "_scale", F.explode(F.zip_with("ring", following, edge)).alias("edge"))
         .withColumn("_strip_y", F.explode(passed))
     )
+    clipped = {
+        "south": F.expr("greatest(edge.south.latitude, _strip_y / _scale)"),
+        "north": F.expr("least(edge.north.latitude, (_strip_y + 1) / _scale)"),
+    }
+    ends = [F.coalesce(_crossing(F.col("edge"), clipped[end]), f"edge.{end}.longitude") for end in clipped]
+    return edges.withColumns({"west": F.least(*ends) - _SLACK_DEGREES, "east": F.greatest(*ends) + _SLACK_DEGREES})
 
 
 def _crosses_oddly(at: Position) -> Column:
     """Whether the ray from a position to the east crosses an odd number of the ``_edges``."""
 
     def is_crossed(edge: Column) -> Column:
-        south, north = (Position(edge[end]["latitude"], edge[end]["longitude"]) for end in ("south", "north"))
-        run, rise = north.longitude - south.longitude, north.latitude - south.latitude
-        crossing = south.longitude + F.try_divide((at.latitude - south.latitude) * run, rise)
-        return (south.latitude <= at.latitude) & (at.latitude < north.latitude) & (crossing > at.longitude)
+        is_level = (edge["south"]["latitude"] <= at.latitude) & (at.latitude < edge["north"]["latitude"])
+        return is_level & (_crossing(edge, at.latitude) > at.longitude)
 
     return F.size(F.filter("_edges", is_crossed)) % 2 == 1
 
 
-def _west_end(edge: Column) -> Column:
-    return F.least(edge["south"]["longitude"], edge["north"]["longitude"])
-
-
-def _east_end(edge: Column) -> Column:
-    return F.greatest(edge["south"]["longitude"], edge["north"]["longitude"])
+def _crossing(edge: Column, latitude: Column) -> Column:
+    """The longitude at which an edge passes a latitude; null if the edge runs from west to east."""
+    south, north = (Position(edge[end]["latitude"], edge[end]["longitude"]) for end in ("south", "north"))
+    run, rise = north.longitude - south.longitude, north.latitude - south.latitude
+    return south.longitude + F.try_divide((latitude - south.latitude) * run, rise)
 
 
 def _strip_y(latitude: str) -> Column:
@@ -117,7 +121,7 @@ def _strip_y(latitude: str) -> Column:
 
 
 def _strip_x(longitude: str) -> Column:
-    return F.expr(f"floor({longitude} * _scale / {_STRIP_SPAN})")
+    return F.expr(f"floor({longitude} * _scale / {_WIDTH_PER_HEIGHT})")
 
 
 def _strip_key(y: Column, x: Column) -> Column:

@@ -31,10 +31,14 @@ def is_prompt(event_time: str) -> Column:
     return seconds_between(event_time, "received_at") <= MAX_DELAY_S
 
 
+def with_point_date(points: DataFrame) -> DataFrame:
+    """Add the calendar date of ``recorded_at``."""
+    return points.withColumn("point_date", F.col("recorded_at").cast("date"))
+
+
 def clean_points(points: DataFrame, *extra: str) -> DataFrame:
     """The valid points, as ``POINT_COLUMNS`` and the ``extra`` columns."""
-    dated = points.where(is_valid_point()).withColumn("point_date", F.col("recorded_at").cast("date"))
-    return dated.select(*POINT_COLUMNS, *extra)
+    return with_point_date(points.where(is_valid_point())).select(*POINT_COLUMNS, *extra)
 
 
 def clean_labels(labels: DataFrame, *extra: str) -> DataFrame:

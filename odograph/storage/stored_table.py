@@ -2,7 +2,7 @@
 
 Spark's own writers cannot update rows, and a failed overwrite leaves a table half changed. Here a batch writes
 only its changed rows, to a new folder, and becomes visible when an empty marker file names that folder. Readers
-take the newest version of each key. Nothing is ever overwritten or removed. A table has one writer at a time.
+leave out the rows that a later batch replaces. Nothing is overwritten or removed. A table has one writer at a time.
 """
 
 import re
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from odograph.operators.ranking import first_per_key
 from odograph.storage import files
 
 Batch = str | int
@@ -25,6 +24,9 @@ Batch = str | int
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+# Whether a stored line is a row of the table, and whether it hides the earlier rows with its key.
+_FLAGS = ("_is_row", "_replaces")
+
 
 class _Commit(NamedTuple):
     """A committed batch. Joined by dots, these fields are the name of its marker file."""
@@ -49,16 +51,20 @@ class StoredTable:
         return any(commit.batch == str(batch) for commit in self._commits())
 
     def merge(self, batch: Batch, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, at most one per key, and delete the keys of ``replacing`` not among them."""
-        changes = rows.withColumn("_deleted", F.lit(False))
+        """Insert or update ``rows``, at most one per key.
+
+        If given, ``replacing`` has the keys of all stored rows that go, whether ``rows`` has new versions or not.
+        Readers then need to look at those keys only.
+        """
+        changes = _flagged(rows, is_row=True, replaces=replacing is None)
         if replacing is not None:
-            deletions = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
+            gone = _flagged(replacing.select(*self.keys), is_row=False, replaces=True)
+            changes = changes.unionByName(gone, allowMissingColumns=True)
         self._commit(batch, _CHANGES, changes)
 
     def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(batch, _SNAPSHOT, rows.withColumn("_deleted", F.lit(False)))
+        self._commit(batch, _SNAPSHOT, _flagged(rows, is_row=True, replaces=False))
 
     def compact(self, min_batches: int = 2) -> None:
         """Fold all batches into one snapshot, so that reading is a plain scan again, once there are that many."""
@@ -69,7 +75,7 @@ class StoredTable:
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that a committed batch inserted or updated."""
         rows = self._scan([commit for commit in self._commits() if commit.batch == str(batch)])
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+        return rows.where("_is_row").drop("_version", *_FLAGS)
 
     def read(
         self, where: Column | None = None, matching: DataFrame | None = None, before: Batch | None = None
@@ -79,29 +85,26 @@ class StoredTable:
         ``where`` and ``matching`` (rows to semi-join with) narrow the scan before versions are compared, so in a
         table with keys they may only use key columns.
         """
-
-        def narrowed(commits: list[_Commit]) -> DataFrame:
-            rows = self._scan(commits) if where is None else self._scan(commits).where(where)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
         fields = StructType.fromDDL(self.schema)
         live = _since_snapshot(list(takewhile(lambda commit: commit.batch != str(before), self._commits())))
         if not live:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
-        if len(live) == 1 or not self.keys:
-            return narrowed(live).select(*fields.names)
-
-        # The snapshot is the bulk of a table, so it only meets the changed keys and is never ranked itself.
-        snapshot, changes = narrowed(live[:1]), narrowed(live[1:])
-        untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        changed = first_per_key(changes, self.keys, [F.desc("_version"), "_deleted"], 1).where("NOT _deleted")
-        return untouched.select(*fields.names).union(changed.select(*fields.names))
+        wanted = F.lit(True) if where is None else where
+        rows = self._scan(live).where(wanted).where("_is_row")
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(live) > 1 and self.keys:
+            later = self._scan(live[1:]).where(wanted).where("_replaces").alias("later")
+            is_same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
+            is_replaced = F.expr(f"{is_same_key} AND stored._version < later._version")
+            rows = rows.alias("stored").join(later, is_replaced, "left_anti")
+        return rows.select(*fields.names)
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/commits")]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version long, _deleted boolean")
+        reader = self.spark.read.schema(f"{self.schema}, _version long, _is_row boolean, _replaces boolean")
         return reader.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
 
     def _commit(self, batch: Batch, kind: str, rows: DataFrame) -> None:
@@ -111,10 +114,10 @@ class StoredTable:
             return
         version = len(self._commits())
         if version == 0:
-            kind, rows = _SNAPSHOT, rows.where("NOT _deleted")
+            kind, rows = _SNAPSHOT, rows.where("_is_row")
         commit = _Commit(f"{version:012d}", kind, str(batch), uuid.uuid4().hex)
         typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        stamped = rows.select(*typed, F.lit(version).cast("long").alias("_version"), "_deleted")
+        stamped = rows.select(*typed, F.lit(version).cast("long").alias("_version"), *_FLAGS)
         stamped.write.parquet(f"{self.path}/data/{commit.folder}")
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
 
@@ -127,6 +130,10 @@ def within_range_of(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
 
 
+def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
+    return rows.withColumns({"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)})
+
+
 def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
     snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
     return commits[max(snapshots, default=0) :]

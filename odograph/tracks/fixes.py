@@ -8,15 +8,17 @@ from odograph.functions.geo import position
 from odograph.functions.grid import CELL, cell
 from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys
-from odograph.sources.cleaning import FIX, clean_points
+from odograph.sources.cleaning import FIX, clean_points, with_point_date
 
 TRACK = ("user_id", "trajectory_id")
 USER = ("user_id",)
+USER_DAY = ("point_date", "user_id")
 
 
 def ordered_fixes(points: DataFrame, keys: Sequence[str] = TRACK) -> Series:
     """Clean ``points`` and order each key's distinct fixes by time, latitude and longitude."""
-    return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy_keys(points, keys))
+    heavy = heavy_keys(with_point_date(points), keys)
+    return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy)
 
 
 def one_fix_per_second(fixes: DataFrame, keys: Sequence[str], *extra: str) -> Series:

@@ -4,14 +4,14 @@ No pause fits inside a clock period of the pause's own length, so the points of
 session. They are reduced to one *span* first, and a user has at most 72 spans a day to number.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from odograph.functions import is_not_true
 from odograph.functions.clock import MINUTE, period_no, seconds_between
-from odograph.functions.geo import COORDINATES, great_circle_km, position
+from odograph.functions.geo import COORDINATES, Position, great_circle_km, position
 from odograph.sources.cleaning import FIX
-from odograph.tracks.fixes import USER, ordered_fixes
+from odograph.tracks.fixes import USER_DAY, ordered_fixes
 
 MAX_PAUSE_S = 20 * MINUTE
 SESSION_COLUMNS = ("user_id", "session_no", "first_at", "last_at", "fixes", "path_km")
@@ -24,10 +24,10 @@ def recording_sessions(points: DataFrame) -> DataFrame:
 
 def sessions_with_ends(points: DataFrame) -> DataFrame:
     """``SESSION_COLUMNS`` and each session's ``origin_`` and ``destination_`` position."""
-    fixes = ordered_fixes(points, USER).with_neighbours(FIX, previous=-1, next=1).rows()
+    fixes = ordered_fixes(points, USER_DAY).with_neighbours(FIX, previous=-1, next=1).rows()
     follows = seconds_between("previous_recorded_at", "recorded_at") <= MAX_PAUSE_S
     goes_on = seconds_between("recorded_at", "next_recorded_at") <= MAX_PAUSE_S
-    # Each of these is null in all fixes of a session but one.
+    # These are null except where a session or a day begins or ends.
     ends = {
         f"{end}_{name}": F.when(is_not_true(is_inner), F.col(name))
         for end, is_inner in (("origin", follows), ("destination", goes_on))
@@ -39,8 +39,12 @@ def sessions_with_ends(points: DataFrame) -> DataFrame:
         F.sum(F.when(goes_on, great_circle_km(position(), position("next_"))).otherwise(0.0)).alias("path_km"),
         *(F.max(value).alias(name) for name, value in ends.items()),
     )
-    sums = (F.sum(name).alias(name) for name in ("fixes", "path_km"))
-    return merge_spans(spans, *sums, *(F.max(name).alias(name) for name in ends))
+    return merge_spans(
+        _with_steps_over_midnight(spans),
+        *(F.sum(name).alias(name) for name in ("fixes", "path_km")),
+        *(F.min_by(f"origin_{name}", "first_at").alias(f"origin_{name}") for name in COORDINATES),
+        *(F.max_by(f"destination_{name}", "last_at").alias(f"destination_{name}") for name in COORDINATES),
+    )
 
 
 def spans_of(points: DataFrame, *aggregates: Column) -> DataFrame:
@@ -52,8 +56,20 @@ def spans_of(points: DataFrame, *aggregates: Column) -> DataFrame:
 
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
     """Join spans, which may overlap, into numbered sessions."""
-    in_order = Window.partitionBy("user_id").orderBy("first_at", "last_at")
+    in_order = _span_order()
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.when(seconds_between(reached, "first_at") <= MAX_PAUSE_S, 0).otherwise(1))
     sessions = opening.withColumn("session_no", F.sum("opens").over(in_order)).groupBy("user_id", "session_no")
     return sessions.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *aggregates)
+
+
+def _with_steps_over_midnight(spans: DataFrame) -> DataFrame:
+    """Fixes find their neighbours day by day, so the last span of a day still lacks the step into the next."""
+    goes_on = seconds_between("last_at", F.lead("first_at").over(_span_order())) <= MAX_PAUSE_S
+    next_origin = Position(*(F.lead(coordinate).over(_span_order()) for coordinate in position("origin_")))
+    step_km = F.when(goes_on, great_circle_km(position("destination_"), next_origin))
+    return spans.withColumn("path_km", F.col("path_km") + F.zeroifnull(step_km))
+
+
+def _span_order() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("first_at", "last_at")

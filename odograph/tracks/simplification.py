@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from odograph.limits import max_group_rows
 from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups
-from odograph.operators.series import SLICE
 from odograph.sources.cleaning import FIX
 from odograph.storage.scratch import materialize, materialize_counted
 from odograph.tracks.fixes import TRACK, ordered_fixes
 
+Numbers = Column | np.ndarray
+
 TOLERANCE_M = 25.0
 METRES_PER_DEGREE = 111195.0
 
@@ -29,18 +30,20 @@ _SPAN_KEY = [*TRACK, "span_no"]
 
 def simplify_tracks(points: DataFrame) -> DataFrame:
     """The fixes that keep each recording's shape within ``TOLERANCE_M``, in a plane scaled at its first fix."""
+    fixes = ordered_fixes(points)
+    kept = apply_to_many_groups(fixes.whole, TRACK, FIX, _simplify_recordings, _KEPT)
+    if fixes.sliced is None:
+        return kept
     planar = (
-        ordered_fixes(points)
-        .numbered("fix_no")
+        fixes.numbered("fix_no")
         .with_running(first_latitude=(F.max, F.expr("IF(fix_no = 1, latitude, NULL)")))
-        .with_columns(
-            x=METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("first_latitude")),
-            y=METRES_PER_DEGREE * F.col("latitude"),
-        )
-        .drop("first_latitude")
+        .with_columns(**_plane(F.col("latitude"), F.col("longitude"), F.cos(F.radians("first_latitude"))))
     )
-    kept = apply_to_many_groups(planar.whole, TRACK, FIX, _simplify, _KEPT)
-    return kept if planar.sliced is None else kept.unionByName(_simplify_huge(materialize(planar.sliced.drop(SLICE))))
+    return kept.unionByName(_simplify_huge(materialize(planar.sliced.select(*TRACK, *_VERTEX))))
+
+
+def _plane(latitude: Numbers, longitude: Numbers, narrowing: Numbers) -> dict[str, Numbers]:
+    return {"x": METRES_PER_DEGREE * longitude * narrowing, "y": METRES_PER_DEGREE * latitude}
 
 
 def _simplify_huge(fixes: DataFrame) -> DataFrame:
@@ -95,6 +98,12 @@ def _metres_from_span() -> Column:
     return F.hypot(px - along * dx, py - along * dy)
 
 
+def _simplify_recordings(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
+    first_rows = np.arange(len(fixes[ROW_NO])) + 1 - fixes[ROW_NO]
+    narrowing = np.cos(np.radians(fixes["latitude"][first_rows]))
+    return _simplify(fixes | {"fix_no": fixes[ROW_NO]} | _plane(fixes["latitude"], fixes["longitude"], narrowing))
+
+
 def _simplify(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
     """Split the unfinished spans of all given lines at once, level by level. Positions are complex numbers."""
     plane = fixes["x"] + 1j * fixes["y"]

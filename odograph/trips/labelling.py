@@ -77,7 +77,7 @@ class Trips:
 
     def split_days(self) -> tuple[Trips, Trips | None]:
         """The trips over the points of the days that fit a task, and over those of the crowded days, if any."""
-        crowded = self._crowded_days
+        crowded = self.crowded_days
         if crowded is None:
             return self, None
         points = self.points.withColumn(BUCKET, time_bucket("recorded_at"))
@@ -93,7 +93,8 @@ class Trips:
         return self._over_limit(held, ["label_id"])
 
     @cached_property
-    def _crowded_days(self) -> Column | None:
+    def crowded_days(self) -> Column | None:
+        """A predicate on ``BUCKET_KEY`` for the days of a user that are too much for a task, or None."""
         if self.heavy_users is None:
             return None
         # Each point of a day is compared with each of its labels, so a task takes far fewer labels than points.

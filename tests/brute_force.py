@@ -92,6 +92,12 @@ def route_deviations(data_dir):
             yield label_id, user, mode, previous_id, frechet(route, previous_route)
 
 
+def is_inside(position, ring) -> bool:
+    y, x = position
+    edges = (sorted(edge) for edge in zip(ring, [*ring[1:], ring[0]]))
+    return sum(y1 <= y < y2 and x1 + (y - y1) * (x2 - x1) / (y2 - y1) > x for (y1, x1), (y2, x2) in edges) % 2 == 1
+
+
 def components(edges) -> set[frozenset]:
     groups = []
     for edge in edges:

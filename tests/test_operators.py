@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from odograph.operators.components import connected_components
 from odograph.operators.intervals import interval_join, spread_over_buckets
-from odograph.operators.kernels import ROW_NO, apply_to_many_groups
+from odograph.operators.kernels import ROW_NO, apply_to_many_groups, bundle_neighbours
 from odograph.operators.percentiles import exact_percentiles
+from odograph.operators.polygons import ZoneIndex
 from odograph.operators.proximity import with_nearest_site, within_radius
 from odograph.operators.series import SLICE, Series
 from odograph.operators.skew import heavy_keys, salted_join
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, zone
 
 _KEYED = "key string, step long, value long"
 _ROWS = "id long, latitude double, longitude double"
@@ -108,6 +109,20 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert set(map(frozenset, members.values())) == brute_force.components(edges)
 
 
+def test_tangled_zones_of_every_size_hold_what_a_ray_says(spark):
+    """Corners and positions share a lattice, so many positions lie on edges, corners and the borders of strips."""
+    rng, rings, positions = random.Random(9), [], []
+    for step in (2**-12, 2**-9, 2**-3, 8.0):
+        lattice = [(y * step, x * step) for y in range(-8, 9) for x in range(-8, 9)]
+        rings += [rng.choices(lattice, k=corners) for corners in (3, 4, 7, 30)]
+        positions += lattice + [(y + rng.random() * step, x + rng.random() * step) for y, x in lattice]
+    zones = frame(spark, "zones", [zone(number, ring) for number, ring in enumerate(rings)])
+    found = ZoneIndex(zones).locate(frame(spark, _ROWS, [(number, *spot) for number, spot in enumerate(positions)]))
+    pairs = product(enumerate(positions), enumerate(rings))
+    expected = [(number, zone_id) for (number, spot), (zone_id, ring) in pairs if brute_force.is_inside(spot, ring)]
+    assert_same_rows(found.select("id", "zone_id").collect(), expected)
+
+
 def scattered(rng: random.Random, count: int) -> list[tuple]:
     """Numbered positions around the origin, on longitude 180 and at the pole."""
     spots = (
@@ -149,3 +164,11 @@ def test_a_kernel_never_gets_part_of_a_group(spark):
     rows = spark.range(500**2).select("id", F.floor(F.sqrt("id")).alias("key")).coalesce(1)
     found = apply_to_many_groups(rows, ["key"], ["id"], sizes, "size long")
     assert_same_rows(found.collect(), [(key, 2 * key + 1) for key in range(500)])
+
+
+@pytest.mark.parametrize("size", [1, 25_000])
+def test_bundles_unpack_to_the_same_rows(spark, size):
+    rows = spark.range(size).selectExpr("string(id DIV 30) AS key", "nullif(id % 7, 0) AS value").coalesce(1)
+    bundles = bundle_neighbours(rows, ["key"], "members")
+    assert bundles.select("key", F.inline("members")).collect() == rows.collect()
+    assert bundles.count() <= size / 30 + 3

@@ -23,8 +23,8 @@ from tests.outages import despite_outages
 
 
 @pytest.fixture(scope="module")
-def spark(spark):
-    """Every restart opens all state stores of all partitions again, so these tests use few."""
+def narrow(spark):
+    """A session with few partitions, since every restart opens the state stores of all of them again."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
     return session
@@ -57,11 +57,11 @@ def run_with_outages(replay: Replay, new_job):
         ("stream_trip_totals", TripTotals, ["gps_points"], ["trip_labels"]),
     ],
 )
-def test_outages_and_batch_sizes_change_nothing(spark, awkward_dir, tmp_path, definition, job_type, streamed, known):
-    read = partial(read_table, spark, awkward_dir)
+def test_outages_and_batch_sizes_change_nothing(narrow, awkward_dir, tmp_path, definition, job_type, streamed, known):
+    read = partial(read_table, narrow, awkward_dir)
     arrival = "modified_at" if job_type is ArchiveIngest else "received_at"
     replay = Replay(*map(read, streamed), arrival=arrival, batches=4)
-    result = run_with_outages(replay, partial(job_type, spark, str(tmp_path), *map(read, known)))
+    result = run_with_outages(replay, partial(job_type, narrow, str(tmp_path), *map(read, known)))
     assert_as_defined(fetched(result), definition, awkward_dir)
 
 

@@ -5,8 +5,6 @@ import math
 from collections import defaultdict
 from itertools import groupby
 
-import pytest
-
 from odograph.functions.clock import DAY, HOUR, WEEK
 from odograph.trips import dashboards, kinematics, queries, segments, totals
 from odograph.trips.pieces import trip_pieces
