@@ -99,6 +99,16 @@ def bundle_neighbours(rows: DataFrame, keys: Sequence[str], name: str) -> DataFr
     return nested.mapInArrow(run, result_type)
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch: the step before the shuffle that ``distinct`` lacks in a stream."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(run, rows.schema.toNullable())
+
+
 def seconds(times: np.ndarray) -> np.ndarray:
     """Timestamps as whole seconds since 1970."""
     return times.astype("datetime64[s]").astype(np.int64)

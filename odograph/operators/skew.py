@@ -47,6 +47,13 @@ def keys_over_limit(rows: DataFrame, keys: Sequence[str], weight: Column) -> Col
     return reduce(and_, (F.col(key).isin(sorted({group[key] for group in found})) for key in keys))
 
 
+def heaviest_values(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that have more rows than one task should get; the heaviest, if they are thousands."""
+    if is_small(rows):
+        return []
+    return [group[key] for group in _largest_groups(rows, [key], F.lit(1), max_group_rows(rows.sparkSession))]
+
+
 def light_rows(rows: DataFrame, heavy: Column | None) -> DataFrame:
     """The rows that ``rows.where(heavy)`` leaves out."""
     return rows if heavy is None else rows.where(is_not_true(heavy))

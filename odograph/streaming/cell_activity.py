@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import HOUR, from_epoch_seconds
+from odograph.functions import named
+from odograph.functions.clock import HOUR, MINUTE, from_epoch_seconds, period_no
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import CELL, cell
+from odograph.operators.kernels import thin_repeats
 from odograph.sources.cleaning import MAX_DELAY_S
 from odograph.streaming.job import StreamJob, event_time, merge_stateful_output, prompt_points
 
-WINDOW = "60 minutes"
-SLIDE = "15 minutes"
+WINDOW_S = HOUR
+SLIDE_S = 15 * MINUTE
 
 # A prompt point is at most MAX_DELAY_S behind the newest; the extra hour allows for disorder in the arrivals.
 _WATERMARK_DELAY = f"{MAX_DELAY_S + HOUR} seconds"
@@ -33,17 +35,16 @@ class CellActivity(StreamJob):
     def transform(self, points: DataFrame) -> DataFrame:
         # State compares keys bit by bit, so -0.0 has to become 0.0, which adding 0.0 does.
         normalized = {name: F.col(name) + 0.0 for name in COORDINATES}
-        timed = prompt_points(points).withColumns(normalized | {"time": event_time("recorded_at")})
-        # A logger whose clock runs ahead must not push the watermark past points that are still to come.
-        is_ahead = F.expr("recorded_at > received_at")
-        marked = timed.where(~is_ahead).withWatermark("time", _WATERMARK_DELAY).union(timed.where(is_ahead))
-        fixes = marked.select("user_id", "time", *COORDINATES)
+        timed = prompt_points(points).withColumns(normalized | {"is_ahead": F.expr("recorded_at > received_at")})
+        cells = named(cell(position()))
+        # All times within one slide fall into the same windows.
+        slide_start = F.timestamp_seconds(period_no("recorded_at", SLIDE_S) * SLIDE_S)
+        fixes = _watermarked(timed.select("is_ahead", "user_id", event_time("recorded_at").alias("time"), *COORDINATES))
+        visits = _watermarked(timed.select("is_ahead", "user_id", slide_start.alias("time"), *cells))
 
-        def in_windows(rows: DataFrame, *columns: str) -> DataFrame:
-            return rows.withColumns(cell(position())).select(F.window("time", WINDOW, SLIDE), *CELL, *columns)
-
-        new_fixes = in_windows(fixes.dropDuplicates()).withColumn("is_fix", F.lit(True))
-        new_visits = in_windows(fixes, "user_id").dropDuplicates().drop("user_id").withColumn("is_fix", F.lit(False))
+        window = F.window("time", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
+        new_fixes = fixes.dropDuplicates().select(window, *cells, F.lit(True).alias("is_fix"))
+        new_visits = visits.select(window, *CELL, "user_id").dropDuplicates().select("window", *CELL, F.lit(False))
         return (
             new_fixes.union(new_visits)
             .groupBy("window", *CELL)
@@ -56,3 +57,9 @@ class CellActivity(StreamJob):
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _watermarked(rows: DataFrame) -> DataFrame:
+    """A logger whose clock runs ahead must not push the watermark past points that are still to come."""
+    in_time, ahead = (rows.where(condition).drop("is_ahead") for condition in ("NOT is_ahead", "is_ahead"))
+    return thin_repeats(in_time).withWatermark("time", _WATERMARK_DELAY).union(ahead)

@@ -4,6 +4,7 @@ After a stop, Spark gives a job its last micro-batch again under the same id. Ev
 has committed, so the steps that were done are skipped and the others are made up for.
 """
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odograph.functions.clock import epoch_seconds
 from odograph.sources.cleaning import clean_points, is_prompt
+from odograph.storage import files
 from odograph.storage.stored_table import StoredTable
 
 
@@ -61,6 +63,14 @@ class StreamJob(ABC):
             self._keyed_tables.append(table)
         return table
 
+    def _pin(self, name: str, value: object) -> None:
+        """Remember a choice that shapes the job's state, and refuse to resume with another."""
+        folder, digest = f"{self.folder}/pinned/{name}", hashlib.sha256(repr(value).encode()).hexdigest()
+        pinned = files.list_names(self.spark, folder)
+        if pinned and pinned != [digest]:
+            raise ValueError(f"the job in {self.folder} was started with a different {name}")
+        files.make_folder(self.spark, f"{folder}/{digest}")
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.store(rows, batch_id)
         for table in self._keyed_tables:

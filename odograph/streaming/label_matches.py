@@ -1,5 +1,7 @@
 """Matching the live feed with the live diary, whichever side arrives first."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,25 @@ _MATCHES = (
 class LabelMatches(StreamJob):
     """A stream-stream interval join, keyed by user and day. Rows leave the state once no partner can still come.
 
-    The state costs per row, so the points of a packet, which arrive together, wait in it as one row.
+    The state costs per row, so the points of a packet, which arrive together, wait in it as one row. Spark cannot
+    split a hot key of such a join, so the packets of the ``busy_users`` are dealt out over several ``salts``, each
+    of which gets a copy of their labels.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, busy_users: Collection[str] = (), salts: int = 8):
         super().__init__(spark, folder)
+        self._pin("salting", (sorted(busy_users), salts))
+        self._salts = F.when(F.col("user_id").isin(sorted(busy_users)), salts).otherwise(1)
         self.matches = self._table("matches", _MATCHES)
 
     def transform(self, points: DataFrame, labels: DataFrame) -> DataFrame:
         def watermarked(rows: DataFrame, name: str) -> DataFrame:
             return rows.withColumn(name, event_time("received_at")).drop("received_at").withWatermark(name, _DISORDER)
 
-        bucketed = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
-        packets = bundle_neighbours(bucketed, [*BUCKET_KEY, "received_at"], "fixes")
-        intervals = spread_over_buckets(clean_labels(labels, "received_at"))
         gap = f"INTERVAL {MAX_ARRIVAL_GAP_S} SECONDS"
         return (
-            watermarked(packets, "point_arrival")
-            .join(watermarked(intervals, "label_arrival"), list(BUCKET_KEY))
+            watermarked(self._packets(points), "point_arrival")
+            .join(watermarked(self._intervals(labels), "label_arrival"), [*BUCKET_KEY, "salt"])
             .where(f"point_arrival >= label_arrival - {gap} AND point_arrival <= label_arrival + {gap}")
             .select(*LABEL_COLUMNS, F.inline("fixes"))
             .where("start_time <= recorded_at AND recorded_at <= end_time")
@@ -54,3 +57,12 @@ class LabelMatches(StreamJob):
         return trips.agg(
             F.count("*").alias("points"), F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at")
         )
+
+    def _packets(self, points: DataFrame) -> DataFrame:
+        bucketed = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
+        packets = bundle_neighbours(bucketed, [*BUCKET_KEY, "received_at"], "fixes")
+        return packets.withColumn("salt", F.pmod(F.hash("fixes"), self._salts))
+
+    def _intervals(self, labels: DataFrame) -> DataFrame:
+        spread = spread_over_buckets(clean_labels(labels, "received_at"))
+        return spread.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))

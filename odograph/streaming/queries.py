@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odograph.operators.skew import heaviest_values
 from odograph.sources.tables import read_labels, read_points, read_table
 from odograph.storage.scratch import scratch_path
 from odograph.streaming.archive_ingest import ArchiveIngest
@@ -23,8 +24,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match live points with live diary entries that arrive within two weeks of each other."""
-    job = LabelMatches(spark, scratch_path(spark, "label-matches"))
-    return Replay(read_points(spark, data_dir), read_labels(spark, data_dir)).run(job)
+    points = read_points(spark, data_dir)
+    job = LabelMatches(spark, scratch_path(spark, "label-matches"), busy_users=heaviest_values(points, "user_id"))
+    return Replay(points, read_labels(spark, data_dir)).run(job)
 
 
 def stream_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:

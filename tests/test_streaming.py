@@ -78,6 +78,13 @@ def test_busiest_cells_stay_within_their_error_bound_with_few_counters(spark, aw
     assert max(truth.values()) <= listed[-1].approx_points
 
 
+def test_a_join_does_not_resume_with_other_busy_users(spark, tmp_path):
+    LabelMatches(spark, str(tmp_path), busy_users=["000", "010"])
+    LabelMatches(spark, str(tmp_path), busy_users={"010", "000"})
+    with pytest.raises(ValueError, match="different salting"):
+        LabelMatches(spark, str(tmp_path), busy_users=["000"])
+
+
 def test_a_delayed_point_joins_two_stored_sessions(spark, tmp_path):
     job = Sessions(spark, str(tmp_path))
     job.store(job.transform(frame(spark, "gps_points", [point(0, 0, 0), point(2400, 0, 0)])), 0)
