@@ -1,36 +1,58 @@
-"""Cutting recordings into single-mode trips, which gives a diary to users who keep none."""
+"""Cutting recordings into single-mode trips, which gives a diary to users who keep none.
+
+Two things are learned from the real diaries: what a minute of each mode, or of rest, looks like, and how often one
+activity follows another. Each user's day then gets its most likely sequence of activities (Viterbi, 1967), so a red
+light doesn't end a ride, and a bus doesn't turn into a taxi without a walk in between.
+"""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import MINUTE, seconds_between
-from odograph.models.forests import KNOWN_MODES, is_test_user, mode_named
+from odograph.functions.clock import HOUR, MINUTE, seconds_between
+from odograph.models.forests import ACTIVITIES, REST, activity_named, activity_no, is_test_user
 from odograph.models.modes import fit_windows
-from odograph.models.movement import known_labels, window_movements
+from odograph.models.movement import WINDOW, known_labels, window_movements
+from odograph.operators.intervals import interval_join
+from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups, seconds
 from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys
 from odograph.sources.cleaning import clean_labels
 from odograph.storage.scratch import materialize
+from odograph.tracks.fixes import USER, USER_DAY
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.labelling import Trips
 
-# A minute's mode is the one most likely over these neighbours too, so a red light doesn't end a ride.
-_NEIGHBOURS = {"back2": -2, "back1": -1, "ahead1": 1, "ahead2": 2}
+# A longer entry most likely has a mistyped end, and would teach that resting is travelling.
+_MAX_TRUSTED_S = 20 * HOUR
+
+# The minute in which a change happens has no known activity, so its neighbours count as following each other.
+_MAX_CHANGE_S = 2 * MINUTE
+
+# Added to all chances, so that a single odd minute cannot force a cut.
+_LEAST_CHANCE = 0.01
+
+_STRETCH = "activity long, start_time timestamp_ntz, end_time timestamp_ntz, minutes long, chance_sum double"
 
 
 def infer_diary(trips: Trips, model_path: str) -> DataFrame:
     """Diary entries for all users, learned from the training users' real ones, as input for any trip analysis.
 
-    Every minute of recording is classified, and an entry ends where the smoothed mode changes or the recording
-    pauses. ``confidence`` is the entry's mean probability. Without anything to learn from there are no entries.
+    A user's entries never overlap, and times of rest have none. ``confidence`` is the mean probability of an entry's
+    mode over its minutes. Without anything to learn from there are no entries.
     """
-    windows = materialize(window_movements(trips.points, MINUTE))
-    predicted = fit_windows(windows, materialize(known_labels(windows, trips.labels)), model_path).predict(windows)
-    minutes = materialize(predicted.select("user_id", "first_at", "last_at", "chances"))
-    smoothed = _smoothed(Series.of(minutes, ["user_id"], ["first_at"], heavy_keys(minutes, ["user_id"])))
-    entries = materialize(_runs(smoothed)).where("label IS NOT NULL")
+    minutes = materialize(window_movements(trips.points, MINUTE))
+    trusted = trips.labels.where(seconds_between("start_time", "end_time") <= _MAX_TRUSTED_S)
+    known = materialize(known_labels(minutes, trusted).union(_known_rests(minutes, trips.labels)))
+    forest = fit_windows(minutes, known, model_path)
+    scored = forest.predict(minutes).select(*USER_DAY, "first_at", "last_at", "chances")
+
+    decode = partial(_stretches, log_changes=_log_changes(known.where(~is_test_user())))
+    stretches = apply_to_many_groups(materialize(scored).dropna(), USER_DAY, ["first_at"], decode, _STRETCH)
+    entries = materialize(_entries(materialize(stretches)))
     # Numbering a stored table makes the ids the same whenever the result is read or a task is run again.
     return entries.select(F.monotonically_increasing_id().alias("label_id"), "*")
 
@@ -41,29 +63,75 @@ def undocumented_trips(trips: Trips, inferred: DataFrame) -> Trips:
     return replace(trips, labels=materialize(clean_labels(inferred).join(diarists, "user_id", "left_anti")))
 
 
-def _smoothed(minutes: Series) -> Series:
-    """Add each minute's ``label`` and ``confidence``. The minute itself stands in for a neighbour across a pause."""
+def _known_rests(minutes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The minutes that no entry touches, on days on which their user kept the diary."""
+    kept_days = labels.selectExpr("date(start_time) AS point_date", "user_id").distinct()
+    spans = labels.selectExpr("user_id", "start_time - INTERVAL 59 SECONDS AS start_time", "end_time").distinct()
+    touched = interval_join(minutes.select(*WINDOW), spans, at="window_start", strategy="shuffle")
+    untouched = minutes.join(kept_days, list(USER_DAY), "left_semi").join(touched, list(WINDOW), "left_anti")
+    return untouched.select(*WINDOW, F.lit(REST).alias("known_label"))
 
-    def chances_of(neighbour: str) -> Column:
-        is_close = F.abs(seconds_between("first_at", f"{neighbour}_first_at")) <= MAX_PAUSE_S
-        return F.when(is_close, F.col(f"{neighbour}_chances")).otherwise(F.col("chances"))
 
-    voters = ["chances", *_NEIGHBOURS]
-    sums = (" + ".join(f"{voter}[{mode}]" for voter in voters) for mode in range(len(KNOWN_MODES)))
-    return (
-        minutes.with_neighbours(["first_at", "chances"], **_NEIGHBOURS)
-        .with_columns(**{neighbour: chances_of(neighbour) for neighbour in _NEIGHBOURS})
-        .with_columns(mean_chances=F.array(*(F.expr(total) / len(voters) for total in sums)))
-        .with_columns(confidence=F.array_max("mean_chances"))
-        .with_columns(label=mode_named(F.array_position("mean_chances", F.col("confidence")) - 1))
-    )
+def _log_changes(known: DataFrame) -> np.ndarray:
+    """The logarithm of the probability that a minute of the row's activity is followed by one of the column's."""
+    day = Window.partitionBy("user_id", F.col("window_start").cast("date")).orderBy("window_start")
+    is_close = seconds_between("window_start", F.lead("window_start").over(day)) <= _MAX_CHANGE_S
+    activity = activity_no("known_label")
+    pairs = known.select(activity.alias("earlier"), F.when(is_close, F.lead(activity).over(day)).alias("later"))
+    counts = np.ones((len(ACTIVITIES), len(ACTIVITIES)))
+    for earlier, later, count in pairs.dropna().groupBy("earlier", "later").count().collect():
+        counts[earlier, later] += count
+    return np.log(counts / counts.sum(axis=1, keepdims=True))
+
 
+def _stretches(minutes: Arrays, log_changes: np.ndarray) -> tuple[np.ndarray, Arrays]:
+    """The runs of one activity in each day. A pause in the recording ends a run."""
+    pause_s = seconds(minutes["first_at"]) - np.roll(seconds(minutes["last_at"]), 1)
+    restarts = (minutes[ROW_NO] == 1) | (pause_s > MAX_PAUSE_S)
+    chances = np.stack(minutes["chances"])
+    path = most_likely_path(np.log(chances + _LEAST_CHANCE), log_changes, restarts)
 
-def _runs(minutes: Series) -> DataFrame:
-    continues = F.expr("label = previous_label") & (seconds_between("previous_last_at", "first_at") <= MAX_PAUSE_S)
-    numbered = minutes.with_neighbours(["label", "last_at"], previous=-1).numbered_runs("trip_no", continues).rows()
-    return numbered.groupBy("user_id", "trip_no", "label", is_test_user().alias("is_test")).agg(
-        F.min("first_at").alias("start_time"),
-        F.max("last_at").alias("end_time"),
-        F.avg("confidence").alias("confidence"),
+    starts = np.flatnonzero(restarts | (path != np.roll(path, 1)))
+    sizes = np.diff(starts, append=len(path))
+    return starts, {
+        "activity": path[starts],
+        "start_time": minutes["first_at"][starts],
+        "end_time": minutes["last_at"][starts + sizes - 1],
+        "minutes": sizes,
+        "chance_sum": np.add.reduceat(chances[np.arange(len(path)), path], starts),
+    }
+
+
+def most_likely_path(log_chances: np.ndarray, log_changes: np.ndarray, restarts: np.ndarray) -> np.ndarray:
+    """The best state for each row of several sequences, which begin at ``restarts`` and are decoded side by side."""
+    rows = np.arange(len(restarts))
+    depth = rows - np.maximum.accumulate(np.where(restarts, rows, 0))
+    _, *levels = np.split(np.argsort(depth), np.cumsum(np.bincount(depth))[:-1])
+
+    scores = log_chances.copy()
+    for level in levels:
+        scores[level] += (scores[level - 1, :, None] + log_changes).max(axis=1)
+    path = scores.argmax(axis=1)
+    for level in reversed(levels):
+        path[level - 1] = (scores[level - 1] + log_changes.T[path[level]]).argmax(axis=1)
+    return path
+
+
+def _entries(stretches: DataFrame) -> DataFrame:
+    """Number each user's stretches of travel, joining those that only midnight has cut."""
+    continues = F.expr("activity = previous_activity") & (
+        seconds_between("previous_end_time", "start_time") <= MAX_PAUSE_S
+    )
+    numbered = (
+        Series.of(stretches, USER, ["start_time"], heavy_keys(stretches, USER))
+        .with_neighbours(["activity", "end_time"], previous=-1)
+        .with_columns(label=activity_named(F.col("activity")), is_test=is_test_user())
+        .where(F.col("label") != REST)
+        .numbered_runs("trip_no", continues)
+        .rows()
+    )
+    return numbered.groupBy("user_id", "trip_no", "label", "is_test").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.expr("sum(chance_sum) / sum(minutes) AS confidence"),
     )

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KNOWN_MODES = ("walk", "bike", "bus", "car", "taxi", "subway", "train", "airplane")
+REST = "rest"
+ACTIVITIES = (*KNOWN_MODES, REST)
 TEST_USER_ENDINGS = ("1", "4", "7")
 
 _FOREST = {"labelCol": "target", "numTrees": 24, "maxDepth": 8, "minInstancesPerNode": 3, "seed": 7}
@@ -31,9 +33,14 @@ def mode_no(label: str) -> Column:
     return F.array_position(F.lit(list(KNOWN_MODES)), F.col(label)) - 1
 
 
-def mode_named(number: Column) -> Column:
-    """The inverse of ``mode_no``."""
-    return F.get(F.lit(list(KNOWN_MODES)), number.cast("int"))
+def activity_no(label: str) -> Column:
+    """The position of a label in ``ACTIVITIES``, or -1. A mode has the same number as in ``mode_no``."""
+    return F.array_position(F.lit(list(ACTIVITIES)), F.col(label)) - 1
+
+
+def activity_named(number: Column) -> Column:
+    """The inverse of ``activity_no``."""
+    return F.get(F.lit(list(ACTIVITIES)), number.cast("int"))
 
 
 def in_stable_layout(examples: DataFrame, size: int, identity: Sequence[str]) -> DataFrame:
@@ -75,20 +82,20 @@ class Forest:
 
 
 class ModeForest(Forest):
-    """Tells the ``KNOWN_MODES`` apart."""
+    """Tells apart those ``ACTIVITIES`` of which it has seen examples."""
 
     @classmethod
     def fit(cls, examples: DataFrame, identity: Sequence[str], features: Sequence[str], label: str) -> Self:
         """Learn the column ``label`` from the ``features``. The ``identity`` of an example only fixes its place."""
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(KNOWN_MODES)}}
-        target = mode_no(label).cast("double").alias("target", metadata=classes)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(ACTIVITIES)}}
+        target = activity_no(label).cast("double").alias("target", metadata=classes)
         return cls._fit(RandomForestClassifier(**_FOREST), examples.select("*", target), identity, features)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and ``chances``, the probability of each known mode."""
+        """Add ``predicted_label`` and ``chances``, the probability of each activity."""
         if self.pipeline is None:
             return rows.selectExpr("*", "string(NULL) AS predicted_label", "cast(NULL AS array<double>) AS chances")
-        answers = {"predicted_label": mode_named(F.col("prediction")), "chances": vector_to_array("probability")}
+        answers = {"predicted_label": activity_named(F.col("prediction")), "chances": vector_to_array("probability")}
         return self._score(rows).withColumns(answers).select(*rows.columns, *answers)
 
 

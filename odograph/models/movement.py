@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import named
 from odograph.functions.clock import from_epoch_seconds, hours_between, period_no, seconds_between
-from odograph.models.forests import mode_named, mode_no
+from odograph.models.forests import activity_named, mode_no
 from odograph.operators.intervals import interval_join
 from odograph.sources.cleaning import FIX
 from odograph.tracks.fixes import USER_DAY, one_fix_per_second
@@ -98,4 +98,4 @@ def known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
     entries = labels.select("user_id", "start_time", "end_time", mode_no("label").alias("mode")).distinct()
     holding = interval_join(spans, entries, at="first_at", strategy="shuffle").where("last_at <= end_time")
     agreed = holding.groupBy(*WINDOW).agg(F.expr("IF(min(mode) = max(mode), min(mode), -1) AS mode"))
-    return agreed.where("mode >= 0").select(*WINDOW, mode_named(F.col("mode")).alias("known_label"))
+    return agreed.where("mode >= 0").select(*WINDOW, activity_named(F.col("mode")).alias("known_label"))

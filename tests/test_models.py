@@ -3,11 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 from statistics import mean, median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.diary.overlaps import label_overlaps
 from odograph.functions.clock import DAY, HOUR
 from odograph.models import change_points, duration, modes, movement, queries
 from odograph.models.forests import KNOWN_MODES, ModeForest, NumberForest, is_test_user
@@ -71,26 +74,48 @@ def test_without_training_users_nothing_is_predicted(spark, tmp_path):
     held_out = trips(spark, [point(10 * n, 0, n / 1000, "011") for n in range(9)], [label(1, 0, 99, user="011")])
     assert modes.classify_trips(held_out, f"{tmp_path}/modes").first().predicted_label is None
     assert duration.trip_duration_model(held_out, f"{tmp_path}/durations").first().predicted_duration_h is None
+    assert change_points.infer_diary(held_out, f"{tmp_path}/minutes").isEmpty()
 
 
 def test_inferred_diaries_agree_with_those_of_unseen_users(spark, training_dir, tmp_path):
     real = Trips.read(spark, training_dir)
     inferred = change_points.infer_diary(real, f"{tmp_path}/model")
-    guessed = Trips.of(real.points, inferred).labelled_points()
-    assert guessed.count() == real.points.count()
+    assert label_overlaps(inferred).isEmpty()
 
     truth = real.by_modes(KNOWN_MODES).labelled_points().where(is_test_user())
-    guesses = guessed.selectExpr("user_id", "recorded_at", "label AS guess", "label_id AS guess_id").distinct()
-    scores = F.avg(F.expr("int(label = guess)")), F.count_distinct("guess_id") / F.count_distinct("label_id")
-    accuracy, pieces_per_trip = truth.join(guesses, ["user_id", "recorded_at"]).agg(*scores).first()
-    assert accuracy >= 0.65
-    assert pieces_per_trip <= 2
+    guessed = Trips.of(real.points, inferred).labelled_points().selectExpr("user_id", "recorded_at", "label AS guess")
+    compared = truth.join(guessed.distinct(), ["user_id", "recorded_at"], "left")
+    assert compared.agg(F.expr("avg(int(label <=> guess))")).first()[0] >= 0.65
+
+    def share_near(some, others) -> float:
+        return mean(any(a[0] == b[0] and abs(a[1] - b[1]).total_seconds() <= 120 for b in others) for a in some)
+
+    starts = truth.select("user_id", "start_time").distinct().collect()
+    diary_days = {(user, time.date()) for user, time in starts}
+    cuts = [cut for cut in inferred.select("user_id", "start_time").collect() if (cut[0], cut[1].date()) in diary_days]
+    assert share_near(starts, cuts) >= 0.85
+    assert share_near(cuts, starts) >= 0.85
 
     undocumented = change_points.undocumented_trips(real, inferred).labels.select("user_id").distinct()
     without_diary = real.points.select("user_id").subtract(real.labels.select("user_id"))
     assert_same_rows(undocumented.collect(), without_diary.collect())
 
 
+def test_the_decoded_path_is_the_best_of_all_paths():
+    rng = np.random.default_rng(1)
+    changes, sequences = rng.normal(size=(3, 3)), [rng.normal(size=(size, 3)) for size in (6, 1, 2, 7, 1)]
+
+    def best_path(chances) -> tuple:
+        def score(path) -> float:
+            return chances[range(len(path)), path].sum() + sum(changes[step] for step in pairwise(path))
+
+        return max(product(range(3), repeat=len(chances)), key=score)
+
+    restarts = np.concatenate([np.arange(len(chances)) == 0 for chances in sequences])
+    found = change_points.most_likely_path(np.concatenate(sequences), changes, restarts)
+    assert found.tolist() == [state for chances in sequences for state in best_path(chances)]
+
+
 def test_inferred_diaries_are_the_same_when_users_are_split(spark, strained, awkward_dir):
     whole, split = (queries.mode_change_points(session, awkward_dir) for session in (spark, strained(GROUP_ROWS)))
     assert_same_rows(split.drop("label_id").collect(), whole.drop("label_id").collect())
