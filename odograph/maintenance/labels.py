@@ -23,7 +23,7 @@ class DiaryStore:
     def apply(self, batch: Batch, edits: DataFrame) -> None:
         """Merge a batch of edits. The latest ``edited_at`` decides, then the largest ``edit_id``."""
         counting = edits.where(F.col("edit_kind").isin(*EDIT_KINDS))
-        known = self.table.read(matching=counting.select("label_id").distinct())
+        known = self.table.read().join(counting.select("label_id").distinct(), "label_id", "left_semi")
         deciding = F.max(F.struct("edited_at", "edit_id", "edit_kind", *LABEL_COLUMNS))
         versions = known.unionByName(counting, allowMissingColumns=True)
         self.table.merge(batch, versions.groupBy("label_id").agg(deciding.alias("edit")).select("edit.*"))

@@ -25,8 +25,8 @@ class PointStore:
     def upsert(self, batch: Batch, points: DataFrame) -> None:
         """Merge a batch of the feed. Only stored rows within its time range are read, and only its keys written."""
         valid = clean_points(points, "received_at").withColumn("first_received_at", F.col("received_at"))
-        keys = valid.select(*_KEY).distinct()
-        known = materialize(self.table.read(where=within_range_of(valid, "recorded_at"), matching=keys))
+        nearby = self.table.read().where(within_range_of(valid, "recorded_at"))
+        known = materialize(nearby.join(valid.select(*_KEY).distinct(), list(_KEY), "left_semi"))
         self.table.merge(batch, _winners(valid.select(known.columns).union(known)), replacing=known)
 
 

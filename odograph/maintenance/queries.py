@@ -1,9 +1,7 @@
 """Table maintenance, run over the history in a data folder. Each query returns the table that it ends with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from odograph.functions.clock import epoch_seconds
 from odograph.maintenance.labels import DiaryStore
 from odograph.maintenance.points import PointStore
 from odograph.maintenance.rollups import daily_totals_rollup, mode_statistics_rollup, trips_touched_by
@@ -17,7 +15,7 @@ from odograph.trips.labelling import Trips
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, batch by batch, into one position per user and second."""
     store = PointStore(spark, scratch_path(spark, "points"))
-    for number, batch in enumerate(in_batches(read_points(spark, data_dir), epoch_seconds("received_at"))):
+    for number, batch in enumerate(in_batches(read_points(spark, data_dir), "received_at")):
         store.upsert(number, batch)
     return store.table.read()
 
@@ -26,7 +24,7 @@ def merge_label_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the diary and apply its edits batch by batch."""
     diary = DiaryStore(spark, scratch_path(spark, "diary"))
     diary.load("original", read_labels(spark, data_dir))
-    for number, batch in enumerate(in_batches(read_table(spark, data_dir, "label_edits"), F.col("edit_id"), 2)):
+    for number, batch in enumerate(in_batches(read_table(spark, data_dir, "label_edits"), "edit_id", 2)):
         diary.apply(number, batch)
     return diary.labels()
 

@@ -75,7 +75,10 @@ class Forest:
             return cls(None)
         table = in_stable_layout(examples.withColumns(_prepared(features)), size, identity).select(*features, "target")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        return cls(Pipeline(stages=[assembler, estimator]).fit(table))
+        try:
+            return cls(Pipeline(stages=[assembler, estimator]).fit(table.persist()))
+        finally:
+            table.unpersist()
 
     def _score(self, rows: DataFrame) -> DataFrame:
         return self.pipeline.transform(rows.withColumns(_prepared(self.pipeline.stages[0].getInputCols())))

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from odograph.functions import ColumnOrName, is_not_true
-from odograph.limits import max_group_rows
+from odograph.limits import max_group_rows, shuffle_partitions
 from odograph.operators.skew import light_rows
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_counted
 
 SLICE = "_slice"
 
@@ -42,9 +42,11 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Range bounds come from a sample, so the result is written once for all its readers to see the same cuts.
     """
-    slice_rows = max(max_group_rows(rows.sparkSession) // _SLICES_PER_TASK, 1)
+    spark = rows.sparkSession
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return materialize(ordered.withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {slice_rows}")))
+    stored, size = materialize_counted(ordered.withColumn(SLICE, F.monotonically_increasing_id()))
+    task_rows = min(max_group_rows(spark), size // shuffle_partitions(spark))
+    return stored.withColumn(SLICE, F.expr(f"{SLICE} DIV {max(task_rows // _SLICES_PER_TASK, 1)}"))
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from odograph.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, is_weekend, period_no
 from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.functions.grid import CELL, cell
-from odograph.operators.skew import as_lookup
+from odograph.operators.skew import as_lookup, sized_for_join
 from odograph.sources.cleaning import FIX, clean_points
 
 HOME_HOUR = 3
 WORK_HOUR = 12
 MAX_POSITION_AGE_S = 12 * HOUR
 
+_BYTES_PER_USER = 96
+
 
 def mobility_profile(points: DataFrame) -> DataFrame:
     """Per user: fixes, active days, cells, radius of gyration and the entropy of their spread over cells."""
@@ -25,9 +27,11 @@ def mobility_profile(points: DataFrame) -> DataFrame:
     )
     # The mean of equal numbers can be off in its last bit, which must not give a resting user a radius.
     km_from_centre = F.when(F.col("moves"), great_circle_km(position(), position("centre_"))).otherwise(0.0)
+    user_bytes = F.octet_length("user_id") + _BYTES_PER_USER
+    size_bytes = points.select("user_id").distinct().agg(F.zeroifnull(F.sum(user_bytes))).first()[0]
     per_user = ["user_id", "fixes", "active_days"]
     cells = (
-        fixes.join(as_lookup(users), "user_id")
+        fixes.join(sized_for_join(as_lookup(users), size_bytes), "user_id")
         .withColumns(cell(position()))
         .groupBy(*per_user, *CELL)
         .agg(F.expr("count(*) / fixes AS share"), F.sum(F.pow(km_from_centre, 2)).alias("squares"))

@@ -5,6 +5,7 @@ per file, which spares a cluster millions of small files. Both forms go through
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from odograph.operators.skew import heavy_keys, is_small
 from odograph.sources import formats
 from odograph.sources.cleaning import clean_points, is_valid_label
 from odograph.sources.tables import SCHEMAS, table_path
+from odograph.storage.scratch import materialize
 
 # Length of the shortest line that gives a point or a label, by which file sizes bound row counts.
 _MIN_LINE_BYTES = 26
@@ -40,10 +42,14 @@ class Archive(ABC):
         """The same lines, for readers that need no ``line_no``."""
         return self.numbered_track_lines().drop("line_no")
 
+    def diaries(self) -> DataFrame:
+        """The ``files`` that are named like a diary."""
+        return self.files(formats.DIARY_NAME)
+
     def diary_lines(self) -> DataFrame:
         """The numbered lines of every diary after its header, which is the first line that isn't blank."""
         header_no = F.regexp_count(F.regexp_extract("file_text", _LEADING_BLANK_LINES, 0), F.lit("\n")) + 1
-        diaries = evaluated_once(self.files(formats.DIARY_NAME), user_id=formats.diary_user(), header_no=header_no)
+        diaries = evaluated_once(self.diaries(), user_id=formats.diary_user(), header_no=header_no)
         return _numbered_lines(diaries.where("user_id <> ''")).where("line_no > header_no").drop("header_no")
 
     def points(self, *extra: str) -> DataFrame:
@@ -82,7 +88,10 @@ class PackedArchive(Archive):
         return self._table.where(F.col("file_path").endswith(suffix))
 
     def file_sizes(self) -> DataFrame:
-        return self._table.select("file_path", F.octet_length("file_text").alias("file_bytes"))
+        return self._index.select("file_path", "file_bytes")
+
+    def diaries(self) -> DataFrame:
+        return self._index.where(F.col("file_path").endswith(formats.DIARY_NAME)).select("file_path", "file_text")
 
     def numbered_track_lines(self) -> DataFrame:
         tracks = self.files(formats.TRACK_SUFFIX)
@@ -91,6 +100,13 @@ class PackedArchive(Archive):
             tracks = tracks.repartition(tracks.sparkSession.sparkContext.defaultParallelism, "file_path")
         return _numbered_lines(_keyed_as_track(tracks))
 
+    @cached_property
+    def _index(self) -> DataFrame:
+        """All sizes, and the text of the diaries. Either takes a scan of the logs too, so one scan gets both."""
+        diary_text = F.when(F.col("file_path").endswith(formats.DIARY_NAME), F.col("file_text"))
+        index = self._table.withColumns({"file_bytes": F.octet_length("file_text"), "file_text": diary_text})
+        return index if is_small(index) else materialize(index)
+
 
 class FolderArchive(Archive):
     """An archive on a file system. Spark passes over empty files, and names that start with '.' or '_'."""
@@ -100,21 +116,26 @@ class FolderArchive(Archive):
         self._folder = folder
 
     def files(self, suffix: str = "") -> DataFrame:
-        return _whole_files(self._reader(suffix).text(self._folder, wholetext=True))
+        wanted = self._listing.where(F.col("_metadata.file_name").endswith(suffix))
+        return wanted.select(_scanned_path(), F.col("content").cast("string").alias("file_text"))
 
     def file_sizes(self) -> DataFrame:
-        listing = self._reader().format("binaryFile").load(self._folder)
-        return listing.select(_scanned_path(), F.col("length").alias("file_bytes"))
+        return self._listing.select(_scanned_path(), F.col("length").alias("file_bytes"))
 
     def track_lines(self) -> DataFrame:
         """Read line by line, so that Spark splits a huge log among tasks."""
-        lines = self._reader(formats.TRACK_SUFFIX).text(self._folder, lineSep="\n")
+        lines = self._reader().text(self._folder, lineSep="\n", pathGlobFilter=f"*{formats.TRACK_SUFFIX}")
         line = F.col("value")
         bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         return _keyed_as_track(lines.select(_scanned_path(), bare.alias("line_text")))
 
-    def _reader(self, suffix: str = "") -> DataFrameReader:
-        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    @cached_property
+    def _listing(self) -> DataFrame:
+        """One listing for sizes and whole files. Spark opens a file only if its name is wanted and its content used."""
+        return self._reader().format("binaryFile").load(self._folder)
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.option("recursiveFileLookup", True)
 
 
 def open_archive(spark: SparkSession, path: str) -> Archive:
@@ -132,7 +153,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the ``file_path`` and ``file_text`` of each file that appears below ``folder``, however old."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _whole_files(reader.text(folder, wholetext=True))
+    return reader.text(folder, wholetext=True).select(_scanned_path(), F.col("value").alias("file_text"))
 
 
 def number_labels(entries: DataFrame) -> DataFrame:
@@ -156,10 +177,6 @@ def _scanned_path() -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
 
 
-def _whole_files(texts: DataFrame) -> DataFrame:
-    return texts.select(_scanned_path(), F.col("value").alias("file_text"))
-
-
 def _keyed_as_track(rows: DataFrame) -> DataFrame:
     keyed = evaluated_once(rows, user_id=formats.track_user(), trajectory_id=formats.track_name())
     return keyed.where("user_id <> ''")

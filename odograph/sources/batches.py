@@ -1,7 +1,6 @@
 """Cutting a table's history into batches, to load it into a stored table or a stream as it once arrived."""
 
-from functools import reduce
-from operator import add
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +10,18 @@ DEFAULT_BATCHES = 3
 _RANK_ACCURACY = 100
 
 
-def batch_no(rows: DataFrame, arrival: Column, batches: int = DEFAULT_BATCHES) -> Column:
-    """A number from 0 that cuts ``rows`` into about equal batches in the order of the numeric ``arrival``."""
+def batch_filters(rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> list[Column]:
+    """Filters that cut ``rows`` into about equal batches in the order of ``arrival``, which is never null.
+
+    Each is a plain range of that column, by which Parquet skips the files of the other batches.
+    """
     fractions = [number / batches for number in range(batches)]
-    starts = rows.agg(F.percentile_approx(arrival, fractions, _RANK_ACCURACY)).first()[0] or []
-    return reduce(add, ((arrival > cut).cast("int") for cut in starts[1:]), F.lit(0))
+    starts = rows.agg(F.percentile_approx(arrival, fractions, _RANK_ACCURACY).cast("array<string>")).first()[0]
+    cuts = (F.lit(start).cast(rows.schema[arrival].dataType) for start in (starts or [None] * batches)[1:])
+    is_beyond = [F.lit(True), *(F.col(arrival) > cut for cut in cuts), F.lit(False)]
+    return [has_begun & ~has_ended for has_begun, has_ended in pairwise(is_beyond)]
 
 
-def in_batches(rows: DataFrame, arrival: Column, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
+def in_batches(rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """All of ``rows``, as that many frames in order of arrival."""
-    number = batch_no(rows, arrival, batches)
-    return [rows.where(number == batch) for batch in range(batches)]
+    return [rows.where(is_member) for is_member in batch_filters(rows, arrival, batches)]

@@ -37,13 +37,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, overwrite).close()
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or a folder within its file system."""
-    file_system, target = _resolve(spark, destination)
-    if not file_system.rename(_resolve(spark, source)[1], target):
-        raise OSError(f"could not move {source} to {destination}")
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -7,7 +7,7 @@ leave out the rows that a later batch replaces. Nothing is overwritten or remove
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -20,26 +20,30 @@ from odograph.storage import files
 
 Batch = str | int
 
-# A snapshot holds the table's whole content; changes apply on top of the snapshot before them.
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
-# Whether a stored line is a row of the table, and whether it hides the earlier rows with its key.
-_FLAGS = ("_is_row", "_replaces")
+# What a batch replaces: all earlier rows, those with the keys of its own rows, or those with the keys that it lists.
+_ALL, _OWN, _LISTED = "all", "own", "listed"
 
 
 class _Commit(NamedTuple):
     """A committed batch. Joined by dots, these fields are the name of its marker file."""
 
     version: str
-    kind: str
+    replaces: str
     batch: str
     folder: str
 
+    @property
+    def rows(self) -> str:
+        return f"{self.folder}/rows"
+
+    @property
+    def replaced_keys(self) -> str:
+        return f"{self.folder}/replaced" if self.replaces == _LISTED else self.rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. With ``keys`` it holds one row per key; without, batches are only appended."""
+    """The table at ``path``. With ``keys``, which must not be null, it holds one row per key; without, it appends."""
 
     spark: SparkSession
     path: str
@@ -56,69 +60,58 @@ class StoredTable:
         If given, ``replacing`` has the keys of all stored rows that go, whether ``rows`` has new versions or not.
         Readers then need to look at those keys only.
         """
-        changes = _flagged(rows, is_row=True, replaces=replacing is None)
-        if replacing is not None:
-            gone = _flagged(replacing.select(*self.keys), is_row=False, replaces=True)
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._commit(batch, _CHANGES, changes)
+        self._commit(batch, _OWN if replacing is None else _LISTED, rows, replacing)
 
     def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(batch, _SNAPSHOT, _flagged(rows, is_row=True, replaces=False))
+        self._commit(batch, _ALL, rows)
 
     def compact(self, min_batches: int = 2) -> None:
-        """Fold all batches into one snapshot, so that reading is a plain scan again, once there are that many."""
+        """Fold all batches into one, so that reading is a plain scan again, once there are that many."""
         commits = self._commits()
-        if len(_since_snapshot(commits)) >= min_batches:
+        if len(_live(commits)) >= min_batches:
             self.replace(f"compaction-{len(commits)}", self.read())
 
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that a committed batch inserted or updated."""
-        rows = self._scan([commit for commit in self._commits() if commit.batch == str(batch)])
-        return rows.where("_is_row").drop("_version", *_FLAGS)
+        return self._scan(commit.rows for commit in self._commits() if commit.batch == str(batch)).drop("_version")
 
-    def read(
-        self, where: Column | None = None, matching: DataFrame | None = None, before: Batch | None = None
-    ) -> DataFrame:
-        """The rows as of now, or as they were ``before`` a batch. Later batches don't change the returned frame.
-
-        ``where`` and ``matching`` (rows to semi-join with) narrow the scan before versions are compared, so in a
-        table with keys they may only use key columns.
-        """
-        fields = StructType.fromDDL(self.schema)
-        live = _since_snapshot(list(takewhile(lambda commit: commit.batch != str(before), self._commits())))
+    def read(self, before: Batch | None = None) -> DataFrame:
+        """The rows as of now, or as they were ``before`` a batch. Later batches don't change the returned frame."""
+        live = _live(list(takewhile(lambda commit: commit.batch != str(before), self._commits())))
         if not live:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
-        wanted = F.lit(True) if where is None else where
-        rows = self._scan(live).where(wanted).where("_is_row")
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema))
+            return self.spark.range(0).select(*nulls).limit(0)
+        rows = self._scan(commit.rows for commit in live)
         if len(live) > 1 and self.keys:
-            later = self._scan(live[1:]).where(wanted).where("_replaces").alias("later")
+            later = self._scan(commit.replaced_keys for commit in live[1:]).alias("later")
             is_same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
             is_replaced = F.expr(f"{is_same_key} AND stored._version < later._version")
             rows = rows.alias("stored").join(later, is_replaced, "left_anti")
-        return rows.select(*fields.names)
+        return rows.drop("_version")
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/commits")]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version long, _is_row boolean, _replaces boolean")
-        return reader.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version long")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
-    def _commit(self, batch: Batch, kind: str, rows: DataFrame) -> None:
+    def _commit(self, batch: Batch, replaces: str, rows: DataFrame, listed: DataFrame | None = None) -> None:
         if not re.fullmatch(r"[\w-]+", str(batch)):
             raise ValueError(f"a batch name may hold letters, digits, '_' and '-', not {batch!r}")
         if self.has(batch):
             return
-        version = len(self._commits())
-        if version == 0:
-            kind, rows = _SNAPSHOT, rows.where("_is_row")
-        commit = _Commit(f"{version:012d}", kind, str(batch), uuid.uuid4().hex)
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        stamped = rows.select(*typed, F.lit(version).cast("long").alias("_version"), *_FLAGS)
-        stamped.write.parquet(f"{self.path}/data/{commit.folder}")
+        version, fields = len(self._commits()), StructType.fromDDL(self.schema)
+        commit = _Commit(f"{version:012d}", replaces if version else _ALL, str(batch), uuid.uuid4().hex)
+
+        def write(content: DataFrame, names: Sequence[str], folder: str) -> None:
+            typed = content.select(*(F.col(name).cast(fields[name].dataType) for name in names))
+            typed.withColumn("_version", F.lit(version).cast("long")).write.parquet(f"{self.path}/data/{folder}")
+
+        write(rows, fields.names, commit.rows)
+        if commit.replaces == _LISTED:
+            write(listed, self.keys, commit.replaced_keys)
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
 
 
@@ -130,10 +123,7 @@ def within_range_of(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
 
 
-def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
-    return rows.withColumns({"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)})
-
-
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The last batch that replaced all rows, and those after it."""
+    fresh_starts = [index for index, commit in enumerate(commits) if commit.replaces == _ALL]
+    return commits[max(fresh_starts, default=0) :]

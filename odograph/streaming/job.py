@@ -23,8 +23,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # A table with keys is folded into one snapshot after this many micro-batches, so that reading it stays cheap.
-    batches_per_snapshot = 64
+    # A table with keys is compacted after this many micro-batches, so that reading it stays cheap.
+    batches_per_compaction = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -74,7 +74,7 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.store(rows, batch_id)
         for table in self._keyed_tables:
-            table.compact(self.batches_per_snapshot)
+            table.compact(self.batches_per_compaction)
 
 
 def merge_stateful_output(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

@@ -4,8 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from odograph.functions.clock import epoch_seconds
-from odograph.sources.batches import DEFAULT_BATCHES, batch_no
+from odograph.sources.batches import DEFAULT_BATCHES, batch_filters
 from odograph.storage import files
 from odograph.storage.scratch import scratch_path
 from odograph.streaming.job import StreamJob
@@ -15,25 +14,19 @@ class Replay:
     """Tables turned into file ``streams``. All are cut at the same arrival times and delivered one batch at a time."""
 
     def __init__(self, *tables: DataFrame, arrival: str = "received_at", batches: int = DEFAULT_BATCHES):
-        self.batches = batches
-        self._spark = tables[0].sparkSession
-        self._folders = [scratch_path(self._spark, "replay") for _ in tables]
+        spark = tables[0].sparkSession
         arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
-        number = batch_no(arrivals, epoch_seconds(arrival), batches)
-        for table, folder in zip(tables, self._folders):
-            table.withColumn("batch", number).write.partitionBy("batch").parquet(f"{folder}/waiting")
-            files.make_folder(self._spark, f"{folder}/inbox")
-        self.streams = [
-            self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(f"{folder}/inbox")
-            for table, folder in zip(tables, self._folders)
-        ]
+        self.batches = batches
+        self._filters = batch_filters(arrivals, arrival, batches)
+        self._inboxes = [(table, scratch_path(spark, "replay")) for table in tables]
+        for _, inbox in self._inboxes:
+            files.make_folder(spark, inbox)
+        self.streams = [spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in self._inboxes]
 
     def deliver(self, batch: int) -> None:
-        """Let one batch of every table appear in its stream."""
-        for folder in self._folders:
-            waiting = f"{folder}/waiting/batch={batch}"
-            if files.exists(self._spark, waiting):
-                files.move(self._spark, waiting, f"{folder}/inbox/{batch}")
+        """Let one batch of every table appear in its stream. Its files come in any order, so no job may be running."""
+        for table, inbox in self._inboxes:
+            table.where(self._filters[batch]).write.mode("append").parquet(inbox)
 
     def run(self, job: StreamJob) -> DataFrame:
         """Let the job catch up after each delivery, resuming from its checkpoint, and return its final result."""

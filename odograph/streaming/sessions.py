@@ -28,7 +28,8 @@ class Sessions(StreamJob):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         spans = materialize(spans_of(rows, F.count("*").alias("points")))
         earliest = spans.agg(plus_seconds(F.min("first_at"), -MAX_PAUSE_S)).scalar()
-        recent = self.sessions.read(where=F.col("last_at") >= earliest, matching=spans.select("user_id"))
+        users = spans.select("user_id").distinct()
+        recent = self.sessions.read().where(F.col("last_at") >= earliest).join(users, "user_id", "left_semi")
         merged = merge_spans(spans.unionByName(recent), F.sum("points").alias("points"))
         self.sessions.merge(batch_id, merged, replacing=recent)
 

@@ -32,11 +32,12 @@ class TripTotals(StreamJob):
         self.points.merge(batch_id, rows)
 
         days = materialize(self.points.written_by(batch_id).select("user_id", "point_date").distinct())
-        affected = self.points.read(where=within_range_of(days, "point_date"), matching=days)
+        affected = self.points.read().where(within_range_of(days, "point_date")).join(days, days.columns, "left_semi")
         self.pieces.merge(batch_id, unlinked_pieces(Trips.of(affected, self.labels)))
 
         trips = self.pieces.written_by(batch_id).select("label_id")
-        self.totals.merge(batch_id, trip_totals(link_pieces(self.pieces.read(matching=trips))), replacing=trips)
+        pieces = self.pieces.read().join(trips, "label_id", "left_semi")
+        self.totals.merge(batch_id, trip_totals(link_pieces(pieces)), replacing=trips)
 
     def result(self) -> DataFrame:
         return self.totals.read()

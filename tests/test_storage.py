@@ -29,7 +29,6 @@ def test_merging_inserts_updates_and_deletes(spark, table):
     table.merge("third", frame(spark, _SCHEMA, [(2, "c")]))
     assert dict(table.read().collect()) == {1: "a", 2: "c", 4: None}
     assert dict(table.read(before="third").collect()) == {1: "a", 2: "b", 4: None}
-    assert dict(table.read(where=F.col("id") > 1, matching=spark.range(4)).collect()) == {2: "c"}
     assert dict(table.written_by("second").collect()) == {2: "b", 4: None}
 
 
