@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import epoch_seconds
-from odograph.sources.cleaning import clean_points
+from odograph.sources.cleaning import clean_points, with_point_date
 from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import Batch, StoredTable, within_range_of
+from odograph.storage.stored_table import Batch, StoredTable, within_dates_of
 
 _KEY = ("recorded_at", "user_id")
 _VERSION = ("trajectory_id", "latitude", "longitude", "received_at")
 _SCHEMA = (
     "user_id string, recorded_at timestamp_ntz, trajectory_id string, latitude double, longitude double, "
-    "received_at timestamp_ntz, first_received_at timestamp_ntz"
+    "received_at timestamp_ntz, first_received_at timestamp_ntz, point_date date"
 )
 
 
@@ -23,14 +23,18 @@ class PointStore:
         self.table = StoredTable(spark, path, _SCHEMA, _KEY)
 
     def upsert(self, batch: Batch, points: DataFrame) -> None:
-        """Merge a batch of the feed. Only stored rows within its time range are read, and only its keys written."""
+        """Merge a batch of the feed. Only stored rows within its range of dates are read, and only its keys written."""
         valid = clean_points(points, "received_at").withColumn("first_received_at", F.col("received_at"))
-        nearby = self.table.read().where(within_range_of(valid, "recorded_at"))
+        nearby = self.table.read().where(within_dates_of(valid))
         known = materialize(nearby.join(valid.select(*_KEY).distinct(), list(_KEY), "left_semi"))
         self.table.merge(batch, _winners(valid.select(known.columns).union(known)), replacing=known)
 
+    def points(self) -> DataFrame:
+        """The winner of each key, and when the key was first received."""
+        return self.table.read().drop("point_date")
+
 
 def _winners(rows: DataFrame) -> DataFrame:
     winner = F.min(F.struct((-epoch_seconds("received_at")).alias("age"), *_VERSION))
     merged = rows.groupBy(*_KEY).agg(winner.alias("winner"), F.min("first_received_at").alias("first_received_at"))
-    return merged.select(*_KEY, *(f"winner.{name}" for name in _VERSION), "first_received_at")
+    return with_point_date(merged.select(*_KEY, "winner.*", "first_received_at"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import Batch, StoredTable, within_range_of
+from odograph.storage.stored_table import Batch, StoredTable, within_dates_of
 from odograph.trips import totals
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import trip_pieces
@@ -94,10 +94,10 @@ def trips_touched_by(trips: Trips, new_points: DataFrame, new_labels: DataFrame)
 
 def _narrowed(trips: Trips, labels: DataFrame) -> Trips:
     """Only these labels, with only the points of the users and days that they touch."""
-    times = labels.select(F.explode(F.array("start_time", "end_time")).alias("recorded_at"))
+    dates = labels.selectExpr("explode(array(date(start_time), date(end_time))) AS point_date")
     touched = materialize(spread_over_buckets(labels).select(*BUCKET_KEY).distinct())
     points = (
-        trips.points.where(within_range_of(times, "recorded_at"))
+        trips.points.where(within_dates_of(dates))
         .withColumn(BUCKET, time_bucket("recorded_at"))
         .join(touched, list(BUCKET_KEY), "left_semi")
         .drop(BUCKET)

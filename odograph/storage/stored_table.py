@@ -115,12 +115,11 @@ class StoredTable:
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
 
 
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """Filter for the range that a column takes in ``rows``, by which Parquet skips a table's unrelated files."""
-    # As text, a time makes the way to Python and back without meeting any time zone.
+def within_dates_of(rows: DataFrame, name: str = "point_date") -> Column:
+    """Filter for the range of a date column in ``rows``. Spark skips Parquet row groups by dates, but not by times."""
+    # As text, even a year that Python cannot hold makes the way there and back.
     low, high = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    data_type = rows.schema[name].dataType
-    return F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+    return F.col(name).between(F.lit(low).cast("date"), F.lit(high).cast("date"))
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

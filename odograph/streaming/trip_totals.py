@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.sources.cleaning import POINT_SCHEMA, clean_points
 from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import within_range_of
+from odograph.storage.stored_table import within_dates_of
 from odograph.streaming.job import StreamJob
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import PIECE_SCHEMA, link_pieces, unlinked_pieces
@@ -32,7 +32,7 @@ class TripTotals(StreamJob):
         self.points.merge(batch_id, rows)
 
         days = materialize(self.points.written_by(batch_id).select("user_id", "point_date").distinct())
-        affected = self.points.read().where(within_range_of(days, "point_date")).join(days, days.columns, "left_semi")
+        affected = self.points.read().where(within_dates_of(days)).join(days, days.columns, "left_semi")
         self.pieces.merge(batch_id, unlinked_pieces(Trips.of(affected, self.labels)))
 
         trips = self.pieces.written_by(batch_id).select("label_id")

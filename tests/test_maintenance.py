@@ -23,7 +23,7 @@ def test_the_last_received_point_wins_in_any_order(spark, tmp_path, order):
     for number, batch in enumerate(order):
         store.upsert(number, frame(spark, "gps_points", batches[batch]))
     expected = [("010", at(0), "1", 2.0, 2.0, at(9), at(5)), ("010", at(7), "10", 4.0, 4.0, at(12), at(12))]
-    assert_same_rows(store.table.read().collect(), expected)
+    assert_same_rows(store.points().collect(), expected)
 
 
 @ORDERS
