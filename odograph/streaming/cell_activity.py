@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions import named
-from odograph.functions.clock import HOUR, MINUTE, from_epoch_seconds, period_no
+from odograph.functions.clock import HOUR, MINUTE
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import CELL, cell
 from odograph.operators.kernels import thin_repeats
 from odograph.sources.cleaning import MAX_DELAY_S
-from odograph.streaming.job import StreamJob, event_time, merge_stateful_output, prompt_points
+from odograph.streaming.job import StreamJob, clock_time, event_time, merge_stateful_output, prompt_points
 
 WINDOW_S = HOUR
 SLIDE_S = 15 * MINUTE
@@ -38,7 +38,7 @@ class CellActivity(StreamJob):
         timed = prompt_points(points).withColumns(normalized | {"is_ahead": F.expr("recorded_at > received_at")})
         cells = named(cell(position()))
         # All times within one slide fall into the same windows.
-        slide_start = F.timestamp_seconds(period_no("recorded_at", SLIDE_S) * SLIDE_S)
+        slide_start = event_time("recorded_at", rounded_to_s=SLIDE_S)
         fixes = _watermarked(timed.select("is_ahead", "user_id", event_time("recorded_at").alias("time"), *COORDINATES))
         visits = _watermarked(timed.select("is_ahead", "user_id", slide_start.alias("time"), *cells))
 
@@ -49,7 +49,7 @@ class CellActivity(StreamJob):
             new_fixes.union(new_visits)
             .groupBy("window", *CELL)
             .agg(F.expr("count_if(is_fix) AS fixes"), F.expr("count_if(NOT is_fix) AS users"))
-            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
+            .withColumn("window_start", clock_time("window.start"))
         )
 
     def store(self, rows: DataFrame, batch_id: int) -> None:

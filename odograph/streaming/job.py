@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odograph.functions.clock import epoch_seconds
+from odograph.functions.clock import DAY, from_epoch_seconds, period_no
 from odograph.sources.cleaning import clean_points, is_prompt
 from odograph.storage import files
 from odograph.storage.stored_table import StoredTable
 
+# A watermark starts at 1970 and drops all earlier rows, so event times run exactly 2000 years ahead of the clock.
+_EVENT_TIME_LEAD_S = 730_485 * DAY
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint all lie in ``folder``. A new object on the same folder resumes it."""
@@ -91,6 +94,11 @@ def prompt_points(points: DataFrame) -> DataFrame:
     return clean_points(points, "received_at").where(is_prompt("recorded_at"))
 
 
-def event_time(time: str) -> Column:
-    """A clock time as the kind of timestamp that watermarks require, whatever the session's zone."""
-    return F.timestamp_seconds(epoch_seconds(time))
+def event_time(time: str, rounded_to_s: int = 1) -> Column:
+    """A clock time, rounded down, as the kind of timestamp that watermarks require, whatever the session's zone."""
+    return F.timestamp_seconds(period_no(time, rounded_to_s) * rounded_to_s + _EVENT_TIME_LEAD_S)
+
+
+def clock_time(event: str) -> Column:
+    """The inverse of ``event_time``."""
+    return from_epoch_seconds(F.unix_seconds(event) - _EVENT_TIME_LEAD_S)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY
+from odograph.functions.clock import DAY, seconds_between
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.operators.kernels import bundle_neighbours
 from odograph.sources.cleaning import LABEL_COLUMNS, clean_labels, clean_points
@@ -13,6 +13,9 @@ from odograph.streaming.job import StreamJob, event_time, merge_stateful_output
 
 MAX_ARRIVAL_GAP_S = 14 * DAY
 
+# What bounds the state. Spark adds intervals in the session's zone, so this leaves room for a change of the clocks.
+_RETENTION = f"INTERVAL {MAX_ARRIVAL_GAP_S + DAY} SECONDS"
+
 # Both feeds come in order of arrival; this much disorder is tolerated all the same.
 _DISORDER = "1 hour"
 _MATCHES = (
@@ -36,14 +39,15 @@ class LabelMatches(StreamJob):
         self.matches = self._table("matches", _MATCHES)
 
     def transform(self, points: DataFrame, labels: DataFrame) -> DataFrame:
-        def watermarked(rows: DataFrame, name: str) -> DataFrame:
-            return rows.withColumn(name, event_time("received_at")).drop("received_at").withWatermark(name, _DISORDER)
+        def watermarked(rows: DataFrame, side: str) -> DataFrame:
+            timed = rows.withColumn(f"{side}_time", event_time("received_at")).withWatermark(f"{side}_time", _DISORDER)
+            return timed.withColumnRenamed("received_at", f"{side}_received_at")
 
-        gap = f"INTERVAL {MAX_ARRIVAL_GAP_S} SECONDS"
         return (
-            watermarked(self._packets(points), "point_arrival")
-            .join(watermarked(self._intervals(labels), "label_arrival"), [*BUCKET_KEY, "salt"])
-            .where(f"point_arrival >= label_arrival - {gap} AND point_arrival <= label_arrival + {gap}")
+            watermarked(self._packets(points), "point")
+            .join(watermarked(self._intervals(labels), "label"), [*BUCKET_KEY, "salt"])
+            .where(f"point_time >= label_time - {_RETENTION} AND point_time <= label_time + {_RETENTION}")
+            .where(F.abs(seconds_between("point_received_at", "label_received_at")) <= MAX_ARRIVAL_GAP_S)
             .select(*LABEL_COLUMNS, F.inline("fixes"))
             .where("start_time <= recorded_at AND recorded_at <= end_time")
         )

@@ -64,6 +64,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         labels += _odd_labels(ids, user)
     points += [point(10 * DAY - 100, 0.004, 0.004, HEAVY_USER)] * GROUP_ROWS
     labels += _piled_labels(rng, ids) + [label(next(ids), 0, 600, user="099"), label(next(ids), 0, DAY, user="")]
+    long_ago = -60 * 365 * DAY
+    points += [point(long_ago + second, 5.0, 5.0 + second / 1000, "018") for second in (0, 60)]
+    labels.append(label(next(ids), long_ago, long_ago + 60, user="018"))
     rng.shuffle(points)
     return {
         "gps_points": points,

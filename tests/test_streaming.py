@@ -18,7 +18,7 @@ from odograph.streaming.replay import Replay
 from odograph.streaming.sessions import Sessions
 from odograph.streaming.trip_totals import TripTotals
 from tests.comparing import assert_as_defined, assert_same_rows, defined, fetched
-from tests.made_up import at, box, frame, point, zone
+from tests.made_up import at, box, frame, label, point, zone
 from tests.outages import despite_outages
 
 
@@ -78,6 +78,13 @@ def test_busiest_cells_stay_within_their_error_bound_with_few_counters(spark, aw
     assert max(truth.values()) <= listed[-1].approx_points
 
 
+def test_arrivals_match_up_to_exactly_two_weeks_apart_across_summer_time(narrow, tmp_path):
+    delays_s = (-14 * DAY - 1, -14 * DAY, 14 * DAY, 14 * DAY + 1)
+    points = frame(narrow, "gps_points", [point(0, 0, 0, delay_s=delay_s) for delay_s in delays_s])
+    labels = frame(narrow, "trip_labels", [label(1, 0, 9, delay_s=0)])
+    assert Replay(points, labels).run(LabelMatches(narrow, str(tmp_path))).first().points == 2
+
+
 def test_a_join_does_not_resume_with_other_busy_users(spark, tmp_path):
     LabelMatches(spark, str(tmp_path), busy_users=["000", "010"])
     LabelMatches(spark, str(tmp_path), busy_users={"010", "000"})
