@@ -6,7 +6,8 @@ FROM (
         OVER (PARTITION BY user_id ORDER BY start_time, end_time, label_id) AS journey_no
     FROM (
         SELECT *, max(end_time) OVER (
-            PARTITION BY user_id ORDER BY start_time, end_time, label_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            PARTITION BY user_id ORDER BY start_time, end_time, label_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS reached
         FROM forward_labels
         LEFT JOIN trip_totals USING (label_id, user_id, label)

@@ -9,7 +9,8 @@ WITH received AS (
     FROM clean_points
     GROUP BY ALL
 )
-SELECT user_id, total_rows, no_user, no_time, (total_rows - no_user - no_time - coalesce(sum(n), 0))::BIGINT AS bad_position,
+SELECT user_id, total_rows, no_user, no_time,
+    (total_rows - no_user - no_time - coalesce(sum(n), 0))::BIGINT AS bad_position,
     coalesce(sum(n), 0)::BIGINT AS valid_rows, coalesce(sum(n - positions), 0)::BIGINT AS repeated_rows,
     count(*) FILTER (positions > 1) AS conflicting_times
 FROM received

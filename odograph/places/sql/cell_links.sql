@@ -1,7 +1,8 @@
 -- needs: track_fixes
 WITH entries AS (
     SELECT * FROM track_fixes
-    QUALIFY (cell_y, cell_x) IS DISTINCT FROM lag((cell_y, cell_x)) OVER (PARTITION BY user_id, trajectory_id ORDER BY fix_no)
+    QUALIFY (cell_y, cell_x) IS DISTINCT FROM lag((cell_y, cell_x))
+        OVER (PARTITION BY user_id, trajectory_id ORDER BY fix_no)
 )
 SELECT cell_y, cell_x, next_y, next_x, list_sort(list(seconds))[(count(*) + 1) // 2] AS travel_s
 FROM (

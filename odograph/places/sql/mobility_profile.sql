@@ -9,6 +9,7 @@ WITH centred AS (
     FROM centred
 )
 SELECT user_id, count(*) AS fixes, count(DISTINCT point_date) AS active_days, count(DISTINCT (cell_y, cell_x)) AS cells,
-    if(count(DISTINCT (latitude, longitude)) = 1, 0, sqrt(avg(km * km))) AS gyration_km, avg(-log2(share)) AS entropy_bits
+    if(count(DISTINCT (latitude, longitude)) = 1, 0, sqrt(avg(km * km))) AS gyration_km,
+    avg(-log2(share)) AS entropy_bits
 FROM measured
 GROUP BY ALL

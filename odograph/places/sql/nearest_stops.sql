@@ -1,6 +1,7 @@
 -- needs: trip_ends, unit_vectors
 WITH ends AS (
-    SELECT label_id, label, unnest(['origin', 'destination']) AS trip_end, unnest([origin, destination], recursive := true)
+    SELECT label_id, label, unnest(['origin', 'destination']) AS trip_end,
+        unnest([origin, destination], recursive := true)
     FROM trip_ends
 ), closest AS (
     SELECT label_id, trip_end, label, stop_id, 12742 * asin(list_distance(e.v, s.v) / 2) AS distance_km

@@ -7,7 +7,7 @@ from odograph.functions import named
 from odograph.functions.clock import HOUR, MINUTE
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import CELL, cell
-from odograph.operators.kernels import thin_repeats
+from odograph.operators.combining import thin_repeats
 from odograph.sources.cleaning import MAX_DELAY_S
 from odograph.streaming.job import StreamJob, clock_time, event_time, merge_stateful_output, prompt_points
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY, seconds_between
+from odograph.operators.combining import bundle_neighbours
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
-from odograph.operators.kernels import bundle_neighbours
 from odograph.sources.cleaning import LABEL_COLUMNS, clean_labels, clean_points
 from odograph.streaming.job import StreamJob, event_time, merge_stateful_output
 

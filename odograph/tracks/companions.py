@@ -1,7 +1,8 @@
 """People who were at the same place at the same time, and the groups that they form.
 
 Fixes meet in *slots*: a cube of space for a period of time. One side of the join goes to its own slot and the other
-to every slot within reach, so each close pair meets exactly once, also across the borders of slots.
+to every slot within reach, so no encounter is lost at a border. Pairs of fixes are never listed: a fix is paired
+with the other users of its slot, and a semi-join stops at the first close fix of each.
 """
 
 from typing import NamedTuple
@@ -45,16 +46,17 @@ _FINE = _Slots(side_km=0.25, period_s=2 * MINUTE)
 
 
 def encounters(points: DataFrame) -> DataFrame:
-    """For each pair of close fixes of two users: ``user_a < user_b``, and the ``second`` of user a's fix."""
+    """The ``second`` of each fix of ``user_a``, once for every greater ``user_b`` who has a close fix."""
     second = epoch_seconds("recorded_at").alias("second")
     fixes = _in_company(clean_points(points).select("user_id", second, *named(space.cartesian())))
     others = _FINE.in_reach(fixes).withColumnsRenamed({name: f"other_{name}" for name in fixes.columns})
-    return (
-        salted_join(_FINE.own(fixes), others, _SLOT)
-        .where((F.expr("abs(second - other_second)") <= ENCOUNTER_S) & space.in_reach_of("other_", ENCOUNTER_KM))
-        .where("user_id < other_user_id")
-        .selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
-    )
+    visitor = [*_SLOT, "other_user_id"]
+    hopeful = salted_join(_FINE.own(fixes), others.select(visitor).distinct(), _SLOT).where("user_id < other_user_id")
+
+    is_theirs = F.expr(" AND ".join(f"hopeful.{name} = others.{name}" for name in visitor))
+    is_close = (F.expr("abs(second - other_second)") <= ENCOUNTER_S) & space.in_reach_of("other_", ENCOUNTER_KM)
+    met = hopeful.alias("hopeful").join(others.alias("others").hint("merge"), is_theirs & is_close, "left_semi")
+    return met.selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
 
 
 def travel_companions(points: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ WITH travelled AS (
     FROM daily_totals
     GROUP BY user_id
 )
-SELECT user_id, calendar_date, coalesce(km, 0) AS distance_km, coalesce(sum(km) OVER (series ROWS 6 PRECEDING), 0) AS week_km,
+SELECT user_id, calendar_date, coalesce(km, 0) AS distance_km,
+    coalesce(sum(km) OVER (series ROWS 6 PRECEDING), 0) AS week_km,
     calendar_date - coalesce(max(calendar_date) FILTER (km IS NULL) OVER series, min(calendar_date) OVER series - 1)
         AS streak_days
 FROM calendar

@@ -1,5 +1,6 @@
 -- needs: valid_feed, clean_labels
-SELECT label_id, user_id, label, 0.3048 * sum(greatest(rise, 0)) AS climb_m, 0.3048 * sum(greatest(-rise, 0)) AS descent_m,
+SELECT label_id, user_id, label, 0.3048 * sum(greatest(rise, 0)) AS climb_m,
+    0.3048 * sum(greatest(-rise, 0)) AS descent_m,
     0.3048 * min(altitude_ft) AS lowest_m, 0.3048 * max(altitude_ft) AS highest_m
 FROM (
     SELECT l.*, altitude_ft, altitude_ft - lag(altitude_ft) OVER trip AS rise

@@ -6,7 +6,8 @@ FROM (
         'second', greatest(recorded_at, clock_hour), least(next_recorded_at, clock_hour + INTERVAL 1 HOUR)
     ) / 3600 AS hours
     FROM (
-        SELECT *, unnest(generate_series(date_trunc('hour', recorded_at), next_recorded_at, INTERVAL 1 HOUR)) AS clock_hour
+        SELECT *, unnest(generate_series(date_trunc('hour', recorded_at), next_recorded_at, INTERVAL 1 HOUR))
+            AS clock_hour
         FROM trip_segments
     )
 )

@@ -117,6 +117,11 @@ def test_command_line_lists_every_analysis_with_its_purpose(capsys):
     assert list(listed) == list(all_queries())
 
 
+def test_the_readme_describes_every_analysis():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"* `{name}`: " not in readme] == []
+
+
 def test_command_line_ingests_each_file_once(spark, tree, tmp_path):
     def ingest() -> tuple[int, int]:
         main(["ingest", "--input", tree, "--output", f"{tmp_path}/tables"])

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.operators.combining import bundle_neighbours, thin_repeats
 from odograph.operators.components import connected_components
 from odograph.operators.intervals import interval_join, spread_over_buckets
-from odograph.operators.kernels import ROW_NO, apply_to_many_groups, bundle_neighbours
+from odograph.operators.kernels import ROW_NO, apply_to_many_groups
 from odograph.operators.percentiles import exact_percentiles
 from odograph.operators.polygons import ZoneIndex
 from odograph.operators.proximity import with_nearest_site, within_radius
@@ -44,6 +45,11 @@ def test_only_heavy_keys_are_sliced_and_no_slice_is_large(strained):
     assert series.whole.count() == 8
 
 
+def test_no_heavy_key_is_missed_when_there_are_too_many_to_list(strained):
+    rows = strained(2).range(18_000).selectExpr("id DIV 3 AS key")
+    assert rows.where(heavy_keys(rows, ["key"])).count() == 18_000
+
+
 def test_neighbours_are_found_across_slices_that_a_filter_has_emptied(either_way):
     values = skewed_values()
     found = series_of(either_way, values).where("value > 0").with_neighbours(["value"], back=-4, next=1).rows()
@@ -172,3 +178,9 @@ def test_bundles_unpack_to_the_same_rows(spark, size):
     bundles = bundle_neighbours(rows, ["key"], "members")
     assert bundles.select("key", F.inline("members")).collect() == rows.collect()
     assert bundles.count() <= size / 30 + 3
+
+
+def test_thinning_shrinks_a_flood_and_loses_no_value(spark):
+    thinned = thin_repeats(spark.range(25_000).selectExpr("id % 5 AS value").coalesce(1)).collect()
+    assert {row.value for row in thinned} == set(range(5))
+    assert len(thinned) <= 15

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -92,6 +93,14 @@ def test_a_join_does_not_resume_with_other_busy_users(spark, tmp_path):
         LabelMatches(spark, str(tmp_path), busy_users=["000"])
 
 
+def test_compaction_between_batches_changes_nothing(narrow, sample_dir, tmp_path):
+    job = LatestPositions(narrow, str(tmp_path))
+    job.batches_per_compaction = 2
+    result = Replay(read_table(narrow, sample_dir, "gps_points")).run(job)
+    assert_as_defined(fetched(result), "stream_latest_positions", sample_dir)
+    assert len({Path(path).parent for path in result.inputFiles()}) == 1
+
+
 def test_a_delayed_point_joins_two_stored_sessions(spark, tmp_path):
     job = Sessions(spark, str(tmp_path))
     job.store(job.transform(frame(spark, "gps_points", [point(0, 0, 0), point(2400, 0, 0)])), 0)
