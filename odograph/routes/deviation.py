@@ -13,6 +13,7 @@ from odograph.trips.labelling import TRIP, Trips
 from odograph.trips.segments import is_segment, trip_vertices
 
 _ALIKE = ("user_id", "label", "origin", "destination")
+_PAIR = ("label_id", "user_id", "label", "previous_label_id")
 
 
 def repeat_route_deviation(trips: Trips) -> DataFrame:
@@ -20,18 +21,24 @@ def repeat_route_deviation(trips: Trips) -> DataFrame:
     chunks = materialize(_route_chunks(trips))
     routes = chunks.groupBy(*TRIP, "start_time").agg(
         F.count("*").alias("chunks"),
+        F.min("first_at").alias("first_at"),
+        F.sum("vertices").alias("vertices"),
         F.min_by("first_cell", "chunk_no").alias("origin"),
         F.max_by("last_cell", "chunk_no").alias("destination"),
         F.bool_or("moves").alias("moves"),
     )
-    pairs = (
+    pairs = materialize(
         Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], heavy_keys(chunks, ["user_id"]))
-        .with_neighbours(["label_id", "chunks"], previous=-1)
+        .with_neighbours(["label_id", "chunks", "first_at", "vertices"], previous=-1)
         .where("previous_label_id IS NOT NULL")
+        .with_columns(is_copy=F.expr("first_at = previous_first_at AND vertices = previous_vertices"))
         .rows()
-        .select("label_id", "user_id", "label", "previous_label_id", "chunks", "previous_chunks")
+        .select(*_PAIR, "chunks", "previous_chunks", "is_copy")
     )
-    return frechet_distances(pairs, chunks.select("label_id", "chunk_no", "latitudes", "longitudes"))
+    # Routes of one user that begin with the same point and are equally long are equal, as for a repeated entry.
+    copies = pairs.where("is_copy").select(*_PAIR, F.lit(0.0).alias("frechet_km"))
+    positions = chunks.select("label_id", "chunk_no", "latitudes", "longitudes")
+    return frechet_distances(pairs.where("NOT is_copy").drop("is_copy"), positions).unionByName(copies)
 
 
 def _route_chunks(trips: Trips) -> DataFrame:
@@ -42,6 +49,8 @@ def _route_chunks(trips: Trips) -> DataFrame:
     return chunks.agg(
         in_order["latitude"].alias("latitudes"),
         in_order["longitude"].alias("longitudes"),
+        F.min("recorded_at").alias("first_at"),
+        F.count("*").alias("vertices"),
         F.min_by(cell_id(position()), "vertex_no").alias("first_cell"),
         F.max_by(cell_id(position()), "vertex_no").alias("last_cell"),
         F.bool_or(is_segment(position("previous_"), position())).alias("moves"),

@@ -32,9 +32,9 @@ def frechet_distances(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add ``frechet_km`` to ``pairs`` of a ``label_id`` and a ``previous_label_id``, one pair per ``label_id``.
 
     ``chunks`` has the ``latitudes`` and ``longitudes`` of each ``label_id`` and ``chunk_no``, counted from 0. The
-    columns ``chunks`` and ``previous_chunks`` of a pair, which are dropped, say how many its routes have.
+    columns ``chunks`` and ``previous_chunks`` of a pair, which are dropped, say how many its routes have. Both
+    frames are read several times and should be stored tables.
     """
-    pairs = materialize(pairs)
     identity = [name for name in pairs.columns if name not in _PLACE]
     last_wave = F.expr("chunks + previous_chunks - 2")
     final_waves = {0, *pairs.agg(F.collect_set(last_wave)).first()[0]}

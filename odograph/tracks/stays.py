@@ -108,10 +108,14 @@ def _find_stays(runs: Arrays) -> tuple[np.ndarray, Arrays]:
     decisive = np.searchsorted(group * _AEON_S + runs["until"], group * _AEON_S + runs["since"] + MIN_STAY_S)
     is_hopeful = squared_chords(vectors, vectors[np.minimum(decisive, group_end - 1)]) <= _SQUARED_CHORD
 
-    ranges, resume = [], 0
+    ranges, resume, end = [], 0, 0
     for anchor in np.flatnonzero(is_hopeful).tolist():
         if anchor < resume:
             continue
+        # The fix that cut the last run short usually cuts this one too, which saves scanning up to it again.
+        is_in_the_way = anchor < end < decisive[anchor]
+        if is_in_the_way and squared_chords(vectors[end], vectors[anchor]) > _SQUARED_CHORD:
+            continue
         end = _run_end(vectors[: group_end[anchor]], anchor)
         is_open = end == group_end[anchor]
         if end > decisive[anchor]:

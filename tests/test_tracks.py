@@ -49,6 +49,12 @@ def test_recurrence_over_odd_rows(strained, analysis, algorithm):
     assert_same_rows(found.collect(), brute_force.per_track(algorithm, points))
 
 
+def test_a_spike_amid_a_flood_of_close_fixes_restarts_the_stay(spark):
+    flood = [point(n % 600, 50 + n * 1e-8, 8) for n in range(20_000)]
+    points = frame(spark, "gps_points", [*flood, point(700, 51, 8), point(800, 50, 8), point(2000, 50, 8)])
+    assert stay_points(points).select("arrived_at", "left_at", "fixes").collect() == [(at(800), at(2000), 2)]
+
+
 def test_of_equally_far_fixes_the_earliest_is_kept(either_way):
     plateau = [point(0, 0, 0), *(point(step, 0.00025, step / 100) for step in range(1, 40)), point(40, 0, 0.4)]
     kept = simplify_tracks(frame(either_way, "gps_points", plateau))
