@@ -44,9 +44,9 @@ class CellActivity(StreamJob):
 
         window = F.window("time", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
         new_fixes = fixes.dropDuplicates().select(window, *cells, F.lit(True).alias("is_fix"))
-        new_visits = visits.select(window, *CELL, "user_id").dropDuplicates().select("window", *CELL, F.lit(False))
+        new_visits = visits.select(window, *CELL, "user_id").dropDuplicates()
         return (
-            new_fixes.union(new_visits)
+            new_fixes.union(new_visits.select("window", *CELL, F.lit(False).alias("is_fix")))
             .groupBy("window", *CELL)
             .agg(F.expr("count_if(is_fix) AS fixes"), F.expr("count_if(NOT is_fix) AS users"))
             .withColumn("window_start", clock_time("window.start"))
