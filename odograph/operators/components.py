@@ -2,14 +2,17 @@
 
 In each step every node draws a lot and merges into the lowest lot that it is known to be connected with. Even if it
 only knows its neighbours, that removes a constant share of the nodes whatever the graph's shape, so a long chain
-needs a logarithmic number of steps. Tasks also run union-find over each batch of edges that passes through them,
-which lets a node see far beyond its neighbours and saves most of these steps.
+needs a logarithmic number of steps. Each task also runs union-find over its share of the edges, which lets a node
+see far beyond its neighbours and saves most of these steps.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.limits import max_group_rows
 from odograph.operators.graphs import compose, renamed, undirected
 from odograph.operators.kernels import Arrays, apply_to_batches
 from odograph.storage.scratch import materialize, materialize_counted
@@ -17,39 +20,40 @@ from odograph.storage.scratch import materialize, materialize_counted
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node that an edge links to another. A component's nodes share their root."""
+    task_edges = max_group_rows(edges.sparkSession)
     mappings = []
     while True:
-        # Sorting brings related edges into the same batch.
+        # Sorting brings related edges into the same share.
         edges, size = materialize_counted(undirected(edges.select("a", "b")).distinct().sortWithinPartitions("a"))
         if size == 0:
             return compose(mappings or [edges.toDF("node", "root")])
-        mappings.append(materialize(_contraction(edges, step=len(mappings))))
+        shares = edges.coalesce(math.ceil(size / task_edges))
+        mappings.append(materialize(_contraction(shares, task_edges, step=len(mappings))))
+        if size <= task_edges:
+            return compose(mappings)
         edges = renamed(edges, mappings[-1], "a", "b")
 
 
-def _contraction(edges: DataFrame, step: int) -> DataFrame:
+def _contraction(edges: DataFrame, task_edges: int, step: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     node_type = edges.schema["a"].dataType.simpleString()
     drawn = edges.withColumns({"a_lot": lot("a"), "b_lot": lot("b")})
-    offers = apply_to_batches(drawn, _union_find, f"node {node_type}, root {node_type}")
+    offers = apply_to_batches(drawn, _union_find, f"node {node_type}, root {node_type}", at_least=task_edges)
     return offers.groupBy("node").agg(F.min_by("root", lot("root")).alias("root"))
 
 
 def _union_find(edges: Arrays) -> Arrays:
     """For each node of these edges, the node with the lowest lot that they connect it with."""
     nodes, first_seen, ends = np.unique(np.append(edges["a"], edges["b"]), return_index=True, return_inverse=True)
-    lots = np.append(edges["a_lot"], edges["b_lot"])[first_seen].tolist()
-    parent = list(range(len(nodes)))
-
-    def find(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in ends.reshape(2, -1).T.tolist():
-        winner, loser = sorted((find(a), find(b)), key=lambda node: lots[node])
-        parent[loser] = winner
-    return {"node": nodes, "root": nodes[[find(node) for node in range(len(nodes))]]}
+    by_lot = np.argsort(np.append(edges["a_lot"], edges["b_lot"])[first_seen])
+    ends = np.argsort(by_lot)[ends].reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return {"node": nodes[by_lot], "root": nodes[by_lot[parent]]}

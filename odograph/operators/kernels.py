@@ -26,14 +26,17 @@ ROW_NO = "row_no"
 _ROWS_PER_CALL = 30_000
 
 
-def apply_to_batches(rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
-    """Give ``kernel`` the rows as they come, one Arrow batch at a time; return its ``schema`` columns."""
+def apply_to_batches(rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str, at_least: int = 1) -> DataFrame:
+    """Give ``kernel`` the rows as they come and return its ``schema`` columns.
+
+    Each call gets whole Arrow batches: as many as make ``at_least`` rows, or the rest of the partition.
+    """
     result_type = _result_type(rows, (), schema)
     arrow_type = to_arrow_schema(result_type)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch(kernel(_arrays(pa.table(batch), ())), schema=arrow_type)
+        for table in _gathered(batches, at_least):
+            yield pa.record_batch(kernel(_arrays(table, ())), schema=arrow_type)
 
     return rows.mapInArrow(run, result_type)
 
@@ -104,6 +107,18 @@ def _arrays(table: pa.Table, keys: Sequence[str]) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names if name not in keys}
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], at_least: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= at_least:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The same rows in tables of about ``_ROWS_PER_CALL`` that end where a group ends."""
     held, size = [], 0

@@ -44,6 +44,13 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its content. Only for folders that this application has named and written itself."""
+    file_system, target = _resolve(spark, path)
+    recursive = True
+    file_system.delete(target, recursive)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions import named
+from odograph.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The configured shared folder. Only a single-machine session may do without and get a temporary one."""
@@ -36,7 +44,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which cuts the lineage and tells Spark the size."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return _materialize(rows, _temporary_paths.get())
 
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int | float]]:
@@ -50,3 +58,45 @@ def materialize_counted(rows: DataFrame, counting: Column | None = None) -> tupl
     """Like ``materialize``, and count during the write all rows, or those that meet the condition ``counting``."""
     table, found = materialize_measured(rows, size=F.count("*") if counting is None else F.count_if(counting))
     return table, found["size"]
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, the tables that ``materialize`` has made within it.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer, made = _temporary_paths.get(), []
+    token = _temporary_paths.set(made)
+    try:
+        yield lambda rows: _materialize(rows, outer)
+    finally:
+        _temporary_paths.reset(token)
+        for path in made:
+            files.remove(spark, path)
+
+
+def _materialize(rows: DataFrame, temporary_paths: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    with _shuffles_released(spark):
+        rows.write.parquet(path, compression="zstd")
+    if temporary_paths is not None:
+        temporary_paths.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
+
+    Nothing reads them again once the table exists. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
