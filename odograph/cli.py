@@ -2,7 +2,9 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from odograph import catalog
 from odograph.plans.jobs import JOBS_BY_NAME, run_job
@@ -18,13 +20,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("odograph").setLevel(logging.INFO)
+    start = time.perf_counter()
     options.command(options)
+    logging.getLogger(__name__).info("finished in %.1f s", time.perf_counter() - start)
 
 
 def _report(options: argparse.Namespace) -> None:
     """Write one of the three CSV reports from an archive."""
-    spark = build_session(f"odograph {JOBS_BY_NAME[options.job].name}")
-    print(run_job(spark, options.job, options.input, options.output, options.debug).report.path)
+    started_at = datetime.now()
+    spark = build_session(f"odograph {JOBS_BY_NAME[options.job].run_name(started_at)}")
+    print(run_job(spark, options.job, options.input, options.output, options.debug, started_at).report.path)
 
 
 def _analyse(options: argparse.Namespace) -> None:

@@ -13,7 +13,7 @@ from odograph.functions.clock import DAY, HOUR
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups, seconds
 from odograph.operators.series import Series
-from odograph.operators.skew import heavy_keys
+from odograph.operators.skew import KEY_ROWS, heavy_keys
 from odograph.sources.cleaning import forward_labels
 
 _CENTURY = 36525 * DAY
@@ -26,7 +26,8 @@ def label_timeline(labels: DataFrame) -> DataFrame:
     """One row per stretch of time in which one entry wins. Ends are excluded, and ties go to the largest id."""
     entries = forward_labels(labels).where("start_time < end_time")
     heavy = heavy_keys(labels, ["user_id"], weight=_EVENTS_PER_ENTRY)
-    width = _CENTURY if heavy is None else F.when(heavy, HOUR).otherwise(_CENTURY)
+    entries = entries.withColumn(KEY_ROWS, F.lit(None)) if heavy is None else heavy.marked(entries)
+    width = F.when(F.col(KEY_ROWS).isNull(), _CENTURY).otherwise(HOUR)
     events = _openings(entries, width).unionByName(_questions(entries, width), allowMissingColumns=True)
     answers = apply_to_many_groups(events, BUCKET_KEY, _EVENT_ORDER, _sweep, _ANSWER)
     return (
@@ -41,13 +42,14 @@ def label_timeline(labels: DataFrame) -> DataFrame:
     )
 
 
-def _questions(entries: DataFrame, width: Column | int) -> DataFrame:
-    instants = entries.select("user_id", F.explode(F.array("start_time", "end_time")).alias("at")).distinct()
+def _questions(entries: DataFrame, width: Column) -> DataFrame:
+    ends = entries.withColumn("at", F.explode(F.array("start_time", "end_time")))
+    instants = ends.select("user_id", "at", time_bucket("at", width).alias(BUCKET)).distinct()
     # An id of null would turn all ids into floating-point numbers on their way to NumPy.
-    return instants.withColumns({BUCKET: time_bucket("at", width), "is_question": F.lit(True), "label_id": F.lit(0)})
+    return instants.withColumns({"is_question": F.lit(True), "label_id": F.lit(0)})
 
 
-def _openings(entries: DataFrame, width: Column | int) -> DataFrame:
+def _openings(entries: DataFrame, width: Column) -> DataFrame:
     """Each bucket's entries. Of those that cover the same part of it only the strongest can win, which bounds them."""
     covered = [F.when(time_bucket(end, width) == F.col(BUCKET), F.col(end)) for end in ("start_time", "end_time")]
     strongest = F.max(F.struct(F.col("start_time").alias("at"), "label_id", "end_time", "label"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import epoch_seconds
 from odograph.sources.cleaning import clean_points, with_point_date
-from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import Batch, StoredTable, within_dates_of
+from odograph.storage.days import TouchedDays
+from odograph.storage.scratch import materialize, temporary_tables
+from odograph.storage.stored_table import Batch, StoredTable
 
 _KEY = ("recorded_at", "user_id")
 _VERSION = ("trajectory_id", "latitude", "longitude", "received_at")
@@ -20,14 +21,15 @@ class PointStore:
     """Of the rows for one key the last received wins, so the order of the batches doesn't matter."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _SCHEMA, _KEY)
+        self.table = StoredTable(spark, path, _SCHEMA, _KEY, dated_by="point_date")
 
     def upsert(self, batch: Batch, points: DataFrame) -> None:
-        """Merge a batch of the feed. Only stored rows within its range of dates are read, and only its keys written."""
+        """Merge a batch of the feed. Only the files of its own dates are read, and only its keys written."""
         valid = clean_points(points, "received_at").withColumn("first_received_at", F.col("received_at"))
-        nearby = self.table.read().where(within_dates_of(valid))
-        known = materialize(nearby.join(valid.select(*_KEY).distinct(), list(_KEY), "left_semi"))
-        self.table.merge(batch, _winners(valid.select(known.columns).union(known)), replacing=known)
+        nearby = self.table.read(days=TouchedDays(valid))
+        with temporary_tables(points.sparkSession):
+            known = materialize(nearby.join(valid.select(*_KEY).distinct(), list(_KEY), "left_semi"))
+            self.table.merge(batch, _winners(valid.select(known.columns).union(known)), replacing=known)
 
     def points(self) -> DataFrame:
         """The winner of each key, and when the key was first received."""

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.sources.cleaning import clean_points
+from odograph.storage.days import TouchedDays
 from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import Batch, StoredTable, within_dates_of
+from odograph.storage.stored_table import Batch, StoredTable
 from odograph.trips import totals
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import trip_pieces
 
 _TRIP_DAYS = "user_id string, label string, label_id long, point_date date, km double, seconds long"
-_DAILY_TOTALS = "user_id string, label string, point_date date, daily_distance_km double, daily_duration_h double"
 _MODE_STATISTICS = (
     "user_id string, label string, number_of_trips long, min_trip_km double, max_trip_km double, avg_trip_km double, "
     "max_trip_duration_h double, min_trip_duration_h double, avg_trip_duration_h double"
@@ -70,7 +70,7 @@ def daily_totals_rollup(spark: SparkSession, folder: str) -> Rollup:
     """Distance and moving time per user, mode and day."""
     return Rollup(
         details=StoredTable(spark, f"{folder}/trip_days", _TRIP_DAYS, ["label_id", "point_date"]),
-        report=StoredTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, [*totals.MODE, "point_date"]),
+        report=StoredTable(spark, f"{folder}/daily_totals", totals.DAILY_TOTALS_SCHEMA, [*totals.MODE, "point_date"]),
         details_of=lambda pieces: pieces.where("km IS NOT NULL"),
         report_of=totals.daily_totals,
     )
@@ -94,10 +94,9 @@ def trips_touched_by(trips: Trips, new_points: DataFrame, new_labels: DataFrame)
 
 def _narrowed(trips: Trips, labels: DataFrame) -> Trips:
     """Only these labels, with only the points of the users and days that they touch."""
-    dates = labels.selectExpr("explode(array(date(start_time), date(end_time))) AS point_date")
     touched = materialize(spread_over_buckets(labels).select(*BUCKET_KEY).distinct())
     points = (
-        trips.points.where(within_dates_of(dates))
+        trips.points.where(TouchedDays(labels, "start_time", "end_time").overlap())
         .withColumn(BUCKET, time_bucket("recorded_at"))
         .join(touched, list(BUCKET_KEY), "left_semi")
         .drop(BUCKET)

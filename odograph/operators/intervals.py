@@ -1,18 +1,21 @@
 """Joining instants to the time intervals of the same user that hold them.
 
 A join on the user alone compares each instant with all of that user's intervals, in one task. Here both sides
-also get a time bucket. An interval is repeated for each bucket it touches and an instant has exactly one, so every
-match is found once and a busy user spreads over the cluster.
+also get a time bucket, which is a day. An interval is repeated for each bucket it touches and an instant has exactly
+one, so every match is found once and a busy user spreads over the cluster. A *crowded* bucket, one with very many
+instants or many intervals, is cut into parts in the same way.
 """
 
+import math
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from odograph.functions.clock import DAY, HOUR, epoch_seconds, period_no
-from odograph.operators.skew import sized_for_join
+from odograph.functions.clock import DAY, HOUR, epoch_seconds, period_no, seconds_between
+from odograph.limits import max_group_rows
+from odograph.operators.skew import HeavyKeys, row_bytes, sized_for_join
+from odograph.storage.scratch import materialize_measured
 
 BUCKET = "time_bucket"
 
@@ -30,6 +33,18 @@ _UNUSUAL_WIDTH = 1024 * DAY
 # to drop repeated instants before they are multiplied.
 _DEEP_PILE = 100
 
+# Comparing an instant with an interval is so cheap that a task can do this many for each row that it may hold.
+_COMPARISONS_PER_ROW = 16
+
+_CUT = ("_parts", "_since", "_seconds")
+
+
+class Census(NamedTuple):
+    """A stored table of the number of ``instants`` per ``BUCKET_KEY``, and the crowded buckets, if any."""
+
+    buckets: DataFrame
+    crowded: HeavyKeys | None
+
 
 class _Extent(NamedTuple):
     size_bytes: int
@@ -49,41 +64,84 @@ def spread_over_buckets(intervals: DataFrame, width: Column | int = DAY) -> Data
     return intervals.where("start_time <= end_time").withColumn(BUCKET, F.explode(buckets))
 
 
+def take_census(instants: DataFrame, intervals: DataFrame, at: str = "recorded_at") -> Census:
+    """Count both sides by bucket, in one map-side pass over their users and times.
+
+    A crowded bucket gets so many parts that its intervals are about as long as one. An instant then meets only
+    about twice as many intervals as hold it, and an interval is copied about twice.
+    """
+    limit = max_group_rows(instants.sparkSession)
+    seconds = instants.select(time_bucket(at).alias(BUCKET), "user_id", epoch_seconds(at).alias("second"))
+    length = F.least(seconds_between("start_time", "end_time") + 1, F.lit(DAY)).alias("length")
+    both = seconds.unionByName(spread_over_buckets(intervals).select(*BUCKET_KEY, length), allowMissingColumns=True)
+    counts = both.groupBy(*BUCKET_KEY).agg(
+        F.count("second").alias("instants"),
+        F.count("length").alias("intervals"),
+        F.avg("length").alias("length"),
+        F.min("second").alias("_since"),
+        F.expr("max(second) - min(second) + 1 AS _seconds"),
+    )
+    is_crowded = F.expr(
+        f"instants > {limit} OR intervals > {math.isqrt(limit)} "
+        f"OR instants * intervals > {_COMPARISONS_PER_ROW * limit}"
+    )
+    parts = F.expr(f"least(ceil(greatest(2 * instants / {limit}, _seconds / length)), _seconds)")
+    counts = counts.withColumn("_parts", parts)
+    buckets, found = materialize_measured(counts, size_bytes=F.sum(F.when(is_crowded, row_bytes(counts))))
+    crowded = HeavyKeys(BUCKET_KEY, buckets.where(is_crowded).select(*BUCKET_KEY, *_CUT), found["size_bytes"])
+    return Census(buckets.select(*BUCKET_KEY, "instants"), crowded if crowded.size_bytes else None)
+
+
 def join_in_buckets(bucketed: DataFrame, spread: DataFrame, at: str = "recorded_at") -> DataFrame:
     """Match instants that have their ``BUCKET`` with intervals from ``spread_over_buckets`` of the same width."""
-    return bucketed.join(spread, list(BUCKET_KEY)).where(f"start_time <= {at} AND {at} <= end_time")
+    return bucketed.join(spread, list(BUCKET_KEY)).where(_holds(at))
 
 
 def interval_join(
     instants: DataFrame,
     intervals: DataFrame,
     at: str = "recorded_at",
-    width: Column | int = DAY,
+    crowded: HeavyKeys | None = None,
     strategy: Strategy = "auto",
     repeats_matter: bool = True,
 ) -> DataFrame:
     """One row per instant and interval with equal ``user_id`` and ``start_time <= at <= end_time``.
 
-    The strategy ``auto`` measures the spread intervals and broadcasts them if they are small; ``shuffle`` always
-    partitions both sides by ``BUCKET_KEY``. Unless ``repeats_matter``, equal instants may be taken only once.
+    The ``crowded`` buckets of a census are cut into parts. The strategy ``auto`` measures the spread intervals and
+    broadcasts them if they are small; ``shuffle`` always partitions both sides. Unless ``repeats_matter``, equal
+    instants may be taken only once.
     """
     if strategy not in ("auto", "shuffle"):
         raise ValueError(f"unknown strategy {strategy!r}; use 'auto' or 'shuffle'")
-    bucketed = instants.withColumn(BUCKET, time_bucket(at, width))
-    spread = spread_over_buckets(intervals, width)
+    bucketed, spread, keys = instants.withColumn(BUCKET, time_bucket(at)), spread_over_buckets(intervals), BUCKET_KEY
+    if crowded is not None:
+        parts = F.explode(F.sequence(_part_of("start_time"), _part_of("end_time")))
+        spread = crowded.marked(spread).withColumn("_part", parts).drop(*_CUT)
+        bucketed, keys = crowded.marked(bucketed).withColumn("_part", _part_of(at)).drop(*_CUT), (*keys, "_part")
+
     if strategy == "shuffle":
-        return join_in_buckets(bucketed, spread.hint("merge"), at).drop(BUCKET)
+        spread = spread.hint("merge")
+    else:
+        extent = _measure(spread)
+        spread = sized_for_join(spread, extent.size_bytes)
+        if extent.deepest_pile > _DEEP_PILE and not repeats_matter:
+            bucketed = bucketed.repartition(*keys).distinct()
+    return bucketed.join(spread, list(keys)).where(_holds(at)).drop(BUCKET, "_part")
+
+
+def _holds(at: str) -> Column:
+    return F.col(at).between(F.col("start_time"), F.col("end_time"))
+
 
-    extent = _measure(spread, width)
-    if extent.deepest_pile > _DEEP_PILE and not repeats_matter:
-        bucketed = bucketed.repartition(*BUCKET_KEY).distinct()
-    return join_in_buckets(bucketed, sized_for_join(spread, extent.size_bytes), at).drop(BUCKET)
+def _part_of(time: str) -> Column:
+    """The part of a crowded bucket that is nearest to a time; 0 in other buckets."""
+    part = F.floor((epoch_seconds(time) - F.col("_since")) / F.col("_seconds") * F.col("_parts"))
+    return F.greatest(F.least(part, F.col("_parts") - 1), F.lit(0))
 
 
-def _measure(spread: DataFrame, width: Column | int) -> _Extent:
-    texts = [field.name for field in spread.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(spread.columns)
-    last_hour = F.when(time_bucket("end_time", width) == F.col(BUCKET), period_no("end_time", HOUR))
-    piles = spread.groupBy(*BUCKET_KEY, last_hour).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("depth"))
+def _measure(spread: DataFrame) -> _Extent:
+    last_hour = F.when(time_bucket("end_time") == F.col(BUCKET), period_no("end_time", HOUR))
+    sizes = F.sum(row_bytes(spread)).alias("bytes"), F.count("*").alias("depth")
+    piles = spread.groupBy(*BUCKET_KEY, last_hour).agg(*sizes)
     size_bytes, deepest_pile = piles.agg(F.sum("bytes"), F.max("depth")).first()
     return _Extent(size_bytes or 0, deepest_pile or 0)

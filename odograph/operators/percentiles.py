@@ -11,9 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.limits import max_group_rows
 from odograph.operators.series import Series
-from odograph.storage.scratch import materialize_counted
+from odograph.operators.skew import heavy_keys
+from odograph.storage.scratch import materialize
 
 # Bins are 0.2% wide, so all finite doubles fall into fewer than a million of them.
 _BINS_PER_LOG_UNIT = 512
@@ -30,15 +30,14 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
     places = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
 
     is_wanted = reduce(or_, (_holds(F.floor(place)) | _holds(F.ceil(place)) for place in places.values()))
-    is_huge = F.col("bin_count") > max_group_rows(rows.sparkSession)
-    wanted = _histogram(binned, keys).where(is_wanted).withColumnRenamed("count", "bin_count")
-    wanted, huge_bins = materialize_counted(wanted, counting=is_huge)
+    wanted = materialize(_histogram(binned, keys).where(is_wanted).withColumnRenamed("count", "bin_count"))
+    huge_bins = heavy_keys(wanted, bin_key, weight=F.col("bin_count"))
 
     def count_equal_values(found: DataFrame) -> DataFrame:
         return found.groupBy(*found.columns).count()
 
     ranked = (
-        Series.of(binned.join(wanted, bin_key), bin_key, [value], is_huge if huge_bins else None, count_equal_values)
+        Series.of(binned.join(wanted, bin_key), bin_key, [value], huge_bins, count_equal_values)
         .with_running(reached=(F.sum, "count"))
         .with_columns(below=F.expr("below + reached - count"))
         .rows()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions import ColumnOrName, is_not_true
 from odograph.limits import max_group_rows, shuffle_partitions
-from odograph.operators.skew import light_rows
+from odograph.operators.skew import HeavyKeys, light_rows
 from odograph.storage.scratch import materialize, materialize_counted
 
 SLICE = "_slice"
@@ -64,20 +64,22 @@ class Series:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        heavy: Column | None,
+        heavy: HeavyKeys | None,
         merge_ties: Step = lambda rows: rows,
     ) -> Series:
-        """Split ``rows`` by the predicate from ``heavy_keys``.
+        """Split ``rows`` by their ``heavy_keys``.
 
         ``merge_ties`` is an aggregation that leaves one row per key and ``order``. Light keys run it after their
         one shuffle, heavy keys before they are sorted, so that a flood of equal rows shrinks on the map side.
         """
         whole = merge_ties(light_rows(rows, heavy).repartition(*keys))
-        sliced = None if heavy is None else cut_into_slices(merge_ties(rows.where(heavy)), keys, order)
+        sliced = None if heavy is None else cut_into_slices(merge_ties(heavy.only(rows)), keys, order)
         return cls(keys, order, whole, sliced)
 
     @classmethod
-    def without_ties(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: Column | None) -> Series:
+    def without_ties(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None
+    ) -> Series:
         """Like ``of``, keeping of the rows that tie in ``order`` the one that is least in the other columns.
 
         Light keys drop their ties during the sort that they need anyway.
@@ -89,7 +91,7 @@ class Series:
         if heavy is None:
             return cls(keys, order, whole)
 
-        untied = rows.where(heavy).distinct() if not others else _least_of_ties(rows.where(heavy), others)
+        untied = heavy.only(rows).distinct() if not others else _least_of_ties(heavy.only(rows), others)
         return cls(keys, order, whole, cut_into_slices(untied, keys, order))
 
     def rows(self) -> DataFrame:

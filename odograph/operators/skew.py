@@ -2,61 +2,66 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from odograph.functions import is_not_true
 from odograph.limits import max_broadcast_bytes, max_group_rows, shuffle_partitions
-from odograph.storage.files import input_bytes
+from odograph.storage.scratch import materialize_measured
 
-# At most this many keys are ever fetched from the cluster.
-_MAX_NAMED_KEYS = 5000
+KEY_ROWS = "_key_rows"
 
-# About the least that a GPS point takes in a compressed file.
-_STORED_BYTES_PER_ROW = 12
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The values of ``keys`` that are too much for one task: a stored ``table`` of ``size_bytes``, however many."""
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind a frame are so small that one task could take all of their rows."""
-    return input_bytes(rows) <= _STORED_BYTES_PER_ROW * max_group_rows(rows.sparkSession)
+    keys: Sequence[str]
+    table: DataFrame
+    size_bytes: int
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of these keys."""
+        return self._joined(rows, "left_semi")
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column | None:
-    """A predicate that holds for every key with more rows than one task should get, or None if there is none.
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows that have another key."""
+        return self._joined(rows, "left_anti")
 
-    Unless the input ``is_small``, this runs one map-side count over the key columns, in which a row counts
-    ``weight`` times.
-    """
-    return None if is_small(rows) else keys_over_limit(rows, keys, F.lit(weight))
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """All rows, with the further columns of the table; they are null for light keys."""
+        return rows.join(sized_for_join(self.table, self.size_bytes), list(self.keys), "left")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        listed = sized_for_join(self.table.select(*self.keys), self.size_bytes)
+        return rows.join(listed, list(self.keys), how).select(rows.columns)
 
 
-def keys_over_limit(rows: DataFrame, keys: Sequence[str], weight: Column) -> Column | None:
-    """Like ``heavy_keys``, for rows whose weights have nothing to do with the size of their files.
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, limit: int | None = None
+) -> HeavyKeys | None:
+    """The keys with over ``limit`` rows, by default as many as a task may get, or None if there is none.
 
-    The predicate is made of ``IN`` lists, which reach the file scan. It may also hold for some light keys, or for
-    all when the heavy ones are too many to list; it only picks between two ways to one result.
+    This runs one map-side count over the key columns, in which a row counts ``weight`` times. The table has the count
+    as ``KEY_ROWS``. Rows with a null in their key meet no others in a join, and are not counted.
     """
-    found = _largest_groups(rows, keys, weight, max_group_rows(rows.sparkSession))
-    if not found:
-        return None
-    if len(found) == _MAX_NAMED_KEYS or any(None in group for group in found):
-        return F.lit(True)
-    return reduce(and_, (F.col(key).isin(sorted({group[key] for group in found})) for key in keys))
+    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.sum(F.lit(weight)).alias(KEY_ROWS))
+    heavy = sizes.where(F.col(KEY_ROWS) > (limit or max_group_rows(rows.sparkSession)))
+    table, found = materialize_measured(heavy, size_bytes=F.sum(row_bytes(heavy)))
+    return HeavyKeys(keys, table, found["size_bytes"]) if found["size_bytes"] else None
 
 
-def heaviest_values(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that have more rows than one task should get; the heaviest, if they are thousands."""
-    if is_small(rows):
-        return []
-    return [group[key] for group in _largest_groups(rows, [key], F.lit(1), max_group_rows(rows.sparkSession))]
+def light_rows(rows: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
+    """The rows whose keys are not ``heavy``."""
+    return rows if heavy is None else heavy.without(rows)
 
 
-def light_rows(rows: DataFrame, heavy: Column | None) -> DataFrame:
-    """The rows that ``rows.where(heavy)`` leaves out."""
-    return rows if heavy is None else rows.where(is_not_true(heavy))
+def row_bytes(rows: DataFrame) -> Column:
+    """About what a row of numbers and texts takes in a broadcast."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns)
 
 
 def sized_for_join(side: DataFrame, size_bytes: int) -> DataFrame:
@@ -80,30 +85,21 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """Inner equi-join for keys that are frequent on both sides. ``left`` is read twice.
 
     The work of such a key grows with the product of its sides, long before its bytes trigger Spark's own skew
-    handling. The left rows of the most crowded keys are dealt into blocks, and each block meets a copy of the
-    key's right rows in a task of its own. All other keys form one block each, so no pair is lost.
+    handling. The left rows of every crowded key are dealt into blocks, and each block meets a copy of the key's
+    right rows in a task of its own. All other keys form one block each, so no pair is lost.
     """
     spark = left.sparkSession
     block_rows = 2 * math.isqrt(max_group_rows(spark))
-    crowded = _largest_groups(left, keys, F.lit(1), block_rows)
-    if not crowded:
+    crowded = heavy_keys(left, keys, limit=block_rows)
+    if crowded is None:
         return left.join(right.hint("merge"), list(keys))
 
     tasks = shuffle_partitions(spark)
-    block_counts = [(*key, min(math.ceil(size / block_rows), 4 * tasks)) for *key, size in crowded]
-    listed = spark.createDataFrame(block_counts, left.select(*keys, F.lit(1).alias("_blocks")).schema)
-    blocks = F.coalesce("_blocks", F.lit(1))
+    blocks = F.least(F.ceil(F.coalesce(KEY_ROWS, F.lit(1)) / block_rows), F.lit(4 * tasks))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        rows = side.join(F.broadcast(listed), list(keys), "left").withColumn("_salt", salt).drop("_blocks")
-        return rows.repartition(tasks, *keys, "_salt")
+        return crowded.marked(side).withColumn("_salt", salt).drop(KEY_ROWS).repartition(tasks, *keys, "_salt")
 
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), blocks).cast("int"))
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), blocks))
     copied = salted(right, F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
-
-
-def _largest_groups(rows: DataFrame, keys: Sequence[str], weight: Column, above: int) -> list[Row]:
-    """The keys and the size of the largest groups among those above a size."""
-    sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("_rows")).where(F.col("_rows") > above)
-    return sizes.orderBy(F.desc("_rows")).take(_MAX_NAMED_KEYS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.sources.archive import Archive, open_archive
 from odograph.storage.csv_reports import CsvFolder, write_csv
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, temporary_tables
 from odograph.trips import totals
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import trip_pieces
@@ -26,13 +26,12 @@ _log = logging.getLogger(__name__)
 class Stages:
     """The relations between an archive and the reports, each built when a job asks for it.
 
-    A debug run writes several of them, so with ``parse_once`` the parsed input is stored instead of being parsed
-    for each.
+    A debug run writes several of them, so with ``shared`` those that others build on are stored.
     """
 
-    def __init__(self, archive: Archive, parse_once: bool):
+    def __init__(self, archive: Archive, shared: bool):
         self._archive = archive
-        self._parse_once = parse_once
+        self._shared = shared
 
     def labels(self) -> DataFrame:
         """The valid diary entries."""
@@ -60,17 +59,14 @@ class Stages:
 
     @cached_property
     def _trips(self) -> Trips:
-        heavy_users = self._archive.heavy_users()
-        # Splitting the days and trips of heavy users reads the labels several times.
-        labels = self._labels if heavy_users is None or self._parse_once else materialize(self._labels)
-        return Trips(self._kept(self._archive.points()), labels, heavy_users)
+        return Trips(*self._archive.parse_for_trips())
 
     @cached_property
     def _pieces(self) -> DataFrame:
         return self._kept(trip_pieces(self._trips))
 
     def _kept(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self._parse_once else rows
+        return materialize(rows) if self._shared else rows
 
 
 Stage = Callable[[Stages], DataFrame]
@@ -87,6 +83,10 @@ class ReportJob:
     debug_folders: dict[str, Stage]
     header: bool = True
 
+    def run_name(self, started_at: datetime) -> str:
+        """The name of a run's folder."""
+        return f"{self.name}_{started_at.strftime(RUN_STAMP)}"
+
 
 JOBS = (
     ReportJob(
@@ -152,8 +152,8 @@ def run_job(
     if job_name not in JOBS_BY_NAME:
         raise ValueError(f"unknown job {job_name!r}; choose from {', '.join(JOBS_BY_NAME)}")
     job = JOBS_BY_NAME[job_name]
-    run_dir = f"{output_dir}/{job.name}_{(started_at or datetime.now()).strftime(RUN_STAMP)}"
-    stages = Stages(open_archive(spark, input_path), parse_once=debug)
+    run_dir = f"{output_dir}/{job.run_name(started_at or datetime.now())}"
+    stages = Stages(open_archive(spark, input_path), shared=debug)
 
     def write(name: str, rows: DataFrame, header: bool = True) -> CsvFolder:
         start = time.perf_counter()
@@ -163,6 +163,7 @@ def run_job(
             folder.read(spark).show(PREVIEW_ROWS)
         return folder
 
-    folders = {name: write(name, stage(stages)) for name, stage in job.debug_folders.items()} if debug else {}
-    folders[job.name] = write(job.name, job.report(stages).orderBy(*job.sort_by), job.header)
+    with temporary_tables(spark):
+        folders = {name: write(name, stage(stages)) for name, stage in job.debug_folders.items()} if debug else {}
+        folders[job.name] = write(job.name, job.report(stages).orderBy(*job.sort_by), job.header)
     return JobRun(job.name, folders)

@@ -23,12 +23,12 @@ MATCH = ("label_id", "other_label_id", "shared_cells", "jaccard")
 class Footprints:
     """The footprints of at least ``MIN_CELLS``. One that has more cells than a task may hold is *vast*.
 
-    ``sizes`` has the ``label_id`` and ``size`` of them all. ``gathered`` is a stored table of those that aren't vast,
-    which also has their ``user_id`` and their sorted ``cells``. ``vast_matches`` has the ``MATCH`` columns of all
-    similar pairs with a vast footprint.
+    ``touched`` has the ``label_id``, ``user_id`` and each ``cell`` of them all. ``gathered`` is a stored table of those
+    that aren't vast, with their ``size`` and sorted ``cells``. ``vast_matches`` has the ``MATCH`` columns of all
+    similar pairs with a vast footprint. Being vast changes only how an overlap is computed, never a result.
     """
 
-    sizes: DataFrame
+    touched: DataFrame
     gathered: DataFrame
     vast_matches: DataFrame | None = None
 
@@ -36,6 +36,14 @@ class Footprints:
         """Complete the matches that a search among the ``gathered`` footprints has found."""
         return matches.select(*MATCH) if self.vast_matches is None else matches.select(*MATCH).union(self.vast_matches)
 
+    def similar_among(self, pairs: DataFrame) -> DataFrame:
+        """The ``MATCH`` columns of those ``label_id`` and ``other_label_id`` that are similar trips of two users."""
+        fetched = pairs.join(as_other(self.gathered), "other_label_id").join(self.gathered, "label_id")
+        matches = verified(fetched.where("user_id <> other_user_id")).select(*MATCH)
+        if self.vast_matches is None:
+            return matches
+        return matches.unionByName(self.vast_matches.join(pairs, pairs.columns, "left_semi"))
+
 
 def trip_footprints(trips: Trips) -> Footprints:
     """Cells are made distinct before they are gathered, so a footprint grows with a trip's area, not its points."""
@@ -43,13 +51,13 @@ def trip_footprints(trips: Trips) -> Footprints:
     touched = trips.labelled_fixes().select("label_id", "user_id", cell).distinct()
     if trips.heavy_trips is None:
         gathered = _gather(touched)
-        return Footprints(gathered.select("label_id", "size"), gathered)
+        return Footprints(gathered.selectExpr("label_id", "user_id", "explode(cells) AS cell"), gathered)
 
     limit = max_group_rows(touched.sparkSession)
     touched = materialize(touched)
     sizes = touched.groupBy("label_id").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_CELLS)
     sized = touched.join(as_lookup(sizes), "label_id")
-    return Footprints(sizes, _gather(sized.where(F.col("size") <= limit)), _match_cell_by_cell(sized, limit))
+    return Footprints(sized, _gather(sized.where(F.col("size") <= limit)), _match_cell_by_cell(sized, limit))
 
 
 def verified(pairs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:

@@ -8,9 +8,8 @@ one of them belongs to another user whenever the bucket has one. ``routes.simila
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.limits import shuffle_partitions
 from odograph.operators.skew import as_lookup
-from odograph.routes.footprints import Footprints, as_other, verified
+from odograph.routes.footprints import Footprints
 from odograph.storage.scratch import materialize
 
 _HASHES = 48
@@ -21,18 +20,17 @@ _BANDS = {2: 6, 4: 16, 7: 16, 12: 10}
 
 def approximate_similar_trips(footprints: Footprints) -> DataFrame:
     """Per trip: its number of cells, and the best match found with its true Jaccard index, or nulls."""
-    gathered = footprints.gathered
-    pairs = _delegates_met(gathered).join(as_other(gathered), "other_label_id").join(gathered, "label_id")
-    matches = footprints.with_vast_matches(verified(pairs.where("user_id <> other_user_id")))
+    signed = materialize(_with_buckets(footprints.touched))
+    matches = footprints.similar_among(_delegates_met(signed))
     best = matches.groupBy("label_id").agg(F.max(F.struct("jaccard", "other_label_id")).alias("best"))
-    return footprints.sizes.join(best, "label_id", "left").selectExpr(
+    return signed.join(best, "label_id", "left").selectExpr(
         "label_id", "size AS cells", "best.other_label_id", "best.jaccard"
     )
 
 
-def _delegates_met(gathered: DataFrame) -> DataFrame:
+def _delegates_met(signed: DataFrame) -> DataFrame:
     """Each ``label_id`` with the ``other_label_id`` of the delegates of its buckets."""
-    entries = materialize(_with_buckets(gathered)).selectExpr("label_id", "user_id", "explode(buckets) AS bucket")
+    entries = signed.selectExpr("label_id", "user_id", "explode(buckets) AS bucket")
     # The user decides the upper half of a lot, so the lowest and the highest belong to different users.
     lot = F.expr("shiftleft(bigint(hash(user_id, bucket)), 32) + shiftrightunsigned(xxhash64(label_id, bucket), 32)")
     buckets = entries.groupBy("bucket").agg(
@@ -43,12 +41,12 @@ def _delegates_met(gathered: DataFrame) -> DataFrame:
     return met.selectExpr("label_id", "explode(delegates) AS other_label_id").distinct()
 
 
-def _with_buckets(gathered: DataFrame) -> DataFrame:
-    spread = gathered.repartition(shuffle_partitions(gathered.sparkSession), "label_id")
-    cells = spread.selectExpr("label_id", "user_id", "explode(cells) AS cell")
+def _with_buckets(cells: DataFrame) -> DataFrame:
+    """Each trip's ``size`` and ``buckets``. Minima combine before the shuffle, so a footprint may have any size."""
     hashes = [f"min(xxhash64(cell, {seed}))" for seed in range(_HASHES)]
     starts = (
         (width, band * (_HASHES - width) // (count - 1)) for width, count in _BANDS.items() for band in range(count)
     )
     bands = (f"xxhash64({', '.join(hashes[start : start + width])})" for width, start in starts)
-    return cells.groupBy("label_id", "user_id").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+    buckets = F.expr(f"array({', '.join(bands)}) AS buckets")
+    return cells.groupBy("label_id", "user_id").agg(F.count("*").alias("size"), buckets)

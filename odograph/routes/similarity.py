@@ -3,24 +3,27 @@
 Four things keep the work far below all pairs, and none of them can lose a match:
 
 * Trips with equal footprints are searched as one *shape*, which lists the few members that anyone could choose.
-* Two sets that are similar enough share one of their rarest few cells, so only those are joined on.
+* Similar sets are of similar size and share one of their rarest few cells, so the join is on those and a size class.
 * Sizes, positions and a small bitmap bound a pair's overlap within the join, before any footprint is fetched.
-* Among many shapes the search starts at a high threshold, and only those that still lack matches go on.
+* The threshold is lowered in steps, and only the shapes that still lack matches go on. The fuller a town, the more
+  of them are done at a high threshold, where size classes are narrow and few cells count as rare.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import ColumnOrName
 from odograph.operators.ranking import first_per_key
-from odograph.operators.skew import as_lookup, is_small, salted_join
+from odograph.operators.skew import as_lookup, salted_join
 from odograph.routes.footprints import MIN_JACCARD, Footprints, as_other, verified
 from odograph.storage.scratch import materialize
 
-_CLOSE_JACCARD = Fraction(4, 5)
+_CLOSE_JACCARDS = (Fraction(9, 10), Fraction(4, 5), Fraction(2, 3))
 _BITMAP = tuple(f"bits_{word}" for word in range(4))
 
 
@@ -74,12 +77,13 @@ def _offers(shapes: DataFrame, per_trip: int) -> DataFrame:
         matches = _matches(seeking, shapes, threshold)
         return _enough_for_any_user(matches, "shape_id", "other_user_id", _best_first(), per_trip)
 
-    if is_small(shapes):
-        return search(shapes, Fraction(MIN_JACCARD))
     needed = F.when(F.col("sole_user").isNull(), 2 * per_trip).otherwise(per_trip)
-    close = search(shapes, _CLOSE_JACCARD).withColumn("found", F.count("*").over(Window.partitionBy("shape_id")))
-    settled = materialize(close.where(F.col("found") >= needed).drop("found"))
-    return settled.unionByName(search(shapes.join(settled, "shape_id", "left_anti"), Fraction(MIN_JACCARD)))
+    seeking, settled = shapes, []
+    for threshold in _CLOSE_JACCARDS:
+        close = search(seeking, threshold).withColumn("found", F.count("*").over(Window.partitionBy("shape_id")))
+        settled.append(materialize(close.where(F.col("found") >= needed).drop("found")))
+        seeking = seeking.join(settled[-1], "shape_id", "left_anti")
+    return reduce(DataFrame.unionByName, settled, search(seeking, Fraction(MIN_JACCARD)))
 
 
 def _matches(seeking: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -105,9 +109,15 @@ def _hopeful_pairs(seeking: DataFrame, shapes: DataFrame, threshold: Fraction) -
     def would_suffice(shared: str) -> Column:
         return F.expr(f"({shared}) * {top + bottom} >= (size + other_size) * {top}")
 
+    def size_class(size: str) -> Column:
+        return F.floor(2 * F.log(F.expr(size)) / math.log(bottom / top))
+
+    smallest, largest = size_class(f"size * {top} DIV {bottom}"), size_class(f"size * {bottom} DIV {top}")
+    seekers = by_rare_cells(seeking).withColumn("size_class", F.explode(F.sequence(smallest, largest)))
+    offered = as_other(by_rare_cells(shapes), "cell").withColumn("size_class", size_class("other_size"))
     differing_bits = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
     return (
-        salted_join(by_rare_cells(seeking), as_other(by_rare_cells(shapes), "cell"), ["cell"])
+        salted_join(seekers, offered, ["cell", "size_class"])
         .where(would_suffice("least(size - skipped, other_size - other_skipped)"))
         .where(would_suffice(f"(size + other_size - ({differing_bits})) DIV 2"))
         .where("(sole_user = other_sole_user) IS NOT TRUE")

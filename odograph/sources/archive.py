@@ -6,20 +6,19 @@ per file, which spares a cluster millions of small files. Both forms go through
 
 from abc import ABC, abstractmethod
 from functools import cached_property
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.operators.columns import evaluated_once
-from odograph.operators.skew import heavy_keys, is_small
 from odograph.sources import formats
-from odograph.sources.cleaning import clean_points, is_valid_label
+from odograph.sources.cleaning import POINT_COLUMNS, clean_points, is_valid_label, is_valid_point, with_point_date
 from odograph.sources.tables import SCHEMAS, table_path
+from odograph.storage.files import as_pattern, hidden_entries
 from odograph.storage.scratch import materialize
 
-# Length of the shortest line that gives a point or a label, by which file sizes bound row counts.
-_MIN_LINE_BYTES = 26
-
 _LEADING_BLANK_LINES = r"\A(?: *+\r?+\n)*+"
 
 
@@ -31,8 +30,8 @@ class Archive(ABC):
         """``file_path`` and ``file_text`` of the files whose names end in ``suffix``."""
 
     @abstractmethod
-    def file_sizes(self) -> DataFrame:
-        """``file_path`` and ``file_bytes`` of every file."""
+    def paths(self) -> DataFrame:
+        """The ``file_path`` of every file. No content is read."""
 
     def numbered_track_lines(self) -> DataFrame:
         """The ``line_text`` and ``line_no`` of every line of every track file, with its path and that path's keys."""
@@ -42,14 +41,10 @@ class Archive(ABC):
         """The same lines, for readers that need no ``line_no``."""
         return self.numbered_track_lines().drop("line_no")
 
-    def diaries(self) -> DataFrame:
-        """The ``files`` that are named like a diary."""
-        return self.files(formats.DIARY_NAME)
-
     def diary_lines(self) -> DataFrame:
         """The numbered lines of every diary after its header, which is the first line that isn't blank."""
         header_no = F.regexp_count(F.regexp_extract("file_text", _LEADING_BLANK_LINES, 0), F.lit("\n")) + 1
-        diaries = evaluated_once(self.diaries(), user_id=formats.diary_user(), header_no=header_no)
+        diaries = evaluated_once(self.files(formats.DIARY_NAME), user_id=formats.diary_user(), header_no=header_no)
         return _numbered_lines(diaries.where("user_id <> ''")).where("line_no > header_no").drop("header_no")
 
     def points(self, *extra: str) -> DataFrame:
@@ -66,16 +61,20 @@ class Archive(ABC):
         """The diary entries as labels with ids."""
         return number_labels(self.diary_entries())
 
-    def heavy_users(self) -> Column | None:
-        """The users that may hold too many rows for one task, judged by file sizes so that nothing is parsed."""
-        sizes = self.file_sizes().withColumn("user_id", formats.path_keys()["user_id"])
-        return heavy_keys(sizes.where("user_id <> ''"), ["user_id"], weight=F.col("file_bytes") / _MIN_LINE_BYTES)
+    def parse_for_trips(self) -> tuple[DataFrame, DataFrame]:
+        """Stored tables of the points of the users with a diary, and of the labels. Each text is read once."""
+        points = clean_points(formats.parse_track_lines(self._of_diarists(self.track_lines())))
+        return materialize(points), materialize(self.labels())
 
     def pack(self, path: str) -> None:
         """Write all files to a new table that ``open_archive`` reads. Its name must end in ``.parquet``."""
         if not _is_packed(path):
             raise ValueError(f"the name of a packed archive must end in .parquet, unlike {path!r}")
-        self.files().write.parquet(path)
+        self.paths().join(self.files(), "file_path", "left").fillna({"file_text": ""}).write.parquet(path)
+
+    def _of_diarists(self, rows: DataFrame) -> DataFrame:
+        diarists = self.paths().select(formats.diary_user().alias("user_id")).where("user_id <> ''")
+        return rows.join(materialize(diarists), "user_id", "left_semi")
 
 
 class PackedArchive(Archive):
@@ -87,29 +86,35 @@ class PackedArchive(Archive):
     def files(self, suffix: str = "") -> DataFrame:
         return self._table.where(F.col("file_path").endswith(suffix))
 
-    def file_sizes(self) -> DataFrame:
-        return self._index.select("file_path", "file_bytes")
-
-    def diaries(self) -> DataFrame:
-        return self._index.where(F.col("file_path").endswith(formats.DIARY_NAME)).select("file_path", "file_text")
+    def paths(self) -> DataFrame:
+        return self._table.select("file_path")
 
     def numbered_track_lines(self) -> DataFrame:
-        tracks = self.files(formats.TRACK_SUFFIX)
-        if is_small(tracks):
-            # Spark would give a small table to a single task, although its text takes long to parse.
-            tracks = tracks.repartition(tracks.sparkSession.sparkContext.defaultParallelism, "file_path")
-        return _numbered_lines(_keyed_as_track(tracks))
+        return _numbered_lines(_keyed_as_track(self._on_all_cores(self.files(formats.TRACK_SUFFIX))))
 
-    @cached_property
-    def _index(self) -> DataFrame:
-        """All sizes, and the text of the diaries. Either takes a scan of the logs too, so one scan gets both."""
-        diary_text = F.when(F.col("file_path").endswith(formats.DIARY_NAME), F.col("file_text"))
-        index = self._table.withColumns({"file_bytes": F.octet_length("file_text"), "file_text": diary_text})
-        return index if is_small(index) else materialize(index)
+    def parse_for_trips(self) -> tuple[DataFrame, DataFrame]:
+        """Logs and diaries share a column, so the diaries are carried whole through the scan that parses the logs."""
+        keyed = self._on_all_cores(self._of_diarists(evaluated_once(self._table, **formats.path_keys())))
+        is_diary, text = F.col("file_kind") == "labels", F.col("file_text")
+        diary = F.when(is_diary, F.struct("file_path", text))
+        lines = _numbered_lines(keyed.withColumns({"diary": diary, "file_text": F.when(is_diary, "").otherwise(text)}))
+        parsed = with_point_date(formats.parse_track_lines(lines)).where(is_diary | is_valid_point())
+        stored = materialize(parsed.select(*POINT_COLUMNS, "diary"))
+        diaries = PackedArchive(stored.where("recorded_at IS NULL").select("diary.*"))
+        return stored.where("recorded_at IS NOT NULL").drop("diary"), materialize(diaries.labels())
+
+    def _on_all_cores(self, files: DataFrame) -> DataFrame:
+        """Text takes far longer to parse than to move, so a table that is stored as a few files is dealt out."""
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return files.repartition(cores, "file_path") if len(self._table.inputFiles()) < cores else files
 
 
 class FolderArchive(Archive):
-    """An archive on a file system. Spark passes over empty files, and names that start with '.' or '_'."""
+    """An archive on a file system.
+
+    Spark cannot open a file whose own name starts with '.' or '_'. No log or diary has such a name, and the file is
+    listed and packed as an empty one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -119,20 +124,30 @@ class FolderArchive(Archive):
         wanted = self._listing.where(F.col("_metadata.file_name").endswith(suffix))
         return wanted.select(_scanned_path(), F.col("content").cast("string").alias("file_text"))
 
-    def file_sizes(self) -> DataFrame:
-        return self._listing.select(_scanned_path(), F.col("length").alias("file_bytes"))
+    def paths(self) -> DataFrame:
+        """From Spark's own listing, since its scans pass over empty files."""
+        uris = [*self._listing.inputFiles(), *(quote(path) for path, is_folder in self._hidden if not is_folder)]
+        return self._spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})).select(_scanned_path("uri"))
 
     def track_lines(self) -> DataFrame:
         """Read line by line, so that Spark splits a huge log among tasks."""
-        lines = self._reader().text(self._folder, lineSep="\n", pathGlobFilter=f"*{formats.TRACK_SUFFIX}")
+        lines = self._reader().text(self._roots(), lineSep="\n", pathGlobFilter=f"*{formats.TRACK_SUFFIX}")
         line = F.col("value")
         bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         return _keyed_as_track(lines.select(_scanned_path(), bare.alias("line_text")))
 
     @cached_property
     def _listing(self) -> DataFrame:
-        """One listing for sizes and whole files. Spark opens a file only if its name is wanted and its content used."""
-        return self._reader().format("binaryFile").load(self._folder)
+        """One listing for paths and whole files. Spark opens a file only if its name is wanted and its content used."""
+        return self._reader().format("binaryFile").load(self._roots())
+
+    @cached_property
+    def _hidden(self) -> list[tuple[str, bool]]:
+        return list(hidden_entries(self._spark, self._folder))
+
+    def _roots(self) -> list[str]:
+        """Spark looks into a folder whose name starts with '.' or '_' only if it is named."""
+        return [self._folder, *(as_pattern(path) for path, is_folder in self._hidden if is_folder)]
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
@@ -170,9 +185,9 @@ def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _scanned_path() -> Column:
+def _scanned_path(name: str = "_metadata.file_path") -> Column:
     """The path of the file being read. Spark gives it as a URI, in which '+' stands for itself."""
-    uri = F.col("_metadata.file_path")
+    uri = F.replace(F.col(name), F.lit(":///"), F.lit(":/"))
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
 

@@ -12,18 +12,17 @@ from odograph.storage.scratch import write_table
 
 def listing(archive: Archive) -> DataFrame:
     """One row per file with its kind and the keys in its path. No file's content is read."""
-    return archive.file_sizes().select("file_path", *named(formats.path_keys()))
+    return archive.paths().select("file_path", *named(formats.path_keys()))
 
 
 def catalog(archive: Archive) -> DataFrame:
     """The ``listing``, with the number and the time span of each file's valid rows."""
     points = archive.points("file_path").selectExpr("file_path", "recorded_at AS start_time", "recorded_at AS end_time")
     entries = archive.diary_entries().select("file_path", "start_time", "end_time")
-    every_file = archive.file_sizes().select("file_path")
     measures = {"valid_rows": F.count("start_time"), "first_at": F.min("start_time"), "last_at": F.max("end_time")}
     return (
         points.unionByName(entries)
-        .unionByName(every_file, allowMissingColumns=True)
+        .unionByName(archive.paths(), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(*named(measures))
         .select("file_path", *named(formats.path_keys()), *measures)

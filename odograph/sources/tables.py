@@ -16,6 +16,7 @@ SCHEMAS = {
         "end_time timestamp_ntz, label string, edited_at timestamp_ntz"
     ),
     "archive_files": "file_path string, modified_at timestamp_ntz, file_text string",
+    "erasure_requests": "request_id long, user_id string, requested_at timestamp_ntz",
     "zones": "zone_id long, zone_name string, zone_kind string, ring array<struct<latitude:double,longitude:double>>",
     "transit_stops": "stop_id long, stop_name string, stop_kind string, latitude double, longitude double",
 }

@@ -1,13 +1,24 @@
 """The few file operations that PySpark has no call for. This is the only module that reaches into the JVM."""
 
+import re
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each path below ``folder`` that Spark skips since its name starts with '.' or '_', and if it is a folder."""
+    file_system, level = _resolve(spark, folder)
+    while file_system.globStatus(level.suffix("/*")):
+        for status in file_system.globStatus(level.suffix("/[._]*")):
+            yield status.getPath().toString(), status.isDirectory()
+        level = level.suffix("/*")
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Size of the files that a frame reads, from Spark's listing of them. Other sources count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+def as_pattern(path: str) -> str:
+    """The pattern for Spark's readers that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

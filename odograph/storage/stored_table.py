@@ -2,26 +2,30 @@
 
 Spark's own writers cannot update rows, and a failed overwrite leaves a table half changed. Here a batch writes
 only its changed rows, to a new folder, and becomes visible when an empty marker file names that folder. Readers
-leave out the rows that a later batch replaces. Nothing is overwritten or removed. A table has one writer at a time.
+leave out the rows that a later batch replaces. Nothing is overwritten. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from odograph.functions import named
 from odograph.storage import files
 
 Batch = str | int
 
-# What a batch replaces: all earlier rows, those with the keys of its own rows, or those with the keys that it lists.
-_ALL, _OWN, _LISTED = "all", "own", "listed"
+# What a batch replaces: all earlier rows, those with the keys of its own rows, those with the keys that it lists, or
+# the batches that were appended since the last compaction.
+_ALL, _OWN, _LISTED, _APPENDED = "all", "own", "listed", "appended"
+
+_DAY_FOLDER = "day"
 
 
 class _Commit(NamedTuple):
@@ -43,16 +47,26 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. With ``keys``, which must not be null, it holds one row per key; without, it appends."""
+    """The table at ``path``. With ``keys``, which must not be null, it holds one row per key; without, it appends.
+
+    If ``dated_by`` names a date column, which the keys must determine, a file holds only ``days_per_file`` days.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    dated_by: str | None = None
+    days_per_file: int = 1
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def batches(self) -> list[str]:
+        """The names of the committed batches, in order."""
+        return [commit.batch for commit in self._commits()]
 
     def has(self, batch: Batch) -> bool:
         """Whether a batch of that name is committed. Writing it again does nothing."""
-        return any(commit.batch == str(batch) for commit in self._commits())
+        return str(batch) in self.batches()
 
     def merge(self, batch: Batch, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, at most one per key.
@@ -67,24 +81,37 @@ class StoredTable:
         self._commit(batch, _ALL, rows)
 
     def compact(self, min_batches: int = 2) -> None:
-        """Fold all batches into one, so that reading is a plain scan again, once there are that many."""
+        """Once there are that many batches, fold them into one, so that reading is a plain scan of few files again.
+
+        A table without keys folds only its recent batches, so each row is rewritten once.
+        """
         commits = self._commits()
-        if len(_live(commits)) >= min_batches:
-            self.replace(f"compaction-{len(commits)}", self.read())
+        name, appended = f"compaction-{len(commits)}", _appended(commits)
+        if self.keys and len(_live(commits)) >= min_batches:
+            self.replace(name, self.read())
+        elif not self.keys and len(appended) >= min_batches:
+            self._commit(name, _APPENDED, self._scan(commit.rows for commit in appended))
+
+    def purge(self) -> list[str]:
+        """Remove the replaced and abandoned batches that this object wrote, and list the folders of any others."""
+        live = {commit.folder for commit in _live(self._commits())}
+        for folder in self._own_folders - live:
+            files.remove(self.spark, self._data(folder))
+        return [self._data(name) for name in files.list_names(self.spark, f"{self.path}/data") if name not in live]
 
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that a committed batch inserted or updated."""
         return self._scan(commit.rows for commit in self._commits() if commit.batch == str(batch)).drop("_version")
 
-    def read(self, before: Batch | None = None) -> DataFrame:
-        """The rows as of now, or as they were ``before`` a batch. Later batches don't change the returned frame."""
+    def read(self, before: Batch | None = None, days: Container[int] | None = None) -> DataFrame:
+        """The rows as of now, or as they were ``before`` a batch. Later batches don't change the returned frame.
+
+        A dated table opens only the files of the given ``days``, which count from 1970.
+        """
         live = _live(list(takewhile(lambda commit: commit.batch != str(before), self._commits())))
-        if not live:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema))
-            return self.spark.range(0).select(*nulls).limit(0)
-        rows = self._scan(commit.rows for commit in live)
+        rows = self._scan((commit.rows for commit in live), days)
         if len(live) > 1 and self.keys:
-            later = self._scan(commit.replaced_keys for commit in live[1:]).alias("later")
+            later = self._scan((commit.replaced_keys for commit in live[1:]), days).alias("later")
             is_same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
             is_replaced = F.expr(f"{is_same_key} AND stored._version < later._version")
             rows = rows.alias("stored").join(later, is_replaced, "left_anti")
@@ -93,9 +120,22 @@ class StoredTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/commits")]
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version long")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _scan(self, folders: Iterable[str], days: Container[int] | None = None) -> DataFrame:
+        paths, fields = list(map(self._data, folders)), StructType.fromDDL(f"{self.schema}, _version long")
+        if days is not None:
+            paths = [folder for path in paths for folder in self._day_folders(path, days)]
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+        return self.spark.read.schema(fields).parquet(*paths, recursiveFileLookup=True)
+
+    def _day_folders(self, path: str, days: Container[int]) -> Iterator[str]:
+        for name in files.list_names(self.spark, path):
+            first_day = name.partition("=")[2]
+            if first_day and any(int(first_day) + later in days for later in range(self.days_per_file)):
+                yield f"{path}/{name}"
 
     def _commit(self, batch: Batch, replaces: str, rows: DataFrame, listed: DataFrame | None = None) -> None:
         if not re.fullmatch(r"[\w-]+", str(batch)):
@@ -106,23 +146,31 @@ class StoredTable:
         commit = _Commit(f"{version:012d}", replaces if version else _ALL, str(batch), uuid.uuid4().hex)
 
         def write(content: DataFrame, names: Sequence[str], folder: str) -> None:
-            typed = content.select(*(F.col(name).cast(fields[name].dataType) for name in names))
-            typed.withColumn("_version", F.lit(version).cast("long")).write.parquet(f"{self.path}/data/{folder}")
-
+            period = self.days_per_file
+            day = {_DAY_FOLDER: F.floor(F.unix_date(self.dated_by) / period) * period} if self.dated_by else {}
+            typed = {name: F.col(name).cast(fields[name].dataType) for name in names}
+            content = content.select(*named(typed | {"_version": F.lit(version).cast("long")} | day))
+            writer = content.hint("rebalance", *day).write.partitionBy(*day) if day else content.write
+            writer.parquet(self._data(folder))
+
+        self._own_folders.add(commit.folder)
         write(rows, fields.names, commit.rows)
         if commit.replaces == _LISTED:
             write(listed, self.keys, commit.replaced_keys)
         files.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
 
 
-def within_dates_of(rows: DataFrame, name: str = "point_date") -> Column:
-    """Filter for the range of a date column in ``rows``. Spark skips Parquet row groups by dates, but not by times."""
-    # As text, even a year that Python cannot hold makes the way there and back.
-    low, high = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(F.lit(low).cast("date"), F.lit(high).cast("date"))
-
-
 def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last batch that replaced all rows, and those after it."""
-    fresh_starts = [index for index, commit in enumerate(commits) if commit.replaces == _ALL]
-    return commits[max(fresh_starts, default=0) :]
+    """The batches that no later one has replaced as a whole."""
+    live = []
+    for commit in commits:
+        if commit.replaces == _ALL:
+            live.clear()
+        elif commit.replaces == _APPENDED:
+            del live[-len(_appended(live)) :]
+        live.append(commit)
+    return live
+
+
+def _appended(commits: list[_Commit]) -> list[_Commit]:
+    return list(takewhile(lambda commit: commit.replaces == _OWN, reversed(commits)))

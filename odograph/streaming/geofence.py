@@ -1,53 +1,64 @@
 """Events for users entering and leaving zones, in true time order despite delayed points."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import epoch_seconds
+from odograph.functions.clock import DAY, epoch_seconds
 from odograph.operators.polygons import ZoneIndex
 from odograph.sources.cleaning import FIX, MAX_DELAY_S
+from odograph.storage.scratch import materialize
 from odograph.storage.stored_table import Batch
 from odograph.streaming.job import StreamJob, prompt_points
 from odograph.tracks.fixes import USER, one_fix_per_second
 
 _EVENTS = "user_id string, zone_id long, event_at timestamp_ntz, event_kind string"
-_WAITING = "user_id string, recorded_at timestamp_ntz, latitude double, longitude double, is_settled boolean"
+_POSITIONS = "user_id string, recorded_at timestamp_ntz, latitude double, longitude double"
+
+# More seconds than lie between 1970 and any timestamp.
+_AGES = 2**50
 
 
 class GeofenceEvents(StreamJob):
     """Positions wait until no earlier point can still arrive in time, so an event, once written, is final.
 
-    The state is a table of the last day's positions and of each user's last settled one.
+    A batch appends its positions, and settles those between the last ``horizon`` and its own. Only the users that
+    these belong to get a new last position.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
         self.zones = ZoneIndex(zones)
         self.events = self._table("events", _EVENTS)
-        self.waiting = self._table("waiting", _WAITING)
+        self.positions = self._table("positions", f"{_POSITIONS}, point_date date", dated_by="point_date")
+        self.last_positions = self._table("last_positions", _POSITIONS, USER)
+        self.horizon = self._table("horizon", "second long")
 
     def transform(self, points: DataFrame) -> DataFrame:
-        return prompt_points(points).select("user_id", *FIX, "received_at")
+        return prompt_points(points).select("user_id", *FIX, "point_date", "received_at")
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         now = rows.agg(F.max(epoch_seconds("received_at"))).first()[0]
         if now is not None:
-            arrived = rows.select("user_id", *FIX, F.lit(False).alias("is_settled"))
-            is_due = F.col("is_settled") | (epoch_seconds("recorded_at") < now - MAX_DELAY_S)
-            self._settle(batch_id, self.waiting.read().union(arrived), is_due)
+            self.positions.merge(batch_id, rows)
+            self._settle(batch_id, until=now - MAX_DELAY_S)
 
     def result(self) -> DataFrame:
         return self.events.read()
 
     def finish(self) -> DataFrame:
-        self._settle("end", self.waiting.read(), is_due=F.lit(True))
+        self._settle("end", until=_AGES)
         return self.result()
 
-    def _settle(self, batch: Batch, positions: DataFrame, is_due: Column) -> None:
-        """Events are committed first: they depend on the old state, which a repeated batch must still find."""
-        due = positions.where(is_due)
-        self.events.merge(batch, zone_changes(due, self.zones))
-        self.waiting.replace(batch, positions.where(~is_due).unionByName(_last_positions(due)))
+    def _settle(self, batch: Batch, until: int) -> None:
+        """Every step reads the state from before the batch, so a batch that was stopped halfway can be repeated."""
+        (since,) = self.horizon.read(before=batch).first() or (-_AGES,)
+        waiting = self.positions.read(days=range(since // DAY, until // DAY + 1)).drop("point_date")
+        due = materialize(waiting.where(epoch_seconds("recorded_at").between(since, until - 1)))
+        known = self.last_positions.read(before=batch).join(due.select("user_id").distinct(), "user_id", "left_semi")
+        followed = due.withColumn("is_settled", F.lit(False)).unionByName(known.withColumn("is_settled", F.lit(True)))
+        self.events.merge(batch, zone_changes(followed, self.zones))
+        self.last_positions.merge(batch, _last_positions(due))
+        self.horizon.replace(batch, self.spark.range(1).select(F.lit(max(since, until)).alias("second")))
 
 
 def zone_changes(positions: DataFrame, zones: ZoneIndex) -> DataFrame:
@@ -77,6 +88,4 @@ def _last_positions(positions: DataFrame) -> DataFrame:
     """Each user's last position, chosen among those of one second as ``one_fix_per_second`` does."""
     last = F.expr("max(struct(recorded_at, -latitude AS south, -longitude AS west)) AS fix")
     users = positions.groupBy("user_id").agg(last)
-    return users.selectExpr(
-        "user_id", "fix.recorded_at", "-fix.south AS latitude", "-fix.west AS longitude", "true AS is_settled"
-    )
+    return users.selectExpr("user_id", "fix.recorded_at", "-fix.south AS latitude", "-fix.west AS longitude")

@@ -4,7 +4,6 @@ After a stop, Spark gives a job its last micro-batch again under the same id. Ev
 has committed, so the steps that were done are skipped and the others are made up for.
 """
 
-import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odograph.functions.clock import DAY, from_epoch_seconds, period_no
 from odograph.sources.cleaning import clean_points, is_prompt
-from odograph.storage import files
+from odograph.storage.scratch import temporary_tables
 from odograph.storage.stored_table import StoredTable
 
 # A watermark starts at 1970 and drops all earlier rows, so event times run exactly 2000 years ahead of the clock.
@@ -26,13 +25,13 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # A table with keys is compacted after this many micro-batches, so that reading it stays cheap.
+    # A table is compacted after this many micro-batches, so that reading it stays cheap.
     batches_per_compaction = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._keyed_tables: list[StoredTable] = []
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -60,23 +59,14 @@ class StreamJob(ABC):
         """Process all input that has arrived since the last run, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        table = StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
-        if keys:
-            self._keyed_tables.append(table)
-        return table
-
-    def _pin(self, name: str, value: object) -> None:
-        """Remember a choice that shapes the job's state, and refuse to resume with another."""
-        folder, digest = f"{self.folder}/pinned/{name}", hashlib.sha256(repr(value).encode()).hexdigest()
-        pinned = files.list_names(self.spark, folder)
-        if pinned and pinned != [digest]:
-            raise ValueError(f"the job in {self.folder} was started with a different {name}")
-        files.make_folder(self.spark, f"{folder}/{digest}")
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), **layout: str | int) -> StoredTable:
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout))
+        return self._tables[-1]
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.store(rows, batch_id)
-        for table in self._keyed_tables:
+        with temporary_tables(self.spark):
+            self.store(rows, batch_id)
+        for table in self._tables:
             table.compact(self.batches_per_compaction)
 
 

@@ -1,11 +1,9 @@
 """Matching the live feed with the live diary, whichever side arrives first."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY, seconds_between
+from odograph.functions.clock import DAY, HOUR, seconds_between
 from odograph.operators.combining import bundle_neighbours
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, spread_over_buckets, time_bucket
 from odograph.sources.cleaning import LABEL_COLUMNS, clean_labels, clean_points
@@ -25,17 +23,14 @@ _MATCHES = (
 
 
 class LabelMatches(StreamJob):
-    """A stream-stream interval join, keyed by user and day. Rows leave the state once no partner can still come.
+    """A stream-stream interval join. Rows leave the state once no partner can still come.
 
     The state costs per row, so the points of a packet, which arrive together, wait in it as one row. Spark cannot
-    split a hot key of such a join, so the packets of the ``busy_users`` are dealt out over several ``salts``, each
-    of which gets a copy of their labels.
+    split a hot key of such a join, so the key is the user and the hour: whoever becomes busy spreads by themselves.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, busy_users: Collection[str] = (), salts: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pin("salting", (sorted(busy_users), salts))
-        self._salts = F.when(F.col("user_id").isin(sorted(busy_users)), salts).otherwise(1)
         self.matches = self._table("matches", _MATCHES)
 
     def transform(self, points: DataFrame, labels: DataFrame) -> DataFrame:
@@ -43,9 +38,12 @@ class LabelMatches(StreamJob):
             timed = rows.withColumn(f"{side}_time", event_time("received_at")).withWatermark(f"{side}_time", _DISORDER)
             return timed.withColumnRenamed("received_at", f"{side}_received_at")
 
+        bucketed = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at", HOUR))
+        packets = bundle_neighbours(bucketed.drop("point_date"), [*BUCKET_KEY, "received_at"], "fixes")
+        intervals = spread_over_buckets(clean_labels(labels, "received_at"), HOUR)
         return (
-            watermarked(self._packets(points), "point")
-            .join(watermarked(self._intervals(labels), "label"), [*BUCKET_KEY, "salt"])
+            watermarked(packets, "point")
+            .join(watermarked(intervals, "label"), list(BUCKET_KEY))
             .where(f"point_time >= label_time - {_RETENTION} AND point_time <= label_time + {_RETENTION}")
             .where(F.abs(seconds_between("point_received_at", "label_received_at")) <= MAX_ARRIVAL_GAP_S)
             .select(*LABEL_COLUMNS, F.inline("fixes"))
@@ -61,12 +59,3 @@ class LabelMatches(StreamJob):
         return trips.agg(
             F.count("*").alias("points"), F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at")
         )
-
-    def _packets(self, points: DataFrame) -> DataFrame:
-        bucketed = clean_points(points, "received_at").withColumn(BUCKET, time_bucket("recorded_at")).drop("point_date")
-        packets = bundle_neighbours(bucketed, [*BUCKET_KEY, "received_at"], "fixes")
-        return packets.withColumn("salt", F.pmod(F.hash("fixes"), self._salts))
-
-    def _intervals(self, labels: DataFrame) -> DataFrame:
-        spread = spread_over_buckets(clean_labels(labels, "received_at"))
-        return spread.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.sources.cleaning import POINT_SCHEMA, clean_points
+from odograph.sources.cleaning import POINT_SCHEMA, clean_labels, clean_points
+from odograph.storage.days import TouchedDays
 from odograph.storage.scratch import materialize
-from odograph.storage.stored_table import within_dates_of
 from odograph.streaming.job import StreamJob
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import PIECE_SCHEMA, link_pieces, unlinked_pieces
@@ -15,14 +15,16 @@ class TripTotals(StreamJob):
     """A late point can replace any segment, so the points are kept in a table rather than in memory.
 
     A batch sums again only the days of the users that it adds points to, and then links the pieces of the trips on
-    those days. ``labels`` is the diary, which is known from the start.
+    those days. It reads no points of other days. ``labels`` is the diary, which is known from the start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
         super().__init__(spark, folder)
-        self.labels = labels
-        self.points = self._table("points", POINT_SCHEMA)
-        self.pieces = self._table("trip_pieces", PIECE_SCHEMA, ["label_id", "point_date"])
+        self.labels = clean_labels(labels)
+        self.points = self._table("points", POINT_SCHEMA, dated_by="point_date")
+        self.pieces = self._table(
+            "trip_pieces", PIECE_SCHEMA, ["label_id", "point_date"], dated_by="point_date", days_per_file=32
+        )
         self.totals = self._table("trip_totals", TRIP_TOTALS_SCHEMA, ["label_id"])
 
     def transform(self, points: DataFrame) -> DataFrame:
@@ -31,12 +33,16 @@ class TripTotals(StreamJob):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         self.points.merge(batch_id, rows)
 
-        days = materialize(self.points.written_by(batch_id).select("user_id", "point_date").distinct())
-        affected = self.points.read().where(within_dates_of(days)).join(days, days.columns, "left_semi")
-        self.pieces.merge(batch_id, unlinked_pieces(Trips.of(affected, self.labels)))
+        user_days = materialize(rows.select("user_id", "point_date").distinct())
+        days = TouchedDays(user_days)
+        points = materialize(self.points.read(days=days).join(user_days, user_days.columns, "left_semi"))
+        nearby = self.labels.where(days.overlap("start_time", "end_time"))
+        labels = materialize(nearby.join(user_days, "user_id", "left_semi"))
+        fresh = materialize(unlinked_pieces(Trips(points, labels)))
+        self.pieces.merge(batch_id, fresh)
 
-        trips = self.pieces.written_by(batch_id).select("label_id")
-        pieces = self.pieces.read().join(trips, "label_id", "left_semi")
+        trips = labels.join(fresh, "label_id", "left_semi")
+        pieces = self.pieces.read(days=TouchedDays(trips, "start_time", "end_time")).join(trips, "label_id", "semi")
         self.totals.merge(batch_id, trip_totals(link_pieces(pieces)), replacing=trips)
 
     def result(self) -> DataFrame:

@@ -1,12 +1,11 @@
 """Matching points with diary entries. A trip is one entry together with the points that it holds.
 
 Trip analyses work on a user's single days or single trips, so even a very active user spreads over the cluster.
-Only the days and trips that are themselves too large for a task need more, and only heavy users can have such.
+Only the days and trips that are themselves too large for a task need more. One count by user and day finds both.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,14 +13,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import DAY, HOUR
-from odograph.limits import max_group_rows
-from odograph.operators.intervals import BUCKET, BUCKET_KEY, Strategy, interval_join, spread_over_buckets, time_bucket
+from odograph.operators import intervals
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, Census, Strategy
 from odograph.operators.series import Series, cut_into_slices
-from odograph.operators.skew import heavy_keys, keys_over_limit, light_rows
+from odograph.operators.skew import HeavyKeys, heavy_keys, light_rows
 from odograph.sources.cleaning import clean_labels, clean_points
 from odograph.sources.tables import read_labels, read_points
-from odograph.storage.scratch import materialize
 
 TRIP = ("user_id", "label", "label_id")
 
@@ -31,17 +28,15 @@ POINT_ORDER = ("recorded_at", "trajectory_id", "latitude", "longitude")
 
 @dataclass(frozen=True)
 class Trips:
-    """Clean points and labels, and a predicate for the users among them who are too large for one task."""
+    """Clean points and labels."""
 
     points: DataFrame
     labels: DataFrame
-    heavy_users: Column | None
 
     @classmethod
     def of(cls, points: DataFrame, labels: DataFrame, *point_columns: str) -> Trips:
         """Clean a feed and a diary, keeping the further ``point_columns``."""
-        heavy = heavy_keys(points.select("user_id").union(labels.select("user_id")), ["user_id"])
-        return cls(clean_points(points, *point_columns), clean_labels(labels), heavy)
+        return cls(clean_points(points, *point_columns), clean_labels(labels))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *point_columns: str) -> Trips:
@@ -56,65 +51,44 @@ class Trips:
         """The same labels over only the points that meet a condition."""
         return replace(self, points=self.points.where(condition))
 
+    def bucketed_points(self) -> DataFrame:
+        """The points with their ``BUCKET``."""
+        return self.points.withColumn(BUCKET, intervals.time_bucket("recorded_at"))
+
     def labelled_points(self, strategy: Strategy = "auto") -> DataFrame:
         """One row per point and label that holds it, both ends included. See ``interval_join`` for the strategies."""
-        return self._joined(strategy=strategy)
+        return self._joined(self.points, crowded=self.crowded_days, strategy=strategy)
 
     def labelled_fixes(self) -> DataFrame:
         """Like ``labelled_points``, for analyses that repeats don't change: a repeated point appears once or more."""
-        ordinary, crowded = self.split_days()
-        matches = ordinary._joined(repeats_matter=False)
+        crowded = self.crowded_days
+        matches = self._joined(light_rows(self.bucketed_points(), crowded), repeats_matter=False)
         if crowded is None:
             return matches
-        return matches.union(replace(crowded, points=crowded.points.distinct())._joined())
+        return matches.union(self._joined(crowded.only(self.bucketed_points()).distinct(), crowded=crowded))
 
     def in_order(self, *tie_breakers: str) -> Series:
         """Each trip's ``labelled_fixes`` in travel order, across trajectories."""
         keys, order = ["label_id"], [*POINT_ORDER, *tie_breakers]
         matches, heavy = self.labelled_fixes(), self.heavy_trips
-        sliced = None if heavy is None else cut_into_slices(matches.where(heavy).distinct(), keys, order)
+        sliced = None if heavy is None else cut_into_slices(heavy.only(matches).distinct(), keys, order)
         return Series(keys, order, light_rows(matches, heavy), sliced)
 
-    def split_days(self) -> tuple[Trips, Trips | None]:
-        """The trips over the points of the days that fit a task, and over those of the crowded days, if any."""
-        crowded = self.crowded_days
-        if crowded is None:
-            return self, None
-        points = self.points.withColumn(BUCKET, time_bucket("recorded_at"))
-        ordinary = replace(self, points=light_rows(points, crowded).drop(BUCKET))
-        return ordinary, Trips(points.where(crowded).drop(BUCKET), self.labels.where(self.heavy_users), F.lit(True))
-
-    @cached_property
-    def heavy_trips(self) -> Column | None:
-        """A predicate for the trips whose days together hold too many points for a task, or None if there is none."""
-        if self.heavy_users is None:
-            return None
-        held = self._heavy_users_label_days().join(self._heavy_users_days.hint("merge"), list(BUCKET_KEY))
-        return self._over_limit(held, ["label_id"])
+    @property
+    def crowded_days(self) -> HeavyKeys | None:
+        """The days of a user, by ``BUCKET_KEY``, that have too many points or labels for a task, if any."""
+        return self._census.crowded
 
     @cached_property
-    def crowded_days(self) -> Column | None:
-        """A predicate on ``BUCKET_KEY`` for the days of a user that are too much for a task, or None."""
-        if self.heavy_users is None:
-            return None
-        # Each point of a day is compared with each of its labels, so a task takes far fewer labels than points.
-        label_weight = F.lit(math.isqrt(max_group_rows(self.points.sparkSession)))
-        labels = self._heavy_users_label_days().select(*BUCKET_KEY, label_weight)
-        return self._over_limit(self._heavy_users_days.union(labels), BUCKET_KEY)
+    def heavy_trips(self) -> HeavyKeys | None:
+        """The trips whose days together hold too many points for a task, if any."""
+        held = intervals.spread_over_buckets(self.labels).join(self._census.buckets.hint("merge"), list(BUCKET_KEY))
+        return heavy_keys(held, ["label_id"], weight=F.col("instants"))
 
     @cached_property
-    def _heavy_users_days(self) -> DataFrame:
-        points = self.points.where(self.heavy_users).withColumn(BUCKET, time_bucket("recorded_at"))
-        return materialize(points.groupBy(*BUCKET_KEY).count())
-
-    def _heavy_users_label_days(self) -> DataFrame:
-        return spread_over_buckets(self.labels.where(self.heavy_users))
-
-    def _over_limit(self, counts: DataFrame, keys: Sequence[str]) -> Column | None:
-        found = keys_over_limit(counts, keys, F.col("count"))
-        return None if found is None else self.heavy_users & found
+    def _census(self) -> Census:
+        return intervals.take_census(self.points, self.labels)
 
-    def _joined(self, strategy: Strategy = "auto", repeats_matter: bool = True) -> DataFrame:
-        width = DAY if self.heavy_users is None else F.when(self.heavy_users, HOUR).otherwise(DAY)
-        matches = interval_join(self.points, self.labels, width=width, strategy=strategy, repeats_matter=repeats_matter)
+    def _joined(self, points: DataFrame, **options: HeavyKeys | Strategy | bool | None) -> DataFrame:
+        matches = intervals.interval_join(points, self.labels, **options)
         return matches.select(*self.points.columns, "label_id", "start_time", "end_time", "label")

@@ -10,17 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import is_not_true, named
-from odograph.functions.clock import DAY, HOUR, period_no, seconds_between
+from odograph.functions.clock import DAY, period_no, seconds_between
 from odograph.functions.geo import cosine_law_km, differ, position
-from odograph.operators.intervals import (
-    BUCKET,
-    BUCKET_KEY,
-    interval_join,
-    join_in_buckets,
-    spread_over_buckets,
-    time_bucket,
-)
-from odograph.operators.series import Series
+from odograph.operators.intervals import BUCKET, BUCKET_KEY, interval_join, join_in_buckets, spread_over_buckets
+from odograph.operators.series import SLICE, Series
+from odograph.operators.skew import light_rows
 from odograph.sources.cleaning import FIX
 from odograph.trips.labelling import POINT_ORDER, TRIP, Trips
 
@@ -46,16 +40,16 @@ def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlinked_pieces(trips: Trips) -> DataFrame:
     """The pieces without the segments between them. Each depends only on its user's points of its own date."""
-    ordinary, crowded = trips.split_days()
-    labels = spread_over_buckets(ordinary.labels).hint("merge")
-    pieces = _sum_steps(join_in_buckets(_steps_within_buckets(ordinary.points), labels), BUCKET)
+    points, crowded = trips.bucketed_points(), trips.crowded_days
+    steps = _with_segment(_steps_within_buckets(light_rows(points, crowded)))
+    pieces = _sum_steps(join_in_buckets(steps, spread_over_buckets(trips.labels).hint("merge")), BUCKET)
     if crowded is None:
         return pieces
 
     # These days are too much for one task each, so their points find their neighbours slice by slice.
-    points = Series.without_ties(crowded.points.drop("point_date"), ["user_id"], POINT_ORDER, crowded.heavy_users)
-    steps = points.with_neighbours(FIX, previous=-1, next=1).rows()
-    return pieces.unionByName(_sum_steps(interval_join(steps, crowded.labels, width=HOUR)))
+    series = Series.without_ties(points.drop("point_date"), BUCKET_KEY, POINT_ORDER, crowded)
+    steps = _with_segment(series.with_neighbours(FIX, previous=-1, next=1).sliced.drop(SLICE))
+    return pieces.unionByName(_sum_steps(interval_join(steps, trips.labels, crowded=crowded)))
 
 
 def link_pieces(pieces: DataFrame) -> DataFrame:
@@ -66,8 +60,8 @@ def link_pieces(pieces: DataFrame) -> DataFrame:
 
     along = Window.partitionBy("label_id").orderBy("point_date")
     following = {f"next_{name}": F.lead(f"first_{name}").over(along) for name in FIX}
-    linked = _with_segment(pieces.withColumns(following), start="last_", counts=F.lit(True))
-    summed = linked.withColumns({"km": plus("km", "segment_km"), "seconds": plus("seconds", "segment_s")})
+    linked = _with_segment(pieces.withColumns(following), start="last_")
+    summed = linked.withColumns({"km": plus("km", "segment_km"), "seconds": plus("seconds", "segment_seconds")})
     return summed.select(pieces.columns)
 
 
@@ -76,11 +70,8 @@ def _steps_within_buckets(points: DataFrame) -> DataFrame:
     along = Window.partitionBy(*BUCKET_KEY).orderBy(*POINT_ORDER)
     following = {f"next_{name}": F.lead(name).over(along) for name in FIX}
     is_inner_copy = F.expr("previous_recorded_at = next_recorded_at") & ~differ(position(), position("next_"))
-    return (
-        points.withColumn(BUCKET, time_bucket("recorded_at"))
-        .withColumns(following | {"previous_recorded_at": F.lag("recorded_at").over(along)})
-        .where(is_not_true(is_inner_copy))
-    )
+    neighbours = following | {"previous_recorded_at": F.lag("recorded_at").over(along)}
+    return points.withColumns(neighbours).where(is_not_true(is_inner_copy))
 
 
 def _sum_steps(matches: DataFrame, *bucket: str) -> DataFrame:
@@ -92,18 +83,19 @@ def _sum_steps(matches: DataFrame, *bucket: str) -> DataFrame:
 
     ends = {"first": is_not_true(in_piece("previous_recorded_at")), "last": is_not_true(in_piece("next_recorded_at"))}
     outermost = {f"{end}_{name}": F.max(F.when(F.col(end), F.col(name))) for end in ends for name in FIX}
+    sums = {name: F.sum(F.when(~F.col("last"), F.col(f"segment_{name}"))) for name in ("km", "seconds")}
     return (
-        _with_segment(matches.withColumns(ends), start="", counts=~F.col("last"))
+        matches.withColumns(ends)
         .groupBy(*TRIP, "start_time", *bucket, day.alias("day"))
-        .agg(F.sum("segment_km").alias("km"), F.sum("segment_s").alias("seconds"), *named(outermost))
+        .agg(*named(sums | outermost))
         .withColumn("point_date", F.col("first_recorded_at").cast("date"))
         .drop(*bucket, "day")
     )
 
 
-def _with_segment(rows: DataFrame, start: str, counts: Column) -> DataFrame:
-    """Add ``segment_km`` and ``segment_s`` from the fix prefixed ``start`` to the next; null if that is no segment."""
+def _with_segment(rows: DataFrame, start: str = "") -> DataFrame:
+    """Add ``segment_km`` and ``segment_seconds`` from the fix prefixed ``start`` to the next, if that is a segment."""
     here, there = position(start), position("next_")
-    km = F.when(counts & differ(here, there), F.nanvl(cosine_law_km(here, there), F.lit(None)))
+    km = F.when(differ(here, there), F.nanvl(cosine_law_km(here, there), F.lit(None)))
     seconds = F.when(F.col("segment_km").isNotNull(), seconds_between(f"{start}recorded_at", "next_recorded_at"))
-    return rows.withColumn("segment_km", km).withColumn("segment_s", seconds)
+    return rows.withColumn("segment_km", km).withColumn("segment_seconds", seconds)

@@ -14,6 +14,7 @@ from odograph.trips.labelling import TRIP
 
 MODE = ("user_id", "label")
 TRIP_TOTALS_SCHEMA = "user_id string, label string, label_id long, total_distance_km double, total_duration_h double"
+DAILY_TOTALS_SCHEMA = "user_id string, label string, point_date date, daily_distance_km double, daily_duration_h double"
 
 
 def trip_summaries(pieces: DataFrame) -> DataFrame:

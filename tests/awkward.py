@@ -16,6 +16,7 @@ from tests.made_up import (
     PREAMBLE,
     START,
     UNDEFINED_STEP,
+    at,
     box,
     delete,
     diary_line,
@@ -73,6 +74,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "trip_labels": labels,
         "label_edits": _edits(),
         "archive_files": files,
+        "erasure_requests": [(number, user, at(0)) for number, user in enumerate(["010", "010", "11", "", None])],
         "zones": _zones(),
         "transit_stops": _stops(),
     }

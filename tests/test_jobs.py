@@ -11,6 +11,7 @@ from odograph.catalog import all_queries
 from odograph.cli import main
 from odograph.functions.clock import DAY, HOUR
 from odograph.plans.jobs import run_job
+from odograph.sources.tables import read_table
 from odograph.streaming.archive_ingest import ArchiveIngest
 from tests.comparing import assert_as_defined, fetched
 from tests.made_up import DEGREE_KM, HEADER, PREAMBLE, diary_line, file, track_line, write_tree
@@ -84,6 +85,12 @@ def test_debug_writes_and_previews_every_stage(spark, tree, tmp_path, capsys, al
     assert len(shown) == sum(1 + min(size, 5) for size in sizes.values())
 
 
+def test_a_real_folder_gives_the_same_report_as_the_packed_table(spark, sample_dir, tmp_path):
+    tree = write_tree(tmp_path / "input", read_table(spark, sample_dir, "archive_files").collect())
+    report = run_job(spark, "ts", tree, f"{tmp_path}/out").report.read(spark)
+    assert_as_defined(fetched(report), "transportation_statistics_job", sample_dir)
+
+
 def test_an_existing_report_is_left_alone(spark, tree, tmp_path):
     report = Path(run_job(spark, "tm", tree, f"{tmp_path}/out", started_at=STARTED_AT).report.path)
     before = sorted(report.iterdir())

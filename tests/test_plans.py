@@ -1,13 +1,19 @@
 """The properties of the physical plans on which cost depends at scale."""
 
 import re
+from unittest import mock
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY
 from odograph.limits import MAX_BROADCAST_BYTES
+from odograph.plans.jobs import Stages
+from odograph.sources.archive import read_archive
+from odograph.sources.queries import path_keys
 from odograph.tracks.queries import trajectory_summary
 from odograph.trips import queries
+from odograph.trips.pieces import trip_pieces
 from tests.comparing import plan_of
 from tests.made_up import at, label, point, trips
 
@@ -44,10 +50,32 @@ def test_of_a_heavy_user_only_the_large_days_and_trips_are_split(strained):
     steady = [point(day * DAY + second, 0, 0) for day in range(30) for second in range(10)]
     daily = [label(day, day * DAY, day * DAY + 999) for day in range(30)]
     active = trips(session, steady, daily)
-    assert active.heavy_users is not None
-    assert active.split_days()[1] is None and active.heavy_trips is None
+    assert active.crowded_days is None and active.heavy_trips is None
 
     flood = [point(5 * DAY + second, 1, 1) for second in range(100)]
     flooded = trips(session, steady + flood, [*daily, label(99, 10 * DAY, 30 * DAY)])
-    assert flooded.split_days()[1].points.agg(F.collect_set("point_date")).first()[0] == [at(5 * DAY).date()]
-    assert {row.label_id for row in flooded.labels.where(flooded.heavy_trips).collect()} == {5, 99}
+    crowded = flooded.crowded_days.only(flooded.bucketed_points())
+    assert crowded.agg(F.collect_set("point_date")).first()[0] == [at(5 * DAY).date()]
+    assert {row.label_id for row in flooded.heavy_trips.only(flooded.labels).collect()} == {5, 99}
+
+
+def test_a_light_users_day_of_many_labels_is_cut_into_as_many_parts(spark):
+    points = [point(second, 0, second % 2) for second in range(0, 20_000, 5)]
+    busy = trips(spark, points, [label(n, 10 * n, 10 * n + 9) for n in range(2000)])
+    assert busy.crowded_days.table.first()["_parts"] == 2000
+    assert trip_pieces(busy).groupBy("seconds").count().collect() == [(5, 2000)]
+    assert busy.labelled_points().count() == len(points)
+
+
+def test_a_report_scans_the_text_of_an_archive_once_and_a_listing_never(spark, sample_dir):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, "formatted"))
+        parquet(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        stages = Stages(read_archive(spark, sample_dir), shared=False)
+        plans.append(plan_of(stages.trip_totals(), "formatted"))
+    assert "".join(plans).count("ReadSchema: struct<file_path:string,file_text:string>") == 1
+    assert "file_text" not in plan_of(path_keys(spark, sample_dir), "formatted")

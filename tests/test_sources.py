@@ -108,10 +108,16 @@ def test_packing_a_folder_keeps_its_content(spark, tmp_path):
         folder.pack(f"{tmp_path}/packed")
 
 
-def test_large_files_mark_their_user_as_heavy(strained, tmp_path):
-    files = [file(f"{user}/Trajectory/1.plt", [track_line(0, 1, 1)] * size) for user, size in (("000", 50), ("1", 1))]
-    archive = open_archive(strained(24), write_tree(tmp_path, files))
-    assert archive.points().where(archive.heavy_users()).select("user_id").distinct().collect() == [("000",)]
+def test_hidden_folders_and_empty_files_count_in_both_forms(archive_of, spark, tmp_path):
+    logs = ["010/Trajectory/1.plt", "_old [1]/011/Trajectory/1.plt", "a/b/c/.sync/_tmp/012/Trajectory/1.plt"]
+    files = [file(path, [track_line(0, 1, 1)]) for path in logs]
+    files += [file("013/Trajectory/1.plt", []), file("_old [1]/011/labels.txt", [HEADER, diary_line(0, 9, "bus")])]
+    archive = archive_of(*files, file("010/.notes", ["text"]))
+    archive.pack(f"{tmp_path}/packed.parquet")
+    expected = [("010", 1), ("011", 1), ("012", 1), ("013", 0), ("011", 1), ("", 0)]
+    for form in (archive, open_archive(spark, f"{tmp_path}/packed.parquet")):
+        assert_same_rows(audit.catalog(form).select("user_id", "valid_rows").collect(), expected)
+    assert [[row.user_id for row in table.collect()] for table in archive.parse_for_trips()] == [["011"], ["011"]]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -6,9 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.functions.clock import DAY
 from odograph.storage import files
 from odograph.storage.csv_reports import write_csv
-from odograph.storage.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root
+from odograph.storage.days import TouchedDays
+from odograph.storage.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root, temporary_tables
 from odograph.storage.stored_table import StoredTable
 from tests.comparing import assert_same_rows
 from tests.made_up import at, frame
@@ -48,6 +50,45 @@ def test_a_stopped_batch_leaves_nothing_visible(spark, table):
     assert dict(table.read().collect()) == {1: "b", 2: "a", 3: "a"}
 
 
+def test_a_batch_for_two_dates_opens_only_their_files(spark, tmp_path):
+    def rows(value: str, *days: int):
+        return frame(spark, table.schema, [(day, value, at(day * DAY).date()) for day in days])
+
+    table = StoredTable(spark, str(tmp_path), f"{_SCHEMA}, point_date date", ["id"], dated_by="point_date")
+    table.merge("history", rows("a", -30_000, *range(10)))
+    table.merge("update", rows("b", 1, 5))
+    touched = table.read(days=TouchedDays(rows("c", -30_000, 5, 77)))
+    assert dict(touched.select("id", "value").collect()) == {-30_000: "a", 5: "b"}
+    assert len({Path(path).parent.name for path in touched.inputFiles()}) == 2
+    assert table.read().count() == 11
+
+
+def test_compaction_rewrites_each_appended_row_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long")
+    for batch in range(8):
+        table.merge(batch, spark.range(batch, batch + 1))
+        table.compact(min_batches=3)
+    folders = table.read().groupBy(F.regexp_extract(F.input_file_name(), "(.*)/", 1)).agg(F.collect_list("id"))
+    assert sorted(sorted(ids) for _, ids in folders.collect()) == [[0], [1, 2, 3], [4, 5, 6], [7]]
+
+
+def test_a_purge_removes_only_what_the_same_object_wrote(spark, table):
+    reopened = StoredTable(spark, table.path, _SCHEMA, ["id"])
+    for batch in ("second", "third"):
+        reopened.replace(batch, frame(spark, _SCHEMA, [(1, batch)]))
+    (left,) = reopened.purge()
+    assert spark.read.parquet(f"{left}/rows").count() == 3
+    assert table.purge() == [] and table.read().collect() == [(1, "third")]
+
+
+def test_temporary_tables_go_and_kept_ones_stay(spark):
+    with temporary_tables(spark) as keep:
+        working, _ = materialize_counted(spark.range(3))
+        kept = keep(working)
+    assert kept.count() == 3
+    assert not any(files.exists(spark, path) for path in working.inputFiles())
+
+
 def test_a_batch_name_cannot_leave_the_table(table):
     with pytest.raises(ValueError, match="batch name"):
         table.merge("../elsewhere", table.read())

@@ -9,6 +9,7 @@ import pytest
 
 from odograph.functions.clock import DAY
 from odograph.sources.tables import read_table
+from odograph.storage.scratch import shared_root
 from odograph.streaming.archive_ingest import ArchiveIngest
 from odograph.streaming.busiest_cells import BusiestCells
 from odograph.streaming.cell_activity import CellActivity
@@ -86,11 +87,13 @@ def test_arrivals_match_up_to_exactly_two_weeks_apart_across_summer_time(narrow,
     assert Replay(points, labels).run(LabelMatches(narrow, str(tmp_path))).first().points == 2
 
 
-def test_a_join_does_not_resume_with_other_busy_users(spark, tmp_path):
-    LabelMatches(spark, str(tmp_path), busy_users=["000", "010"])
-    LabelMatches(spark, str(tmp_path), busy_users={"010", "000"})
-    with pytest.raises(ValueError, match="different salting"):
-        LabelMatches(spark, str(tmp_path), busy_users=["000"])
+def test_a_stream_leaves_no_working_tables_behind(spark, tmp_path):
+    session = spark.newSession()
+    job = TripTotals(session, f"{tmp_path}/job", frame(session, "trip_labels", [label(1, 0, 3 * DAY)]))
+    replay = Replay(frame(session, "gps_points", [point(day * DAY, 0, day) for day in range(3)]))
+    before = set(Path(shared_root(session)).glob("*/table-*"))
+    assert replay.run(job).first().total_duration_h == 48
+    assert set(Path(shared_root(session)).glob("*/table-*")) == before
 
 
 def test_compaction_between_batches_changes_nothing(narrow, sample_dir, tmp_path):
