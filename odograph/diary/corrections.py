@@ -5,34 +5,41 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.diary.timeline import label_timeline
 from odograph.functions.clock import HOUR
-from odograph.sources.archive import number_labels
 from odograph.sources.cleaning import FIX
 from odograph.storage.scratch import materialize
 from odograph.tracks.fixes import TRACK
 from odograph.tracks.recordings import gps_spikes
 from odograph.trips.labelling import Trips
 from odograph.trips.pieces import trip_pieces
+from odograph.trips.segments import ordered_segments
 from odograph.trips.totals import MODE
 
 
-def corrected(trips: Trips) -> Trips:
-    """The points without spikes, and the diary cut into entries that don't overlap, for any trip analysis."""
+def without_spikes(trips: Trips) -> Trips:
+    """The same diary over the points that are no spikes, for any trip analysis."""
     spikes = materialize(gps_spikes(trips.points).select(*TRACK, *FIX))
-    entries = label_timeline(trips.labels).withColumnsRenamed({"piece_start": "start_time", "piece_end": "end_time"})
-    points = trips.points.join(spikes, spikes.columns, "left_anti")
-    return replace(trips, points=points, labels=number_labels(materialize(entries)))
+    return replace(trips, points=trips.points.join(spikes, spikes.columns, "left_anti"))
+
+
+def segments_counted_once(trips: Trips) -> DataFrame:
+    """Each segment's ``km`` and ``h``, with the mode of the entry that started last among those that hold it.
+
+    Ties go to the largest id. Overlapping entries thus move distance between modes, but neither add nor lose any.
+    """
+    claim = F.expr("max(struct(start_time, label_id, label, dist_part_km AS km, time_part_h AS h)) AS claim")
+    segments = ordered_segments(trips).rows().groupBy(*TRACK, *FIX).agg(claim)
+    return segments.select("user_id", "claim.label", "claim.km", "claim.h")
 
 
 def corrected_mode_totals(trips: Trips) -> DataFrame:
-    """Per user and mode: distance and moving time as the reports give them, and from the ``corrected`` trips."""
-    reported = trip_pieces(trips).select(*MODE, "km", "seconds", F.lit("reported").alias("version"))
-    repaired = trip_pieces(corrected(trips)).select(*MODE, "km", "seconds", F.lit("corrected"))
-    versions = reported.union(repaired).where("km IS NOT NULL")
+    """Per user and mode: distance and moving time as reported, and without spikes and with each segment once."""
+    pieces = trip_pieces(trips).where("km IS NOT NULL")
+    reported = pieces.select(*MODE, "km", (F.col("seconds") / HOUR).alias("h"), F.lit("reported").alias("version"))
+    corrected = segments_counted_once(without_spikes(trips)).withColumn("version", F.lit("corrected"))
     sums = (
-        F.expr(f"sum(IF(version = '{version}', {value}, 0)) / {per_unit} AS {version}_{unit}")
-        for unit, value, per_unit in (("km", "km", 1), ("h", "seconds", HOUR))
+        F.expr(f"sum(IF(version = '{version}', {unit}, 0)) AS {version}_{unit}")
+        for unit in ("km", "h")
         for version in ("reported", "corrected")
     )
-    return versions.groupBy(*MODE).agg(*sums)
+    return reported.unionByName(corrected).groupBy(*MODE).agg(*sums)

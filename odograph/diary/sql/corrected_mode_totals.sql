@@ -1,18 +1,22 @@
--- needs: clean_points, gps_spikes, label_timeline, trip_totals
+-- needs: clean_points, clean_labels, gps_spikes, trip_totals
 WITH steps AS (
-    SELECT t.user_id, label, date_diff('second', recorded_at, lead(recorded_at) OVER piece) / 3600 AS hours,
-        latitude <> lead(latitude) OVER piece OR longitude <> lead(longitude) OVER piece AS moves,
-        sin(radians(latitude)) * sin(radians(lead(latitude) OVER piece))
-            + cos(radians(latitude)) * cos(radians(lead(latitude) OVER piece))
-            * cos(radians(longitude) - radians(lead(longitude) OVER piece)) AS cosine
+    SELECT p.*, label, label_id, start_time,
+        date_diff('second', recorded_at, lead(recorded_at) OVER trip) / 3600 AS hours,
+        latitude <> lead(latitude) OVER trip OR longitude <> lead(longitude) OVER trip AS moves,
+        sin(radians(latitude)) * sin(radians(lead(latitude) OVER trip))
+            + cos(radians(latitude)) * cos(radians(lead(latitude) OVER trip))
+            * cos(radians(longitude) - radians(lead(longitude) OVER trip)) AS cosine
     FROM (FROM clean_points ANTI JOIN gps_spikes USING (user_id, trajectory_id, recorded_at, latitude, longitude)) p
-    JOIN label_timeline t ON p.user_id = t.user_id AND recorded_at BETWEEN piece_start AND piece_end
-    WINDOW piece AS (PARTITION BY t.user_id, piece_start ORDER BY recorded_at, trajectory_id, latitude, longitude)
-), corrected AS (
-    SELECT user_id, label, sum(6371 * acos(cosine)) AS km, sum(hours) AS hours
+    JOIN clean_labels l ON p.user_id = l.user_id AND recorded_at BETWEEN start_time AND end_time
+    WINDOW trip AS (PARTITION BY label_id ORDER BY recorded_at, trajectory_id, latitude, longitude)
+), once AS (
     FROM steps
     WHERE moves AND cosine BETWEEN -1 AND 1
-    GROUP BY ALL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, trajectory_id, recorded_at, latitude, longitude ORDER BY start_time DESC, label_id DESC
+    )
+), corrected AS (
+    SELECT user_id, label, sum(6371 * acos(cosine)) AS km, sum(hours) AS hours FROM once GROUP BY ALL
 ), reported AS (
     SELECT user_id, label, sum(total_distance_km) AS km, sum(total_duration_h) AS hours FROM trip_totals GROUP BY ALL
 )

@@ -26,9 +26,6 @@ from odograph.tracks.fixes import USER, USER_DAY
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.labelling import Trips
 
-# A longer entry most likely has a mistyped end, and would teach that resting is travelling.
-_MAX_TRUSTED_S = 20 * HOUR
-
 # The minute in which a change happens has no known activity, so its neighbours count as following each other.
 _MAX_CHANGE_S = 2 * MINUTE
 
@@ -38,14 +35,17 @@ _LEAST_CHANCE = 0.01
 _STRETCH = "activity long, start_time timestamp_ntz, end_time timestamp_ntz, minutes long, chance_sum double"
 
 
-def infer_diary(trips: Trips, model_path: str) -> DataFrame:
+def infer_diary(trips: Trips, model_path: str, max_trusted_s: int = 20 * HOUR) -> DataFrame:
     """Diary entries for all users, learned from the training users' real ones, as input for any trip analysis.
 
     A user's entries never overlap, and times of rest have none. ``confidence`` is the mean probability of an entry's
     mode over its minutes. Without anything to learn from there are no entries.
+
+    Entries longer than ``max_trusted_s`` are not learned from: they most likely have a mistyped end, and would teach
+    that resting is travelling. Their minutes get a mode like all others.
     """
     minutes = materialize(window_movements(trips.points, MINUTE))
-    trusted = trips.labels.where(seconds_between("start_time", "end_time") <= _MAX_TRUSTED_S)
+    trusted = trips.labels.where(seconds_between("start_time", "end_time") <= max_trusted_s)
     known = materialize(known_labels(minutes, trusted).union(_known_rests(minutes, trips.labels)))
     forest = fit_windows(minutes, known, model_path)
     scored = forest.predict(minutes).select(*USER_DAY, "first_at", "last_at", "chances")

@@ -1,30 +1,32 @@
 """Scoring trips by how far they depart from learned habits, to find detours and faulty loggers.
 
-Five signals describe a trip. Each is put on a common scale, in robust standard deviations from the median of the
+Six signals describe a trip. Each is put on a common scale, in robust standard deviations from the median of the
 trip's mode, and the trip's score is the length of the vector of these deviations.
 
 * route: how rarely the user's other trips touch its cells.
 * timing: how rarely the user's other trips start in the same part of the week.
 * speed: its mean speed, which is unusual in either direction.
 * detour: its length over the straight distance between its ends.
-* jump: its fastest step over its mean speed, the mark of a faulty fix.
+* jump: its fastest step over its typical one, the mark of a faulty fix. Steps within one second count as taking one.
+* frozen: how seldom its position changes, the mark of a logger that has hung.
+
+Speed and detour leave out the steps that are too fast to be real, so that a faulty fix isn't taken for either.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import named
-from odograph.functions.clock import is_weekend
-from odograph.functions.geo import position
+from odograph.functions.clock import HOUR, is_weekend
+from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.functions.grid import cell_id
 from odograph.models.forests import mode_no
 from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize
-from odograph.trips.kinematics import motion_features, with_motion
 from odograph.trips.labelling import TRIP, Trips
-from odograph.trips.segments import ordered_segments
+from odograph.trips.segments import ordered_steps
 
-SIGNALS = ("route", "timing", "speed", "detour", "jump")
+SIGNALS = ("route", "timing", "speed", "detour", "jump", "frozen")
 
 _HOURS_PER_SLOT = 3
 _QUARTILE_RANGE_PER_DEVIATION = 1.349
@@ -35,9 +37,14 @@ _MIN_DEVIATION = 0.2
 # Added to both lengths of a detour, so that jitter on the spot is none.
 _NOISE_KM = 0.1
 
+_MAX_REAL_KMH = 1200.0
+
 
 def unusual_trip_scores(trips: Trips) -> DataFrame:
-    """Per trip that takes time: a ``<signal>_score`` for each signal, ``unusual_score`` and the ``main_reason``."""
+    """Per trip with a point: a ``<signal>_score`` for each signal, ``unusual_score`` and the ``main_reason``.
+
+    A signal that a trip is too short to have scores 0.
+    """
     signals = materialize(_signals(trips)).withColumn("mode", mode_no("label"))
     quartiles = {f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS}
     compared = signals.join(as_lookup(signals.groupBy("mode").agg(*named(quartiles))), "mode")
@@ -52,19 +59,35 @@ def _score(signal: str) -> Column:
     low, median, high = (F.col(f"{signal}_quartiles")[index] for index in range(3))
     deviation = F.greatest((high - low) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(_MIN_DEVIATION))
     excess = (F.col(signal) - median) / deviation
-    return F.abs(excess) if signal == "speed" else F.greatest(excess, F.lit(0.0))
+    return F.greatest(F.abs(excess) if signal == "speed" else excess, F.lit(0.0))
 
 
 def _signals(trips: Trips) -> DataFrame:
-    steps = with_motion(ordered_segments(trips).where("time_part_h > 0")).rows()
-    described = materialize(steps.groupBy(*TRIP, "start_time").agg(*named(motion_features()), F.sum("km").alias("km")))
+    described = materialize(_described(trips))
+    straight_km = great_circle_km(position("first."), position("last."))
     return described.join(_surprises(_traits(trips, described), described), "label_id").select(
         *TRIP,
         "route",
         "timing",
-        F.log1p("mean_speed_kmh").alias("speed"),
-        F.log((F.col("km") + _NOISE_KM) / (F.col("straight_km") + _NOISE_KM)).alias("detour"),
-        (F.log1p("max_speed_kmh") - F.log1p("mean_speed_kmh")).alias("jump"),
+        F.log1p(F.try_divide("km", "hours")).alias("speed"),
+        F.log((F.col("km") + _NOISE_KM) / (straight_km + _NOISE_KM)).alias("detour"),
+        "jump",
+        "frozen",
+    )
+
+
+def _described(trips: Trips) -> DataFrame:
+    steps = ordered_steps(trips).with_columns(km=great_circle_km(position(), position("next_"))).rows()
+    km, hours = F.col("km"), F.col("time_part_h")
+    kmh = F.when(km > 0, km / F.greatest(hours, F.lit(1 / HOUR)))
+    fix = F.struct("recorded_at", *COORDINATES)
+    return steps.groupBy(*TRIP, "start_time").agg(
+        F.sum(F.when(kmh <= _MAX_REAL_KMH, km)).alias("km"),
+        F.sum(F.when(kmh <= _MAX_REAL_KMH, hours)).alias("hours"),
+        (F.max(F.log1p(kmh)) - F.avg(F.log1p(kmh))).alias("jump"),
+        (F.log1p(F.count_if(hours > 0)) - F.log1p(F.count_if((hours > 0) & (km > 0)))).alias("frozen"),
+        F.min(fix).alias("first"),
+        F.max(fix).alias("last"),
     )
 
 
@@ -74,7 +97,7 @@ def _traits(trips: Trips, described: DataFrame) -> DataFrame:
     cells = points.select("label_id", "user_id", F.lit("route").alias("signal"), cell_id(position()).alias("trait"))
     slot = F.floor(F.hour("start_time") / _HOURS_PER_SLOT) * 2 + is_weekend("start_time").cast("int")
     slots = described.select("label_id", "user_id", F.lit("timing").alias("signal"), slot.alias("trait"))
-    return cells.distinct().join(described, "label_id", "left_semi").unionByName(slots)
+    return cells.distinct().unionByName(slots)
 
 
 def _surprises(traits: DataFrame, described: DataFrame) -> DataFrame:

@@ -1,31 +1,33 @@
 """Regions within which most trips stay: greedy modularity on the graph of trips between cells.
 
-Regions start as single cells and only ever grow by merging along an edge, so each stays connected. There are two
-kinds of step, and the graph is contracted after each:
+Regions start as single cells, and the two that gain most are merged until none gain (Clauset, Newman and Moore,
+2004). They only ever merge along an edge, so each stays connected.
 
-* Most trips are short, so the bulk of the merging happens within blocks of the map, side by side. A block's task
-  makes the best merge until none gains (Clauset, Newman and Moore, 2004), judged by the whole graph's weights.
-* Before that, while a block has too many edges for a task, and afterwards, for merges across blocks, many regions
-  at once move into the neighbour with which they gain most.
+Merges that gain more than some *floor* stay within the connected *parts* that the edges above this floor form. Each
+round therefore raises the floor of a part until it falls into parts that fit a task, merges side by side down to
+the floors, and contracts the graph. Cuts follow the weakest edges, wherever on the map these are.
 """
 
 import heapq
 from collections import Counter, defaultdict
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import position
-from odograph.functions.grid import CELL, block_of, cell_id, unpack_cell
-from odograph.limits import max_group_rows
+from odograph.functions.grid import CELL, cell_id, unpack_cell
+from odograph.operators.components import connected_components
 from odograph.operators.graphs import both_directions, compose, renamed, undirected
 from odograph.operators.kernels import Arrays, apply_to_groups
 from odograph.operators.skew import as_lookup
-from odograph.storage.scratch import materialize, materialize_measured
+from odograph.storage.scratch import materialize, materialize_counted, materialize_measured
 
-BLOCK_CELLS = 512
+PART_EDGES = 250_000
+
+# Gains are raised by a lot of up to this share, so that a floor can also fall between equal ones.
+_TIE_SHARE = 1e-6
 
 
 def mobility_regions(trips: DataFrame) -> DataFrame:
@@ -35,25 +37,17 @@ def mobility_regions(trips: DataFrame) -> DataFrame:
     return cells.withColumns(unpack_cell("node")).selectExpr(*CELL, "degree AS trips", "root AS region_id")
 
 
-def communities(links: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """``node``, its weighted ``degree`` and the ``root`` of its region, from cells ``a`` and ``b`` and a ``weight``."""
+def communities(links: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
+    """``node``, its weighted ``degree`` and the ``root`` of its region, from nodes ``a`` and ``b`` and a ``weight``."""
     edges, found = materialize_measured(_summed(links), all_ends=2 * F.sum("weight"))
     all_ends, nodes = found["all_ends"], _degrees(edges)
-    mappings, blocks_are_done = [nodes.selectExpr("node", "node AS root")], False
+    merge, mappings = partial(_merge_greedily, all_ends=all_ends), [nodes.selectExpr("node", "node AS root")]
     while True:
-        edges, found = materialize_measured(
-            _with_gains(edges, all_ends), size=F.count("*"), gaining=F.expr("count_if(gain > 0)")
-        )
-        if not found["gaining"]:
+        edges, gaining = materialize_counted(_with_gains(edges, all_ends), counting=F.expr("gain > 0"))
+        if not gaining:
             return nodes.join(compose(mappings), "node")
-        in_blocks = _within_blocks(edges, block_cells)
-        if not blocks_are_done and _fit_a_task(in_blocks, found["size"]):
-            merge = partial(_merge_greedily, all_ends=all_ends)
-            moves = apply_to_groups(in_blocks, ["block"], ["a", "b"], merge, "node long, root long").drop("block")
-            blocks_are_done = True
-        else:
-            moves = _parallel_moves(edges, step=len(mappings))
-        mappings.append(materialize(moves))
+        moves = apply_to_groups(_in_parts(edges, part_edges), ["part"], ["a", "b"], merge, "node long, root long")
+        mappings.append(materialize(moves.drop("part")))
         edges = _summed(renamed(edges, mappings[-1], "a", "b"))
 
 
@@ -68,39 +62,34 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _with_gains(edges: DataFrame, all_ends: int) -> DataFrame:
-    """Add the degrees of both ends, and the ``gain``: how far the weight exceeds what chance would give."""
+    """Add the degrees of both ends, and the ``gain``: how far the weight exceeds chance, times ``all_ends``."""
     degrees = as_lookup(_degrees(edges))
     weighed = edges.join(degrees.toDF("a", "degree_a"), "a").join(degrees.toDF("b", "degree_b"), "b")
-    return weighed.withColumn("gain", F.expr(f"IF(a = b, 0, weight - degree_a / {all_ends} * degree_b)"))
-
-
-def _within_blocks(edges: DataFrame, block_cells: int) -> DataFrame:
-    placed = edges.where("a <> b").withColumn("block", block_of("a", block_cells))
-    return placed.where(F.col("block") == block_of("b", block_cells))
-
-
-def _fit_a_task(in_blocks: DataFrame, all_edges: int) -> bool:
-    limit = max_group_rows(in_blocks.sparkSession)
-    return all_edges <= limit or in_blocks.groupBy("block").count().where(F.col("count") > limit).isEmpty()
+    exact = F.expr(f"IF(a = b, 0, weight::decimal(19) * {all_ends} - degree_a::decimal(19) * degree_b)")
+    lot = F.xxhash64("a", "b") / 2.0**64 + 0.5
+    return weighed.withColumn("gain", exact.cast("double") * (1 + _TIE_SHARE * lot))
 
 
-def _parallel_moves(edges: DataFrame, step: int) -> DataFrame:
-    """The nodes that merge into their best neighbour, because it outranks them and stays where it is.
-
-    Clearly larger regions outrank smaller ones, and a lot decides among the others, which keeps chains short.
-    """
-
-    def rank(end: str) -> Column:
-        return F.struct(F.floor(F.log2(f"degree_{end}")), F.xxhash64(F.lit(step), end), F.col(end).alias("node"))
-
-    options = both_directions(edges.where("gain > 0").select(rank("a").alias("a"), rank("b").alias("b"), "gain"))
-    best = options.groupBy("a").agg(F.max(F.struct("gain", "b"))["b"].alias("b"))
-    wishes = best.where("a < b").selectExpr("a.node AS node", "b.node AS root")
-    return wishes.join(wishes.selectExpr("node AS root"), "root", "left_anti")
+def _in_parts(edges: DataFrame, part_edges: int) -> DataFrame:
+    """The edges within parts of at most ``part_edges``, each with its ``part`` and that part's ``floor``."""
+    columns, fitting = ("a", "b", "weight", "degree_a", "degree_b", "gain"), []
+    pending = edges.where("a <> b").select(*columns, F.lit(0.0).alias("floor"))
+    while True:
+        roots = connected_components(pending.where("gain > floor"))
+        inside = pending.join(roots.toDF("a", "part"), "a").join(roots.toDF("b", "part"), ["b", "part"])
+        sizes = inside.groupBy("part").agg(
+            (F.count("*") <= part_edges).alias("fits"),
+            F.expr("sqrt(min(gain) FILTER (WHERE gain > floor) * max(gain)) AS higher_floor"),
+        )
+        inside, left = materialize_counted(inside.join(as_lookup(sizes), "part"), counting=~F.col("fits"))
+        fitting.append(inside.where("fits").select(*columns, "floor", "part"))
+        if not left:
+            return reduce(DataFrame.union, fitting)
+        pending = inside.where("NOT fits").selectExpr(*columns, "higher_floor AS floor")
 
 
 def _merge_greedily(edges: Arrays, all_ends: int) -> Arrays:
-    """The nodes of one block that merge into another, each with its final root."""
+    """The nodes of one part that merge into another, each with its final root."""
     degree, neighbours = {}, defaultdict(Counter)
     for a, b, weight, *degrees in zip(*(edges[name].tolist() for name in ("a", "b", "weight", "degree_a", "degree_b"))):
         degree[a], degree[b] = degrees
@@ -111,8 +100,8 @@ def _merge_greedily(edges: Arrays, all_ends: int) -> Arrays:
 
     # A merge improves only the pairs that it pushes anew, so a stale entry is too hopeful and can be put back.
     queue = sorted((loss(a, b), a, b) for a in neighbours for b in neighbours[a] if a < b)
-    merges = []
-    while queue and queue[0][0] < 0:
+    floor, merges = float(edges["floor"][0]) * (1 - 2 * _TIE_SHARE), []
+    while queue and -queue[0][0] > floor:
         expected, a, b = heapq.heappop(queue)
         if a not in neighbours or b not in neighbours:
             continue

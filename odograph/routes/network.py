@@ -1,9 +1,9 @@
-"""Inferring the street and rail network from recordings, and matching trips onto it.
+"""Inferring the street and rail network from recordings.
 
 Tracks are traced through cubes smaller than a city block. A cube that tracks pass becomes a node at the mean of
 its fixes, which lies on the road, and cubes that share a road along their boundary become one node. Two nodes get
 an edge if enough recordings go straight from one to the other; what few do is taken for noise or a cut corner.
-Trips are traced the same way, so matching them is an equi-join, and their modes tell rails from streets.
+Trips are traced the same way, and their modes tell rails from streets; a subway below a street makes it both.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.functions import space
-from odograph.functions.clock import hours_between
+from odograph.functions.clock import HOUR, seconds_between
 from odograph.functions.geo import great_circle_km, position
 from odograph.operators.columns import evaluated_once
 from odograph.operators.graphs import both_directions, renamed
@@ -22,21 +22,26 @@ from odograph.operators.series import Series
 from odograph.sources.cleaning import FIX, clean_points
 from odograph.storage.scratch import materialize, write_table
 from odograph.tracks.fixes import TRACK, ordered_fixes
+from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.labelling import TRIP, Trips
 
 CUBE_KM = 0.1
 RAIL_MODES = ("train", "subway")
 
-# Steps that are longer or faster are signal gaps, flights or spikes, and trace nothing.
-_MAX_STEP_KM = 2.5
-_MAX_STEP_KMH = 330.0
+# No vehicle on the ground is faster. Flights and spikes are, and the pause between two sessions shows no way either.
+MAX_GROUND_KMH = 400.0
+TRACED = "traced"
+
 _SAMPLE_KM = CUBE_KM / 2
 _MERGE_KM = CUBE_KM / 2
 
 # An edge needs this many recordings, and this share of those on the best edge at one of its ends.
-_MIN_SUPPORT = 3
+_MIN_SUPPORT = 2
 _MIN_SUPPORT_SHARE = 0.3
 
+# An edge is of a kind if this share of the trips on it says so.
+_MIN_KIND_SHARE = 0.1
+
 # Interpolated samples cut corners, so they only place the nodes that no fix falls into.
 _SAMPLE_WEIGHT = 0.01
 
@@ -53,41 +58,38 @@ class Network:
         """The network that ``infer_network`` stored in a folder."""
         return cls(spark.read.parquet(f"{folder}/cubes"), spark.read.parquet(f"{folder}/edges"))
 
-    def match(self, traces: DataFrame) -> DataFrame:
-        """The moves of ``trace_trips`` from node to node, ordered by ``step_no``. Off the network, edges are null."""
-        moves = _between_nodes(traces, self.cubes).join(self.edges, ["a", "b"], "left")
-        details = [name for name in self.edges.columns if name not in ("a", "b")]
-        return moves.selectExpr(*TRIP, "step_no", "recorded_at", "a AS from_node", "b AS to_node", *details)
-
 
 def trace_trips(trips: Trips) -> DataFrame:
-    """A stored table of each trip's moves from cube ``a`` to cube ``b``."""
-    moves = _moves(trips.in_order()).numbered("step_no").rows()
-    return materialize(moves.select(*TRIP, "step_no", "recorded_at", "a", "b"))
+    """A stored table of each trip's start, and of its moves from cube ``a`` to ``b`` with their ``kind`` and ``km``."""
+    entries = _moves(trips.in_order()).with_neighbours(["sample_latitude", "sample_longitude"], last=-1)
+    moves = entries.with_columns(km=great_circle_km(position("last_sample_"), position("sample_"))).numbered("step_no")
+    return materialize(moves.rows().select(*TRIP, "step_no", "recorded_at", "kind", "a", "b", "km"))
 
 
 def infer_network(points: DataFrame, traces: DataFrame, folder: str) -> Network:
     """Build the network from all recordings, with edge kinds from ``trace_trips``, and store it in ``folder``."""
     entry_point = [F.avg(f"sample_{axis}").alias(f"sample_{axis}") for axis in space.AXES]
-    passed = _moves(ordered_fixes(points)).rows().groupBy(*TRACK, "a", "b").agg(*entry_point)
+    moves = _moves(ordered_fixes(points)).rows().where(F.col("kind") == TRACED)
+    passed = moves.groupBy(*TRACK, "a", "b").agg(*entry_point)
     links = materialize(passed.groupBy("a", "b").agg(F.count("*").alias("support"), *entry_point))
     cubes = write_table(_nodes_of_cubes(points, links), f"{folder}/cubes")
     return Network(cubes, write_table(_edges(links, traces, cubes), f"{folder}/edges"))
 
 
 def _moves(fixes: Series) -> Series:
-    """Sample each step densely, and keep the samples at which the track passes from cube ``a`` into cube ``b``."""
+    """Sample each step of any length densely. Keep the first sample, and those that pass from cube ``a`` to ``b``."""
 
     def along(name: str, change: str) -> Column:
         return F.expr(f"{name} + coalesce({change}, 0) * sample / samples")
 
-    km = F.col("km")
-    is_traced = (km <= _MAX_STEP_KM) & (km <= _MAX_STEP_KMH * hours_between("recorded_at", "next_recorded_at"))
+    km, seconds = F.col("km"), seconds_between("recorded_at", "next_recorded_at")
+    is_too_fast = km * HOUR > MAX_GROUND_KMH * F.greatest(seconds, F.lit(1))
+    kind = F.when(is_too_fast, "too_fast").when(seconds > MAX_PAUSE_S, "signal_gap").otherwise(TRACED)
     return (
         fixes.with_neighbours(FIX, next=1)
         .where("NOT (latitude <=> next_latitude AND longitude <=> next_longitude)")
         .transform(lambda steps: evaluated_once(steps, km=great_circle_km(position(), position("next_"))))
-        .with_columns(is_traced=is_traced, samples=F.greatest(F.when(is_traced, F.ceil(km / _SAMPLE_KM)), F.lit(1)))
+        .with_columns(kind=kind, samples=F.greatest(F.when(kind == TRACED, F.ceil(km / _SAMPLE_KM)), F.lit(1)))
         .with_columns(sample=F.expr("explode(sequence(0, samples - 1))"))
         .then_by("sample")
         .with_columns(
@@ -96,9 +98,9 @@ def _moves(fixes: Series) -> Series:
         )
         .with_columns(**space.cartesian("sample_"))
         .with_columns(b=space.cube(CUBE_KM, "sample_"))
-        .with_neighbours(["b", "is_traced"], previous=-1)
-        .where("previous_is_traced AND previous_b <> b")
-        .with_columns(a=F.col("previous_b"))
+        .with_neighbours(["b", "kind"], previous=-1)
+        .where("previous_b IS DISTINCT FROM b")
+        .with_columns(a=F.col("previous_b"), kind=F.coalesce("previous_kind", F.lit("start")))
     )
 
 
@@ -128,14 +130,16 @@ def _between_nodes(moves: DataFrame, cubes: DataFrame) -> DataFrame:
 
 
 def _edges(links: DataFrame, traces: DataFrame, cubes: DataFrame) -> DataFrame:
-    vote = F.when(F.col("label").isin(*RAIL_MODES), 1).otherwise(-1)
-    votes = traces.groupBy("a", "b").agg(F.sum(vote).alias("rail_lead"))
+    counts = F.count("*").alias("trips"), F.count_if(F.col("label").isin(*RAIL_MODES)).alias("rail_trips")
+    votes = traces.where(F.col("kind") == TRACED).groupBy("a", "b").agg(*counts)
+    rail_share = F.sum("rail_trips") / F.sum("trips")
+    kind = F.when(rail_share > 1 - _MIN_KIND_SHARE, "rail").when(rail_share >= _MIN_KIND_SHARE, "both")
     evidence = links.select("a", "b", "support").unionByName(votes, allowMissingColumns=True)
     is_strong = F.col("support") >= _MIN_SUPPORT_SHARE * F.max("support").over(Window.partitionBy("a"))
     strong = (
         both_directions(_between_nodes(evidence, cubes))
         .groupBy("a", "b")
-        .agg(F.sum("support").alias("support"), F.expr("IF(sum(rail_lead) > 0, 'rail', 'street') AS edge_kind"))
+        .agg(F.sum("support").alias("support"), kind.otherwise("street").alias("edge_kind"))
         .where(F.col("support") >= _MIN_SUPPORT)
         .withColumn("is_strong", is_strong)
         .where("is_strong")

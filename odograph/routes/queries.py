@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.routes import deviation, frequent, minhash, network, similarity
+from odograph.routes import deviation, frequent, matching, minhash, network, similarity
 from odograph.routes.footprints import trip_footprints
 from odograph.sources.tables import read_points
 from odograph.storage.scratch import scratch_path
@@ -30,6 +30,7 @@ def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store the street and rail network, and list the edges that each trip passes, in order."""
+    """Infer and store the street and rail network, and list the edges that each trip passes, or why it has none."""
     traces = network.trace_trips(Trips.read(spark, data_dir))
-    return network.infer_network(read_points(spark, data_dir), traces, scratch_path(spark, "network")).match(traces)
+    inferred = network.infer_network(read_points(spark, data_dir), traces, scratch_path(spark, "network"))
+    return matching.match_trips(inferred, traces)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
@@ -12,7 +12,7 @@ from odograph.functions.grid import pack_cell
 from odograph.places import density, queries
 from odograph.places.clusters import place_clusters
 from odograph.places.interest import place_interest_scores
-from odograph.places.regions import communities
+from odograph.places.regions import PART_EDGES, communities
 from odograph.places.travel_times import shortest_times
 from odograph.places.zones import zone_visits
 from tests import brute_force
@@ -81,20 +81,31 @@ def assert_good_regions(edges: list[tuple], region: dict, degree: dict) -> None:
     assert sorted(map(len, connected)) == sorted(size for size in Counter(region.values()).values() if size > 1)
 
 
-@pytest.mark.parametrize("block_cells", [512, 8])
-def test_regions_are_connected_and_as_good_as_greedy_merging(either_way, block_cells):
+@pytest.mark.parametrize("part_edges", [PART_EDGES, 20])
+def test_regions_are_connected_and_as_good_as_greedy_merging(spark, part_edges):
     rng = random.Random(3)
     pairs = ((a, b) for a in range(40) for b in range(a))
     edges = [(a, b, rng.randint(1, 9)) for a, b in pairs if rng.random() < (0.5 if a // 10 == b // 10 else 0.03)]
-    found = communities(frame(either_way, "a long, b long, weight long", edges), block_cells).collect()
+    found = communities(frame(spark, "a long, b long, weight long", edges), part_edges).collect()
     assert_good_regions(edges, {row.node: row.root for row in found}, {row.node: row.degree for row in found})
 
 
-def test_regions_of_real_trips(spark, sample_dir):
+@pytest.mark.parametrize(("west", "part_edges"), [(255, PART_EDGES), (127, PART_EDGES), (-1, 15)])
+def test_a_town_of_two_facing_streets_is_divided_well_wherever_it_lies(spark, west, part_edges):
+    rng = random.Random(4)
+    sides = [[y * 2**32 + x for y in range(20)] for x in (west, west + 1)]
+    edges = [(a, b, 3) for a, b in zip(*sides)]
+    edges += [(a, b, 1) for side in sides for a, b in pairwise(rng.sample(side, len(side)))]
+    found = communities(frame(spark, "a long, b long, weight long", edges), part_edges).collect()
+    assert_good_regions(edges, {row.node: row.root for row in found}, {row.node: row.degree for row in found})
+
+
+def test_regions_of_real_trips_do_not_depend_on_the_limits(spark, strained, sample_dir):
     flows = defined("origin_destination_flows", sample_dir).rows
     edges = [(row[:2], row[2:4], row.trips) for row in flows if row[:2] != row[2:4]]
     found = queries.mobility_regions(spark, sample_dir).collect()
     assert_good_regions(edges, {row[:2]: row.region_id for row in found}, {row[:2]: row.trips for row in found})
+    assert_same_rows(queries.mobility_regions(strained(20), sample_dir).collect(), found)
 
 
 def test_a_visitor_of_many_months_counts_once(spark, tmp_path):

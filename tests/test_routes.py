@@ -3,11 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from odograph.functions.clock import DAY
 from odograph.routes import network, queries
 from odograph.routes.deviation import repeat_route_deviation
 from odograph.routes.footprints import trip_footprints
+from odograph.routes.matching import match_trips
+from odograph.routes.minhash import approximate_similar_trips
 from odograph.routes.similarity import similar_trips
 from tests import brute_force
 from tests.awkward import GROUP_ROWS
@@ -46,6 +49,15 @@ def test_quick_matches_are_true_candidates_and_mostly_close_to_the_best(request,
     assert len(close) >= 0.9 * len(best) > 0
 
 
+def test_quick_matches_do_not_depend_on_the_limits(spark, strained):
+    stretches = [(trip % 7, 12 + 3 * (trip % 9)) for trip in range(30)]
+    points = [point(x, 0.001, x / 256, str(n)) for n, (west, size) in enumerate(stretches) for x in range(west, size)]
+    labels = [label(trip, 0, 99, user=str(trip)) for trip in range(30)]
+    whole, split = (trip_footprints(trips(session, points, labels)) for session in (spark, strained(24)))
+    assert not split.vast_matches.isEmpty()
+    assert_same_rows(approximate_similar_trips(split).collect(), approximate_similar_trips(whole).collect())
+
+
 def test_frechet_distance_of_routes_of_several_chunks(either_way):
     rng = random.Random(2)
     routes = [[(0.004 + rng.uniform(0, 0.003), 0.1 * n / size) for n in range(size + 1)] for size in (70, 31, 32, 1)]
@@ -81,6 +93,33 @@ def test_the_network_follows_what_many_travel_and_ignores_the_rest(either_way, t
         assert sum(edge.edge_km for edge in line) == pytest.approx(length * DEGREE_KM, rel=0.2)
         assert max(abs(edge.from_latitude - latitude) for edge in line) * DEGREE_KM < 0.02
 
-    matched = dict(stored.match(traces).groupBy("label_id").sum("edge_km").collect())
+    ways = match_trips(stored, traces)
+    matched = dict(ways.groupBy("label_id").sum("edge_km").collect())
     assert [matched[user] for user in range(1, 12)] == pytest.approx([length * DEGREE_KM] * 11, rel=0.25)
     assert matched[12] is None
+    unmatched = ways.where("status NOT IN ('start', 'matched')").select("label_id", "status", "matched_share")
+    assert_same_rows(unmatched.distinct().collect(), [(0, "too_fast", 1.0), (12, "off_network", 0.0)])
+
+
+def test_sparse_trains_are_matched_and_every_other_trip_says_why_not(spark, tmp_path):
+    """Three trains with fixes 3 km apart, each at other places of one line; a flight, a gap and a lone fix."""
+    rng = random.Random(4)
+    places = [(user, n, (n + user / 3) * 0.0191) for user in range(3) for n in range(20)]
+    points = [point(60 * n, far + rng.gauss(0, 4e-5), far, str(user)) for user, n, far in places]
+    points += [point(0, 5, 5, "3"), point(600, 6, 6, "3"), point(0, 7, 7, "4"), point(7200, 7, 8, "4")]
+    points += [point(0, 9, 9, "5")]
+    traces = network.trace_trips(trips(spark, points, [label(n, 0, DAY, "train", str(n)) for n in range(6)]))
+    ways = match_trips(network.infer_network(frame(spark, "gps_points", points), traces, str(tmp_path)), traces)
+    trains = ways.where("label_id < 3").groupBy("label_id", "matched_share").sum("edge_km").collect()
+    assert [km for *_, km in trains] == pytest.approx([57] * 3, rel=0.1)
+    assert min(share for _, share, _ in trains) > 0.9
+    others = ways.where("label_id >= 3").select("label_id", "status").collect()
+    assert_same_rows(others, [(3, "start"), (3, "too_fast"), (4, "start"), (4, "signal_gap"), (5, "start")])
+
+
+def test_real_trips_all_get_rows_and_mostly_follow_the_network(spark, training_dir):
+    shares = queries.street_network_inference(spark, training_dir).select("label_id", "label", "matched_share")
+    shares = shares.distinct()
+    assert shares.count() == len({row.label_id for row in defined("labelled_points", training_dir).rows})
+    medians = dict(shares.groupBy("label").agg(F.median("matched_share")).collect())
+    assert {mode for mode in ("walk", "bike", "bus", "car", "taxi", "subway", "train") if medians[mode] < 0.8} == set()
