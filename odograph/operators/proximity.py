@@ -1,4 +1,4 @@
-"""Joins by distance: all pairs within a radius, and the nearest site however far away.
+"""Joins by distance: all pairs within a radius, whether there is any, and the nearest site however far away.
 
 Rows have ``latitude`` and ``longitude``; sites have ``site_latitude`` and ``site_longitude``.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from odograph.functions import space
 from odograph.functions.geo import great_circle_km, position
 from odograph.operators.ranking import first_per_key
+from odograph.operators.skew import as_lookup, heavy_keys, light_rows
 from odograph.storage.scratch import materialize
 
 SITE = ("site_latitude", "site_longitude")
@@ -27,6 +28,10 @@ _AREA_KM = 0.4
 
 _TIE_KM = 1e-9
 
+# A row is compared with up to this many others one by one. Larger groups are cut into cells, a few per axis.
+_FEW_OTHERS = 256
+_CELLS_PER_AXIS = 4
+
 
 def spread_over_cubes(rows: DataFrame, side_km: float, reach_km: float, prefix: str = "") -> DataFrame:
     """One row for each ``cube`` within reach of the coordinates with that prefix."""
@@ -50,6 +55,43 @@ def within_radius(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
     return pairs.where(space.in_reach_of("site_", radius_km)).select(*rows.columns, *sites.columns)
 
 
+def near_any(rows: DataFrame, others: DataFrame, keys: Sequence[str], radius_km: float, gap_s: int = 0) -> DataFrame:
+    """The ``rows`` that are within ``radius_km`` and ``gap_s`` of one of the ``others`` with equal ``keys``.
+
+    Both sides have x, y, z and a ``second``. ``rows`` must be distinct and without nulls. Where the others are many,
+    a row descends through ever finer cells of them: it skips the cells whose bounding box it doesn't reach, and is
+    done once it is near a cell's example. Two crowds thus cost time in proportion to their sum, not their product.
+    """
+    placed = (*space.AXES, "second")
+    is_near = (F.abs(F.col("second") - F.col("near_second")) <= gap_s) & space.in_reach_of("near_", radius_km)
+    is_in_time = F.col("second").between(F.col("since") - gap_s, F.col("until") + gap_s)
+    may_be_near = is_in_time & (space.chord_to_box() <= radius_km + space.SLACK_KM)
+
+    def descend(asking: DataFrame, asked: DataFrame, group: list[str], side_km: float) -> DataFrame:
+        crowded = heavy_keys(asked, group, limit=_FEW_OTHERS) if side_km > space.SLACK_KM else None
+        is_theirs = F.expr(" AND ".join(f"asking.{name} = asked.{name}" for name in group))
+        few = light_rows(asked, crowded).alias("asked").hint("merge")
+        found = asking.alias("asking").join(few, is_theirs & is_near, "left_semi")
+        if crowded is None:
+            return found
+
+        cell, period_s = f"_cell_{len(group)}", max(gap_s * side_km / radius_km, 1)
+        numbers = [F.floor(F.col(f"near_{name}") / side) for name, side in zip(placed, [*[side_km] * 3, period_s])]
+        finer = materialize(crowded.only(asked).distinct().withColumn(cell, F.xxhash64(*numbers)))
+        example = F.min(F.struct(*(f"near_{name}" for name in placed))).alias("example")
+        times = F.min("near_second").alias("since"), F.max("near_second").alias("until")
+        boxes = finer.groupBy(*group, cell).agg(*space.bounding_box("near_"), *times, example).select("*", "example.*")
+        reached = asking.join(as_lookup(boxes), group).where(may_be_near)
+        reached = materialize(reached.select(*asking.columns, cell, is_near.alias("_is_near")))
+        sure = reached.where("_is_near").select(asking.columns)
+        unsure = reached.drop("_is_near").join(sure, asking.columns, "left_anti")
+        deeper = descend(unsure, finer, [*group, cell], side_km / _CELLS_PER_AXIS)
+        return found.union(sure.union(deeper.select(asking.columns)).distinct())
+
+    others = others.select(*keys, *(F.col(name).alias(f"near_{name}") for name in placed))
+    return descend(rows, others, list(keys), radius_km)
+
+
 def with_nearest_site(rows: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFrame:
     """Add the ``site_id`` and ``distance_km`` of the nearest site, or nulls if there is no site at all.
 

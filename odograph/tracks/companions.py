@@ -2,7 +2,7 @@
 
 Fixes meet in *slots*: a cube of space for a period of time. One side of the join goes to its own slot and the other
 to every slot within reach, so no encounter is lost at a border. Pairs of fixes are never listed: a fix is paired
-with the other users of its slot, and a semi-join stops at the first close fix of each.
+with the other users of its slot, and the search stops at the first close fix of each.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from odograph.functions import named, space
 from odograph.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
 from odograph.operators.components import connected_components
 from odograph.operators.graphs import both_directions
-from odograph.operators.proximity import spread_over_cubes
+from odograph.operators.proximity import near_any, spread_over_cubes
 from odograph.operators.skew import as_lookup, salted_join
 from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
@@ -49,13 +49,10 @@ def encounters(points: DataFrame) -> DataFrame:
     """The ``second`` of each fix of ``user_a``, once for every greater ``user_b`` who has a close fix."""
     second = epoch_seconds("recorded_at").alias("second")
     fixes = _in_company(clean_points(points).select("user_id", second, *named(space.cartesian())))
-    others = _FINE.in_reach(fixes).withColumnsRenamed({name: f"other_{name}" for name in fixes.columns})
+    others = _FINE.in_reach(fixes).withColumnRenamed("user_id", "other_user_id")
     visitor = [*_SLOT, "other_user_id"]
     hopeful = salted_join(_FINE.own(fixes), others.select(visitor).distinct(), _SLOT).where("user_id < other_user_id")
-
-    is_theirs = F.expr(" AND ".join(f"hopeful.{name} = others.{name}" for name in visitor))
-    is_close = (F.expr("abs(second - other_second)") <= ENCOUNTER_S) & space.in_reach_of("other_", ENCOUNTER_KM)
-    met = hopeful.alias("hopeful").join(others.alias("others").hint("merge"), is_theirs & is_close, "left_semi")
+    met = near_any(hopeful, others, visitor, ENCOUNTER_KM, ENCOUNTER_S)
     return met.selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
 
 

@@ -5,11 +5,14 @@ leaves two spans that no longer depend on each other. A huge recording is theref
 until every span fits a task, and the spans are then finished in parallel.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.limits import max_group_rows
+from odograph.operators.hulls import HullTree
 from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups
 from odograph.sources.cleaning import FIX
 from odograph.storage.scratch import materialize, materialize_counted
@@ -23,6 +26,9 @@ METRES_PER_DEGREE = 111195.0
 # Fixes this close to the largest distance tie, and the earliest of them wins.
 _TIE_M = 1e-6
 
+# Splitting all spans at once reads every pending fix again. After this many levels it is cheaper to index them.
+_LEVELS_AT_ONCE = 64
+
 _KEPT = "fix_no long, recorded_at timestamp_ntz, latitude double, longitude double"
 _VERTEX = ("fix_no", "x", "y", *FIX)
 _SPAN_KEY = [*TRACK, "span_no"]
@@ -110,18 +116,39 @@ def _simplify(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
     is_first = fixes[ROW_NO] == 1
     keep = is_first | np.roll(is_first, -1)
     pending = np.flatnonzero(~keep)
-    while pending.size:
+    for _ in range(_LEVELS_AT_ONCE):
+        if not pending.size:
+            break
         # The pending fixes of a span are consecutive, and its kept ends lie right before and after them.
         starts = np.flatnonzero(np.diff(pending, prepend=-1) > 1)
         sizes = np.diff(starts, append=len(pending))
         head, tail = plane[pending[starts] - 1], plane[pending[starts] + sizes]
-        chord, offset = np.repeat(tail - head, sizes), plane[pending] - np.repeat(head, sizes)
-        along = np.divide(offset, chord, out=np.zeros_like(chord), where=chord != 0).real.clip(0, 1)
-        metres = np.abs(offset - along * chord)
+        metres = _metres_from_chord(np.repeat(head, sizes), np.repeat(tail, sizes), plane[pending])
 
         largest = np.maximum.reduceat(metres, starts)
         farthest = np.flatnonzero(metres >= np.repeat(largest - _TIE_M, sizes))
         splits = largest > TOLERANCE_M
         keep[pending[farthest[np.searchsorted(farthest, starts[splits])]]] = True
         pending = pending[np.repeat(splits, sizes) & ~keep[pending]]
+    for span in filter(len, np.split(pending, np.flatnonzero(np.diff(pending) > 1) + 1)):
+        with_ends = slice(span[0] - 1, span[-1] + 2)
+        keep[with_ends] |= _simplify_lopsided(plane[with_ends])
     return np.flatnonzero(keep), {name: fixes[name][keep] for name in ("fix_no", *FIX)}
+
+
+def _simplify_lopsided(plane: np.ndarray) -> np.ndarray:
+    """The inner fixes to keep of a span whose splits peel off few fixes each, as when a logger jumps to and fro."""
+    hulls, keep, spans = HullTree(plane), np.zeros(len(plane), bool), [(0, len(plane) - 1)]
+    while spans:
+        head, tail = spans.pop()
+        pivot, largest = hulls.farthest(head + 1, tail, partial(_metres_from_chord, plane[head], plane[tail]), _TIE_M)
+        if largest > TOLERANCE_M:
+            keep[pivot] = True
+            spans += [(head, pivot), (pivot, tail)]
+    return keep
+
+
+def _metres_from_chord(head: np.ndarray, tail: np.ndarray, fixes: np.ndarray) -> np.ndarray:
+    chord, offset = tail - head, fixes - head
+    along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real.clip(0, 1)
+    return np.abs(offset - along * chord)

@@ -6,8 +6,6 @@ multiplies its own matrices, a short pass over these products gives the state in
 slices are filtered side by side.
 """
 
-from itertools import repeat
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -41,33 +39,45 @@ def smooth_tracks(points: DataFrame) -> DataFrame:
 
 
 def _filter(fixes: Arrays) -> tuple[np.ndarray, Arrays]:
-    """Filter whole recordings, or slices that carry the ``prior_`` state in which they start."""
+    """Filter whole recordings, or slices that carry the ``prior_`` state in which they start.
+
+    Each row's step is composed with those of the 1, 2, 4, ... rows before it, for all rows at once. A group's first
+    step ignores its input, so nothing carries over from the group before.
+    """
     is_first = fixes[ROW_NO] == 1
-    resumes = "prior_fixes" in fixes
-    starts = zip(*(fixes[name][is_first].tolist() for name in _PRIOR_STATE)) if resumes else repeat(_NOTHING_KNOWN)
-    steps = zip(is_first.tolist(), _growth(fixes).tolist(), fixes["latitude"].tolist(), fixes["longitude"].tolist())
-
-    latitudes, longitudes = [], []
-    for restarts, growth, latitude, longitude in steps:
-        if restarts:
-            variance, north, east = next(starts)
-        else:
-            variance += growth
-        gain = 1 / (1 + FIX_VARIANCE / variance)
-        variance = gain * FIX_VARIANCE
-        north += gain * (latitude - north)
-        east += gain * (longitude - east)
-        latitudes.append(north)
-        longitudes.append(east)
+    prior_variance, north, east = (fixes.get(name, unknown) for name, unknown in zip(_PRIOR_STATE, _NOTHING_KNOWN))
+    strides = [2**power for power in range(int(fixes[ROW_NO].max() - 1).bit_length())]
+    gain = _gains(is_first, 1 / (1 + FIX_VARIANCE / prior_variance), _growth(fixes) / FIX_VARIANCE, strides)
+
+    carried = np.where(is_first, 0.0, 1 - gain)
+    estimate = gain * (fixes["latitude"] + 1j * fixes["longitude"]) + is_first * (1 - gain) * (north + 1j * east)
+    for stride in strides:
+        estimate[stride:] += carried[stride:] * estimate[:-stride]
+        carried[stride:] = carried[stride:] * carried[:-stride]
 
     return np.arange(len(is_first)), {
         "fix_no": fixes[ROW_NO] + fixes.get("prior_fixes", 0),
         "recorded_at": fixes["recorded_at"],
-        "smooth_latitude": np.array(latitudes),
-        "smooth_longitude": np.array(longitudes),
+        "smooth_latitude": estimate.real,
+        "smooth_longitude": estimate.imag,
     }
 
 
+def _gains(is_first: np.ndarray, first_gain: np.ndarray, growth: np.ndarray, strides: list[int]) -> np.ndarray:
+    """A step takes the last gain ``k`` to ``(a k + b) / (c k + 1)``, and so does any chain of steps."""
+    c = np.divide(1, 1 + growth, out=np.zeros_like(growth), where=~is_first)
+    a, b = c.copy(), np.where(is_first, first_gain, growth * c)
+    for stride in strides:
+        late, early = slice(stride, None), slice(None, -stride)
+        scale = 1 / (c[late] * b[early] + 1)
+        a[late], b[late], c[late] = (
+            (a[late] * a[early] + b[late] * c[early]) * scale,
+            (a[late] * b[early] + b[late]) * scale,
+            (c[late] * a[early] + c[early]) * scale,
+        )
+    return b
+
+
 def _growth(fixes: Arrays) -> np.ndarray:
     """How much the variance has grown since the row before; 0 for the first row."""
     times = seconds(fixes["recorded_at"])

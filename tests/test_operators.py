@@ -15,9 +15,11 @@ from odograph.operators.intervals import interval_join, spread_over_buckets
 from odograph.operators.kernels import ROW_NO, apply_to_many_groups
 from odograph.operators.percentiles import exact_percentiles
 from odograph.operators.polygons import ZoneIndex
-from odograph.operators.proximity import with_nearest_site, within_radius
+from odograph.operators.proximity import near_any, with_nearest_site, within_radius
+from odograph.operators.running import with_total_before
 from odograph.operators.series import SLICE, Series
 from odograph.operators.skew import heavy_keys, salted_join
+from odograph.tracks.fixes import ordered_fixes
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, zone
@@ -45,9 +47,18 @@ def test_only_heavy_keys_are_sliced_and_no_slice_is_large(strained):
     assert series.whole.count() == 8
 
 
-def test_no_heavy_key_is_missed_when_there_are_too_many_to_list(strained):
-    rows = strained(2).range(18_000).selectExpr("id DIV 3 AS key")
-    assert rows.where(heavy_keys(rows, ["key"])).count() == 18_000
+def test_all_of_very_many_heavy_keys_are_split_and_no_light_one(strained):
+    rows = strained(2).range(20_000).selectExpr("IF(id < 18000, id DIV 3, id) AS key")
+    heavy = heavy_keys(rows, ["key"])
+    assert (heavy.only(rows).count(), heavy.without(rows).count()) == (18_000, 2_000)
+
+
+def test_a_hot_recording_is_sliced_however_well_it_compresses(spark, tmp_path):
+    time = "TIMESTAMP_NTZ '2023-01-01' + make_interval(0, 0, 0, 0, 0, 0, id DIV 1000) AS recorded_at"
+    columns = ("'1' AS user_id", "'1' AS trajectory_id", time, "id % 1000 / 1e6 AS latitude", "0D AS longitude")
+    spark.range(1_100_000).selectExpr(*columns).write.parquet(f"{tmp_path}/points")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 2**20
+    assert ordered_fixes(spark.read.parquet(f"{tmp_path}/points")).sliced.count() == 1_100_000
 
 
 def test_neighbours_are_found_across_slices_that_a_filter_has_emptied(either_way):
@@ -72,6 +83,13 @@ def test_running_aggregates_carry_across_slices(either_way):
     assert_same_rows(found.select("key", "step", "total", "highest", "lowest").collect(), expected)
 
 
+def test_totals_before_a_row_carry_across_sections(spark):
+    values = skewed_values()
+    rows = [(key, step, value) for key, group in values.items() for step, value in enumerate(group)]
+    found = with_total_before(frame(spark, _KEYED, rows), "before", "value", ["key"], ["step"], F.expr("step DIV 7"))
+    assert_same_rows(found.collect(), [(key, step, value, sum(values[key][:step])) for key, step, value in rows])
+
+
 def test_a_salted_join_loses_and_repeats_no_pair(either_way):
     rows = [(key, step, value) for key, group in skewed_values().items() for step, value in enumerate(group)]
     left, right = frame(either_way, _KEYED, rows * 2), frame(either_way, _KEYED, rows).select("key", "step")
@@ -105,12 +123,12 @@ def test_percentiles_are_exact_among_ties_and_extremes(either_way):
     assert_same_rows(found.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+def test_components_of_a_long_chain_a_star_and_random_edges(either_way):
     rng = random.Random(4)
     edges = [(node, node + 1) for node in range(400)] + [(1000, leaf) for leaf in range(1000, 1300)] + [(-1, -1)]
     edges += [(rng.randrange(2000, 2300), rng.randrange(2000, 2300)) for _ in range(160)]
     members = defaultdict(set)
-    for row in connected_components(frame(spark, "a long, b long", edges * 2)).collect():
+    for row in connected_components(frame(either_way, "a long, b long", edges * 2)).collect():
         members[row.root].add(row.node)
     assert set(map(frozenset, members.values())) == brute_force.components(edges)
 
@@ -147,6 +165,21 @@ def test_all_pairs_within_a_radius_are_found_once(spark):
     assert_same_rows(pairs.collect(), expected)
 
 
+def test_near_any_descends_through_a_crowd_to_the_exact_answer(spark):
+    rng, schema = np.random.default_rng(1), "key long, x double, y double, z double, second long"
+    rows = np.column_stack([rng.uniform(-0.07, 0.07, (1500, 3)), rng.integers(0, 90, 1500)])
+    others = np.column_stack([rng.normal(0, 0.004, (9000, 3)), rng.integers(0, 3, 9000) * 20])
+    is_near = np.linalg.norm(rows[:, None, :3] - others[:, :3], axis=2) <= 0.05
+    expected = rows[(is_near & (abs(rows[:, None, 3] - others[:, 3]) <= 30)).any(axis=1)]
+
+    def keyed(table) -> list[tuple]:
+        return [(1, x, y, z, int(second)) for x, y, z, second in table.tolist()]
+
+    found = near_any(frame(spark, schema, keyed(rows)), frame(spark, schema, keyed(others)), ["key"], 0.05, 30)
+    assert_same_rows(found.collect(), keyed(expected))
+    assert 200 < len(expected) < 1000
+
+
 def test_the_nearest_site_is_found_however_far_away(spark):
     rng = random.Random(8)
     rows = scattered(rng, 100) + [(100 + n, rng.uniform(-90, 90), rng.uniform(-180, 180)) for n in range(50)]

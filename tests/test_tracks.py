@@ -61,6 +61,15 @@ def test_of_equally_far_fixes_the_earliest_is_kept(either_way):
     assert_same_rows(kept.collect(), brute_force.per_track(brute_force.douglas_peucker, plateau))
 
 
+@pytest.mark.parametrize("jitter", [0, 1e-5])
+def test_a_logger_that_cycles_among_three_positions_is_simplified_exactly(spark, jitter):
+    rng, corners = random.Random(5), [(0, 0), (0.01, 0), (0, 0.01)]
+    spread = [(n, *(degrees * (1 + n * jitter) for degrees in corners[n % 3])) for n in range(1500)]
+    points = [point(second, north + rng.gauss(0, jitter / 1000), east) for second, north, east in spread]
+    kept = simplify_tracks(frame(spark, "gps_points", points))
+    assert_same_rows(kept.collect(), brute_force.per_track(brute_force.douglas_peucker, points))
+
+
 def test_a_pause_of_exactly_twenty_minutes_does_not_split_a_session(spark):
     sessions = recording_sessions(frame(spark, "gps_points", [point(second, 0, 0) for second in (1, 1201, 2402)]))
     assert_same_rows(sessions.collect(), [("010", 1, at(1), at(1201), 2, 0.0), ("010", 2, at(2402), at(2402), 1, 0.0)])
