@@ -20,6 +20,7 @@ PACKAGES = (
     "maintenance",
     "streaming",
     "models",
+    "privacy",
 )
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.models import change_points, destinations, duration, modes, travellers, unusual
+from odograph.models import change_points, destinations, duration, modes, recommendations, travellers, unusual
 from odograph.sources.tables import read_points
 from odograph.storage.scratch import scratch_path
 from odograph.tracks.sessions import sessions_with_ends
 from odograph.trips.labelling import Trips
-from odograph.trips.pieces import trip_pieces
-from odograph.trips.totals import mode_statistics, trip_totals
+from odograph.trips.pieces import read_pieces, trip_pieces
+from odograph.trips.totals import mode_statistics, moving_trips, trip_totals
 
 
 def mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,11 @@ def next_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return destinations.next_destination(sessions_with_ends(read_points(spark, data_dir)))
 
 
+def place_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten places for each user that others go to and they haven't yet; their latest places are held out."""
+    return recommendations.place_recommendations(moving_trips(read_pieces(spark, data_dir)))
+
+
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each trip by how far its route, timing and speed depart from habit."""
     return unusual.unusual_trip_scores(Trips.read(spark, data_dir))

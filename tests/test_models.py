@@ -17,10 +17,12 @@ from odograph.models.forests import KNOWN_MODES, ModeForest, NumberForest, is_te
 from odograph.models.travellers import mode_shares, traveller_types
 from odograph.models.unusual import unusual_trip_scores
 from odograph.trips.labelling import Trips
+from odograph.trips.pieces import read_pieces
+from odograph.trips.totals import moving_trips
 from tests import brute_force
 from tests.awkward import GROUP_ROWS
 from tests.comparing import assert_same_rows, defined
-from tests.made_up import at, frame, label, point, trips
+from tests.made_up import DEGREE_KM, at, frame, label, point, trips, write_tables
 
 
 def assert_beats_the_commonest_label(rows, truth: str) -> None:
@@ -168,13 +170,58 @@ def test_traveller_types_are_close_to_the_best_clustering(spark, distinct):
 
 
 def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(either_way):
+    oddities = {
+        3: ("route", lambda n: (60 * n, 0.5, n / 1000)),
+        5: ("speed", lambda n: (2 * n, 0.004, n / 1000)),
+        7: ("timing", lambda n: (60 * n - 6 * HOUR, 0.004, n / 1000)),
+        9: ("detour", lambda n: (250 * n, 0.002 + 0.004 * (n % 2), n / 1000)),
+        11: ("jump", lambda n: (60 * n, 0.3 if n == 9 else 0.004, n / 1000)),
+        13: ("jump", lambda n: (60 * (n - (n == 9)), 0.006 if n == 9 else 0.004, n / 1000)),
+        15: ("frozen", lambda n: (60 * n, 0.004, 0.001)),
+    }
     rng, points, labels = random.Random(1), [], []
-    reasons = {3: "route", 5: "speed", 7: "timing"}
-    for trip in range(20):
-        start = 7 * trip * DAY + (2 if reasons.get(trip) == "timing" else 8) * HOUR
-        north, step_s = 0.5 if reasons.get(trip) == "route" else 0.004, 2 if reasons.get(trip) == "speed" else 60
-        points += [point(start + n * step_s, north + rng.gauss(0, 2e-5), n / 1000) for n in range(20)]
-        labels.append(label(trip, start, start + HOUR))
+    for trip in range(40):
+        reason, fix = oddities.get(trip, (None, lambda n: (60 * n, 0.004, n / 1000)))
+        start, jitter = 7 * trip * DAY + 8 * HOUR, 0 if reason == "frozen" else 2e-5
+        fixes = [fix(n) for n in range(1 if trip == 39 else 20)]
+        points += [point(start + second, north + rng.gauss(0, jitter), east) for second, north, east in fixes]
+        labels.append(label(trip, start + fixes[0][0], start + 2 * HOUR))
     scores = unusual_trip_scores(trips(either_way, points, labels)).collect()
-    assert {row.label_id: row.main_reason for row in scores if row.unusual_score > 3} == reasons
-    assert len(scores) == 20
+    flagged = {row.label_id: row.main_reason for row in scores if row.unusual_score > 3}
+    assert flagged == {trip: reason for trip, (reason, _) in oddities.items()}
+    assert len(scores) == 40
+
+
+def test_a_user_without_a_diary_gets_the_report_of_their_known_trips(spark, tmp_path):
+    """Each day everyone walks 0.015 degrees in 20 minutes, and two hours later drives ten times as far."""
+    points, labels = [], []
+    for user, day, (start, mode, degrees) in product(range(12), range(3), [(0, "walk", 0.015), (7200, "car", 0.15)]):
+        points += [point(day * DAY + start + 10 * n, 0, degrees * n / 120, str(user)) for n in range(121)]
+        labels += [label(len(labels), day * DAY + start, day * DAY + start + 1200, mode, str(user))] if user else []
+    report = queries.inferred_mode_statistics(spark, write_tables(tmp_path, gps_points=points, trip_labels=labels))
+    found = {row[:3]: (row.avg_trip_km / DEGREE_KM, row.avg_trip_duration_h) for row in report.collect()}
+    expected = {("0", "walk", 3): (0.015, 1 / 3), ("0", "car", 3): (0.15, 1 / 3)}
+    assert found == {trips: pytest.approx(means, rel=0.06) for trips, means in expected.items()}
+
+
+def test_recommendations_are_new_to_their_user_and_beat_the_most_popular_places(spark, training_dir):
+    trips = moving_trips(read_pieces(spark, training_dir)).collect()
+    places = defaultdict(dict)
+    for _, cell, user in sorted((row.start_time, destination_cell(row), row.user_id) for row in trips):
+        places[user].setdefault(cell)
+    known = {user: set(list(cells)[: len(cells) - len(cells) // 5]) for user, cells in places.items()}
+    visitors = Counter(cell for cells in known.values() for cell in cells)
+    popular = sorted(visitors, key=lambda cell: (-visitors[cell], cell))
+
+    rows = queries.place_recommendations(spark, training_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(product(places, range(1, 11)))
+    assert len({(row.user_id, *row[2:4]) for row in rows}) == len(rows)
+    for user, _, *cell, is_hit in rows:
+        assert tuple(cell) in visitors.keys() - known[user] and is_hit == (tuple(cell) in places[user])
+    most_popular = {user: [cell for cell in popular if cell not in known[user]][:10] for user in places}
+    baseline = sum(cell in places[user] for user, cells in most_popular.items() for cell in cells)
+    assert sum(row.is_hit for row in rows) >= baseline + 0.05 * sum(len(cells) // 5 for cells in places.values())
+
+
+def destination_cell(trip) -> tuple[int, int]:
+    return math.floor(128 * trip.destination_latitude), math.floor(128 * trip.destination_longitude)
