@@ -3,7 +3,9 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import duckdb
@@ -15,6 +17,9 @@ from odograph.sources.tables import SCHEMAS, table_path
 # The arc cosine magnifies the last bit of a sine, in which math libraries differ, to 0.2 m for a short step.
 ARC_COSINE_KM = 2e-4
 
+# The columns that follow from such lengths. Coordinates and hours do not.
+_FROM_LENGTHS = re.compile(r"(km|kmh|distance_share|speed_ratio|total_before|total_after)$")
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -47,20 +52,21 @@ def defined(name: str, data_dir: str) -> Result:
         return Result(list(zip(relation.columns, types)), [named(*row) for row in relation.fetchall()])
 
 
-def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e-8) -> None:
-    """Both hold the same rows equally often. Doubles may differ by ``tolerance``, or in their ninth digit."""
+def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float | Sequence[float] = 1e-8) -> None:
+    """Both hold the same rows equally often. Doubles may differ by their column's tolerance, or in the ninth digit."""
+    limits = tolerance if isinstance(tolerance, Sequence) else repeat(tolerance)
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 7) for value in row if isinstance(value, float)]
 
-    def equal(a, b) -> bool:
+    def equal(a, b, limit: float) -> bool:
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=limit)
         return a == b
 
     actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
-    differing = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(equal, a, e))]
+    differing = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(equal, a, e, limits))]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}, such as {differing[:1]}"
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
@@ -69,7 +75,9 @@ def assert_as_defined(result: Result, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition ``name``."""
     expected = defined(name, data_dir)
     assert result.dtypes == expected.dtypes, f"{result.dtypes} instead of {expected.dtypes}"
-    assert_same_rows(result.rows, expected.rows, ARC_COSINE_KM if "acos(" in plain_sql(name) else 1e-8)
+    of_lengths = ARC_COSINE_KM if "acos(" in plain_sql(name) else 1e-8
+    tolerances = [of_lengths if _FROM_LENGTHS.search(column) else 1e-8 for column, _ in expected.dtypes]
+    assert_same_rows(result.rows, expected.rows, tolerances)
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:

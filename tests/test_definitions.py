@@ -1,4 +1,7 @@
-"""Every analysis against its plain SQL definition, on ordinary, awkward and empty tables."""
+"""Every analysis against its plain SQL definition, on ordinary, awkward and empty tables.
+
+The awkward ones run twice: with the default limits, and *split*, with limits that many of their groups exceed.
+"""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -17,7 +20,7 @@ UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    return {"sample": sample_dir, "awkward": awkward_dir, "split": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +28,7 @@ def results(request, spark, strained, folders) -> Iterator[dict[tuple[str, str],
     """Runs the selected cases side by side, since each is too small to keep more than one core busy."""
 
     def run(name: str, tables: str) -> Result:
-        session = strained(GROUP_ROWS) if tables == "awkward" else spark
+        session = strained(GROUP_ROWS) if tables == "split" else spark
         return fetched(QUERIES[name](session, folders[tables]))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -35,7 +38,7 @@ def results(request, spark, strained, folders) -> Iterator[dict[tuple[str, str],
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "split", "empty"])
 def test_result_is_as_defined(results, folders, name, tables):
     result = results[name, tables].result()
     assert_as_defined(result, name, folders[tables])
