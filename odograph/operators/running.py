@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.operators.skew import HeavyKeys
+from odograph.storage.scratch import materialize
+
+COPY_NO = "copy_no"
+
+_SECTION_BITS = 18
+
 
 def with_total_before(
     rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], section: Column
@@ -24,3 +31,15 @@ def with_total_before(
     totals = cut.groupBy(*sections).agg(F.sum(value).alias(value))
     starts = totals.select(*sections, before(keys, ["_section"]).alias("_start"))
     return cut.join(starts, sections).select(*rows.columns, (F.col("_start") + before(sections, order)).alias(name))
+
+
+def with_copy_no(rows: DataFrame, floods: HeavyKeys | None) -> DataFrame:
+    """Add ``COPY_NO``, which counts from 0 within each flood of equal rows, so that a hash can deal them out.
+
+    It is 0 for all other rows. The result does not depend on how the rows are partitioned.
+    """
+    if floods is None:
+        return rows.withColumn(COPY_NO, F.lit(0).cast("long"))
+    copies = materialize(floods.only(rows).withColumns({"_row": F.monotonically_increasing_id(), "_one": F.lit(1)}))
+    numbered = with_total_before(copies, COPY_NO, "_one", floods.keys, ["_row"], F.shiftright("_row", _SECTION_BITS))
+    return with_copy_no(floods.without(rows), None).unionByName(materialize(numbered.drop("_row", "_one")))

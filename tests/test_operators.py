@@ -16,7 +16,7 @@ from odograph.operators.kernels import ROW_NO, apply_to_many_groups
 from odograph.operators.percentiles import exact_percentiles
 from odograph.operators.polygons import ZoneIndex
 from odograph.operators.proximity import near_any, with_nearest_site, within_radius
-from odograph.operators.running import with_total_before
+from odograph.operators.running import with_copy_no, with_total_before
 from odograph.operators.series import SLICE, Series
 from odograph.operators.skew import heavy_keys, salted_join
 from odograph.tracks.fixes import ordered_fixes
@@ -90,6 +90,12 @@ def test_totals_before_a_row_carry_across_sections(spark):
     assert_same_rows(found.collect(), [(key, step, value, sum(values[key][:step])) for key, step, value in rows])
 
 
+def test_only_floods_get_copy_numbers(spark):
+    rows = spark.range(1010).selectExpr("greatest(id, 999) DIV 2 AS key")
+    numbered = with_copy_no(rows, heavy_keys(rows, ["key"], limit=100))
+    assert_same_rows(numbered.collect(), [(499, n) for n in range(1000)] + [(n // 2, 0) for n in range(1000, 1010)])
+
+
 def test_a_salted_join_loses_and_repeats_no_pair(either_way):
     rows = [(key, step, value) for key, group in skewed_values().items() for step, value in enumerate(group)]
     left, right = frame(either_way, _KEYED, rows * 2), frame(either_way, _KEYED, rows).select("key", "step")
