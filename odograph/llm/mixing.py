@@ -49,8 +49,8 @@ class Mix:
         readings = self.pieces.groupBy("row_no", "epoch").agg(_piece_words().alias("taken"))
         readings = readings.join(self.documents, "row_no").where(2 * F.col("taken") >= F.col("size"))
         times = readings.withColumn("source_hash", F.xxhash64("source")).groupBy(*key).agg(F.count("*").alias("times"))
-        records = corpus.packed(docs).withColumn("source_hash", F.xxhash64("record.source")).join(times, key)
-        once = first_per_key(records, key, ["times"], 1)
+        records = corpus.packed(docs).withColumn("source_hash", F.xxhash64("record.source"))
+        once = first_per_key(records, key, key, 1).join(times, key)
         return once.select("record", F.explode(F.sequence(F.lit(1), "times"))).select("record.*")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from odograph.limits import shuffle_partitions
 from odograph.llm import corpus
-from odograph.operators.running import with_total_before
+from odograph.operators.running import COPY_NO, with_copy_no, with_total_before
+from odograph.operators.skew import heavy_keys
 from odograph.storage.scratch import materialize_measured
 
 # About what a row takes in a task's memory besides its text.
@@ -35,21 +36,21 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     """Every row of ``docs`` with its ``shard``, and its ``slot`` in that shard, both gapless from 0.
 
     The shards' row counts are at most one apart. The order depends on the rows and the arguments, not on how the
-    input is partitioned. Null ids and texts are placed like any others. Rows equal in id and text share a bucket
-    and each get a slot of their own. Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    input is partitioned. Null ids and texts are placed like any others. Rows equal in id and text each get a slot,
+    in one bucket unless they would flood it. Columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    sized = docs.select(*corpus.key_columns(), F.octet_length(corpus.text()).alias("size")).drop("key_id")
-    keys, found = materialize_measured(sized, records=F.count("*"), size=F.sum("size"))
-    total = max(found["records"], 1)
-    buckets = shards * math.ceil((found["size"] + _ROW_BYTES * total) / (shards * bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "key_hash"), F.lit(buckets)).cast("int").alias("bucket")
+    sized = docs.select(*corpus.key_columns(), (F.octet_length(corpus.text()) + _ROW_BYTES).alias("size"))
+    keys, found = materialize_measured(sized.drop("key_id"), records=F.count("*"), size=F.sum("size"))
+    total, buckets = max(found["records"], 1), shards * max(math.ceil(found["size"] / (shards * bucket_bytes)), 1)
+    floods = heavy_keys(keys, ["key_hash"], weight=F.col("size"), limit=bucket_bytes // 4)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "key_hash", COPY_NO), F.lit(buckets)).cast("int").alias("bucket")
 
-    sizes = keys.groupBy(bucket).agg(F.count("*").alias("size"))
+    sizes = with_copy_no(keys, floods).groupBy(bucket).agg(F.count("*").alias("size"))
     section = F.floor(F.col("bucket") / _BUCKETS_PER_SECTION)
     places = fisher_yates(with_total_before(sizes, "offset", "size", [], ["bucket"], section), seed)
-    records = _paired(corpus.packed(docs).withColumn("bucket", bucket), places, buckets)
+    records = _paired(with_copy_no(corpus.packed(docs), floods).withColumn("bucket", bucket), places, buckets)
 
     placed = records.withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
     placed = placed.withColumn("slot", F.expr(f"position - (bigint(shard) * {total} + {shards - 1}) div {shards}"))

@@ -54,6 +54,13 @@ def test_files_hold_the_slots_in_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(250))
 
 
+def test_a_flood_of_equal_rows_is_dealt_over_all_buckets(spark):
+    docs = documents(spark, [(None, None)] * 1000 + [(number, "text") for number in range(2000)])
+    placed = shuffled_shards(docs, 10, bucket_bytes=50_000)
+    assert max(size for _, size in placed.groupBy(F.spark_partition_id()).count().collect()) < 400
+    assert_same_rows(placed.collect(), shuffled_shards(docs.repartition(5), 10, bucket_bytes=50_000).collect())
+
+
 def test_fewer_rows_than_shards(spark):
     rows = shuffled_shards(documents(spark, [(1, "a"), (2, "b")]), 24).collect()
     assert len({row.shard for row in rows}) == 2 and {row.slot for row in rows} == {0}
