@@ -36,12 +36,19 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LETTERS = re.compile("[a-z]+")
+
+# A word in a class or an id may end in a small number, but is not taken out of a generated name like ``c3ad9f``.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?=\d{0,3}(?![a-z0-9]))")
 
 # Names such as ``has-sidebar`` or ``tag-social`` describe a page, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
-BLOCK_SCHEMA = "text string, slot long, home long, box int, link_share float, in_article boolean, is_headline boolean"
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+
+BLOCK_SCHEMA = (
+    "text string, slot long, home long, box int, depth int, shared_depth int, article int, heading int, "
+    "link_share float"
+)
 
 
 class Block(NamedTuple):
@@ -51,113 +58,132 @@ class Block(NamedTuple):
     slot: int
     """A hash of the tags and classes down to its element: its place in the site's template."""
     home: int
-    """The slot of the article or, outside of one, of the nearest box around it."""
+    """The slot of the nearest box around it."""
     box: int
-    """Tells apart the elements of a page that have the same home."""
+    """Tells apart the boxes of a page that have the same slot."""
+    depth: int
+    """The number of boxes around it."""
+    shared_depth: int
+    """How many of them are also around the block before it."""
+    article: int
+    """The number of the ``article`` element that holds it, or 0."""
+    heading: int
+    """The level of a heading, or 0."""
     link_share: float
-    in_article: bool
-    is_headline: bool
 
 
 class _Element(NamedTuple):
     tag: str = ""
-    number: int = 0
+    furniture: int = 0
+    """The number of the element that makes it furniture, or 0."""
     slot: int = 0
     home: int = 0
     box: int = 0
-    furniture: str = ""
-    in_article: bool = False
+    inner_box: int = 0
+    depth: int = 0
+    article: int = 0
+    heading: int = 0
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced. Broken markup is no error."""
-    reader = _Reader()
     parts = _MARKUP.split(page)
-    reader.text(parts[0])
-    for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if slash:
-            reader.end(tag.lower())
-        elif tag:
-            reader.start(tag.lower(), attributes)
-        if text:
-            reader.text(text)
-    reader.end_block()
-    return reader.blocks
+    reader = _Reader(parts)
+    wrapper = reader.wrapper()
+    return _Reader(parts, wrapper).blocks if wrapper else reader.blocks
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, parts: list[str], wrapper: int = 0) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element()]
-        self._open_tags: Counter[str] = Counter()
+        self._wrapper = wrapper
+        self._open, self._open_tags = [_Element()], Counter[str]()
         self._pieces: list[str] = []
-        self._link_chars = self._elements = 0
-
-    def start(self, tag: str, attributes: str) -> None:
+        self._link_chars = self._shared_depth = 0
+        self._dropped_chars, self._with_headline = Counter[int](), set[int]()
+
+        self._text(parts[0])
+        for number, (slash, tag, attributes, text) in enumerate(zip(*(parts[n::5] for n in range(2, 6))), start=1):
+            if slash:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes, number)
+            if text:
+                self._text(text)
+        self._end_block()
+
+    def wrapper(self) -> int:
+        """The element that looks like furniture but holds a headline and most text, such as a form around it all."""
+        largest = max(self._with_headline, key=self._dropped_chars.__getitem__, default=0)
+        all_chars = self._dropped_chars.total() + sum(len(block.text) for block in self.blocks)
+        return largest if 2 * self._dropped_chars[largest] > all_chars else 0
+
+    def _start(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BOXES or tag in _PARAGRAPHS:
-            self.end_block()
-            self.end("p")
+            self._end_block()
+            self._end("p")
             for ended in _ENDED_BY.get(tag, "").split():
                 if self._open[-1].tag == ended:
-                    self.end(ended)
+                    self._end(ended)
         elif tag in ("br", "hr"):
-            self.end_block()
+            self._end_block()
         if tag not in _VOID:
-            self._elements += 1
-            self._open.append(_child(self._open[-1], tag, attributes, self._elements))
+            given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+            self._open.append(_child(self._open[-1], tag, given, number, self._furniture(tag, given, number)))
             self._open_tags[tag] += 1
 
-    def end(self, tag: str) -> None:
+    def _furniture(self, tag: str, given: dict[str, str], number: int) -> int:
+        parent = self._open[-1]
+        is_headline = tag == "h1" and parent.article and self._open_tags["header"] and parent.furniture > parent.article
+        if is_headline or tag in ("html", "body", "main") or given.get("role") == "main":
+            return 0
+        if parent.furniture and tag == "h1" and (parent.article or not self._open_tags["header"]):
+            self._with_headline.add(parent.furniture)
+        return parent.furniture or (number if number != self._wrapper and _is_furniture(tag, given) else 0)
+
+    def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
             ended = self._open[-1].tag
             if ended in _BOXES or ended in _PARAGRAPHS:
-                self.end_block()
+                self._end_block()
             self._open.pop()
             self._open_tags[ended] -= 1
             if ended == tag:
+                self._shared_depth = min(self._shared_depth, self._open[-1].depth)
                 return
 
-    def text(self, text: str) -> None:
-        if not self._open[-1].furniture:
+    def _text(self, text: str) -> None:
+        if self._open[-1].furniture:
+            self._dropped_chars[self._open[-1].furniture] += len(text.strip())
+        else:
             self._pieces.append(html.unescape(text))
             self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at, link_share = self._open[-1], min(self._link_chars / len(text), 1)
-            is_headline = self._open_tags["h1"] > 0
-            self.blocks.append(Block(text, at.slot, at.home, at.box, link_share, at.in_article, is_headline))
+            place = (at.slot, at.home, at.box, at.depth, self._shared_depth, at.article)
+            self.blocks.append(Block(text, *place, at.heading, link_share))
+            self._shared_depth = at.depth
         self._pieces, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    furniture = _furniture(parent, tag, given)
+def _child(parent: _Element, tag: str, given: dict[str, str], number: int, furniture: int) -> _Element:
     if tag not in _BOXES and tag not in _PARAGRAPHS:
-        return _Element(tag, parent.number, parent.slot, parent.home, parent.box, furniture, parent.in_article)
-
-    names = _LETTERS.findall(given.get("class") or given.get("id", ""))
-    slot = zlib.crc32(" ".join([tag, *names]).encode(), parent.slot)
-    if tag == "article":
-        return _Element(tag, number, slot, slot + number, number, furniture, True)
-    if tag in _BOXES and not parent.in_article:
+        return _Element(tag, furniture, *parent[2:])
+    names = _NAME_WORD.findall(given.get("class") or given.get("id", ""))
+    slot = zlib.crc32(" ".join([tag, *(names or [given.get("class", "")])]).encode(), parent.slot)
+    if tag in _BOXES:
         # Text that stands directly in a box is a paragraph of the box around that one.
-        return _Element(tag, number, slot, slot, parent.number, furniture, False)
-    box = parent.box if parent.in_article else parent.number
-    return _Element(tag, parent.number, slot, parent.home, box, furniture, parent.in_article)
-
-
-def _furniture(parent: _Element, tag: str, given: dict[str, str]) -> str:
-    """Why an element is not part of the article; empty if it may be."""
-    # Some sites wrap the whole page in a form or leave their header open, and an article's header holds its headline.
-    if tag in ("html", "body", "main") or given.get("role") == "main":
-        return ""
-    is_freed = tag in ("article", "h1") and parent.furniture == ("header" if parent.in_article else "form")
-    if parent.furniture and not is_freed:
-        return parent.furniture
+        article = number if tag == "article" else parent.article
+        return _Element(tag, furniture, slot, slot, parent.inner_box, number, parent.depth + 1, article)
+    box, heading = parent.inner_box, _HEADING_LEVELS.get(tag, 0)
+    return _Element(tag, furniture, slot, parent.home, box, box, parent.depth, parent.article, heading)
+
+
+def _is_furniture(tag: str, given: dict[str, str]) -> bool:
     if tag in _FURNITURE_TAGS or not given:
-        return tag if tag in _FURNITURE_TAGS else ""
-    if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
-        return "hidden"
+        return tag in _FURNITURE_TAGS
     names = _DESCRIPTION.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
-    return min(_FURNITURE_WORDS.intersection(_LETTERS.findall(names)), default="")
+    is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
+    return is_hidden or not _FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(names))

@@ -8,7 +8,7 @@ furniture, such as reader comments, go before the pages are shuffled.
 
 from collections import Counter
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +18,24 @@ from pyspark.sql import functions as F
 from odograph.llm.arrays import mix, owners, ranges, section_sums, sliding, starts_run, word_hashes
 from odograph.llm.batches import Columns, flat_bytes, map_groups, text_function
 from odograph.llm.html_blocks import BLOCK_SCHEMA, Block, page_blocks
-from odograph.operators.skew import sized_for_join
-from odograph.storage.scratch import materialize_counted
+from odograph.operators.running import COPY_NO, with_copy_no
+from odograph.operators.skew import KEY_ROWS, heavy_keys
+from odograph.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # The share from which a block counts as repeated, a slot as one of the template, and a repeat as site-wide.
 _MOST = 0.8
 
+# Outside the article's own box, a slot belongs to the template once this share of its words is repeated.
+_MUCH = 0.3
+
 # On fewer pages than these, a repeat may be a quotation or chance.
 _FEW_PAGES, _SEVERAL_PAGES = 3, 5
 
-# How much more a word counts towards finding the article if the markup says that it is in one.
-_ARTICLE_BONUS = 8
+# How much more a word counts towards finding the article if the markup says that it is in one, and if it is in the
+# first box that follows the headline.
+_ARTICLE_BONUS, _HEADLINE_BONUS = 4, 4
 
 
 def extract_main_text(
@@ -45,20 +50,26 @@ def extract_main_text(
     """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", host, F.coalesce("html", F.lit("")).alias("html"))
-    needed = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
-    large, count = materialize_counted(rows.groupBy("host").agg(needed.alias("parts")).where("parts > 1"))
+    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
+    load = F.greatest(F.octet_length("html"), F.lit(part_bytes // part_pages)).alias("load")
+    loads = materialize(rows.select("host", "lot", load))
+    large = heavy_keys(loads, ["host"], weight=F.col("load"), limit=part_bytes)
+    if large is None:
+        rows = rows.withColumn("part", F.lit(0))
+    else:
+        rows = large.marked(with_copy_no(rows, heavy_keys(loads, ["lot"], weight=F.col("load"), limit=part_bytes)))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("lot", COPY_NO), F.ceil(F.col(KEY_ROWS) / part_bytes)))
 
     def read(texts: pa.Array) -> list[list[Block]]:
         return [page_blocks(text) for text in texts.to_pylist()]
 
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1))).alias("part")
     blocks = text_function(read, f"array<struct<{BLOCK_SCHEMA}>>")("html").alias("blocks")
-    parsed = rows.join(sized_for_join(large, 24 * count), "host", "left").select("page_id", "url", "host", part, blocks)
+    parsed = rows.select("page_id", "url", "host", "part", blocks)
     return map_groups(parsed, ["host", "part"], partial(_extract, min_tokens), "page_id long, url string, text string")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes ordered by their first ``depth`` tokens, by prefix doubling, and their dense ranks."""
+    """The suffixes ordered by their first ``depth`` tokens, by prefix doubling, and their ranks."""
     keys, covered = tokens, 0
     while covered < depth:
         order = np.argsort(keys)
@@ -72,7 +83,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 def page_spread(tokens: np.ndarray, page: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a run of ``min_tokens`` tokens around it. Pages end in unique tokens."""
+    """For each token, the most pages that share a run of ``min_tokens`` tokens around it. Page ends are unique."""
     order, rank = suffix_array(tokens, min_tokens)
     visits = np.sort(rank[order] << 32 | page[order], kind="stable")
     pages_of_rank = np.bincount(visits[starts_run(visits)] >> 32)
@@ -111,41 +122,71 @@ def _articles(pages: list[tuple[Block, ...]], min_tokens: int) -> list[str]:
     is_repeated = section_sums(spread > 1, word_bounds) >= _MOST * sizes
     copies = np.where(is_repeated, np.ceil(section_sums(spread, word_bounds) / sizes), 1)
     slot = np.unique(slots, return_inverse=True)[1]
-    in_template_slot = (np.bincount(slot, sizes * is_repeated) >= _MOST * np.bincount(slot, sizes))[slot]
+    slot_repeats = (np.bincount(slot, sizes * is_repeated) / np.bincount(slot, sizes))[slot]
     is_site_wide = copies >= max(_SEVERAL_PAGES, _MOST * len(pages))
-    is_template = is_site_wide | (in_template_slot & (copies >= _FEW_PAGES))
     measures = np.rec.fromarrays(
-        [sizes, own_words, copies, is_site_wide, is_template], names="words,own_words,copies,is_site_wide,is_template"
+        [sizes, own_words, copies, is_site_wide, slot_repeats], names="words,own_words,copies,is_site_wide,slot_repeats"
     )
     return [_article(page, measures[start:stop]) for page, (start, stop) in zip(pages, pairwise(page_bounds))]
 
 
 def _article(blocks: tuple[Block, ...], measures: np.recarray) -> str:
-    """The text of one page, from the headline to the last block of the home with the most words of its own."""
-    home = _heaviest_home(blocks, measures.own_words.tolist())
-    at_home = np.array([block.home == home for block in blocks])
-    first, last = np.flatnonzero(at_home)[[0, -1]]
-    if measures.is_site_wide[at_home].all() and not blocks[first].in_article:
+    """The text of one page: the home with the most words of its own and what belongs to it, less the boilerplate."""
+    at_home = np.array(_heaviest_home(blocks, measures))
+    article, copies = blocks[at_home.argmax()].article, measures.copies
+    if measures.is_site_wide[at_home].all() and not article:
         return ""
 
     # An article that was published several times is repeated itself. Only what is repeated more often is boilerplate.
-    copies = measures.copies
     by_word = np.sort(np.repeat(copies[at_home], measures.words[at_home]))
-    is_boilerplate = (copies > by_word[len(by_word) // 4]) & (measures.is_template | ~at_home)
-    is_menu = np.array([block.link_share > 0.5 and not block.in_article for block in blocks])
-    is_menu &= ~at_home | is_menu[at_home].all()
-    kept = np.flatnonzero(~is_boilerplate & ~is_menu).tolist()
-    headlines = [n for n in kept if blocks[n].is_headline and n <= last]
-    first = min([first, *headlines[-1:]])
-    return "\n".join(blocks[n].text for n in kept if first <= n <= last)
-
-
-def _heaviest_home(blocks: tuple[Block, ...], own_words: list[float]) -> int:
-    """Squares favour one long box over many short ones, such as comments and teasers."""
-    boxes: Counter[tuple[int, int]] = Counter()
-    for block, words in zip(blocks, own_words):
-        boxes[block.home, block.box] += words * (1 - block.link_share) * (_ARTICLE_BONUS if block.in_article else 1)
-    homes: Counter[int] = Counter()
-    for (home, _), weight in boxes.items():
-        homes[home] += weight**2
-    return max(homes, key=homes.__getitem__)
+    repeats = measures.slot_repeats
+    in_template_slot = np.where(at_home, (repeats >= _MOST) & (copies >= _FEW_PAGES), repeats >= _MUCH)
+    is_boilerplate = (copies > by_word[len(by_word) // 4]) & (measures.is_site_wide | in_template_slot)
+    is_linked = np.array([block.link_share > 0.5 for block in blocks])
+    is_kept = ~is_boilerplate & ~(is_linked & (~at_home | (is_linked[at_home].all() and not article)))
+    extent = _extent(blocks, is_kept.tolist(), *np.flatnonzero(at_home)[[0, -1]].tolist())
+    return "\n".join(blocks[number].text for number in extent if is_kept[number])
+
+
+def _heaviest_home(blocks: tuple[Block, ...], measures: np.recarray) -> list[bool]:
+    """Whether each block is in the heaviest box of the heaviest home, or in a sibling with text as much its own.
+
+    A box weighs the words that are neither links nor shared. Squares favour one long box over many short ones.
+    """
+    boxes = [(block.article, block.home, block.box) for block in blocks]
+    own, total, homes = Counter[tuple](), Counter[tuple](), Counter[tuple]()
+    for box, block, own_words, words in zip(boxes, blocks, measures.own_words.tolist(), measures.words.tolist()):
+        own[box] += own_words * (1 - block.link_share)
+        total[box] += words
+    headings = zip(boxes[1:], blocks, measures.is_site_wide.tolist())
+    favoured = {box for box, before, is_site_wide in headings if before.heading == 1 and not is_site_wide}
+    for box, words in own.items():
+        homes[box[:2]] += (words * (_ARTICLE_BONUS if box[0] else 1) * (_HEADLINE_BONUS if box in favoured else 1)) ** 2
+    best = max(own, key=lambda box: (homes[box[:2]], box in favoured, own[box]))
+
+    anchor = boxes.index(best)
+    parents = list(accumulate(block.shared_depth < blocks[anchor].depth - 1 for block in blocks))
+    alike = {box for box in own if box[:2] == best[:2] and 2 * own[box] * total[best] >= own[best] * total[box]}
+    return [box in alike and parent == parents[anchor] for box, parent in zip(boxes, parents)]
+
+
+def _extent(blocks: tuple[Block, ...], is_kept: list[bool], first: int, last: int) -> range:
+    """Widen a home's blocks back to their headline, and forward within the box that holds both.
+
+    The way forward ends at a heading of the template, and at boxes within boxes, which is how comments are listed.
+    """
+    article, depth = blocks[first].article, blocks[first].depth
+    headlines = [n for n in range(last + 1) if blocks[n].heading == 1 and is_kept[n]]
+    in_article = [n for n in range(first) if article and blocks[n].article == article]
+    first = min([first, *headlines[-1:], *in_article])
+    shared_depth = min([depth, *(block.shared_depth for block in blocks[first + 1 : last + 1])])
+
+    def belongs(block: Block) -> bool:
+        if article:
+            return block.article == article
+        return block.shared_depth >= shared_depth and block.depth <= max(depth, shared_depth + 1) and not block.article
+
+    stops = (n for n in range(last + 1, len(blocks)) if not belongs(blocks[n]) or blocks[n].heading and not is_kept[n])
+    stop = next(stops, len(blocks))
+    heads_what_is_left_out = last + 1 < stop < len(blocks) and blocks[stop - 1].heading > 0 and not article
+    return range(first, stop - heads_what_is_left_out)

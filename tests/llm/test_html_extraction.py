@@ -17,7 +17,7 @@ from tests.llm.made_up import edited, prose, with_clashing_columns
 
 MENU = "".join(f'<li><a href="/{n}">{prose(2, 700 + n)}</a>' for n in range(6))
 
-# The same site with telling markup, with meaningless classes, with boxes as paragraphs, and laid out by a table.
+# The same site with telling markup, with meaningless classes, with boxes as paragraphs, in parts, and in a table.
 LAYOUTS = {
     "labelled": """<header><h1>Site</h1><nav><ul>{menu}</ul></nav></header><div id="cookie-bar">{notice}</div>
         <main class="has-sidebar"><article><header><h1>{title}</h1><p>By Ann</p></header><p>{a}<div class="ad">{advert}
@@ -29,6 +29,9 @@ LAYOUTS = {
         <div class="i"><p>{about}</p></div><div class="o">{legal}</div>""",
     "boxes": """<div><ul>{menu}</ul></div><div>{notice}</div><div class="x"><div>{title}</div><div>{a}</div>
         <div>{heading}</div><div>{b}</div><div>{item}</div><div>{c}</div></div><div>{about}</div><div>{legal}</div>""",
+    "parts": """<div class="k">{notice}</div><div class="m"><h1>{title}</h1><div class="n"><p>{a}</p></div>
+        <div class="t">{advert}</div><div class="v"><h2>{heading}</h2><p>{b}</p><ul><li>{item}</ul></div>
+        <div class="z"><p>{c}</p></div><div class="y"><div><p>{comment} {comment} {comment}</p></div></div></div>""",
     "table": """<table><tr><td><ul>{menu}</ul><p>{notice}<td><h1>{title}</h1><p>{a}<h2>{heading}</h2><p>{b}
         <ul><li>{item}</ul><p>{c}<td><p>{about}<tr><td>{legal}</table>""",
 }
@@ -58,10 +61,11 @@ def test_the_suffix_array_finds_what_comparing_all_windows_finds(pages, depth):
         ('<script>var t="</p><p>no";</script><STYLE>p{}</STYLE><!-- <p>no --><P title="a>b">yes', ["yes"]),
         ("<p>1 < 2 and 3 > 2<br>next<p hidden>no<p style='display: none'>no", ["1 < 2 and 3 > 2", "next"]),
         ("</div><nav><p>no</div></nav><ul><li>one<li>two</ul><p>cut<a href=", ["one", "two", "cut"]),
-        ('<form><p>no</p><article><p>yes <span class="share">no</span></article></form><svg/>end', ["yes", "end"]),
+        ('<form>no</form><p class="c3ad9f">yes <span class="ad2">no</span></p><svg/>end', ["yes", "end"]),
+        ('<div class="sidebar-left"><h1>title</h1><p>the body<aside>no</aside></div>', ["title", "the body"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=["inline", "opaque", "hidden", "broken", "furniture", "deep"],
+    ids=["inline", "opaque", "hidden", "broken", "furniture", "wrapper", "deep"],
 )
 def test_blocks(page, expected):
     assert [block.text for block in page_blocks(page)] == expected
@@ -111,4 +115,5 @@ def test_odd_pages_and_none(spark):
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"]))
     texts = ["kept", "", "", "", *[long] * 6]
     assert_same_rows(extract_main_text(pages).collect(), [(*row[:2], text) for row, text in zip(rows, texts)])
+    assert extract_main_text(pages, part_pages=2).count() == len(rows)
     assert extracted(spark, []) == {}
