@@ -18,7 +18,7 @@ from odograph.llm.arrays import mix, starts_run, window_hashes, word_hashes
 from odograph.llm.batches import Columns, flat_bytes, map_slices, text_function
 from odograph.llm.corpus import KEY
 from odograph.llm.partenum import PartEnum
-from odograph.llm.set_links import linked_components
+from odograph.llm.set_links import linked_components, similar_pairs
 from odograph.operators.components import connected_components
 from odograph.operators.kernels import Arrays, apply_to_batches
 from odograph.operators.ranking import first_per_key
@@ -50,9 +50,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     texts = _grouped_texts(docs, shingle_words, threshold)
     firsts = first_per_key(texts, ["root"], [F.asc_nulls_last("doc_id"), "digest"], 1)
-    rows = corpus.packed(docs).join(firsts.select(*KEY, F.lit(True).alias("is_first")), KEY, "left")
+    once = first_per_key(corpus.packed(docs), KEY, KEY, 1)
+    rows = once.join(firsts.select(*KEY, F.lit(True).alias("is_first")), KEY, "left")
     is_blank = ~F.coalesce("record.text", F.lit("")).rlike(corpus.WORD)
-    return first_per_key(rows.where(F.col("is_first") | is_blank), KEY, ["is_first"], 1).select("record.*")
+    return rows.where(F.col("is_first") | is_blank).select("record.*")
+
+
+def near_duplicate_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two different texts, once: ``doc_id``, ``other_doc_id`` and their ``jaccard`` similarity.
+
+    Equal texts are represented by their least id. Unlike the groups, the links among n near copies may grow as n².
+    """
+    exact = _exact(threshold)
+    with temporary_tables(docs.sparkSession) as keep:
+        texts = _distinct_texts(docs, shingle_words)
+        pairs, ids = similar_pairs(_candidate_sets(texts, shingle_words, exact), exact), texts.select("node", "doc_id")
+        named = pairs.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
+        ends = F.array_sort(F.array("id_a", "id_b"))
+        return keep(named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), "jaccard"))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -71,30 +86,46 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 def _grouped_texts(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each distinct text's ``digest``, ``n_shingles`` and ``root``, with the ``doc_id`` and key of its first row."""
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and shingles need at least one word")
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    exact = _exact(threshold)
+    with temporary_tables(docs.sparkSession) as keep:
+        texts = _distinct_texts(docs, shingle_words)
+        roots = linked_components(_candidate_sets(texts, shingle_words, exact), exact)
+        grouped = texts.drop("text").join(roots, "node", "left")
+        return keep(grouped.withColumn("root", F.coalesce("root", "node")).drop("node"))
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _distinct_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table that makes each ``text`` a ``node``."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
 
     def sizes(texts: pa.Array) -> list[int]:
         return [len(features) for features in shingle_sets(texts, shingle_words)]
 
+    distinct = docs.groupBy(corpus.text().alias("text")).agg(F.min("doc_id").alias("doc_id"))
+    sized = distinct.withColumn("n_shingles", text_function(sizes, "long")("text"))
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(sized.select("*", *corpus.key_columns(), _digest(), node))
+
+
+def _candidate_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """A stored table of the ``features`` of the nodes that share a signature, and the ``cluster`` that this forms."""
+
     def signed_sets(texts: pa.Array) -> list[np.ndarray]:
         return [features.view(np.int64) for features in shingle_sets(texts, shingle_words)]
 
-    with temporary_tables(docs.sparkSession) as keep:
-        distinct = docs.groupBy(corpus.text().alias("text")).agg(F.min("doc_id").alias("doc_id"))
-        sized = distinct.withColumn("n_shingles", text_function(sizes, "long")("text"))
-        node = F.monotonically_increasing_id().alias("node")
-        texts = materialize(sized.select("*", *corpus.key_columns(), _digest(), node))
-
-        sign = partial(_signed, shingle_words, PartEnum(exact_threshold))
-        worded = texts.where("n_shingles > 0").select("node", "text")
-        clusters = connected_components(_candidate_edges(map_slices(worded, "text", sign, "node long, signature long")))
-        features = text_function(signed_sets, "array<long>")("text").alias("features")
-        sets = materialize(worded.join(clusters, "node").select("node", F.col("root").alias("cluster"), features))
-
-        grouped = texts.drop("text").join(linked_components(sets, exact_threshold), "node", "left")
-        return keep(grouped.withColumn("root", F.coalesce("root", "node")).drop("node"))
+    worded = texts.where("n_shingles > 0").select("node", "text")
+    sign = partial(_signed, shingle_words, PartEnum(threshold))
+    signatures = map_slices(worded, "text", sign, "node long, signature long")
+    candidates = worded.join(connected_components(_candidate_edges(signatures)), "node")
+    features = text_function(signed_sets, "array<long>")("text").alias("features")
+    return materialize(candidates.select("node", F.col("root").alias("cluster"), features))
 
 
 def _signed(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> Columns:

@@ -1,15 +1,17 @@
 """The exact check of a similarity join: which sets of a cluster of candidates are really connected.
 
 Each set travels once, to a task that holds a bounded block of its cluster and returns only a spanning forest. Pairs
-never become rows. Two things make a cluster larger than a block:
+never become rows unless they are asked for. Two things make a cluster larger than a block:
 
 * Boilerplate lets unrelated sets meet. Such a cluster falls apart when it is split by its sets' rarest features.
 * A text has very many near copies. Each block then also gets the cluster's most typical set, which connects the
   blocks at a linear cost. Only sets that stay outside of that core are held against all other blocks.
+
+A frame of *sets* has a ``node`` that is not negative, distinct ``features``, and a ``cluster`` that similar sets share.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +21,57 @@ from pyspark.sql import functions as F
 from odograph.llm.arrays import ranges
 from odograph.llm.batches import Columns, flat_lists, map_groups
 from odograph.operators.components import connected_components
-from odograph.operators.skew import as_lookup
-from odograph.storage.scratch import materialize, materialize_counted
+from odograph.operators.skew import as_lookup, heavy_keys, light_rows
+from odograph.storage.scratch import materialize
+
+# About the size of a block. It changes no result.
+BLOCK_FEATURES = 2**15
 
 # What a set costs in a block besides its features.
-_SET_OVERHEAD = 64
+_SET_OVERHEAD = 256
 
+_MEETING = ["cluster", "probing", "probed"]
 
-def linked_components(sets: DataFrame, threshold: Fraction, block_features: int = 2**15) -> DataFrame:
-    """``node`` and ``root`` of the ``sets`` that have a Jaccard similarity of ``threshold`` or more with another.
 
-    ``sets`` has a ``node`` that is not negative, distinct ``features``, and a ``cluster`` that similar sets share.
-    ``block_features`` is about the size of a block, and does not change the result.
-    """
-    load = F.size("features") + _SET_OVERHEAD
-    loads = sets.groupBy("cluster").agg(F.sum(load).alias("load"))
-    large, count = materialize_counted(loads.where(F.col("load") > block_features).select("cluster"))
-    whole = sets.join(large, "cluster", "left_anti").withColumn("block", F.lit(0))
-    if not count:
-        return connected_components(_links_within_blocks(whole, threshold))
-
-    crowd = materialize(_split_by_rare_features(sets.join(large, "cluster", "left_semi"), threshold))
-    typical = F.max_by("node", F.struct("typicality", "node")).alias("typical")
-    plans = crowd.groupBy("cluster").agg(F.ceil(F.sum(load) / block_features).alias("blocks"), typical)
-    crowd = materialize(crowd.join(as_lookup(plans), "cluster"))
-    own_block = F.array(_dealt(F.col("blocks")))
-    blocks = F.when(F.col("node") == F.col("typical"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    dealt = crowd.withColumn("block", F.explode(blocks)).select(*whole.columns)
-    roots = connected_components(_links_within_blocks(whole.unionByName(dealt), threshold))
-
-    spread = crowd.where("blocks > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links, count = materialize_counted(_links_of_outliers(materialize(spread), load, threshold, block_features))
-    return connected_components(links.union(roots.select("node", "root"))) if count else roots
+def linked_components(sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES) -> DataFrame:
+    """``node`` and ``root`` of the ``sets`` that have a Jaccard similarity of ``threshold`` or more with another."""
+    small, crowd = _by_size(sets, threshold, block_features)
+    if crowd is None:
+        return connected_components(_links([small], threshold))
+
+    is_typical, all_blocks = F.col("node") == F.col("typical"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = crowd.withColumn("block", F.explode(F.when(is_typical, all_blocks).otherwise(F.array("block"))))
+    roots = connected_components(_links([small, dealt.withColumn("met", F.col("block"))], threshold))
+
+    spread = crowd.where("blocks > 1").drop("root").join(roots, "node", "left")
+    outliers = _outliers_meeting_all(spread.withColumn("root", F.coalesce("root", "node")), block_features)
+    return connected_components(_links([outliers], threshold).select("a", "b").union(roots.select("node", "root")))
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES) -> DataFrame:
+    """Each pair of nodes ``a`` and ``b`` whose ``jaccard`` similarity is ``threshold`` or more, once."""
+    small, crowd = _by_size(sets, threshold, block_features)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return _links([small] if crowd is None else [small, crowd.withColumn("met", every_block)], threshold, every=True)
+
+
+def _by_size(sets: DataFrame, threshold: Fraction, block_features: int) -> tuple[DataFrame, DataFrame | None]:
+    """The clusters that are one block, and the others, refined and dealt into ``blocks``; None if there are none."""
+    large = heavy_keys(sets, ["cluster"], weight=_load(), limit=block_features)
+    small = light_rows(sets, large).withColumns({"root": F.col("node"), "block": F.lit(0), "met": F.lit(0)})
+    if large is None:
+        return small, None
+    members = _split_by_rare_features(large.only(sets), threshold)
+    plans = members.groupBy("cluster").agg(
+        F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / block_features).alias("blocks"),
+        F.max_by("node", F.struct("typicality", "node")).alias("typical"),
+    )
+    crowd = sets.drop("cluster").join(members.join(as_lookup(plans), "cluster"), "node")
+    return small, materialize(crowd).withColumns({"root": F.col("node"), "block": _dealt(F.col("blocks"))})
 
 
 def _split_by_rare_features(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that may have a partner, in finer clusters, with their ``typicality``.
+    """The nodes that may have a partner, with a finer ``cluster``, their ``size`` and their ``typicality``.
 
     A set shares all but a few of its features with a partner. With the features ordered by frequency, the first
     one that they share is therefore among the first few of both.
@@ -64,68 +81,69 @@ def _split_by_rare_features(sets: DataFrame, threshold: Fraction) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "feature")
     ranked = held.join(as_lookup(shared), "feature").withColumn("rank", F.row_number().over(commonest_first))
     is_rare = F.col("rank").cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
-    rare = materialize(ranked.where(is_rare).select("node", "feature", "frequency"))
+    rare = materialize(ranked.where(is_rare).drop("rank"))
 
     as_node = F.col("feature").bitwiseOR(F.lit(-(2**63)))
     clusters = connected_components(rare.select(F.col("node").alias("a"), as_node.alias("b")))
-    members = rare.groupBy("node").agg(F.sum("frequency").alias("typicality")).join(clusters, "node")
-    return sets.drop("cluster").join(members.withColumnRenamed("root", "cluster"), "node")
-
+    members = rare.groupBy("node", "size").agg(F.sum("frequency").alias("typicality"))
+    return members.join(clusters.withColumnRenamed("root", "cluster"), "node")
 
-def _links_within_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    block = F.col("block")
-    return _links(sets.withColumns({"root": F.col("node"), "probing": block, "probed": block}), threshold)
 
-
-def _links_of_outliers(sets: DataFrame, load: Column, threshold: Fraction, block_features: int) -> DataFrame:
-    """Hold each block of the sets outside a cluster's core against itself, the later ones and those of the core."""
+def _outliers_meeting_all(sets: DataFrame, block_features: int) -> DataFrame:
+    """Deal the sets outside a cluster's core into blocks of their own, which meet each other and those of the core."""
     cores = sets.where("node = typical").select("cluster", F.col("root").alias("core"))
     sets = sets.join(cores, "cluster").withColumn("is_outlier", F.col("root") != F.col("core"))
     is_outlier, outer, inner = F.col("is_outlier"), F.col("outer_blocks"), F.col("inner_blocks")
     counts = sets.groupBy("cluster").agg(
-        F.ceil(F.sum(F.when(is_outlier, load)) / block_features).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(~is_outlier, load)) / block_features).alias("inner_blocks"),
+        F.ceil(F.sum(F.when(is_outlier, _load())) / block_features).alias("outer_blocks"),
+        F.ceil(F.sum(F.when(~is_outlier, _load())) / block_features).alias("inner_blocks"),
     )
     sets = sets.join(as_lookup(counts.where(outer > 0)), "cluster")
     sets = sets.withColumn("block", F.when(is_outlier, _dealt(outer)).otherwise(outer + _dealt(inner)))
     met = F.sequence(F.lit(0), F.when(is_outlier, outer + inner).otherwise(outer) - 1)
-    sets = sets.withColumn("met", F.explode(met))
-    sets = sets.withColumns({"probing": F.least("block", "met"), "probed": F.greatest("block", "met")})
-    return _links(sets, threshold)
+    return sets.withColumn("met", F.explode(met))
+
+
+def _load() -> Column:
+    return F.size("features") + _SET_OVERHEAD
 
 
 def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    meeting = ["cluster", "probing", "probed"]
-    rows = sets.select(*meeting, "block", "node", "root", "features")
-    return map_groups(rows, meeting, partial(_spanning_links, threshold), "a long, b long")
+def _links(frames: list[DataFrame], threshold: Fraction, every: bool = False) -> DataFrame:
+    """Hold each ``block`` against the one that it has ``met``."""
+    sides = F.least("block", "met").alias("probing"), F.greatest("block", "met").alias("probed")
+    rows = (sets.select("cluster", *sides, "block", "node", "root", "features") for sets in frames)
+    compare = partial(_compare, threshold, every)
+    return map_groups(reduce(DataFrame.union, rows), _MEETING, compare, "a long, b long, jaccard double")
 
 
-def _spanning_links(threshold: Fraction, sets: pa.Table) -> Columns:
-    """Links from the probing block to the probed one, leaving out those between sets that are already connected."""
+def _compare(threshold: Fraction, every: bool, sets: pa.Table) -> Columns:
+    """Links from the probing block to the probed one: ``every`` one, or only those that connect different roots."""
     features, bounds = flat_lists(sets["features"])
     distinct, features = np.unique(features, return_inverse=True)
-    nodes, roots, sizes = sets["node"].to_numpy(), sets["root"].to_numpy().copy(), np.diff(bounds)
-    blocks = sets["block"].to_numpy()
+    nodes, roots, blocks = (sets[name].to_numpy().copy() for name in ("node", "root", "block"))
     probes, targets = (np.flatnonzero(blocks == sets[side][0].as_py()) for side in ("probing", "probed"))
+    sizes = np.diff(bounds)
     target_features = features[ranges(bounds[targets], sizes[targets])]
     target_starts = np.cumsum(sizes[targets]) - sizes[targets]
 
-    links: dict[str, list[int]] = {"a": [], "b": []}
+    links: dict[str, list] = {"a": [], "b": [], "jaccard": []}
     for probe in probes:
-        is_apart = roots[targets] != roots[probe]
-        if not is_apart.any():
+        is_open = (roots[targets] != roots[probe]) & ((blocks[targets] != blocks[probe]) | (targets > probe))
+        if not is_open.any():
             continue
         is_held = np.zeros(len(distinct), np.int32)
         is_held[features[bounds[probe] : bounds[probe + 1]]] = 1
         common = np.add.reduceat(is_held[target_features], target_starts, dtype=np.int64)
-        is_similar = common * threshold.denominator >= (sizes[probe] + sizes[targets] - common) * threshold.numerator
-        partners = targets[is_apart & is_similar]
-        reached, first = np.unique(roots[partners], return_index=True)
-        links["a"] += [nodes[probe]] * len(reached)
-        links["b"] += nodes[partners[first]].tolist()
-        roots[np.isin(roots, reached)] = roots[probe]
+        union = sizes[probe] + sizes[targets] - common
+        linked = np.flatnonzero(is_open & (common * threshold.denominator >= union * threshold.numerator))
+        if linked.size and not every:
+            reached, first = np.unique(roots[targets[linked]], return_index=True)
+            roots[np.isin(roots, reached)], linked = roots[probe], linked[first]
+        links["a"] += [nodes[probe]] * len(linked)
+        links["b"] += nodes[targets[linked]].tolist()
+        links["jaccard"] += (common[linked] / union[linked]).tolist()
     return links

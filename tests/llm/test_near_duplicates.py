@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from odograph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from odograph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from odograph.llm.partenum import PartEnum
 from odograph.llm.set_links import linked_components
 from tests.comparing import assert_same_rows
@@ -76,6 +76,15 @@ def test_a_crowd_of_near_copies_a_chain_and_shared_boilerplate(spark):
     assert_as_by_comparing_all_pairs(documents(spark, enumerate(texts)), 5, 0.8)
 
 
+def test_all_links_between_different_texts_are_listed_once(spark):
+    texts = [edited(prose(200, 1), 1 + n % 4, n) for n in range(300)] + [prose(90, 2), edited(prose(90, 2), 1, 0)]
+    sets = [set(zip(*(text.split()[shift:] for shift in range(5)))) for text in texts]
+    measured = ((i, j, Fraction(len(a & b), len(a | b))) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    expected = [(i, j, float(jaccard)) for i, j, jaccard in measured if jaccard >= Fraction(4, 5)]
+    assert_same_rows(near_duplicate_links(documents(spark, enumerate(texts * 2))).collect(), expected)
+    assert len(expected) > 10_000
+
+
 def test_tiny_blocks_lose_no_link(spark):
     chance = random.Random(1)
     sets = [set(chance.sample(range(26), chance.randint(14, 19))) for _ in range(150)]
