@@ -25,13 +25,15 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 SLICE_BYTES = 2**16
 
 
-def map_slices(rows: DataFrame, by: str, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """The rows that ``kernel`` makes of each slice; slices are measured by the bytes in the column ``by``."""
+def map_slices(
+    rows: DataFrame, by: str, kernel: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows that ``kernel`` makes of each slice, which has about ``size`` bytes in the column ``by``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch[by]):
+            for part in slices(batch[by], size):
                 yield pa.record_batch(dict(kernel(batch[part])), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -52,7 +54,7 @@ def text_function(kernel: Callable[..., pa.Array | np.ndarray | list], result_ty
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = [pa.array(kernel(*(column[part] for column in columns)), arrow_type) for part in _slices(columns[0])]
+        results = [pa.array(kernel(*(column[part] for column in columns)), arrow_type) for part in slices(columns[0])]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)
@@ -71,7 +73,8 @@ def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    slice_no = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``size`` bytes."""
+    slice_no = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(slice_no, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))

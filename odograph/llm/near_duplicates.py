@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from odograph.llm import corpus
 from odograph.llm.arrays import mix, starts_run, window_hashes, word_hashes
-from odograph.llm.batches import Columns, flat_bytes, map_slices, text_function
+from odograph.llm.batches import Columns, flat_bytes, map_slices, slices, text_function
 from odograph.llm.corpus import KEY
 from odograph.llm.partenum import PartEnum
 from odograph.llm.set_links import linked_components, similar_pairs
 from odograph.operators.components import connected_components
-from odograph.operators.kernels import Arrays, apply_to_batches
 from odograph.operators.ranking import first_per_key
 from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize, temporary_tables
 
-_SALTED_ROWS = 2**19
+# Frequent signatures are combined over this much text before they are shuffled.
+_COMBINED_BYTES = 2**22
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -122,31 +122,23 @@ def _candidate_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -
 
     worded = texts.where("n_shingles > 0").select("node", "text")
     sign = partial(_signed, shingle_words, PartEnum(threshold))
-    signatures = map_slices(worded, "text", sign, "node long, signature long")
+    signatures = map_slices(worded, "text", sign, "node long, signature long", _COMBINED_BYTES)
     candidates = worded.join(connected_components(_candidate_edges(signatures)), "node")
     features = text_function(signed_sets, "array<long>")("text").alias("features")
     return materialize(candidates.select("node", F.col("root").alias("cluster"), features))
 
 
 def _signed(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> Columns:
-    signatures = [scheme.signatures(features) for features in shingle_sets(texts["text"], shingle_words)]
-    nodes = np.repeat(texts["node"].to_numpy(), [len(found) for found in signatures])
-    return {"node": nodes, "signature": np.concatenate(signatures).view(np.int64)}
+    """Only the first of these nodes with a signature keeps it. The others meet that node under a salted one.
 
-
-def _candidate_edges(signatures: DataFrame) -> DataFrame:
-    """Edges that connect the nodes of each signature: one for each node, not one for each pair."""
-    salted = apply_to_batches(signatures, _salt_repeats, "node long, signature long", at_least=_SALTED_ROWS)
-    return salted.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("signature")).alias("b"))
-
-
-def _salt_repeats(rows: Arrays) -> Arrays:
-    """Let only the first of these nodes keep a signature. The others meet that node under a salted one.
-
-    However frequent a signature is, the task that it goes to gets one row from each such call.
+    However frequent a signature is, the task that it goes to thus gets one row from each call.
     """
-    order = np.argsort(rows["signature"], kind="stable")
-    nodes, signatures = rows["node"][order], rows["signature"][order]
+    sets = (features for part in slices(texts["text"]) for features in shingle_sets(texts["text"][part], shingle_words))
+    found = [scheme.signatures(features).view(np.int64) for features in sets]
+    signatures = np.concatenate(found)
+    order = np.argsort(signatures)
+    nodes, signatures = np.repeat(texts["node"].to_numpy(), list(map(len, found)))[order], signatures[order]
+
     is_first = starts_run(signatures)
     first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
     is_shared = ~(is_first & np.append(is_first[1:], True))
@@ -154,5 +146,10 @@ def _salt_repeats(rows: Arrays) -> Arrays:
     return {"node": np.append(nodes[is_first], nodes[is_shared]), "signature": np.append(signatures[is_first], salted)}
 
 
+def _candidate_edges(signatures: DataFrame) -> DataFrame:
+    """Edges that connect the nodes of each signature: one for each node, not one for each pair."""
+    return signatures.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("signature")).alias("b"))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(corpus.text(), 256)).alias("digest")
