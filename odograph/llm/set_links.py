@@ -39,8 +39,8 @@ def linked_components(sets: DataFrame, threshold: Fraction, block_features: int
     if crowd is None:
         return connected_components(_links([small], threshold))
 
-    is_typical, all_blocks = F.col("node") == F.col("typical"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = crowd.withColumn("block", F.explode(F.when(is_typical, all_blocks).otherwise(F.array("block"))))
+    is_typical = F.col("node") == F.col("typical")
+    dealt = crowd.withColumn("block", F.explode(F.when(is_typical, _all_blocks()).otherwise(F.array("block"))))
     roots = connected_components(_links([small, dealt.withColumn("met", F.col("block"))], threshold))
 
     spread = crowd.where("blocks > 1").drop("root").join(roots, "node", "left")
@@ -51,7 +51,7 @@ def linked_components(sets: DataFrame, threshold: Fraction, block_features: int
 def similar_pairs(sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES) -> DataFrame:
     """Each pair of nodes ``a`` and ``b`` whose ``jaccard`` similarity is ``threshold`` or more, once."""
     small, crowd = _by_size(sets, threshold, block_features)
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    every_block = F.explode(_all_blocks())
     return _links([small] if crowd is None else [small, crowd.withColumn("met", every_block)], threshold, every=True)
 
 
@@ -91,19 +91,32 @@ def _split_by_rare_features(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _outliers_meeting_all(sets: DataFrame, block_features: int) -> DataFrame:
     """Deal the sets outside a cluster's core into blocks of their own, which meet each other and those of the core."""
-    cores = sets.where("node = typical").select("cluster", F.col("root").alias("core"))
-    sets = sets.join(cores, "cluster").withColumn("is_outlier", F.col("root") != F.col("core"))
+    cores = sets.where("node = typical").select("cluster", "blocks", F.col("root").alias("core"))
+    sets = _joined_by_block(sets, cores).withColumn("is_outlier", F.col("root") != F.col("core"))
     is_outlier, outer, inner = F.col("is_outlier"), F.col("outer_blocks"), F.col("inner_blocks")
-    counts = sets.groupBy("cluster").agg(
+    counts = sets.groupBy("cluster", "blocks").agg(
         F.ceil(F.sum(F.when(is_outlier, _load())) / block_features).alias("outer_blocks"),
         F.ceil(F.sum(F.when(~is_outlier, _load())) / block_features).alias("inner_blocks"),
     )
-    sets = sets.join(as_lookup(counts.where(outer > 0)), "cluster")
+    sets = _joined_by_block(sets, counts.where(outer > 0))
     sets = sets.withColumn("block", F.when(is_outlier, _dealt(outer)).otherwise(outer + _dealt(inner)))
     met = F.sequence(F.lit(0), F.when(is_outlier, outer + inner).otherwise(outer) - 1)
     return sets.withColumn("met", F.explode(met))
 
 
+def _joined_by_block(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Join the sets with their cluster's row, of which each of its ``blocks`` gets a copy.
+
+    A join on the cluster alone would bring all its sets to one task, and Spark would then also compare them there.
+    """
+    copies = clusters.withColumn("block", F.explode(_all_blocks())).drop("blocks")
+    return sets.join(copies.hint("merge"), ["cluster", "block"])
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
 def _load() -> Column:
     return F.size("features") + _SET_OVERHEAD
 

@@ -1,12 +1,15 @@
 import math
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from odograph.llm import set_links
 from odograph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from odograph.llm.partenum import PartEnum
 from odograph.llm.set_links import linked_components
@@ -95,6 +98,19 @@ def test_tiny_blocks_lose_no_link(spark):
     assert len(groups) > 3
 
 
+def test_no_task_gets_a_whole_large_cluster_even_without_broadcasts(strained, capsys):
+    sets = strained(10**6).range(40).selectExpr("id AS node", "sequence(id, id + 19) AS features", "0L AS cluster")
+    with mock.patch.object(set_links, "connected_components", wraps=set_links.connected_components) as connecting:
+        found = linked_components(sets, Fraction(4, 5), block_features=1000).collect()
+    assert len(found) == 40 and len({row.root for row in found}) == 1
+
+    (last_links,) = connecting.call_args.args
+    last_links.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(cluster#\w+, probing#\w+, probed#\w+,", plan)
+    assert not re.search(r"Join \[cluster#\w+\]", plan)
+
+
 def test_one_row_of_each_group_stays(spark, odd_docs):
     assert_same_rows(drop_near_duplicates(odd_docs).collect(), set(odd_docs.collect()))
     text = prose(300, 1)
