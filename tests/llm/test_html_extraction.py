@@ -99,6 +99,16 @@ def test_repeats_count_only_within_a_host(spark):
     assert extracted(spark, pages("h{}.example".format)) == {n: f"{prose(40, n)}\n{prose(20, 99)}" for n in range(8)}
 
 
+def test_a_large_host_is_spread_over_tasks_even_without_broadcasts(strained):
+    session = strained(10**6)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(40, n)}") for n in range(40)]
+    texts = extract_main_text(session.createDataFrame(rows, SCHEMAS["pages"]), part_pages=2)
+    found = texts.selectExpr("text", "spark_partition_id() AS task").collect()
+    assert sorted(row.text for row in found) == sorted(prose(40, n) for n in range(40))
+    assert len({row.task for row in found}) > 1
+
+
 def test_the_articles_of_the_sample_pages(spark, training_dir):
     expected = []
     for page in read_table(spark, training_dir, "pages").collect():
