@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 _VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Readers drop this character at the start of a file. Named as the comment sign, it is quoted where it opens a row.
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -27,5 +30,5 @@ class CsvFolder:
 
 def write_csv(rows: DataFrame, folder: str, header: bool = True) -> CsvFolder:
     """Write a folder of CSV parts in the rows' order. An existing folder is an error and stays untouched."""
-    rows.write.mode("errorifexists").options(header=header, **_VERBATIM).csv(folder)
+    rows.write.mode("errorifexists").options(header=header, comment=_BYTE_ORDER_MARK, **_VERBATIM).csv(folder)
     return CsvFolder(folder, rows.schema, header)

@@ -104,6 +104,13 @@ def test_csv_round_trip_is_exact(spark, tmp_path, header):
     assert_same_rows(write_csv(modes, f"{tmp_path}/modes", header).read(spark).collect(), modes.collect())
 
 
+@pytest.mark.parametrize("first", ["\ufeffwalk", "\ufeff", "#walk"])
+def test_the_first_row_of_a_csv_part_without_a_header_stays_verbatim(spark, tmp_path, first):
+    rows = [(first,), ("bus",)]
+    written = write_csv(frame(spark, "label string", rows).coalesce(1), f"{tmp_path}/modes", header=False)
+    assert written.read(spark).collect() == rows
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored, even = materialize_counted(spark.range(5), counting=F.expr("id % 2 = 0"))
     assert (stored.count(), even) == (5, 3)
