@@ -49,6 +49,18 @@ def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], Co
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    rows: DataFrame, others: DataFrame, keys: list[str], kernel: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for a kernel that also takes the ``others`` with the group's keys."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table, other_group: pa.Table) -> pa.Table:
+        return pa.table(dict(kernel(group, other_group)), schema=arrow_schema)
+
+    return rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def text_function(kernel: Callable[..., pa.Array | np.ndarray | list], result_type: str) -> Callable[..., Column]:
     """A column function from a kernel that gives one value per row. Its first argument is the text."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

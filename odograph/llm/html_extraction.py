@@ -4,6 +4,9 @@ The token streams of a host's pages are concatenated, and a suffix array finds t
 several distinct pages. The article is the part of a page with the most text of its own. Blocks that the host's
 template covers are removed, and the unique runs stay. Markup settles what repetition cannot: scripts and labelled
 furniture, such as reader comments, go before the pages are shuffled.
+
+A large host is dealt into parts with a suffix array each. Its blocks are also counted over all parts, so that the
+template of a small section is found even if no two of its pages meet in one.
 """
 
 from collections import Counter
@@ -12,15 +15,16 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm.arrays import mix, owners, ranges, section_sums, sliding, starts_run, word_hashes
-from odograph.llm.batches import Columns, flat_bytes, map_groups, text_function
+from odograph.llm.batches import Columns, flat_bytes, map_cogroups, text_function
 from odograph.llm.html_blocks import BLOCK_SCHEMA, Block, page_blocks
 from odograph.operators.running import COPY_NO, with_copy_no
-from odograph.operators.skew import KEY_ROWS, heavy_keys
-from odograph.storage.scratch import materialize
+from odograph.operators.skew import KEY_ROWS, as_lookup, heavy_keys
+from odograph.storage.scratch import materialize, temporary_tables
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -37,6 +41,8 @@ _FEW_PAGES, _SEVERAL_PAGES = 3, 5
 # first box that follows the headline.
 _ARTICLE_BONUS, _HEADLINE_BONUS = 4, 4
 
+_PART = ["host", "part"]
+
 
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 8, part_pages: int = 256, part_bytes: int = 2**24
@@ -44,28 +50,18 @@ def extract_main_text(
     """One row per row of ``pages``: ``page_id``, ``url``, and the article's blocks in page order as lines of ``text``.
 
     Repeats count from ``min_tokens`` words and tags on. A host with over ``part_pages`` pages or ``part_bytes`` of
-    HTML is dealt by hash into parts of about that size, each with a suffix array of its own: a template shows in
-    all of them alike. Pages with equal blocks, repeated rows among them, count as one page, so copies keep their
+    HTML is dealt by hash into parts of about that size. Whole blocks are compared across the host, and runs within
+    blocks across a part. Pages with equal blocks, repeated rows among them, count as one page, so copies keep their
     article. Pages without a URL form one host. Null HTML, or a page without an article, gives an empty text.
     """
-    host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("long"), "url", host, F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    load = F.greatest(F.octet_length("html"), F.lit(part_bytes // part_pages)).alias("load")
-    loads = materialize(rows.select("host", "lot", load))
-    large = heavy_keys(loads, ["host"], weight=F.col("load"), limit=part_bytes)
-    if large is None:
-        rows = rows.withColumn("part", F.lit(0))
-    else:
-        rows = large.marked(with_copy_no(rows, heavy_keys(loads, ["lot"], weight=F.col("load"), limit=part_bytes)))
-        rows = rows.withColumn("part", F.pmod(F.xxhash64("lot", COPY_NO), F.ceil(F.col(KEY_ROWS) / part_bytes)))
 
     def read(texts: pa.Array) -> list[list[Block]]:
         return [page_blocks(text) for text in texts.to_pylist()]
 
+    rows = _in_parts(pages, part_pages, part_bytes)
     blocks = text_function(read, f"array<struct<{BLOCK_SCHEMA}>>")("html").alias("blocks")
-    parsed = rows.select("page_id", "url", "host", "part", blocks)
-    return map_groups(parsed, ["host", "part"], partial(_extract, min_tokens), "page_id long, url string, text string")
+    parsed, repeats = rows.select("page_id", "url", *_PART, blocks), _repeats_across_parts(rows)
+    return map_cogroups(parsed, repeats, _PART, partial(_extract, min_tokens), "page_id long, url string, text string")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,58 +86,113 @@ def page_spread(tokens: np.ndarray, page: np.ndarray, min_tokens: int) -> np.nda
     return sliding(np.maximum, np.append(np.ones(min_tokens - 1, np.int64), pages_of_rank[rank]), min_tokens)
 
 
-def _extract(min_tokens: int, pages: pa.Table) -> Columns:
+def _in_parts(pages: DataFrame, part_pages: int, part_bytes: int) -> DataFrame:
+    """The pages with their ``host`` and their ``part`` of it, which is null if the host fits a task."""
+    host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1)).alias("host")
+    rows = pages.select(F.col("page_id").cast("long"), "url", host, F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
+    load = F.greatest(F.octet_length("html"), F.lit(part_bytes // part_pages)).alias("load")
+    loads = materialize(rows.select("host", "lot", load))
+    large = heavy_keys(loads, ["host"], weight=F.col("load"), limit=part_bytes)
+    if large is None:
+        return rows.withColumn("part", F.lit(None).cast("long"))
+    rows = large.marked(with_copy_no(rows, heavy_keys(loads, ["lot"], weight=F.col("load"), limit=part_bytes)))
+    return rows.withColumn("part", F.pmod(F.xxhash64("lot", COPY_NO), F.ceil(F.col(KEY_ROWS) / part_bytes)))
+
+
+def _repeats_across_parts(rows: DataFrame) -> DataFrame:
+    """Each part's ``block`` digests that other parts have too, and the host's distinct ``pages`` that hold them."""
+
+    def read(texts: pa.Array) -> list[list[int]]:
+        return [list(map(_digest, page_blocks(text))) for text in texts.to_pylist()]
+
+    digests = text_function(read, "array<long>")("html").alias("digests")
+    with temporary_tables(rows.sparkSession) as keep:
+        pages = materialize(rows.where("part IS NOT NULL").select(*_PART, digests))
+        held = pages.select(*_PART, F.xxhash64("digests").alias("page"), F.explode("digests").alias("block"))
+        counts = held.groupBy("host", "block").agg(
+            F.count_distinct("page").alias("pages"), (F.min("part") < F.max("part")).alias("is_scattered")
+        )
+        repeated = as_lookup(counts.where("pages > 1 AND is_scattered").drop("is_scattered"))
+        return keep(held.drop("page").distinct().join(repeated, ["host", "block"]))
+
+
+def _digest(block: Block) -> int:
+    return xxhash.xxh3_64_intdigest(block.text.encode(), block.slot) >> 1
+
+
+def _extract(min_tokens: int, pages: pa.Table, repeats: pa.Table) -> Columns:
+    host_pages = dict(zip(repeats["block"].to_pylist(), repeats["pages"].to_pylist()))
     lists = pages["blocks"].combine_chunks()
     blocks = list(map(Block, *(field.to_pylist() for field in lists.flatten().flatten())))
     bounds = lists.offsets.to_numpy()
     contents = [tuple(blocks[start:stop]) for start, stop in pairwise(bounds - bounds[0])]
     distinct = list(dict.fromkeys(filter(None, contents)))
-    texts = dict(zip(distinct, _articles(distinct, min_tokens))) if distinct else {}
+    texts = dict(zip(distinct, _articles(distinct, host_pages, min_tokens))) if distinct else {}
     return {"page_id": pages["page_id"], "url": pages["url"], "text": [texts.get(page, "") for page in contents]}
 
 
-def _articles(pages: list[tuple[Block, ...]], min_tokens: int) -> list[str]:
+def _articles(pages: list[tuple[Block, ...]], host_pages: dict[int, int], min_tokens: int) -> list[str]:
+    """The texts of a part's distinct pages. ``host_pages`` counts the pages of the blocks that other parts have too."""
     blocks = [block for page in pages for block in page]
     page_bounds = np.cumsum([0, *map(len, pages)])
-    slots = np.array([block.slot for block in blocks])
+    spread, word_bounds = _word_spread(blocks, page_bounds, min_tokens)
+    sizes = np.diff(word_bounds)
+
+    is_repeated = section_sums(spread > 1, word_bounds) >= _MOST * sizes
+    copies = np.where(is_repeated, np.ceil(section_sums(spread, word_bounds) / sizes), 1)
+    in_host = np.array([host_pages.get(_digest(block), 1) for block in blocks])
+    host_copies = np.maximum(copies, in_host)
+    slot = np.unique([block.slot for block in blocks], return_inverse=True)[1]
+    slot_repeats = (np.bincount(slot, sizes * (host_copies > 1)) / np.bincount(slot, sizes))[slot]
+    slot_pages = np.bincount(np.unique(slot << 32 | owners(page_bounds)) >> 32)[slot]
+    # What fills its slot wherever that occurs is discounted twice, or on a few pages it could outweigh an article.
+    fills_slot = (host_copies > 1) & (copies >= _MOST * slot_pages)
+    columns = {
+        "words": sizes,
+        "own_words": np.where(fills_slot, sizes / host_copies**2, np.add.reduceat(1 / spread, word_bounds[:-1])),
+        "copies": copies,
+        "host_copies": host_copies,
+        "is_site_wide": copies >= max(_SEVERAL_PAGES, _MOST * len(pages)),
+        "slot_repeats": slot_repeats,
+    }
+    measures = np.rec.fromarrays(list(columns.values()), names=list(columns))
+    return [_article(page, measures[start:stop]) for page, (start, stop) in zip(pages, pairwise(page_bounds))]
+
+
+def _word_spread(blocks: list[Block], page_bounds: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``page_spread`` of each word of the blocks, and the blocks' bounds among the words."""
     words, word_bounds = word_hashes(*flat_bytes(pa.array([block.text for block in blocks], pa.large_string())))
     sizes = np.diff(word_bounds)
 
     # Each block follows its slot's token, which is repeated to make even a short block a long enough run.
     leads = np.maximum(min_tokens - sizes, 1)
-    tokens = np.repeat(mix(slots), leads + sizes)
+    tokens = np.repeat(mix(np.array([block.slot for block in blocks])), leads + sizes)
     token_bounds = np.r_[0, np.cumsum(leads + sizes)]
     places = ranges(token_bounds[:-1] + leads, sizes)
     tokens[places] = words
-    ends, numbers = token_bounds[page_bounds], np.arange(len(pages))
+    ends, numbers = token_bounds[page_bounds], np.arange(len(page_bounds) - 1)
     page = owners(ends)
     spread = page_spread(np.insert(tokens, ends[1:], mix(~numbers)), np.insert(page, ends[1:], numbers), min_tokens)
-    spread = spread[places + page[places]]
-
-    own_words = np.add.reduceat(1 / spread, word_bounds[:-1])
-    is_repeated = section_sums(spread > 1, word_bounds) >= _MOST * sizes
-    copies = np.where(is_repeated, np.ceil(section_sums(spread, word_bounds) / sizes), 1)
-    slot = np.unique(slots, return_inverse=True)[1]
-    slot_repeats = (np.bincount(slot, sizes * is_repeated) / np.bincount(slot, sizes))[slot]
-    is_site_wide = copies >= max(_SEVERAL_PAGES, _MOST * len(pages))
-    measures = np.rec.fromarrays(
-        [sizes, own_words, copies, is_site_wide, slot_repeats], names="words,own_words,copies,is_site_wide,slot_repeats"
-    )
-    return [_article(page, measures[start:stop]) for page, (start, stop) in zip(pages, pairwise(page_bounds))]
+    return spread[places + page[places]], word_bounds
 
 
 def _article(blocks: tuple[Block, ...], measures: np.recarray) -> str:
     """The text of one page: the home with the most words of its own and what belongs to it, less the boilerplate."""
     at_home = np.array(_heaviest_home(blocks, measures))
-    article, copies = blocks[at_home.argmax()].article, measures.copies
+    article = blocks[at_home.argmax()].article
     if measures.is_site_wide[at_home].all() and not article:
         return ""
 
     # An article that was published several times is repeated itself. Only what is repeated more often is boilerplate.
-    by_word = np.sort(np.repeat(copies[at_home], measures.words[at_home]))
-    repeats = measures.slot_repeats
-    in_template_slot = np.where(at_home, (repeats >= _MOST) & (copies >= _FEW_PAGES), repeats >= _MUCH)
-    is_boilerplate = (copies > by_word[len(by_word) // 4]) & (measures.is_site_wide | in_template_slot)
+    def above_article(copies: np.ndarray) -> np.ndarray:
+        by_word = np.sort(np.repeat(copies[at_home], measures.words[at_home]))
+        return copies > by_word[len(by_word) // 4]
+
+    repeats, host_copies = measures.slot_repeats, measures.host_copies
+    in_template_slot = np.where(at_home, (repeats >= _MOST) & (host_copies >= _FEW_PAGES), repeats >= _MUCH)
+    is_frequent = above_article(measures.copies) | above_article(host_copies)
+    is_boilerplate = is_frequent & (measures.is_site_wide | in_template_slot)
     is_linked = np.array([block.link_share > 0.5 for block in blocks])
     is_kept = ~is_boilerplate & ~(is_linked & (~at_home | (is_linked[at_home].all() and not article)))
     extent = _extent(blocks, is_kept.tolist(), *np.flatnonzero(at_home)[[0, -1]].tolist())

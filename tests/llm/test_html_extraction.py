@@ -99,6 +99,17 @@ def test_repeats_count_only_within_a_host(spark):
     assert extracted(spark, pages("h{}.example".format)) == {n: f"{prose(40, n)}\n{prose(20, 99)}" for n in range(8)}
 
 
+@pytest.mark.parametrize("part_pages", [1000, 10, 1])
+def test_the_template_of_a_small_section_goes_however_its_host_is_split(spark, part_pages):
+    section = f'<div class="s"><p>{prose(200, 1)}</div><div class="b"><p>{{}}<p class="n">{prose(12, 2)}</div>'
+    texts = {n: prose(40, 100 + n) for n in range(300)}
+    pages = {n: (section if n < 4 else '<div class="a"><p>{}</div>').format(text) for n, text in texts.items()}
+    for copy in range(300, 310):
+        texts[copy], pages[copy] = texts[0], pages[0]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in pages.items()]
+    assert extracted(spark, rows, part_pages=part_pages) == texts
+
+
 def test_a_large_host_is_spread_over_tasks_even_without_broadcasts(strained):
     session = strained(10**6)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
