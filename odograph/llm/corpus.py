@@ -54,6 +54,14 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(0)).alias("key_id"), F.xxhash64(doc_id, text()).alias("key_hash")]
 
 
+def known_if_empty(findings: DataFrame) -> DataFrame:
+    """A stored table of findings, which spares the documents the join if it has no rows.
+
+    Left alone, Spark drops such a join only after it has shuffled them, and then no longer splits a flood of copies.
+    """
+    return findings.limit(0) if findings.isEmpty() else findings
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``KEY`` and the whole row as the struct ``record``, where no name can clash with a working column."""
     return docs.select(*key_columns(), F.struct("*").alias("record"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from odograph.llm import corpus
 from odograph.llm.corpus import KEY
 from odograph.llm.spans import let
+from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize
 
 SECRET, IDENTIFIER, ENDPOINT, BORDER = "secret", "identifier", "endpoint", "border"
@@ -64,7 +65,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     one kind are leftmost and never overlap. A weak part that only repeats the span of an earlier pattern is left
     out. Null and empty texts have no findings, repeated rows each get the same, and no rows give no rows.
     """
-    parts = materialize(_parts(docs))
+    parts = corpus.known_if_empty(materialize(_parts(docs)))
     linked = _linked_parts(parts, reach).withColumn("linked", F.lit(True))
     marked = parts.join(linked, [*KEY, "pattern", "start"], "left").fillna({"linked": False})
     reported = marked.where(F.col("linked") | (F.col("pattern") < len(STRONG)))
@@ -72,7 +73,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     kind = F.lit([pattern.kind for pattern in _PATTERNS])[F.col("pattern")].alias("kind")
     ordered = F.sort_array(F.collect_list(F.struct("start", "pattern", "stop", kind, "linked")))
     found = reported.groupBy(*KEY).agg(F.transform(ordered, lambda one: one.dropFields("pattern")).alias("findings"))
-    rows = docs.select("doc_id", *corpus.key_columns()).join(found, KEY, "left")
+    rows = docs.select("doc_id", *corpus.key_columns()).join(as_lookup(found), KEY, "left")
     return rows.select("doc_id", F.coalesce("findings", F.array().cast(_FINDINGS_TYPE)).alias("findings"))
 
 

@@ -20,6 +20,7 @@ from odograph.llm import corpus
 from odograph.llm.batches import Columns, map_slices
 from odograph.llm.corpus import KEY, KEY_SCHEMA
 from odograph.operators.running import with_total_before
+from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize, materialize_measured
 
 _SECTION_BITS = 10
@@ -51,7 +52,7 @@ def find_leaks(
         listed = items.where(F.col("block") == block).select("item_id", "text").collect()
         matcher = _Matcher([tuple(item) for item in listed], Fraction(str(error_rate)), min_chars)
         schema = f"{KEY_SCHEMA}, doc_id long, item_id long, distance int"
-        return materialize(map_slices(texts, "text", matcher.leaks, schema))
+        return corpus.known_if_empty(materialize(map_slices(texts, "text", matcher.leaks, schema)))
 
     return reduce(DataFrame.unionByName, map(leaks_of, range(found["last"] + 1)))
 
@@ -61,14 +62,14 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     found = leaks.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance")
     )
-    rows = docs.select("doc_id", *corpus.key_columns()).join(found, KEY, "left")
+    rows = docs.select("doc_id", *corpus.key_columns()).join(as_lookup(found), KEY, "left")
     item_ids = F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids")
     return rows.select("doc_id", F.col("distance").isNotNull().alias("contaminated"), item_ids, "distance")
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no item, unchanged."""
-    return corpus.packed(docs).join(leaks.select(*KEY).distinct(), KEY, "left_anti").select("record.*")
+    return corpus.packed(docs).join(as_lookup(leaks.select(*KEY).distinct()), KEY, "left_anti").select("record.*")
 
 
 def least_distance(item: str, text: str) -> int:

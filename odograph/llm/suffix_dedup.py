@@ -55,11 +55,11 @@ def remove_repeated_windows(docs: DataFrame, length: int = 200, group_windows: i
     their_bytes = F.transform(not_unique, lambda run: spans.span(run["start"], run["stop"] + length - 1))
 
     with temporary_tables(docs.sparkSession) as keep:
-        by_anchor = materialize(_per_document(_alone_by_anchor(texts, length)))
+        by_anchor = corpus.known_if_empty(materialize(_per_document(_alone_by_anchor(texts, length))))
         excerpts = F.inline(spans.excerpts(F.col("bytes"), their_bytes))
         unsettled = texts.join(by_anchor, KEY, "left").select(*KEY, excerpts, F.lit(1).alias("weight"))
         runs = [by_anchor.select(*KEY, F.inline("unique")), *_alone_by_bytes(unsettled, length, group_windows)]
-        unique = keep(_per_document(reduce(DataFrame.unionByName, runs)))
+        unique = corpus.known_if_empty(keep(_per_document(reduce(DataFrame.unionByName, runs))))
 
     rows = texts.join(unique, KEY, "left").withColumn("removed", spans.extended(not_unique, length - 1))
     kept = spans.without(F.col("bytes"), F.col("removed"))
