@@ -1,11 +1,13 @@
 """The exact check of a similarity join: which sets of a cluster of candidates are really connected.
 
 Each set travels once, to a task that holds a bounded block of its cluster and returns only a spanning forest. Pairs
-never become rows unless they are asked for. Two things make a cluster larger than a block:
+never become rows unless they are asked for. Three things make a cluster larger than a block:
 
 * Boilerplate lets unrelated sets meet. Such a cluster falls apart when it is split by its sets' rarest features.
 * A text has very many near copies. Each block then also gets the cluster's most typical set, which connects the
   blocks at a linear cost. Only sets that stay outside of that core are held against all other blocks.
+* Several such families are almost similar. The sets outside the core are then solved as a cluster of their own, and
+  of the two sides only those sets meet that share a feature which could decide a link.
 
 A frame of *sets* has a ``node`` that is not negative, distinct ``features``, and a ``cluster`` that similar sets share.
 """
@@ -22,7 +24,7 @@ from odograph.llm.arrays import ranges
 from odograph.llm.batches import Columns, flat_lists, map_groups
 from odograph.operators.components import connected_components
 from odograph.operators.skew import as_lookup, heavy_keys, light_rows
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_counted
 
 # About the size of a block. It changes no result.
 BLOCK_FEATURES = 2**15
@@ -30,6 +32,10 @@ BLOCK_FEATURES = 2**15
 # What a set costs in a block besides its features.
 _SET_OVERHEAD = 256
 
+# Outliers are solved apart if they fill more than a few blocks, and the core is at least this share of them, so that
+# a cluster shrinks by a constant factor each time. Neither changes a result.
+_FEW_BLOCKS, _LEAST_CORE_SHARE = 4, 1 / 16
+
 _MEETING = ["cluster", "probing", "probed"]
 
 
@@ -43,9 +49,15 @@ def linked_components(sets: DataFrame, threshold: Fraction, block_features: int
     dealt = crowd.withColumn("block", F.explode(F.when(is_typical, _all_blocks()).otherwise(F.array("block"))))
     roots = connected_components(_links([small, dealt.withColumn("met", F.col("block"))], threshold))
 
-    spread = crowd.where("blocks > 1").drop("root").join(roots, "node", "left")
-    outliers = _outliers_meeting_all(spread.withColumn("root", F.coalesce("root", "node")), block_features)
-    return connected_components(_links([outliers], threshold).select("a", "b").union(roots.select("node", "root")))
+    spread = _with_outliers(crowd.where("blocks > 1"), roots).withColumn("is_solved", F.lit(False))
+    divided = _divided_clusters(spread, block_features)
+    if divided is not None:
+        outliers = divided.where("is_outlier").select("node", "cluster", "features")
+        roots = roots.unionByName(linked_components(outliers, threshold, block_features))
+        near = _within_reach(divided, threshold).withColumn("is_solved", F.lit(True))
+        spread = spread.join(divided, "node", "left_anti").unionByName(near)
+    links = _links([_outliers_meeting_all(spread, block_features)], threshold)
+    return connected_components(links.select("a", "b").union(roots.select("node", "root")))
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES) -> DataFrame:
@@ -89,19 +101,58 @@ def _split_by_rare_features(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return members.join(clusters.withColumnRenamed("root", "cluster"), "node")
 
 
-def _outliers_meeting_all(sets: DataFrame, block_features: int) -> DataFrame:
-    """Deal the sets outside a cluster's core into blocks of their own, which meet each other and those of the core."""
+def _with_outliers(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each set its ``root``, and say whether it ``is_outlier``: apart from the typical set of its cluster."""
+    sets = sets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     cores = sets.where("node = typical").select("cluster", "blocks", F.col("root").alias("core"))
-    sets = _joined_by_block(sets, cores).withColumn("is_outlier", F.col("root") != F.col("core"))
-    is_outlier, outer, inner = F.col("is_outlier"), F.col("outer_blocks"), F.col("inner_blocks")
+    return _joined_by_block(sets, cores).withColumn("is_outlier", F.col("root") != F.col("core")).drop("core")
+
+
+def _block_counts(sets: DataFrame, block_features: int) -> DataFrame:
+    """For each cluster with outliers, the ``outer_blocks`` that they fill and the ``inner_blocks`` of its core."""
     counts = sets.groupBy("cluster", "blocks").agg(
-        F.ceil(F.sum(F.when(is_outlier, _load())) / block_features).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(~is_outlier, _load())) / block_features).alias("inner_blocks"),
+        F.ceil(F.sum(F.when(F.col("is_outlier"), _load())) / block_features).alias("outer_blocks"),
+        F.ceil(F.sum(F.when(~F.col("is_outlier"), _load())) / block_features).alias("inner_blocks"),
     )
-    sets = _joined_by_block(sets, counts.where(outer > 0))
+    return counts.where("outer_blocks > 0")
+
+
+def _divided_clusters(sets: DataFrame, block_features: int) -> DataFrame | None:
+    """A stored table of the clusters whose outliers are to be solved apart from their core; None if there are none."""
+    outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
+    is_divided = (outer > _FEW_BLOCKS) & (inner >= _LEAST_CORE_SHARE * outer)
+    clusters, count = materialize_counted(_block_counts(sets, block_features).where(is_divided))
+    return materialize(_joined_by_block(sets, clusters).select(sets.columns)) if count else None
+
+
+def _within_reach(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A stored table of the outliers and the sets of the core that may link with the other side.
+
+    An outlier's features are ranked by their frequency in the core. If it takes n shared features to link with even
+    the smallest set there, a partner holds one of rank n or more.
+    """
+    size, key = F.size("features").cast("long").alias("size"), ["cluster", "feature"]
+    held = sets.select("node", "cluster", "is_outlier", size, F.explode("features").alias("feature"))
+    outside, inside = held.where("is_outlier"), held.where("NOT is_outlier")
+    offered = inside.groupBy(*key).agg(F.count("*").alias("frequency"), F.min("size").alias("smallest"))
+
+    of_node = Window.partitionBy("node")
+    rank = F.row_number().over(of_node.orderBy(F.desc("frequency"), "feature")).cast("long")
+    union = F.col("size") + F.min("smallest").over(of_node) - rank
+    is_decisive = (rank * threshold.denominator >= union * threshold.numerator).alias("is_decisive")
+    decisive = materialize(outside.join(as_lookup(offered), key).select("node", *key, is_decisive).where("is_decisive"))
+
+    holders = inside.join(as_lookup(decisive.select(key).distinct()), key, "left_semi")
+    return materialize(sets.join(holders.select("node").union(decisive.select("node")).distinct(), "node", "left_semi"))
+
+
+def _outliers_meeting_all(sets: DataFrame, block_features: int) -> DataFrame:
+    """Deal a cluster's outliers into blocks, which meet those of the core and, unless it ``is_solved``, each other."""
+    is_outlier, outer, inner = F.col("is_outlier"), F.col("outer_blocks"), F.col("inner_blocks")
+    sets = _joined_by_block(sets, _block_counts(sets, block_features))
     sets = sets.withColumn("block", F.when(is_outlier, _dealt(outer)).otherwise(outer + _dealt(inner)))
-    met = F.sequence(F.lit(0), F.when(is_outlier, outer + inner).otherwise(outer) - 1)
-    return sets.withColumn("met", F.explode(met))
+    first = F.when(is_outlier & F.col("is_solved"), outer).otherwise(0)
+    return sets.withColumn("met", F.explode(F.sequence(first, F.when(is_outlier, outer + inner).otherwise(outer) - 1)))
 
 
 def _joined_by_block(sets: DataFrame, clusters: DataFrame) -> DataFrame:
