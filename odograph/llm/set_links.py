@@ -32,9 +32,9 @@ BLOCK_FEATURES = 2**15
 # What a set costs in a block besides its features.
 _SET_OVERHEAD = 256
 
-# Outliers are solved apart if they fill more than a few blocks, and the core is at least this share of them, so that
-# a cluster shrinks by a constant factor each time. Neither changes a result.
-_FEW_BLOCKS, _LEAST_CORE_SHARE = 4, 1 / 16
+# Solving outliers apart takes several passes. That pays if they fill more than a few blocks, and if the core's full
+# blocks are at least this share of theirs, so that a cluster shrinks by a constant factor. Neither changes a result.
+_FEW_BLOCKS, _LEAST_CORE_SHARE = 16, 1 / 4
 
 _MEETING = ["cluster", "probing", "probed"]
 
@@ -120,7 +120,7 @@ def _block_counts(sets: DataFrame, block_features: int) -> DataFrame:
 def _divided_clusters(sets: DataFrame, block_features: int) -> DataFrame | None:
     """A stored table of the clusters whose outliers are to be solved apart from their core; None if there are none."""
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
-    is_divided = (outer > _FEW_BLOCKS) & (inner >= _LEAST_CORE_SHARE * outer)
+    is_divided = (outer > _FEW_BLOCKS) & (inner - 1 >= _LEAST_CORE_SHARE * outer)
     clusters, count = materialize_counted(_block_counts(sets, block_features).where(is_divided))
     return materialize(_joined_by_block(sets, clusters).select(sets.columns)) if count else None
 

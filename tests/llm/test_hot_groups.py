@@ -82,3 +82,9 @@ def test_ragged_families_are_grouped_as_comparing_all_pairs_groups_them(spark):
     with mock.patch.object(set_links, "linked_components", wraps=set_links.linked_components) as solved:
         assert linked_groups(spark, sets) == sorted((group for group in groups if len(group) > 1), key=min)
     assert solved.call_count > 1
+
+
+def test_a_loose_chain_is_not_peeled_a_few_sets_at_a_time(spark):
+    with mock.patch.object(set_links, "linked_components", wraps=set_links.linked_components) as solved:
+        assert linked_groups(spark, [range(4 * n, 4 * n + 50) for n in range(100)]) == [set(range(100))]
+    assert solved.call_count == 1
