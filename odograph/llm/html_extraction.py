@@ -5,26 +5,30 @@ several distinct pages. The article is the part of a page with the most text of
 template covers are removed, and the unique runs stay. Markup settles what repetition cannot: scripts and labelled
 furniture, such as reader comments, go before the pages are shuffled.
 
-A large host is dealt into parts with a suffix array each. Its blocks are also counted over all parts, so that the
-template of a small section is found even if no two of its pages meet in one.
+Pages are packed into parts with a suffix array each. The runs of tokens and the totals of the template's slots are
+summed over all parts and handed back, so every page is judged by its whole host, however that is split.
 """
 
 from collections import Counter
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from odograph.llm.arrays import mix, owners, ranges, section_sums, sliding, starts_run, word_hashes
-from odograph.llm.batches import Columns, flat_bytes, map_cogroups, text_function
+from odograph.limits import shuffle_partitions
+from odograph.llm.arrays import mix, owners, ranges, section_sums, sliding, starts_run, window_hashes, word_hashes
+from odograph.llm.batches import Columns, flat_bytes, map_cogroups, map_groups, map_slices, slices
 from odograph.llm.html_blocks import BLOCK_SCHEMA, Block, page_blocks
-from odograph.operators.running import COPY_NO, with_copy_no
-from odograph.operators.skew import KEY_ROWS, as_lookup, heavy_keys
-from odograph.storage.scratch import materialize, temporary_tables
+from odograph.operators.skew import as_lookup, sized_for_join
+from odograph.storage.scratch import materialize, materialize_measured, temporary_tables
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -41,7 +45,19 @@ _FEW_PAGES, _SEVERAL_PAGES = 3, 5
 # first box that follows the headline.
 _ARTICLE_BONUS, _HEADLINE_BONUS = 4, 4
 
-_PART = ["host", "part"]
+# The hashes of all runs outweigh the text, so they are shuffled in so many turns, each of which frees its disk.
+_TURNS = 3
+
+# The runs of about this much text are summed at once.
+_BUCKET_CHARS = 2**23
+
+# A slot that every page has, so that its total counts the pages of the host.
+_WHOLE_PAGE = -1
+
+_MEASURES_SCHEMA = (
+    "part long, words array<long>, copies array<long>, own_words array<double>, "
+    "slots array<struct<host: long, slot: long, pages: long, words: long, repeated: long>>"
+)
 
 
 def extract_main_text(
@@ -49,19 +65,18 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, and the article's blocks in page order as lines of ``text``.
 
-    Repeats count from ``min_tokens`` words and tags on. A host with over ``part_pages`` pages or ``part_bytes`` of
-    HTML is dealt by hash into parts of about that size. Whole blocks are compared across the host, and runs within
-    blocks across a part. Pages with equal blocks, repeated rows among them, count as one page, so copies keep their
-    article. Pages without a URL form one host. Null HTML, or a page without an article, gives an empty text.
+    Repeats count from ``min_tokens`` words and tags on, across the whole host. A part holds up to ``part_pages`` pages
+    and about ``part_bytes`` of HTML, which bounds a suffix array and does not change the result. Pages with equal
+    blocks, repeated rows among them, count as one page, so copies keep their article. Pages without a URL form one
+    host. Null HTML, or a page without an article, gives an empty text.
     """
-
-    def read(texts: pa.Array) -> list[list[Block]]:
-        return [page_blocks(text) for text in texts.to_pylist()]
-
-    rows = _in_parts(pages, part_pages, part_bytes)
-    blocks = text_function(read, f"array<struct<{BLOCK_SCHEMA}>>")("html").alias("blocks")
-    parsed, repeats = rows.select("page_id", "url", *_PART, blocks), _repeats_across_parts(rows)
-    return map_cogroups(parsed, repeats, _PART, partial(_extract, min_tokens), "page_id long, url string, text string")
+    parts, chars = _in_parts(pages, part_pages, part_bytes)
+    buckets = max(4 * shuffle_partitions(pages.sparkSession), chars // (_TURNS * _BUCKET_CHARS))
+    with temporary_tables(pages.sparkSession) as keep:
+        marked = _with_copies(parts)
+        measures = keep(_measures(marked, _repeats_across_parts(marked, min_tokens, buckets), min_tokens))
+    measured = parts.select("part", "packed").join(measures.drop("slots").hint("merge"), "part")
+    return map_cogroups(measured, _slot_totals(measures), ["part"], _extract, "page_id long, url string, text string")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,103 +93,230 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, rank
 
 
-def page_spread(tokens: np.ndarray, page: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a run of ``min_tokens`` tokens around it. Page ends are unique."""
+def page_spread(tokens: np.ndarray, page: np.ndarray, min_tokens: int, in_host: np.ndarray | int = 1) -> np.ndarray:
+    """For each token, the most pages that share a run of ``min_tokens`` tokens around it. Page ends are unique.
+
+    Where pages beyond these have the run that starts at a token, ``in_host`` counts all that do.
+    """
     order, rank = suffix_array(tokens, min_tokens)
     visits = np.sort(rank[order] << 32 | page[order], kind="stable")
-    pages_of_rank = np.bincount(visits[starts_run(visits)] >> 32)
-    return sliding(np.maximum, np.append(np.ones(min_tokens - 1, np.int64), pages_of_rank[rank]), min_tokens)
-
-
-def _in_parts(pages: DataFrame, part_pages: int, part_bytes: int) -> DataFrame:
-    """The pages with their ``host`` and their ``part`` of it, which is null if the host fits a task."""
+    pages = np.maximum(np.bincount(visits[starts_run(visits)] >> 32)[rank], in_host)
+    return sliding(np.maximum, np.append(np.ones(min_tokens - 1, np.int64), pages), min_tokens)
+
+
+class _Part:
+    """The ``rows`` of a packed part, and the ``blocks`` of its distinct pages that have any."""
+
+    def __init__(self, packed: pa.Scalar) -> None:
+        self.rows = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+        firsts = np.unique(self.rows["digest"].to_numpy(), return_index=True)[1]
+        lengths = self.rows["blocks"].value_lengths().to_numpy()[firsts]
+        pages = self.rows.take(firsts[lengths > 0])
+        self.digests, self.hosts = pages["digest"].to_numpy(), pages["host"].to_numpy()
+        self.blocks = pages["blocks"].flatten()
+        self.page_bounds = np.r_[0, np.cumsum(lengths[lengths > 0])]
+
+    def is_counted(self, copies: pa.Scalar) -> np.ndarray:
+        """Whether each page counts here, and not in another part."""
+        return ~np.isin(self.digests, np.array(copies.as_py() or [], np.int64))
+
+    def slots(self) -> list[tuple[int, int]]:
+        """The host and the slot of each block."""
+        return list(zip(self.hosts[owners(self.page_bounds)].tolist(), self.blocks.field("slot").to_numpy().tolist()))
+
+    def stream(self, min_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens, which differ between hosts; their pages; the places of the words; and each block's words."""
+        texts = self.blocks.field("text")
+        hashed = [word_hashes(*flat_bytes(texts[some])) for some in slices(texts)]
+        sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(bounds) for _, bounds in hashed)])
+
+        # Each block follows its slot's token, which is repeated to make even a short block a long enough run.
+        leads = np.maximum(min_tokens - sizes, 1)
+        tokens = np.repeat(mix(self.blocks.field("slot").to_numpy()), leads + sizes)
+        token_bounds = np.r_[0, np.cumsum(leads + sizes)]
+        places = ranges(token_bounds[:-1] + leads, sizes)
+        tokens[places] = np.concatenate([np.empty(0, np.uint64), *(words for words, _ in hashed)])
+        ends = token_bounds[self.page_bounds]
+        page = owners(ends)
+        tokens = np.insert(tokens ^ mix(self.hosts)[page], ends[1:], mix(self.digests))
+        return tokens, np.insert(page, ends[1:], np.arange(len(self.digests))), places + page[places], sizes
+
+
+def _in_parts(pages: DataFrame, part_pages: int, part_bytes: int) -> tuple[DataFrame, int]:
+    """A row per ``part`` with its parsed pages ``packed`` and their ``digests``, and the characters of all blocks.
+
+    Pages are packed where they are read, whatever their hosts, so neither a host nor a flood of copies fills a task.
+    """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", host, F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    load = F.greatest(F.octet_length("html"), F.lit(part_bytes // part_pages)).alias("load")
-    loads = materialize(rows.select("host", "lot", load))
-    large = heavy_keys(loads, ["host"], weight=F.col("load"), limit=part_bytes)
-    if large is None:
-        return rows.withColumn("part", F.lit(None).cast("long"))
-    rows = large.marked(with_copy_no(rows, heavy_keys(loads, ["lot"], weight=F.col("load"), limit=part_bytes)))
-    return rows.withColumn("part", F.pmod(F.xxhash64("lot", COPY_NO), F.ceil(F.col(KEY_ROWS) / part_bytes)))
-
-
-def _repeats_across_parts(rows: DataFrame) -> DataFrame:
-    """Each part's ``block`` digests that other parts have too, and the host's distinct ``pages`` that hold them."""
-
-    def read(texts: pa.Array) -> list[list[int]]:
-        return [list(map(_digest, page_blocks(text))) for text in texts.to_pylist()]
-
-    digests = text_function(read, "array<long>")("html").alias("digests")
-    with temporary_tables(rows.sparkSession) as keep:
-        pages = materialize(rows.where("part IS NOT NULL").select(*_PART, digests))
-        held = pages.select(*_PART, F.xxhash64("digests").alias("page"), F.explode("digests").alias("block"))
-        counts = held.groupBy("host", "block").agg(
-            F.count_distinct("page").alias("pages"), (F.min("part") < F.max("part")).alias("is_scattered")
-        )
-        repeated = as_lookup(counts.where("pages > 1 AND is_scattered").drop("is_scattered"))
-        return keep(held.drop("page").distinct().join(repeated, ["host", "block"]))
-
-
-def _digest(block: Block) -> int:
-    return xxhash.xxh3_64_intdigest(block.text.encode(), block.slot) >> 1
-
-
-def _extract(min_tokens: int, pages: pa.Table, repeats: pa.Table) -> Columns:
-    host_pages = dict(zip(repeats["block"].to_pylist(), repeats["pages"].to_pylist()))
-    lists = pages["blocks"].combine_chunks()
-    blocks = list(map(Block, *(field.to_pylist() for field in lists.flatten().flatten())))
-    bounds = lists.offsets.to_numpy()
-    contents = [tuple(blocks[start:stop]) for start, stop in pairwise(bounds - bounds[0])]
-    distinct = list(dict.fromkeys(filter(None, contents)))
-    texts = dict(zip(distinct, _articles(distinct, host_pages, min_tokens))) if distinct else {}
-    return {"page_id": pages["page_id"], "url": pages["url"], "text": [texts.get(page, "") for page in contents]}
-
-
-def _articles(pages: list[tuple[Block, ...]], host_pages: dict[int, int], min_tokens: int) -> list[str]:
-    """The texts of a part's distinct pages. ``host_pages`` counts the pages of the blocks that other parts have too."""
-    blocks = [block for page in pages for block in page]
-    page_bounds = np.cumsum([0, *map(len, pages)])
-    spread, word_bounds = _word_spread(blocks, page_bounds, min_tokens)
-    sizes = np.diff(word_bounds)
+    pack = partial(_pack, part_pages, to_arrow_type(DataType.fromDDL(f"array<struct<{BLOCK_SCHEMA}>>")))
+    parts = map_slices(rows, "html", pack, "packed binary, digests array<long>, chars long", part_bytes)
+    parts, found = materialize_measured(parts.withColumn("part", F.monotonically_increasing_id()), chars=F.sum("chars"))
+    return parts, found["chars"]
+
+
+def _pack(part_pages: int, blocks_type: pa.DataType, batch: pa.RecordBatch) -> Columns:
+    parts = {"packed": [], "digests": [], "chars": []}
+    for start in range(0, len(batch), part_pages):
+        rows = batch[start : start + part_pages]
+        pages = [page_blocks(text) for text in rows["html"].to_pylist()]
+        digests = [xxhash.xxh3_64_intdigest(repr(page).encode()) >> 1 for page in zip(rows["host"].to_pylist(), pages)]
+        rows = rows.drop_columns("html").append_column("digest", pa.array(digests, pa.int64()))
+        rows = rows.append_column("blocks", pa.array(pages, blocks_type))
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        parts["packed"].append(sink.getvalue().to_pybytes())
+        parts["digests"].append(sorted(set(digests)))
+        parts["chars"].append(sum(len(block.text) for page in pages for block in page))
+    return parts
+
+
+def _with_copies(parts: DataFrame) -> DataFrame:
+    """The parts with their ``copies``: the digests of the pages that an earlier part has too, and counts."""
+    held = parts.select("part", F.explode("digests").alias("digest"))
+    homes = held.groupBy("digest").agg(F.min("part").alias("home"), F.count("*").alias("parts")).where("parts > 1")
+    later = held.join(as_lookup(homes), "digest").where("part > home")
+    copies = later.groupBy("part").agg(F.collect_list("digest").alias("copies"))
+    copies, found = materialize_measured(copies, size_bytes=F.sum(8 * F.size("copies") + 48))
+    return parts.select("part", "packed").join(sized_for_join(copies, found["size_bytes"]), "part", "left")
+
+
+def _in_turns(rows_of: Callable[[int], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (materialize(rows_of(turn)) for turn in range(_TURNS)))
+
+
+def _repeats_across_parts(parts: DataFrame, min_tokens: int, buckets: int) -> DataFrame:
+    """The hashes of each part's ``runs`` that pages of other parts have too, and the host's ``pages`` with them."""
+
+    def repeats(turn: int) -> DataFrame:
+        kernel = partial(_list_runs, min_tokens, buckets, turn)
+        runs = map_slices(parts, "packed", kernel, "bucket long, runs binary, pages binary, part long")
+        return map_groups(runs, ["bucket"], _sum_runs, "part long, runs binary, pages binary")
+
+    return _in_turns(repeats)
+
+
+def _list_runs(min_tokens: int, buckets: int, turn: int, batch: pa.RecordBatch) -> Columns:
+    """Each part's distinct runs of this turn, and how many of the pages that count there have them."""
+    columns = {"bucket": [], "runs": [], "pages": [], "part": []}
+    for number, packed, copies in zip(batch["part"].to_pylist(), batch["packed"], batch["copies"]):
+        part = _Part(packed)
+        tokens, page, _, _ = part.stream(min_tokens)
+        hashes = window_hashes(tokens, min_tokens).view(np.int64)
+        starts = np.flatnonzero(hashes % _TURNS == turn)
+        runs, run = np.unique(hashes[starts], return_inverse=True)
+        visits = np.sort((run << 32 | page[starts])[part.is_counted(copies)[page[starts]]])
+        pages = np.bincount(visits[starts_run(visits)] >> 32, minlength=len(runs))
+        dealt = _dealt("bucket", runs // _TURNS % buckets, runs, pages)
+        for name, values in (dealt | {"part": [number] * len(dealt["bucket"])}).items():
+            columns[name] += values
+    return columns
+
+
+def _sum_runs(bucket: pa.Table) -> Columns:
+    (runs, bounds), (pages, _) = _numbers(bucket["runs"]), _numbers(bucket["pages"])
+    run = np.unique(runs, return_inverse=True)[1]
+    in_host = np.bincount(run, pages).astype(np.int64)[run]
+    wanted = in_host > np.maximum(pages, 1)
+    return _dealt("part", bucket["part"].to_numpy()[owners(bounds)[wanted]], runs[wanted], in_host[wanted])
+
+
+def _dealt(name: str, keys: np.ndarray, runs: np.ndarray, pages: np.ndarray) -> dict[str, list]:
+    """A row per key, with its runs and their pages as bytes, which Spark moves far faster than a row for each run."""
+    order = np.argsort(keys)
+    keys, runs, pages = keys[order], runs[order], pages[order]
+    starts = np.flatnonzero(starts_run(keys))
+    sections = list(pairwise([*starts.tolist(), len(keys)]))
+    return {
+        name: keys[starts].tolist(),
+        "runs": [runs[start:stop].tobytes() for start, stop in sections],
+        "pages": [pages[start:stop].tobytes() for start, stop in sections],
+    }
+
+
+def _numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``_dealt`` has written into a column, and the rows' bounds among them."""
+    data, bounds = flat_bytes(column.combine_chunks())
+    return np.frombuffer(data.tobytes(), np.int64), bounds // 8
+
+
+def _measures(parts: DataFrame, repeats: DataFrame, min_tokens: int) -> DataFrame:
+    """A row per part: how often the host repeats each of its blocks, and what it adds to the totals of its slots."""
 
+    def measures(turn: int) -> DataFrame:
+        is_due, kernel = F.pmod(F.xxhash64("part"), F.lit(_TURNS)) == turn, partial(_measure, min_tokens)
+        return map_cogroups(parts.where(is_due), repeats.where(is_due), ["part"], kernel, _MEASURES_SCHEMA)
+
+    return _in_turns(measures)
+
+
+def _measure(min_tokens: int, row: pa.Table, repeats: pa.Table) -> Columns:
+    part = _Part(row["packed"][0])
+    tokens, page, places, sizes = part.stream(min_tokens)
+    spread = page_spread(tokens, page, min_tokens, _pages_in_host(tokens, repeats, min_tokens))[places]
+    word_bounds = np.r_[0, np.cumsum(sizes)]
     is_repeated = section_sums(spread > 1, word_bounds) >= _MOST * sizes
-    copies = np.where(is_repeated, np.ceil(section_sums(spread, word_bounds) / sizes), 1)
-    in_host = np.array([host_pages.get(_digest(block), 1) for block in blocks])
-    host_copies = np.maximum(copies, in_host)
-    slot = np.unique([block.slot for block in blocks], return_inverse=True)[1]
-    slot_repeats = (np.bincount(slot, sizes * (host_copies > 1)) / np.bincount(slot, sizes))[slot]
-    slot_pages = np.bincount(np.unique(slot << 32 | owners(page_bounds)) >> 32)[slot]
+    copies = np.where(is_repeated, np.ceil(section_sums(spread, word_bounds) / sizes), 1).astype(np.int64)
+
+    slots, block_words = part.slots(), list(zip(sizes.tolist(), (sizes * (copies > 1)).tolist()))
+    whole_pages = [(host, _WHOLE_PAGE) for host in part.hosts.tolist()]
+    pages, words, repeated = Counter[tuple](), Counter[tuple](), Counter[tuple]()
+    for number in np.flatnonzero(part.is_counted(row["copies"][0])):
+        own = slice(*part.page_bounds[number : number + 2])
+        pages.update({whole_pages[number], *slots[own]})
+        for slot, (size, repeated_size) in zip(slots[own], block_words[own]):
+            words[slot] += size
+            repeated[slot] += repeated_size
+    return {
+        "part": row["part"],
+        "words": [sizes],
+        "copies": [copies],
+        "own_words": [np.add.reduceat(1 / spread, word_bounds[:-1])],
+        "slots": [[(*slot, pages[slot], words[slot], repeated[slot]) for slot in {*slots, *whole_pages}]],
+    }
+
+
+def _pages_in_host(tokens: np.ndarray, repeats: pa.Table, min_tokens: int) -> np.ndarray:
+    """For each token, the pages that ``repeats`` gives for the run that starts there, or 1."""
+    in_host = np.ones(len(tokens), np.int64)
+    if len(repeats):
+        (runs, _), (pages, _) = _numbers(repeats["runs"]), _numbers(repeats["pages"])
+        found = pc.index_in(window_hashes(tokens, min_tokens).view(np.int64), pa.array(runs))
+        in_host[: len(found)] = pa.array(pages).take(found).fill_null(1).to_numpy()
+    return in_host
+
+
+def _slot_totals(measures: DataFrame) -> DataFrame:
+    """For each slot of each part, the ``pages``, ``words`` and ``repeated`` words that it has in the whole host."""
+    held = measures.select("part", F.inline("slots"))
+    totals = held.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in ("pages", "words", "repeated")))
+    return materialize(held.select("part", "host", "slot").join(as_lookup(totals), ["host", "slot"]))
+
+
+def _extract(row: pa.Table, totals: pa.Table) -> Columns:
+    part = _Part(row["packed"][0])
+    sizes, copies, own_words = (row[name][0].values.to_numpy() for name in ("words", "copies", "own_words"))
+    pages, words, repeated = (totals[name].to_numpy() for name in ("pages", "words", "repeated"))
+    numbers = {slot: number for number, slot in enumerate(zip(totals["host"].to_pylist(), totals["slot"].to_pylist()))}
+    slots = part.slots()
+    slot, whole_page = [numbers[key] for key in slots], [numbers[host, _WHOLE_PAGE] for host, _ in slots]
+
     # What fills its slot wherever that occurs is discounted twice, or on a few pages it could outweigh an article.
-    fills_slot = (host_copies > 1) & (copies >= _MOST * slot_pages)
+    fills_slot = (copies > 1) & (copies >= _MOST * pages[slot])
     columns = {
         "words": sizes,
-        "own_words": np.where(fills_slot, sizes / host_copies**2, np.add.reduceat(1 / spread, word_bounds[:-1])),
+        "own_words": np.where(fills_slot, sizes / copies**2, own_words),
         "copies": copies,
-        "host_copies": host_copies,
-        "is_site_wide": copies >= max(_SEVERAL_PAGES, _MOST * len(pages)),
-        "slot_repeats": slot_repeats,
+        "is_site_wide": copies >= np.maximum(_SEVERAL_PAGES, _MOST * pages[whole_page]),
+        "slot_repeats": repeated[slot] / words[slot],
     }
     measures = np.rec.fromarrays(list(columns.values()), names=list(columns))
-    return [_article(page, measures[start:stop]) for page, (start, stop) in zip(pages, pairwise(page_bounds))]
-
-
-def _word_spread(blocks: list[Block], page_bounds: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``page_spread`` of each word of the blocks, and the blocks' bounds among the words."""
-    words, word_bounds = word_hashes(*flat_bytes(pa.array([block.text for block in blocks], pa.large_string())))
-    sizes = np.diff(word_bounds)
-
-    # Each block follows its slot's token, which is repeated to make even a short block a long enough run.
-    leads = np.maximum(min_tokens - sizes, 1)
-    tokens = np.repeat(mix(np.array([block.slot for block in blocks])), leads + sizes)
-    token_bounds = np.r_[0, np.cumsum(leads + sizes)]
-    places = ranges(token_bounds[:-1] + leads, sizes)
-    tokens[places] = words
-    ends, numbers = token_bounds[page_bounds], np.arange(len(page_bounds) - 1)
-    page = owners(ends)
-    spread = page_spread(np.insert(tokens, ends[1:], mix(~numbers)), np.insert(page, ends[1:], numbers), min_tokens)
-    return spread[places + page[places]], word_bounds
+    blocks = tuple(map(Block, *(field.to_pylist() for field in part.blocks.flatten())))
+    articles = (_article(blocks[start:stop], measures[start:stop]) for start, stop in pairwise(part.page_bounds))
+    by_digest = dict(zip(part.digests.tolist(), articles))
+    texts = [by_digest.get(digest, "") for digest in part.rows["digest"].to_pylist()]
+    return {"page_id": part.rows["page_id"], "url": part.rows["url"], "text": texts}
 
 
 def _article(blocks: tuple[Block, ...], measures: np.recarray) -> str:
@@ -185,13 +327,10 @@ def _article(blocks: tuple[Block, ...], measures: np.recarray) -> str:
         return ""
 
     # An article that was published several times is repeated itself. Only what is repeated more often is boilerplate.
-    def above_article(copies: np.ndarray) -> np.ndarray:
-        by_word = np.sort(np.repeat(copies[at_home], measures.words[at_home]))
-        return copies > by_word[len(by_word) // 4]
-
-    repeats, host_copies = measures.slot_repeats, measures.host_copies
-    in_template_slot = np.where(at_home, (repeats >= _MOST) & (host_copies >= _FEW_PAGES), repeats >= _MUCH)
-    is_frequent = above_article(measures.copies) | above_article(host_copies)
+    repeats, copies = measures.slot_repeats, measures.copies
+    by_word = np.sort(np.repeat(copies[at_home], measures.words[at_home]))
+    is_frequent = copies > by_word[len(by_word) // 4]
+    in_template_slot = np.where(at_home, (repeats >= _MOST) & (copies >= _FEW_PAGES), repeats >= _MUCH)
     is_boilerplate = is_frequent & (measures.is_site_wide | in_template_slot)
     is_linked = np.array([block.link_share > 0.5 for block in blocks])
     is_kept = ~is_boilerplate & ~(is_linked & (~at_home | (is_linked[at_home].all() and not article)))

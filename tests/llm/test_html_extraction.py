@@ -110,6 +110,25 @@ def test_the_template_of_a_small_section_goes_however_its_host_is_split(spark, p
     assert extracted(spark, rows, part_pages=part_pages) == texts
 
 
+@pytest.mark.parametrize("part_pages", [1000, 10, 1])
+def test_varying_boilerplate_goes_and_a_shared_quotation_stays_however_a_host_is_split(spark, part_pages):
+    pages, texts = {}, {}
+    for n in range(120):
+        texts[n] = prose(60, 100 + n)
+        pages[n] = f"<div><p>{texts[n]}"
+        if n % 20 == 0:
+            pages[n] += f'<p class="n">{prose(12, 1)} day{n} {prose(12, 2)}'
+        elif n % 10 == 5:
+            quotation = prose(15, 3 if n % 40 == 5 else 500 + n)
+            pages[n] += f"<blockquote>{quotation}</blockquote>"
+            texts[n] += f"\n{quotation}"
+    # Copies count once, or the quotation would fill its slot.
+    for copy in range(120, 180):
+        texts[copy], pages[copy] = texts[5], pages[5]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in pages.items()]
+    assert extracted(spark, rows, part_pages=part_pages) == texts
+
+
 def test_a_large_host_is_spread_over_tasks_even_without_broadcasts(strained):
     session = strained(10**6)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
