@@ -3,6 +3,7 @@
 A rolling hash over the last seven bytes ends a piece wherever it is divisible by the block size, and each piece gives
 one character of a signature. An edit thus changes only the characters of the pieces that it touches. A fingerprint
 reads ``block size:signature:signature at twice that size``, so texts of somewhat different lengths can be compared.
+Signatures always cover the whole text: where one would be too long, the block size is raised.
 """
 
 import re
@@ -69,23 +70,28 @@ def edit_distance(first: str, second: str) -> int:
 def _fingerprint(data: bytes) -> str:
     context = window_hashes(np.frombuffer(bytes(_CONTEXT_BYTES - 1) + data, np.uint8), _CONTEXT_BYTES)
     context = (context >> 32).astype(np.uint32)
+    signatures: dict[int, str] = {}
 
-    def piece_ends(block: int) -> np.ndarray:
-        return np.flatnonzero(context[:-1] % block == 0) + 1
+    def signature(block: int) -> str:
+        if block not in signatures:
+            signatures[block] = _signature(data, context, block)
+        return signatures[block]
+
+    def fits(block: int) -> bool:
+        return len(signature(block)) <= 2 * _SIGNATURE_LENGTH and len(signature(2 * block)) <= _SIGNATURE_LENGTH
 
     block = _SMALLEST_BLOCK
-    while block * _SIGNATURE_LENGTH < len(data):
+    while block * _SIGNATURE_LENGTH < len(data) or not fits(block):
         block *= 2
-    coarse, fine = piece_ends(2 * block), piece_ends(block)
-    while block > _SMALLEST_BLOCK and len(fine) < _SIGNATURE_LENGTH // 2:
+    while block > _SMALLEST_BLOCK and len(signature(block)) <= _SIGNATURE_LENGTH // 2 and fits(block // 2):
         block //= 2
-        coarse, fine = fine, piece_ends(block)
-    return f"{block}:{_signature(data, fine, 2 * _SIGNATURE_LENGTH)}:{_signature(data, coarse, _SIGNATURE_LENGTH)}"
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
-def _signature(data: bytes, ends: np.ndarray, longest: int) -> str:
-    """A character for each piece. In a text that triggers far too often, the last piece takes all the rest."""
-    bounds = [0, *ends[: longest - 1].tolist(), len(data)] if data else []
+def _signature(data: bytes, context: np.ndarray, block: int) -> str:
+    """A character for every piece, with long runs shortened. A block size beyond all hashes ends no piece."""
+    ends = (np.flatnonzero(context[:-1] % block == 0) + 1).tolist() if block < 2**32 else []
+    bounds = [0, *ends, len(data)] if data else []
     digests = (xxhash.xxh3_64_intdigest(data[start:stop]) for start, stop in zip(bounds, bounds[1:]))
     return _LONG_RUN.sub(r"\1\1\1", "".join([_ALPHABET[digest % len(_ALPHABET)] for digest in digests]))
 

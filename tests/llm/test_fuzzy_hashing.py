@@ -40,3 +40,14 @@ def test_likeness_falls_with_the_share_that_is_changed(spark):
     bounds = {"shifted": (0.9, 1), "touched": (0.8, 1), "tail": (0.5, 0.85), "cut": (0.6, 0.9), "other": (0, 0)}
     for kind, score, reverse, with_null in scores:
         assert bounds[kind][0] <= score <= bounds[kind][1] and score == reverse and with_null is None
+
+
+def test_the_prose_after_a_repeated_line_decides_the_likeness(spark):
+    texts = []
+    for seed in range(60):
+        opening, text = f"{prose(12, seed)[:39]}\n" * 200, prose(700, 100 + seed)
+        texts.append([opening + tail for tail in (text, text, edited(text, 1, seed), prose(700, 200 + seed))])
+    rows = spark.createDataFrame(texts, "text string, same string, touched string, other string")
+    scores = (likeness(fingerprint("text"), fingerprint(name)) for name in rows.columns[1:])
+    for printed, same, touched, other in rows.select(fingerprint("text"), *scores).collect():
+        assert len(printed) < 210 and same == 1 and touched > 0.8 and other < 0.5
