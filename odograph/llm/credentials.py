@@ -1,8 +1,8 @@
 """Finding secrets, and linking the parts of a credential, in DataFrame functions alone.
 
 A credential is a secret together with an identifier or an endpoint. Some patterns are evidence by themselves. The
-others, such as a short password or a host name, are too common for that: they are reported only where an interval
-join finds a complementary part nearby in the same scope, which is a paragraph or a section of a settings file.
+others, such as a short password or a host name, are too common for that: they are reported only where a
+complementary part stands in the same scope, which is a paragraph or a section of a settings file.
 """
 
 from typing import NamedTuple
@@ -57,18 +57,16 @@ _PATTERNS = (*STRONG, *WEAK, _BORDER)
 _FINDINGS_TYPE = "array<struct<start:bigint,stop:bigint,kind:string,linked:boolean>>"
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and its ``findings``, by start and then in the order of the patterns.
 
     A finding has a ``kind``, a ``start`` and a ``stop`` in code points, and says whether it is ``linked``: a secret
-    to an identifier or an endpoint at most ``reach`` characters away, or one of these to a secret. The matches of
-    one kind are leftmost and never overlap. A weak part that only repeats the span of an earlier pattern is left
-    out. Null and empty texts have no findings, repeated rows each get the same, and no rows give no rows.
+    to an identifier or an endpoint anywhere in its scope, even around or within it, or one of these to a secret. The
+    matches of one kind are leftmost and never overlap. A weak part that only repeats the span of an earlier pattern
+    is left out. Null and empty texts have no findings, repeated rows each get the same, and no rows give no rows.
     """
     parts = corpus.known_if_empty(materialize(_parts(docs)))
-    linked = _linked_parts(parts, reach).withColumn("linked", F.lit(True))
-    marked = parts.join(linked, [*KEY, "pattern", "start"], "left").fillna({"linked": False})
-    reported = marked.where(F.col("linked") | (F.col("pattern") < len(STRONG)))
+    reported = parts.withColumn("linked", _is_linked()).where(F.col("linked") | (F.col("pattern") < len(STRONG)))
 
     kind = F.lit([pattern.kind for pattern in _PATTERNS])[F.col("pattern")].alias("kind")
     ordered = F.sort_array(F.collect_list(F.struct("start", "pattern", "stop", kind, "linked")))
@@ -122,24 +120,13 @@ def _matches(pattern: Pattern) -> Column:
     return let(F.regexp_extract_all(corpus.text(), F.lit(pattern.regex), 1), located)
 
 
-def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts that have a complementary one within reach.
+def _is_linked() -> Column:
+    """Whether a part's scope holds both a secret and another part.
 
-    The interval join is an equi-join on cells of text as wide as the reach. Only a few parts fit into a cell, so
-    even a dump of credentials costs time in proportion to its length.
+    No pairs are formed, so even a dump of credentials costs time in proportion to its length.
     """
-
-    def in_cells(side: DataFrame, name: str, margin: int) -> DataFrame:
-        first, last = F.col("start") - margin, F.col("stop") + margin
-        cells = F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))
-        part = F.struct("pattern", "start", "stop").alias(name)
-        return side.select(*KEY, "scope", F.explode(cells).alias("cell"), part)
-
-    secrets = in_cells(parts.where(_has_role(SECRET)), "secret", reach)
-    others = in_cells(parts.where(~_has_role(SECRET)), "other", 0)
-    gap = F.greatest(F.col("other.start") - F.col("secret.stop"), F.col("secret.start") - F.col("other.stop"))
-    links = secrets.join(others, [*KEY, "scope", "cell"]).where(gap.between(0, reach))
-    return links.select(*KEY, F.inline(F.array("secret", "other"))).drop("stop").distinct()
+    scope = Window.partitionBy(*KEY, "scope")
+    return F.bool_or(_has_role(SECRET)).over(scope) & F.bool_or(~_has_role(SECRET)).over(scope)
 
 
 def _has_role(role: str) -> Column:
