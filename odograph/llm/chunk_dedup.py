@@ -36,8 +36,9 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 20, min_run: int = 100
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` spans of bytes and the remaining ``text``.
 
     A chunk stays where it occurs first, by id and then by place; a null id ranks as 0, and a hash of the text breaks
-    ties. Later occurrences go where they form a run of at least ``min_run`` bytes, which spares common phrases. Rows
-    equal in id and text count as one document and get the same result. A null text comes back empty.
+    ties. Later occurrences go where they form a run of at least ``min_run`` bytes, which spares common phrases, or
+    make up a whole document of any length. Rows equal in id and text count as one document and get the same result.
+    A null text comes back empty.
     """
     place = F.struct(*KEY, "start", "stop")
     firsts = chunks(docs, radius).groupBy("digest_high", "digest_low").agg(F.min(place).alias("first"))
@@ -45,7 +46,8 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 20, min_run: int = 100
 
     rows = docs.select("doc_id", *corpus.key_columns(), corpus.text_bytes()).join(novel, KEY, "left")
     repeats = spans.complement(F.col("novel"), F.length("bytes"))
-    rows = rows.withColumn("removed", F.filter(repeats, lambda run: run["stop"] - run["start"] >= min_run))
+    shortest = F.least(F.lit(min_run), F.length("bytes"))
+    rows = rows.withColumn("removed", F.filter(repeats, lambda run: run["stop"] - run["start"] >= shortest))
     kept = spans.without(F.col("bytes"), F.col("removed")).cast("string")
     return rows.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "removed", kept.alias("text"))
 

@@ -35,7 +35,7 @@ def test_the_result_is_that_of_reading_the_chunks_in_order(any_docs):
             if piece is not None and piece in seen:
                 run += piece
             else:
-                result += [run if len(run) < 100 else b"", piece or b""]
+                result += [run if len(run) < 100 and run != data else b"", piece or b""]
                 seen.add(piece)
                 run = b""
         kept[key] = (len(data), b"".join(result).decode())
@@ -53,6 +53,14 @@ def test_a_passage_is_found_at_any_shift_and_kept_once(spark):
     assert {row.doc_id for row in rows if row.removed} == set(range(300, 600))
 
 
+def test_a_short_copy_goes_whole_but_stays_as_a_phrase_of_another_text(spark):
+    short = prose(10, 1)
+    texts = [short, short, f"{short} {prose(40, 2)}", "é", "é", "", ""]
+    rows = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [short, "", texts[2], "é", "", "", ""]
+    assert [len(row.removed) for row in rows] == [0, 1, 0, 0, 1, 0, 0]
+
+
 def test_an_insertion_changes_only_the_chunks_around_it(spark):
     text = prose(2000, 1)
     rows = chunks(documents(spark, [(1, text), (2, text[:5000] + "xyz" + text[5000:])])).collect()
