@@ -6,6 +6,7 @@ the surroundings of each hit. The benchmark goes to the corpus in blocks of boun
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
@@ -35,9 +36,10 @@ def find_leaks(
     """Each document's key and ``doc_id`` with every ``item_id`` that it holds, and the least edit ``distance``.
 
     Texts are compared in lower case, with white space reduced to single blanks. An item is held if a passage differs
-    from it by at most ``error_rate`` of its characters. Items under ``min_chars``, null ones too, are no evidence and
-    match nothing. Repeated documents and items each give rows. The corpus is read once for every ``block_chars``
-    characters of the benchmark, which bounds what a task holds and does not change the result.
+    from it by at most ``error_rate`` of its characters. An item under ``min_chars`` must occur unchanged, between
+    blanks, punctuation, symbols or the ends of the text. Null and blank items match nothing. Repeated documents and
+    items each give rows. The corpus is read once for every ``block_chars`` characters of the benchmark, which bounds
+    what a task holds and does not change the result.
     """
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("the error rate must be from 0 to below 1, and items need at least one character")
@@ -97,14 +99,24 @@ def _normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def _stands_alone(text: str, start: int, stop: int) -> bool:
+    """Whether a passage neither starts nor stops inside a word."""
+
+    def is_boundary(at: int) -> bool:
+        return at in (0, len(text)) or any(unicodedata.category(side)[0] in "ZPS" for side in text[at - 1 : at + 1])
+
+    return is_boundary(start) and is_boundary(stop)
+
+
 class _Matcher:
     """One block of the benchmark. Its automaton is built in the task that uses it."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: Fraction, min_chars: int) -> None:
         normalized = [(item_id, _normalized(text)) for item_id, text in items]
-        self.ids = [item_id for item_id, text in normalized if len(text) >= min_chars]
-        self.texts = [text for _, text in normalized if len(text) >= min_chars]
-        self.budgets = [math.floor(error_rate * len(text)) for text in self.texts]
+        self.ids = [item_id for item_id, text in normalized if text]
+        self.texts = [text for _, text in normalized if text]
+        self.is_short = [len(text) < min_chars for text in self.texts]
+        self.budgets = [math.floor(error_rate * len(text)) if len(text) >= min_chars else 0 for text in self.texts]
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         rows, item_ids, distances = [], [], []
@@ -133,6 +145,8 @@ class _Matcher:
         for end, owners in self._automaton.iter(text):
             for item, before, after in owners:
                 start, stop = end - before, end + after
+                if self.is_short[item] and not _stands_alone(text, start, stop):
+                    continue
                 if item in current:
                     known_start, known_stop = current[item]
                     if start <= known_stop:

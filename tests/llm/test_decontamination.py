@@ -66,6 +66,16 @@ def test_odd_documents_and_items(spark, odd_docs):
     assert_same_rows(without_leaks(odd_docs, leaks).collect(), [r for r in rows if leaked not in (r.text or "")])
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "red fox"), (3, " \n")], SCHEMAS["benchmark"])
+    held = ["so WHAT is\n2+2?Four", "red fox", "a “red fox”.", "bred fox, red foxes, red fox"]
+    docs = documents(spark, enumerate([*held, "what is 2+3?", "bred fox", "red foxes", "red fix", ""]))
+    leaks = find_leaks(docs, benchmark)
+    expected = [(0, 1, 0), (1, 2, 0), (2, 2, 0), (3, 2, 0)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "distance").collect(), expected)
+    assert {row.doc_id for row in without_leaks(docs, leaks).collect()} == set(range(4, 9))
+
+
 def test_an_empty_benchmark_drops_nothing(spark, any_docs):
     leaks = find_leaks(any_docs, spark.createDataFrame([], SCHEMAS["benchmark"]))
     assert without_leaks(any_docs, leaks).count() == any_docs.count()
