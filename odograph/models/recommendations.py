@@ -1,6 +1,6 @@
 """Recommending places that a user hasn't travelled to yet.
 
-People go where others go, within the areas in which they already move. The map is cut into nested *areas*, from a
+People go where others go, within the areas in which they already move. The map is cut into *areas* that range from a
 neighbourhood to the whole earth. A place scores, summed over the areas that hold it, the user's share of known places
 in the area times the place's share of the area's visitors. No pair of users or of places is ever formed.
 """
@@ -41,17 +41,24 @@ def place_recommendations(trips: DataFrame, per_user: int = 10) -> DataFrame:
 def recommend(known: DataFrame, per_user: int) -> DataFrame:
     """For each ``user_id``, the best of the others' places by ``rank_no``, from the distinct ``place`` of each user.
 
-    Each of a user's areas offers its most visited places, so many that enough of them are new to the user.
+    The borders of larger areas cut an area into a few *pieces*. Each piece of a user's areas offers its most visited
+    places, so many that ``per_user`` of them are new to the user, and these are scored over all their areas. No better
+    place is missed: in the smallest of the user's areas that holds a place, all before it in its piece rank higher.
     """
     areas = [F.struct(F.lit(side).alias("side"), block_of("place", side).alias("area")) for side in _AREA_SIDES]
-    visits = known.select("*", F.inline(F.array(*areas)))
-    popular = materialize(visits.groupBy(*_AREA, "place").agg((-F.count("*")).alias("minus_visitors")))
-    ranked = Series.of(popular, _AREA, ["minus_visitors", "place"], heavy_keys(popular, _AREA)).numbered("popularity")
-    offers = ranked.rows().join(as_lookup(visits.groupBy(*_AREA).agg(F.count("*").alias("visits"))), _AREA)
+    pieces = [area.withField("piece", F.to_json(F.array(*areas[size:]))) for size, area in enumerate(areas)]
+    places = known.groupBy("place").agg((-F.count("*")).alias("minus_visitors"))
+    popular = materialize(places.select("*", F.inline(F.array(*pieces))))
+    ranked = Series.of(popular, ["piece"], ["minus_visitors", "place"], heavy_keys(popular, ["piece"]))
+    offers = ranked.numbered("popularity").rows()
 
-    haunts = visits.groupBy("user_id", *_AREA).agg(F.count("*").alias("own"))
-    wanted = haunts.withColumn("popularity", F.explode(F.sequence(F.lit(1), F.col("own") + 2 * per_user)))
+    visits = popular.groupBy(*_AREA).agg((-F.sum("minus_visitors")).alias("visits"))
+    haunts = known.select("*", F.inline(F.array(*areas))).groupBy("user_id", *_AREA).agg(F.count("*").alias("own"))
+    haunts = materialize(haunts.join(as_lookup(visits), _AREA))
+    wanted = haunts.withColumn("popularity", F.explode(F.sequence(F.lit(1), F.col("own") + per_user)))
+    listed = wanted.join(offers, [*_AREA, "popularity"]).select(*_VISIT, "minus_visitors").distinct()
+    new = listed.join(known, _VISIT, "left_anti").select("*", F.inline(F.array(*areas)))
     # Exact decimals make the sums, and so the ties, the same in every run.
     score = F.sum(F.expr("own * -minus_visitors / visits").cast("decimal(24,12)")).alias("score")
-    scored = wanted.join(offers, [*_AREA, "popularity"]).groupBy(*_VISIT).agg(score).join(known, _VISIT, "left_anti")
+    scored = new.join(haunts, ["user_id", *_AREA]).groupBy(*_VISIT).agg(score)
     return first_per_key(scored, ["user_id"], [F.desc("score"), "place"], per_user)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from odograph.diary.overlaps import label_overlaps
 from odograph.functions.clock import DAY, HOUR
+from odograph.functions.grid import pack_cell, unpack_cell
 from odograph.models import change_points, duration, modes, movement, queries
 from odograph.models.forests import KNOWN_MODES, ModeForest, NumberForest, is_test_user
+from odograph.models.recommendations import recommend
 from odograph.models.travellers import mode_shares, traveller_types
 from odograph.models.unusual import unusual_trip_scores
 from odograph.trips.labelling import Trips
@@ -223,5 +225,26 @@ def test_recommendations_are_new_to_their_user_and_beat_the_most_popular_places(
     assert sum(row.is_hit for row in rows) >= baseline + 0.05 * sum(len(cells) // 5 for cells in places.values())
 
 
+def test_recommendations_on_a_dense_map_are_those_of_scoring_every_place(either_way):
+    def areas(cell):
+        return [(side, *(math.floor(index / side + 0.5) for index in cell)) for side in (8, 32, 128, 128_000)]
+
+    chance, town = random.Random(1), list(product(range(44, 70), repeat=2))
+    known = {str(user): chance.sample(town, chance.choice([1, 3, 8, 90])) for user in range(60)}
+    visitors = Counter(cell for cells in known.values() for cell in cells)
+    visits = Counter(area for cell in visitors.elements() for area in areas(cell))
+    expected = []
+    for user, cells in known.items():
+        own = Counter(area for cell in cells for area in areas(cell))
+        score = {cell: sum(own[area] * visitors[cell] / visits[area] for area in areas(cell)) for cell in visitors}
+        best = sorted(visitors.keys() - cells, key=lambda cell: (-round(score[cell], 9), cell))[:10]
+        expected += [(user, rank, *cell) for rank, cell in enumerate(best, 1)]
+
+    rows = [(user, *cell) for user, cells in known.items() for cell in cells]
+    places = frame(either_way, "user_id string, y long, x long", rows)
+    found = recommend(places.select("user_id", pack_cell(F.col("y"), F.col("x")).alias("place")), 10)
+    assert_same_rows(found.select("user_id", "rank_no", *unpack_cell("place").values()).collect(), expected)
+
+
 def destination_cell(trip) -> tuple[int, int]:
     return math.floor(128 * trip.destination_latitude), math.floor(128 * trip.destination_longitude)
