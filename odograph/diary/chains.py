@@ -17,7 +17,7 @@ def journeys(labels: DataFrame, totals: DataFrame) -> DataFrame:
     """Chain a user's entries until a wait exceeds ``MAX_WAIT_S``. Distances come from ``trip_totals``."""
     legs = forward_labels(labels).join(totals.select("label_id", "total_distance_km"), "label_id", "left")
     numbered = (
-        Series.of(legs, ["user_id"], _LEG_ORDER, heavy_keys(labels, ["user_id"]))
+        Series.of(legs, ["user_id"], _LEG_ORDER, heavy_keys(labels, ["user_id"]), size=labels.count())
         .with_earlier(reached=(F.max, "end_time"))
         .numbered_runs("journey_no", continues=seconds_between("reached", "start_time") <= MAX_WAIT_S)
         .rows()

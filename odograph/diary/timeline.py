@@ -31,7 +31,7 @@ def label_timeline(labels: DataFrame) -> DataFrame:
     events = _openings(entries, width).unionByName(_questions(entries, width), allowMissingColumns=True)
     answers = apply_to_many_groups(events, BUCKET_KEY, _EVENT_ORDER, _sweep, _ANSWER)
     return (
-        Series.of(answers, ["user_id"], ["piece_start"], heavy)
+        Series.of(answers, ["user_id"], ["piece_start"], heavy, size=_EVENTS_PER_ENTRY * labels.count())
         .with_columns(label_id=F.when(F.col("label").isNotNull(), F.col("label_id")))
         .with_neighbours(["label_id"], previous=-1)
         .where("label_id IS DISTINCT FROM previous_label_id")

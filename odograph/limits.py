@@ -1,11 +1,17 @@
 """The session settings that bound what one task or one broadcast may hold. They never change a result."""
 
-from pyspark.sql import SparkSession
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_GROUP_ROWS = "spark.odograph.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.odograph.maxBroadcastBytes"
+TASK_ROWS = "spark.odograph.taskRows"
 
-_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20, TASK_ROWS: 200_000}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -20,7 +26,42 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count for stages that are heavy in computation, which Spark would merge for being small in bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows, of however many keys, one task should hold."""
+    return _setting(spark, TASK_ROWS)
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Prepare about ``size`` rows for steps by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, of which a chain of windows holds up to a hundred times as much in memory.
+    Rows so few that one task per core is enough are left to Spark.
+    """
+    spark = rows.sparkSession
+    needed, configured = math.ceil(size / task_rows(spark)), shuffle_partitions(spark)
+    if needed <= min(configured, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(max(needed, configured), *keys)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Give the joins and aggregations that are computed within the block enough partitions for ``size`` rows.
+
+    Unlike a repartition, this leaves Spark free to merge small partitions and to split the hot keys of a join.
+    """
+    needed, configured = math.ceil(size / task_rows(spark)), shuffle_partitions(spark)
+    if needed <= configured:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def _setting(spark: SparkSession, name: str) -> int:

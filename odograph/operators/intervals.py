@@ -40,10 +40,15 @@ _CUT = ("_parts", "_since", "_seconds")
 
 
 class Census(NamedTuple):
-    """A stored table of the number of ``instants`` per ``BUCKET_KEY``, and the crowded buckets, if any."""
+    """A stored table of the number of ``instants`` per ``BUCKET_KEY``, and the crowded buckets, if any.
+
+    ``rows`` counts the instants and the spread intervals, and ``matches`` estimates the rows of their join.
+    """
 
     buckets: DataFrame
     crowded: HeavyKeys | None
+    rows: int
+    matches: int
 
 
 class _Extent(NamedTuple):
@@ -87,9 +92,16 @@ def take_census(instants: DataFrame, intervals: DataFrame, at: str = "recorded_a
     )
     parts = F.expr(f"least(ceil(greatest(2 * instants / {limit}, _seconds / length)), _seconds)")
     counts = counts.withColumn("_parts", parts)
-    buckets, found = materialize_measured(counts, size_bytes=F.sum(F.when(is_crowded, row_bytes(counts))))
+    depth = F.expr("least(intervals, greatest(intervals * length / _seconds, 1))")
+    buckets, found = materialize_measured(
+        counts,
+        size_bytes=F.sum(F.when(is_crowded, row_bytes(counts))),
+        both_sides=F.expr("sum(instants + intervals)"),
+        matches=F.sum(F.ceil(F.col("instants") * depth)),
+    )
     crowded = HeavyKeys(BUCKET_KEY, buckets.where(is_crowded).select(*BUCKET_KEY, *_CUT), found["size_bytes"])
-    return Census(buckets.select(*BUCKET_KEY, "instants"), crowded if crowded.size_bytes else None)
+    sizes = found["both_sides"], found["matches"]
+    return Census(buckets.select(*BUCKET_KEY, "instants"), crowded if crowded.size_bytes else None, *sizes)
 
 
 def join_in_buckets(bucketed: DataFrame, spread: DataFrame, at: str = "recorded_at") -> DataFrame:

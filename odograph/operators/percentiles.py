@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize_measured
 
 # Bins are 0.2% wide, so all finite doubles fall into fewer than a million of them.
 _BINS_PER_LOG_UNIT = 512
@@ -30,14 +30,15 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
     places = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
 
     is_wanted = reduce(or_, (_holds(F.floor(place)) | _holds(F.ceil(place)) for place in places.values()))
-    wanted = materialize(_histogram(binned, keys).where(is_wanted).withColumnRenamed("count", "bin_count"))
+    bins = _histogram(binned, keys).where(is_wanted).withColumnRenamed("count", "bin_count")
+    wanted, totals = materialize_measured(bins, held=F.sum("bin_count"))
     huge_bins = heavy_keys(wanted, bin_key, weight=F.col("bin_count"))
 
     def count_equal_values(found: DataFrame) -> DataFrame:
         return found.groupBy(*found.columns).count()
 
     ranked = (
-        Series.of(binned.join(wanted, bin_key), bin_key, [value], huge_bins, count_equal_values)
+        Series.of(binned.join(wanted, bin_key), bin_key, [value], huge_bins, count_equal_values, totals["held"])
         .with_running(reached=(F.sum, "count"))
         .with_columns(below=F.expr("below + reached - count"))
         .rows()

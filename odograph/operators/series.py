@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts each key in one task, which never finishes when one user or recording holds a
 large share of all rows. A ``Series`` therefore keeps its rows in two frames:
 
-* ``whole``: the light keys. They get a plain window, and all their steps share one shuffle.
+* ``whole``: the light keys. They get a plain window, and all their steps share one shuffle, whose number of
+  tasks grows with the rows.
 * ``sliced``: the heavy keys, sorted across the cluster and cut into slices of bounded size. Windows run per slice,
   and a second window over a few rows from each slice carries values across the cuts.
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from odograph.functions import ColumnOrName, is_not_true
-from odograph.limits import max_group_rows, shuffle_partitions
+from odograph.limits import in_bounded_tasks, max_group_rows, shuffle_partitions
 from odograph.operators.skew import HeavyKeys, light_rows
 from odograph.storage.scratch import materialize, materialize_counted
 
@@ -66,19 +67,27 @@ class Series:
         order: Sequence[str],
         heavy: HeavyKeys | None,
         merge_ties: Step = lambda rows: rows,
+        size: int | None = None,
     ) -> Series:
         """Split ``rows`` by their ``heavy_keys``.
 
         ``merge_ties`` is an aggregation that leaves one row per key and ``order``. Light keys run it after their
         one shuffle, heavy keys before they are sorted, so that a flood of equal rows shrinks on the map side.
+        ``size`` is about the number of rows; without it they are counted.
         """
-        whole = merge_ties(light_rows(rows, heavy).repartition(*keys))
+        light = light_rows(rows, heavy).repartition(*keys)
+        whole = merge_ties(in_bounded_tasks(light, keys, rows.count() if size is None else size))
         sliced = None if heavy is None else cut_into_slices(merge_ties(heavy.only(rows)), keys, order)
         return cls(keys, order, whole, sliced)
 
     @classmethod
     def without_ties(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        heavy: HeavyKeys | None,
+        size: int | None = None,
     ) -> Series:
         """Like ``of``, keeping of the rows that tie in ``order`` the one that is least in the other columns.
 
@@ -87,7 +96,8 @@ class Series:
         others = [name for name in rows.columns if name not in (*keys, *order)]
         window = Window.partitionBy(*keys).orderBy(*order, *others)
         is_tie = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in order))
-        whole = light_rows(rows, heavy).withColumn("_kept", is_not_true(is_tie)).where("_kept").drop("_kept")
+        light = in_bounded_tasks(light_rows(rows, heavy), keys, rows.count() if size is None else size)
+        whole = light.withColumn("_kept", is_not_true(is_tie)).where("_kept").drop("_kept")
         if heavy is None:
             return cls(keys, order, whole)
 

@@ -27,8 +27,9 @@ def repeat_route_deviation(trips: Trips) -> DataFrame:
         F.max_by("last_cell", "chunk_no").alias("destination"),
         F.bool_or("moves").alias("moves"),
     )
+    heavy = heavy_keys(chunks, ["user_id"])
     pairs = materialize(
-        Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], heavy_keys(chunks, ["user_id"]))
+        Series.of(routes.where("moves"), _ALIKE, ["start_time", "label_id"], heavy, size=chunks.count())
         .with_neighbours(["label_id", "chunks", "first_at", "vertices"], previous=-1)
         .where("previous_label_id IS NOT NULL")
         .with_columns(is_copy=F.expr("first_at = previous_first_at AND vertices = previous_vertices"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import great_circle_km, position
+from odograph.limits import shuffles_sized_for
 from odograph.operators.proximity import SITE, within_radius
 from odograph.operators.skew import as_lookup
 from odograph.routes.network import CUBE_KM, TRACED, Network
@@ -28,13 +29,15 @@ def match_trips(network: Network, traces: DataFrame) -> DataFrame:
     'off_network', 'signal_gap', or 'too_fast' for flights and spikes. ``matched_share`` is the part of the trip's
     traced length that follows the network; it is null if nothing could be traced.
     """
-    nodes = _snapped_cubes(network)
-    snapped = traces.join(nodes.toDF("a", "source"), "a", "left").join(nodes.toDF("b", "target"), "b", "left")
-    is_traced, stays = F.col("kind") == TRACED, F.col("source") == F.col("target")
-    pairs = materialize(snapped.where(is_traced & ~stays).select("source", "target").distinct())
-    routed = snapped.join(_shortest_paths(pairs, network.edges), ["source", "target"], "left")
+    with shuffles_sized_for(traces.sparkSession, traces.count()):
+        return materialize(_ways(network, traces))
+
+
+def _ways(network: Network, traces: DataFrame) -> DataFrame:
+    is_traced, stays = F.col("kind") == TRACED, F.col("stays")
+    routed = traces.join(_routes(network, traces.where(is_traced)), ["a", "b"], "left")
     status = F.when(~is_traced, F.col("kind")).when(stays | F.col("path").isNotNull(), "matched")
-    moves = materialize(routed.withColumn("status", status.otherwise("off_network")))
+    moves = materialize(routed.withColumn("status", status.otherwise("off_network")).drop("a", "b"))
 
     is_matched, km = F.col("status") == "matched", F.col("km")
     share = F.try_divide(F.sum(F.when(is_matched, km).otherwise(0.0)), F.sum(F.when(is_traced, km)))
@@ -47,6 +50,19 @@ def match_trips(network: Network, traces: DataFrame) -> DataFrame:
     return with_edges.selectExpr(*TRIP, *place, *details, "matched_share")
 
 
+def _routes(network: Network, moves: DataFrame) -> DataFrame:
+    """For the distinct moves from ``a`` to ``b`` near the network: whether each ``stays`` at a node, and its ``path``.
+
+    Many trips make the same move, so it is snapped and routed once for all of them.
+    """
+    nodes = _snapped_cubes(network)
+    distinct = moves.select("a", "b").distinct()
+    snapped = materialize(distinct.join(nodes.toDF("a", "source"), "a").join(nodes.toDF("b", "target"), "b"))
+    pairs = materialize(snapped.where("source <> target").select("source", "target").distinct())
+    routed = snapped.join(_shortest_paths(pairs, network.edges), ["source", "target"], "left")
+    return routed.selectExpr("a", "b", "source = target AS stays", "path")
+
+
 def _snapped_cubes(network: Network) -> DataFrame:
     """Each ``cube`` near the network with the nearest ``node`` that has an edge."""
     sites = network.edges.select("a", "from_latitude", "from_longitude").distinct().toDF("node", *SITE)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from odograph.functions import space
 from odograph.functions.clock import HOUR, seconds_between
 from odograph.functions.geo import great_circle_km, position
+from odograph.limits import shuffles_sized_for
 from odograph.operators.columns import evaluated_once
 from odograph.operators.graphs import both_directions, renamed
 from odograph.operators.proximity import SITE, within_radius
@@ -71,9 +72,10 @@ def infer_network(points: DataFrame, traces: DataFrame, folder: str) -> Network:
     entry_point = [F.avg(f"sample_{axis}").alias(f"sample_{axis}") for axis in space.AXES]
     moves = _moves(ordered_fixes(points)).rows().where(F.col("kind") == TRACED)
     passed = moves.groupBy(*TRACK, "a", "b").agg(*entry_point)
-    links = materialize(passed.groupBy("a", "b").agg(F.count("*").alias("support"), *entry_point))
-    cubes = write_table(_nodes_of_cubes(points, links), f"{folder}/cubes")
-    return Network(cubes, write_table(_edges(links, traces, cubes), f"{folder}/edges"))
+    with shuffles_sized_for(points.sparkSession, points.count()):
+        links = materialize(passed.groupBy("a", "b").agg(F.count("*").alias("support"), *entry_point))
+        cubes = write_table(_nodes_of_cubes(points, links), f"{folder}/cubes")
+        return Network(cubes, write_table(_edges(links, traces, cubes), f"{folder}/edges"))
 
 
 def _moves(fixes: Series) -> Series:

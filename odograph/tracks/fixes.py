@@ -18,7 +18,7 @@ USER_DAY = ("point_date", "user_id")
 def ordered_fixes(points: DataFrame, keys: Sequence[str] = TRACK) -> Series:
     """Clean ``points`` and order each key's distinct fixes by time, latitude and longitude."""
     heavy = heavy_keys(with_point_date(points), keys)
-    return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy)
+    return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy, points.count())
 
 
 def one_fix_per_second(fixes: DataFrame, keys: Sequence[str], *extra: str) -> Series:

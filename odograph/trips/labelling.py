@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.limits import in_bounded_tasks
 from odograph.operators import intervals
 from odograph.operators.intervals import BUCKET, BUCKET_KEY, Census, Strategy
 from odograph.operators.series import Series, cut_into_slices
@@ -72,7 +73,12 @@ class Trips:
         keys, order = ["label_id"], [*POINT_ORDER, *tie_breakers]
         matches, heavy = self.labelled_fixes(), self.heavy_trips
         sliced = None if heavy is None else cut_into_slices(heavy.only(matches).distinct(), keys, order)
-        return Series(keys, order, light_rows(matches, heavy), sliced)
+        return Series(keys, order, in_bounded_tasks(light_rows(matches, heavy), keys, self._census.matches), sliced)
+
+    @property
+    def size(self) -> int:
+        """The number of points and labels, with a label counted on each of its days."""
+        return self._census.rows
 
     @property
     def crowded_days(self) -> HeavyKeys | None:

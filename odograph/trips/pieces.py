@@ -47,7 +47,7 @@ def unlinked_pieces(trips: Trips) -> DataFrame:
         return pieces
 
     # These days are too much for one task each, so their points find their neighbours slice by slice.
-    series = Series.without_ties(points.drop("point_date"), BUCKET_KEY, POINT_ORDER, crowded)
+    series = Series.without_ties(points.drop("point_date"), BUCKET_KEY, POINT_ORDER, crowded, trips.size)
     steps = _with_segment(series.with_neighbours(FIX, previous=-1, next=1).sliced.drop(SLICE))
     return pieces.unionByName(_sum_steps(interval_join(steps, trips.labels, crowded=crowded)))
 
