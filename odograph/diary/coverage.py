@@ -36,7 +36,7 @@ def label_coverage(trips: Trips) -> DataFrame:
         return tied.groupBy(*BUCKET_KEY, *order).agg(*sums)
 
     swept = (
-        Series.of(events, BUCKET_KEY, order, trips.crowded_days, merge_ties=add_up)
+        Series.of(events, BUCKET_KEY, order, trips.crowded_days, merge_ties=add_up, size=trips.size)
         .with_running(depth=(F.sum, "change"))
         .with_remaining(next_point=(F.min, F.expr(f"IF(points > 0, second, {_NEVER})")))
         .rows()
@@ -64,7 +64,7 @@ def nearest_label(trips: Trips, max_gap_s: int = 5 * MINUTE) -> DataFrame:
         return tied.groupBy(*BUCKET_KEY, "second").agg(*least)
 
     unlabelled = (
-        Series.of(events, BUCKET_KEY, ["second"], trips.crowded_days, merge_ties=keep_least)
+        Series.of(events, BUCKET_KEY, ["second"], trips.crowded_days, merge_ties=keep_least, size=trips.size)
         .with_running(before=(F.min, "begun"))
         .with_columns(is_unlabelled=F.expr("points IS NOT NULL AND (before IS NULL OR -before.rank < second)"))
         .where("is_unlabelled OR coming IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from odograph.catalog import all_queries
 from odograph.functions.clock import DAY
 from odograph.limits import TASK_ROWS
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_as_defined, assert_same_rows, fetched, plan_of
 from tests.made_up import box, label, point, write_tables, zone
 
 USERS = ("010", "020", "030")
@@ -58,3 +58,9 @@ def test_tracing_and_matching_get_tasks_by_their_rows(spark, in_small_tasks, com
     assert max(tasks_by("user_id, trajectory_id", plans)) == 12
     assert min(tasks_by("a, b", plans)) > 2
     assert_same_rows(ways.collect(), all_queries()["street_network_inference"](spark, commuters_dir).collect())
+
+
+def test_the_coverage_sweep_gets_tasks_by_its_points_and_labels(in_small_tasks, commuters_dir):
+    coverage, plans = in_small_tasks("label_coverage")
+    assert tasks_by("time_bucket, user_id", plans)[-1] == 13
+    assert_as_defined(fetched(coverage), "label_coverage", commuters_dir)
