@@ -1,21 +1,25 @@
 """People who were at the same place at the same time, and the groups that they form.
 
 Fixes meet in *slots*: a cube of space for a period of time. One side of the join goes to its own slot and the other
-to every slot within reach, so no encounter is lost at a border. Pairs of fixes are never listed: a fix is paired
-with the other users of its slot, and the search stops at the first close fix of each.
+to every slot within reach, so no encounter is lost at a border. Most slots hold few fixes, which are compared in
+one join. In a crowded slot, pairs of fixes are never listed: a fix is paired with the other users of a finer slot,
+and the search stops at the first close fix of each.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions import named, space
+from odograph.functions import space
 from odograph.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
+from odograph.functions.geo import COORDINATES
+from odograph.limits import in_bounded_tasks, max_group_rows
 from odograph.operators.components import connected_components
 from odograph.operators.graphs import both_directions
 from odograph.operators.proximity import near_any, spread_over_cubes
-from odograph.operators.skew import as_lookup, salted_join
+from odograph.operators.skew import as_lookup, heavy_keys, light_rows, salted_join
 from odograph.sources.cleaning import clean_points
 from odograph.storage.scratch import materialize
 
@@ -25,6 +29,7 @@ MIN_SHARED_MINUTES = 10
 
 _SLOT = ["cube", "period"]
 _PAIR = ["user_a", "user_b"]
+_PLACED = ["user_id", "second", *space.AXES]
 
 
 class _Slots(NamedTuple):
@@ -40,19 +45,20 @@ class _Slots(NamedTuple):
         return cubes.withColumn("period", F.explode(F.sequence(first, last)))
 
 
-# Coarse slots are few and cheaply rule out the fixes that nobody is near. Fine slots keep the comparisons few.
-_COARSE = _Slots(side_km=3.0, period_s=15 * MINUTE)
+# Few fixes reach more than one coarse slot, so few are copied. Fine slots keep the comparisons few in a crowd.
+_COARSE = _Slots(side_km=1.0, period_s=5 * MINUTE)
 _FINE = _Slots(side_km=0.25, period_s=2 * MINUTE)
 
 
 def encounters(points: DataFrame) -> DataFrame:
     """The ``second`` of each fix of ``user_a``, once for every greater ``user_b`` who has a close fix."""
     second = epoch_seconds("recorded_at").alias("second")
-    fixes = _in_company(clean_points(points).select("user_id", second, *named(space.cartesian())))
-    others = _FINE.in_reach(fixes).withColumnRenamed("user_id", "other_user_id")
-    visitor = [*_SLOT, "other_user_id"]
-    hopeful = salted_join(_FINE.own(fixes), others.select(visitor).distinct(), _SLOT).where("user_id < other_user_id")
-    met = near_any(hopeful, others, visitor, ENCOUNTER_KM, ENCOUNTER_S)
+    fixes = clean_points(points).select("user_id", second, *COORDINATES).withColumns(space.cartesian())
+    own, others = _COARSE.own(fixes), _COARSE.in_reach(fixes)
+    crowded = heavy_keys(others, _SLOT, limit=2 * math.isqrt(max_group_rows(points.sparkSession)))
+    met = _met_among_few(light_rows(own, crowded), light_rows(others, crowded), points.count())
+    if crowded is not None:
+        met = met.unionByName(_met_in_crowds(crowded.only(own), crowded.only(others)))
     return met.selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
 
 
@@ -85,8 +91,24 @@ def companion_groups(points: DataFrame) -> DataFrame:
     )
 
 
-def _in_company(fixes: DataFrame) -> DataFrame:
-    """A stored table of the distinct fixes in those coarse slots that more than one user reaches."""
-    visitors = _COARSE.in_reach(fixes).groupBy(*_SLOT).agg(F.count_distinct("user_id").alias("users"))
-    shared = materialize(visitors.where("users > 1").select(*_SLOT))
-    return materialize(_COARSE.own(fixes).join(shared, _SLOT, "left_semi").select(fixes.columns).distinct())
+def _met_among_few(own: DataFrame, others: DataFrame, size: int) -> DataFrame:
+    """Compare all fixes of each slot. Either side is shuffled once, however many people are around."""
+
+    def by_slot(fixes: DataFrame) -> DataFrame:
+        # Degrees take much less room in a shuffle than x, y and z.
+        narrow = fixes.select(*_SLOT, "user_id", "second", *COORDINATES).repartition(*_SLOT)
+        return in_bounded_tasks(narrow, _SLOT, size).withColumns(space.cartesian()).select(*_SLOT, *_PLACED)
+
+    theirs = by_slot(others).withColumnsRenamed({name: f"other_{name}" for name in _PLACED})
+    in_time = F.expr(f"abs(second - other_second) <= {ENCOUNTER_S} AND user_id < other_user_id")
+    pairs = by_slot(own).join(theirs.hint("merge"), _SLOT).where(in_time & space.in_reach_of("other_", ENCOUNTER_KM))
+    return pairs.select(*_SLOT, *_PLACED, "other_user_id").distinct().select("user_id", "other_user_id", "second")
+
+
+def _met_in_crowds(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``_met_among_few``, for slots with any number of fixes."""
+    own, others = (materialize(fixes.select(_PLACED).distinct()) for fixes in (own, others))
+    theirs = _FINE.in_reach(others).withColumnRenamed("user_id", "other_user_id")
+    visitor = [*_SLOT, "other_user_id"]
+    hopeful = salted_join(_FINE.own(own), theirs.select(visitor).distinct(), _SLOT).where("user_id < other_user_id")
+    return near_any(hopeful, theirs, visitor, ENCOUNTER_KM, ENCOUNTER_S).select("user_id", "other_user_id", "second")

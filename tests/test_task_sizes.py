@@ -64,3 +64,17 @@ def test_the_coverage_sweep_gets_tasks_by_its_points_and_labels(in_small_tasks,
     coverage, plans = in_small_tasks("label_coverage")
     assert tasks_by("time_bucket, user_id", plans)[-1] == 13
     assert_as_defined(fetched(coverage), "label_coverage", commuters_dir)
+
+
+def test_fixes_in_small_company_meet_in_one_join(in_small_tasks, commuters_dir):
+    companions, plans = in_small_tasks("travel_companions")
+    assert plans.count("Join") == 1 and tasks_by("cube, period", plans)[-2:] == [12, 12]
+    assert_as_defined(fetched(companions), "travel_companions", commuters_dir)
+
+
+def test_encounters_are_found_across_the_border_of_a_crowded_slot(strained, tmp_path):
+    crowd = [point(299, 50.0, 8 + n / 1e6, "020") for n in range(30)]
+    folder = write_tables(tmp_path, gps_points=[*crowd, point(329, 50.0, 8.0, "030"), point(269, 50.0, 8.0, "010")])
+    result = fetched(all_queries()["travel_companions"](strained(24), folder))
+    assert sorted(row[:2] for row in result.rows) == [("010", "020"), ("020", "030")]
+    assert_as_defined(result, "travel_companions", folder)
