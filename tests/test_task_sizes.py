@@ -78,3 +78,9 @@ def test_encounters_are_found_across_the_border_of_a_crowded_slot(strained, tmp_
     result = fetched(all_queries()["travel_companions"](strained(24), folder))
     assert sorted(row[:2] for row in result.rows) == [("010", "020"), ("020", "030")]
     assert_as_defined(result, "travel_companions", folder)
+
+
+def test_companion_groups_shuffle_the_fixes_for_one_join(in_small_tasks, commuters_dir):
+    groups, plans = in_small_tasks("companion_groups")
+    assert len(re.findall(r"Join \[cube, period", plans)) == 1
+    assert_as_defined(fetched(groups), "companion_groups", commuters_dir)
