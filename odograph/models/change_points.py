@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import HOUR, MINUTE, seconds_between
+from odograph.limits import shuffles_sized_for
 from odograph.models.forests import ACTIVITIES, REST, activity_named, activity_no, is_test_user
 from odograph.models.modes import fit_windows
 from odograph.models.movement import WINDOW, known_labels, window_movements
@@ -21,7 +22,7 @@ from odograph.operators.kernels import ROW_NO, Arrays, apply_to_many_groups, sec
 from odograph.operators.series import Series
 from odograph.operators.skew import heavy_keys
 from odograph.sources.cleaning import clean_labels
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_counted
 from odograph.tracks.fixes import USER, USER_DAY
 from odograph.tracks.sessions import MAX_PAUSE_S
 from odograph.trips.labelling import Trips
@@ -44,15 +45,16 @@ def infer_diary(trips: Trips, model_path: str, max_trusted_s: int = 20 * HOUR) -
     Entries longer than ``max_trusted_s`` are not learned from: they most likely have a mistyped end, and would teach
     that resting is travelling. Their minutes get a mode like all others.
     """
-    minutes = materialize(window_movements(trips.points, MINUTE))
+    minutes, size = materialize_counted(window_movements(trips.points, MINUTE))
     trusted = trips.labels.where(seconds_between("start_time", "end_time") <= max_trusted_s)
-    known = materialize(known_labels(minutes, trusted).union(_known_rests(minutes, trips.labels)))
-    forest = fit_windows(minutes, known, model_path)
-    scored = forest.predict(minutes).select(*USER_DAY, "first_at", "last_at", "chances")
-
-    decode = partial(_stretches, log_changes=_log_changes(known.where(~is_test_user())))
-    stretches = apply_to_many_groups(materialize(scored).dropna(), USER_DAY, ["first_at"], decode, _STRETCH)
-    entries = materialize(_entries(materialize(stretches)))
+    with shuffles_sized_for(minutes.sparkSession, size):
+        known = materialize(known_labels(minutes, trusted).union(_known_rests(minutes, trips.labels)))
+        forest = fit_windows(minutes, known, model_path)
+        scored = forest.predict(minutes).select(*USER_DAY, "first_at", "last_at", "chances")
+
+        decode = partial(_stretches, log_changes=_log_changes(known.where(~is_test_user())))
+        stretches = apply_to_many_groups(materialize(scored).dropna(), USER_DAY, ["first_at"], decode, _STRETCH)
+        entries = materialize(_entries(materialize(stretches)))
     # Numbering a stored table makes the ids the same whenever the result is read or a task is run again.
     return entries.select(F.monotonically_increasing_id().alias("label_id"), "*")
 

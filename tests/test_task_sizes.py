@@ -84,3 +84,9 @@ def test_companion_groups_shuffle_the_fixes_for_one_join(in_small_tasks, commute
     groups, plans = in_small_tasks("companion_groups")
     assert len(re.findall(r"Join \[cube, period", plans)) == 1
     assert_as_defined(fetched(groups), "companion_groups", commuters_dir)
+
+
+def test_the_minutes_behind_an_inferred_report_get_tasks_by_their_rows(in_small_tasks):
+    report, plans = in_small_tasks("inferred_mode_statistics")
+    assert min(tasks_by("user_id, window_start", plans)) == 6
+    assert [(row.user_id, row.label) for row in report.collect()] == [("030", "walk")]
