@@ -90,3 +90,10 @@ def test_the_minutes_behind_an_inferred_report_get_tasks_by_their_rows(in_small_
     report, plans = in_small_tasks("inferred_mode_statistics")
     assert min(tasks_by("user_id, window_start", plans)) == 6
     assert [(row.user_id, row.label) for row in report.collect()] == [("030", "walk")]
+
+
+def test_movement_features_and_decoding_get_tasks_by_their_rows(in_small_tasks):
+    diary, plans = in_small_tasks("mode_change_points")
+    tasks = tasks_by("point_date, user_id", plans)
+    assert (max(tasks), tasks[-1]) == (12, 6)
+    assert_same_rows(diary.select("user_id", "label").collect(), [(user, "walk") for user in USERS] * 4)
