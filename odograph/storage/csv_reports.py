@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from odograph.limits import task_rows
+
 _VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Readers drop this character at the start of a file. Named as the comment sign, it is quoted where it opens a row.
@@ -29,6 +31,10 @@ class CsvFolder:
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = True) -> CsvFolder:
-    """Write a folder of CSV parts in the rows' order. An existing folder is an error and stays untouched."""
-    rows.write.mode("errorifexists").options(header=header, comment=_BYTE_ORDER_MARK, **_VERBATIM).csv(folder)
+    """Write a folder of CSV parts in the rows' order. An existing folder is an error and stays untouched.
+
+    A text may hold line breaks, so a part cannot be split for reading. None gets more rows than suit one task.
+    """
+    writer = rows.write.mode("errorifexists").option("maxRecordsPerFile", task_rows(rows.sparkSession))
+    writer.options(header=header, comment=_BYTE_ORDER_MARK, **_VERBATIM).csv(folder)
     return CsvFolder(folder, rows.schema, header)

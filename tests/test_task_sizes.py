@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from odograph.catalog import all_queries
 from odograph.functions.clock import DAY
 from odograph.limits import TASK_ROWS
+from odograph.storage.csv_reports import write_csv
 from tests.comparing import assert_as_defined, assert_same_rows, fetched, plan_of
 from tests.made_up import box, label, point, write_tables, zone
 
@@ -97,3 +98,12 @@ def test_movement_features_and_decoding_get_tasks_by_their_rows(in_small_tasks):
     tasks = tasks_by("point_date, user_id", plans)
     assert (max(tasks), tasks[-1]) == (12, 6)
     assert_same_rows(diary.select("user_id", "label").collect(), [(user, "walk") for user in USERS] * 4)
+
+
+def test_no_csv_part_is_too_large_for_the_one_task_that_reads_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 100)
+    rows = session.range(0, 950, numPartitions=1).selectExpr("id", "concat('two', char(10), 'lines ', id) AS text")
+    written = write_csv(rows, str(tmp_path / "parts")).read(session)
+    assert len(written.inputFiles()) == 10
+    assert_same_rows(written.collect(), rows.collect())
