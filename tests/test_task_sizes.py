@@ -107,3 +107,9 @@ def test_no_csv_part_is_too_large_for_the_one_task_that_reads_it(spark, tmp_path
     written = write_csv(rows, str(tmp_path / "parts")).read(session)
     assert len(written.inputFiles()) == 10
     assert_same_rows(written.collect(), rows.collect())
+
+
+def test_the_steps_of_scored_trips_get_tasks_by_their_rows(spark, in_small_tasks, commuters_dir):
+    scores, plans = in_small_tasks("unusual_trip_scores")
+    assert max(tasks_by("label_id", plans)) == 8
+    assert_same_rows(scores.collect(), all_queries()["unusual_trip_scores"](spark, commuters_dir).collect())
