@@ -113,3 +113,9 @@ def test_the_steps_of_scored_trips_get_tasks_by_their_rows(spark, in_small_tasks
     scores, plans = in_small_tasks("unusual_trip_scores")
     assert max(tasks_by("label_id", plans)) == 8
     assert_same_rows(scores.collect(), all_queries()["unusual_trip_scores"](spark, commuters_dir).collect())
+
+
+def test_zone_visits_get_tasks_by_their_points(in_small_tasks, commuters_dir):
+    visits, plans = in_small_tasks("zone_visits")
+    assert tasks_by("user_id, trajectory_id", plans)[-1] == 12
+    assert_as_defined(fetched(visits), "zone_visits", commuters_dir)
