@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions import named
-from odograph.functions.clock import HOUR, MINUTE
+from odograph.functions.clock import HOUR, MINUTE, from_epoch_seconds, period_no
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import CELL, cell
 from odograph.operators.combining import thin_repeats
@@ -17,48 +17,55 @@ SLIDE_S = 15 * MINUTE
 # A prompt point is at most MAX_DELAY_S behind the newest; the extra hour allows for disorder in the arrivals.
 _WATERMARK_DELAY = f"{MAX_DELAY_S + HOUR} seconds"
 _COUNTS = "window_start timestamp_ntz, cell_y int, cell_x int, fixes long, users long"
+_VISITS = "slide long, cell_y int, cell_x int, user_id string, fixes long"
+
+# All times within one slide fall into the same windows: the one that starts with it, and this many before.
+_EARLIER_WINDOWS = WINDOW_S // SLIDE_S - 1
 
 
 class CellActivity(StreamJob):
     """Distinct fixes and users per cell and sliding window.
 
-    Streams cannot count distinct values, so fixes and visits are each de-duplicated and then summed. All three
-    kinds of state expire with the watermark, and open windows are stored after every batch.
+    The stream's only state drops resent fixes, and expires with the watermark. Streams cannot count distinct values,
+    so new fixes are summed into stored ``visits``, per user, cell and slide. After every batch, the windows that it
+    touches are counted from these and stored, open ones too.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.visits = self._table("cell_visits", _VISITS)
         self.counts = self._table("cell_activity", _COUNTS, ["window_start", *CELL])
 
     def transform(self, points: DataFrame) -> DataFrame:
         # State compares keys bit by bit, so -0.0 has to become 0.0, which adding 0.0 does.
         normalized = {name: F.col(name) + 0.0 for name in COORDINATES}
         timed = prompt_points(points).withColumns(normalized | {"is_ahead": F.expr("recorded_at > received_at")})
-        cells = named(cell(position()))
-        # All times within one slide fall into the same windows.
-        slide_start = event_time("recorded_at", rounded_to_s=SLIDE_S)
         fixes = _watermarked(timed.select("is_ahead", "user_id", event_time("recorded_at").alias("time"), *COORDINATES))
-        visits = _watermarked(timed.select("is_ahead", "user_id", slide_start.alias("time"), *cells))
-
-        window = F.window("time", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
-        new_fixes = fixes.dropDuplicates().select(window, *cells, F.lit(True).alias("is_fix"))
-        new_visits = visits.select(window, *CELL, "user_id").dropDuplicates()
-        return (
-            new_fixes.union(new_visits.select("window", *CELL, F.lit(False).alias("is_fix")))
-            .groupBy("window", *CELL)
-            .agg(F.expr("count_if(is_fix) AS fixes"), F.expr("count_if(NOT is_fix) AS users"))
-            .withColumn("window_start", clock_time("window.start"))
-        )
+        new = fixes.dropDuplicates().withColumn("recorded_at", clock_time("time"))
+        return new.select(period_no("recorded_at", SLIDE_S).alias("slide"), *named(cell(position())), "user_id")
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        merge_stateful_output(self.counts, rows, batch_id)
+        merge_stateful_output(self.visits, rows.groupBy(rows.columns).agg(F.count("*").alias("fixes")), batch_id)
+        new = self.visits.written_by(batch_id)
+        first, last = new.agg(F.min("slide") - _EARLIER_WINDOWS, F.max("slide") + _EARLIER_WINDOWS).first()
+        if first is not None:
+            earlier = self.visits.read(before=batch_id).where(F.col("slide").between(first, last))
+            self.counts.merge(batch_id, _touched_windows(new, earlier))
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
+def _touched_windows(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The counts, over both kinds of visits, of each window and cell that has a ``new`` one."""
+    visits = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    windows = visits.withColumn("first_slide", F.explode(F.sequence(F.col("slide") - _EARLIER_WINDOWS, "slide")))
+    counts = windows.groupBy("first_slide", *CELL).agg(
+        F.sum("fixes").alias("fixes"), F.count_distinct("user_id").alias("users"), F.bool_or("is_new").alias("is_new")
+    )
+    return counts.where("is_new").withColumn("window_start", from_epoch_seconds(F.col("first_slide") * SLIDE_S))
+
+
 def _watermarked(rows: DataFrame) -> DataFrame:
     """A logger whose clock runs ahead must not push the watermark past points that are still to come."""
     in_time, ahead = (rows.where(condition).drop("is_ahead") for condition in ("NOT is_ahead", "is_ahead"))

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrameWriter
 from odograph.catalog import all_queries
 from odograph.functions.clock import DAY
 from odograph.limits import TASK_ROWS
+from odograph.sources.tables import read_points
 from odograph.storage.csv_reports import write_csv
+from odograph.streaming.cell_activity import CellActivity
+from odograph.streaming.replay import Replay
 from tests.comparing import assert_as_defined, assert_same_rows, fetched, plan_of
 from tests.made_up import box, label, point, write_tables, zone
 
@@ -119,3 +122,12 @@ def test_zone_visits_get_tasks_by_their_points(in_small_tasks, commuters_dir):
     visits, plans = in_small_tasks("zone_visits")
     assert tasks_by("user_id, trajectory_id", plans)[-1] == 12
     assert_as_defined(fetched(visits), "zone_visits", commuters_dir)
+
+
+def test_cell_activity_keeps_one_row_of_state_per_fix(spark, commuters_dir, tmp_path):
+    replay, job = Replay(read_points(spark, commuters_dir), batches=1), CellActivity(spark, str(tmp_path))
+    replay.deliver(0)
+    query = job.start(*replay.streams, availableNow=True)
+    query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.recentProgress[0].stateOperators] == [1200]
+    assert_as_defined(fetched(job.result()), "stream_cell_activity", commuters_dir)
