@@ -11,6 +11,7 @@ from odograph.functions import is_not_true, space
 from odograph.functions.clock import month_start, seconds_between
 from odograph.functions.geo import COORDINATES, position
 from odograph.functions.grid import cell_id
+from odograph.limits import shuffles_sized_for
 from odograph.operators.proximity import near_any, spread_over_cubes
 from odograph.operators.series import Series
 from odograph.operators.skew import as_lookup, heavy_keys
@@ -33,8 +34,9 @@ def publish_masked_tracks(points: DataFrame, path: str) -> DataFrame:
     Ids and the order of the rows follow a hash of what is released, so they say nothing about the user. The working
     tables, which do, are removed.
     """
-    with temporary_tables(points.sparkSession):
-        pieces = materialize(_pieces(materialize(_public(materialize(_session_fixes(points))))))
+    with temporary_tables(points.sparkSession), shuffles_sized_for(points.sparkSession, points.count()):
+        fixes = materialize(_session_fixes(points))
+        pieces = materialize(_pieces(_public(fixes, materialize(_withheld(fixes)))))
         lots = pieces.groupBy(*_PIECE).agg(F.bit_xor(F.xxhash64(*_RELEASED)).alias("lot"), F.count("*").alias("fixes"))
         shuffled = lots.where("fixes > 1").orderBy("lot")
         ids = materialize(shuffled.select(*_PIECE, F.monotonically_increasing_id().alias("piece_id")))
@@ -49,24 +51,33 @@ def _session_fixes(points: DataFrame) -> DataFrame:
     return fixes.select("user_id", "number", *FIX, opens.alias("opens"), closes.alias("closes"))
 
 
-def _public(fixes: DataFrame) -> DataFrame:
-    """The fixes that are not withheld. A spot is private at all times, so all fixes meet in the same second."""
+def _withheld(fixes: DataFrame) -> DataFrame:
+    """The ``user_id`` and ``number`` of each withheld fix, once for each reason.
+
+    A spot is private at all times, so all fixes meet in the same second.
+    """
     placed = fixes.withColumns(space.cartesian() | {"cell": cell_id(position()), "second": F.lit(0)})
     visitors = placed.groupBy("cell").agg(F.count_distinct("user_id").alias("visitors"))
-    busy = placed.join(as_lookup(visitors.where(F.col("visitors") >= MIN_VISITORS)), "cell", "left_semi")
+    lonely = placed.join(as_lookup(visitors.where(F.col("visitors") < MIN_VISITORS)), "cell", "left_semi")
 
     spots = spread_over_cubes(placed.where("opens OR closes"), _CUBE_KM, PRIVATE_KM)
     asking = placed.select("user_id", "number", *space.AXES, "second", space.cube(_CUBE_KM).alias("cube"))
     private = near_any(asking, spots, ["user_id", "cube"], PRIVATE_KM)
-    return busy.join(private, ["user_id", "number"], "left_anti").select(fixes.columns)
+    return lonely.select("user_id", "number").union(private.select("user_id", "number"))
+
+
+def _public(fixes: DataFrame, withheld: DataFrame) -> Series:
+    """Each user's other fixes in order. A withheld number displaces its fix during the sort, which spares a join."""
+    marks = withheld.withColumn("is_public", F.lit(False))
+    rows = marks.unionByName(fixes.withColumn("is_public", F.lit(True)), allowMissingColumns=True)
+    return Series.without_ties(rows, USER, ["number"], heavy_keys(rows, USER)).where("is_public")
 
 
-def _pieces(fixes: DataFrame) -> DataFrame:
+def _pieces(public: Series) -> DataFrame:
     begins = F.col("opens") | is_not_true(F.expr("previous_number = number - 1"))
     first = {"first_no": F.when(begins, F.col("number")), "first_at": F.when(begins, F.col("recorded_at"))}
     return (
-        Series.of(fixes, USER, ["number"], heavy_keys(fixes, USER))
-        .with_neighbours(["number"], previous=-1)
+        public.with_neighbours(["number"], previous=-1)
         .with_running(**{name: (F.max, value) for name, value in first.items()})
         .with_columns(
             fix_no=F.expr("number - first_no + 1"),

@@ -131,3 +131,11 @@ def test_cell_activity_keeps_one_row_of_state_per_fix(spark, commuters_dir, tmp_
     query.awaitTermination()
     assert [state.numRowsUpdated for state in query.recentProgress[0].stateOperators] == [1200]
     assert_as_defined(fetched(job.result()), "stream_cell_activity", commuters_dir)
+
+
+def test_masking_withholds_fixes_in_the_sort_that_finds_the_pieces(in_small_tasks):
+    released, plans = in_small_tasks("publish_masked_tracks")
+    assert tasks_by("user_id, number", plans) == []
+    # Fixes are 35.7 m apart, so six at either end of a walk are private.
+    public = [(n - 5, 30 * (n - 6), 8 + n / 2000) for n in range(6, 94)]
+    assert_same_rows(released.select("fix_no", "elapsed_s", "longitude").collect(), public * 12)
