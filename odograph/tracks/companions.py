@@ -1,9 +1,9 @@
 """People who were at the same place at the same time, and the groups that they form.
 
-Fixes meet in *slots*: a cube of space for a period of time. One side of the join goes to its own slot and the other
-to every slot within reach, so no encounter is lost at a border. Most slots hold few fixes, which are compared in
-one join. In a crowded slot, pairs of fixes are never listed: a fix is paired with the other users of a finer slot,
-and the search stops at the first close fix of each.
+Fixes meet in *slots*: a cube of space for a period of time. A fix goes to every slot within half the reach of an
+encounter, so two close fixes both get to the slot of their midpoint and no encounter is lost at a border. Most slots
+hold few fixes, which are compared in one join. In a crowded slot, pairs of fixes are never listed: a fix is paired
+with the other users of a finer slot, and the search stops at the first close fix of each.
 """
 
 import math
@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import space
-from odograph.functions.clock import DAY, MINUTE, epoch_seconds, from_epoch_seconds
+from odograph.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from odograph.functions.geo import COORDINATES
-from odograph.limits import in_bounded_tasks, max_group_rows
+from odograph.limits import in_bounded_tasks, max_group_rows, shuffles_sized_for
 from odograph.operators.components import connected_components
 from odograph.operators.graphs import both_directions
 from odograph.operators.proximity import near_any, spread_over_cubes
-from odograph.operators.skew import as_lookup, heavy_keys, light_rows, salted_join
+from odograph.operators.skew import as_lookup, heavy_keys, light_rows, row_bytes, salted_join, sized_for_join
 from odograph.sources.cleaning import clean_points
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_measured
 
 ENCOUNTER_KM = 0.05
 ENCOUNTER_S = 30
@@ -39,9 +39,9 @@ class _Slots(NamedTuple):
     def own(self, fixes: DataFrame) -> DataFrame:
         return fixes.withColumns({"cube": space.cube(self.side_km), "period": F.floor(F.col("second") / self.period_s)})
 
-    def in_reach(self, fixes: DataFrame) -> DataFrame:
-        first, last = (F.floor((F.col("second") + shift) / self.period_s) for shift in (-ENCOUNTER_S, ENCOUNTER_S))
-        cubes = spread_over_cubes(fixes, self.side_km, ENCOUNTER_KM)
+    def in_reach(self, fixes: DataFrame, reach_km: float, reach_s: float) -> DataFrame:
+        first, last = (F.floor((F.col("second") + shift) / self.period_s) for shift in (-reach_s, reach_s))
+        cubes = spread_over_cubes(fixes, self.side_km, reach_km)
         return cubes.withColumn("period", F.explode(F.sequence(first, last)))
 
 
@@ -51,23 +51,26 @@ _FINE = _Slots(side_km=0.25, period_s=2 * MINUTE)
 
 
 def encounters(points: DataFrame) -> DataFrame:
-    """The ``second`` of each fix of ``user_a``, once for every greater ``user_b`` who has a close fix."""
+    """The ``second`` of each fix of ``user_a``, at least once for every greater ``user_b`` who has a close fix."""
     second = epoch_seconds("recorded_at").alias("second")
     fixes = clean_points(points).select("user_id", second, *COORDINATES).withColumns(space.cartesian())
-    own, others = _COARSE.own(fixes), _COARSE.in_reach(fixes)
-    crowded = heavy_keys(others, _SLOT, limit=2 * math.isqrt(max_group_rows(points.sparkSession)))
-    met = _met_among_few(light_rows(own, crowded), light_rows(others, crowded), points.count())
-    if crowded is not None:
-        met = met.unionByName(_met_in_crowds(crowded.only(own), crowded.only(others)))
+    spread = _COARSE.in_reach(fixes, ENCOUNTER_KM / 2, ENCOUNTER_S / 2)
+    spark, size = points.sparkSession, points.count()
+    with shuffles_sized_for(spark, size):
+        crowded = heavy_keys(spread, _SLOT, limit=2 * math.isqrt(max_group_rows(spark)))
+        met = _met_among_few(light_rows(spread, crowded), size)
+        if crowded is not None:
+            met = met.unionByName(_met_in_crowds(crowded.only(spread)))
     return met.selectExpr("user_id AS user_a", "other_user_id AS user_b", "second")
 
 
 def travel_companions(points: DataFrame) -> DataFrame:
     """Per pair of users: in how many clock minutes and on how many days they met, and when first and last."""
-    by_minute = encounters(points).groupBy(*_PAIR, F.floor(F.col("second") / MINUTE).alias("minute"))
-    minutes = by_minute.agg(F.min("second").alias("since"), F.max("second").alias("until"))
-    return minutes.groupBy(*_PAIR).agg(
-        F.count("*").alias("shared_minutes"),
+    by_hour = encounters(points).groupBy(*_PAIR, F.floor(F.col("second") / HOUR).alias("hour"))
+    minute_bits = F.expr(f"bit_or(shiftleft(1L, int(pmod(second, {HOUR}) DIV {MINUTE}))) AS minute_bits")
+    hours = by_hour.agg(minute_bits, F.min("second").alias("since"), F.max("second").alias("until"))
+    return hours.groupBy(*_PAIR).agg(
+        F.sum(F.bit_count("minute_bits")).alias("shared_minutes"),
         F.count_distinct(F.floor(F.col("since") / DAY)).alias("shared_days"),
         from_epoch_seconds(F.min("since")).alias("first_at"),
         from_epoch_seconds(F.max("until")).alias("last_at"),
@@ -77,7 +80,8 @@ def travel_companions(points: DataFrame) -> DataFrame:
 def companion_groups(points: DataFrame) -> DataFrame:
     """Each user's group of people connected by at least ``MIN_SHARED_MINUTES`` together, through any chain."""
     companions = travel_companions(points).where(F.col("shared_minutes") >= MIN_SHARED_MINUTES)
-    links = materialize(companions.selectExpr("user_a AS a", "user_b AS b"))
+    with shuffles_sized_for(points.sparkSession, points.count()):
+        links = materialize(companions.selectExpr("user_a AS a", "user_b AS b"))
     members = connected_components(links)
     groups = members.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     degrees = both_directions(links).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
@@ -91,24 +95,30 @@ def companion_groups(points: DataFrame) -> DataFrame:
     )
 
 
-def _met_among_few(own: DataFrame, others: DataFrame, size: int) -> DataFrame:
-    """Compare all fixes of each slot. Either side is shuffled once, however many people are around."""
-
-    def by_slot(fixes: DataFrame) -> DataFrame:
-        # Degrees take much less room in a shuffle than x, y and z.
-        narrow = fixes.select(*_SLOT, "user_id", "second", *COORDINATES).repartition(*_SLOT)
-        return in_bounded_tasks(narrow, _SLOT, size).withColumns(space.cartesian()).select(*_SLOT, *_PLACED)
-
-    theirs = by_slot(others).withColumnsRenamed({name: f"other_{name}" for name in _PLACED})
+def _met_among_few(spread: DataFrame, size: int) -> DataFrame:
+    """Compare all fixes of each slot. Both sides of the join read the same shuffle, however many people are around."""
+    # Degrees take much less room in a shuffle than x, y and z.
+    narrow = spread.select(*_SLOT, "user_id", "second", *COORDINATES).repartition(*_SLOT)
+    own = in_bounded_tasks(narrow, _SLOT, size).withColumns(space.cartesian()).select(*_SLOT, *_PLACED)
+    theirs = own.withColumnsRenamed({name: f"other_{name}" for name in _PLACED})
     in_time = F.expr(f"abs(second - other_second) <= {ENCOUNTER_S} AND user_id < other_user_id")
-    pairs = by_slot(own).join(theirs.hint("merge"), _SLOT).where(in_time & space.in_reach_of("other_", ENCOUNTER_KM))
+    pairs = own.join(theirs.hint("merge"), _SLOT).where(in_time & space.in_reach_of("other_", ENCOUNTER_KM))
     return pairs.select(*_SLOT, *_PLACED, "other_user_id").distinct().select("user_id", "other_user_id", "second")
 
 
-def _met_in_crowds(own: DataFrame, others: DataFrame) -> DataFrame:
-    """Like ``_met_among_few``, for slots with any number of fixes."""
-    own, others = (materialize(fixes.select(_PLACED).distinct()) for fixes in (own, others))
-    theirs = _FINE.in_reach(others).withColumnRenamed("user_id", "other_user_id")
+def _met_in_crowds(spread: DataFrame) -> DataFrame:
+    """Like ``_met_among_few``, for slots with any number of fixes. Only the fixes in company are searched."""
+    fixes = materialize(spread.select(_PLACED).distinct())
+    own = _FINE.own(fixes)
+    theirs = _FINE.in_reach(fixes, ENCOUNTER_KM, ENCOUNTER_S).withColumnRenamed("user_id", "other_user_id")
     visitor = [*_SLOT, "other_user_id"]
-    hopeful = salted_join(_FINE.own(own), theirs.select(visitor).distinct(), _SLOT).where("user_id < other_user_id")
-    return near_any(hopeful, theirs, visitor, ENCOUNTER_KM, ENCOUNTER_S).select("user_id", "other_user_id", "second")
+    least = own.groupBy(*_SLOT).agg(F.min("user_id").alias("user_id"))
+    greater = theirs.select(visitor).distinct().join(as_lookup(least), _SLOT).where("user_id < other_user_id")
+    greater = greater.select(visitor)
+    visitors, found = materialize_measured(greater, size_bytes=F.sum(row_bytes(greater)))
+    listed = sized_for_join(visitors, found["size_bytes"])
+
+    visited = materialize(own.join(listed, _SLOT, "left_semi"))
+    hopeful = salted_join(visited, visitors, _SLOT).where("user_id < other_user_id")
+    asked = theirs.join(listed, visitor, "left_semi")
+    return near_any(hopeful, asked, visitor, ENCOUNTER_KM, ENCOUNTER_S).select("user_id", "other_user_id", "second")
