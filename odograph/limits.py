@@ -1,6 +1,7 @@
 """The session settings that bound what one task or one broadcast may hold. They never change a result."""
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ TASK_ROWS = "spark.odograph.taskRows"
 _DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20, TASK_ROWS: 200_000}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A fix compresses to about 20 bytes. Tasks that scan files hold less of each row than those that sort, and get more.
+_BYTES_PER_TASK_ROW = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 20, "spark.sql.files.maxPartitionBytes": 80}
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may be given; larger groups are split."""
@@ -64,5 +68,29 @@ def shuffles_sized_for(spark: SparkSession, size: int) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Like ``shuffles_sized_for``, and keep Spark from merging partitions, or packing files, into much larger tasks.
+
+    By default it merges up to 64 MiB of compressed rows, which are millions. Lower settings of the session hold.
+    """
+    is_small = size <= task_rows(spark) * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    configured = {} if is_small else {name: spark.conf.get(name) for name in _BYTES_PER_TASK_ROW}
+    try:
+        for name, value in configured.items():
+            spark.conf.set(name, min(_bytes(value), task_rows(spark) * _BYTES_PER_TASK_ROW[name]))
+        with shuffles_sized_for(spark, size):
+            yield
+    finally:
+        for name, value in configured.items():
+            spark.conf.set(name, value)
+
+
+def _bytes(size: str) -> int:
+    """The number of bytes in a setting such as ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))

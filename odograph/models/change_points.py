@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import HOUR, MINUTE, seconds_between
-from odograph.limits import shuffles_sized_for
+from odograph.limits import tasks_sized_for
 from odograph.models.forests import ACTIVITIES, REST, activity_named, activity_no, is_test_user
 from odograph.models.modes import fit_windows
 from odograph.models.movement import WINDOW, known_labels, window_movements
@@ -45,9 +45,11 @@ def infer_diary(trips: Trips, model_path: str, max_trusted_s: int = 20 * HOUR) -
     Entries longer than ``max_trusted_s`` are not learned from: they most likely have a mistyped end, and would teach
     that resting is travelling. Their minutes get a mode like all others.
     """
-    minutes, size = materialize_counted(window_movements(trips.points, MINUTE))
+    spark = trips.points.sparkSession
+    with tasks_sized_for(spark, trips.points.count()):
+        minutes, size = materialize_counted(window_movements(trips.points, MINUTE))
     trusted = trips.labels.where(seconds_between("start_time", "end_time") <= max_trusted_s)
-    with shuffles_sized_for(minutes.sparkSession, size):
+    with tasks_sized_for(spark, size):
         known = materialize(known_labels(minutes, trusted).union(_known_rests(minutes, trips.labels)))
         forest = fit_windows(minutes, known, model_path)
         scored = forest.predict(minutes).select(*USER_DAY, "first_at", "last_at", "chances")

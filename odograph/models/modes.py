@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import MINUTE
+from odograph.limits import tasks_sized_for
 from odograph.models import movement
 from odograph.models.forests import KNOWN_MODES, ModeForest, is_test_user
-from odograph.storage.scratch import materialize
+from odograph.storage.scratch import materialize, materialize_counted
 from odograph.trips.labelling import Trips
 
 MIN_TRIP_SEGMENTS = 5
@@ -28,9 +29,14 @@ def classify_trips(trips: Trips, model_path: str) -> DataFrame:
 
 def classify_windows(trips: Trips, model_path: str) -> DataFrame:
     """The mode of every ``WINDOW_S`` of recording with at least ``MIN_WINDOW_TIMES``, with or without a diary."""
-    windows = materialize(movement.window_movements(trips.points, WINDOW_S).where(F.col("times") >= MIN_WINDOW_TIMES))
-    known = materialize(movement.known_labels(windows, trips.labels))
-    predicted = fit_windows(windows, known, model_path).predict(windows).join(known, list(movement.WINDOW), "left")
+    spark = trips.points.sparkSession
+    with tasks_sized_for(spark, trips.points.count()):
+        described = movement.window_movements(trips.points, WINDOW_S).where(F.col("times") >= MIN_WINDOW_TIMES)
+        windows, size = materialize_counted(described)
+    with tasks_sized_for(spark, size):
+        known = materialize(movement.known_labels(windows, trips.labels))
+        forest = fit_windows(windows, known, model_path)
+    predicted = forest.predict(windows).join(known, list(movement.WINDOW), "left")
     return predicted.select(*movement.WINDOW, "known_label", is_test_user().alias("is_test"), "predicted_label")
 
 

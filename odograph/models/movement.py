@@ -1,5 +1,6 @@
 """What a mode classifier sees of a trip, or of a few minutes of recording."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,7 +76,20 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
         .with_columns(**{f"next_{name}": F.when(in_session, F.col(f"next_{name}")) for name in FIX})
         .with_columns(time_part_h=hours_between("recorded_at", "next_recorded_at"))
     )
-    in_windows = with_motion(steps).rows().groupBy(*USER_DAY, period_no("recorded_at", window_s).alias("window_no"))
+    return with_motion(steps).summarized(partial(_windows, window_s=window_s))
+
+
+def known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``WINDOW`` that has a ``known_label``: a known mode on which all clean labels that hold all of it agree."""
+    spans = windows.select(*WINDOW, "first_at", "last_at")
+    entries = labels.select("user_id", "start_time", "end_time", mode_no("label").alias("mode")).distinct()
+    holding = interval_join(spans, entries, at="first_at", strategy="shuffle").where("last_at <= end_time")
+    agreed = holding.groupBy(*WINDOW).agg(F.expr("IF(min(mode) = max(mode), min(mode), -1) AS mode"))
+    return agreed.where("mode >= 0").select(*WINDOW, activity_named(F.col("mode")).alias("known_label"))
+
+
+def _windows(steps: DataFrame, window_s: int) -> DataFrame:
+    in_windows = steps.groupBy(*USER_DAY, period_no("recorded_at", window_s).alias("window_no"))
     windows = in_windows.agg(
         from_epoch_seconds(F.col("window_no") * window_s).alias("window_start"),
         F.count("*").alias("times"),
@@ -90,12 +104,3 @@ def window_movements(points: DataFrame, window_s: int) -> DataFrame:
         return F.when(apart_s <= MAX_PAUSE_S, F.lead(name, offset).over(day))
 
     return windows.withColumns({name: of_neighbour(*source) for name, source in _CONTEXT.items()}).drop("window_no")
-
-
-def known_labels(windows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each ``WINDOW`` that has a ``known_label``: a known mode on which all clean labels that hold all of it agree."""
-    spans = windows.select(*WINDOW, "first_at", "last_at")
-    entries = labels.select("user_id", "start_time", "end_time", mode_no("label").alias("mode")).distinct()
-    holding = interval_join(spans, entries, at="first_at", strategy="shuffle").where("last_at <= end_time")
-    agreed = holding.groupBy(*WINDOW).agg(F.expr("IF(min(mode) = max(mode), min(mode), -1) AS mode"))
-    return agreed.where("mode >= 0").select(*WINDOW, activity_named(F.col("mode")).alias("known_label"))

@@ -108,6 +108,11 @@ class Series:
         """All rows as one frame."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
+    def summarized(self, step: Step) -> DataFrame:
+        """Like ``step(self.rows())``, for a step that never mixes keys. Light keys need no further shuffle for it."""
+        whole = step(self.whole)
+        return whole if self.sliced is None else whole.unionByName(step(self.sliced.drop(SLICE)))
+
     def transform(self, step: Step) -> Series:
         """Apply a row-wise step that keeps the columns it doesn't know."""
         return self._each(step, step)

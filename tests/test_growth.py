@@ -82,3 +82,11 @@ def test_encounters_at_the_limits_of_time_and_distance_are_all_found(either_way,
         points.append(point(second + later, latitude + further, 8.0, f"{n % 40}b"))
     folder = write_tables(tmp_path, gps_points=points)
     assert_as_defined(fetched(all_queries()["travel_companions"](either_way, folder)), "travel_companions", folder)
+
+
+def test_minutes_stay_in_small_tasks_beside_a_heavy_day(spark, walkers_dir):
+    diary, tables = traced(spark, "mode_change_points", walkers_dir, SMALL_TASKS | {MAX_GROUP_ROWS: "200"})
+    minutes, known = (next(t for t in tables if name in t.rows.columns) for name in ("times", "known_label"))
+    assert "Exchange" not in minutes.plan.partition("Union")[0]
+    assert len(known.rows.inputFiles()) > 2
+    assert_same_rows(diary.groupBy("user_id").count().collect(), [("010", 4), ("020", 4), ("030", 4), ("050", 1)])
