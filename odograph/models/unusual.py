@@ -20,6 +20,7 @@ from odograph.functions import named
 from odograph.functions.clock import HOUR, is_weekend
 from odograph.functions.geo import COORDINATES, great_circle_km, position
 from odograph.functions.grid import cell_id
+from odograph.limits import tasks_sized_for
 from odograph.models.forests import mode_no
 from odograph.operators.skew import as_lookup
 from odograph.storage.scratch import materialize
@@ -45,7 +46,8 @@ def unusual_trip_scores(trips: Trips) -> DataFrame:
 
     A signal that a trip is too short to have scores 0.
     """
-    signals = materialize(_signals(trips)).withColumn("mode", mode_no("label"))
+    with tasks_sized_for(trips.points.sparkSession, trips.labelled_size):
+        signals = materialize(_signals(trips)).withColumn("mode", mode_no("label"))
     quartiles = {f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS}
     compared = signals.join(as_lookup(signals.groupBy("mode").agg(*named(quartiles))), "mode")
     scored = compared.select("label_id", "user_id", "label", *(_score(name).alias(f"{name}_score") for name in SIGNALS))
@@ -63,9 +65,12 @@ def _score(signal: str) -> Column:
 
 
 def _signals(trips: Trips) -> DataFrame:
-    described = materialize(_described(trips))
+    steps = ordered_steps(trips).with_columns(km=great_circle_km(position(), position("next_")))
+    with tasks_sized_for(trips.points.sparkSession, trips.size):
+        described = materialize(steps.summarized(_described))
+        traits = materialize(_traits(trips, described))
     straight_km = great_circle_km(position("first."), position("last."))
-    return described.join(_surprises(_traits(trips, described), described), "label_id").select(
+    return described.join(_surprises(traits, described), "label_id").select(
         *TRIP,
         "route",
         "timing",
@@ -76,8 +81,7 @@ def _signals(trips: Trips) -> DataFrame:
     )
 
 
-def _described(trips: Trips) -> DataFrame:
-    steps = ordered_steps(trips).with_columns(km=great_circle_km(position(), position("next_"))).rows()
+def _described(steps: DataFrame) -> DataFrame:
     km, hours = F.col("km"), F.col("time_part_h")
     kmh = F.when(km > 0, km / F.greatest(hours, F.lit(1 / HOUR)))
     fix = F.struct("recorded_at", *COORDINATES)

@@ -80,6 +80,11 @@ class Trips:
         """The number of points and labels, with a label counted on each of its days."""
         return self._census.rows
 
+    @property
+    def labelled_size(self) -> int:
+        """About the number of ``labelled_points``."""
+        return self._census.matches
+
     @property
     def crowded_days(self) -> HeavyKeys | None:
         """The days of a user, by ``BUCKET_KEY``, that have too many points or labels for a task, if any."""

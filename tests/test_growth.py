@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from odograph.catalog import all_queries
 from odograph.functions.clock import DAY, HOUR
-from odograph.limits import MAX_GROUP_ROWS, TASK_ROWS
+from odograph.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, TASK_ROWS
 from tests.comparing import assert_as_defined, assert_same_rows, fetched, plan_of
 from tests.made_up import box, label, point, write_tables, zone
 
@@ -90,3 +90,10 @@ def test_minutes_stay_in_small_tasks_beside_a_heavy_day(spark, walkers_dir):
     assert "Exchange" not in minutes.plan.partition("Union")[0]
     assert len(known.rows.inputFiles()) > 2
     assert_same_rows(diary.groupBy("user_id").count().collect(), [("010", 4), ("020", 4), ("030", 4), ("050", 1)])
+
+
+def test_scored_trips_meet_a_large_diary_in_small_tasks(spark, walkers_dir):
+    scores, tables = traced(spark, "unusual_trip_scores", walkers_dir, SMALL_TASKS | {MAX_BROADCAST_BYTES: "0"})
+    plans = "".join(table.plan for table in tables if {"user_id", "label_id"} <= set(table.rows.columns))
+    assert re.findall(r"hashpartitioning\(time_bucket, user_id, (\d+)\)", plans) == ["16"] * 4
+    assert_same_rows(scores.collect(), all_queries()["unusual_trip_scores"](spark, walkers_dir).collect())
