@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from odograph.functions import named
 from odograph.functions.geo import COORDINATES
+from odograph.limits import max_group_rows, task_rows, tasks_sized_for
 from odograph.operators.polygons import ZoneIndex
+from odograph.storage.scratch import materialize
 from odograph.tracks.fixes import TRACK, ordered_fixes
 
 
 def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per run of a recording's consecutive fixes inside a zone. Only a run's two ends are carried along."""
-    ends = (
-        ordered_fixes(points)
-        .numbered("fix_no")
-        .transform(ZoneIndex(zones).locate)
-        .reordered_by("fix_no")
-        .drop(*COORDINATES)
-        .subdivided("zone_id")
-        .with_neighbours(["fix_no"], previous=-1, next=1)
-        .where("next_fix_no - previous_fix_no IS DISTINCT FROM 2")
-        .stored()
-        .numbered_runs("visit_no", continues=F.expr("fix_no = previous_fix_no + 1"))
-        .rows()
-    )
-    return ends.groupBy("zone_id", *TRACK, "visit_no").agg(
-        F.min("recorded_at").alias("entered_at"),
-        F.max("recorded_at").alias("left_at"),
-        F.expr("max(fix_no) - min(fix_no) + 1 AS fixes"),
-    )
+    spark = points.sparkSession
+    # A fix is sorted once more for each zone that holds it, so long recordings are cut sooner than elsewhere.
+    longest = min(task_rows(spark), max_group_rows(spark))
+    with tasks_sized_for(spark, points.count()):
+        ends = (
+            ordered_fixes(points, limit=longest)
+            .numbered("fix_no")
+            .transform(ZoneIndex(zones).locate)
+            .reordered_by("fix_no")
+            .drop(*COORDINATES)
+            .subdivided("zone_id")
+            .with_neighbours(["fix_no"], previous=-1, next=1)
+            .where("next_fix_no - previous_fix_no IS DISTINCT FROM 2")
+            .stored()
+            .numbered_runs("visit_no", continues=F.expr("fix_no = previous_fix_no + 1"))
+        )
+        return materialize(ends.summarized(_visits))
 
 
 def zone_mode_totals(segments: DataFrame, zones: DataFrame) -> DataFrame:
@@ -47,3 +48,11 @@ def zone_mode_totals(segments: DataFrame, zones: DataFrame) -> DataFrame:
     }
     totals = trips.groupBy("zone_id", "label").agg(*named(measures))
     return totals.join(zones, "zone_id").select("zone_id", "label", "zone_name", *measures)
+
+
+def _visits(ends: DataFrame) -> DataFrame:
+    return ends.groupBy("zone_id", *TRACK, "visit_no").agg(
+        F.min("recorded_at").alias("entered_at"),
+        F.max("recorded_at").alias("left_at"),
+        F.expr("max(fix_no) - min(fix_no) + 1 AS fixes"),
+    )

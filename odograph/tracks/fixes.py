@@ -15,9 +15,12 @@ USER = ("user_id",)
 USER_DAY = ("point_date", "user_id")
 
 
-def ordered_fixes(points: DataFrame, keys: Sequence[str] = TRACK) -> Series:
-    """Clean ``points`` and order each key's distinct fixes by time, latitude and longitude."""
-    heavy = heavy_keys(with_point_date(points), keys)
+def ordered_fixes(points: DataFrame, keys: Sequence[str] = TRACK, limit: int | None = None) -> Series:
+    """Clean ``points`` and order each key's distinct fixes by time, latitude and longitude.
+
+    Keys with over ``limit`` points, by default as many as a task may get, are cut into slices.
+    """
+    heavy = heavy_keys(with_point_date(points), keys, limit=limit)
     return Series.without_ties(clean_points(points).select(*keys, *FIX), keys, FIX, heavy, points.count())
 
 

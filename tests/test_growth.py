@@ -97,3 +97,11 @@ def test_scored_trips_meet_a_large_diary_in_small_tasks(spark, walkers_dir):
     plans = "".join(table.plan for table in tables if {"user_id", "label_id"} <= set(table.rows.columns))
     assert re.findall(r"hashpartitioning\(time_bucket, user_id, (\d+)\)", plans) == ["16"] * 4
     assert_same_rows(scores.collect(), all_queries()["unusual_trip_scores"](spark, walkers_dir).collect())
+
+
+def test_a_recording_longer_than_a_task_visits_zones_in_slices(spark, walkers_dir):
+    visits, tables = traced(spark, "zone_visits", walkers_dir, SMALL_TASKS)
+    sliced = [table.rows for table in tables if {"_slice", "latitude"} <= set(table.rows.columns)]
+    assert [rows.count() for rows in sliced] == [300]
+    assert len(sliced[0].inputFiles()) >= 3
+    assert_as_defined(fetched(visits), "zone_visits", walkers_dir)
